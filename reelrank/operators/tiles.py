@@ -1,0 +1,103 @@
+"""Bringing every row of a large table together with all the candidates it is compared with.
+
+No row per pair is ever shuffled: a task gets a block of rows and a bounded shard of the candidates, and
+emits only what is left of their comparison, such as a top ten.
+"""
+
+from __future__ import annotations
+
+import math
+from collections.abc import Callable, Iterable, Iterator
+
+import pyarrow as pa
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from reelrank.runtime import SHARD_BYTES, limit, once
+
+Kernel = Callable[[Iterable[pa.RecordBatch], pa.Table], Iterator[pa.RecordBatch]]
+
+SHARD_ROWS = 2**17
+ROWS_PER_TASK = 50_000
+MAX_TASKS = 100_000
+
+
+def _size_sql(value: str, kind: T.DataType) -> str:
+    if isinstance(kind, T.StructType):
+        return " + ".join(_size_sql(f"{value}.`{field.name}`", field.dataType) for field in kind)
+    if isinstance(kind, T.MapType):
+        return f"greatest(size({value}), 0) * 256L"
+    if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        return f"greatest(size({value}), 0) * 8L"
+    if isinstance(kind, T.ArrayType):
+        return f"zeroifnull(aggregate({value}, 0L, (total, x) -> total + {_size_sql('x', kind.elementType)}))"
+    return f"zeroifnull(octet_length({value})) + 8L" if isinstance(kind, T.StringType) else "8L"
+
+
+def measure(frame: DataFrame) -> tuple[int, int]:
+    """The number of rows, and the bytes that they take uncompressed."""
+    row_bytes = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
+    return tuple(frame.selectExpr("count(*)", f"zeroifnull(sum({row_bytes}))").first())
+
+
+def task_count(frame: DataFrame, rows: int) -> int:
+    """Tasks for work that is heavy per row, which Spark's sizing by bytes would pack into too few."""
+    return min(MAX_TASKS, max(frame.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK)))
+
+
+def bucket(key: str, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(buckets))
+
+
+def every_bucket(buckets: int) -> Column:
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1)))
+
+
+def by_tile(frame: DataFrame, blocks: int, shards: int) -> GroupedData:
+    """Group rows by their ``block`` and ``shard``, dealing these tiles out evenly to tasks."""
+    tasks = min(blocks * shards, MAX_TASKS)
+    dealt = frame.withColumn("task", F.expr(f"cast((block * {shards} + shard) % {tasks} as int)"))
+    # Renaming gives the columns new identities, which a cogroup needs if both its sides come from one table.
+    return dealt.toDF(*dealt.columns).repartitionById(tasks, "task").groupBy("task", "block", "shard")
+
+
+class Candidates:
+    """A table with one row per ``key``, measured and cut into as many shards as its size demands.
+
+    A table that fits into one shard is broadcast. A larger one is shuffled to tiles, as is every table
+    that is not ``broadcastable`` because it grows with the number of users.
+    """
+
+    def __init__(self, table: DataFrame, key: str, broadcastable: bool = True, shard_rows: int = SHARD_ROWS):
+        self.table, self.key = table, key
+        self.count, size = measure(table)
+        self._shard_bytes = limit(table.sparkSession, SHARD_BYTES)
+        self.shards = max(1, math.ceil(size / self._shard_bytes), math.ceil(self.count / shard_rows))
+        self.is_broadcast = broadcastable and self.shards == 1
+
+    @once
+    def _broadcast(self) -> Broadcast:
+        return self.table.sparkSession.sparkContext.broadcast(self.table.toArrow().sort_by(self.key))
+
+    def compare(self, rows: DataFrame, row_key: str, kernel: Kernel, schema: T.StructType | str) -> DataFrame:
+        """Run ``kernel(row batches, shard in key order)`` so that each row meets each shard exactly once."""
+        if self.is_broadcast:
+            whole = self._broadcast
+            return rows.mapInArrow(lambda batches: kernel(batches, whole.value), schema)
+
+        key = self.key
+        arrow_schema = to_arrow_schema(T.StructType.fromDDL(schema) if isinstance(schema, str) else schema)
+
+        def compare_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
+            results = kernel(block.to_batches(), shard.sort_by(key))
+            return pa.Table.from_batches([batch.cast(arrow_schema) for batch in results], arrow_schema)
+
+        row_count, row_bytes = measure(rows)
+        blocks = max(task_count(rows, row_count), math.ceil(row_bytes / max(self._shard_bytes, 2**20)))
+        left = rows.select("*", bucket(row_key, blocks).alias("block"), every_bucket(self.shards).alias("shard"))
+        right = self.table.select("*", every_bucket(blocks).alias("block"), bucket(key, self.shards).alias("shard"))
+        tiles = by_tile(left, blocks, self.shards).cogroup(by_tile(right, blocks, self.shards))
+        return tiles.applyInArrow(compare_tile, schema)

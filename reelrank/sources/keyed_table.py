@@ -1,0 +1,107 @@
+"""Upserts on plain Parquet, at a cost that follows the size of the change rather than of the table."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from reelrank.runtime import small_table
+from reelrank.sources import files
+
+_CHANGES, _SNAPSHOT = "changes", "snapshot"
+
+
+class _Commit(NamedTuple):
+    version: int
+    kind: str
+    label: str
+
+    @property
+    def folder(self) -> str:
+        return f"{self.version:010d}.{self.kind}.{self.label}"
+
+
+class KeyedTable:
+    """A table with one row per ``key``, stored as numbered folders of changed rows.
+
+    A reader takes the last snapshot and the changes since, and keeps each key's winner: the row that is
+    greatest by ``precedence``, by default the one written last. A folder counts only once its write has
+    finished, and writing a version again replaces it. A job that is stopped at any point can therefore repeat
+    its last step without losing or doubling anything. One writer at a time; old versions are kept.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        key: Sequence[str],
+        precedence: Column | None = None,
+        compact_after: int = 32,
+    ) -> None:
+        self.spark, self.path, self.key = spark, path, list(key)
+        self._schema = StructType.fromDDL(schema)
+        self._precedence = F.col("_version") if precedence is None else precedence
+        self._compact_after = compact_after
+
+    def _commits(self, before: int | None = None) -> list[_Commit]:
+        """The finished commits in order; a snapshot follows the changes of its own version."""
+        parts = (name.split(".", 2) for name in files.child_names(self.spark, self.path))
+        commits = sorted(_Commit(int(version), kind, label) for version, kind, label in parts)
+        return [
+            commit
+            for commit in commits
+            if (before is None or commit.version < before)
+            and files.is_committed(self.spark, f"{self.path}/{commit.folder}")
+        ]
+
+    def _live_commits(self, before: int | None = None) -> list[_Commit]:
+        commits = self._commits(before)
+        snapshots = [position for position, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
+        return commits[snapshots[-1] :] if snapshots else commits
+
+    def _write(self, rows: DataFrame, commit: _Commit) -> None:
+        stamped = rows.select(*self._schema.names, F.lit(commit.version).cast("bigint").alias("_version"))
+        stamped.write.mode("overwrite").parquet(f"{self.path}/{commit.folder}")
+
+    def next_version(self) -> int:
+        return max((commit.version + 1 for commit in self._commits()), default=0)
+
+    def labels(self) -> set[str]:
+        """The labels of all finished upserts: the saved progress of a job that names its steps."""
+        return {commit.label for commit in self._commits() if commit.kind == _CHANGES}
+
+    def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The current rows, or those ``before`` a version; with ``keys``, only the rows that match one."""
+        commits = self._live_commits(before)
+        if not commits:
+            return small_table(self.spark, [], self._schema)
+        stored_schema = StructType(list(self._schema)).add("_version", "long")
+        rows = self.spark.read.schema(stored_schema).parquet(*[f"{self.path}/{c.folder}" for c in commits])
+        if keys is not None:
+            rows = rows.join(keys.select(*self.key), self.key, "left_semi")
+        if len(commits) > 1:
+            values = F.struct(*[name for name in self._schema.names if name not in self.key])
+            winners = rows.groupBy(*self.key).agg(F.max_by(values, self._precedence).alias("winner"))
+            rows = winners.select(*self.key, "winner.*")
+        return rows.select(*self._schema.names)
+
+    def upsert(self, rows: DataFrame, version: int, label: str = "batch") -> None:
+        """Store ``rows``, at most one per key, as the changes of ``version``."""
+        self._write(rows, _Commit(version, _CHANGES, label))
+        if len(self._live_commits()) > self._compact_after:
+            self.compact()
+
+    def replace(self, rows: DataFrame, version: int) -> None:
+        """Store ``rows`` as the whole table from ``version`` on."""
+        self._write(rows, _Commit(version, _SNAPSHOT, "all"))
+
+    def compact(self) -> None:
+        """Fold the changes into a snapshot, which can be read without a shuffle."""
+        commits = self._live_commits()
+        if len(commits) > 1:
+            self.replace(self.read(), commits[-1].version)

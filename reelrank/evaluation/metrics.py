@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelrank.functions.numeric import rounded
 from reelrank.operators import cleaning
 from reelrank.operators.splits import RELEVANT_RATING
-from reelrank.operators.tiles import Candidates
+from reelrank.operators.tiles import SideTable
 from reelrank.operators.vector_sums import with_cosine_sum
 
 # Each accuracy figure of a report, and the per-list figure that it is the mean of.
@@ -54,7 +54,7 @@ def with_accuracy(lists: DataFrame, k: int) -> DataFrame:
     return lists.withColumn("hit_ranks", F.expr(hit_ranks)).withColumns({"hits": hits, **figures}).drop("hit_ranks")
 
 
-def with_diversity(lists: DataFrame, key: Sequence[str], content: Candidates) -> DataFrame:
+def with_diversity(lists: DataFrame, key: Sequence[str], content: SideTable) -> DataFrame:
     """Add ``diversity``: 1 minus the mean content cosine over the pairs of a list; 0 if it has no pair."""
     pairs = F.size("movie_ids") * (F.size("movie_ids") - 1) / 2
     diversity = F.when(pairs > 0, rounded(1 - F.col("cosine_sum") / pairs)).otherwise(0.0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from reelrank.evaluation import metrics
 from reelrank.feature_store import FeatureStore
-from reelrank.models.catalog_models import STANDARD_MODELS
-from reelrank.models.recommend import Model, recommend
+from reelrank.models.recommend import Recommender
 from reelrank.operators.ranking import LIST_KEY, LIST_LENGTH
+from reelrank.operators.splits import RELEVANT_RATING
 from reelrank.runtime import materialize, small_table
 
 
@@ -21,17 +21,20 @@ def evaluated_users(store: FeatureStore, max_users: int | None = None, among: Da
 
     For a quick look, ``among`` restricts them to its ``user_id`` values and ``max_users`` to the lowest ids.
     """
-    users = metrics.relevant_movies(store.test).join(store.histories, "user_id")
+    relevant = F.filter("test", lambda held_out: held_out.rating >= RELEVANT_RATING)["movie_id"]
+    users = store.users.select("user_id", "history", relevant.alias("relevant"))
+    users = users.where("size(history.keys) > 0 and size(relevant) > 0")
     if among is not None:
         users = users.join(among, "user_id", "left_semi")
-    return materialize(users.orderBy("user_id").limit(max_users) if max_users else users)
+    return materialize(users.orderBy("user_id").limit(max_users)) if max_users else users
 
 
-def judged_lists(lists: DataFrame, users: DataFrame, names: Sequence[str], k: int) -> DataFrame:
-    """One row per model and evaluated user, with accuracy figures. A missing list counts as an empty one."""
-    expected = users.select("user_id", "relevant", F.explode(F.lit(list(names))).alias("model"))
-    listed = expected.join(lists.selectExpr(*LIST_KEY, "items.movie_id as movie_ids").hint("merge"), LIST_KEY, "left")
-    return metrics.with_accuracy(listed.withColumn("movie_ids", F.coalesce("movie_ids", F.array())), k)
+def measured_lists(
+    recommender: Recommender, users: DataFrame, k: int, names: Iterable[str] | None = None
+) -> DataFrame:
+    """One row per model and evaluated user, with accuracy figures. The relevant movies travel with the user."""
+    lists = recommender.lists(users, k, names).selectExpr(*LIST_KEY, "relevant", "items.movie_id as movie_ids")
+    return metrics.with_accuracy(lists, k)
 
 
 @dataclass(frozen=True)
@@ -44,19 +47,14 @@ class Trial:
 
     @classmethod
     def run(
-        cls,
-        store: FeatureStore,
-        models: Mapping[str, Model] = STANDARD_MODELS,
-        k: int = LIST_LENGTH,
-        users: DataFrame | None = None,
-        diversity: bool = True,
+        cls, recommender: Recommender, k: int = LIST_LENGTH, users: DataFrame | None = None, diversity: bool = True
     ) -> Trial:
-        """Try ``models`` on ``users``, by default all ``evaluated_users``. Only diversity needs content features."""
-        users = evaluated_users(store) if users is None else users
-        lists = judged_lists(recommend(store, models, k, users.drop("relevant")), users, list(models), k)
+        """Try the models on ``users``, by default all ``evaluated_users``. Only diversity needs content features."""
+        store = recommender.store
+        lists = measured_lists(recommender, evaluated_users(store) if users is None else users, k)
         if diversity:
             lists = metrics.with_diversity(lists, LIST_KEY, store.content)
-        return cls(store, list(models), materialize(lists))
+        return cls(store, list(recommender.models), materialize(lists))
 
     def only(self, names: Iterable[str]) -> Trial:
         names = list(names)

@@ -2,18 +2,21 @@
 
 from __future__ import annotations
 
-import threading
+from collections.abc import Callable, Hashable
 from dataclasses import dataclass
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions import vectors
 from reelrank.operators import cleaning, content, popularity, scope, similarity, splits, svd
-from reelrank.operators.tiles import Candidates
-from reelrank.runtime import materialize, once
+from reelrank.operators.tiles import SideTable
+from reelrank.runtime import concurrently, materialize, once, remembered
 from reelrank.sources.datasets import Dataset, read_dataset
 
+T = TypeVar("T")
+
 
 @dataclass(frozen=True)
 class Preparation:
@@ -34,12 +37,6 @@ class NoRatingsError(ValueError):
     """Nothing is left to learn from."""
 
 
-def rating_histories(ratings: DataFrame) -> DataFrame:
-    """Each user's clean ratings as one ``history`` vector keyed by movie id."""
-    history = vectors.collect_vector(F.col("movie_id"), F.col("rating"))
-    return ratings.groupBy("user_id").agg(history.alias("history"))
-
-
 class FeatureStore:
     """Train and test ratings, the catalog, and everything that is fitted on them.
 
@@ -54,8 +51,6 @@ class FeatureStore:
         self.spark = split.sparkSession
         self.dataset, self.vocabulary_size = dataset, vocabulary_size
         self._split, self._rated = split, rated
-        self._decompositions: dict[int, svd.Decomposition] = {}
-        self._decomposing = threading.Lock()
 
     @classmethod
     def prepare(cls, dataset: Dataset, options: Preparation = Preparation()) -> FeatureStore:
@@ -73,7 +68,7 @@ class FeatureStore:
         return cls.prepare(read_dataset(spark, data_dir, options.max_ratings, options.max_tags), options)
 
     def require_ratings(self) -> FeatureStore:
-        if self.ratings.isEmpty():
+        if cleaning.usable_ratings(self._rated).isEmpty():
             raise NoRatingsError(
                 "No rating survives cleaning and the activity filters. Check the input or lower the minimum counts."
             )
@@ -81,29 +76,57 @@ class FeatureStore:
 
     def validation(self) -> FeatureStore:
         """The train rows split once more, for choosing settings without a look at the test rows."""
-        return _Resplit(self, splits.hold_out_latest(self.train))
+        return _SameCatalog(self, splits.hold_out_latest(self.train))
+
+    def resplit(self, split: DataFrame) -> FeatureStore:
+        """The same ratings under another ``split``, whose train rows alone decide the catalog and its features."""
+        return _TrainCatalog(self, split)
+
+    def fitted(self, name: Hashable, fit: Callable[[], T]) -> T:
+        """The result of ``fit``, which runs only the first time that ``name`` is asked for."""
+        return remembered(self, name, fit)
 
     @once
-    def ratings(self) -> DataFrame:
-        """All clean ratings with their ``split``."""
-        return materialize(self._split)
+    def users(self) -> DataFrame:
+        """All clean ratings as one row per user. Models read these rows, and need not shuffle ratings again."""
+        return materialize(splits.by_user(self._split))
+
+    @property
+    def histories(self) -> DataFrame:
+        """Each train user's ``history``: their train ratings as a vector keyed by movie id."""
+        return self.users.where("size(history.keys) > 0").select("user_id", "history")
 
     @property
     def train(self) -> DataFrame:
-        return self.ratings.where("split = 'train'").select(*cleaning.RATING_COLUMNS)
+        ratings = F.inline(F.arrays_zip("history.keys", "history.weights", "times"))
+        return self.users.select("user_id", ratings).toDF(*cleaning.RATING_COLUMNS)
 
     @property
     def test(self) -> DataFrame:
-        return self.ratings.where("split = 'test'").select(*cleaning.RATING_COLUMNS)
+        return self.users.select("user_id", F.inline("test"))
+
+    @property
+    def ratings(self) -> DataFrame:
+        """Train and test ratings together."""
+        return self.train.unionByName(self.test)
 
     @once
-    def histories(self) -> DataFrame:
-        return materialize(rating_histories(self.train))
+    def movie_totals(self) -> DataFrame:
+        ratings = self.users.select(F.inline(vectors.entries("history"))).toDF("movie_id", "rating")
+        return materialize(popularity.movie_totals(ratings))
+
+    @property
+    def _movies(self) -> DataFrame:
+        return cleaning.first_movie_entries(self.dataset.movies)
 
     @once
     def catalog(self) -> DataFrame:
         """The movies that may be recommended."""
-        return materialize(cleaning.rated_movies(cleaning.first_movie_entries(self.dataset.movies), self._rated))
+        return materialize(cleaning.rated_movies(self._movies, self._rated))
+
+    @once
+    def catalog_size(self) -> int:
+        return self.catalog.count()
 
     @property
     def tags(self) -> DataFrame:
@@ -111,7 +134,8 @@ class FeatureStore:
 
     @once
     def popularity(self) -> DataFrame:
-        return popularity.popularity_figures(popularity.movie_totals(self.train), self.catalog)
+        totals, catalog = concurrently(self.spark, [lambda: self.movie_totals, lambda: self.catalog])
+        return popularity.popularity_figures(totals, catalog)
 
     @once
     def prior(self) -> DataFrame:
@@ -119,47 +143,41 @@ class FeatureStore:
 
     @once
     def term_occurrences(self) -> DataFrame:
-        return content.term_occurrences(self.catalog, self.tags, self.dataset.stop_words)
+        return materialize(content.term_occurrences(self.catalog, self.tags, self.dataset.stop_words))
 
     @once
     def vocabulary(self) -> DataFrame:
-        return content.vocabulary(self.term_occurrences, self.catalog.count(), self.vocabulary_size)
+        occurrences, movies = concurrently(self.spark, [lambda: self.term_occurrences, lambda: self.catalog_size])
+        return content.vocabulary(occurrences, movies, self.vocabulary_size)
 
     @property
     def term_weights(self) -> DataFrame:
-        return content.tfidf(self.term_occurrences, self.vocabulary)
+        return content.tfidf(self.vocabulary, self.term_occurrences)
 
     @once
+    def _movie_content(self) -> DataFrame:
+        terms, years = concurrently(self.spark, [lambda: self.term_weights, lambda: content.year_features(self.catalog)])
+        return materialize(content.by_movie(content.genre_features(self.catalog), years, content.text_features(terms)))
+
+    @property
     def content_features(self) -> DataFrame:
-        return materialize(content.all_features(self.catalog, self.term_weights))
+        return self._movie_content.select("movie_id", F.inline("features"))
 
     @once
-    def content(self) -> Candidates:
+    def content(self) -> SideTable:
         """The ``content`` vector of each catalog movie that has any feature."""
-        return Candidates(materialize(content.content_vectors(self.content_features)), "movie_id")
-
-    @once
-    def tastes(self) -> DataFrame:
-        return materialize(similarity.taste_vectors(self.train))
-
-    @once
-    def movie_norms(self) -> DataFrame:
-        return materialize(similarity.movie_norms(self.train))
+        return SideTable(content.content_vectors(self._movie_content), "movie_id")
 
     @once
     def similar_movies(self) -> DataFrame:
-        return materialize(similarity.similar_movie_vectors(self.train, self.movie_norms))
+        return materialize(similarity.similar_movie_vectors(self.histories, self.movie_totals))
 
     def decomposition(self, components: int = svd.COMPONENTS) -> svd.Decomposition:
-        with self._decomposing:
-            if components not in self._decompositions:
-                self._decompositions[components] = svd.truncated_svd(
-                    self.similar_movies, self.movie_norms, self.histories.count(), components
-                )
-        return self._decompositions[components]
+        movies = self.movie_totals.withColumn("scale", F.lit(1.0))
+        return self.fitted(("svd", components), lambda: svd.truncated_svd(self.histories, movies, components))
 
 
-class _Resplit(FeatureStore):
+class _SameCatalog(FeatureStore):
     """Other ratings over the same catalog, whose content therefore need not be built again."""
 
     def __init__(self, parent: FeatureStore, split: DataFrame) -> None:
@@ -171,5 +189,21 @@ class _Resplit(FeatureStore):
         return self._parent.catalog
 
     @property
-    def content(self) -> Candidates:
-        return self._parent.content
+    def _movie_content(self) -> DataFrame:
+        return self._parent._movie_content
+
+
+class _TrainCatalog(FeatureStore):
+    """A part of the parent's catalog. A movie's terms do not depend on other movies, so they are counted once."""
+
+    def __init__(self, parent: FeatureStore, split: DataFrame) -> None:
+        super().__init__(parent.dataset, split, split.where("split = 'train'"), parent.vocabulary_size)
+        self._parent = parent
+
+    @property
+    def _movies(self) -> DataFrame:
+        return self._parent.catalog
+
+    @property
+    def term_occurrences(self) -> DataFrame:
+        return self._parent.term_occurrences.join(self.catalog, "movie_id", "left_semi")

@@ -22,6 +22,12 @@ def rounded(value: Column | str) -> Column:
     return F.round(value, DECIMALS)
 
 
+def tie_level(score: Column, decimals: Column | int = DECIMALS) -> Column:
+    """``score`` rounded in plain floating point, exactly as tasks round it when they rank."""
+    unit = F.pow(F.lit(10.0), F.lit(decimals))
+    return F.floor(score * unit + 0.5) / unit
+
+
 def min_max(value: Column, low: Column | float | None, high: Column | float | None) -> Column:
     """``value`` scaled from ``low``..``high`` to 0..1; 0 if the range is empty."""
     low, high = F.lit(low).cast("double"), F.lit(high).cast("double")

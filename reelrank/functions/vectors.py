@@ -6,6 +6,8 @@ A null vector is the zero vector.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -42,6 +44,20 @@ def collect_vector(key: Column, weight: Column) -> Column:
     return from_entries(F.sort_array(F.collect_list(F.struct(key.alias("key"), weight.alias("weight")))))
 
 
+def total(numbers: Column | str) -> Column:
+    return F.aggregate(numbers, F.lit(0.0), lambda so_far, number: so_far + number)
+
+
+def each_with(numbers: Column | str, value: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """``combine(number, value)`` for each of ``numbers``. Inside a lambda, ``value`` would be computed each time."""
+    return F.zip_with(numbers, F.array_repeat(value, F.size(numbers)), combine)
+
+
+def scaled(name: str, factor: Column) -> Column:
+    """The vector in column ``name`` times ``factor``."""
+    return vector(F.col(f"{name}.keys"), each_with(f"{name}.weights", factor, lambda weight, by: weight * by))
+
+
 def name_key(name: Column | str) -> Column:
     """The vector key of a named feature."""
     return F.xxhash64(name)

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.feature_store import FeatureStore, rating_histories
+from reelrank.feature_store import FeatureStore
 from reelrank.functions.vectors import VECTOR
-from reelrank.models.catalog_models import CatalogModel, Inputs, ItemBased, MatrixFactorization
+from reelrank.models.catalog_models import Inputs, ItemBased, MatrixFactorization, or_popular
 from reelrank.models.recommend import CatalogRanker
-from reelrank.operators import svd
 from reelrank.operators.ranking import LIST_LENGTH
-from reelrank.runtime import concurrently, materialize
+from reelrank.operators.scores import Block, Score
+from reelrank.runtime import concurrently
 from reelrank.sources import sinks
 
 _SCHEMAS = {
@@ -20,6 +24,24 @@ _SCHEMAS = {
 }
 
 
+@dataclass(frozen=True)
+class _FoldedIn(Score):
+    """The scores of ``model``, but popularity for a newcomer whose movies the fit can say nothing about."""
+
+    model: MatrixFactorization = MatrixFactorization()
+
+    decimals = MatrixFactorization.decimals
+
+    @property
+    def parts(self) -> Sequence[Score]:
+        return (self.model,)
+
+    def compute(self, block: Block) -> np.ndarray:
+        raw = self.model.compute(block)
+        low, span = block.scale(self.model, raw)
+        return or_popular(block, (raw - low[:, None]) / span[:, None], np.isfinite(span))
+
+
 class FrozenModels:
     """The per-movie side of fitted models in ``folder``. Lists are always made from the saved copy."""
 
@@ -32,18 +54,15 @@ class FrozenModels:
     def save_factors(self, store: FeatureStore) -> None:
         self._save(store, "movie_factors", lambda: store.decomposition().truncated_movies())
 
-    def item_based_lists(self, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-        """Lists for the users of these clean ratings, from the saved similarities."""
-        audience = materialize(rating_histories(ratings))
-        return self._lists(ItemBased(), audience, Inputs(movies=[self._read("movie_similarity")]), k)
+    def item_based(self, k: int = LIST_LENGTH) -> Callable[[DataFrame], DataFrame]:
+        """Load the similarities, as a function from rating histories to their lists."""
+        return self._load(ItemBased(), Inputs(movies=[self._read("movie_similarity")]), k)
 
-    def folded_in_lists(self, ratings: DataFrame, k: int = LIST_LENGTH) -> DataFrame:
-        """Lists for the users of these clean ratings, who are projected onto the saved movie factors."""
-        audience, movies = materialize(rating_histories(ratings)), self._read("movie_factors")
-        inputs = Inputs(users=[svd.user_factors(audience, movies)], movies=[movies])
-        return self._lists(MatrixFactorization(flat_is_unknown=True), audience, inputs, k)
+    def factor_based(self, k: int = LIST_LENGTH) -> Callable[[DataFrame], DataFrame]:
+        """Load the movie factors, as a function that projects rating histories onto them and makes their lists."""
+        return self._load(_FoldedIn(), MatrixFactorization.inputs_from(self._read("movie_factors")), k)
 
-    def _save(self, store: FeatureStore, name: str, fit) -> None:
+    def _save(self, store: FeatureStore, name: str, fit: Callable[[], DataFrame]) -> None:
         concurrently(
             self.spark,
             [
@@ -55,5 +74,6 @@ class FrozenModels:
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
-    def _lists(self, model: CatalogModel, audience: DataFrame, inputs: Inputs, k: int) -> DataFrame:
-        return CatalogRanker(audience, self._read("catalog_prior"), inputs).lists({"frozen": model}, k).drop("model")
+    def _load(self, score: Score, inputs: Inputs, k: int) -> Callable[[DataFrame], DataFrame]:
+        ranker = CatalogRanker(self._read("catalog_prior"), inputs)
+        return lambda histories: ranker.lists(histories, {"frozen": score}, k).drop("model")

@@ -1,13 +1,13 @@
-"""The built-in recommenders, each of which gives every catalog movie a score from 0 to 1 for every user.
+"""The standard recommenders, each of which gives every catalog movie a score from 0 to 1 for every user.
 
-A model has two halves. ``prepare`` builds with Spark the per-user and per-movie tables that it needs, and
-``compute`` combines one block of users with one shard of movies inside a task. A user about whom a model
-knows nothing gets the popularity scores.
+A model has two halves. ``prepare`` fits it with Spark, and ``compute`` combines one block of users with one
+shard of movies inside a task. A user about whom a model knows nothing gets the popularity scores.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import functools
+from collections.abc import Callable, Hashable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from reelrank.feature_store import FeatureStore
 from reelrank.functions import vectors
 from reelrank.functions.numeric import LEAST_NONZERO
-from reelrank.operators import similarity, svd
-from reelrank.operators.sparse import SparseRows, unnest
-from reelrank.operators.top_candidates import Block, Score, ranked_rows
-from reelrank.operators.vector_sums import weighted_sums
+from reelrank.operators import neighbors, svd
+from reelrank.operators.ranking import ranked_rows
+from reelrank.operators.scores import Block, Score
+from reelrank.operators.sparse import SparseRows, dense_sum, unnest
+from reelrank.operators.tiles import SideTable
+from reelrank.operators.vector_sums import with_weighted_sum
 
 LIKED_RATING = 3.5
 NEIGHBORS = 30
@@ -28,160 +30,189 @@ NEIGHBORS = 30
 
 @dataclass(frozen=True)
 class Inputs:
-    """Tables with at most one row per ``user_id`` or per ``movie_id``, whose other columns scores read."""
+    """What a fit leaves for ``compute`` to read."""
 
-    users: Sequence[DataFrame] = ()
+    # Tables of ``movie_id`` and vector columns.
     movies: Sequence[DataFrame] = ()
+    # Steps that add columns to any table of ``user_id`` and ``history``.
+    user_steps: Sequence[Callable[[DataFrame], DataFrame]] = ()
+    # Tables of ``movie_id`` that a movie must be in to be listed.
+    required: Sequence[DataFrame] = ()
+
+    def __add__(self, other: Inputs) -> Inputs:
+        return Inputs(*((*mine, *theirs) for mine, theirs in zip(vars(self).values(), vars(other).values())))
 
 
 class CatalogModel(Score):
     """Besides its own inputs, a model can read each user's ``history`` and each movie's ``prior``."""
 
-    scalings = 1
+    is_scaled = True
 
     @property
-    def parts(self) -> Sequence[CatalogModel]:
-        """The models whose scores this one combines."""
-        return ()
+    def family(self) -> Hashable:
+        """Models of one family share their inputs and are scored in one pass."""
+        return type(self)
 
     @classmethod
-    def prepare(cls, variants: Sequence[CatalogModel], store: FeatureStore, audience: DataFrame) -> Inputs:
-        """Build the inputs once for all ``variants`` of this class, such as the settings of a grid."""
+    def prepare(cls, variants: Sequence[CatalogModel], store: FeatureStore) -> Inputs:
+        """Fit once for all ``variants`` of this class in a family, such as the settings of a grid."""
         return Inputs()
 
-    def _scaled_or_popular(self, block: Block, raw: np.ndarray, is_known: np.ndarray) -> np.ndarray:
-        scores = block.rescale(self, raw)
-        scores[~is_known] = block.shard.values("prior")
-        return scores
+
+def or_popular(block: Block, raw: np.ndarray, is_known: np.ndarray) -> np.ndarray:
+    """``raw``, with the popularity scores in the rows of the users who are not known."""
+    raw[~is_known] = block.shard.values("prior")
+    return raw
+
+
+class _Blendable(CatalogModel):
+    family = "hybrid and its parts"
 
 
 @dataclass(frozen=True)
-class Popularity(CatalogModel):
+class Popularity(_Blendable):
     """The same scores for everybody: the smoothed mean rating."""
 
-    scalings = 0
+    is_scaled = False
 
     def compute(self, block: Block) -> np.ndarray:
-        return np.broadcast_to(block.shard.values("prior"), block.shape)
+        return np.tile(block.shard.values("prior"), (block.shape[0], 1))
 
 
 @dataclass(frozen=True)
 class UserBased(CatalogModel):
-    """What the most similar users rated, weighted by similarity. An unrated movie counts as 0."""
+    """What the most similar users rated, weighted by similarity. An unrated movie counts as 0.
+
+    The exact search compares every user with every other. With a ``recall``, it is enough to find about that
+    share of the neighbors, and each user is compared with a number of others that hardly grows.
+    """
 
     neighbors: int = NEIGHBORS
+    recall: float | None = None
+
+    @property
+    def family(self) -> Hashable:
+        return UserBased, self.recall
 
     @classmethod
-    def prepare(cls, variants: Sequence[UserBased], store: FeatureStore, audience: DataFrame) -> Inputs:
-        queries = store.tastes.join(audience, "user_id", "left_semi")
-        most = max(variant.neighbors for variant in variants)
-        nearest = ranked_rows(similarity.nearest_neighbors(queries, store.tastes, "user_id", "taste", most))
+    def prepare(cls, variants: Sequence[UserBased], store: FeatureStore) -> Inputs:
+        widest = max(variants, key=lambda variant: variant.neighbors)
+        return Inputs(user_steps=[functools.partial(widest._with_votes, histories=store.histories)])
+
+    def nearest(self, audience: DataFrame, histories: DataFrame) -> DataFrame:
+        """One row per user of ``audience`` and ``rank``, with a ``neighbor_id`` and its cosine as ``score``."""
+        queries, population = neighbors.taste_vectors(audience), neighbors.taste_vectors(histories)
+        if self.recall is None:
+            return ranked_rows(neighbors.nearest_neighbors(queries, population, "user_id", "taste", self.neighbors))
+        return ranked_rows(neighbors.approximate_neighbors(queries, population, self.neighbors, self.recall))
+
+    def _with_votes(self, audience: DataFrame, histories: DataFrame) -> DataFrame:
         votes = (
-            nearest.join(store.histories.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id")
+            self.nearest(audience, histories)
+            .join(histories.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id", "left")
             .groupBy("user_id")
-            .agg(F.expr("sort_array(collect_list(struct(rank, score, history))) as votes"))
+            .agg(F.collect_list(F.struct("rank", "score", "history")).alias("votes"))
         )
-        return Inputs(users=[votes])
+        return audience.join(votes.hint("merge"), "user_id", "left")
+
+    @staticmethod
+    def _ballots(block: Block) -> tuple[np.ndarray, ...]:
+        """For every rating by a neighbor: the neighbor's rank, the cell that it counts for, and its weight."""
+        users, votes = unnest(block.rows["votes"])
+        rated = SparseRows.of(votes.field("history")).located(block.shard.ids)
+        ranks, similarities = (np.asarray(votes.field(name))[rated.rows] for name in ("rank", "score"))
+        return ranks, users[rated.rows], rated.keys, similarities * rated.weights
 
     def compute(self, block: Block) -> np.ndarray:
         # Dividing by the user's total similarity would change nothing after scaling, so it is left out.
-        users, votes = unnest(block.rows["votes"])
-        is_near = np.asarray(votes.field("rank")) <= self.neighbors
-        users, votes = users[is_near], votes.filter(is_near)
-        rated = SparseRows.of(votes.field("history"))
-        columns = block.shard.ids.get_indexer(rated.keys)
-        rated, columns = rated.where(columns >= 0), columns[columns >= 0]
-        raw = np.zeros(block.shape)
-        np.add.at(raw, (users[rated.rows], columns), np.asarray(votes.field("score"))[rated.rows] * rated.weights)
-        return self._scaled_or_popular(block, raw, np.bincount(users, minlength=len(raw)) > 0)
+        ranks, *ballots = block.cached("ballots", lambda: self._ballots(block))
+        raw = dense_sum(block.shape, *(field[ranks <= self.neighbors] for field in ballots))
+        return or_popular(block, raw, np.asarray(block.rows["votes"].is_valid()))
 
 
 @dataclass(frozen=True)
-class ItemBased(CatalogModel):
+class ItemBased(_Blendable):
     """The mean of the user's liked ratings, weighted by how similarly each liked movie is rated."""
 
     liked_from: float = LIKED_RATING
 
     @classmethod
-    def prepare(cls, variants: Sequence[ItemBased], store: FeatureStore, audience: DataFrame) -> Inputs:
+    def prepare(cls, variants: Sequence[ItemBased], store: FeatureStore) -> Inputs:
         return Inputs(movies=[store.similar_movies])
 
     def compute(self, block: Block) -> np.ndarray:
         history = block.vectors("history")
         liked = history.where(history.weights >= self.liked_from)
         similar = block.shard.index("similar")
-        raw = similar.multiply(liked)
+        raw, support = similar.multiply(liked), block.shard.cached("support", similar.absolute).multiply(liked.ones())
         # The small term does more than avoid 0/0: among equal means it favors the better supported movie.
-        raw /= similar.multiply(liked.ones(), np.abs) + 1e-9
-        return self._scaled_or_popular(block, raw, liked.sizes() > 0)
+        support += 1e-9
+        raw /= support
+        return or_popular(block, raw, liked.sizes() > 0)
 
 
 @dataclass(frozen=True)
 class MatrixFactorization(CatalogModel):
-    """The user's row of the best approximation of the rating matrix with this many components.
-
-    With ``flat_is_unknown``, a user whose row is flat counts as unknown. That suits people who arrived after
-    the fit, and may have rated only movies that it never saw.
-    """
+    """The user's row of the best approximation of the rating matrix with this many components."""
 
     components: int = svd.COMPONENTS
-    flat_is_unknown: bool = False
 
     # An iterative solver yields fewer reliable digits than a plain sum.
     decimals = 6
+    min_span = 1e-6
 
     @classmethod
-    def prepare(cls, variants: Sequence[MatrixFactorization], store: FeatureStore, audience: DataFrame) -> Inputs:
-        movies = store.decomposition(max(variant.components for variant in variants)).movies
-        return Inputs(users=[svd.user_factors(audience, movies)], movies=[movies])
+    def prepare(cls, variants: Sequence[MatrixFactorization], store: FeatureStore) -> Inputs:
+        return cls.inputs_from(store.decomposition(max(variant.components for variant in variants)).movies)
+
+    @staticmethod
+    def inputs_from(movie_factors: DataFrame) -> Inputs:
+        project = functools.partial(svd.with_user_factors, movie_factors=SideTable(movie_factors, "movie_id"))
+        return Inputs(movies=[movie_factors], user_steps=[project])
 
     def compute(self, block: Block) -> np.ndarray:
-        factors, prior = block.vectors("factors"), block.shard.values("prior")
+        factors = block.vectors("factors")
         raw = block.shard.index("factors").multiply(factors.where(factors.keys <= self.components))
-        scores = block.rescale(self, raw, min_span=10.0**-self.decimals, flat=prior if self.flat_is_unknown else 0.0)
-        scores[block.vectors("history").sizes() == 0] = prior
-        return scores
+        return or_popular(block, raw, block.vectors("history").sizes() > 0)
 
 
 @dataclass(frozen=True)
-class ContentBased(CatalogModel):
+class ContentBased(_Blendable):
     """The cosine between a movie's content and the rating-weighted mean content of the user's liked movies."""
 
     liked_from: float = LIKED_RATING
 
+    @property
+    def column(self) -> str:
+        return f"profile_{self.liked_from}".replace(".", "_")
+
     def _favorites(self) -> Column:
         """The liked entries of ``history`` or, for a user who likes nothing, the three best."""
         history = vectors.entries("history")
         liked = F.filter(history, lambda entry: entry.weight >= self.liked_from)
         best_first = F.sort_array(F.transform(history, lambda entry: F.struct(-entry.weight, entry.alias("entry"))))
-        return F.when(F.array_max("history.weights") >= self.liked_from, liked).otherwise(
-            F.slice(best_first["entry"], 1, 3)
-        )
-
-    def profiles(self, store: FeatureStore, audience: DataFrame) -> DataFrame:
-        """The ``content`` profile of each user whose favorite ratings do not sum to 0."""
-        weighed = (
-            audience.select("user_id", self._favorites().alias("favorites"))
-            .withColumn("total", F.expr("aggregate(favorites.weight, 0d, (total, rating) -> total + rating)"))
-            .where("total != 0")
-        )
-        shares = vectors.vector(F.col("favorites.key"), F.expr("transform(favorites.weight, w -> w / total)"))
-        return weighted_sums(weighed, "user_id", shares, store.content, "content")
+        likes_any = F.array_max("history.weights") >= self.liked_from
+        return F.when(likes_any, liked).otherwise(F.slice(best_first["entry"], 1, 3))
 
-    @property
-    def _column(self) -> str:
-        return f"profile_{self.liked_from}".replace(".", "_")
+    def with_profile(self, audience: DataFrame, content: SideTable) -> DataFrame:
+        """Add the profile as ``column``. It is null for a user whose favorite ratings sum to 0, or who has none."""
+        ratings, total = F.col("favorites.weight"), vectors.total("favorites.weight")
+        shares = vectors.vector(F.col("favorites.key"), vectors.each_with(ratings, total, lambda part, of: part / of))
+        chosen = audience.withColumn("favorites", self._favorites())
+        weighed = chosen.select(*audience.columns, F.when(total != 0, shares).alias(self.column))
+        return with_weighted_sum(weighed, "user_id", F.col(self.column), content, "content", self.column)
 
     @classmethod
-    def prepare(cls, variants: Sequence[ContentBased], store: FeatureStore, audience: DataFrame) -> Inputs:
-        profiles = [each.profiles(store, audience).withColumnRenamed("content", each._column) for each in variants]
-        return Inputs(users=profiles, movies=[store.content.table])
+    def prepare(cls, variants: Sequence[ContentBased], store: FeatureStore) -> Inputs:
+        steps = [functools.partial(variant.with_profile, content=store.content) for variant in variants]
+        return Inputs(movies=[store.content.table], user_steps=steps)
 
     def compute(self, block: Block) -> np.ndarray:
-        profiles = block.vectors(self._column)
+        profiles = block.vectors(self.column)
         profiles = profiles.where(np.abs(profiles.weights) >= LEAST_NONZERO)
-        raw = block.shard.index("content", unit=True).multiply(profiles.unit())
-        return self._scaled_or_popular(block, raw, np.asarray(block.rows[self._column].is_valid()))
+        # A profile holds most of the features, so even the rarer ones are cheaper to multiply densely.
+        raw = block.shard.index("content", unit=True, dense_share=1 / 64).multiply(profiles.unit())
+        return or_popular(block, raw, np.asarray(block.rows[self.column].is_valid()))
 
 
 # The parts of a hybrid, under the names by which lists report them.
@@ -189,29 +220,24 @@ HYBRID_PARTS = {"cf_score": ItemBased(), "content_score": ContentBased(), "popul
 
 
 @dataclass(frozen=True)
-class Hybrid(CatalogModel):
+class Hybrid(_Blendable):
     """A weighted sum of the item-based, content and popularity scores, scaled once more."""
 
     cf_weight: float = 0.45
     content_weight: float = 0.35
     popularity_weight: float = 0.20
 
-    scalings = 2
-
     @property
     def weights(self) -> tuple[float, float, float]:
         return self.cf_weight, self.content_weight, self.popularity_weight
 
     @property
     def parts(self) -> Sequence[CatalogModel]:
-        return [part for part, weight in zip(HYBRID_PARTS.values(), self.weights) if weight]
+        return tuple(HYBRID_PARTS.values())
 
     def compute(self, block: Block) -> np.ndarray:
-        raw = np.zeros(block.shape)
-        for part, weight in zip(HYBRID_PARTS.values(), self.weights):
-            if weight:
-                raw += weight * block[part]
-        return block.rescale(self, raw)
+        parts = block.cached(self.parts, lambda: np.stack([block[part].ravel() for part in self.parts]))
+        return np.dot(self.weights, parts).reshape(block.shape)
 
 
 STANDARD_MODELS = {

@@ -1,23 +1,23 @@
-"""Lists for many users and many models in one pass."""
+"""Fitting models, and making their lists for many users at once."""
 
 from __future__ import annotations
 
 import functools
 from collections import defaultdict
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Hashable, Iterable, Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.feature_store import FeatureStore
-from reelrank.functions.numeric import rounded
 from reelrank.models.catalog_models import STANDARD_MODELS, CatalogModel, Inputs, Popularity
 from reelrank.operators import ranking
-from reelrank.operators.ordering import with_position
 from reelrank.operators.ranking import LIST_LENGTH
-from reelrank.operators.tiles import Candidates, task_count
-from reelrank.operators.top_candidates import Score, top_candidates
-from reelrank.runtime import concurrently, materialize, union_all
+from reelrank.operators.scores import Score, with_parts
+from reelrank.operators.tiles import SideTable, spread
+from reelrank.operators.top_candidates import candidate_table, top_candidates
+from reelrank.runtime import concurrently, materialize, once, union_all
 
 # A plug-in model: given the store and the audience, it returns rows of ``user_id, movie_id, score`` on any
 # scale. Only the movies that it scores can be listed. With a ``model`` column it can stand for many scorers.
@@ -25,111 +25,128 @@ Scorer = Callable[[FeatureStore, DataFrame], DataFrame]
 Model = CatalogModel | Scorer
 
 
-class CatalogRanker:
-    """An audience and a catalog, each joined with its model inputs, ready to be ranked any number of times."""
-
-    def __init__(self, audience: DataFrame, catalog: DataFrame, inputs: Inputs, exclude_seen: bool = True) -> None:
-        movies = functools.reduce(lambda left, right: left.join(right, "movie_id", "left"), inputs.movies, catalog)
-        self._movies, users = concurrently(
-            audience.sparkSession, [lambda: Candidates(movies, "movie_id"), audience.count]
-        )
-        tasks = task_count(audience, users)
-        rows = audience.repartition(tasks, "user_id")
-        for table in inputs.users:
-            # These grow with the audience whatever the optimizer estimates, so they are never broadcast.
-            rows = rows.join(table.repartition(tasks, "user_id").hint("merge"), "user_id", "left")
-        self._rows = rows.withColumn("excluded", F.when(F.lit(exclude_seen), F.col("history.keys")))
-
-    @classmethod
-    def fitted(
-        cls, store: FeatureStore, models: Iterable[CatalogModel], audience: DataFrame, exclude_seen: bool = True
-    ) -> CatalogRanker:
-        catalog, inputs = fit(store, models, audience)
-        return cls(audience, catalog, inputs, exclude_seen)
-
-    def lists(self, scores: Mapping[str, Score], k: int, details: Mapping[str, Score] | None = None) -> DataFrame:
-        return top_candidates(self._rows, "user_id", self._movies, scores, k, details)
-
-
-def fit(store: FeatureStore, models: Iterable[CatalogModel], audience: DataFrame) -> tuple[DataFrame, Inputs]:
-    """The catalog with its ``prior``, and the inputs of ``models``. Kinds of models are fitted side by side."""
-    variants: dict[type[CatalogModel], list[CatalogModel]] = defaultdict(list)
-    for model in dict.fromkeys(each for model in models for each in (model, *model.parts)):
-        variants[type(model)].append(model)
-    fits = [functools.partial(kind.prepare, settings, store, audience) for kind, settings in variants.items()]
-    catalog, *prepared = concurrently(store.spark, [lambda: store.prior, *fits])
-    return catalog, Inputs(
-        users=[table for inputs in prepared for table in inputs.users],
-        movies=[table for inputs in prepared for table in inputs.movies],
-    )
-
-
 def audience_of(store: FeatureStore, users: DataFrame) -> DataFrame:
     """The distinct ``user_id`` values of ``users`` with their train ``history``, null for unknown users."""
     return materialize(users.select("user_id").dropna().distinct().join(store.histories, "user_id", "left"))
 
 
-def _popular_head(store: FeatureStore, audience: DataFrame, k: int) -> DataFrame:
-    """The popularity scores that can matter: a user with n ratings finds k unseen movies among the first n + k."""
-    ordered = materialize(with_position(store.prior, [rounded("prior").desc(), "movie_id"], "position"))
-    depth = F.expr(f"sequence(1L, greatest(size(history.keys), 0) + {k}L)")
-    positions = audience.select("user_id", F.explode(depth).alias("position"))
-    return positions.join(ordered, "position").selectExpr("user_id", "movie_id", "prior as score")
-
+class CatalogRanker:
+    """A catalog with its ``prior`` and the inputs of one family of models, ready to rank for any audience."""
 
-def recommend(
-    store: FeatureStore,
-    models: Mapping[str, Model] = STANDARD_MODELS,
-    k: int = LIST_LENGTH,
-    audience: DataFrame | None = None,
-    exclude_seen: bool = True,
-    details: Mapping[str, CatalogModel] | None = None,
-) -> DataFrame:
-    """One row per ``model`` and ``user_id`` whose ``items`` are up to ``k`` movies with their scores, best first.
+    def __init__(self, catalog: DataFrame, inputs: Inputs) -> None:
+        self._catalog, self._inputs = catalog, inputs
 
-    All models are ranked alike: scores are scaled to 0..1 per user, seen movies are dropped, and ties go to the
-    lower movie id. ``audience`` holds ``user_id`` and ``history``, by default of all train users. ``details``
-    are further scores to report with each item of the catalog models.
+    @classmethod
+    def fit(cls, store: FeatureStore, models: Iterable[CatalogModel]) -> CatalogRanker:
+        """Fit ``models`` and their parts, each kind side by side with the others."""
+        variants: dict[type, list[Score]] = defaultdict(list)
+        for model in with_parts(models):
+            variants[type(model)].append(model)
+        fits = [functools.partial(kind.prepare, settings, store) for kind, settings in variants.items()]
+        catalog, *inputs = concurrently(store.spark, [lambda: store.prior, *fits])
+        return cls(catalog, sum(inputs, Inputs()))
+
+    def narrowed(self, movies: DataFrame) -> CatalogRanker:
+        """The same fit with only ``movies`` to choose from, and to scale the scores over."""
+        tables = [table.join(movies, "movie_id", "left_semi") for table in (self._catalog, *self._inputs.movies)]
+        return CatalogRanker(tables[0], replace(self._inputs, movies=tables[1:]))
+
+    @once
+    def _candidates(self) -> SideTable:
+        listed = self._catalog
+        for table in self._inputs.required:
+            listed = listed.join(table, "movie_id", "left_semi")
+        return SideTable(candidate_table(listed, self._inputs.movies), "movie_id")
+
+    def lists(
+        self,
+        audience: DataFrame,
+        scores: Mapping[str, Score],
+        k: int,
+        details: Mapping[str, Score] | None = None,
+        exclude_seen: bool = True,
+    ) -> DataFrame:
+        excluded = F.when(F.lit(exclude_seen), F.col("history.keys"))
+        if not details and set(scores.values()) == {Popularity()}:
+            popular = ranking.with_common_list(audience, excluded, self._catalog.withColumnRenamed("prior", "score"), k)
+            return popular.drop("history").withColumn("model", F.explode(F.lit(list(scores))))
+
+        def describe_users() -> DataFrame:
+            return functools.reduce(DataFrame.transform, self._inputs.user_steps, spread(audience, "user_id"))
+
+        rows, candidates = concurrently(audience.sparkSession, [describe_users, lambda: self._candidates])
+        carry = [name for name in audience.columns if name not in ("user_id", "history")]
+        return top_candidates(rows.withColumn("excluded", excluded), "user_id", candidates, scores, k, details, carry)
+
+
+class Recommender:
+    """Named models that are fitted on a store once, and then make lists for any audience.
+
+    All models are ranked alike: scores are scaled to 0..1 per user, seen movies are dropped, and ties go to
+    the lower movie id.
     """
-    if k < 0:
-        raise ValueError(f"A list cannot have {k} movies.")
-    audience = store.histories if audience is None else audience
-    dense = {name: model for name, model in models.items() if isinstance(model, CatalogModel)}
-    if not details and set(dense.values()) == {Popularity()}:
-        dense = {}
-
-    def score_rows(name: str, model: Model) -> DataFrame:
-        if model == Popularity():
-            return _popular_head(store, audience, k).withColumn("model", F.lit(name))
-        scores = model(store, audience)
-        return ranking.scaled_series(scores if "model" in scores.columns else scores.withColumn("model", F.lit(name)))
-
-    lists = []
-    if dense:
-        ranker = CatalogRanker.fitted(store, [*dense.values(), *(details or {}).values()], audience, exclude_seen)
-        lists.append(ranker.lists(dense, k, details))
-    if scored := [score_rows(name, model) for name, model in models.items() if name not in dense]:
-        seen = audience.select("user_id", F.explode("history.keys").alias("movie_id")) if exclude_seen else None
-        lists.append(ranking.as_lists(ranking.best_unseen(union_all(scored), seen, k)))
-    return union_all(lists)
-
-
-class Registry:
-    """The standard models, and any that the caller adds, by name."""
-
-    def __init__(self, store: FeatureStore) -> None:
+
+    def __init__(self, store: FeatureStore, models: Mapping[str, Model] = STANDARD_MODELS) -> None:
         self.store = store
-        self.models: dict[str, Model] = dict(STANDARD_MODELS)
+        self.models: dict[str, Model] = {}
+        self._rankers: dict[str, CatalogRanker] = {}
+        self._add(models)
 
-    def register(self, name: str, model: Model) -> Registry:
+    def register(self, name: str, model: Model) -> Recommender:
+        """Add one more model, built-in or plug-in."""
         if name in self.models:
             raise ValueError(f"A model named {name!r} is already registered.")
-        self.models[name] = model
+        self._add({name: model})
         return self
 
-    def recommend(self, *names: str, k: int = LIST_LENGTH, users: DataFrame | None = None) -> DataFrame:
-        """The lists of the named models for the ``user_id`` values of ``users``, by default all train users."""
+    def _add(self, models: Mapping[str, Model]) -> None:
+        families: dict[Hashable, dict[str, CatalogModel]] = defaultdict(dict)
+        for name, model in models.items():
+            if isinstance(model, CatalogModel):
+                families[model.family][name] = model
+        fits = [functools.partial(CatalogRanker.fit, self.store, family.values()) for family in families.values()]
+        for family, ranker in zip(families.values(), concurrently(self.store.spark, fits)):
+            self._rankers.update(dict.fromkeys(family, ranker))
+        self.models.update(models)
+
+    def lists(
+        self,
+        audience: DataFrame | None = None,
+        k: int = LIST_LENGTH,
+        names: Iterable[str] | None = None,
+        details: Mapping[str, Score] | None = None,
+        exclude_seen: bool = True,
+    ) -> DataFrame:
+        """One row per ``model`` and ``user_id`` whose ``items`` are up to ``k`` movies with scores, best first.
+
+        ``audience`` holds ``user_id``, ``history`` and any columns to pass on. Without it, all train users get
+        lists, as does everybody whom a plug-in scores. ``names`` picks some of the models. ``details`` are
+        parts of those models whose scores are reported with each item.
+        """
+        names = list(self.models if names is None else names)
         if unknown := [name for name in names if name not in self.models]:
             raise KeyError(f"Unknown models {unknown}; registered are {list(self.models)}.")
-        audience = None if users is None else audience_of(self.store, users)
-        return recommend(self.store, {name: self.models[name] for name in names or self.models}, k, audience)
+        if k < 0:
+            raise ValueError(f"A list cannot have {k} movies.")
+
+        users = self.store.histories if audience is None else audience
+        passes: dict[CatalogRanker, dict[str, Score]] = defaultdict(dict)
+        steps = []
+        for name in names:
+            if name in self._rankers:
+                passes[self._rankers[name]][name] = self.models[name]
+            else:
+                steps.append(functools.partial(self._plug_in_lists, name, audience, k, exclude_seen))
+        for ranker, scores in passes.items():
+            steps.append(functools.partial(ranker.lists, users, scores, k, details, exclude_seen))
+        return union_all(concurrently(self.store.spark, steps))
+
+    def _plug_in_lists(self, name: str, audience: DataFrame | None, k: int, exclude_seen: bool) -> DataFrame:
+        users = self.store.histories if audience is None else audience
+        scores = self.models[name](self.store, users.select("user_id", "history"))
+        scaled = ranking.scaled_series(scores if "model" in scores.columns else scores.withColumn("model", F.lit(name)))
+        lists = ranking.best_lists(ranking.unseen(scaled, users) if exclude_seen else scaled, k)
+        if audience is None:
+            return lists
+        defaults = {"model": F.coalesce("model", F.lit(name)), "items": F.coalesce("items", F.array())}
+        return audience.drop("history").join(lists, "user_id", "left").withColumns(defaults)

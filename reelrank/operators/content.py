@@ -88,22 +88,30 @@ def vocabulary(occurrences: DataFrame, catalog_size: int, size: int = VOCABULARY
     return terms.orderBy(F.desc("term_count"), "term").limit(size).withColumn("idf", idf)
 
 
-def tfidf(occurrences: DataFrame, terms: DataFrame) -> DataFrame:
+def tfidf(terms: DataFrame, occurrences: DataFrame) -> DataFrame:
     """The ``weight`` of each vocabulary term in each movie, scaled so that a movie's weights have length 1."""
     raw = F.col("occurrences") * F.col("idf")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("movie_id")))
     return occurrences.join(terms, "term").select("movie_id", "term", "occurrences", (raw / length).alias("weight"))
 
 
-def all_features(catalog: DataFrame, term_weights: DataFrame) -> DataFrame:
-    """Genre, year and text features side by side. Nothing is rescaled after combining them."""
-    text_features = term_weights.select(
-        "movie_id", F.concat(F.lit(TEXT_PREFIX), "term").alias("feature"), F.col("weight").alias("value")
-    )
-    return union_all([genre_features(catalog), year_features(catalog), text_features])
+def text_features(term_weights: DataFrame) -> DataFrame:
+    feature = F.concat(F.lit(TEXT_PREFIX), "term")
+    return term_weights.select("movie_id", feature.alias("feature"), F.col("weight").alias("value"))
+
+
+def by_movie(*features: DataFrame) -> DataFrame:
+    """Several kinds of features as one row of ``features`` per movie. Nothing is rescaled after combining them."""
+    collected = F.sort_array(F.collect_list(F.struct("feature", "value")))
+    return union_all(features).groupBy("movie_id").agg(collected.alias("features"))
+
+
+def content_vectors(movies: DataFrame) -> DataFrame:
+    """Each movie's ``features`` as its ``content`` vector."""
+    content = vectors.vector(F.transform("features.feature", vectors.name_key), F.col("features.value"))
+    return movies.select("movie_id", content.alias("content"))
 
 
-def content_vectors(features: DataFrame) -> DataFrame:
-    """One ``content`` vector per movie that has a feature."""
-    content = vectors.collect_vector(vectors.name_key("feature"), F.col("value"))
-    return features.groupBy("movie_id").agg(content.alias("content"))
+def genre_key(genre: Column) -> Column:
+    """The key of a genre's indicator in the content vectors."""
+    return vectors.name_key(F.concat(F.lit(GENRE_PREFIX), genre))

@@ -50,3 +50,8 @@ def top_per_group(frame: DataFrame, group: Sequence[str], order: Order, k: int)
 def top_overall(frame: DataFrame, order: Order, k: int) -> DataFrame:
     """The first ``k`` rows of the table with their ``rank``; only those ``k`` rows meet in one task."""
     return frame.orderBy(*order).limit(k).withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+
+
+def fixed_sample(frame: DataFrame, key: str, size: int) -> DataFrame:
+    """``size`` rows drawn by the hash of their unique ``key``, so that every run and retry draws the same."""
+    return frame.orderBy(F.xxhash64(F.lit("sample"), key), key).limit(size)

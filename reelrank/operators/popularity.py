@@ -15,8 +15,12 @@ PRIOR_QUANTILE = 0.6
 
 
 def movie_totals(ratings: DataFrame) -> DataFrame:
-    """Count and sum per movie: additive, so later deliveries can adjust them without a rescan."""
-    return ratings.groupBy("movie_id").agg(F.count("*").alias("rating_count"), F.sum("rating").alias("rating_sum"))
+    """Count, sum and sum of squares of each movie's ratings."""
+    return ratings.groupBy("movie_id").agg(
+        F.count("*").alias("rating_count"),
+        F.sum("rating").alias("rating_sum"),
+        F.expr("sum(rating * rating) as rating_squares"),
+    )
 
 
 def popularity_figures(totals: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.functions.numeric import is_finite, rounded
+from reelrank.functions.numeric import is_finite, tie_level
 from reelrank.operators.cleaning import PAIR
 from reelrank.operators.ordering import top_per_group
 
@@ -23,19 +23,51 @@ def scaled_series(scores: DataFrame) -> DataFrame:
     best = scores.dropna(subset=PAIR).groupBy(*LIST_KEY, "movie_id").agg((F.max(finite) / 2).alias("score"))
     series = Window.partitionBy(*LIST_KEY)
     low, high = F.min("score").over(series), F.max("score").over(series)
-    return best.withColumn("score", F.when(high > low, (F.col("score") - low) / (high - low)).otherwise(0.0))
+    # This one shuffle also serves the steps that follow, which all work user by user.
+    by_user = best.repartition("user_id")
+    return by_user.withColumn("score", F.when(high > low, (F.col("score") - low) / (high - low)).otherwise(0.0))
 
 
-def best_unseen(scores: DataFrame, seen: DataFrame | None, k: int) -> DataFrame:
-    """The ``k`` best movies per model and user that are not among the ``seen`` pairs, with their ``rank``."""
-    unseen = scores if seen is None else scores.join(seen.select(*PAIR), PAIR, "left_anti")
-    return top_per_group(unseen, LIST_KEY, [rounded("score").desc(), "movie_id"], k)
+def unseen(scores: DataFrame, histories: DataFrame) -> DataFrame:
+    """The scores of the movies that are not in their user's ``history``."""
+    seen = histories.selectExpr("user_id as viewer_id", "history.keys as seen")
+    return scores.join(seen, F.expr("user_id = viewer_id and array_contains(seen, movie_id)"), "left_anti")
 
 
-def as_lists(ranked: DataFrame) -> DataFrame:
-    """Ranked rows as one row of ``items`` per model and user."""
+def best_lists(scores: DataFrame, k: int) -> DataFrame:
+    """One row per model and user, whose ``items`` are the ``k`` best movies with their scores."""
+    best = top_per_group(scores, LIST_KEY, [tie_level(F.col("score")).desc(), "movie_id"], k)
     items = F.expr("sort_array(collect_list(struct(rank, struct(movie_id, score) as item))).item as items")
-    return ranked.groupBy(*LIST_KEY).agg(items)
+    return best.groupBy(*LIST_KEY).agg(items)
+
+
+def with_common_list(users: DataFrame, excluded: Column, scores: DataFrame, k: int) -> DataFrame:
+    """Add as ``items`` the ``k`` best movies that are not ``excluded``, by ``scores`` that hold for everybody.
+
+    With n movies excluded, those are among the first n + k. So the users are never shuffled: they all read one
+    head of the ranking, which is only ``k`` longer than the longest array that one of their rows holds already.
+    """
+    excluded = F.coalesce(excluded, F.array())
+    longest = users.agg(F.zeroifnull(F.max(F.size(excluded)))).first()[0]
+    place = F.struct(-tie_level(F.col("score")), "movie_id", "score")
+    ranked = scores.orderBy(place).limit(longest + k).agg(F.sort_array(F.collect_list(place)).alias("head"))
+    head = ranked.selectExpr("struct(head.movie_id as movie_id, head.score as score)").scalar()
+    in_reach = {f"_{name}s": F.slice(head[name], F.lit(1), F.size(excluded) + k) for name in ("movie_id", "score")}
+
+    def item(movie: Column) -> Column:
+        score = F.element_at("_scores", F.array_position("_movie_ids", movie).cast("int"))
+        return F.struct(movie.alias("movie_id"), score.alias("score"))
+
+    items = F.transform(F.slice(F.array_except("_movie_ids", excluded), 1, k), item)
+    return users.withColumns(in_reach).select(*users.columns, items.alias("items"))
+
+
+def ranked_rows(lists: DataFrame) -> DataFrame:
+    """Lists of ``items`` as one row per item, with its ``rank`` from 1."""
+    keys = [name for name in lists.columns if name != "items"]
+    # Ahead of a plain explode, Spark would compute every list a second time just to drop the empty ones.
+    rows = lists.select(*keys, F.posexplode_outer("items").alias("position", "item")).dropna(subset="position")
+    return rows.select(*keys, (F.col("position") + 1).alias("rank"), "item.*")
 
 
 def with_titles(rows: DataFrame, movies: DataFrame) -> DataFrame:

@@ -1,30 +1,27 @@
-"""Cosine similarity between users and between movies.
+"""Cosine similarity between movies, by who rated them.
 
-A self-join would emit a row for every two raters of a movie, or every two movies of a rater. These operators
-instead multiply bounded tiles of the rating matrix inside tasks and shuffle only sums and best matches.
+A self-join would emit a row for every two movies of every rater. These operators instead multiply bounded
+tiles of the rating matrix inside tasks, and shuffle only the sums.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions import vectors
-from reelrank.functions.numeric import LEAST_NONZERO
 from reelrank.operators import tiles
-from reelrank.operators.sparse import InvertedIndex, SparseRows, block_ranges, nest, to_vectors
-from reelrank.operators.top_candidates import Block, Score, top_candidates
-from reelrank.runtime import TILE_RATINGS, limit, materialize
+from reelrank.operators.sparse import InvertedIndex, SparseRows, block_ranges, to_vectors
+from reelrank.runtime import TILE_RATINGS, limit
 
-NEIGHBOR_SHARD_ROWS = 2**15
 # The work on one user's movie pairs is split over tasks once it exceeds this many products.
-PRODUCTS_PER_TASK = 20_000_000
+PRODUCTS_PER_TASK = 200_000_000
 
 
 def mean_centered(train: DataFrame) -> DataFrame:
@@ -37,91 +34,65 @@ def mean_centered(train: DataFrame) -> DataFrame:
     return rated.selectExpr("user_id", "movie_id", "user_mean", "rating - user_mean as centered")
 
 
-def taste_vectors(train: DataFrame) -> DataFrame:
-    """The ``taste`` vector of mean-centered ratings of each user whose ratings differ."""
-    taste = vectors.collect_vector(F.col("movie_id"), F.col("centered"))
-    return mean_centered(train).where("centered != 0").groupBy("user_id").agg(taste.alias("taste"))
+def _unit_ratings(histories: DataFrame, totals: DataFrame) -> DataFrame:
+    """The non-zero ratings, each divided by the length of its movie's vector of ratings."""
+    rated = histories.select("user_id", F.inline(vectors.entries("history")).alias("movie_id", "rating"))
+    normed = rated.where("rating != 0").join(totals.where("rating_squares > 0"), "movie_id")
+    return normed.selectExpr("user_id", "movie_id", "rating / sqrt(rating_squares) as weight")
 
 
-@dataclass(frozen=True)
-class Cosine(Score):
-    """The cosine between the row's and the candidate's vector in ``column``; 0 for a zero vector."""
-
-    column: str
-
-    def compute(self, block: Block) -> np.ndarray:
-        return block.shard.index(self.column, unit=True).multiply(block.vectors(self.column).unit())
-
-
-def nearest_neighbors(queries: DataFrame, population: DataFrame, key: str, column: str, k: int) -> DataFrame:
-    """For each query, the ``k`` other members of ``population`` with the highest positive cosine, exactly.
-
-    Both tables hold ``key`` and the vector ``column``. Returns ``key`` and ``items`` of ``neighbor_id`` and
-    ``score``. Memory per task is bounded, but the work grows with queries times population.
-    """
-    others = population.select(F.col(key).alias("neighbor_id"), column)
-    candidates = tiles.Candidates(others, "neighbor_id", broadcastable=False, shard_rows=NEIGHBOR_SHARD_ROWS)
-    rows = queries.select(key, column, F.array(key).alias("excluded"))
-    lists = top_candidates(rows, key, candidates, {"cosine": Cosine(column)}, k)
-    return lists.select(key, F.filter("items", lambda item: item.score >= LEAST_NONZERO).alias("items"))
-
-
-def movie_norms(train: DataFrame) -> DataFrame:
-    """The length of each rated movie's vector of ratings."""
-    return train.groupBy("movie_id").agg(F.expr("sqrt(sum(rating * rating)) as norm"))
-
-
-def _unit_ratings(train: DataFrame, norms: DataFrame) -> DataFrame:
-    rated = train.where("rating != 0").join(norms.where("norm > 0"), "movie_id")
-    return rated.selectExpr("user_id", "movie_id", "rating / norm as weight")
-
-
-def _tile_products(tile: pa.Table, with_counts: bool, one_way: bool) -> Iterator[pa.RecordBatch]:
+def _tile_products(tile: pa.Table, as_pairs: bool) -> Iterator[pa.RecordBatch]:
     """Multiply the tile's ``own`` movies with all of its movies, over the tile's users."""
-    tile = tile.sort_by([("movie_id", "ascending"), ("user_id", "ascending")])
-    users, weights, own = (np.asarray(tile[name]) for name in ("user_id", "weight", "own"))
-    movie_ids, columns = np.unique(np.asarray(tile["movie_id"]), return_inverse=True)
-    own_ids, own_rows = np.unique(movie_ids[columns[own]], return_inverse=True)
+    users, weights = np.asarray(tile["user_id"]), np.asarray(tile["weight"])
+    columns, movie_ids = pd.factorize(np.asarray(tile["movie_id"]), sort=True)
     by_user = InvertedIndex(len(movie_ids), users, columns, weights)
-    own_movies = SparseRows(len(own_ids), own_rows, users[own], weights[own])
+    raters = by_user.mapped(lambda weight: (weight != 0).astype(float)) if as_pairs else None
+
+    own = tile.filter(tile["own"]).sort_by([("movie_id", "ascending"), ("user_id", "ascending")])
+    own_rows, own_ids = pd.factorize(np.asarray(own["movie_id"]))
+    own_movies = SparseRows(len(own_ids), own_rows, np.asarray(own["user_id"]), np.asarray(own["weight"]))
     for start, stop in block_ranges(len(own_ids), len(movie_ids)):
-        raters = own_movies.between(start, stop)
-        products = by_user.multiply(raters)
-        counts = by_user.multiply(raters.ones(), lambda entry: entry != 0) if with_counts else products
-        present = counts != 0
-        if one_way:
-            present &= movie_ids > own_ids[start:stop, None]
-        result = {"movie_id": own_ids[start:stop], "similar": to_vectors(products, movie_ids, present)}
-        if with_counts:
-            result["counts"] = nest(present.sum(axis=1), counts[present].astype(np.int64))
-        yield pa.record_batch(result)
-
-
-def _partial_products(cells: DataFrame, with_counts: bool, one_way: bool) -> tuple[DataFrame, bool]:
+        movies = own_movies.between(start, stop)
+        sums = {"similar": by_user.multiply(movies)}
+        if as_pairs:
+            sums["common"] = raters.multiply(movies.ones())
+            present = (sums["common"] != 0) & (movie_ids > own_ids[start:stop, None])
+        else:
+            present = sums["similar"] != 0
+        packed = {name: to_vectors(block, movie_ids, present) for name, block in sums.items()}
+        yield pa.record_batch({"movie_id": own_ids[start:stop], **packed})
+
+
+def _partial_products(cells: DataFrame, histories: DataFrame, as_pairs: bool) -> tuple[DataFrame, bool]:
     """Per block of users and movie, the movie's dot products with all movies; and whether there is one block.
 
     Users are hashed into blocks of bounded size, which spreads a much-rated movie over all of them. A block
-    goes to several tasks, each owning some of its movies, if it holds a very heavy rater or cores are idle.
+    goes to several tasks, each owning some of its movies, if there is a very heavy rater or cores are idle.
+    With ``as_pairs``, each two movies appear once, and their ``common`` raters are counted too.
     """
-    spark = cells.sparkSession
-    per_user = cells.groupBy("user_id").count()
-    ratings, heaviest = per_user.selectExpr("greatest(sum(count), 1)", "greatest(max(count), 1)").first()
+    spark, length = cells.sparkSession, "size(history.keys)"
+    ratings, heaviest = histories.selectExpr(f"greatest(sum({length}), 1)", f"greatest(max({length}), 1)").first()
     blocks = math.ceil(ratings / limit(spark, TILE_RATINGS))
     shards = max(spark.sparkContext.defaultParallelism // blocks, math.ceil(heaviest**2 / PRODUCTS_PER_TASK))
+    tasks = min(blocks * shards, tiles.MAX_TASKS)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _tile_products(pa.Table.from_batches(batches), with_counts, one_way)
+        return _tile_products(pa.Table.from_batches(batches), as_pairs)
 
-    placed = cells.select(
-        "*", tiles.bucket("user_id", blocks).alias("block"), tiles.every_bucket(shards).alias("shard")
-    ).withColumn("own", tiles.bucket("movie_id", shards) == F.col("shard"))
-    schema = f"movie_id bigint, similar {vectors.VECTOR}" + (", counts array<bigint>" if with_counts else "")
-    return tiles.by_tile(placed, blocks, shards).applyInArrow(multiply, schema), blocks == 1
+    placed = cells.withColumn("shard", tiles.every_bucket(shards)).select(
+        *cells.columns,
+        (tiles.bucket("movie_id", shards) == F.col("shard")).alias("own"),
+        (tiles.bucket("user_id", blocks) * shards + F.col("shard")).alias("tile"),
+    )
+    schema = f"movie_id bigint, similar {vectors.VECTOR}" + (f", common {vectors.VECTOR}" if as_pairs else "")
+    partial = placed.repartitionById(tasks, "tile").groupBy("tile").applyInArrow(multiply, schema)
+    # The blocks' vectors of a movie travel packed, and are taken apart only where they are added up.
+    return (partial, True) if blocks == 1 else (partial.repartition("movie_id"), False)
 
 
-def similar_movie_vectors(train: DataFrame, norms: DataFrame) -> DataFrame:
+def similar_movie_vectors(histories: DataFrame, totals: DataFrame) -> DataFrame:
     """Per movie, the vector ``similar`` of its cosines with every movie that shares a rater, itself too."""
-    partial, is_complete = _partial_products(_unit_ratings(train, norms), with_counts=False, one_way=False)
+    partial, is_complete = _partial_products(_unit_ratings(histories, totals), histories, as_pairs=False)
     if is_complete:
         return partial
     return (
@@ -133,13 +104,11 @@ def similar_movie_vectors(train: DataFrame, norms: DataFrame) -> DataFrame:
     )
 
 
-def _pair_sums(cells: DataFrame) -> DataFrame:
-    partial, is_complete = _partial_products(cells, with_counts=True, one_way=True)
+def _pair_sums(cells: DataFrame, histories: DataFrame) -> DataFrame:
+    partial, is_complete = _partial_products(cells, histories, as_pairs=True)
+    entries = F.arrays_zip("similar.keys", F.col("common.weights").cast("array<bigint>"), "similar.weights")
     pairs = partial.select(
-        F.col("movie_id").alias("movie_a"),
-        F.inline(F.arrays_zip("similar.keys", "counts", "similar.weights")).alias(
-            "movie_b", "common_users", "similarity"
-        ),
+        F.col("movie_id").alias("movie_a"), F.inline(entries).alias("movie_b", "common_users", "similarity")
     )
     if is_complete:
         return pairs
@@ -147,13 +116,13 @@ def _pair_sums(cells: DataFrame) -> DataFrame:
     return pairs.groupBy("movie_a", "movie_b").agg(*sums)
 
 
-def movie_pair_cosines(train: DataFrame, norms: DataFrame) -> DataFrame:
+def movie_pair_cosines(histories: DataFrame, totals: DataFrame) -> DataFrame:
     """One row per two movies that share a rater, with the number of ``common_users`` and their ``similarity``."""
-    pairs = _pair_sums(_unit_ratings(train, norms))
+    pairs = _pair_sums(_unit_ratings(histories, totals), histories)
     return pairs.withColumn("similarity", F.expr("greatest(-1d, least(1d, similarity))"))
 
 
-def strong_movie_pairs(train: DataFrame, norms: DataFrame, threshold: float = 0.1, seed: int = 42) -> DataFrame:
+def strong_movie_pairs(histories: DataFrame, totals: DataFrame, threshold: float = 0.1, seed: int = 42) -> DataFrame:
     """Estimates for the movie pairs whose cosine reaches ``threshold``, at a cost that stops growing with users.
 
     This is dimension-independent sampling (DIMSUM; Zadeh and Carlsson, 2013). A rating that weighs little in
@@ -163,7 +132,7 @@ def strong_movie_pairs(train: DataFrame, norms: DataFrame, threshold: float = 0.
     """
     floor = threshold / 10
     draw = F.pmod(F.xxhash64(F.lit(seed), "user_id", "movie_id"), F.lit(2**32)) / 2**32
-    kept = _unit_ratings(train, norms).where(draw * floor < F.abs("weight"))
-    pairs = _pair_sums(kept.withColumn("weight", F.signum("weight") * F.greatest(F.abs("weight"), F.lit(floor))))
-    strong = pairs.where(F.col("similarity") >= 0.75 * threshold)
+    kept = _unit_ratings(histories, totals).where(draw * floor < F.abs("weight"))
+    raised = kept.withColumn("weight", F.signum("weight") * F.greatest(F.abs("weight"), F.lit(floor)))
+    strong = _pair_sums(raised, histories).where(F.col("similarity") >= 0.75 * threshold)
     return strong.selectExpr("movie_a", "movie_b", "least(1d, similarity) as similarity")

@@ -1,9 +1,11 @@
-"""The one piece of arithmetic that tasks do in NumPy: a few sparse rows times a sparse matrix."""
+"""The arithmetic that tasks do in NumPy on the rows that Spark hands them: sparse rows times a sparse matrix."""
 
 from __future__ import annotations
 
+import copy
+import itertools
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -23,10 +25,17 @@ def block_ranges(rows: int, width: int) -> Iterator[tuple[int, int]]:
     return ((start, min(start + step, rows)) for start in range(0, rows, step))
 
 
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The positions ``start`` to ``start + length - 1`` of every span, one span after the other."""
+    positions = np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+    positions += np.arange(len(positions))
+    return positions
+
+
 def unnest(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
     """The elements of a list column, and for each the position of the row it came from."""
     lengths = np.asarray(pc.list_value_length(lists).fill_null(0))
-    return np.repeat(np.arange(len(lists), dtype=np.int32), lengths), pc.list_flatten(lists)
+    return np.repeat(np.arange(len(lists)), lengths), pc.list_flatten(lists)
 
 
 def nest(lengths: np.ndarray, elements: np.ndarray | pa.Array) -> pa.ListArray:
@@ -34,11 +43,27 @@ def nest(lengths: np.ndarray, elements: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), elements)
 
 
-def to_vectors(block: np.ndarray, keys: np.ndarray, present: np.ndarray) -> pa.StructArray:
+def to_vectors(
+    block: np.ndarray, keys: np.ndarray, present: np.ndarray, is_null: pa.Array | None = None
+) -> pa.StructArray:
     """The ``present`` cells of each row of ``block`` as a vector column; ``keys`` names the block's columns."""
-    lengths = present.sum(axis=1)
-    fields = [nest(lengths, np.broadcast_to(keys, block.shape)[present]), nest(lengths, block[present])]
-    return pa.StructArray.from_arrays(fields, ["keys", "weights"])
+    cells = np.flatnonzero(present)
+    rows, columns = np.divmod(cells, max(len(keys), 1))
+    lengths = np.bincount(rows, minlength=len(block))
+    fields = [nest(lengths, keys[columns]), nest(lengths, block.take(cells))]
+    return pa.StructArray.from_arrays(fields, ["keys", "weights"], mask=is_null)
+
+
+def to_dense_vectors(block: np.ndarray) -> pa.StructArray:
+    """Each row of ``block`` as a vector keyed 1, 2, 3 and so on, zeros included."""
+    return to_vectors(block, np.arange(1, block.shape[1] + 1), np.ones(block.shape, bool))
+
+
+def dense_sum(shape: tuple[int, int], rows: np.ndarray, columns: np.ndarray, amounts: np.ndarray | float) -> np.ndarray:
+    """A matrix in which each cell holds the sum of its ``amounts``."""
+    matrix = np.zeros(shape)
+    np.add.at(matrix.reshape(-1), rows * shape[1] + columns, amounts)
+    return matrix
 
 
 @dataclass(frozen=True)
@@ -60,76 +85,90 @@ class SparseRows:
         return SparseRows(self.count, self.rows[keep], self.keys[keep], self.weights[keep])
 
     def between(self, start: int, stop: int) -> SparseRows:
-        span = slice(*np.searchsorted(self.rows, np.array([start, stop], self.rows.dtype)))
+        span = slice(*np.searchsorted(self.rows, [start, stop]))
         return SparseRows(stop - start, self.rows[span] - start, self.keys[span], self.weights[span])
 
+    def located(self, ids: pd.Index) -> SparseRows:
+        """The entries whose key is among ``ids``, keyed by its position there."""
+        positions = ids.get_indexer(self.keys)
+        return replace(self, keys=positions).where(positions >= 0)
+
     def ones(self) -> SparseRows:
-        return SparseRows(self.count, self.rows, self.keys, np.ones(len(self.keys)))
+        return replace(self, weights=np.ones(len(self.keys)))
 
     def unit(self) -> SparseRows:
         lengths = np.sqrt(np.bincount(self.rows, self.weights**2, self.count))
         lengths[lengths == 0] = 1
-        return SparseRows(self.count, self.rows, self.keys, self.weights / lengths[self.rows])
+        return replace(self, weights=self.weights / lengths[self.rows])
 
     def sizes(self) -> np.ndarray:
         return np.bincount(self.rows, minlength=self.count)
 
+    def offsets(self) -> np.ndarray:
+        """Where each row's entries start, and where the last row's end."""
+        return np.searchsorted(self.rows, np.arange(self.count + 1))
+
 
 class InvertedIndex:
-    """A sparse matrix of ``width`` columns, looked up by key.
+    """A sparse matrix of ``width`` columns, looked up by key. Entries of a negative column are left out.
 
-    Rating data has a short head of keys that nearly every column holds, and a long tail. The head is kept
-    as dense rows for BLAS, the tail as posting lists, so a product touches only the keys that it needs.
+    Rating data has a short head of keys that many columns hold, and a long tail. The head is kept as dense
+    rows for BLAS, the tail as posting lists, so a product touches only the keys that it needs.
     """
 
-    def __init__(self, width: int, keys: np.ndarray, columns: np.ndarray, weights: np.ndarray) -> None:
+    def __init__(
+        self, width: int, keys: np.ndarray, columns: np.ndarray, weights: np.ndarray, dense_share: float = DENSE_SHARE
+    ) -> None:
         slots, distinct = pd.factorize(keys, size_hint=1024)
-        order = np.argsort(slots.astype(np.min_scalar_type(len(distinct))), kind="stable")
-        self.width = width
-        self.keys = pd.Index(distinct)
-        self._columns, self._weights = columns[order], weights[order]
-        self._lengths = np.bincount(slots, minlength=len(distinct))
-        self._starts = np.cumsum(self._lengths) - self._lengths
+        lengths = np.bincount(slots, minlength=len(distinct))
+        longest_first = np.argsort(-lengths, kind="stable")
+        slots = np.argsort(longest_first).astype(np.min_scalar_type(len(distinct)))[slots]
+        self.width, self.keys = width, pd.Index(distinct[longest_first])
 
-        longest = np.argsort(-self._lengths, kind="stable")[: DENSE_CELLS // max(width, 1)]
-        head = longest[self._lengths[longest] >= width * DENSE_SHARE]
-        self._head_row = np.full(len(distinct), -1)
-        self._head_row[head] = np.arange(len(head))
-        self._head = np.zeros((len(head), width))
-        self._add_postings(self._head, np.arange(len(head)), head, np.ones(len(head)), np.asarray)
+        head_size = min(DENSE_CELLS // max(width, 1), np.count_nonzero(lengths >= width * dense_share))
+        head = (slots < head_size) & (columns >= 0)
+        self._head = dense_sum((head_size, width), slots[head].astype(np.int64), columns[head], weights[head])
 
-    @classmethod
-    def of(cls, vectors: SparseRows) -> InvertedIndex:
-        """One column per vector, so that ``multiply`` yields dot products with them."""
-        return cls(vectors.count, vectors.keys, vectors.rows, vectors.weights)
-
-    def multiply(self, left: SparseRows, view: Callable[[np.ndarray], np.ndarray] = np.asarray) -> np.ndarray:
-        """The dense product of ``left`` and the matrix, whose entries are read through ``view``."""
-        slots = self.keys.get_indexer(left.keys)
-        left, slots = left.where(slots >= 0), slots[slots >= 0]
-        in_head = self._head_row[slots] >= 0
-
-        used, position = np.unique(self._head_row[slots[in_head]], return_inverse=True)
-        factors = np.zeros((left.count, len(used)))
-        np.add.at(factors, (left.rows[in_head], position), left.weights[in_head])
-        product = np.zeros((left.count, self.width))
-        for start, stop in block_ranges(len(used), self.width // 4):
-            product += factors[:, start:stop] @ view(self._head[used[start:stop]])
-
-        self._add_postings(product, left.rows[~in_head], slots[~in_head], left.weights[~in_head], view)
+        tail = np.flatnonzero((slots >= head_size) & (columns >= 0))
+        self._lengths = np.bincount(slots[tail], minlength=len(distinct))
+        self._starts = np.cumsum(self._lengths) - self._lengths
+        tail = tail[np.argsort(slots[tail], kind="stable")]
+        self._columns, self._weights = columns[tail], weights[tail]
+
+    def mapped(self, change: Callable[[np.ndarray], np.ndarray]) -> InvertedIndex:
+        """The matrix with ``change``, which must keep zeros, applied to every entry."""
+        changed = copy.copy(self)
+        changed._head, changed._weights = change(self._head), change(self._weights)
+        return changed
+
+    def absolute(self) -> InvertedIndex:
+        return self.mapped(np.abs) if min(self._head.min(initial=0), self._weights.min(initial=0)) < 0 else self
+
+    def multiply(self, left: SparseRows) -> np.ndarray:
+        """The dense product of ``left`` and the matrix."""
+        left = left.located(self.keys)
+        in_head = left.keys < len(self._head)
+        product = self._head_product(left.where(in_head))
+        self._add_postings(product, left.where(~in_head))
         return product
 
-    def _add_postings(
-        self, target: np.ndarray, rows: np.ndarray, slots: np.ndarray, factors: np.ndarray, view: Callable
-    ) -> None:
-        """``target[row] += factor * posting list``, a block's worth of postings at a time."""
-        batch = np.cumsum(self._lengths[slots]) // BLOCK_CELLS
-        for part in np.split(np.arange(len(slots)), np.flatnonzero(np.diff(batch)) + 1):
-            lengths = self._lengths[slots[part]]
-            entries = np.repeat(self._starts[slots[part]] - np.cumsum(lengths) + lengths, lengths)
-            entries += np.arange(len(entries))
-            cells = np.repeat(rows[part].astype(np.int64) * self.width, lengths)
-            cells += self._columns[entries]
-            amounts = np.repeat(factors[part], lengths)
-            amounts *= view(self._weights[entries])
-            np.add.at(target.reshape(-1), cells, amounts)
+    def _head_product(self, left: SparseRows) -> np.ndarray:
+        shape = (left.count, len(self._head))
+        if 8 * len(left.keys) >= shape[0] * shape[1]:
+            return dense_sum(shape, left.rows, left.keys, left.weights) @ self._head
+        product = np.empty((left.count, self.width))
+        for row, (start, stop) in zip(product, itertools.pairwise(left.offsets().tolist())):
+            np.dot(left.weights[start:stop], self._head.take(left.keys[start:stop], axis=0), out=row)
+        return product
+
+    def _add_postings(self, product: np.ndarray, left: SparseRows) -> None:
+        """``product[row] += weight * posting list``, for a bounded number of postings at a time."""
+        lengths = self._lengths[left.keys]
+        cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // (BLOCK_CELLS // 16))) + 1
+        for part in itertools.starmap(slice, itertools.pairwise([0, *cuts, len(lengths)])):
+            entries = spans(self._starts[left.keys[part]], lengths[part])
+            cells = np.repeat(left.rows[part] * self.width, lengths[part])
+            cells += self._columns.take(entries)
+            amounts = np.repeat(left.weights[part], lengths[part])
+            amounts *= self._weights.take(entries)
+            np.add.at(product.reshape(-1), cells, amounts)

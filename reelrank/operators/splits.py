@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.functions import vectors
 from reelrank.operators.ordering import with_position
 from reelrank.runtime import materialize
 
@@ -25,6 +26,23 @@ def hold_out_latest(
     return ratings.withColumn("split", F.when(held_out, "test").otherwise("train"))
 
 
+def by_user(split: DataFrame) -> DataFrame:
+    """One row per user: train ratings as a ``history`` vector with their ``times``, and the ``test`` ratings.
+
+    Clean ratings hold a user's movie only once, so no row is longer than the list of all movies.
+    """
+    ratings = "sort_array(collect_list(struct(movie_id, rating, rated_at)) filter (where split = '{0}')) as {0}"
+    sides = split.groupBy("user_id").agg(F.expr(ratings.format("train")), F.expr(ratings.format("test")))
+    history = vectors.vector(F.col("train.movie_id"), F.col("train.rating"))
+    return sides.select("user_id", history.alias("history"), F.col("train.rated_at").alias("times"), "test")
+
+
+def rating_histories(ratings: DataFrame) -> DataFrame:
+    """Each user's clean ratings, with nothing held out, as one ``history`` vector."""
+    history = vectors.collect_vector(F.col("movie_id"), F.col("rating"))
+    return materialize(ratings.groupBy("user_id").agg(history.alias("history")))
+
+
 def require_folds(folds: int) -> None:
     if folds < 2:
         raise ValueError(f"Cross-validation needs at least two folds, not {folds}.")
@@ -41,9 +59,8 @@ def deal_folds(ratings: DataFrame, folds: int = 5, seed: int | None = None) -> D
     return ratings.withColumn("fold", position % folds)
 
 
-def activity_thirds(train: DataFrame) -> DataFrame:
-    """Each user's ``activity_segment``: equal thirds of the users in order of their number of ratings."""
-    counts = materialize(train.groupBy("user_id").agg(F.count("*").alias("train_rating_count")))
+def activity_thirds(counts: DataFrame) -> DataFrame:
+    """Each user's ``activity_segment``: equal thirds of the users in order of their ``train_rating_count``."""
     ordered = with_position(counts, ["train_rating_count", "user_id"], "position")
     third = F.expr(f"cast((position - 1) * {len(SEGMENTS)} div {max(counts.count(), 1)} as int)")
     return ordered.select("user_id", F.lit(list(SEGMENTS))[third].alias("activity_segment"), "train_rating_count")

@@ -1,8 +1,9 @@
 """Truncated singular value decomposition of the rating matrix, with missing ratings as zeros.
 
-The movie factors are the leading eigenvectors of the movies' Gram matrix, which is their table of cosines
-rescaled by their norms. The ratings are therefore read once, for that table, and the cost of every iteration
-after that is independent of the number of users.
+The matrix never leaves the executors and is never shuffled. Each pass sends them a thin block of vectors with
+one number per movie, and gets back its product with the matrix and its transpose, summed over all users.
+``RowMatrix.computeSVD`` works the same way, but one vector at a time, and so reads the ratings some hundred
+times where a block needs about ten.
 """
 
 from __future__ import annotations
@@ -17,19 +18,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions import vectors
-from reelrank.operators.sparse import SparseRows, block_ranges, nest
-from reelrank.operators.tiles import Candidates, measure
-from reelrank.operators.vector_sums import weighted_sums
-from reelrank.runtime import DENSE_GRAM_MOVIES, SHARD_BYTES, limit, materialize
+from reelrank.operators.sparse import SparseRows, to_dense_vectors
+from reelrank.operators.tiles import SideTable, task_count
+from reelrank.operators.vector_sums import with_weighted_sum
+from reelrank.runtime import SHARD_BYTES, SOLVER_BYTES, concurrently, limit, materialize
 
 COMPONENTS = 20
 
-TOLERANCE = 1e-12
-ACCEPTABLE = 1e-6
-MAX_ITERATIONS = 60
+TOLERANCE = 1e-10
+# A block this much wider than the rank converges in few passes, even where singular values are close.
+EXTRA_VECTORS = 36
+FEWEST_BLOCKS, MOST_BLOCKS = 3, 14
+MAX_PASSES = 300
 
-Multiply = Callable[[np.ndarray], np.ndarray]
+_PRODUCTS = "position bigint, product binary"
 
 
 @dataclass(frozen=True)
@@ -46,112 +48,108 @@ class Decomposition:
         return self.movies.where(F.lit(self.is_truncated))
 
 
-def _dense_rows(batches: Iterable[pa.RecordBatch], ids: pd.Index) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The cosine table as dense blocks of rows, each with the positions of its movies in ``ids``."""
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    total, position = 0.0, None
     for batch in batches:
-        for start, stop in block_ranges(batch.num_rows, len(ids)):
-            similar = SparseRows.of(batch["similar"][start:stop])
-            rows = np.zeros((similar.count, len(ids)))
-            rows[similar.rows, ids.get_indexer(similar.keys)] = similar.weights
-            yield ids.get_indexer(np.asarray(batch["movie_id"][start:stop])), rows
-
-
-def _multiply_in_memory(cosines: DataFrame, ids: pd.Index) -> Multiply:
-    matrix = np.zeros((len(ids), len(ids)))
-    for positions, rows in _dense_rows(cosines.toArrow().to_batches(), ids):
-        matrix[positions] = rows
-    return matrix.dot
-
-
-def _multiply_on_executors(cosines: DataFrame, ids: pd.Index) -> Multiply:
-    spark = cosines.sparkSession
-
-    def multiply_columns(columns: np.ndarray) -> np.ndarray:
-        shared = spark.sparkContext.broadcast((ids, columns))
-
-        def kernel(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            movie_ids, right = shared.value
-            for positions, rows in _dense_rows(batches, movie_ids):
-                products = nest(np.full(len(rows), right.shape[1]), (rows @ right).ravel())
-                yield pa.record_batch({"position": positions, "products": products})
-
-        found = cosines.mapInArrow(kernel, "position bigint, products array<double>").toArrow()
-        shared.destroy()
-        result = np.zeros(columns.shape)
-        products = np.asarray(found["products"].combine_chunks().flatten())
-        result[np.asarray(found["position"])] = products.reshape(-1, columns.shape[1])
-        return result
-
-    def multiply(block: np.ndarray) -> np.ndarray:
-        slices = min(block.shape[1], math.ceil(block.nbytes / limit(spark, SHARD_BYTES)))
-        return np.hstack([multiply_columns(columns) for columns in np.array_split(block, slices, axis=1)])
-
-    return multiply
-
-
-def _leading_eigenpairs(multiply: Multiply, size: int, count: int) -> tuple[np.ndarray, np.ndarray]:
-    """Chebyshev-filtered subspace iteration (Zhou and Saad, 2006) for a positive semi-definite matrix.
-
-    It needs a few dozen products with a block of vectors, where Lanczos needs hundreds with a single one.
+        total += sum(np.frombuffer(product.as_buffer()) for product in batch["product"])
+        position = batch["position"][:1]
+    yield pa.record_batch({"position": position, "product": [total.tobytes()]})
+
+
+def _gram_product(histories: DataFrame, tasks: int, ids: pd.Index, block: np.ndarray) -> np.ndarray:
+    """Each row of ``block`` times A'A, for the matrix A of ``histories``. A task returns one sum for its users."""
+    spark = histories.sparkSession
+    shared = spark.sparkContext.broadcast((ids, block))
+
+    def kernel(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        movie_ids, vectors = shared.value
+        totals = np.zeros(vectors.shape)
+        for batch in batches:
+            ratings = SparseRows.of(batch["history"]).located(movie_ids)
+            for vector, total in zip(vectors, totals):
+                by_user = np.bincount(ratings.rows, ratings.weights * vector.take(ratings.keys), ratings.count)
+                np.add.at(total, ratings.keys, ratings.weights * by_user.take(ratings.rows))
+        yield pa.record_batch({"position": range(len(totals)), "product": [total.tobytes() for total in totals]})
+
+    sums = histories.select("history").coalesce(tasks).mapInArrow(kernel, _PRODUCTS)
+    if tasks * block.nbytes > limit(spark, SHARD_BYTES):
+        sums = sums.groupBy("position").applyInArrow(_add_up, _PRODUCTS)
+    found, result = sums.toArrow(), np.zeros(block.shape)
+    shared.destroy()
+    for position, product in zip(found["position"], found["product"]):
+        result[position.as_py()] += np.frombuffer(product.as_buffer())
+    return result
+
+
+def leading_eigenpairs(
+    multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int, max_blocks: int = MOST_BLOCKS
+) -> tuple[np.ndarray, np.ndarray]:
+    """Block Lanczos (Golub and Underwood, 1977) for a positive semi-definite matrix. Vectors are rows.
+
+    The search restarts from its best vectors whenever its basis has grown to ``max_blocks`` blocks.
     """
-    width = min(size, count + max(count // 2, 20))
-    block = np.random.default_rng(0).standard_normal((size, width))
-    for _ in range(MAX_ITERATIONS):
-        basis = np.linalg.qr(block).Q
-        image = multiply(basis)
-        values, rotation = np.linalg.eigh(basis.T @ image)
-        values, rotation = values[::-1], rotation[:, ::-1].copy()
-        basis, image = basis @ rotation, image @ rotation
-        residual = np.linalg.norm((image - basis * values)[:, :count], axis=0).max()
-        if residual <= TOLERANCE * values[0]:
-            break
-        # Damp the eigenvalues below ``cut``, with the highest degree that leaves the block well-conditioned.
-        cut = max(min(values[-1], 0.9 * values[count - 1]), TOLERANCE * values[0])
-        degree = min(8, int(math.log(1 / TOLERANCE, 4 * values[0] / cut)))
-        previous, block = basis, 2 / cut * image - basis
-        for _ in range(degree - 1):
-            previous, block = block, 4 / cut * multiply(block) - 2 * block - previous
-    if not residual <= ACCEPTABLE * values[0]:
-        raise ArithmeticError("The singular value decomposition did not converge.")
-    return np.where(values > TOLERANCE * values[0], values, 0.0)[:count], basis[:, :count]
-
-
-def truncated_svd(cosines: DataFrame, norms: DataFrame, users: int, components: int = COMPONENTS) -> Decomposition:
-    """Factor the matrix of ``users`` rows whose movie ``cosines`` and ``norms`` are given.
-
-    The rank is ``components``, but less than the shorter side of the matrix. A cosine table of measured small
-    size is multiplied in memory; any other stays on the executors and only the factor block travels.
+    width, random = min(size, count + EXTRA_VECTORS), np.random.default_rng(0)
+    block = random.standard_normal((width, size))
+    basis, projected = np.zeros((0, size)), np.zeros((0, 0))
+    for _ in range(MAX_PASSES):
+        for _ in range(2):
+            block = np.ascontiguousarray(np.linalg.qr((block - block @ basis.T @ basis).T).Q.T)
+        basis, image = np.vstack([basis, block]), multiply(block)
+        projected = np.vstack([np.pad(projected, [(0, 0), (0, len(block))]), image @ basis.T])
+        values, rotation = np.linalg.eigh(projected, "L")
+        values, rotation = values[::-1][:count], np.ascontiguousarray(rotation.T[::-1][:width])
+
+        outside = image - projected[-len(block) :] @ basis
+        residuals = np.linalg.norm(rotation[:count, -len(block) :] @ outside, axis=1)
+        if len(basis) == size or np.all(residuals <= TOLERANCE * np.maximum(values, values[0] / 1000)):
+            return np.where(values > 1e-12 * values[0], values, 0.0), rotation[:count] @ basis
+        if len(basis) >= max_blocks * width:
+            block, basis, projected = rotation @ basis, basis[:0], projected[:0, :0]
+        else:
+            # Noise at the level of rounding errors keeps the block's rank full when the matrix runs out of it.
+            outside += random.standard_normal(outside.shape) * (1e-14 * values[0] / math.sqrt(size))
+            block = outside[: size - len(basis)]
+    raise ArithmeticError("The singular value decomposition did not converge.")
+
+
+def truncated_svd(histories: DataFrame, movies: DataFrame, components: int = COMPONENTS) -> Decomposition:
+    """Factor the matrix whose rows are ``histories``, after multiplying the column of each of ``movies`` by its
+    ``scale``. The rank is ``components``, but less than the shorter side of the matrix.
     """
-    spark = cosines.sparkSession
-    movies = norms.toArrow().sort_by("movie_id")
-    ids, scale = pd.Index(np.asarray(movies["movie_id"])), np.asarray(movies["norm"])[:, None]
-    shorter_side = min(users, len(ids))
+    spark = histories.sparkSession
+    user_count, movie_count = concurrently(spark, [histories.count, movies.count])
+    shorter_side = min(user_count, movie_count)
     is_truncated = shorter_side > 2
     rank = min(components, shorter_side - 1) if is_truncated else shorter_side
 
-    values, factors = np.zeros(0), np.zeros((len(ids), 0))
-    if rank:
-        fits = len(ids) <= limit(spark, DENSE_GRAM_MOVIES) and measure(cosines)[1] <= limit(spark, SHARD_BYTES)
-        multiply = (_multiply_in_memory if fits else _multiply_on_executors)(cosines, ids)
-        values, factors = _leading_eigenpairs(lambda block: scale * multiply(scale * block), len(ids), rank)
-        factors = factors * np.sign(factors[np.abs(factors).argmax(axis=0), np.arange(rank)])
+    blocks = min(MOST_BLOCKS, limit(spark, SOLVER_BYTES) // (8 * max(movie_count, 1) * (rank + EXTRA_VECTORS)))
+    if blocks < FEWEST_BLOCKS:
+        raise ValueError(f"{rank} factors for each of {movie_count} movies need a larger {SOLVER_BYTES}.")
+    columns = movies.select("movie_id", "scale").toArrow().sort_by("movie_id")
+    ids, scale = pd.Index(np.asarray(columns["movie_id"])), np.asarray(columns["scale"])
+    tasks = task_count(histories, user_count)
 
-    table = pa.table({"movie_id": movies["movie_id"], "dense": nest(np.full(len(ids), rank), factors.ravel())})
-    stored = spark.createDataFrame(table).select("movie_id", vectors.from_dense(F.col("dense")).alias("factors"))
-    return Decomposition(materialize(stored), np.sqrt(values).tolist(), is_truncated)
+    def multiply(block: np.ndarray) -> np.ndarray:
+        slices = np.array_split(scale * block, min(len(block), math.ceil(block.nbytes / limit(spark, SHARD_BYTES))))
+        return scale * np.vstack([_gram_product(histories, tasks, ids, each) for each in slices])
+
+    values, factors = np.zeros(0), np.zeros((0, len(ids)))
+    if rank:
+        values, factors = leading_eigenpairs(multiply, len(ids), rank, blocks)
+        factors *= np.sign(factors[np.arange(rank), np.abs(factors).argmax(axis=1)])[:, None]
+    table = pa.table({"movie_id": columns["movie_id"], "factors": to_dense_vectors(factors.T)})
+    return Decomposition(materialize(spark.createDataFrame(table)), np.sqrt(values).tolist(), is_truncated)
 
 
-def user_factors(histories: DataFrame, movie_factors: DataFrame) -> DataFrame:
-    """Each user's ``factors``: their ratings times the movie factors. Works for users the fit never saw."""
-    return weighted_sums(histories, "user_id", F.col("history"), Candidates(movie_factors, "movie_id"), "factors")
+def with_user_factors(histories: DataFrame, movie_factors: SideTable) -> DataFrame:
+    """Add each user's ``factors``: their ratings times the movie factors. Works for users the fit never saw."""
+    return with_weighted_sum(histories, "user_id", F.col("history"), movie_factors, "factors")
 
 
 def factor_rows(decomposition: Decomposition, histories: DataFrame) -> DataFrame:
     """One row per side ('user' or 'movie'), entity and component of a truncated decomposition."""
     singular_values = decomposition.singular_values if decomposition.is_truncated else []
-    users = histories.select("user_id").join(
-        user_factors(histories, decomposition.movies).hint("merge"), "user_id", "left"
-    )
+    users = with_user_factors(histories, SideTable(decomposition.movies, "movie_id"))
     entities = users.selectExpr("'user' as side", "user_id as entity_id", "factors").unionByName(
         decomposition.movies.selectExpr("'movie' as side", "movie_id as entity_id", "factors")
     )

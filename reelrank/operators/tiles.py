@@ -1,35 +1,42 @@
-"""Bringing every row of a large table together with all the candidates it is compared with.
+"""Bringing the rows of a large table together with a side table, such as users with the movies.
 
-No row per pair is ever shuffled: a task gets a block of rows and a bounded shard of the candidates, and
-emits only what is left of their comparison, such as a top ten.
+The side table is measured first. One that fits the limit is broadcast, and the large table is not shuffled at
+all. A larger one is cut into shards of that size, or joined. Either way no row per pair is ever formed: a task
+streams its rows past a bounded part of the side table, and emits only what is left, such as a top ten.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.pandas.types import to_arrow_schema
 
-from reelrank.runtime import SHARD_BYTES, limit, once
+from reelrank.runtime import SHARD_BYTES, limit, materialize, once, union_all
 
+# From batches of rows and a part of the side table to batches of results.
 Kernel = Callable[[Iterable[pa.RecordBatch], pa.Table], Iterator[pa.RecordBatch]]
 
-SHARD_ROWS = 2**17
-ROWS_PER_TASK = 50_000
+SHARD_ROWS = 2**18
+FEWEST_TASK_ROWS, MOST_TASK_ROWS = 200, 50_000
 MAX_TASKS = 100_000
 
 
+class Size(NamedTuple):
+    rows: int
+    bytes: int
+
+
 def _size_sql(value: str, kind: T.DataType) -> str:
     if isinstance(kind, T.StructType):
         return " + ".join(_size_sql(f"{value}.`{field.name}`", field.dataType) for field in kind)
-    if isinstance(kind, T.MapType):
-        return f"greatest(size({value}), 0) * 256L"
     if isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
         return f"greatest(size({value}), 0) * 8L"
     if isinstance(kind, T.ArrayType):
@@ -37,67 +44,111 @@ def _size_sql(value: str, kind: T.DataType) -> str:
     return f"zeroifnull(octet_length({value})) + 8L" if isinstance(kind, T.StringType) else "8L"
 
 
-def measure(frame: DataFrame) -> tuple[int, int]:
+def measure(frame: DataFrame) -> Size:
     """The number of rows, and the bytes that they take uncompressed."""
     row_bytes = " + ".join(_size_sql(f"`{field.name}`", field.dataType) for field in frame.schema)
-    return tuple(frame.selectExpr("count(*)", f"zeroifnull(sum({row_bytes}))").first())
+    return Size(*frame.selectExpr("count(*)", f"zeroifnull(sum({row_bytes}))").first())
 
 
 def task_count(frame: DataFrame, rows: int) -> int:
     """Tasks for work that is heavy per row, which Spark's sizing by bytes would pack into too few."""
-    return min(MAX_TASKS, max(frame.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK)))
+    cores = min(frame.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / FEWEST_TASK_ROWS))
+    return min(MAX_TASKS, max(1, cores, math.ceil(rows / MOST_TASK_ROWS)))
+
+
+def spread(frame: DataFrame, key: str) -> DataFrame:
+    """Deal the rows of ``frame`` out evenly, by their unique ``key``, ahead of work that is heavy per row."""
+    return frame.repartition(task_count(frame, frame.count()), key)
 
 
 def bucket(key: str, buckets: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(buckets))
+    return F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
 
 
 def every_bucket(buckets: int) -> Column:
-    return F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(buckets - 1)))
+    return F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
+
+
+def _run_tile(batches: Iterator[pa.RecordBatch], kernel: Kernel) -> Iterator[pa.RecordBatch]:
+    """A tile arrives as the ``member`` rows of its shard, followed by any number of the large table's rows."""
+    members = []
+    for batch in batches:
+        members.append(pa.RecordBatch.from_struct_array(batch["member"].drop_null()))
+        if batch["member"].null_count:
+            rest = itertools.chain([batch], batches)
+            rows = (pa.RecordBatch.from_struct_array(each["row"].drop_null()) for each in rest)
+            yield from kernel(rows, pa.Table.from_batches(members))
 
 
-def by_tile(frame: DataFrame, blocks: int, shards: int) -> GroupedData:
-    """Group rows by their ``block`` and ``shard``, dealing these tiles out evenly to tasks."""
-    tasks = min(blocks * shards, MAX_TASKS)
-    dealt = frame.withColumn("task", F.expr(f"cast((block * {shards} + shard) % {tasks} as int)"))
-    # Renaming gives the columns new identities, which a cogroup needs if both its sides come from one table.
-    return dealt.toDF(*dealt.columns).repartitionById(tasks, "task").groupBy("task", "block", "shard")
+def _run_joined(batches: Iterable[pa.RecordBatch], kernel: Kernel, key: str) -> Iterator[pa.RecordBatch]:
+    """Each row arrives with its own ``members`` of the side table, which are pooled per batch."""
+    for batch in batches:
+        members = pa.Table.from_struct_array(batch["members"].flatten())
+        _, distinct = np.unique(np.asarray(members[key]), return_index=True)
+        yield from kernel([batch.drop_columns("members")], members.take(distinct))
 
 
-class Candidates:
-    """A table with one row per ``key``, measured and cut into as many shards as its size demands.
+class SideTable:
+    """A table that is looked up by ``key``, with as many ``shards`` as its measured size demands.
 
-    A table that fits into one shard is broadcast. A larger one is shuffled to tiles, as is every table
-    that is not ``broadcastable`` because it grows with the number of users.
+    A table with a row per user should not be ``broadcastable``, however small it is today. ``size`` saves
+    the measuring if it is known.
     """
 
-    def __init__(self, table: DataFrame, key: str, broadcastable: bool = True, shard_rows: int = SHARD_ROWS):
-        self.table, self.key = table, key
-        self.count, size = measure(table)
-        self._shard_bytes = limit(table.sparkSession, SHARD_BYTES)
-        self.shards = max(1, math.ceil(size / self._shard_bytes), math.ceil(self.count / shard_rows))
+    def __init__(
+        self,
+        table: DataFrame,
+        key: str,
+        broadcastable: bool = True,
+        shard_rows: int = SHARD_ROWS,
+        size: Size | None = None,
+    ) -> None:
+        self.table, self.key, self.size = table, key, size or measure(table)
+        shard_bytes = limit(table.sparkSession, SHARD_BYTES)
+        self.shards = max(1, math.ceil(self.size.bytes / shard_bytes), math.ceil(self.size.rows / shard_rows))
         self.is_broadcast = broadcastable and self.shards == 1
 
     @once
     def _broadcast(self) -> Broadcast:
-        return self.table.sparkSession.sparkContext.broadcast(self.table.toArrow().sort_by(self.key))
+        return self.table.sparkSession.sparkContext.broadcast(self.table.toArrow())
+
+    def _map(self, rows: DataFrame, kernel: Kernel, schema: T.StructType | str) -> DataFrame:
+        whole = self._broadcast
+        return rows.mapInArrow(lambda batches: kernel(batches, whole.value), schema)
 
     def compare(self, rows: DataFrame, row_key: str, kernel: Kernel, schema: T.StructType | str) -> DataFrame:
-        """Run ``kernel(row batches, shard in key order)`` so that each row meets each shard exactly once."""
+        """Run ``kernel`` so that each of ``rows`` meets each shard exactly once."""
+        if self.is_broadcast:
+            return self._map(rows, kernel, schema)
+
+        # A block of rows as large as a shard keeps the two sides of the shuffle in balance.
+        size, shards = measure(rows), self.shards
+        balanced = size.bytes / max(self.size.bytes / shards, 2**20)
+        blocks = math.ceil(min(MAX_TASKS / shards, max(balanced, task_count(rows, size.rows) / shards)))
+        left = rows.select(
+            F.struct("*").alias("row"), bucket(row_key, blocks).alias("block"), every_bucket(shards).alias("shard")
+        )
+        right = self.table.select(
+            F.struct("*").alias("member"), every_bucket(blocks).alias("block"), bucket(self.key, shards).alias("shard")
+        )
+        tiles = union_all([left, right]).repartitionById(blocks * shards, F.col("block") * shards + F.col("shard"))
+        ordered = tiles.select("member", "row").sortWithinPartitions(F.col("member").isNull())
+        return ordered.mapInArrow(lambda batches: _run_tile(iter(batches), kernel), schema)
+
+    def look_up(
+        self, rows: DataFrame, row_key: Sequence[str], keys: Column, kernel: Kernel, schema: T.StructType | str
+    ) -> DataFrame:
+        """Run ``kernel`` so that each of ``rows`` meets, once, a table that has at least the row's ``keys``."""
         if self.is_broadcast:
-            whole = self._broadcast
-            return rows.mapInArrow(lambda batches: kernel(batches, whole.value), schema)
-
-        key = self.key
-        arrow_schema = to_arrow_schema(T.StructType.fromDDL(schema) if isinstance(schema, str) else schema)
-
-        def compare_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
-            results = kernel(block.to_batches(), shard.sort_by(key))
-            return pa.Table.from_batches([batch.cast(arrow_schema) for batch in results], arrow_schema)
-
-        row_count, row_bytes = measure(rows)
-        blocks = max(task_count(rows, row_count), math.ceil(row_bytes / max(self._shard_bytes, 2**20)))
-        left = rows.select("*", bucket(row_key, blocks).alias("block"), every_bucket(self.shards).alias("shard"))
-        right = self.table.select("*", every_bucket(blocks).alias("block"), bucket(key, self.shards).alias("shard"))
-        tiles = by_tile(left, blocks, self.shards).cogroup(by_tile(right, blocks, self.shards))
-        return tiles.applyInArrow(compare_tile, schema)
+            return self._map(rows, kernel, schema)
+
+        rows, key = materialize(rows), self.key
+        wanted = rows.select(*row_key, F.explode(keys).alias(key)).join(self.table, key)
+        members = wanted.groupBy(*row_key).agg(F.collect_list(F.struct(*self.table.columns)).alias("members"))
+        joined = rows.join(members.hint("merge"), list(row_key), "left").select(*rows.columns, "members")
+        return joined.mapInArrow(lambda batches: _run_joined(batches, kernel, key), schema)
+
+
+def extended_schema(frame: DataFrame, *columns: str) -> T.StructType:
+    """The schema of a kernel that passes the columns of ``frame`` on, and adds ``columns`` given as 'name type'."""
+    return T.StructType([*frame.schema.toNullable(), *T.StructType.fromDDL(", ".join(columns))])

@@ -7,218 +7,169 @@ aggregates the bounds that min-max scaling needs across shards, and finally merg
 from __future__ import annotations
 
 import functools
-from abc import ABC, abstractmethod
-from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
-from typing import Any
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.numeric import DECIMALS, NOISE
-from reelrank.operators.sparse import InvertedIndex, SparseRows, block_ranges, nest, unnest
-from reelrank.operators.tiles import Candidates
-from reelrank.runtime import materialize
+from reelrank.functions.numeric import DECIMALS, tie_level
+from reelrank.operators.ordering import top_per_group
+from reelrank.operators.scores import Block, Score, Shard, with_parts
+from reelrank.operators.sparse import block_ranges, nest
+from reelrank.operators.tiles import SideTable, extended_schema
+from reelrank.runtime import materialize, union_all
 
-_EXCLUDED = np.iinfo(np.int64).min
+Bounds = Mapping[Score, tuple[str, str]]
 
 
-class Score(ABC):
-    """A rule that scores a block of rows against a shard of candidates. Subclasses are frozen dataclasses."""
+def candidate_table(listed: DataFrame, extras: Iterable[DataFrame] = ()) -> DataFrame:
+    """The candidates ``listed``, with further vector columns from ``extras`` that have the same key.
 
-    # Scores that agree to this many decimals tie, and the lower id wins.
-    decimals = DECIMALS
-    # How many calls of ``Block.rescale`` build on one another.
-    scalings = 0
-
-    @abstractmethod
-    def compute(self, block: Block) -> np.ndarray:
-        """One score per row and candidate of ``block``."""
-
-
-class Shard:
-    """The candidates that a task holds, in id order, with the lookups that it has built over them."""
-
-    def __init__(self, table: pa.Table, key: str) -> None:
-        self.table = table
-        self.ids = pd.Index(np.asarray(table[key]))
-        self._built: dict[Hashable, Any] = {}
-
-    def cached(self, name: Hashable, build: Callable[[], Any]) -> Any:
-        if name not in self._built:
-            self._built[name] = build()
-        return self._built[name]
-
-    def values(self, column: str) -> np.ndarray:
-        return self.cached(column, lambda: np.asarray(self.table[column]))
-
-    def index(self, column: str, unit: bool = False) -> InvertedIndex:
-        def build() -> InvertedIndex:
-            vectors = SparseRows.of(self.table[column])
-            return InvertedIndex.of(vectors.unit() if unit else vectors)
-
-        return self.cached((column, unit), build)
-
-
-class Block:
-    """A few rows against a shard. ``block[score]`` is their matrix of scores; treat it as read-only."""
-
-    def __init__(self, rows: pa.RecordBatch, shard: Shard) -> None:
-        self.rows, self.shard = rows, shard
-        self.shape = (rows.num_rows, len(shard.ids))
-        self.seen_bounds: dict[str, tuple[np.ndarray, np.ndarray]] = {}
-        self._shared: dict[Score, np.ndarray] = {}
-
-    def __getitem__(self, score: Score) -> np.ndarray:
-        """Scores that blends are made of are computed once, however many blends use them."""
-        if score.scalings > 1:
-            return score.compute(self)
-        if score not in self._shared:
-            self._shared[score] = score.compute(self)
-        return self._shared[score]
-
-    def vectors(self, column: str) -> SparseRows:
-        return SparseRows.of(self.rows[column])
-
-    def cells(self, column: str) -> tuple[np.ndarray, np.ndarray]:
-        """The cells named by a column of candidate id lists."""
-        rows, ids = unnest(self.rows[column])
-        columns = self.shard.ids.get_indexer(np.asarray(ids))
-        return rows[columns >= 0], columns[columns >= 0]
-
-    def rescale(self, score: Score, raw: np.ndarray, min_span: float = 0.0, flat: Any = 0.0) -> np.ndarray:
-        """Min-max scale each row of ``raw`` in place over all candidates. Constant rows become ``flat``."""
-        low, high = self.seen_bounds[repr(score)] = raw.min(axis=1), raw.max(axis=1)
-        if "bounds" in self.rows.schema.names:
-            overall = pc.map_lookup(self.rows["bounds"], repr(score), "first")
-            low, high = np.asarray(overall.field("low")), np.asarray(overall.field("high"))
-        span = high - low
-        is_flat = (span <= NOISE * np.abs(high)) | (span < min_span)
-        raw -= low[:, None]
-        raw /= np.where(is_flat, 1.0, span)[:, None]
-        raw[is_flat] = flat
-        return raw
+    The tables are stacked rather than joined, since sharding by key brings a candidate's rows together anyway.
+    """
+    return union_all([listed.withColumn("listed", F.lit(True)), *extras])
 
 
-def _blocks(batch: pa.RecordBatch, shard: Shard) -> Iterator[Block]:
-    return (Block(batch[start:stop], shard) for start, stop in block_ranges(batch.num_rows, len(shard.ids)))
+def best_entries(rows: np.ndarray, scores: np.ndarray, k: int, decimals: int) -> np.ndarray:
+    """The positions of each row's ``k`` best entries, best first. Ties keep their order; ``rows`` is sorted."""
+    order = np.lexsort((-np.floor(scores * 10.0**decimals + 0.5), rows))
+    return order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
 
 
-def _best_cells(
-    scores: np.ndarray, excluded: tuple[np.ndarray, np.ndarray], k: int, decimals: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The row and column of each row's ``k`` best cells, best first.
+def _contenders(values: np.ndarray, excluded: tuple[np.ndarray, ...], k: int, slack: np.ndarray) -> np.ndarray:
+    """The few cells that can be among their row's ``k`` best, or within ``slack`` of those.
 
-    The rounded score and the column are packed into one integer, so a plain partition settles ties too.
+    Each stretch of a row has a cell as good as its maximum, so the k-th best maximum is a floor for the top k.
     """
-    width = scores.shape[1]
-    levels = scores * 10.0**decimals
-    levels += 0.5
-    packed = np.floor(levels, out=levels).astype(np.int64)
-    packed *= width
-    packed += np.arange(width - 1, -1, -1)
-    packed[excluded] = _EXCLUDED
-    first = max(width - k, 0)
-    packed.partition(first, axis=1)
-    best = np.sort(packed[:, first:], axis=1)[:, ::-1]
-    rows, places = np.nonzero(best != _EXCLUDED)
-    return rows, width - 1 - best[rows, places] % width
-
-
-def _shard_lists(
-    batches: Iterable[pa.RecordBatch],
-    table: pa.Table,
-    *,
-    row_key: str,
-    key: str,
-    scores: Mapping[str, Score],
-    details: Mapping[str, Score],
-    k: int,
-) -> Iterator[pa.RecordBatch]:
-    shard = Shard(table, key)
-    for batch in batches:
-        if not (batch.num_rows and table.num_rows and k):
-            continue
-        found = {name: [] for name in scores}
-        for block in _blocks(batch, shard):
-            excluded = block.cells("excluded")
-            for name, score in scores.items():
-                values = block[score]
-                rows, columns = _best_cells(values, excluded, k, score.decimals)
-                figures = [matrix[rows, columns] for matrix in (values, *(block[d] for d in details.values()))]
-                found[name].append((np.bincount(rows, minlength=len(values)), shard.values(key)[columns], *figures))
-        for name, pieces in found.items():
-            lengths, *fields = (np.concatenate(field) for field in zip(*pieces))
-            items = nest(lengths, pa.StructArray.from_arrays(fields, [key, "score", *details]))
-            yield pa.record_batch({"model": pa.repeat(name, len(items)), row_key: batch[row_key], "items": items})
+    hidden = values[excluded]
+    values[excluded] = -np.inf
+    floor = np.full(len(values), np.finfo(float).min)
+    if 0 < k < values.shape[1]:
+        maxima = np.maximum.reduceat(values, range(0, values.shape[1], max(1, values.shape[1] // (3 * k))), axis=1)
+        floor = np.maximum(floor, np.partition(maxima, -k, axis=1)[:, -k] - slack)
+    cells = np.flatnonzero(values >= floor[:, None])
+    values[excluded] = hidden
+    return cells
+
+
+@dataclass(frozen=True)
+class _ShardLists:
+    """The kernel that makes, for each row and score, the list of one shard's best candidates."""
+
+    key: str
+    kept: Sequence[str]
+    scores: Mapping[str, Score]
+    details: Mapping[str, Score]
+    bounds: Bounds
+    k: int
+
+    def __call__(self, batches: Iterable[pa.RecordBatch], table: pa.Table) -> Iterator[pa.RecordBatch]:
+        shard = Shard(table, self.key)
+        names = [self.key, "score", *self.details]
+        no_items = [np.zeros(0, np.int64), np.zeros(0, np.int64), *(np.zeros(0) for _ in names[1:])]
+        for batch in batches:
+            found = {score: [no_items] for score in self.scores.values()}
+            for start, stop in block_ranges(batch.num_rows if len(shard.ids) else 0, len(shard.ids)):
+                block = Block(batch[start:stop], shard, self.bounds)
+                excluded = block.cells("excluded")
+                for score, pieces in found.items():
+                    rows, *fields = self._best(block, score, excluded)
+                    pieces.append([rows + start, *fields])
+            for name, score in self.scores.items():
+                rows, *fields = (np.concatenate(field) for field in zip(*found[score]))
+                items = nest(np.bincount(rows, minlength=batch.num_rows), pa.StructArray.from_arrays(fields, names))
+                named = batch.select(self.kept).append_column("model", pa.repeat(name, batch.num_rows))
+                yield named.append_column("items", items)
+
+    @functools.cached_property
+    def _reused(self) -> set[Score]:
+        return {*self.details.values(), *(part for score in with_parts(self.scores.values()) for part in score.parts)}
+
+    def _best(self, block: Block, score: Score, excluded: tuple[np.ndarray, ...]) -> list[np.ndarray]:
+        """Unless another score needs its whole matrix, a score is scaled only where it may be listed."""
+        low, span = np.zeros(block.shape[0]), np.ones(block.shape[0])
+        if score.is_scaled and score not in self._reused:
+            values = score.compute(block)
+            low, span = block.scale(score, values)
+        else:
+            values = block[score]
+        cells = _contenders(values, excluded, self.k, slack=2 * span * 10.0**-score.decimals)
+        rows, columns = np.divmod(cells, block.shape[1])
+        scaled = (values.take(cells) - low[rows]) / span[rows]
+        best = best_entries(rows, scaled, self.k, score.decimals)
+        details = [block[detail].take(cells[best]) for detail in self.details.values()]
+        return [rows[best], block.shard.values(self.key)[columns[best]], scaled[best], *details]
 
 
 def _shard_bounds(
-    batches: Iterable[pa.RecordBatch], table: pa.Table, *, row_key: str, key: str, scores: Mapping[str, Score]
+    batches: Iterable[pa.RecordBatch], table: pa.Table, *, row_key: str, key: str, known: Bounds, wanted: Bounds
 ) -> Iterator[pa.RecordBatch]:
     shard = Shard(table, key)
-    for batch in batches if table.num_rows else ():
-        for block in _blocks(batch, shard):
-            for score in scores.values():
-                score.compute(block)
-            for name, (low, high) in block.seen_bounds.items():
-                names = pa.repeat(name, len(low))
-                yield pa.record_batch({row_key: block.rows[row_key], "name": names, "low": low, "high": high})
-
-
-def _with_bounds(rows: DataFrame, row_key: str, candidates: Candidates, scores: Mapping[str, Score]) -> DataFrame:
-    """Add each row's ``bounds`` over all shards. Each pass settles one more level of scaling."""
-    kernel = functools.partial(_shard_bounds, row_key=row_key, key=candidates.key, scores=scores)
-    bounded = rows
-    for _ in range(max(score.scalings for score in scores.values())):
-        local = candidates.compare(bounded, row_key, kernel, f"{row_key} bigint, name string, low double, high double")
-        overall = (
-            local.groupBy(row_key, "name")
-            .agg(F.expr("struct(min(low) as low, max(high) as high) as span"))
-            .groupBy(row_key)
-            .agg(F.expr("map_from_entries(collect_list(struct(name, span))) as bounds"))
-        )
-        bounded = rows.join(materialize(overall).hint("merge"), row_key)
-    return bounded
-
-
-def _merge_shards(lists: DataFrame, row_key: str, scores: Mapping[str, Score], k: int) -> DataFrame:
-    units = F.map_from_arrays(F.lit(list(scores)), F.lit([10.0**score.decimals for score in scores.values()]))
-    ordered = F.transform(
-        "items", lambda item: F.struct(-F.floor(item.score * units[F.col("model")] + 0.5), item.alias("item"))
-    )
-    best = F.slice(F.sort_array(F.flatten(F.collect_list(ordered))), 1, k)
-    return lists.groupBy("model", row_key).agg(best["item"].alias("items"))
+    for batch in batches:
+        found = {name: np.empty(batch.num_rows) for names in wanted.values() for name in names}
+        for start, stop in block_ranges(batch.num_rows, len(shard.ids)):
+            block = Block(batch[start:stop], shard, known)
+            for score, (low, high) in wanted.items():
+                raw = score.compute(block)
+                found[low][start:stop] = raw.min(axis=1, initial=np.inf)
+                found[high][start:stop] = raw.max(axis=1, initial=-np.inf)
+        yield pa.record_batch({row_key: batch[row_key], **found})
+
+
+def _with_bounds(
+    rows: DataFrame, row_key: str, candidates: SideTable, scores: Iterable[Score]
+) -> tuple[DataFrame, Bounds]:
+    """Add each scaled score's low and high over all shards. Each pass settles one more level of scaling."""
+    columns = {score: (f"low_{n}", f"high_{n}") for n, score in enumerate(with_parts(scores)) if score.is_scaled}
+    known: Bounds = {}
+    for level in sorted({score.scalings for score in columns}):
+        wanted = {score: names for score, names in columns.items() if score.scalings == level}
+        kernel = functools.partial(_shard_bounds, row_key=row_key, key=candidates.key, known=known, wanted=wanted)
+        schema = ", ".join([f"{row_key} bigint", *(f"{low} double, {high} double" for low, high in wanted.values())])
+        extremes = [of(name).alias(name) for names in wanted.values() for of, name in zip((F.min, F.max), names)]
+        overall = candidates.compare(rows, row_key, kernel, schema).groupBy(row_key).agg(*extremes)
+        rows, known = materialize(rows.join(overall.hint("merge"), row_key)), {**known, **wanted}
+    return rows, known
+
+
+def merge_shards(lists: DataFrame, group: Sequence[str], k: int, decimals: Column | int = DECIMALS) -> DataFrame:
+    """The ``k`` best of each group's ``items`` from all shards, as one list. Other columns are passed on."""
+    level = tie_level(F.col("item.score"), decimals)
+    items = lists.withColumn("item", F.explode_outer("items")).drop("items")
+    best = top_per_group(items, group, [level.desc_nulls_last(), "item"], max(k, 1))
+    merged = F.expr("sort_array(collect_list(struct(rank, item)) filter (where item is not null)).item as items")
+    others = [F.first(name).alias(name) for name in lists.columns if name not in (*group, "items")]
+    return best.groupBy(*group).agg(*others, merged).select(*lists.columns)
 
 
 def top_candidates(
     rows: DataFrame,
     row_key: str,
-    candidates: Candidates,
+    candidates: SideTable,
     scores: Mapping[str, Score],
     k: int,
     details: Mapping[str, Score] | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
-    """For each row and each of the named ``scores``, the best ``k`` candidates.
+    """For each row and each of the named ``scores``, the best ``k`` of a ``candidate_table``.
 
     ``rows`` holds a unique ``row_key``, the candidate ids that are ``excluded`` for the row, and the columns
-    that the scores read. The result holds ``model`` (the score's name), ``row_key`` and ``items``: structs of
-    the candidate's id, its ``score`` and its ``details``, best first. Without candidates it is empty.
+    that the scores read. The result holds ``row_key``, the columns to ``carry`` along, ``model`` (the score's
+    name) and ``items``: structs of the candidate's id, its ``score`` and its ``details``, best first.
     """
-    key, scores, details = candidates.key, dict(scores), dict(details or {})
+    scores, details, bounds = dict(scores), dict(details or {}), {}
+    if not candidates.is_broadcast:
+        rows = materialize(rows)
     if candidates.shards > 1:
-        rows = _with_bounds(materialize(rows), row_key, candidates, {**details, **scores})
-    kernel = functools.partial(_shard_lists, row_key=row_key, key=key, scores=scores, details=details, k=k)
-    item = ", ".join([f"{key}: bigint", *(f"{name}: double" for name in ("score", *details))])
-    lists = candidates.compare(rows, row_key, kernel, f"model string, {row_key} bigint, items array<struct<{item}>>")
-    return _merge_shards(lists, row_key, scores, k) if candidates.shards > 1 else lists
-
-
-def ranked_rows(lists: DataFrame) -> DataFrame:
-    """Lists of ``items`` as one row per item, with its ``rank`` from 1."""
-    keys = [name for name in lists.columns if name != "items"]
-    rows = lists.select(*keys, F.posexplode("items").alias("position", "item"))
-    return rows.select(*keys, (F.col("position") + 1).alias("rank"), "item.*")
+        rows, bounds = _with_bounds(rows, row_key, candidates, [*scores.values(), *details.values()])
+    kernel = _ShardLists(candidates.key, [row_key, *carry], scores, details, bounds, k)
+    item = ", ".join([f"{candidates.key}: bigint", *(f"{name}: double" for name in ("score", *details))])
+    schema = extended_schema(rows.select(*kernel.kept), "model string", f"items array<struct<{item}>>")
+    lists = candidates.compare(rows, row_key, kernel, schema)
+    if candidates.shards == 1:
+        return lists
+    decimals = F.map_from_arrays(F.lit(list(scores)), F.lit([score.decimals for score in scores.values()]))
+    return merge_shards(lists, [row_key, "model"], k, decimals[F.col("model")])

@@ -1,8 +1,4 @@
-"""Sums of movie vectors over each row's movies: taste profiles, user factors and the spread of a list.
-
-While the movie vectors are small enough to broadcast, the sums are a map step with no shuffle. Beyond that
-they are a join and an aggregation, which give the same figures.
-"""
+"""Sums of movie vectors over each row's movies: taste profiles, user factors and the spread of a list."""
 
 from __future__ import annotations
 
@@ -12,11 +8,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from reelrank.functions import vectors
+from reelrank.functions.vectors import VECTOR
 from reelrank.operators.sparse import InvertedIndex, SparseRows, block_ranges, to_vectors, unnest
-from reelrank.operators.tiles import Candidates
+from reelrank.operators.tiles import SideTable, extended_schema
 
 
 def _by_movie(movies: pa.Table, movie_vectors: SparseRows) -> tuple[InvertedIndex, np.ndarray]:
@@ -26,64 +21,45 @@ def _by_movie(movies: pa.Table, movie_vectors: SparseRows) -> tuple[InvertedInde
     return InvertedIndex(len(keys), movie_ids, columns, movie_vectors.weights), keys
 
 
-def weighted_sums(rows: DataFrame, row_key: str, shares: Column, movies: Candidates, column: str) -> DataFrame:
-    """Per row, the sum of the movie vectors in ``column``, each times its weight in the vector ``shares``.
+def with_weighted_sum(
+    rows: DataFrame, row_key: str, shares: Column, movies: SideTable, column: str, name: str | None = None
+) -> DataFrame:
+    """Add the sum of the movie vectors in ``column``, each times its weight in the row's vector ``shares``.
 
-    Returns ``row_key`` and ``column``. A row whose sum is the zero vector may be missing.
+    The sum is called ``name``, by default like ``column``. It is null where ``shares`` is.
     """
-    rows = rows.select(row_key, shares.alias("shares"))
-    if not movies.is_broadcast:
-        members = rows.select(row_key, F.inline(vectors.entries("shares")).alias("movie_id", "share"))
-        return (
-            members.join(movies.table, "movie_id")
-            .select(row_key, "share", F.inline(vectors.entries(column)))
-            .groupBy(row_key, "key")
-            .agg(F.expr("sum(share * weight) as total"))
-            .where("total != 0")
-            .groupBy(row_key)
-            .agg(vectors.collect_vector(F.col("key"), F.col("total")).alias(column))
-        )
+    name = name or column
 
     def kernel(batches: Iterable[pa.RecordBatch], table: pa.Table) -> Iterator[pa.RecordBatch]:
         matrix, keys = _by_movie(table, SparseRows.of(table[column]))
         for batch in batches:
             for start, stop in block_ranges(batch.num_rows, matrix.width):
                 part = batch[start:stop]
-                sums = matrix.multiply(SparseRows.of(part["shares"]))
-                yield pa.record_batch({row_key: part[row_key], column: to_vectors(sums, keys, sums != 0)})
+                sums = matrix.multiply(SparseRows.of(part[name]))
+                summed = to_vectors(sums, keys, sums != 0, is_null=part[name].is_null())
+                yield part.drop_columns(name).append_column(name, summed)
 
-    return movies.compare(rows, row_key, kernel, f"{row_key} bigint, {column} {vectors.VECTOR}")
+    schema = extended_schema(rows.drop(name), f"{name} {VECTOR}")
+    return movies.look_up(rows.withColumn(name, shares), [row_key], F.col(f"{name}.keys"), kernel, schema)
 
 
-def with_cosine_sum(lists: DataFrame, group: Sequence[str], movies: Candidates, column: str) -> DataFrame:
+def with_cosine_sum(lists: DataFrame, key: Sequence[str], movies: SideTable, column: str) -> DataFrame:
     """Add ``cosine_sum``, the sum of the cosines of all pairs of each list's distinct ``movie_ids``.
 
     No pair is formed: for n unit vectors, that sum is half of (the squared length of their sum minus n).
-    ``group`` is the key of ``lists``, and ``movies`` holds no zero vectors.
+    ``key`` is the key of ``lists``, and ``movies`` holds no zero vectors.
     """
-    if not movies.is_broadcast:
-        length = F.expr(f"sqrt(aggregate({column}.weights, 0d, (total, w) -> total + w * w)) as length")
-        entries = movies.table.select("movie_id", length, column).select("*", F.inline(vectors.entries(column)))
-        units = entries.selectExpr("movie_id", "key", "weight / length as weight")
-        per_key = (
-            lists.select(*group, F.explode("movie_ids").alias("movie_id"))
-            .join(units, "movie_id")
-            .groupBy(*group, "key")
-            .agg(F.expr("(pow(sum(weight), 2) - sum(weight * weight)) / 2 as products"))
-        )
-        sums = per_key.groupBy(*group).agg(F.sum("products").alias("cosine_sum"))
-        return lists.join(sums, list(group), "left").fillna({"cosine_sum": 0.0})
 
     def kernel(batches: Iterable[pa.RecordBatch], table: pa.Table) -> Iterator[pa.RecordBatch]:
         matrix, _ = _by_movie(table, SparseRows.of(table[column]).unit())
         for batch in batches:
+            rows, ids = unnest(batch["movie_ids"])
+            members = SparseRows(batch.num_rows, rows, np.asarray(ids), np.ones(len(ids)))
+            members = members.where(matrix.keys.get_indexer(members.keys) >= 0)
+            squared_lengths = np.empty(batch.num_rows)
             for start, stop in block_ranges(batch.num_rows, matrix.width):
-                part = batch[start:stop]
-                rows, ids = unnest(part["movie_ids"])
-                members = SparseRows(part.num_rows, rows, np.asarray(ids), np.ones(len(ids)))
-                members = members.where(matrix.keys.get_indexer(members.keys) >= 0)
-                squared_length = np.square(matrix.multiply(members)).sum(axis=1)
-                yield part.append_column("cosine_sum", pa.array((squared_length - members.sizes()) / 2))
-
-    schema = T.StructType([*lists.schema.toNullable(), T.StructField("cosine_sum", T.DoubleType())])
-    return movies.compare(lists, group[-1], kernel, schema)
+                sums = matrix.multiply(members.between(start, stop))
+                squared_lengths[start:stop] = np.vecdot(sums, sums)
+            yield batch.append_column("cosine_sum", pa.array((squared_lengths - members.sizes()) / 2))
+
+    return movies.look_up(lists, key, F.col("movie_ids"), kernel, extended_schema(lists, "cosine_sum double"))

@@ -10,6 +10,7 @@ from reelrank.functions import vectors
 from reelrank.functions.numeric import LEAST_NONZERO
 from reelrank.models.catalog_models import ContentBased
 from reelrank.operators import content, similarity
+from reelrank.operators.tiles import spread
 from reelrank.plans.preparation import catalog_movies, train_ratings
 from reelrank.runtime import concurrently, materialize
 
@@ -52,8 +53,14 @@ def centered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def user_content_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's taste: the rating-weighted mean content of the movies that they liked."""
     store = FeatureStore.read(spark, data_dir)
-    histories, features = concurrently(spark, [lambda: store.histories, lambda: store.content_features])
-    names = features.select("feature").distinct().withColumn("key", vectors.name_key("feature"))
-    values = ContentBased().profiles(store, histories).select("user_id", F.inline(vectors.entries("content")))
+    model = ContentBased()
+
+    def feature_names() -> DataFrame:
+        names = store.content_features.select("feature").distinct()
+        return materialize(names.withColumn("key", vectors.name_key("feature")))
+
+    steps = [lambda: spread(store.histories, "user_id"), lambda: store.content, feature_names]
+    users, movies, names = concurrently(spark, steps)
+    values = model.with_profile(users, movies).select("user_id", F.inline(vectors.entries(model.column)))
     nonzero = values.where(F.abs("weight") >= LEAST_NONZERO)
-    return nonzero.join(materialize(names), "key").selectExpr("user_id", "feature", "weight as value")
+    return nonzero.join(names, "key", "left").selectExpr("user_id", "feature", "weight as value")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.feature_store import FeatureStore, Preparation
+from reelrank.functions import vectors
 from reelrank.operators import cleaning, content, scope, splits
-from reelrank.runtime import concurrently, output_folder, small_table
+from reelrank.runtime import concurrently, materialize, output_folder, small_table
 from reelrank.sources import sinks
 from reelrank.sources.tables import read_table
 
@@ -67,6 +68,7 @@ def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def train_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean ratings that are not held out."""
     return holdout_split(spark, data_dir).where("split = 'train'").drop("split")
 
 
@@ -82,30 +84,33 @@ def k_fold_shuffled(spark: SparkSession, data_dir: str, folds: int = 5, seed: in
 
 def activity_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users in thirds of low, medium and high activity."""
-    return splits.activity_thirds(train_ratings(spark, data_dir))
+    counts = train_ratings(spark, data_dir).groupBy("user_id").agg(F.count("*").alias("train_rating_count"))
+    return splits.activity_thirds(materialize(counts))
 
 
 def describe(store: FeatureStore) -> DataFrame:
     """One row on the prepared data: sizes, sparsity, rating range and feature counts."""
-    feature = F.col("feature")
+
+    def count_features() -> Row:
+        prefixes = (content.GENRE_PREFIX, content.TEXT_PREFIX, content.DECADE_PREFIX)
+        names = store.content_features.select("feature").distinct()
+        return names.agg(*[F.count_if(F.col("feature").startswith(prefix)) for prefix in prefixes]).first()
+
+    (genres, terms, decades), users = concurrently(store.spark, [count_features, lambda: store.users])
+    stars = F.concat("history.weights", "test.rating")
+    sizes = users.select(stars.alias("stars"), vectors.total(stars).alias("total"), F.size("test").alias("tests"))
     # The genre count is a feature, and so is the recency given any year, even where all their values are 0.
-    features = store.content_features.select(feature).distinct().agg(
-        F.count_if(feature.startswith(content.GENRE_PREFIX)),
-        F.count_if(feature.startswith(content.TEXT_PREFIX)),
-        F.count_if(feature.startswith(content.DECADE_PREFIX)),
-    )
-    (genres, terms, decades), movies = concurrently(store.spark, [features.first, store.catalog.count])
-    return store.ratings.selectExpr(
-        "count(*) as ratings_total",
-        "count_if(split = 'train') as train_ratings",
-        "count_if(split = 'test') as test_ratings",
-        "count(distinct user_id) as user_count",
-        "count(distinct user_id) filter (where split = 'test') as test_users",
-        f"{movies}L as movie_count",
-        f"zeroifnull(round(1 - try_divide(count(*), count(distinct user_id) * {movies}d), 6)) as sparsity",
-        "zeroifnull(round(avg(rating), 4)) as rating_mean",
-        "zeroifnull(round(min(rating), 4)) as rating_min",
-        "zeroifnull(round(max(rating), 4)) as rating_max",
+    return sizes.selectExpr(
+        "zeroifnull(sum(size(stars))) as ratings_total",
+        "zeroifnull(sum(size(stars) - tests)) as train_ratings",
+        "zeroifnull(sum(tests)) as test_ratings",
+        "count(*) as user_count",
+        "count_if(tests > 0) as test_users",
+        f"{store.catalog_size}L as movie_count",
+        f"zeroifnull(round(1 - try_divide(sum(size(stars)), count(*) * {store.catalog_size}d), 6)) as sparsity",
+        "zeroifnull(round(sum(total) / sum(size(stars)), 4)) as rating_mean",
+        "zeroifnull(round(min(array_min(stars)), 4)) as rating_min",
+        "zeroifnull(round(max(array_max(stars)), 4)) as rating_max",
         f"{genres}L as genre_feature_count",
         f"{terms}L as text_feature_count",
         f"{genres + terms + decades + 1 + (decades > 0)}L as content_feature_count",

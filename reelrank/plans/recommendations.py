@@ -9,15 +9,16 @@ from pyspark.sql import functions as F
 
 from reelrank.feature_store import FeatureStore
 from reelrank.functions import text
+from reelrank.functions.numeric import tie_level
 from reelrank.models import serving
-from reelrank.models.catalog_models import HYBRID_PARTS, STANDARD_MODELS, CatalogModel
+from reelrank.models.catalog_models import HYBRID_PARTS, STANDARD_MODELS, CatalogModel, Hybrid
 from reelrank.models.cold_start import ColdStart
-from reelrank.models.recommend import Registry, recommend
+from reelrank.models.recommend import Recommender
+from reelrank.models.shortlist import shortlisted_lists
 from reelrank.operators import ranking
-from reelrank.operators.ranking import LIST_LENGTH
-from reelrank.operators.top_candidates import ranked_rows
+from reelrank.operators.ranking import LIST_LENGTH, ranked_rows
 from reelrank.plans.preparation import clean_movies, train_ratings
-from reelrank.runtime import output_folder
+from reelrank.runtime import concurrently, output_folder
 from reelrank.sources import sinks
 from reelrank.sources.tables import read_table
 
@@ -28,7 +29,7 @@ def _titled_lists(
     spark: SparkSession, data_dir: str, model: str, k: int, details: Mapping[str, CatalogModel] | None = None
 ) -> DataFrame:
     store = FeatureStore.read(spark, data_dir)
-    rows = ranked_rows(recommend(store, {model: STANDARD_MODELS[model]}, k, details=details))
+    rows = ranked_rows(Recommender(store, {model: STANDARD_MODELS[model]}).lists(k=k, details=details))
     return ranking.with_titles(rows, store.catalog).select(*_LIST_COLUMNS, *(details or ()))
 
 
@@ -62,10 +63,16 @@ def recommend_hybrid(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -
     return _titled_lists(spark, data_dir, "hybrid", k, HYBRID_PARTS)
 
 
+def approx_hybrid_lists(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, recall: float = 0.97) -> DataFrame:
+    """Nearly the exact hybrid lists of all users, from a shortlist of the movies that ever come near a list."""
+    rows = ranked_rows(shortlisted_lists(FeatureStore.read(spark, data_dir), Hybrid(), k, recall))
+    return rows.withColumn("score", tie_level(F.col("score")))
+
+
 def explain_hybrid_lists(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """A readable reason for every movie in every user's hybrid list."""
-    lists = serving.explained_hybrid_lists(FeatureStore.read(spark, data_dir), k)
-    return lists.select("user_id", "rank", "movie_id", "reason")
+    recommender = Recommender(FeatureStore.read(spark, data_dir), {"hybrid": Hybrid()})
+    return serving.explained_lists(recommender, "hybrid", k).select("user_id", "rank", "movie_id", "reason")
 
 
 def recommended_genre_mix(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
@@ -79,8 +86,9 @@ def recommend_from_outside_scores(spark: SparkSession, data_dir: str, k: int = L
     """Scaled lists of unseen movies from the raw scores of scorers that run elsewhere."""
     store = FeatureStore.read(spark, data_dir)
     scores = read_table(spark, data_dir, "outside_scores").withColumnRenamed("scorer", "model")
-    lists = Registry(store).register("outside", lambda _store, _audience: scores).recommend("outside", k=k)
-    return ranking.with_titles(ranked_rows(lists), store.catalog).selectExpr("model as scorer", *_LIST_COLUMNS)
+    recommender = Recommender(store, {}).register("outside", lambda _store, _audience: scores)
+    lists, catalog = concurrently(spark, [lambda: recommender.lists(k=k), lambda: store.catalog])
+    return ranking.with_titles(ranked_rows(lists), catalog).selectExpr("model as scorer", *_LIST_COLUMNS)
 
 
 def user_top_history(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:

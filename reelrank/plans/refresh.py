@@ -6,6 +6,8 @@ goes on from what is stored and changes nothing that was already applied.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +16,10 @@ from reelrank.incremental.frozen_models import FrozenModels
 from reelrank.incremental.popularity import PopularityTable
 from reelrank.incremental.ratings import merge_by_day, rating_changes, stored_ratings, with_outcome
 from reelrank.operators import cleaning
-from reelrank.operators.top_candidates import ranked_rows
+from reelrank.operators.ranking import ranked_rows
+from reelrank.operators.splits import rating_histories
 from reelrank.plans.preparation import clean_movies, clean_ratings
-from reelrank.runtime import materialize, output_folder
+from reelrank.runtime import concurrently, materialize, output_folder
 from reelrank.sources.keyed_table import KeyedTable
 from reelrank.sources.tables import read_table
 
@@ -51,15 +54,23 @@ def refresh_changed_user_lists(spark: SparkSession, data_dir: str, output_dir: s
     folder = output_folder(spark, output_dir, "item_based_lists")
     store, models = FeatureStore.read(spark, data_dir), FrozenModels(spark, folder)
     lists = KeyedTable(spark, f"{folder}/lists", _STORED_LISTS, ["user_id"])
-    if lists.next_version() == 0:
+
+    def start() -> Callable[[DataFrame], DataFrame]:
+        if lists.next_version() > 0:
+            return models.item_based()
         models.save_similarities(store)
-        lists.replace(models.item_based_lists(store.train).withColumn("refreshed", F.lit(False)), version=0)
+        loaded = models.item_based()
+        lists.replace(loaded(store.histories).withColumn("refreshed", F.lit(False)), version=0)
+        return loaded
 
-    known = store.ratings.drop("split")
-    delivery = cleaning.latest_ratings(read_table(spark, data_dir, "rating_updates"))
-    changes = materialize(rating_changes(delivery, known).drop("replaced"))
-    merged = cleaning.latest_ratings(known.join(changes, "user_id", "left_semi").unionByName(changes))
-    lists.upsert(models.item_based_lists(merged).withColumn("refreshed", F.lit(True)), lists.next_version())
+    def changed_histories() -> DataFrame:
+        delivery = cleaning.latest_ratings(read_table(spark, data_dir, "rating_updates"))
+        changes = materialize(rating_changes(delivery, store.ratings).drop("replaced"))
+        both = store.ratings.join(changes, "user_id", "left_semi").unionByName(changes)
+        return rating_histories(cleaning.latest_ratings(both))
+
+    make_lists, changed = concurrently(spark, [start, changed_histories])
+    lists.upsert(make_lists(changed).withColumn("refreshed", F.lit(True)), lists.next_version())
     return ranked_rows(lists.read()).select("user_id", "rank", "movie_id", "score", "refreshed")
 
 
@@ -67,6 +78,7 @@ def fold_in_updated_users(spark: SparkSession, data_dir: str, output_dir: str |
     """Save the movie factors, and from them make lists for the users who first appear in the updates."""
     store = FeatureStore.read(spark, data_dir)
     models = FrozenModels(spark, output_folder(spark, output_dir, "factors"))
-    models.save_factors(store)
     delivery = cleaning.latest_ratings(read_table(spark, data_dir, "rating_updates"))
-    return ranked_rows(models.folded_in_lists(delivery.join(store.histories, "user_id", "left_anti")))
+    newcomers = delivery.join(store.histories, "user_id", "left_anti")
+    _, histories = concurrently(spark, [lambda: models.save_factors(store), lambda: rating_histories(newcomers)])
+    return ranked_rows(models.factor_based()(histories))

@@ -1,3 +1,3 @@
 -- uses: holdout_split
 -- The train side of the hold-out split.
-SELECT user_id, movie_id, rating FROM holdout_split WHERE split = 'train'
+SELECT user_id, movie_id, rating, rated_at FROM holdout_split WHERE split = 'train'

@@ -6,7 +6,7 @@ import functools
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, TypeVar
 
@@ -23,8 +23,8 @@ T = TypeVar("T")
 # Session settings that bound what one process holds in memory, with their defaults.
 SHARD_BYTES = "spark.reelrank.shardBytes"
 TILE_RATINGS = "spark.reelrank.tileRatings"
-DENSE_GRAM_MOVIES = "spark.reelrank.denseGramMovies"
-DEFAULT_LIMITS = {SHARD_BYTES: 256 * 2**20, TILE_RATINGS: 8_000_000, DENSE_GRAM_MOVIES: 8192}
+SOLVER_BYTES = "spark.reelrank.solverBytes"
+DEFAULT_LIMITS = {SHARD_BYTES: 256 * 2**20, TILE_RATINGS: 8_000_000, SOLVER_BYTES: 2 * 2**30}
 
 
 def limit(spark: SparkSession, name: str) -> int:
@@ -89,16 +89,15 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
         return [future.result() for future in running]
 
 
+def remembered(owner: object, name: Hashable, build: Callable[[], T]) -> T:
+    """The value that ``owner`` keeps under ``name``. It is built only once, even if concurrent actions ask."""
+    values, locks = vars(owner).setdefault("_remembered", ({}, {}))
+    with locks.setdefault(name, threading.Lock()):
+        if name not in values:
+            values[name] = build()
+    return values[name]
+
+
 def once(build: Callable[[Any], T]) -> property:
-    """A property that is built on first use, and only once even if concurrent actions ask for it."""
-    value_name, lock_name = f"_{build.__name__}", f"_{build.__name__}_lock"
-
-    @functools.wraps(build)
-    def get(self: Any) -> T:
-        state = vars(self)
-        with state.setdefault(lock_name, threading.Lock()):
-            if value_name not in state:
-                state[value_name] = build(self)
-        return state[value_name]
-
-    return property(get)
+    """A property that is ``remembered`` from its first use on."""
+    return property(lambda self: remembered(self, build.__name__, lambda: build(self)), doc=build.__doc__)

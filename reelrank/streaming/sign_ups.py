@@ -7,8 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from reelrank.feature_store import FeatureStore
 from reelrank.models.cold_start import ColdStart
-from reelrank.operators.ranking import with_titles
-from reelrank.operators.top_candidates import ranked_rows
+from reelrank.operators.ranking import ranked_rows, with_titles
 from reelrank.runtime import output_folder
 from reelrank.sources.keyed_table import KeyedTable
 from reelrank.sources.tables import read_table

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-import contextlib
-import importlib
 import math
-import pkgutil
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from reelrank import plans, sql_definitions, streaming
+from reelrank import sql_definitions
 from reelrank.runtime import small_table
 from reelrank.sources.tables import SCHEMAS
 
@@ -35,29 +33,11 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
-def job(name: str) -> Callable[..., DataFrame]:
-    """The batch or streaming job of that name."""
-    for package in (plans, streaming):
-        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            function = getattr(importlib.import_module(found.name), name, None)
-            if getattr(function, "__module__", None) == found.name:
-                return function
-    raise LookupError(name)
-
-
-@contextlib.contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, object]):
-    before = {name: spark.conf.get(name, None) for name in settings}
+def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    session = spark.newSession()
     for name, value in settings.items():
-        spark.conf.set(name, str(value))
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+        session.conf.set(name, str(value))
+    return session
 
 
 def rows_of(result: DataFrame | Iterable[Sequence]) -> list[tuple]:
@@ -91,15 +71,22 @@ def assert_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable, to
 
 
 class SqlResults:
-    """The SQL definitions over one folder of tables, each computed once."""
+    """The input tables in one folder and the SQL definitions over them, each computed once."""
 
-    def __init__(self, data_dir: str | Path) -> None:
-        self._database, self._built = duckdb.connect(), set()
+    def __init__(self, data_dir: str | Path, **given: pd.DataFrame) -> None:
+        self._data_dir, self._given = data_dir, given
+        self._database, self._built = duckdb.connect(), {*SCHEMAS, *given}
         for name in SCHEMAS:
             self._database.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        for name, rows in given.items():
+            self._database.from_df(rows).create(name)
 
-    def _relation(self, name: str):
-        for step in (*sql_definitions.requirements(name), name):
+    def given(self, **results: pd.DataFrame) -> SqlResults:
+        """The same definitions, with these rows in place of the results of their names."""
+        return SqlResults(self._data_dir, **{**self._given, **results})
+
+    def _relation(self, name: str) -> duckdb.DuckDBPyRelation:
+        for step in () if name in self._built else (*sql_definitions.requirements(name), name):
             if step not in self._built:
                 self._database.execute(f"CREATE TABLE {step} AS\n{sql_definitions.body(step)}")
                 self._built.add(step)
@@ -108,5 +95,8 @@ class SqlResults:
     def columns(self, name: str) -> list[str]:
         return list(self._relation(name).columns)
 
+    def frame(self, name: str) -> pd.DataFrame:
+        return self._relation(name).df()
+
     def __getitem__(self, name: str) -> list[tuple]:
         return self._relation(name).fetchall()

@@ -6,6 +6,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from reelrank.feature_store import FeatureStore
+from tests.brute_force import BruteForce
+from tests.odd_tables import odd_tables
+from tests.support import SqlResults, write_tables
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -30,3 +35,18 @@ def spark(tmp_path_factory):
 def data_root() -> Path:
     """The folder that holds the generated tables at several scales."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_dir(spark, tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables())
+
+
+@pytest.fixture(scope="session")
+def odd_truth(odd_dir) -> BruteForce:
+    return BruteForce(SqlResults(odd_dir))
+
+
+@pytest.fixture(scope="session")
+def odd_store(spark, odd_dir) -> FeatureStore:
+    return FeatureStore.read(spark, odd_dir)

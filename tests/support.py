@@ -33,6 +33,21 @@ def write_tables(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     return str(folder)
 
 
+def write_export(folder: Path, tags: Sequence[str] = ("1,10,calm,5", "2,20,loud,6"), without: str = "") -> str:
+    """Write a tiny, made-up export of CSV files with Windows line ends and one bad line."""
+    ratings = ["1,10,4,1", "broken", "1,20,3,2", "1,30,5,3", "2,10,5,1", "2,40,4,2", "2,30,1,3", "3,20,4,1", "3,30,2,2"]
+    files = {
+        "ratings.csv": ["userId,movieId,rating,timestamp", *ratings, "4,10,2,1"],
+        "movies.csv": ["movieId,title,genres", *(f'{n},"Lake, Part {n} (19{n})",Drama' for n in (10, 20, 30, 40))],
+        "tags.csv": ["userId,movieId,tag,timestamp", *tags],
+        "links.csv": ["movieId,imdbId,tmdbId"],
+    }
+    folder.mkdir(parents=True)
+    for name in files.keys() - {without}:
+        (folder / name).write_text("".join(f"{line}\n" for line in files[name]), "utf-8-sig", newline="\r\n")
+    return str(folder)
+
+
 def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
     session = spark.newSession()
     for name, value in settings.items():

@@ -163,10 +163,14 @@ class FeatureStore:
     def content_features(self) -> DataFrame:
         return self._movie_content.select("movie_id", F.inline("features"))
 
+    @property
+    def content_vectors(self) -> DataFrame:
+        """The ``content`` vector of each catalog movie that has any feature."""
+        return content.content_vectors(self._movie_content)
+
     @once
     def content(self) -> SideTable:
-        """The ``content`` vector of each catalog movie that has any feature."""
-        return SideTable(content.content_vectors(self._movie_content), "movie_id")
+        return SideTable(self.content_vectors, "movie_id")
 
     @once
     def similar_movies(self) -> DataFrame:

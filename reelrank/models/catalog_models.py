@@ -205,13 +205,13 @@ class ContentBased(_Blendable):
     @classmethod
     def prepare(cls, variants: Sequence[ContentBased], store: FeatureStore) -> Inputs:
         steps = [functools.partial(variant.with_profile, content=store.content) for variant in variants]
-        return Inputs(movies=[store.content.table], user_steps=steps)
+        return Inputs(movies=[store.content_vectors], user_steps=steps)
 
     def compute(self, block: Block) -> np.ndarray:
         profiles = block.vectors(self.column)
         profiles = profiles.where(np.abs(profiles.weights) >= LEAST_NONZERO)
         # A profile holds most of the features, so even the rarer ones are cheaper to multiply densely.
-        raw = block.shard.index("content", unit=True, dense_share=1 / 64).multiply(profiles.unit())
+        raw = block.shard.index("content", unit=True, dense_share=0).multiply(profiles.unit())
         return or_popular(block, raw, np.asarray(block.rows[self.column].is_valid()))
 
 

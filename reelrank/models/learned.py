@@ -26,6 +26,8 @@ RATING_OBJECTIVE = als.Objective(regularization=0.15)
 INTEREST_OBJECTIVE = als.Objective(regularization=0.2, confidence=2.0)
 # A user's or movie's bias counts as if it had this many more ratings that show no bias.
 BIAS_SHRINKAGE = 3
+# Embeddings that are solved more precisely than this make no better lists.
+EMBEDDING_TOLERANCE = 0.03
 
 
 def _within_stars(rating: Column) -> Column:
@@ -79,7 +81,7 @@ class GraphFilter(_Embedding):
         weights = F.array_repeat(1 / F.sqrt(degree + model.damping), degree)
         edges = store.histories.withColumn("history", vectors.vector(F.col("history.keys"), weights))
         nodes = store.movie_totals.withColumn("scale", 1 / F.sqrt(F.col("rating_count") + model.damping))
-        embedded = svd.truncated_svd(edges, nodes, model.dimensions).movies.join(nodes, "movie_id")
+        embedded = svd.truncated_svd(edges, nodes, model.dimensions, EMBEDDING_TOLERANCE).movies.join(nodes, "movie_id")
         sending, receiving = (
             embedded.select("movie_id", vectors.scaled("factors", factor).alias("factors"))
             for factor in (F.col("scale"), 1 / F.col("scale"))

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import functools
 from collections import defaultdict
-from collections.abc import Callable, Hashable, Iterable, Mapping
+from collections.abc import Callable, Collection, Hashable, Iterable, Mapping
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.feature_store import FeatureStore
@@ -17,7 +17,7 @@ from reelrank.operators.ranking import LIST_LENGTH
 from reelrank.operators.scores import Score, with_parts
 from reelrank.operators.tiles import SideTable, spread
 from reelrank.operators.top_candidates import candidate_table, top_candidates
-from reelrank.runtime import concurrently, materialize, once, union_all
+from reelrank.runtime import concurrently, materialize, union_all
 
 # A plug-in model: given the store and the audience, it returns rows of ``user_id, movie_id, score`` on any
 # scale. Only the movies that it scores can be listed. With a ``model`` column it can stand for many scorers.
@@ -30,11 +30,18 @@ def audience_of(store: FeatureStore, users: DataFrame) -> DataFrame:
     return materialize(users.select("user_id").dropna().distinct().join(store.histories, "user_id", "left"))
 
 
+def _excluded(exclude_seen: bool) -> Column:
+    return F.when(F.lit(exclude_seen), F.col("history.keys"))
+
+
 class CatalogRanker:
     """A catalog with its ``prior`` and the inputs of one family of models, ready to rank for any audience."""
 
     def __init__(self, catalog: DataFrame, inputs: Inputs) -> None:
         self._catalog, self._inputs = catalog, inputs
+        for table in inputs.required:
+            catalog = catalog.join(table, "movie_id", "left_semi")
+        self._candidates = SideTable(candidate_table(catalog, inputs.movies), "movie_id")
 
     @classmethod
     def fit(cls, store: FeatureStore, models: Iterable[CatalogModel]) -> CatalogRanker:
@@ -51,13 +58,6 @@ class CatalogRanker:
         tables = [table.join(movies, "movie_id", "left_semi") for table in (self._catalog, *self._inputs.movies)]
         return CatalogRanker(tables[0], replace(self._inputs, movies=tables[1:]))
 
-    @once
-    def _candidates(self) -> SideTable:
-        listed = self._catalog
-        for table in self._inputs.required:
-            listed = listed.join(table, "movie_id", "left_semi")
-        return SideTable(candidate_table(listed, self._inputs.movies), "movie_id")
-
     def lists(
         self,
         audience: DataFrame,
@@ -66,17 +66,32 @@ class CatalogRanker:
         details: Mapping[str, Score] | None = None,
         exclude_seen: bool = True,
     ) -> DataFrame:
-        excluded = F.when(F.lit(exclude_seen), F.col("history.keys"))
-        if not details and set(scores.values()) == {Popularity()}:
-            popular = ranking.with_common_list(audience, excluded, self._catalog.withColumnRenamed("prior", "score"), k)
-            return popular.drop("history").withColumn("model", F.explode(F.lit(list(scores))))
+        rows = functools.reduce(DataFrame.transform, self._inputs.user_steps, spread(audience, "user_id"))
+        rows = rows.withColumn("excluded", _excluded(exclude_seen))
+        carry = [name for name in audience.columns if name not in ("user_id", "history")]
+        return top_candidates(rows, "user_id", self._candidates, scores, k, details, carry)
 
-        def describe_users() -> DataFrame:
-            return functools.reduce(DataFrame.transform, self._inputs.user_steps, spread(audience, "user_id"))
 
-        rows, candidates = concurrently(audience.sparkSession, [describe_users, lambda: self._candidates])
-        carry = [name for name in audience.columns if name not in ("user_id", "history")]
-        return top_candidates(rows.withColumn("excluded", excluded), "user_id", candidates, scores, k, details, carry)
+class PopularityRanker:
+    """Where popularity is the only model of its family, one ranking serves everybody and nothing is scored."""
+
+    def __init__(self, catalog: DataFrame) -> None:
+        self._scores = catalog.withColumnRenamed("prior", "score")
+
+    def lists(
+        self, audience: DataFrame, scores: Mapping[str, Score], k: int, details: None = None, exclude_seen: bool = True
+    ) -> DataFrame:
+        if details:
+            raise ValueError("Popularity has no parts to report.")
+        lists = ranking.with_common_list(audience, _excluded(exclude_seen), self._scores, k).drop("history")
+        return union_all(lists.withColumn("model", F.lit(name)) for name in scores)
+
+
+Ranker = CatalogRanker | PopularityRanker
+
+
+def _fit_family(store: FeatureStore, models: Collection[CatalogModel]) -> Ranker:
+    return PopularityRanker(store.prior) if set(models) == {Popularity()} else CatalogRanker.fit(store, models)
 
 
 class Recommender:
@@ -89,7 +104,7 @@ class Recommender:
     def __init__(self, store: FeatureStore, models: Mapping[str, Model] = STANDARD_MODELS) -> None:
         self.store = store
         self.models: dict[str, Model] = {}
-        self._rankers: dict[str, CatalogRanker] = {}
+        self._rankers: dict[str, Ranker] = {}
         self._add(models)
 
     def register(self, name: str, model: Model) -> Recommender:
@@ -104,7 +119,7 @@ class Recommender:
         for name, model in models.items():
             if isinstance(model, CatalogModel):
                 families[model.family][name] = model
-        fits = [functools.partial(CatalogRanker.fit, self.store, family.values()) for family in families.values()]
+        fits = [functools.partial(_fit_family, self.store, family.values()) for family in families.values()]
         for family, ranker in zip(families.values(), concurrently(self.store.spark, fits)):
             self._rankers.update(dict.fromkeys(family, ranker))
         self.models.update(models)
@@ -130,7 +145,7 @@ class Recommender:
             raise ValueError(f"A list cannot have {k} movies.")
 
         users = self.store.histories if audience is None else audience
-        passes: dict[CatalogRanker, dict[str, Score]] = defaultdict(dict)
+        passes: dict[Ranker, dict[str, Score]] = defaultdict(dict)
         steps = []
         for name in names:
             if name in self._rankers:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Hashable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
 from typing import Any
 
 import numpy as np
@@ -11,7 +11,7 @@ import pandas as pd
 import pyarrow as pa
 
 from reelrank.functions.numeric import DECIMALS, NOISE
-from reelrank.operators.sparse import DENSE_SHARE, InvertedIndex, SparseRows, unnest
+from reelrank.operators.sparse import DENSE_SHARE, InvertedIndex, SparseRows, block_ranges
 
 
 class Score(ABC):
@@ -38,6 +38,9 @@ class Score(ABC):
         """A new matrix with the raw score of every row and candidate of ``block``."""
 
 
+Bounds = Mapping[Score, tuple[str, str]]
+
+
 def with_parts(scores: Iterable[Score]) -> list[Score]:
     """``scores`` and all that they are made of, each once."""
     return list(dict.fromkeys(each for score in scores for each in (*with_parts(score.parts), score)))
@@ -79,16 +82,35 @@ class Shard(_Remembering):
         return self.cached((column, unit), build)
 
 
-class Block(_Remembering):
-    """A few rows against a shard. ``block[score]`` is their matrix of finished scores; leave it unchanged.
+class Batch(_Remembering):
+    """The rows that Spark hands over at once. Each column is unpacked once for all of the batch's blocks.
 
     If there are other shards, ``bounds`` names for each scaled score the columns with its overall low and high.
     """
 
-    def __init__(self, rows: pa.RecordBatch, shard: Shard, bounds: Mapping[Score, tuple[str, str]]) -> None:
+    def __init__(self, rows: pa.RecordBatch, shard: Shard, bounds: Bounds) -> None:
+        super().__init__()
+        self.rows, self.shard, self.bounds = rows, shard, bounds
+
+    def blocks(self) -> Iterator[Block]:
+        ranges = block_ranges(self.rows.num_rows if len(self.shard.ids) else 0, len(self.shard.ids))
+        return (Block(self, start, stop) for start, stop in ranges)
+
+    def vectors(self, column: str) -> SparseRows:
+        return self.cached(column, lambda: SparseRows.of(self.rows[column]))
+
+    def cells(self, column: str) -> SparseRows:
+        return self.cached(column, lambda: SparseRows.of_keys(self.rows[column]).located(self.shard.ids))
+
+
+class Block(_Remembering):
+    """A few rows against a shard. ``block[score]`` is their matrix of finished scores; leave it unchanged."""
+
+    def __init__(self, batch: Batch, start: int, stop: int) -> None:
         super().__init__()
-        self.rows, self.shard, self._bounds = rows, shard, bounds
-        self.shape = (rows.num_rows, len(shard.ids))
+        self._batch, self.start, self.stop = batch, start, stop
+        self.rows, self.shard = batch.rows[start:stop], batch.shard
+        self.shape = (stop - start, len(self.shard.ids))
 
     def __getitem__(self, score: Score) -> np.ndarray:
         def finish() -> np.ndarray:
@@ -103,18 +125,17 @@ class Block(_Remembering):
 
     def scale(self, score: Score, raw: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each row's low and span. A constant row has an infinite span, which scales it to 0."""
-        if score in self._bounds:
-            low, high = (np.asarray(self.rows[name]) for name in self._bounds[score])
+        if score in self._batch.bounds:
+            low, high = (np.asarray(self.rows[name]) for name in self._batch.bounds[score])
         else:
             low, high = raw.min(axis=1), raw.max(axis=1)
         span = high - low
         return low, np.where((span <= NOISE * np.abs(high)) | (span < score.min_span), np.inf, span)
 
     def vectors(self, column: str) -> SparseRows:
-        return self.cached(column, lambda: SparseRows.of(self.rows[column]))
+        return self._batch.vectors(column).between(self.start, self.stop)
 
     def cells(self, column: str) -> tuple[np.ndarray, np.ndarray]:
         """The cells named by a column of candidate id lists."""
-        rows, ids = unnest(self.rows[column])
-        columns = self.shard.ids.get_indexer(np.asarray(ids))
-        return rows[columns >= 0], columns[columns >= 0]
+        named = self._batch.cells(column).between(self.start, self.stop)
+        return named.rows, named.keys

@@ -6,22 +6,24 @@ tiles of the rating matrix inside tasks, and shuffle only the sums.
 
 from __future__ import annotations
 
+import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions import vectors
-from reelrank.operators import tiles
 from reelrank.operators.sparse import InvertedIndex, SparseRows, block_ranges, to_vectors
-from reelrank.runtime import TILE_RATINGS, limit
+from reelrank.operators.tiles import SideTable, measure
+from reelrank.runtime import concurrently
 
 # The work on one user's movie pairs is split over tasks once it exceeds this many products.
-PRODUCTS_PER_TASK = 200_000_000
+PRODUCTS_PER_TASK = 100_000_000
 
 
 def mean_centered(train: DataFrame) -> DataFrame:
@@ -34,65 +36,67 @@ def mean_centered(train: DataFrame) -> DataFrame:
     return rated.selectExpr("user_id", "movie_id", "user_mean", "rating - user_mean as centered")
 
 
-def _unit_ratings(histories: DataFrame, totals: DataFrame) -> DataFrame:
-    """The non-zero ratings, each divided by the length of its movie's vector of ratings."""
-    rated = histories.select("user_id", F.inline(vectors.entries("history")).alias("movie_id", "rating"))
-    normed = rated.where("rating != 0").join(totals.where("rating_squares > 0"), "movie_id")
-    return normed.selectExpr("user_id", "movie_id", "rating / sqrt(rating_squares) as weight")
+def _divide_by_norms(batches: Iterable[pa.RecordBatch], movies: pa.Table) -> Iterator[pa.RecordBatch]:
+    """The non-zero ratings of each history, each divided by the length of its movie's vector of ratings."""
+    ids, norms = pd.Index(np.asarray(movies["movie_id"])), np.asarray(movies["norm"])
+    for batch in batches:
+        rated = SparseRows.of(batch["history"])
+        rated = rated.where(rated.weights != 0).located(ids)
+        shares = replace(rated, keys=ids.values[rated.keys], weights=rated.weights / norms[rated.keys])
+        yield pa.record_batch({"user_id": batch["user_id"], "shares": shares.to_column()})
 
 
-def _tile_products(tile: pa.Table, as_pairs: bool) -> Iterator[pa.RecordBatch]:
-    """Multiply the tile's ``own`` movies with all of its movies, over the tile's users."""
-    users, weights = np.asarray(tile["user_id"]), np.asarray(tile["weight"])
-    columns, movie_ids = pd.factorize(np.asarray(tile["movie_id"]), sort=True)
-    by_user = InvertedIndex(len(movie_ids), users, columns, weights)
+def _tile_products(batches: Iterable[pa.RecordBatch], users: pa.Table, as_pairs: bool) -> Iterator[pa.RecordBatch]:
+    """Multiply the tile's movies with all movies, over the tile's users."""
+    cells = SparseRows.of(users.sort_by("user_id")["shares"])
+    columns, movie_ids = pd.factorize(cells.keys, sort=True)
+    by_user = InvertedIndex(len(movie_ids), cells.rows, columns, cells.weights)
     raters = by_user.mapped(lambda weight: (weight != 0).astype(float)) if as_pairs else None
 
-    own = tile.filter(tile["own"]).sort_by([("movie_id", "ascending"), ("user_id", "ascending")])
-    own_rows, own_ids = pd.factorize(np.asarray(own["movie_id"]))
-    own_movies = SparseRows(len(own_ids), own_rows, np.asarray(own["user_id"]), np.asarray(own["weight"]))
-    for start, stop in block_ranges(len(own_ids), len(movie_ids)):
-        movies = own_movies.between(start, stop)
-        sums = {"similar": by_user.multiply(movies)}
-        if as_pairs:
-            sums["common"] = raters.multiply(movies.ones())
-            present = (sums["common"] != 0) & (movie_ids > own_ids[start:stop, None])
-        else:
-            present = sums["similar"] != 0
-        packed = {name: to_vectors(block, movie_ids, present) for name, block in sums.items()}
-        yield pa.record_batch({"movie_id": own_ids[start:stop], **packed})
-
-
-def _partial_products(cells: DataFrame, histories: DataFrame, as_pairs: bool) -> tuple[DataFrame, bool]:
-    """Per block of users and movie, the movie's dot products with all movies; and whether there is one block.
-
-    Users are hashed into blocks of bounded size, which spreads a much-rated movie over all of them. A block
-    goes to several tasks, each owning some of its movies, if there is a very heavy rater or cores are idle.
+    for batch in batches:
+        own_ids = np.asarray(batch["movie_id"])
+        own_movies = cells.located(pd.Index(own_ids)).transposed(len(own_ids))
+        for start, stop in block_ranges(len(own_ids), len(movie_ids)):
+            movies = own_movies.between(start, stop)
+            sums = {"similar": by_user.multiply(movies)}
+            if as_pairs:
+                sums["common"] = raters.multiply(movies.ones())
+                present = (sums["common"] != 0) & (movie_ids > own_ids[start:stop, None])
+            else:
+                present = sums["similar"] != 0
+            packed = {name: to_vectors(block, movie_ids, present) for name, block in sums.items()}
+            yield pa.record_batch({"movie_id": own_ids[start:stop], **packed})
+
+
+def _partial_products(
+    histories: DataFrame, totals: DataFrame, as_pairs: bool, thin_out: Callable[[DataFrame], DataFrame] | None = None
+) -> tuple[DataFrame, bool]:
+    """Per shard of users and movie, the movie's dot products with all movies; and whether there is one shard.
+
+    Users are hashed into shards of bounded size, which spreads a much-rated movie over all of them. A shard
+    goes to several tasks, each owning some of the movies, if there is a very heavy rater or cores are idle.
     With ``as_pairs``, each two movies appear once, and their ``common`` raters are counted too.
     """
-    spark, length = cells.sparkSession, "size(history.keys)"
-    ratings, heaviest = histories.selectExpr(f"greatest(sum({length}), 1)", f"greatest(max({length}), 1)").first()
-    blocks = math.ceil(ratings / limit(spark, TILE_RATINGS))
-    shards = max(spark.sparkContext.defaultParallelism // blocks, math.ceil(heaviest**2 / PRODUCTS_PER_TASK))
-    tasks = min(blocks * shards, tiles.MAX_TASKS)
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _tile_products(pa.Table.from_batches(batches), as_pairs)
-
-    placed = cells.withColumn("shard", tiles.every_bucket(shards)).select(
-        *cells.columns,
-        (tiles.bucket("movie_id", shards) == F.col("shard")).alias("own"),
-        (tiles.bucket("user_id", blocks) * shards + F.col("shard")).alias("tile"),
-    )
+    norms = totals.where("rating_squares > 0").selectExpr("movie_id", "sqrt(rating_squares) as norm")
+    longest = histories.selectExpr("zeroifnull(max(size(history.keys)))")
+    steps = [lambda: SideTable(norms, "movie_id"), lambda: measure(histories), longest.first]
+    movies, size, (heaviest,) = concurrently(histories.sparkSession, steps)
+
+    schema = f"user_id bigint, shares {vectors.VECTOR}"
+    shares = movies.look_up(histories, ["user_id"], F.col("history.keys"), _divide_by_norms, schema)
+    shares = thin_out(shares) if thin_out else shares
+    users = SideTable(shares, "user_id", broadcastable=False, shard_rows=math.inf, size=size)
+
+    kernel = functools.partial(_tile_products, as_pairs=as_pairs)
     schema = f"movie_id bigint, similar {vectors.VECTOR}" + (f", common {vectors.VECTOR}" if as_pairs else "")
-    partial = placed.repartitionById(tasks, "tile").groupBy("tile").applyInArrow(multiply, schema)
-    # The blocks' vectors of a movie travel packed, and are taken apart only where they are added up.
-    return (partial, True) if blocks == 1 else (partial.repartition("movie_id"), False)
+    partial = users.compare(norms, "movie_id", kernel, schema, min_blocks=1 + heaviest**2 // PRODUCTS_PER_TASK)
+    # The shards' vectors of a movie travel packed, and are taken apart only where they are added up.
+    return (partial, True) if users.shards == 1 else (partial.repartition("movie_id"), False)
 
 
 def similar_movie_vectors(histories: DataFrame, totals: DataFrame) -> DataFrame:
     """Per movie, the vector ``similar`` of its cosines with every movie that shares a rater, itself too."""
-    partial, is_complete = _partial_products(_unit_ratings(histories, totals), histories, as_pairs=False)
+    partial, is_complete = _partial_products(histories, totals, as_pairs=False)
     if is_complete:
         return partial
     return (
@@ -104,35 +108,40 @@ def similar_movie_vectors(histories: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def _pair_sums(cells: DataFrame, histories: DataFrame) -> DataFrame:
-    partial, is_complete = _partial_products(cells, histories, as_pairs=True)
+def _pair_sums(partial: DataFrame, is_complete: bool) -> DataFrame:
     entries = F.arrays_zip("similar.keys", F.col("common.weights").cast("array<bigint>"), "similar.weights")
     pairs = partial.select(
         F.col("movie_id").alias("movie_a"), F.inline(entries).alias("movie_b", "common_users", "similarity")
     )
-    if is_complete:
-        return pairs
-    sums = [F.sum(name).alias(name) for name in ("common_users", "similarity")]
-    return pairs.groupBy("movie_a", "movie_b").agg(*sums)
+    if not is_complete:
+        sums = [F.sum(name).alias(name) for name in ("common_users", "similarity")]
+        pairs = pairs.groupBy("movie_a", "movie_b").agg(*sums)
+    return pairs.withColumn("similarity", F.expr("greatest(-1d, least(1d, similarity))"))
 
 
 def movie_pair_cosines(histories: DataFrame, totals: DataFrame) -> DataFrame:
     """One row per two movies that share a rater, with the number of ``common_users`` and their ``similarity``."""
-    pairs = _pair_sums(_unit_ratings(histories, totals), histories)
-    return pairs.withColumn("similarity", F.expr("greatest(-1d, least(1d, similarity))"))
+    return _pair_sums(*_partial_products(histories, totals, as_pairs=True))
 
 
 def strong_movie_pairs(histories: DataFrame, totals: DataFrame, threshold: float = 0.1, seed: int = 42) -> DataFrame:
-    """Estimates for the movie pairs whose cosine reaches ``threshold``, at a cost that stops growing with users.
+    """Estimates for the movie pairs whose cosine reaches ``threshold``, from far fewer products as users grow.
 
     This is dimension-independent sampling (DIMSUM; Zadeh and Carlsson, 2013). A rating that weighs little in
     its movie's unit vector is kept with a probability in proportion to that weight, and counts for more if it
-    is kept, so estimates are unbiased. Their standard error near the threshold is at most a twentieth of it,
+    is kept, so estimates are unbiased. Their standard error near the threshold is about a twentieth of it,
     and the cut at three quarters of it is five such errors away from both it and half of it.
     """
     floor = threshold / 10
-    draw = F.pmod(F.xxhash64(F.lit(seed), "user_id", "movie_id"), F.lit(2**32)) / 2**32
-    kept = _unit_ratings(histories, totals).where(draw * floor < F.abs("weight"))
-    raised = kept.withColumn("weight", F.signum("weight") * F.greatest(F.abs("weight"), F.lit(floor)))
-    strong = _pair_sums(raised, histories).where(F.col("similarity") >= 0.75 * threshold)
-    return strong.selectExpr("movie_a", "movie_b", "least(1d, similarity) as similarity")
+
+    def is_drawn(entry: Column) -> Column:
+        draw = F.pmod(F.xxhash64(F.lit(seed), "user_id", entry.key), F.lit(2**32)) / 2**32
+        return draw * floor < F.abs(entry.weight)
+
+    def sample(users: DataFrame) -> DataFrame:
+        drawn = users.withColumn("drawn", F.filter(vectors.entries("shares"), is_drawn))
+        raised = F.transform("drawn.weight", lambda weight: F.signum(weight) * F.greatest(F.abs(weight), F.lit(floor)))
+        return drawn.select("user_id", vectors.vector(F.col("drawn.key"), raised).alias("shares"))
+
+    pairs = _pair_sums(*_partial_products(histories, totals, as_pairs=True, thin_out=sample))
+    return pairs.where(F.col("similarity") >= 0.75 * threshold).drop("common_users")

@@ -12,11 +12,12 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A block of results this large stays in the processor's cache.
-BLOCK_CELLS = 200_000
+# A block of results this large outweighs the cost of a NumPy call, and takes only a few megabytes.
+BLOCK_CELLS = 800_000
 # Keys that fill at least this share of the columns are cheaper to multiply densely, within a fixed budget.
-DENSE_SHARE = 1 / 16
-DENSE_CELLS = 6_000_000
+DENSE_SHARE = 1 / 12
+DENSE_CELLS = 8_000_000
+POSTINGS_AT_ONCE = 12_000
 
 
 def block_ranges(rows: int, width: int) -> Iterator[tuple[int, int]]:
@@ -43,15 +44,11 @@ def nest(lengths: np.ndarray, elements: np.ndarray | pa.Array) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), elements)
 
 
-def to_vectors(
-    block: np.ndarray, keys: np.ndarray, present: np.ndarray, is_null: pa.Array | None = None
-) -> pa.StructArray:
+def to_vectors(block: np.ndarray, keys: np.ndarray, present: np.ndarray, is_null: pa.Array | None = None) -> pa.Array:
     """The ``present`` cells of each row of ``block`` as a vector column; ``keys`` names the block's columns."""
     cells = np.flatnonzero(present)
     rows, columns = np.divmod(cells, max(len(keys), 1))
-    lengths = np.bincount(rows, minlength=len(block))
-    fields = [nest(lengths, keys[columns]), nest(lengths, block.take(cells))]
-    return pa.StructArray.from_arrays(fields, ["keys", "weights"], mask=is_null)
+    return SparseRows(len(block), rows, keys[columns], block.take(cells)).to_column(is_null)
 
 
 def to_dense_vectors(block: np.ndarray) -> pa.StructArray:
@@ -81,6 +78,17 @@ class SparseRows:
         weights = pc.list_flatten(pc.struct_field(column, "weights"))
         return cls(len(column), rows, np.asarray(keys), np.asarray(weights))
 
+    @classmethod
+    def of_keys(cls, lists: pa.Array | pa.ChunkedArray) -> SparseRows:
+        """A column of id lists, with weight 1 for each id."""
+        rows, keys = unnest(lists)
+        return cls(len(lists), rows, np.asarray(keys), np.ones(len(keys)))
+
+    def to_column(self, is_null: pa.Array | None = None) -> pa.Array:
+        offsets = self.offsets().astype(np.int32)
+        fields = [pa.ListArray.from_arrays(offsets, entries) for entries in (self.keys, self.weights)]
+        return pa.StructArray.from_arrays(fields, ["keys", "weights"], mask=is_null)
+
     def where(self, keep: np.ndarray) -> SparseRows:
         return SparseRows(self.count, self.rows[keep], self.keys[keep], self.weights[keep])
 
@@ -93,6 +101,10 @@ class SparseRows:
         positions = ids.get_indexer(self.keys)
         return replace(self, keys=positions).where(positions >= 0)
 
+    def transposed(self, count: int) -> SparseRows:
+        """One vector for each of the keys 0 to ``count`` - 1, keyed by row."""
+        return SparseRows(count, self.keys, self.rows, self.weights).where(np.argsort(self.keys, kind="stable"))
+
     def ones(self) -> SparseRows:
         return replace(self, weights=np.ones(len(self.keys)))
 
@@ -154,7 +166,7 @@ class InvertedIndex:
 
     def _head_product(self, left: SparseRows) -> np.ndarray:
         shape = (left.count, len(self._head))
-        if 8 * len(left.keys) >= shape[0] * shape[1]:
+        if len(left.keys) >= DENSE_SHARE * shape[0] * shape[1]:
             return dense_sum(shape, left.rows, left.keys, left.weights) @ self._head
         product = np.empty((left.count, self.width))
         for row, (start, stop) in zip(product, itertools.pairwise(left.offsets().tolist())):
@@ -164,7 +176,7 @@ class InvertedIndex:
     def _add_postings(self, product: np.ndarray, left: SparseRows) -> None:
         """``product[row] += weight * posting list``, for a bounded number of postings at a time."""
         lengths = self._lengths[left.keys]
-        cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // (BLOCK_CELLS // 16))) + 1
+        cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // POSTINGS_AT_ONCE)) + 1
         for part in itertools.starmap(slice, itertools.pairwise([0, *cuts, len(lengths)])):
             entries = spans(self._starts[left.keys[part]], lengths[part])
             cells = np.repeat(left.rows[part] * self.width, lengths[part])

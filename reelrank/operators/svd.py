@@ -27,7 +27,7 @@ COMPONENTS = 20
 
 TOLERANCE = 1e-10
 # A block this much wider than the rank converges in few passes, even where singular values are close.
-EXTRA_VECTORS = 36
+EXTRA_VECTORS = 20
 FEWEST_BLOCKS, MOST_BLOCKS = 3, 14
 MAX_PASSES = 300
 
@@ -81,8 +81,22 @@ def _gram_product(histories: DataFrame, tasks: int, ids: pd.Index, block: np.nda
     return result
 
 
+def _orthonormal(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
+    """Orthonormal rows for the part of ``block`` outside ``basis`` (Stathopoulos and Wu, 2002)."""
+    while True:
+        block = block - block @ basis.T @ basis
+        values, vectors = np.linalg.eigh(block @ block.T)
+        block = (vectors / np.sqrt(np.maximum(values, 1e-15 * values[-1]))).T @ block
+        if not values[0] < values[-1] / 2:
+            return block
+
+
 def leading_eigenpairs(
-    multiply: Callable[[np.ndarray], np.ndarray], size: int, count: int, max_blocks: int = MOST_BLOCKS
+    multiply: Callable[[np.ndarray], np.ndarray],
+    size: int,
+    count: int,
+    max_blocks: int = MOST_BLOCKS,
+    tolerance: float = TOLERANCE,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Block Lanczos (Golub and Underwood, 1977) for a positive semi-definite matrix. Vectors are rows.
 
@@ -90,31 +104,38 @@ def leading_eigenpairs(
     """
     width, random = min(size, count + EXTRA_VECTORS), np.random.default_rng(0)
     block = random.standard_normal((width, size))
-    basis, projected = np.zeros((0, size)), np.zeros((0, 0))
-    for _ in range(MAX_PASSES):
-        for _ in range(2):
-            block = np.ascontiguousarray(np.linalg.qr((block - block @ basis.T @ basis).T).Q.T)
+    basis, projected, next_check = np.zeros((0, size)), np.zeros((0, 0)), 0
+    for number in range(MAX_PASSES):
+        block = _orthonormal(block, basis)
         basis, image = np.vstack([basis, block]), multiply(block)
         projected = np.vstack([np.pad(projected, [(0, 0), (0, len(block))]), image @ basis.T])
+        outside = image - projected[-len(block) :] @ basis
+        # Noise at the level of rounding errors keeps the next block's rank full when the matrix runs out of it.
+        noise = random.standard_normal(outside.shape) * (1e-14 * projected.max() / math.sqrt(size))
+        block = (outside + noise)[: size - len(basis)]
+
+        is_full = len(basis) >= min(size, max_blocks * width)
+        if number < next_check and not is_full:
+            continue
         values, rotation = np.linalg.eigh(projected, "L")
         values, rotation = values[::-1][:count], np.ascontiguousarray(rotation.T[::-1][:width])
-
-        outside = image - projected[-len(block) :] @ basis
-        residuals = np.linalg.norm(rotation[:count, -len(block) :] @ outside, axis=1)
-        if len(basis) == size or np.all(residuals <= TOLERANCE * np.maximum(values, values[0] / 1000)):
+        errors = np.linalg.norm(rotation[:count, -len(outside) :] @ outside, axis=1)
+        allowed = tolerance * np.maximum(values, values[0] / 1000)
+        if len(basis) == size or np.all(errors <= allowed):
             return np.where(values > 1e-12 * values[0], values, 0.0), rotation[:count] @ basis
-        if len(basis) >= max_blocks * width:
+        # A pass hardly ever gains more than two digits, so checking any sooner would be in vain.
+        next_check = number + np.log10(errors / allowed + 1).max() / 2
+        if is_full:
             block, basis, projected = rotation @ basis, basis[:0], projected[:0, :0]
-        else:
-            # Noise at the level of rounding errors keeps the block's rank full when the matrix runs out of it.
-            outside += random.standard_normal(outside.shape) * (1e-14 * values[0] / math.sqrt(size))
-            block = outside[: size - len(basis)]
     raise ArithmeticError("The singular value decomposition did not converge.")
 
 
-def truncated_svd(histories: DataFrame, movies: DataFrame, components: int = COMPONENTS) -> Decomposition:
-    """Factor the matrix whose rows are ``histories``, after multiplying the column of each of ``movies`` by its
-    ``scale``. The rank is ``components``, but less than the shorter side of the matrix.
+def truncated_svd(
+    histories: DataFrame, movies: DataFrame, components: int = COMPONENTS, tolerance: float = TOLERANCE
+) -> Decomposition:
+    """Factor the matrix whose rows are ``histories``, with the column of each of ``movies`` times its ``scale``.
+
+    The rank is ``components``, but less than the shorter side of the matrix.
     """
     spark = histories.sparkSession
     user_count, movie_count = concurrently(spark, [histories.count, movies.count])
@@ -135,7 +156,7 @@ def truncated_svd(histories: DataFrame, movies: DataFrame, components: int = COM
 
     values, factors = np.zeros(0), np.zeros((0, len(ids)))
     if rank:
-        values, factors = leading_eigenpairs(multiply, len(ids), rank, blocks)
+        values, factors = leading_eigenpairs(multiply, len(ids), rank, blocks, tolerance)
         factors *= np.sign(factors[np.arange(rank), np.abs(factors).argmax(axis=1)])[:, None]
     table = pa.table({"movie_id": columns["movie_id"], "factors": to_dense_vectors(factors.T)})
     return Decomposition(materialize(spark.createDataFrame(table)), np.sqrt(values).tolist(), is_truncated)

@@ -14,12 +14,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelrank.runtime import SHARD_BYTES, limit, materialize, once, union_all
+from reelrank.runtime import SHARD_BYTES, limit, materialize, union_all
 
 # From batches of rows and a part of the side table to batches of results.
 Kernel = Callable[[Iterable[pa.RecordBatch], pa.Table], Iterator[pa.RecordBatch]]
@@ -100,31 +99,34 @@ class SideTable:
         table: DataFrame,
         key: str,
         broadcastable: bool = True,
-        shard_rows: int = SHARD_ROWS,
+        shard_rows: float = SHARD_ROWS,
         size: Size | None = None,
     ) -> None:
         self.table, self.key, self.size = table, key, size or measure(table)
         shard_bytes = limit(table.sparkSession, SHARD_BYTES)
         self.shards = max(1, math.ceil(self.size.bytes / shard_bytes), math.ceil(self.size.rows / shard_rows))
         self.is_broadcast = broadcastable and self.shards == 1
-
-    @once
-    def _broadcast(self) -> Broadcast:
-        return self.table.sparkSession.sparkContext.broadcast(self.table.toArrow())
+        self._broadcast = table.sparkSession.sparkContext.broadcast(table.toArrow()) if self.is_broadcast else None
 
     def _map(self, rows: DataFrame, kernel: Kernel, schema: T.StructType | str) -> DataFrame:
         whole = self._broadcast
         return rows.mapInArrow(lambda batches: kernel(batches, whole.value), schema)
 
-    def compare(self, rows: DataFrame, row_key: str, kernel: Kernel, schema: T.StructType | str) -> DataFrame:
-        """Run ``kernel`` so that each of ``rows`` meets each shard exactly once."""
+    def compare(
+        self, rows: DataFrame, row_key: str, kernel: Kernel, schema: T.StructType | str, min_blocks: int = 1
+    ) -> DataFrame:
+        """Run ``kernel`` so that each of ``rows`` meets each shard exactly once.
+
+        Unless the table is broadcast, the rows are hashed into at least ``min_blocks`` blocks, and a task gets
+        one tile: a block and a shard.
+        """
         if self.is_broadcast:
             return self._map(rows, kernel, schema)
 
         # A block of rows as large as a shard keeps the two sides of the shuffle in balance.
         size, shards = measure(rows), self.shards
         balanced = size.bytes / max(self.size.bytes / shards, 2**20)
-        blocks = math.ceil(min(MAX_TASKS / shards, max(balanced, task_count(rows, size.rows) / shards)))
+        blocks = math.ceil(min(MAX_TASKS / shards, max(min_blocks, balanced, task_count(rows, size.rows) / shards)))
         left = rows.select(
             F.struct("*").alias("row"), bucket(row_key, blocks).alias("block"), every_bucket(shards).alias("shard")
         )

@@ -7,6 +7,7 @@ aggregates the bounds that min-max scaling needs across shards, and finally merg
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -17,13 +18,11 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.numeric import DECIMALS, tie_level
 from reelrank.operators.ordering import top_per_group
-from reelrank.operators.scores import Block, Score, Shard, with_parts
-from reelrank.operators.sparse import block_ranges, nest
+from reelrank.operators.scores import Batch, Block, Bounds, Score, Shard, with_parts
+from reelrank.operators.sparse import nest
 from reelrank.operators.tiles import SideTable, extended_schema
 from reelrank.runtime import materialize, union_all
 
-Bounds = Mapping[Score, tuple[str, str]]
-
 
 def candidate_table(listed: DataFrame, extras: Iterable[DataFrame] = ()) -> DataFrame:
     """The candidates ``listed``, with further vector columns from ``extras`` that have the same key.
@@ -39,20 +38,23 @@ def best_entries(rows: np.ndarray, scores: np.ndarray, k: int, decimals: int) ->
     return order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
 
 
-def _contenders(values: np.ndarray, excluded: tuple[np.ndarray, ...], k: int, slack: np.ndarray) -> np.ndarray:
-    """The few cells that can be among their row's ``k`` best, or within ``slack`` of those.
+def _contenders(values: np.ndarray, k: int, slack: np.ndarray) -> np.ndarray:
+    """The few finite cells that can be among their row's ``k`` best, or within ``slack`` of those, in order.
 
-    Each stretch of a row has a cell as good as its maximum, so the k-th best maximum is a floor for the top k.
+    Each row is read once, for the maxima of small groups of cells. The k-th best maximum is a floor for the
+    top k, so only the groups that reach it are looked into.
     """
-    hidden = values[excluded]
-    values[excluded] = -np.inf
-    floor = np.full(len(values), np.finfo(float).min)
-    if 0 < k < values.shape[1]:
-        maxima = np.maximum.reduceat(values, range(0, values.shape[1], max(1, values.shape[1] // (3 * k))), axis=1)
-        floor = np.maximum(floor, np.partition(maxima, -k, axis=1)[:, -k] - slack)
-    cells = np.flatnonzero(values >= floor[:, None])
-    values[excluded] = hidden
-    return cells
+    count, width = values.shape
+    groups = min(width, math.isqrt(2 * k * width) + 1)
+    maxima = values[:, : width - width % groups].reshape(count, -1, groups).max(axis=1)
+    np.maximum(maxima[:, : width % groups], values[:, width - width % groups :], out=maxima[:, : width % groups])
+    kth = np.partition(maxima, -min(k, groups), axis=1)[:, -min(k, groups)]
+    floor = np.maximum(kth - slack, np.finfo(float).min)
+
+    rows, firsts = np.divmod(np.flatnonzero(maxima >= floor[:, None]), groups)
+    columns = firsts[:, None] + np.arange(0, width, groups)
+    cells = rows[:, None] * width + columns
+    return np.sort(cells[(columns < width) & (values.take(cells, mode="clip") >= floor[rows, None])])
 
 
 @dataclass(frozen=True)
@@ -72,12 +74,10 @@ class _ShardLists:
         no_items = [np.zeros(0, np.int64), np.zeros(0, np.int64), *(np.zeros(0) for _ in names[1:])]
         for batch in batches:
             found = {score: [no_items] for score in self.scores.values()}
-            for start, stop in block_ranges(batch.num_rows if len(shard.ids) else 0, len(shard.ids)):
-                block = Block(batch[start:stop], shard, self.bounds)
+            for block in Batch(batch, shard, self.bounds).blocks():
                 excluded = block.cells("excluded")
                 for score, pieces in found.items():
-                    rows, *fields = self._best(block, score, excluded)
-                    pieces.append([rows + start, *fields])
+                    pieces.append(self._best(block, score, excluded))
             for name, score in self.scores.items():
                 rows, *fields = (np.concatenate(field) for field in zip(*found[score]))
                 items = nest(np.bincount(rows, minlength=batch.num_rows), pa.StructArray.from_arrays(fields, names))
@@ -96,12 +96,14 @@ class _ShardLists:
             low, span = block.scale(score, values)
         else:
             values = block[score]
-        cells = _contenders(values, excluded, self.k, slack=2 * span * 10.0**-score.decimals)
+        hidden, values[excluded] = values[excluded], -np.inf
+        cells = _contenders(values, self.k, slack=2 * span * 10.0**-score.decimals)
+        values[excluded] = hidden
         rows, columns = np.divmod(cells, block.shape[1])
         scaled = (values.take(cells) - low[rows]) / span[rows]
         best = best_entries(rows, scaled, self.k, score.decimals)
         details = [block[detail].take(cells[best]) for detail in self.details.values()]
-        return [rows[best], block.shard.values(self.key)[columns[best]], scaled[best], *details]
+        return [block.start + rows[best], block.shard.values(self.key)[columns[best]], scaled[best], *details]
 
 
 def _shard_bounds(
@@ -109,13 +111,14 @@ def _shard_bounds(
 ) -> Iterator[pa.RecordBatch]:
     shard = Shard(table, key)
     for batch in batches:
-        found = {name: np.empty(batch.num_rows) for names in wanted.values() for name in names}
-        for start, stop in block_ranges(batch.num_rows, len(shard.ids)):
-            block = Block(batch[start:stop], shard, known)
+        # A shard without candidates leaves bounds that any other shard's overrule.
+        starts = {name: start for names in wanted.values() for name, start in zip(names, (np.inf, -np.inf))}
+        found = {name: np.full(batch.num_rows, start) for name, start in starts.items()}
+        for block in Batch(batch, shard, known).blocks():
             for score, (low, high) in wanted.items():
                 raw = score.compute(block)
-                found[low][start:stop] = raw.min(axis=1, initial=np.inf)
-                found[high][start:stop] = raw.max(axis=1, initial=-np.inf)
+                found[low][block.start : block.stop] = raw.min(axis=1)
+                found[high][block.start : block.stop] = raw.max(axis=1)
         yield pa.record_batch({row_key: batch[row_key], **found})
 
 
@@ -124,7 +127,7 @@ def _with_bounds(
 ) -> tuple[DataFrame, Bounds]:
     """Add each scaled score's low and high over all shards. Each pass settles one more level of scaling."""
     columns = {score: (f"low_{n}", f"high_{n}") for n, score in enumerate(with_parts(scores)) if score.is_scaled}
-    known: Bounds = {}
+    rows, known = materialize(rows) if columns else rows, {}
     for level in sorted({score.scalings for score in columns}):
         wanted = {score: names for score, names in columns.items() if score.scalings == level}
         kernel = functools.partial(_shard_bounds, row_key=row_key, key=candidates.key, known=known, wanted=wanted)
@@ -161,8 +164,6 @@ def top_candidates(
     name) and ``items``: structs of the candidate's id, its ``score`` and its ``details``, best first.
     """
     scores, details, bounds = dict(scores), dict(details or {}), {}
-    if not candidates.is_broadcast:
-        rows = materialize(rows)
     if candidates.shards > 1:
         rows, bounds = _with_bounds(rows, row_key, candidates, [*scores.values(), *details.values()])
     kernel = _ShardLists(candidates.key, [row_key, *carry], scores, details, bounds, k)

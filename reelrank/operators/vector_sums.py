@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions.vectors import VECTOR
-from reelrank.operators.sparse import InvertedIndex, SparseRows, block_ranges, to_vectors, unnest
+from reelrank.operators.sparse import InvertedIndex, SparseRows, block_ranges, to_vectors
 from reelrank.operators.tiles import SideTable, extended_schema
 
 
@@ -53,8 +53,7 @@ def with_cosine_sum(lists: DataFrame, key: Sequence[str], movies: SideTable, col
     def kernel(batches: Iterable[pa.RecordBatch], table: pa.Table) -> Iterator[pa.RecordBatch]:
         matrix, _ = _by_movie(table, SparseRows.of(table[column]).unit())
         for batch in batches:
-            rows, ids = unnest(batch["movie_ids"])
-            members = SparseRows(batch.num_rows, rows, np.asarray(ids), np.ones(len(ids)))
+            members = SparseRows.of_keys(batch["movie_ids"])
             members = members.where(matrix.keys.get_indexer(members.keys) >= 0)
             squared_lengths = np.empty(batch.num_rows)
             for start, stop in block_ranges(batch.num_rows, matrix.width):

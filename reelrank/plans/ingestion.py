@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.operators import quality
-from reelrank.runtime import output_folder, union_all
+from reelrank.runtime import materialize, output_folder, union_all
 from reelrank.sources import csv_folders, csv_records, sinks
 from reelrank.sources.csv_records import CsvFormat
 from reelrank.sources.tables import read_table
@@ -51,8 +51,10 @@ def read_capped_prefix(
     formats = (csv_records.RATINGS, csv_records.TAGS)
     caps = {csv_records.RATINGS.file_name: max_ratings, csv_records.TAGS.file_name: max_tags}
     lines = csv_records.leading_lines(_data_lines(spark, data_dir, *formats), caps)
-    accepted = union_all(csv_records.checked_lines(lines, each) for each in formats).where("reason is null")
-    return accepted.select("line_id", "folder", "file_name", "line_number", "user_id", "movie_id")
+    columns = ["line_id", "folder", "file_name", "line_number", "user_id", "movie_id"]
+    checked = union_all(csv_records.checked_lines(lines, each).select(*columns, "reason") for each in formats)
+    # Pushed below the parsing, the filter would parse each line again for every check.
+    return materialize(checked).where("reason is null").drop("reason")
 
 
 def ingest_dataset_folders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

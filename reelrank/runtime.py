@@ -22,9 +22,8 @@ T = TypeVar("T")
 
 # Session settings that bound what one process holds in memory, with their defaults.
 SHARD_BYTES = "spark.reelrank.shardBytes"
-TILE_RATINGS = "spark.reelrank.tileRatings"
 SOLVER_BYTES = "spark.reelrank.solverBytes"
-DEFAULT_LIMITS = {SHARD_BYTES: 256 * 2**20, TILE_RATINGS: 8_000_000, SOLVER_BYTES: 2 * 2**30}
+DEFAULT_LIMITS = {SHARD_BYTES: 256 * 2**20, SOLVER_BYTES: 2 * 2**30}
 
 
 def limit(spark: SparkSession, name: str) -> int:

@@ -94,11 +94,17 @@ def leading_lines(lines: DataFrame, caps: Mapping[str, int | None]) -> DataFrame
     return numbered.where(F.col("line_number") <= cap).drop("stretch")
 
 
-def _field_texts(line: Column) -> Column:
-    """The fields of a line without their quoting; null if the quoting is broken."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    unquoted = F.transform(fields, lambda f: F.replace(F.regexp_replace(f, r'\A"|"\z', ""), F.lit('""'), F.lit('"')))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), unquoted)
+def _fields(line: Column) -> Column:
+    """The fields of a line as written; null if the quoting is broken."""
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
+    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted)
+
+
+def _field_text(place: int) -> str:
+    """SQL for one of the ``fields`` without its quoting; null if it is empty or missing."""
+    field = f"get(fields, {place})"
+    unquoted = f"""replace(substring({field}, 2, length({field}) - 2), '""', '"')"""
+    return f"""nullif(if(startswith({field}, '"'), {unquoted}, {field}), '')"""
 
 
 def _typed(text: Column, kind: str) -> Column:
@@ -111,8 +117,9 @@ def _typed(text: Column, kind: str) -> Column:
 def checked_lines(lines: DataFrame, file_format: CsvFormat) -> DataFrame:
     """The format's ``data_lines`` with their typed fields and the ``reason`` to refuse them, null if none."""
     line = F.col("line_text")
-    split = lines.where(F.col("file_name") == file_format.file_name).withColumn("texts", _field_texts(line))
-    texts = {name: F.expr(f"nullif(get(texts, {place}), '')") for place, name in enumerate(file_format.fields)}
+    split = lines.where(F.col("file_name") == file_format.file_name).withColumn("fields", _fields(line))
+    split = split.selectExpr("*", *[f"{_field_text(place)} as text_{place}" for place in range(len(file_format.fields))])
+    texts = {name: F.col(f"text_{place}") for place, name in enumerate(file_format.fields)}
     typed = split.withColumns({name: _typed(texts[name], kind) for name, kind in file_format.fields.items()})
 
     expected = F.lit(len(texts))
@@ -120,14 +127,14 @@ def checked_lines(lines: DataFrame, file_format: CsvFormat) -> DataFrame:
         expected = F.when(F.col("has_time"), expected).otherwise(expected - 1)
     reason = (
         F.when(line.rlike(LINE_BREAK), LINE_BREAK_REASON)
-        .when(F.col("texts").isNull(), "broken quoting")
-        .when(F.size("texts") > expected, "surplus fields")
+        .when(F.col("fields").isNull(), "broken quoting")
+        .when(F.size("fields") > expected, "surplus fields")
     )
     for name, text in texts.items():
         reason = reason.when(text.isNotNull() & F.col(name).isNull(), f"malformed {name}")
     for name in file_format.required:
         reason = reason.when(F.col(name).isNull(), f"missing {name}")
-    return typed.withColumn("reason", reason).drop("texts", "first_id", "last_id")
+    return typed.select(*lines.drop("first_id", "last_id").columns, *file_format.fields, reason.alias("reason"))
 
 
 def parse_records(lines: DataFrame, file_format: CsvFormat) -> Records:

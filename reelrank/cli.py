@@ -9,11 +9,11 @@ import inspect
 import logging
 import pkgutil
 from collections.abc import Callable, Sequence
-from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from reelrank import plans, streaming
+from reelrank.runtime import session_builder
 from reelrank.sources import sinks
 
 Job = Callable[..., DataFrame]
@@ -33,21 +33,22 @@ def jobs() -> dict[str, Job]:
     return found
 
 
-def _defaults(job: Job) -> dict[str, Any]:
-    parameters = inspect.signature(job).parameters
-    return {name: parameter.default for name, parameter in parameters.items() if name not in _COMMON_PARAMETERS}
+def _options(function: Callable) -> list[inspect.Parameter]:
+    return [each for each in inspect.signature(function).parameters.values() if each.name not in _COMMON_PARAMETERS]
 
 
-def _add_options(parser: argparse.ArgumentParser, defaults: dict[str, Any]) -> None:
-    for name, default in defaults.items():
-        flag = f"--{name.replace('_', '-')}"
-        if dataclasses.is_dataclass(default):
-            _add_options(parser, dataclasses.asdict(default))
-        elif isinstance(default, bool):
-            parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=default)
+def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
+    """A flag for each parameter, or for each field of a parameter that is a dataclass."""
+    for option in _options(function):
+        flag = f"--{option.name.replace('_', '-')}"
+        if dataclasses.is_dataclass(option.default):
+            _add_options(parser, type(option.default))
+            parser.set_defaults(**vars(option.default))
+        elif isinstance(option.default, bool):
+            parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=option.default)
         else:
-            kind = int if default is None else type(default)
-            parser.add_argument(flag, type=kind, default=default, help="default: %(default)s")
+            kind = float if "float" in str(option.annotation) else int
+            parser.add_argument(flag, type=kind, default=option.default, help="default: %(default)s")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -57,8 +58,8 @@ def _parser() -> argparse.ArgumentParser:
         summary = inspect.getdoc(job)
         command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.add_argument("data_dir", help="the folder of the input tables")
-        command.add_argument("--output-dir", help="where the job's files and its result go; without it, show the result")
-        _add_options(command, _defaults(job))
+        command.add_argument("--output-dir", help="where the job's files and result go; without it, show the result")
+        _add_options(command, job)
     return parser
 
 
@@ -66,14 +67,14 @@ def main(command_line: Sequence[str] | None = None) -> None:
     given = vars(_parser().parse_args(command_line))
     job, output_dir = jobs()[given["job"]], given["output_dir"]
     options = {"output_dir": output_dir} if "output_dir" in inspect.signature(job).parameters else {}
-    for name, default in _defaults(job).items():
-        if dataclasses.is_dataclass(default):
-            options[name] = dataclasses.replace(default, **{field: given[field] for field in vars(default)})
+    for option in _options(job):
+        if dataclasses.is_dataclass(option.default):
+            options[option.name] = type(option.default)(**{field: given[field] for field in vars(option.default)})
         else:
-            options[name] = given[name]
+            options[option.name] = given[option.name]
 
     logging.basicConfig(format="%(levelname)s %(message)s")
-    spark = SparkSession.builder.appName(f"reelrank {given['job']}").getOrCreate()
+    spark = session_builder(f"reelrank {given['job']}").getOrCreate()
     result = job(spark, given["data_dir"], **options)
     if output_dir:
         sinks.save_parquet(result, output_dir, given["job"])

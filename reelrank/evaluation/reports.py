@@ -104,7 +104,9 @@ def by_segment(trial: Trial) -> DataFrame:
     )
 
 
-def popularity_bias_of(lists: DataFrame, key: str, popularity: DataFrame) -> DataFrame:
+def popularity_bias_of(
+    lists: DataFrame, key: str, popularity: DataFrame, quantile: float = POPULAR_QUANTILE
+) -> DataFrame:
     """Per ``key``, the mean over its non-empty lists of how popular their movies are, and its coverage.
 
     Each movie weighs one over the length of its list, which gives the mean of means in one aggregation.
@@ -115,7 +117,7 @@ def popularity_bias_of(lists: DataFrame, key: str, popularity: DataFrame) -> Dat
         "avg_rating_count": count,
         "avg_rating_mean": F.zeroifnull("rating_mean"),
         "avg_weighted_rating": F.zeroifnull("weighted_rating"),
-        "popular_item_ratio": (count >= count_quantile(popularity, POPULAR_QUANTILE)).cast("double"),
+        "popular_item_ratio": (count >= count_quantile(popularity, quantile)).cast("double"),
     }
     # Lists are counted per movie and length first: a movie that is on every list enters the join a few times.
     slots = lists.select(key, F.size("movie_ids").alias("length"), F.explode("movie_ids").alias("movie_id"))
@@ -128,10 +130,10 @@ def popularity_bias_of(lists: DataFrame, key: str, popularity: DataFrame) -> Dat
     )
 
 
-def popularity_bias(trial: Trial) -> DataFrame:
+def popularity_bias(trial: Trial, quantile: float = POPULAR_QUANTILE) -> DataFrame:
     """How strongly each model favors popular movies, the most biased first."""
     users = trial.lists.groupBy("model").agg(F.count("*").alias("evaluated_users"))
-    bias = popularity_bias_of(trial.lists, "model", trial.store.popularity)
+    bias = popularity_bias_of(trial.lists, "model", trial.store.popularity, quantile)
     report = trial.models.join(bias, "model", "left").join(users, "model", "left").fillna(0)
     return report.orderBy(F.desc("popular_item_ratio"), F.desc("avg_rating_count"), "model").limit(len(trial.names))
 

@@ -35,9 +35,13 @@ def accuracy(log: DataFrame, later_ratings: DataFrame, k: int = LIST_LENGTH) ->
 
 def diversity(log: DataFrame, store: FeatureStore, k: int = LIST_LENGTH) -> DataFrame:
     """The diversity of each list among its ``known_movies``, those that the catalog has."""
-    known = store.catalog.selectExpr("movie_id", "true as known")
-    lists = _as_lists(logged_ranks(log, k).join(known, "movie_id", "left"), listed="known")
-    measured = metrics.with_diversity(lists, LOGGED_LIST, store.content)
+
+    def known_lists() -> DataFrame:
+        known = store.catalog.selectExpr("movie_id", "true as known")
+        return materialize(_as_lists(logged_ranks(log, k).join(known, "movie_id", "left"), listed="known"))
+
+    lists, content = concurrently(store.spark, [known_lists, lambda: store.content])
+    measured = metrics.with_diversity(lists, LOGGED_LIST, content)
     return measured.select(*LOGGED_LIST, F.size("movie_ids").alias("known_movies"), "diversity")
 
 

@@ -156,7 +156,8 @@ class FeatureStore:
 
     @once
     def _movie_content(self) -> DataFrame:
-        terms, years = concurrently(self.spark, [lambda: self.term_weights, lambda: content.year_features(self.catalog)])
+        steps = [lambda: self.term_weights, lambda: content.year_features(self.catalog)]
+        terms, years = concurrently(self.spark, steps)
         return materialize(content.by_movie(content.genre_features(self.catalog), years, content.text_features(terms)))
 
     @property

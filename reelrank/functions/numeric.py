@@ -23,7 +23,7 @@ def rounded(value: Column | str) -> Column:
 
 
 def tie_level(score: Column, decimals: Column | int = DECIMALS) -> Column:
-    """``score`` rounded in plain floating point, exactly as tasks round it when they rank."""
+    """``score`` rounded in plain floating point, exactly as in the tasks that rank."""
     unit = F.pow(F.lit(10.0), F.lit(decimals))
     return F.floor(score * unit + 0.5) / unit
 

@@ -240,11 +240,16 @@ class Hybrid(_Blendable):
         return np.dot(self.weights, parts).reshape(block.shape)
 
 
-STANDARD_MODELS = {
-    "popularity": Popularity(),
-    "user_cf": UserBased(),
-    "item_cf": ItemBased(),
-    "matrix_factorization": MatrixFactorization(),
-    "content_based": ContentBased(),
-    "hybrid": Hybrid(),
-}
+def standard_models(neighbor_recall: float | None = None) -> dict[str, CatalogModel]:
+    """The six models that experiments compare. A ``neighbor_recall`` makes the user-based one approximate."""
+    return {
+        "popularity": Popularity(),
+        "user_cf": UserBased(recall=neighbor_recall),
+        "item_cf": ItemBased(),
+        "matrix_factorization": MatrixFactorization(),
+        "content_based": ContentBased(),
+        "hybrid": Hybrid(),
+    }
+
+
+STANDARD_MODELS = standard_models()

@@ -117,11 +117,8 @@ def predict_ratings(train: DataFrame, wanted: DataFrame, objective: als.Objectiv
     factors = als.Factors.fit(users, movies, objective)
     user_side = factors.with_user_factors(users).selectExpr("user_id", "user_bias", "factors.weights as user_factors")
     movie_side = factors.movies.table.selectExpr("movie_id", "factors.weights as movie_factors")
-    known = (
-        wanted.join(user_side.hint("merge"), "user_id", "left")
-        .join(movies, "movie_id", "left")
-        .join(movie_side, "movie_id", "left")
-    )
+    movie_side = materialize(movies.join(movie_side, "movie_id"))
+    known = wanted.join(user_side.hint("merge"), "user_id", "left").join(movie_side, "movie_id", "left")
     affinity = vectors.total(F.zip_with("user_factors", "movie_factors", lambda user, movie: user * movie))
     offset = F.zeroifnull(F.col("user_bias") + F.col("movie_bias") + affinity)
     is_cold = F.col("user_bias").isNull() | F.col("movie_bias").isNull()

@@ -33,7 +33,8 @@ def matrix_corner(ratings: DataFrame, side: int = 50) -> DataFrame:
     rows = small_table(ratings.sparkSession, enumerate(users), "row_index int, user_id bigint")
     grid = rows.select("*", F.posexplode(F.lit(movies).cast("array<bigint>")).alias("column_index", "movie_id"))
     filled = matrix_cells(ratings.where(F.col("user_id").isin(users) & F.col("movie_id").isin(movies)))
-    return grid.join(filled, PAIR, "left").selectExpr(*PAIR, "row_index", "column_index", "zeroifnull(rating) as rating")
+    cells = grid.join(filled, PAIR, "left")
+    return cells.selectExpr(*PAIR, "row_index", "column_index", "zeroifnull(rating) as rating")
 
 
 def rating_shares(ratings: DataFrame) -> DataFrame:

@@ -6,31 +6,19 @@ that every two users. Here a task holds a bounded shard of the population, and o
 
 from __future__ import annotations
 
-import functools
-import itertools
-import math
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions import vectors
-from reelrank.functions.numeric import DECIMALS, LEAST_NONZERO
-from reelrank.operators.ordering import fixed_sample, with_position
+from reelrank.functions.numeric import LEAST_NONZERO
 from reelrank.operators.scores import Block, Score
-from reelrank.operators.sparse import SparseRows, nest, spans
 from reelrank.operators.tiles import SideTable
-from reelrank.operators.top_candidates import best_entries, candidate_table, merge_shards, top_candidates
-from reelrank.runtime import concurrently, materialize
+from reelrank.operators.top_candidates import candidate_table, top_candidates
 
 SHARD_ROWS = 2**15
-PROBE_USERS = 400
-# The approximate search starts with this many leaders per neighbor, and as many finalists per leader.
-EFFORT = 4
 
 
 def taste_vectors(histories: DataFrame) -> DataFrame:
@@ -52,7 +40,7 @@ class Cosine(Score):
         return block.shard.index(self.column, unit=True).multiply(block.vectors(self.column).unit())
 
 
-def _positive(lists: DataFrame, key: str) -> DataFrame:
+def positive_items(lists: DataFrame, key: str) -> DataFrame:
     return lists.select(key, F.filter("items", lambda item: item.score >= LEAST_NONZERO).alias("items"))
 
 
@@ -65,103 +53,4 @@ def nearest_neighbors(queries: DataFrame, population: DataFrame, key: str, colum
     others = candidate_table(population.select(F.col(key).alias("neighbor_id"), column))
     candidates = SideTable(others, "neighbor_id", broadcastable=False, shard_rows=SHARD_ROWS)
     rows = queries.select(key, column, F.array(key).alias("excluded"))
-    return _positive(top_candidates(rows, key, candidates, {"cosine": Cosine(column)}, k), key)
-
-
-def _leanings() -> Column:
-    """A key for each entry of ``taste``: its movie, and whether the user rated that above or below their mean."""
-    return F.zip_with("taste.keys", "taste.weights", lambda movie, weight: F.xxhash64(movie, weight > 0))
-
-
-def _standings(tastes: DataFrame) -> DataFrame:
-    """Each user's ``place`` among those with the same ``leaning``, by how much of their taste it makes up."""
-    squares = F.transform("taste.weights", lambda weight: weight * weight)
-    shares = vectors.each_with(squares, vectors.total(squares), lambda part, whole: (part / whole).cast("float"))
-    entries = tastes.select("user_id", F.inline(F.arrays_zip(_leanings(), shares)).alias("leaning", "share"))
-    return materialize(with_position(entries, [F.desc("share"), "user_id"], "place", ["leaning"]))
-
-
-def _nearest_leaders(
-    batches: Iterable[pa.RecordBatch], leaders: pa.Table, k: int, finalists: int
-) -> Iterator[pa.RecordBatch]:
-    """For each user, the leaders who agree with them most on what they lead are compared over the whole vectors."""
-    leaders = leaders.sort_by("neighbor_id")
-    ids, tastes, leads = np.asarray(leaders["neighbor_id"]), *map(SparseRows.of, (leaders["taste"], leaders["leads"]))
-    slots, movies = pd.factorize(pd.Index(tastes.keys))
-    starts, sizes, weights = tastes.offsets(), tastes.sizes(), tastes.unit().weights
-    leads = leads.where(np.argsort(leads.keys, kind="stable"))
-    agreement, dense_taste = np.zeros(len(ids)), np.zeros(len(movies) + 1)
-
-    for batch in batches:
-        own, leanings, found = SparseRows.of(batch["taste"]).unit(), np.asarray(batch["leanings"].flatten()), []
-        first, last = (np.searchsorted(leads.keys, leanings, side) for side in ("left", "right"))
-        own_slots = movies.get_indexer(own.keys)
-        for user, mine in zip(np.asarray(batch["user_id"]), itertools.starmap(slice, itertools.pairwise(own.offsets()))):
-            lengths = last[mine] - first[mine]
-            shared = leads.where(spans(first[mine], lengths))
-            np.add.at(agreement, shared.rows, shared.weights * np.repeat(np.abs(own.weights[mine]), lengths))
-            met = pd.unique(shared.rows)
-            if len(met) > finalists:
-                met = met[np.argpartition(-agreement[met], finalists)[:finalists]]
-            agreement[shared.rows] = 0
-
-            met = np.sort(met[ids[met] != user])
-            theirs = spans(starts[met], sizes[met])
-            dense_taste[own_slots[mine]] = own.weights[mine]
-            cosines = np.add.reduceat(dense_taste[slots[theirs]] * weights[theirs], np.cumsum(sizes[met]) - sizes[met])
-            dense_taste[own_slots[mine]] = 0
-            best = best_entries(np.zeros(len(met), int), cosines, k, DECIMALS)
-            found.append((ids[met[best]], cosines[best]))
-        items = pa.StructArray.from_arrays([np.concatenate(field) for field in zip(*found)], ["neighbor_id", "score"])
-        yield pa.record_batch({"user_id": batch["user_id"], "items": nest([len(each) for each, _ in found], items)})
-
-
-class _Leaders:
-    """The first ``depth`` users of every leaning: a table that the catalog bounds, however many users there are."""
-
-    def __init__(self, population: DataFrame, standings: DataFrame, depth: int) -> None:
-        leads = vectors.collect_vector(F.col("leaning"), F.sqrt("share")).alias("leads")
-        leading = standings.where(F.col("place") <= depth).groupBy("user_id").agg(leads)
-        table = materialize(population.join(leading, "user_id").withColumnRenamed("user_id", "neighbor_id"))
-        self.depth, self._table = depth, SideTable(table, "neighbor_id", broadcastable=False, shard_rows=math.inf)
-
-    def nearest(self, queries: DataFrame, k: int) -> DataFrame:
-        lists = self._table.compare(
-            queries.withColumn("leanings", _leanings()),
-            "user_id",
-            functools.partial(_nearest_leaders, k=k, finalists=EFFORT * self.depth),
-            "user_id bigint, items array<struct<neighbor_id: bigint, score: double>>",
-        )
-        return _positive(lists if self._table.shards == 1 else merge_shards(lists, ["user_id"], k), "user_id")
-
-
-def _share_found(found: DataFrame, exact: DataFrame) -> float:
-    """A neighbor counts if it is as close as the last exact one, so equally close users can replace each other."""
-    wanted = exact.selectExpr("user_id", "size(items) as wanted", f"array_min(items.score) - {LEAST_NONZERO}d as least")
-    share = "try_divide(sum(size(filter(items, item -> item.score >= least))), sum(wanted))"
-    return wanted.join(found, "user_id", "left").selectExpr(f"coalesce({share}, 1d)").first()[0]
-
-
-def approximate_neighbors(queries: DataFrame, population: DataFrame, k: int, recall: float) -> DataFrame:
-    """About the share ``recall`` of the ``nearest_neighbors`` of ``taste`` vectors, without comparing all users.
-
-    A close neighbor nearly always leans the same way on some movie that makes up much of the neighbor's taste.
-    So users are ranked per movie and direction, and each query meets only the leaders of its own rankings.
-    The number of leaders is doubled until a probe of users, whose exact neighbors are known, reaches ``recall``.
-    Every query is answered, and the cosines are the true ones.
-    """
-    if not 0 <= recall <= 1:
-        raise ValueError(f"A recall lies between 0 and 1, unlike {recall}.")
-
-    def solve_probe() -> tuple[DataFrame, DataFrame]:
-        sample = materialize(fixed_sample(queries, "user_id", PROBE_USERS))
-        return sample, materialize(nearest_neighbors(sample, population, "user_id", "taste", k))
-
-    def rank_users() -> tuple[DataFrame, _Leaders]:
-        ranked = _standings(population)
-        return ranked, _Leaders(population, ranked, EFFORT * k)
-
-    (probe, exact), (standings, leaders) = concurrently(queries.sparkSession, [solve_probe, rank_users])
-    while _share_found(leaders.nearest(probe, k), exact) < recall:
-        leaders = _Leaders(population, standings, 2 * leaders.depth)
-    return leaders.nearest(queries, k)
+    return positive_items(top_candidates(rows, key, candidates, {"cosine": Cosine(column)}, k), key)

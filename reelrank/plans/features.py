@@ -9,7 +9,7 @@ from reelrank.feature_store import FeatureStore
 from reelrank.functions import vectors
 from reelrank.functions.numeric import LEAST_NONZERO
 from reelrank.models.catalog_models import ContentBased
-from reelrank.operators import content, similarity
+from reelrank.operators import content, popularity, similarity
 from reelrank.operators.tiles import spread
 from reelrank.plans.preparation import catalog_movies, train_ratings
 from reelrank.runtime import concurrently, materialize
@@ -42,7 +42,8 @@ def content_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each catalog movie's count and mean of train ratings, smoothed rating and popularity score."""
-    return FeatureStore.read(spark, data_dir).popularity
+    totals = popularity.movie_totals(train_ratings(spark, data_dir))
+    return popularity.popularity_figures(totals, catalog_movies(spark, data_dir))
 
 
 def centered_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,14 +11,23 @@ from reelrank.feature_store import FeatureStore
 from reelrank.functions import text
 from reelrank.functions.numeric import tie_level
 from reelrank.models import serving
-from reelrank.models.catalog_models import HYBRID_PARTS, STANDARD_MODELS, CatalogModel, Hybrid
+from reelrank.models.catalog_models import (
+    HYBRID_PARTS,
+    CatalogModel,
+    ContentBased,
+    Hybrid,
+    ItemBased,
+    MatrixFactorization,
+    Popularity,
+    UserBased,
+)
 from reelrank.models.cold_start import ColdStart
 from reelrank.models.recommend import Recommender
 from reelrank.models.shortlist import shortlisted_lists
 from reelrank.operators import ranking
 from reelrank.operators.ranking import LIST_LENGTH, ranked_rows
 from reelrank.plans.preparation import clean_movies, train_ratings
-from reelrank.runtime import concurrently, output_folder
+from reelrank.runtime import concurrently, materialize, output_folder
 from reelrank.sources import sinks
 from reelrank.sources.tables import read_table
 
@@ -26,41 +35,46 @@ _LIST_COLUMNS = ["user_id", "rank", "movie_id", "title", "genres", "score"]
 
 
 def _titled_lists(
-    spark: SparkSession, data_dir: str, model: str, k: int, details: Mapping[str, CatalogModel] | None = None
+    spark: SparkSession, data_dir: str, model: CatalogModel, k: int, details: Mapping[str, CatalogModel] | None = None
 ) -> DataFrame:
     store = FeatureStore.read(spark, data_dir)
-    rows = ranked_rows(Recommender(store, {model: STANDARD_MODELS[model]}).lists(k=k, details=details))
+    rows = ranked_rows(Recommender(store, {"lists": model}).lists(k=k, details=details))
     return ranking.with_titles(rows, store.catalog).select(*_LIST_COLUMNS, *(details or ()))
 
 
 def recommend_popularity(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """For every user, the unseen movies with the best smoothed rating."""
-    return _titled_lists(spark, data_dir, "popularity", k)
+    return _titled_lists(spark, data_dir, Popularity(), k)
 
 
 def recommend_user_cf(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """For every user, the unseen movies that their 30 most similar users rated best."""
-    return _titled_lists(spark, data_dir, "user_cf", k)
+    return _titled_lists(spark, data_dir, UserBased(), k)
+
+
+def approx_user_cf_lists(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, recall: float = 0.95) -> DataFrame:
+    """Nearly the user-based lists, from a neighbor search that does not compare every user with every other."""
+    return _titled_lists(spark, data_dir, UserBased(recall=recall), k)
 
 
 def recommend_item_cf(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """For every user, the unseen movies that are rated like the ones they liked."""
-    return _titled_lists(spark, data_dir, "item_cf", k)
+    return _titled_lists(spark, data_dir, ItemBased(), k)
 
 
 def recommend_matrix_factorization(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """For every user, the unseen movies that a rank-20 reconstruction of the rating matrix scores highest."""
-    return _titled_lists(spark, data_dir, "matrix_factorization", k)
+    return _titled_lists(spark, data_dir, MatrixFactorization(), k)
 
 
 def recommend_content_based(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """For every user, the unseen movies closest to their content profile."""
-    return _titled_lists(spark, data_dir, "content_based", k)
+    return _titled_lists(spark, data_dir, ContentBased(), k)
 
 
 def recommend_hybrid(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """For every user, the best unseen movies by a blend of three scores, which are reported too."""
-    return _titled_lists(spark, data_dir, "hybrid", k, HYBRID_PARTS)
+    return _titled_lists(spark, data_dir, Hybrid(), k, HYBRID_PARTS)
 
 
 def approx_hybrid_lists(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, recall: float = 0.97) -> DataFrame:
@@ -77,7 +91,7 @@ def explain_hybrid_lists(spark: SparkSession, data_dir: str, k: int = LIST_LENGT
 
 def recommended_genre_mix(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
     """How often each genre, as written, occurs in every user's hybrid list."""
-    lists = _titled_lists(spark, data_dir, "hybrid", k)
+    lists = _titled_lists(spark, data_dir, Hybrid(), k)
     genres = lists.select("user_id", F.explode(text.genre_pieces("genres")).alias("genre"))
     return genres.groupBy("user_id", "genre").agg(F.count("*").alias("occurrences"))
 
@@ -93,7 +107,8 @@ def recommend_from_outside_scores(spark: SparkSession, data_dir: str, k: int = L
 
 def user_top_history(spark: SparkSession, data_dir: str, k: int = 12) -> DataFrame:
     """Each user's best-rated train movies, to show beside their recommendations."""
-    best = ranking.with_titles(ranking.best_rated(train_ratings(spark, data_dir), k), clean_movies(spark, data_dir))
+    movies = materialize(clean_movies(spark, data_dir))
+    best = ranking.with_titles(ranking.best_rated(train_ratings(spark, data_dir), k), movies)
     return best.select("user_id", "rank", "movie_id", "rating", "title", "genres")
 
 

@@ -33,7 +33,6 @@ def merge_rating_updates(spark: SparkSession, data_dir: str, output_dir: str | N
     if table.next_version() == 0:
         table.replace(clean_ratings(spark, data_dir), version=0)
     merge_by_day(table, read_table(spark, data_dir, "rating_updates"), f"{folder}/quarantine")
-    table.compact()
     return with_outcome(table.read(), table.read(before=1))
 
 

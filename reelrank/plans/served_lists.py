@@ -1,4 +1,4 @@
-"""Judging the logged lists of other recommenders by what their users went on to rate."""
+"""Evaluating the logged lists of other recommenders by what their users went on to rate."""
 
 from __future__ import annotations
 
@@ -36,7 +36,8 @@ def served_coverage_and_bias(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _compare_recommenders(spark: SparkSession, data_dir: str, test: significance.PairedTest) -> DataFrame:
-    scores = materialize(served_list_metrics(spark, data_dir).selectExpr("recommender as model", "user_id", "ndcg_at_k"))
+    lists = served_list_metrics(spark, data_dir)
+    scores = materialize(lists.selectExpr("recommender as model", "user_id", "ndcg_at_k"))
     results = test(scores, materialize(significance.all_pairs(scores)))
     return results.withColumnsRenamed({"model_a": "recommender_a", "model_b": "recommender_b"})
 

@@ -9,7 +9,9 @@ genre_matches AS (
 ),
 tastes AS (
     SELECT profile_id, feature, total / sqrt(sum(total * total) OVER (PARTITION BY profile_id)) AS value
-    FROM (SELECT profile_id, feature, sum(value) AS total FROM picks JOIN content_features USING (movie_id) GROUP BY ALL)
+    FROM (
+        SELECT profile_id, feature, sum(value) AS total FROM picks JOIN content_features USING (movie_id) GROUP BY ALL
+    )
 ),
 cosines AS (
     SELECT profile_id, movie_id, sum(t.value * m.value) AS cosine

@@ -1,6 +1,8 @@
 -- uses: recommend_hybrid, movie_genres, train_ratings, movie_popularity
 -- A reason for every movie of every hybrid list.
-WITH user_genres AS (SELECT DISTINCT user_id, genre FROM train_ratings JOIN movie_genres USING (movie_id) WHERE rating >= 4),
+WITH user_genres AS (
+    SELECT DISTINCT user_id, genre FROM train_ratings JOIN movie_genres USING (movie_id) WHERE rating >= 4
+),
 shared AS (
     SELECT user_id, movie_id, array_to_string(list(genre ORDER BY place)[1:3], ', ') AS shared
     FROM recommend_hybrid JOIN movie_genres USING (movie_id) JOIN user_genres USING (user_id, genre)

@@ -17,7 +17,8 @@ per_movie AS (
     FROM movie_long_tail
 ),
 pieces AS (
-    SELECT avg(n) AS genres_mean, max(n)::INTEGER AS genres_max FROM (SELECT len(string_split(genres, '|')) AS n FROM movies)
+    SELECT avg(n) AS genres_mean, max(n)::INTEGER AS genres_max
+    FROM (SELECT len(string_split(genres, '|')) AS n FROM movies)
 ),
 tagged AS (SELECT count(movie_id) / nullif(count(DISTINCT movie_id), 0) AS tags_per_movie FROM movie_tags)
 SELECT * FROM overall, per_user, per_movie, pieces, tagged

@@ -5,7 +5,8 @@ WITH counts AS (
     FROM catalog_movies LEFT JOIN train_ratings USING (movie_id) GROUP BY movie_id
 ),
 priors AS (
-    SELECT *, (SELECT avg(rating) FROM train_ratings) AS c, (SELECT greatest(quantile_cont(v, 0.6), 1) FROM counts) AS m,
+    SELECT *, (SELECT avg(rating) FROM train_ratings) AS c,
+           (SELECT greatest(quantile_cont(v, 0.6), 1) FROM counts) AS m,
            min(v) OVER () AS fewest, max(v) OVER () AS most
     FROM counts
 )

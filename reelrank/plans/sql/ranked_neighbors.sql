@@ -9,7 +9,8 @@ pairs AS (
     FROM unit a JOIN unit b ON a.movie_id = b.movie_id AND a.user_id <> b.user_id
     GROUP BY ALL
 )
-SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(similarity, 9) DESC, neighbor_id)::INTEGER AS rank,
+SELECT user_id,
+       row_number() OVER (PARTITION BY user_id ORDER BY round(similarity, 9) DESC, neighbor_id)::INTEGER AS rank,
        neighbor_id, similarity
 FROM pairs WHERE round(similarity, 9) > 0
 QUALIFY rank <= 200

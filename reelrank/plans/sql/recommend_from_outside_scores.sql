@@ -5,7 +5,8 @@ WITH raw_scores AS (
     FROM outside_scores WHERE user_id IS NOT NULL AND movie_id IS NOT NULL GROUP BY ALL
 ),
 scaled AS (
-    SELECT *, coalesce((raw - min(raw) OVER series) / nullif(max(raw) OVER series - min(raw) OVER series, 0), 0) AS score
+    SELECT *,
+           coalesce((raw - min(raw) OVER series) / nullif(max(raw) OVER series - min(raw) OVER series, 0), 0) AS score
     FROM raw_scores WINDOW series AS (PARTITION BY scorer, user_id)
 )
 SELECT scorer, user_id,

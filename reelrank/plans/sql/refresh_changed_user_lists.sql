@@ -11,7 +11,8 @@ raw_scores AS (
     FROM (SELECT * FROM changed, movie_popularity) LEFT JOIN means USING (user_id, movie_id)
 ),
 scaled AS (
-    SELECT *, coalesce((raw - min(raw) OVER series) / nullif(max(raw) OVER series - min(raw) OVER series, 0), 0) AS score
+    SELECT *,
+           coalesce((raw - min(raw) OVER series) / nullif(max(raw) OVER series - min(raw) OVER series, 0), 0) AS score
     FROM raw_scores WINDOW series AS (PARTITION BY user_id)
 )
 SELECT user_id, row_number() OVER (PARTITION BY user_id ORDER BY round(score, 9) DESC, movie_id)::INTEGER AS rank,

@@ -10,5 +10,6 @@ sums AS (
     FROM entries a JOIN entries b USING (recommender, user_id, feature) WHERE a.rank < b.rank GROUP BY ALL
 )
 SELECT recommender, user_id, known_movies,
-       if(known_movies < 2, 0, round(1 - coalesce(cosines, 0) / (known_movies * (known_movies - 1) / 2), 9)) AS diversity
+       if(known_movies < 2, 0, round(1 - coalesce(cosines, 0) / (known_movies * (known_movies - 1) / 2), 9))
+           AS diversity
 FROM sizes LEFT JOIN sums USING (recommender, user_id)

@@ -26,6 +26,17 @@ SOLVER_BYTES = "spark.reelrank.solverBytes"
 DEFAULT_LIMITS = {SHARD_BYTES: 256 * 2**20, SOLVER_BYTES: 2 * 2**30}
 
 
+def session_builder(app_name: str) -> SparkSession.Builder:
+    """A builder with settings that suit jobs of many short stages. Results are the same in any session."""
+    return (
+        SparkSession.builder.appName(app_name)
+        .config("spark.sql.codegen.cache.maxEntries", 2000)
+        .config("spark.sql.codegen.useIdInClassName", False)
+        .config("spark.python.sql.dataFrameDebugging.enabled", False)
+        .config("spark.sql.streaming.noDataMicroBatches.enabled", False)
+    )
+
+
 def limit(spark: SparkSession, name: str) -> int:
     """The session's value of one of the ``DEFAULT_LIMITS``."""
     return int(spark.conf.get(name, str(DEFAULT_LIMITS[name])))
@@ -51,12 +62,20 @@ def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder in shared storage that is removed when the application ends."""
+    """A new folder in shared storage that is removed by ``release_scratch``, or when the application ends."""
     path = f"{shared_root(spark)}/reelrank-scratch/{uuid.uuid4().hex}"
     files.make_temporary_folder(spark, path)
+    remembered(spark, "scratch", list).append(path)
     return path
 
 
+def release_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that were made for this session. Tables that read them become unusable."""
+    made = remembered(spark, "scratch", list)
+    while made:
+        files.remove_temporary_folder(spark, made.pop())
+
+
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into shared storage and read it back.
 

@@ -118,8 +118,8 @@ def checked_lines(lines: DataFrame, file_format: CsvFormat) -> DataFrame:
     """The format's ``data_lines`` with their typed fields and the ``reason`` to refuse them, null if none."""
     line = F.col("line_text")
     split = lines.where(F.col("file_name") == file_format.file_name).withColumn("fields", _fields(line))
-    split = split.selectExpr("*", *[f"{_field_text(place)} as text_{place}" for place in range(len(file_format.fields))])
     texts = {name: F.col(f"text_{place}") for place, name in enumerate(file_format.fields)}
+    split = split.selectExpr("*", *[f"{_field_text(place)} as text_{place}" for place in range(len(texts))])
     typed = split.withColumns({name: _typed(texts[name], kind) for name, kind in file_format.fields.items()})
 
     expected = F.lit(len(texts))

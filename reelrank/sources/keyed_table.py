@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,28 +48,29 @@ class KeyedTable:
         self._precedence = F.col("_version") if precedence is None else precedence
         self._compact_after = compact_after
 
-    def _commits(self, before: int | None = None) -> list[_Commit]:
-        """The finished commits in order; a snapshot follows the changes of its own version."""
+    def _commits(self, before: int | None = None) -> Iterator[_Commit]:
+        """The finished commits, newest first; a snapshot is newer than the changes of its own version."""
         parts = (name.split(".", 2) for name in files.child_names(self.spark, self.path))
-        commits = sorted(_Commit(int(version), kind, label) for version, kind, label in parts)
-        return [
-            commit
-            for commit in commits
-            if (before is None or commit.version < before)
-            and files.is_committed(self.spark, f"{self.path}/{commit.folder}")
-        ]
+        for commit in sorted((_Commit(int(version), kind, label) for version, kind, label in parts), reverse=True):
+            is_wanted = before is None or commit.version < before
+            if is_wanted and files.is_committed(self.spark, f"{self.path}/{commit.folder}"):
+                yield commit
 
     def _live_commits(self, before: int | None = None) -> list[_Commit]:
-        commits = self._commits(before)
-        snapshots = [position for position, commit in enumerate(commits) if commit.kind == _SNAPSHOT]
-        return commits[snapshots[-1] :] if snapshots else commits
+        """The commits back to the last snapshot."""
+        live = []
+        for commit in self._commits(before):
+            live.append(commit)
+            if commit.kind == _SNAPSHOT:
+                break
+        return live
 
     def _write(self, rows: DataFrame, commit: _Commit) -> None:
         stamped = rows.select(*self._schema.names, F.lit(commit.version).cast("bigint").alias("_version"))
         stamped.write.mode("overwrite").parquet(f"{self.path}/{commit.folder}")
 
     def next_version(self) -> int:
-        return max((commit.version + 1 for commit in self._commits()), default=0)
+        return next((commit.version + 1 for commit in self._commits()), 0)
 
     def labels(self) -> set[str]:
         """The labels of all finished upserts: the saved progress of a job that names its steps."""
@@ -104,4 +105,4 @@ class KeyedTable:
         """Fold the changes into a snapshot, which can be read without a shuffle."""
         commits = self._live_commits()
         if len(commits) > 1:
-            self.replace(self.read(), commits[-1].version)
+            self.replace(self.read(), commits[0].version)

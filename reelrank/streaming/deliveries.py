@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from reelrank.runtime import release_scratch
 from reelrank.sources import files
 from reelrank.sources.keyed_table import KeyedTable
 
@@ -18,10 +19,20 @@ StreamJob = Callable[[DataFrame], Sequence[DataStreamWriter]]
 DELIVERIES = 3
 
 
+def batchwise(rows: DataFrame, apply: Callable[[DataFrame, int], None], progress_path: str) -> DataStreamWriter:
+    """Call ``apply`` with each batch and its number. After a stop, the last batch may come a second time."""
+
+    def run(batch: DataFrame, number: int) -> None:
+        apply(batch, number)
+        # Each batch comes with a session of its own, so tables that outlive the batch are not touched.
+        release_scratch(batch.sparkSession)
+
+    return rows.writeStream.foreachBatch(run).option("checkpointLocation", progress_path)
+
+
 def upserting(rows: DataFrame, table: KeyedTable) -> DataStreamWriter:
     """Upsert changed rows under the batch's number, so that a repeated batch replaces its first attempt."""
-    writer = rows.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return writer.option("checkpointLocation", f"{table.path}.progress")
+    return batchwise(rows, table.upsert, f"{table.path}.progress").outputMode("update")
 
 
 def appending(rows: DataFrame, path: str) -> DataStreamWriter:

@@ -15,7 +15,7 @@ from reelrank.operators.splits import RELEVANT_RATING
 from reelrank.runtime import output_folder
 from reelrank.sources.keyed_table import KeyedTable
 from reelrank.sources.tables import RATINGS, read_table
-from reelrank.streaming.deliveries import appending, backfill, upserting
+from reelrank.streaming.deliveries import appending, backfill, batchwise, upserting
 
 # Spark's watermark starts at 1970. Event times are moved on by whole days, so that none can lie before it.
 _EVENT_TIME_SHIFT = 800_000 * DAY
@@ -75,7 +75,7 @@ class MovieStats:
         self._ledger, self._progress = RatingLedger(spark, folder), f"{folder}/progress"
 
     def __call__(self, ratings: DataFrame) -> list[DataStreamWriter]:
-        return [ratings.writeStream.foreachBatch(self._ledger.apply).option("checkpointLocation", self._progress)]
+        return [batchwise(ratings, self._ledger.apply, self._progress)]
 
     def read(self) -> DataFrame:
         totals = self._ledger.totals.read()

@@ -11,7 +11,7 @@ from reelrank.operators.ranking import ranked_rows, with_titles
 from reelrank.runtime import output_folder
 from reelrank.sources.keyed_table import KeyedTable
 from reelrank.sources.tables import read_table
-from reelrank.streaming.deliveries import backfill
+from reelrank.streaming.deliveries import backfill, batchwise
 
 
 class FirstLists:
@@ -26,8 +26,7 @@ class FirstLists:
         self.table.upsert(with_titles(ranked_rows(self._cold_start.lists(profiles)), self._catalog), batch)
 
     def __call__(self, profiles: DataFrame) -> list[DataStreamWriter]:
-        writer = profiles.writeStream.foreachBatch(self._append)
-        return [writer.option("checkpointLocation", f"{self.table.path}.progress")]
+        return [batchwise(profiles, self._append, f"{self.table.path}.progress")]
 
 
 def stream_cold_start(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -18,7 +18,8 @@ import pandas as pd
 from tests.support import SqlResults
 
 MODELS = ["popularity", "user_cf", "item_cf", "matrix_factorization", "content_based", "hybrid"]
-METRICS = ["precision_at_k", "recall_at_k", "ndcg_at_k", "hit_rate_at_k", "map_at_k", "mrr_at_k", "coverage", "diversity"]
+ACCURACY = ["precision_at_k", "recall_at_k", "ndcg_at_k", "hit_rate_at_k", "map_at_k", "mrr_at_k"]
+METRICS = [*ACCURACY, "coverage", "diversity"]
 GRID_METRICS = ["ndcg_at_k", "map_at_k", "precision_at_k", "recall_at_k"]
 DEFAULT_BLEND = (0.45, 0.35, 0.2)
 ABLATIONS = {
@@ -43,7 +44,7 @@ def unit(rows: np.ndarray) -> np.ndarray:
 
 
 def top(scores: np.ndarray, closed: np.ndarray, k: int = 10, decimals: int = 9) -> np.ndarray:
-    # Item-based scores can end in an exact half. SQL rounds that up, where NumPy would round it to even.
+    # Item-based scores can end in an exact half. In SQL that goes up, in NumPy to the even digit.
     order = np.argsort(-np.floor(scores * 10**decimals + 0.5), kind="stable")
     return order[~closed[order]][:k]
 
@@ -186,7 +187,7 @@ class Fit:
             cosines = (unit(self.content[listed]) @ unit(self.content[listed]).T)[np.triu_indices(len(listed), 1)]
             diversity = round(1 - cosines.mean(), 9) if len(cosines) else 0.0
             rows.append([*accuracy(self.catalog.values[listed], relevant), diversity, listed])
-        return pd.DataFrame(rows, list(self.relevant), [*METRICS[:6], "diversity", "listed"])
+        return pd.DataFrame(rows, list(self.relevant), [*ACCURACY, "diversity", "listed"])
 
     def summary(self, users: pd.DataFrame, metrics: Sequence[str] = (*METRICS, "users")) -> list:
         overall = {"coverage": len(set().union(*users.listed)) / self.size, "users": len(users)}

@@ -4,9 +4,9 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from reelrank.feature_store import FeatureStore
+from reelrank.runtime import session_builder
 from tests.brute_force import BruteForce
 from tests.odd_tables import odd_tables
 from tests.support import SqlResults, write_tables
@@ -15,13 +15,12 @@ from tests.support import SqlResults, write_tables
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = (
-        SparkSession.builder.master("local[*]")
-        .appName("reelrank-tests")
+        session_builder("reelrank-tests")
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         # A zone far from UTC, with daylight saving time, shows up any result that depends on the session's zone.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))

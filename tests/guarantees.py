@@ -98,14 +98,22 @@ def _checked_cells(result: pd.DataFrame, truth: BruteForce, open_cells: np.ndarr
     return cells
 
 
-def approx_hybrid_lists(result: pd.DataFrame, truth: BruteForce) -> None:
-    scores, seen = truth.fit.blend()[:-1], truth.fit.seen[:-1]
+def _nearly_the_best(result: pd.DataFrame, truth: BruteForce, scores: np.ndarray) -> None:
+    seen = truth.fit.seen[:-1]
     cells = _checked_cells(result, truth, ~seen)
     last = np.array([row[top(row, closed)].min(initial=1) for row, closed in zip(scores, seen)])
     assert _mostly(scores[cells].round(9) >= last[cells[0]].round(9), 0.9)
     assert _mostly(np.abs(scores[cells] - result.score) <= 0.05, 0.9)
 
 
+def approx_hybrid_lists(result: pd.DataFrame, truth: BruteForce) -> None:
+    _nearly_the_best(result, truth, truth.fit.blend())
+
+
+def approx_user_cf_lists(result: pd.DataFrame, truth: BruteForce) -> None:
+    _nearly_the_best(result.round({"score": 9}), truth, truth.fit.user_based())
+
+
 def _beats_the_most_rated(result: pd.DataFrame, truth: BruteForce) -> None:
     fit, counts = truth.fit, truth.fit.figures.rating_count.to_numpy()
     _checked_cells(result, truth, ~fit.seen[:-1] & (counts > 0))

@@ -35,7 +35,8 @@ def _ratings(draw: random.Random) -> list[tuple]:
         for user in USERS
         for movie in [HOT_MOVIE] * draw.randrange(8) + draw.sample(MOVIES, draw.choice([1, 2, 3, 5, 8, 13, 21]))
     ]
-    unusable = [(None, 101, 4.0, 1), (1, None, 4.0, 1), (1, 101, None, 1), (1, UNRATED_MOVIE, NAN, 1), (2, 101, INFINITY, 1)]
+    unusable = [(None, 101, 4.0, 1), (1, None, 4.0, 1)]
+    unusable += [(1, 101, None, 1), (1, UNRATED_MOVIE, NAN, 1), (2, 101, INFINITY, 1)]
     off_scale = [(3, 110, 0.0, START), (4, 111, -2.0, START), (5, 112, 11.25, START), (6, 200, 0.0, START)]
     odd_times = [(7, 113, 1.0, None), (7, 113, 5.0, START), (8, 114, 4.5, None), (9, 115, 2.0, -5), (9, 116, 4.0, BIG)]
     same_second = [(10, 117, 2.0, START), (10, 117, 4.5, START), (10, 118, 4.5, START)]
@@ -97,7 +98,7 @@ def _movies(draw: random.Random) -> list[tuple]:
         (200, 'Quotes "and", commas \\ too (1987)', None),
         (201, "Glued(1999)", "Drama|Drama|"),
         (202, "Trailing space (2003) ", "drama| Comedy"),
-        (203, "No-break (1931)", "(no genres listed)"),
+        (203, "No-break\u00a0(1931)", "(no genres listed)"),
         (204, "Range (2006-2007)", ""),
         (205, "A", ""),
         (206, "", "Action"),
@@ -115,7 +116,7 @@ def _tags(draw: random.Random) -> list[tuple]:
         (draw.choice(USERS), draw.choice([HOT_MOVIE] * 15 + MOVIES[:30]), " ".join(draw.sample(WORDS, size)), START)
         for size in [1, 2, 3] * 70
     ]
-    texts = ["  DARK\t", "　dark ", "", " ", "a+b [c]", "supercalifragilistic", "\U0001f600", "Ａ", "the of"]
+    texts = ["  DARK\t", "\u3000dark\u00a0", "", " ", "a+b [c]", "supercalifragilistic", "\U0001f600", "Ａ", "the of"]
     odd = [(1, None, "lost", 1), (None, 102, "anonymous", None), (1, 103, None, 1), (1, 205, " ", 1), (1, 999, "x", 1)]
     return [*ordinary, *ordinary[:9], *[(2, 101, text, START) for text in texts], (3, 104, "long word " * 300, 1), *odd]
 
@@ -127,8 +128,8 @@ def _profiles(draw: random.Random) -> list[tuple]:
     ]
     odd = [
         (None, None, None),
-        ([], "  \t", 5),
-        (["Drama", None, "Drama", "DRAMA", "Opera", ""], "NIGHT night　ive", 30),
+        ([], " \u00a0\t", 5),
+        (["Drama", None, "Drama", "DRAMA", "Opera", ""], "NIGHT night\u3000ive", 30),
         (["(no genres listed)"], "a+b [c] .* | (19", 7),
         (["Comedy"], "supercalifragilistic supercalifragilisticX ercalifragilist", 0),
         (["Action"], "e", 31),
@@ -149,13 +150,15 @@ def _served(draw: random.Random) -> list[tuple]:
 
 def _csv_lines() -> list[tuple]:
     # The broken lines here are broken on purpose.
-    ratings = ["1,10,4.0,100", "", "1,10,4.0,100", " 2 ,+11, .5 ,", '"3","012","3.50"', "4,13,5.,-7", "#5,1,1,1", "6;1;1;1"]
-    bad_ratings = ["7,1,good,1", "7,1,1e1,1", "7,1,4,1,1", "7,,4,1", '7,"1,4,1', f"{2**63},1,4,1", "7,1,4,1.5", "7,1\n,4", " "]
-    movies = ['1,"Up, Down (1999)",A|B', '2,"Say ""hi""",', "3,Plain", '4,"",A', '5,Mid"quote,A', '6,"a"b,A', "x,T,A", "7, é ,A,"]
+    ratings = ["1,10,4.0,100", "", "1,10,4.0,100", " 2 ,+11, .5 ,", '"3","012","3.50"', "4,13,5.,-7"]
+    bad_ratings = ["#5,1,1,1", "6;1;1;1", "7,1,good,1", "7,1,1e1,1", "7,1,4,1,1", "7,,4,1", '7,"1,4,1']
+    bad_ratings += [f"{2**63},1,4,1", "7,1,4,1.5", "7,1\n,4", " "]
+    movies = ['1,"Up, Down (1999)",A|B', '2,"Say ""hi""",', "3,Plain", '4,"",A']
+    movies += ['5,Mid"quote,A', '6,"a"b,A', "x,T,A", "7, é ,A,"]
     tags = ["1,2,Funny,3", ',2," ",', '1,2,"a,b"', "1,,x,1", "1,2,,1", "u,2,x,1", "1,2,x,soon", "1,2,x\ry,1"]
     links = ["1,0114709,862", ",,", "2", "3,tt1,4", "4,5,6,7", "movieId,imdbId,tmdbId"]
     whole = {
-        "ratings.csv": ["﻿userId,movieId,rating,timestamp", *ratings, *bad_ratings],
+        "ratings.csv": ["\ufeffuserId,movieId,rating,timestamp", *ratings, *bad_ratings],
         "movies.csv": ["movieId,title,genres", *movies],
         "tags.csv": ["userId,movieId,tag,timestamp", *tags],
         "links.csv": ["movieId,imdbId,tmdbId", *links],
@@ -177,8 +180,9 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     requests = [(user, model, draw.choice(lengths)) for user in askers for model in draw.sample([*MODELS, None], 6)]
     requests += [(None, "hybrid", 5), (1, "Hybrid", 5), (1, "hybrid", 0), (1, "hybrid", 31), (999, None, None)]
     requests = [(number, *row, moment(START)) for number, row in enumerate(requests)]
+    odd_scores = [1.0, None, NAN, -INFINITY]
     scores = [
-        (scorer, user, draw.choice([*MOVIES, 999]), draw.choice([draw.uniform(-9, 9)] * 9 + [1.0, None, NAN, -INFINITY]))
+        (scorer, user, draw.choice([*MOVIES, 999]), draw.choice([draw.uniform(-9, 9)] * 9 + odd_scores))
         for scorer, user in itertools.product(["net", "Net"], [*USERS[:12], 74, 999])
         for _ in range(draw.choice([1, 3, 30]))
     ]

@@ -105,7 +105,9 @@ def test_t_test(spark):
 @pytest.mark.parametrize("test", [significance.signed_rank_test, significance.t_test])
 def test_one_sided_alternatives_follow_the_direction_of_the_difference(spark, test):
     samples = {"better": SAMPLES["exact"], "worse": [-value for value in SAMPLES["exact"]]}
-    both, greater, less = (compared(spark, test, samples, alternative=each) for each in ("two-sided", "greater", "less"))
+    both, greater, less = (
+        compared(spark, test, samples, alternative=each) for each in ("two-sided", "greater", "less")
+    )
     assert greater["better"].p_value == less["worse"].p_value == pytest.approx(both["better"].p_value / 2)
     assert greater["worse"].p_value > 0.95
     with pytest.raises(ValueError, match="alternative"):

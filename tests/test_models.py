@@ -22,7 +22,8 @@ from tests.support import assert_rows, table
 
 
 def movie_lists(lists) -> dict[tuple[str, int], list[int]]:
-    return {(model, user): movies for model, user, movies in lists.select("model", "user_id", "items.movie_id").collect()}
+    rows = lists.select("model", "user_id", "items.movie_id").collect()
+    return {(model, user): movies for model, user, movies in rows}
 
 
 def audience(store: FeatureStore, *users: int | None):
@@ -74,7 +75,8 @@ def test_registered_scorers_are_ranked_and_evaluated_like_the_built_in_models(od
 
 def test_approximate_neighbors_can_feed_the_user_based_model(odd_store, odd_truth):
     fit, lists = odd_truth.fit, Recommender(odd_store, {"user_cf": UserBased(recall=1.0)}).lists()
-    assert movie_lists(lists) == {("user_cf", user): list(fit.catalog[fit.list_of("user_cf", user)]) for user in fit.users}
+    expected = {("user_cf", user): list(fit.catalog[fit.list_of("user_cf", user)]) for user in fit.users}
+    assert movie_lists(lists) == expected
 
 
 def test_a_matrix_with_two_users_is_its_own_approximation(spark):
@@ -97,7 +99,9 @@ def test_quick_looks_take_the_lowest_user_ids(odd_store, odd_truth):
 def test_cold_start_can_leave_out_the_favorites_and_refuses_a_bare_id(spark, odd_store):
     cold_start = ColdStart(odd_store, table(spark, "profile_likes", [(1, 208), (1, 101)]))
     profile = table(spark, "new_profiles", [(1, None, "twin", None, None)])
-    kept, left_out = (cold_start.lists(profile, 100, flag).select("items.movie_id").first()[0] for flag in (False, True))
+    kept, left_out = (
+        cold_start.lists(profile, 100, exclude).select("items.movie_id").first()[0] for exclude in (False, True)
+    )
     assert kept[0] == 209 and {208, 101} <= set(kept)
     assert left_out == [movie for movie in kept if movie not in (208, 101)]
     with pytest.raises(ValueError, match="not just an id"):

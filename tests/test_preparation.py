@@ -54,7 +54,7 @@ def test_the_year_is_split_only_from_the_very_end_of_a_title(spark):
         ("Paper Moon (1995)", 1995, "Paper Moon"),
         ("Glued(1999)", 1999, "Glued(1999)"),
         ("Padded (2001) ", 2001, "Padded (2001) "),
-        ("Wide　\t(1931)", 1931, "Wide"),
+        ("Wide\u3000\t(1931)", 1931, "Wide"),
         ("Twice (1960) (1998)", 1998, "Twice (1960)"),
         ("Series (2006-2007)", None, "Series (2006-2007)"),
     ]

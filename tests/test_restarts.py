@@ -9,7 +9,7 @@ from reelrank.runtime import concurrently
 from reelrank.sources.keyed_table import KeyedTable
 from tests.support import assert_rows
 
-STREAMS = ["stream_latest_ratings", "stream_hourly_volume", "stream_movie_stats", "stream_tag_text", "stream_cold_start"]
+STREAMS = [name for name in jobs() if name.startswith("stream_")]
 REFRESHES = ["merge_rating_updates", "refresh_movie_popularity", "refresh_changed_user_lists"]
 
 

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from reelrank import runtime
 from reelrank.runtime import materialize, small_table
-from reelrank.sources import csv_folders, sinks
+from reelrank.sources import csv_folders, files, sinks
 from reelrank.sources.datasets import read_dataset
 from reelrank.sources.keyed_table import KeyedTable
 from tests.support import assert_rows, session_with, write_export
@@ -18,7 +19,8 @@ KEYED = "key bigint, value string"
 
 
 def test_text_and_numbers_survive_csv(spark, tmp_path):
-    texts = [None, "", " ", " padded\t", 'a "b", c', '"', "\\", '\\"', "one\ntwo", "one\r\ntwo\r", "#x", "null", "é\U0001f3ac"]
+    texts = [None, "", " ", " padded\t", 'a "b", c', '"', "\\", '\\"']
+    texts += ["one\ntwo", "one\r\ntwo\r", "#x", "null", "é\U0001f3ac"]
     rows = [(text, 0.1 + 0.2 * number) for number, text in enumerate(texts)]
     frame = small_table(spark, rows, "text string, number double")
     sinks.save_csv(frame, str(tmp_path), "texts")
@@ -66,9 +68,13 @@ def test_a_write_that_fails_halfway_is_not_seen(spark, tmp_path):
     assert_rows(stored.read(), [(1, "a")])
 
 
-def test_intermediate_tables_go_to_the_shared_folder(spark):
-    shared = Path(spark.conf.get("spark.checkpoint.dir")).as_uri()
-    assert all(name.startswith(shared) for name in materialize(spark.range(3)).inputFiles())
+def test_intermediate_tables_go_to_the_shared_folder_and_only_those_are_ever_removed(spark, tmp_path):
+    own = spark.newSession()
+    kept, released = (Path(urlparse(materialize(each.range(3)).inputFiles()[0]).path) for each in (spark, own))
+    assert kept.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    runtime.release_scratch(own)
+    files.remove_temporary_folder(spark, str(tmp_path))
+    assert kept.exists() and tmp_path.exists() and not released.exists()
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():

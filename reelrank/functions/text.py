@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 NO_GENRES = "(no genres listed)"
 
+# The characters with Unicode's White_Space property.
+WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 _SPACE = r"\p{IsWhite_Space}"
-# Anchored at the start of a run, so that a long run of blanks is scanned once.
-_SPACE_RUN = rf"(?<!{_SPACE}){_SPACE}++"
 
 
 def normalized_tag(tag: Column | str) -> Column:
     """Lower case, without white space at the ends."""
-    return F.regexp_replace(F.lower(tag), rf"\A{_SPACE}++|{_SPACE_RUN}\z", "")
+    return F.btrim(F.lower(tag), F.lit(WHITE_SPACE))
 
 
 def release_year(title: Column | str) -> Column:
@@ -24,7 +24,8 @@ def release_year(title: Column | str) -> Column:
 
 def title_without_year(title: Column | str) -> Column:
     """The title less a final ``(YYYY)`` that white space sets apart."""
-    return F.regexp_replace(title, rf"{_SPACE_RUN}\([0-9]{{4}}\)\z", "")
+    # The match starts only where a run of blanks does, so that a long run is scanned once.
+    return F.regexp_replace(title, rf"(?<!{_SPACE}){_SPACE}++\([0-9]{{4}}\)\z", "")
 
 
 def genre_pieces(genres: Column | str) -> Column:

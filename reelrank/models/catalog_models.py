@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from reelrank.feature_store import FeatureStore
 from reelrank.functions import vectors
 from reelrank.functions.numeric import LEAST_NONZERO
-from reelrank.operators import neighbors, svd
+from reelrank.operators import svd
+from reelrank.operators.approximate_neighbors import approximate_neighbors
+from reelrank.operators.neighbors import nearest_neighbors, taste_vectors
 from reelrank.operators.ranking import ranked_rows
 from reelrank.operators.scores import Block, Score
 from reelrank.operators.sparse import SparseRows, dense_sum, unnest
@@ -101,10 +103,10 @@ class UserBased(CatalogModel):
 
     def nearest(self, audience: DataFrame, histories: DataFrame) -> DataFrame:
         """One row per user of ``audience`` and ``rank``, with a ``neighbor_id`` and its cosine as ``score``."""
-        queries, population = neighbors.taste_vectors(audience), neighbors.taste_vectors(histories)
+        queries, population = taste_vectors(audience), taste_vectors(histories)
         if self.recall is None:
-            return ranked_rows(neighbors.nearest_neighbors(queries, population, "user_id", "taste", self.neighbors))
-        return ranked_rows(neighbors.approximate_neighbors(queries, population, self.neighbors, self.recall))
+            return ranked_rows(nearest_neighbors(queries, population, "user_id", "taste", self.neighbors))
+        return ranked_rows(approximate_neighbors(queries, population, self.neighbors, self.recall))
 
     def _with_votes(self, audience: DataFrame, histories: DataFrame) -> DataFrame:
         votes = (

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from reelrank.functions import vectors
 from reelrank.functions.numeric import LEAST_NONZERO
 from reelrank.operators.scores import Block, Score
+from reelrank.operators.sparse import DENSE_SHARE
 from reelrank.operators.tiles import SideTable
 from reelrank.operators.top_candidates import candidate_table, top_candidates
 
@@ -35,9 +36,11 @@ class Cosine(Score):
     """The cosine between the row's and the candidate's vector in ``column``; 0 for a zero vector."""
 
     column: str
+    dense_share: float = DENSE_SHARE
 
     def compute(self, block: Block) -> np.ndarray:
-        return block.shard.index(self.column, unit=True).multiply(block.vectors(self.column).unit())
+        index = block.shard.index(self.column, unit=True, dense_share=self.dense_share)
+        return index.multiply(block.vectors(self.column).unit())
 
 
 def positive_items(lists: DataFrame, key: str) -> DataFrame:

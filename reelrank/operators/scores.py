@@ -66,7 +66,7 @@ class Shard(_Remembering):
         super().__init__()
         self._table, self._listed = table, table.filter(table["listed"]).sort_by(key)
         self.ids = pd.Index(np.asarray(self._listed[key]))
-        self._columns = self.ids.get_indexer(np.asarray(table[key]))
+        self._columns = self.ids.get_indexer(np.asarray(table[key])).astype(np.int32)
 
     def values(self, column: str) -> np.ndarray:
         return self.cached(column, lambda: np.asarray(self._listed[column]))

@@ -69,6 +69,7 @@ class MovieStats:
     """Count and mean per movie, where a user's new rating takes back their earlier one.
 
     A streaming aggregation cannot take a row back, so each batch is applied to a ledger of stored ratings.
+    A batch writes only its changes but scans that ledger, so this job suits few large batches.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:

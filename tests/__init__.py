@@ -1,0 +1,4 @@
+import os
+
+# The tests share their cores with Spark's tasks, so NumPy must not claim them all.
+os.environ.setdefault("OPENBLAS_NUM_THREADS", "1")

@@ -55,6 +55,10 @@ def session_with(spark: SparkSession, settings: Mapping[str, object]) -> SparkSe
     return session
 
 
+def physical_plan(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def rows_of(result: DataFrame | Iterable[Sequence]) -> list[tuple]:
     """The rows in an order that floating-point noise cannot change."""
     rows = [tuple(row) for row in (result.collect() if isinstance(result, DataFrame) else result)]

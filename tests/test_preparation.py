@@ -69,6 +69,12 @@ def test_tags_are_lowered_by_unicode_rules_and_sorted_by_code_point(spark):
     assert_rows(texts, [(1, "two  words éclair οδος ａ \U0001f600", 5), (2, "", 0)])
 
 
+def test_trimming_and_splitting_agree_on_what_white_space_is(spark):
+    characters = small_table(spark, zip(map(chr, range(1, 0x3100))), "character string")
+    assert_rows(characters.where(text.normalized_tag("character") == ""), zip(text.WHITE_SPACE))
+    assert_rows(characters.where(F.size(text.distinct_words("character")) == 0), zip(text.WHITE_SPACE))
+
+
 def test_only_users_with_three_ratings_and_a_high_one_give_a_test_row(spark):
     rows = [
         *[(1, 10, 4.5, 1), (1, 20, 5.0, 2), (1, 30, 3.0, 3)],

@@ -15,43 +15,48 @@ from reelrank.runtime import materialize
 
 
 def _active_users(ratings: DataFrame, minimum: int) -> DataFrame:
-    if minimum <= 1:
-        return ratings
-    counted = ratings.withColumn("_ratings", F.count("*").over(Window.partitionBy("user_id")))
-    return counted.where(F.col("_ratings") >= minimum).drop("_ratings")
+    """The ratings of the users with enough of them, with how many each user has to ``spare``."""
+    spare = F.count("*").over(Window.partitionBy("user_id")) - minimum
+    return ratings.withColumn("spare", spare).where("spare >= 0")
 
 
-def _active_movie_ids(ratings: DataFrame, minimum: int) -> DataFrame:
-    return materialize(ratings.groupBy("movie_id").count().where(F.col("count") >= minimum).drop("count"))
+def _movie_margins(ratings: DataFrame, minimum: int) -> DataFrame:
+    """How many ratings each movie has to ``spare``; negative if it has too few."""
+    return materialize(ratings.groupBy("movie_id").agg((F.count("*") - minimum).alias("spare")))
 
 
-def _keep(ratings: DataFrame, ids: DataFrame) -> DataFrame:
-    return ratings.join(ids, ids.columns, "left_semi").select(*ratings.columns)
+def _keep(ratings: DataFrame, ids: DataFrame, how: str = "left_semi") -> DataFrame:
+    return ratings.join(ids, ids.columns, how).select(*ratings.columns)
 
 
 def min_activity(ratings: DataFrame, min_user_ratings: int, min_movie_ratings: int) -> DataFrame:
     """Drop users, then movies, with too few ratings. Each filter runs once, so users may end up short."""
-    kept = _active_users(ratings, min_user_ratings)
-    if min_movie_ratings <= 1:
-        return kept
-    kept = materialize(kept)
-    return _keep(kept, _active_movie_ids(kept, min_movie_ratings))
+    if min_user_ratings > 1:
+        ratings = _active_users(ratings, min_user_ratings).drop("spare")
+    if min_movie_ratings > 1:
+        ratings = materialize(ratings)
+        ratings = _keep(ratings, _movie_margins(ratings, min_movie_ratings).where("spare >= 0").select("movie_id"))
+    return ratings
 
 
 def stable_core(ratings: DataFrame, min_user_ratings: int, min_movie_ratings: int) -> DataFrame:
     """The largest subset in which every user and every movie reaches its minimum.
 
-    The surviving movies determine the surviving users, so each pass stores only the movie ids and never
-    rewrites the ratings. Their number can only fall, and the core is reached when it stops falling.
+    After the first cut, a pass follows only the ratings of those who have dropped out, and stores only their
+    ids. A movie takes fewer users with it than its minimum, so the catalog bounds both sets of ids, and the
+    other ratings are never shuffled or rewritten. The core is reached when no further movie drops out.
     """
     ratings = materialize(_active_users(ratings, min_user_ratings))
-    core, movies_before = ratings, None
-    while True:
-        movies = _active_movie_ids(core, min_movie_ratings)
-        movies_now = movies.count()
-        if movies_now == movies_before:
-            return core
-        core, movies_before = _active_users(_keep(ratings, movies), min_user_ratings), movies_now
+    movies = _movie_margins(ratings, min_movie_ratings)
+    lost_movies = movies.where("spare < 0").select("movie_id")
+    lost_before, lost_now = None, lost_movies.count()
+    while lost_now != lost_before:
+        losses = _keep(ratings, lost_movies).groupBy("user_id", "spare").count()
+        lost_users = materialize(losses.where("count > spare").select("user_id"))
+        losses = movies.join(_keep(ratings, lost_users).groupBy("movie_id").count(), "movie_id", "left")
+        lost_movies = materialize(losses.where("zeroifnull(count) > spare").select("movie_id"))
+        lost_before, lost_now = lost_now, lost_movies.count()
+    return _keep(_keep(ratings, lost_movies, "left_anti"), lost_users, "left_anti").drop("spare")
 
 
 def most_active(ratings: DataFrame, max_users: int | None, max_movies: int | None) -> DataFrame:

@@ -63,8 +63,9 @@ def refresh_changed_user_lists(spark: SparkSession, data_dir: str, output_dir: s
         return loaded
 
     def changed_histories() -> DataFrame:
-        delivery = cleaning.latest_ratings(read_table(spark, data_dir, "rating_updates"))
-        changes = materialize(rating_changes(delivery, store.ratings).drop("replaced"))
+        delivery = materialize(cleaning.latest_ratings(read_table(spark, data_dir, "rating_updates")))
+        known = store.ratings.join(delivery, "user_id", "left_semi")
+        changes = materialize(rating_changes(delivery, known).drop("replaced"))
         both = store.ratings.join(changes, "user_id", "left_semi").unionByName(changes)
         return rating_histories(cleaning.latest_ratings(both))
 

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.feature_store import FeatureStore
 from reelrank.functions.vectors import VECTOR
-from reelrank.models.catalog_models import Inputs, ItemBased, MatrixFactorization, or_popular
+from reelrank.models.catalog_models import Inputs, ItemBased, MatrixFactorization, factor_inputs, or_popular
 from reelrank.models.recommend import CatalogRanker
 from reelrank.operators.ranking import LIST_LENGTH
 from reelrank.operators.scores import Block, Score
@@ -60,7 +61,8 @@ class FrozenModels:
 
     def factor_based(self, k: int = LIST_LENGTH) -> Callable[[DataFrame], DataFrame]:
         """Load the movie factors, as a function that projects rating histories onto them and makes their lists."""
-        return self._load(_FoldedIn(), MatrixFactorization.inputs_from(self._read("movie_factors")), k)
+        movies = self._read("movie_factors")
+        return self._load(_FoldedIn(), factor_inputs(F.col("history"), movies, movies), k)
 
     def _save(self, store: FeatureStore, name: str, fit: Callable[[], DataFrame]) -> None:
         concurrently(

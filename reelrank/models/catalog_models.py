@@ -24,7 +24,7 @@ from reelrank.operators.ranking import ranked_rows
 from reelrank.operators.scores import Block, Score
 from reelrank.operators.sparse import SparseRows, dense_sum, unnest
 from reelrank.operators.tiles import SideTable
-from reelrank.operators.vector_sums import with_weighted_sum
+from reelrank.operators.vector_sums import WeightedSum
 
 LIKED_RATING = 3.5
 NEIGHBORS = 30
@@ -38,6 +38,8 @@ class Inputs:
     movies: Sequence[DataFrame] = ()
     # Steps that add columns to any table of ``user_id`` and ``history``.
     user_steps: Sequence[Callable[[DataFrame], DataFrame]] = ()
+    # Sums of movie vectors that then take the place of some of those columns.
+    sums: Sequence[WeightedSum] = ()
     # Tables of ``movie_id`` that a movie must be in to be listed.
     required: Sequence[DataFrame] = ()
 
@@ -67,6 +69,15 @@ def or_popular(block: Block, raw: np.ndarray, is_known: np.ndarray) -> np.ndarra
     return raw
 
 
+def factor_inputs(weights: Column, summed: DataFrame, scored: DataFrame) -> Inputs:
+    """A user's ``factors`` are the ``summed`` movie factors under these ``weights``; they meet the ``scored`` ones."""
+    return Inputs(
+        movies=[scored],
+        user_steps=[lambda users: users.withColumn("factors", weights)],
+        sums=[WeightedSum("factors", SideTable(summed, "movie_id"), "factors")],
+    )
+
+
 class _Blendable(CatalogModel):
     family = "hybrid and its parts"
 
@@ -165,12 +176,8 @@ class MatrixFactorization(CatalogModel):
 
     @classmethod
     def prepare(cls, variants: Sequence[MatrixFactorization], store: FeatureStore) -> Inputs:
-        return cls.inputs_from(store.decomposition(max(variant.components for variant in variants)).movies)
-
-    @staticmethod
-    def inputs_from(movie_factors: DataFrame) -> Inputs:
-        project = functools.partial(svd.with_user_factors, movie_factors=SideTable(movie_factors, "movie_id"))
-        return Inputs(movies=[movie_factors], user_steps=[project])
+        movies = store.decomposition(max(variant.components for variant in variants)).movies
+        return factor_inputs(F.col("history"), movies, movies)
 
     def compute(self, block: Block) -> np.ndarray:
         factors = block.vectors("factors")
@@ -196,18 +203,23 @@ class ContentBased(_Blendable):
         likes_any = F.array_max("history.weights") >= self.liked_from
         return F.when(likes_any, liked).otherwise(F.slice(best_first["entry"], 1, 3))
 
-    def with_profile(self, audience: DataFrame, content: SideTable) -> DataFrame:
-        """Add the profile as ``column``. It is null for a user whose favorite ratings sum to 0, or who has none."""
+    def with_shares(self, audience: DataFrame) -> DataFrame:
+        """Add as ``column`` each favorite's share in the profile; null if there is none, or their ratings sum to 0."""
         ratings, total = F.col("favorites.weight"), vectors.total("favorites.weight")
         shares = vectors.vector(F.col("favorites.key"), vectors.each_with(ratings, total, lambda part, of: part / of))
         chosen = audience.withColumn("favorites", self._favorites())
-        weighed = chosen.select(*audience.columns, F.when(total != 0, shares).alias(self.column))
-        return with_weighted_sum(weighed, "user_id", F.col(self.column), content, "content", self.column)
+        return chosen.select(*audience.columns, F.when(total != 0, shares).alias(self.column))
+
+    def profile(self, store: FeatureStore) -> WeightedSum:
+        return WeightedSum(self.column, store.content, "content")
 
     @classmethod
     def prepare(cls, variants: Sequence[ContentBased], store: FeatureStore) -> Inputs:
-        steps = [functools.partial(variant.with_profile, content=store.content) for variant in variants]
-        return Inputs(movies=[store.content_vectors], user_steps=steps)
+        return Inputs(
+            movies=[store.content_vectors],
+            user_steps=[variant.with_shares for variant in variants],
+            sums=[variant.profile(store) for variant in variants],
+        )
 
     def compute(self, block: Block) -> np.ndarray:
         profiles = block.vectors(self.column)

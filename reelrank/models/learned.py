@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Hashable, Sequence
 from dataclasses import dataclass
 
@@ -12,11 +11,9 @@ from pyspark.sql import functions as F
 
 from reelrank.feature_store import FeatureStore
 from reelrank.functions import vectors
-from reelrank.models.catalog_models import CatalogModel, Inputs, or_popular
+from reelrank.models.catalog_models import CatalogModel, Inputs, factor_inputs, or_popular
 from reelrank.operators import als, svd
 from reelrank.operators.scores import Block
-from reelrank.operators.tiles import SideTable
-from reelrank.operators.vector_sums import with_weighted_sum
 from reelrank.runtime import materialize
 
 FEWEST_STARS, MOST_STARS = 0.5, 5.0
@@ -86,14 +83,7 @@ class GraphFilter(_Embedding):
             embedded.select("movie_id", vectors.scaled("factors", factor).alias("factors"))
             for factor in (F.col("scale"), 1 / F.col("scale"))
         )
-        embed = functools.partial(
-            with_weighted_sum,
-            row_key="user_id",
-            shares=vectors.indicator(F.col("history.keys")),
-            movies=SideTable(sending, "movie_id"),
-            column="factors",
-        )
-        return Inputs(movies=[receiving], user_steps=[embed], required=[nodes])
+        return factor_inputs(vectors.indicator(F.col("history.keys")), sending, receiving) + Inputs(required=[nodes])
 
 
 def predict_ratings(train: DataFrame, wanted: DataFrame, objective: als.Objective = RATING_OBJECTIVE) -> DataFrame:

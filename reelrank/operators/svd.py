@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.sparse import SparseRows, to_dense_vectors
 from reelrank.operators.tiles import SideTable, task_count
-from reelrank.operators.vector_sums import with_weighted_sum
+from reelrank.operators.vector_sums import WeightedSum
 from reelrank.runtime import SHARD_BYTES, SOLVER_BYTES, concurrently, limit, materialize
 
 COMPONENTS = 20
@@ -162,15 +162,14 @@ def truncated_svd(
     return Decomposition(materialize(spark.createDataFrame(table)), np.sqrt(values).tolist(), is_truncated)
 
 
-def with_user_factors(histories: DataFrame, movie_factors: SideTable) -> DataFrame:
-    """Add each user's ``factors``: their ratings times the movie factors. Works for users the fit never saw."""
-    return with_weighted_sum(histories, "user_id", F.col("history"), movie_factors, "factors")
-
-
 def factor_rows(decomposition: Decomposition, histories: DataFrame) -> DataFrame:
-    """One row per side ('user' or 'movie'), entity and component of a truncated decomposition."""
+    """One row per side ('user' or 'movie'), entity and component of a truncated decomposition.
+
+    A user's factors are their ratings times the movie factors.
+    """
     singular_values = decomposition.singular_values if decomposition.is_truncated else []
-    users = with_user_factors(histories, SideTable(decomposition.movies, "movie_id"))
+    projection = WeightedSum("factors", SideTable(decomposition.movies, "movie_id"), "factors")
+    users = projection.apply(histories.withColumnRenamed("history", "factors"), "user_id")
     entities = users.selectExpr("'user' as side", "user_id as entity_id", "factors").unionByName(
         decomposition.movies.selectExpr("'movie' as side", "movie_id as entity_id", "factors")
     )

@@ -112,6 +112,11 @@ class SideTable:
         whole = self._broadcast
         return rows.mapInArrow(lambda batches: kernel(batches, whole.value), schema)
 
+    def fused(self, look_up: Kernel, kernel: Kernel) -> Kernel:
+        """A ``kernel`` of another table, whose rows first pass a ``look_up`` in this broadcast one."""
+        whole = self._broadcast
+        return lambda batches, table: kernel(look_up(batches, whole.value), table)
+
     def compare(
         self, rows: DataFrame, row_key: str, kernel: Kernel, schema: T.StructType | str, min_blocks: int = 1
     ) -> DataFrame:

@@ -20,7 +20,8 @@ from reelrank.functions.numeric import DECIMALS, tie_level
 from reelrank.operators.ordering import top_per_group
 from reelrank.operators.scores import Batch, Block, Bounds, Score, Shard, with_parts
 from reelrank.operators.sparse import nest
-from reelrank.operators.tiles import SideTable, extended_schema
+from reelrank.operators.tiles import Kernel, SideTable, extended_schema
+from reelrank.operators.vector_sums import WeightedSum
 from reelrank.runtime import materialize, union_all
 
 
@@ -122,8 +123,14 @@ def _shard_bounds(
         yield pa.record_batch({row_key: batch[row_key], **found})
 
 
+def _after(sums: Iterable[WeightedSum], kernel: Kernel) -> Kernel:
+    for each in sums:
+        kernel = each.movies.fused(each.kernel, kernel)
+    return kernel
+
+
 def _with_bounds(
-    rows: DataFrame, row_key: str, candidates: SideTable, scores: Iterable[Score]
+    rows: DataFrame, row_key: str, candidates: SideTable, scores: Iterable[Score], sums: Sequence[WeightedSum]
 ) -> tuple[DataFrame, Bounds]:
     """Add each scaled score's low and high over all shards. Each pass settles one more level of scaling."""
     columns = {score: (f"low_{n}", f"high_{n}") for n, score in enumerate(with_parts(scores)) if score.is_scaled}
@@ -133,7 +140,7 @@ def _with_bounds(
         kernel = functools.partial(_shard_bounds, row_key=row_key, key=candidates.key, known=known, wanted=wanted)
         schema = ", ".join([f"{row_key} bigint", *(f"{low} double, {high} double" for low, high in wanted.values())])
         extremes = [of(name).alias(name) for names in wanted.values() for of, name in zip((F.min, F.max), names)]
-        overall = candidates.compare(rows, row_key, kernel, schema).groupBy(row_key).agg(*extremes)
+        overall = candidates.compare(rows, row_key, _after(sums, kernel), schema).groupBy(row_key).agg(*extremes)
         rows, known = materialize(rows.join(overall.hint("merge"), row_key)), {**known, **wanted}
     return rows, known
 
@@ -156,20 +163,29 @@ def top_candidates(
     k: int,
     details: Mapping[str, Score] | None = None,
     carry: Sequence[str] = (),
+    sums: Sequence[WeightedSum] = (),
 ) -> DataFrame:
     """For each row and each of the named ``scores``, the best ``k`` of a ``candidate_table``.
 
     ``rows`` holds a unique ``row_key``, the candidate ids that are ``excluded`` for the row, and the columns
     that the scores read. The result holds ``row_key``, the columns to ``carry`` along, ``model`` (the score's
     name) and ``items``: structs of the candidate's id, its ``score`` and its ``details``, best first.
+
+    ``sums`` are applied to the rows before they are scored. They make rows many times larger, so that is put
+    off until the scoring task wherever their movies are broadcast.
     """
+    late_sums = [each for each in sums if each.movies.is_broadcast]
+    for each in sums:
+        if each not in late_sums:
+            rows = each.apply(rows, row_key)
+
     scores, details, bounds = dict(scores), dict(details or {}), {}
     if candidates.shards > 1:
-        rows, bounds = _with_bounds(rows, row_key, candidates, [*scores.values(), *details.values()])
+        rows, bounds = _with_bounds(rows, row_key, candidates, [*scores.values(), *details.values()], late_sums)
     kernel = _ShardLists(candidates.key, [row_key, *carry], scores, details, bounds, k)
     item = ", ".join([f"{candidates.key}: bigint", *(f"{name}: double" for name in ("score", *details))])
     schema = extended_schema(rows.select(*kernel.kept), "model string", f"items array<struct<{item}>>")
-    lists = candidates.compare(rows, row_key, kernel, schema)
+    lists = candidates.compare(rows, row_key, _after(late_sums, kernel), schema)
     if candidates.shards == 1:
         return lists
     decimals = F.map_from_arrays(F.lit(list(scores)), F.lit([score.decimals for score in scores.values()]))

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.vectors import VECTOR
 from reelrank.operators.sparse import InvertedIndex, SparseRows, block_ranges, to_vectors
-from reelrank.operators.tiles import SideTable, extended_schema
+from reelrank.operators.tiles import Kernel, SideTable, extended_schema
 
 
 def _by_movie(movies: pa.Table, movie_vectors: SparseRows) -> tuple[InvertedIndex, np.ndarray]:
@@ -21,26 +21,30 @@ def _by_movie(movies: pa.Table, movie_vectors: SparseRows) -> tuple[InvertedInde
     return InvertedIndex(len(keys), movie_ids, columns, movie_vectors.weights), keys
 
 
-def with_weighted_sum(
-    rows: DataFrame, row_key: str, shares: Column, movies: SideTable, column: str, name: str | None = None
-) -> DataFrame:
-    """Add the sum of the movie vectors in ``column``, each times its weight in the row's vector ``shares``.
+def _sum_vectors(
+    batches: Iterable[pa.RecordBatch], movies: pa.Table, column: str, name: str
+) -> Iterator[pa.RecordBatch]:
+    matrix, keys = _by_movie(movies, SparseRows.of(movies[column]))
+    for batch in batches:
+        for start, stop in block_ranges(batch.num_rows, matrix.width):
+            part = batch[start:stop]
+            sums = matrix.multiply(SparseRows.of(part[name]))
+            summed = to_vectors(sums, keys, sums != 0, is_null=part[name].is_null())
+            yield part.set_column(part.column_names.index(name), name, summed)
 
-    The sum is called ``name``, by default like ``column``. It is null where ``shares`` is.
+
+class WeightedSum:
+    """Replaces a row's vector ``name``, which weighs movies, by the weighted sum of those movies' ``column``.
+
+    A null vector stays null.
     """
-    name = name or column
 
-    def kernel(batches: Iterable[pa.RecordBatch], table: pa.Table) -> Iterator[pa.RecordBatch]:
-        matrix, keys = _by_movie(table, SparseRows.of(table[column]))
-        for batch in batches:
-            for start, stop in block_ranges(batch.num_rows, matrix.width):
-                part = batch[start:stop]
-                sums = matrix.multiply(SparseRows.of(part[name]))
-                summed = to_vectors(sums, keys, sums != 0, is_null=part[name].is_null())
-                yield part.drop_columns(name).append_column(name, summed)
+    def __init__(self, name: str, movies: SideTable, column: str) -> None:
+        self.name, self.movies = name, movies
+        self.kernel: Kernel = functools.partial(_sum_vectors, column=column, name=name)
 
-    schema = extended_schema(rows.drop(name), f"{name} {VECTOR}")
-    return movies.look_up(rows.withColumn(name, shares), [row_key], F.col(f"{name}.keys"), kernel, schema)
+    def apply(self, rows: DataFrame, row_key: str) -> DataFrame:
+        return self.movies.look_up(rows, [row_key], F.col(f"{self.name}.keys"), self.kernel, rows.schema.toNullable())
 
 
 def with_cosine_sum(lists: DataFrame, key: Sequence[str], movies: SideTable, column: str) -> DataFrame:

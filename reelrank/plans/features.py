@@ -60,8 +60,9 @@ def user_content_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         names = store.content_features.select("feature").distinct()
         return materialize(names.withColumn("key", vectors.name_key("feature")))
 
-    steps = [lambda: spread(store.histories, "user_id"), lambda: store.content, feature_names]
-    users, movies, names = concurrently(spark, steps)
-    values = model.with_profile(users, movies).select("user_id", F.inline(vectors.entries(model.column)))
+    steps = [lambda: spread(store.histories, "user_id"), lambda: model.profile(store), feature_names]
+    users, profile, names = concurrently(spark, steps)
+    profiles = profile.apply(model.with_shares(users), "user_id")
+    values = profiles.select("user_id", F.inline(vectors.entries(model.column)))
     nonzero = values.where(F.abs("weight") >= LEAST_NONZERO)
     return nonzero.join(names, "key", "left").selectExpr("user_id", "feature", "weight as value")

@@ -31,7 +31,7 @@ def audience_of(store: FeatureStore, users: DataFrame) -> DataFrame:
 
 
 def _excluded(exclude_seen: bool) -> Column:
-    return F.when(F.lit(exclude_seen), F.col("history.keys"))
+    return F.coalesce(F.when(F.lit(exclude_seen), F.col("history.keys")), F.array())
 
 
 class CatalogRanker:

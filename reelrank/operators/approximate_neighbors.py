@@ -8,14 +8,13 @@ leaders that takes is not guessed, but measured on a probe of users whose exact
 from __future__ import annotations
 
 import functools
-import math
 from collections.abc import Iterable, Iterator
 from dataclasses import replace
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions import vectors
@@ -28,41 +27,52 @@ from reelrank.operators.top_candidates import best_entries, merge_shards
 from reelrank.runtime import concurrently, materialize
 
 PROBE_USERS = 400
-# The search starts with this many leaders per neighbor, and compares this many finalists per leader.
-EFFORT = 4
+# The search starts with this many leaders per ranking for each neighbor that is wanted.
+LEADERS_PER_NEIGHBOR = 4
+# So many users share these most rated movies without leading them that they are looked up for every leader.
+COMMON_MOVIES = 64
 
 
-def _leanings() -> Column:
-    """A key for each entry of ``taste``: its movie, and whether the user rated that above or below their mean."""
-    return F.zip_with("taste.keys", "taste.weights", lambda movie, weight: F.xxhash64(movie, weight > 0))
+def _standings(tastes: DataFrame) -> DataFrame:
+    """Each user's ``place`` among those who lean the same way on a movie, by its ``weight`` in their unit taste."""
+    length = F.sqrt(vectors.total(F.transform("taste.weights", lambda weight: weight * weight)))
+    weights = vectors.each_with("taste.weights", length, lambda weight, of: (weight / of).cast("float"))
+    entries = tastes.select("user_id", F.inline_outer(F.arrays_zip("taste.keys", weights)).alias("movie_id", "weight"))
+    leanings = entries.withColumn("is_above", F.col("weight") > 0)
+    return materialize(with_position(leanings, [F.abs("weight").desc(), "user_id"], "place", ["movie_id", "is_above"]))
 
 
-def _standings(tastes: DataFrame) -> DataFrame:
-    """Each user's ``place`` among those with the same ``leaning``, by how much of their taste it makes up."""
-    squares = F.transform("taste.weights", lambda weight: weight * weight)
-    shares = vectors.each_with(squares, vectors.total(squares), lambda part, whole: (part / whole).cast("float"))
-    entries = tastes.select("user_id", F.inline(F.arrays_zip(_leanings(), shares)).alias("leaning", "share"))
-    return materialize(with_position(entries, [F.desc("share"), "user_id"], "place", ["leaning"]))
+def _leanings(located: SparseRows) -> np.ndarray:
+    """One number for each entry's movie and direction."""
+    return 2 * located.keys + (located.weights > 0)
 
 
 class _LeaderShard:
-    """The leaders that a task holds, in id order, looked up by the leanings that they lead."""
+    """The leaders that a task holds, in id order, looked up by the rankings that they lead."""
 
     def __init__(self, leaders: pa.Table) -> None:
         leaders = leaders.sort_by("neighbor_id")
-        tastes, leads = SparseRows.of(leaders["taste"]).unit(), SparseRows.of(leaders["leads"])
-        self.ids, self.movies = np.asarray(leaders["neighbor_id"]), pd.Index(tastes.keys).unique()
+        tastes = SparseRows.of(leaders["taste"]).unit()
+        self.ids, self.movies = np.asarray(leaders["neighbor_id"]), pd.Series(tastes.keys).value_counts().index
         self._tastes, self._starts, self._sizes = tastes.located(self.movies), tastes.offsets(), tastes.sizes()
-        self._leads = leads.where(np.argsort(leads.keys, kind="stable"))
-
-    def finalists(self, leanings: SparseRows, count: int) -> np.ndarray:
-        """The ``count`` leaders who agree most with one user, going only by what they lead."""
-        first, last = (np.searchsorted(self._leads.keys, leanings.keys, side) for side in ("left", "right"))
+        common = self._tastes.where(self._tastes.keys < COMMON_MOVIES)
+        # At one byte each, a leader's common movies cost a single read from memory.
+        self._common = np.zeros((len(self.ids), COMMON_MOVIES), np.int8)
+        self._common[common.rows, common.keys] = np.rint(127 * common.weights)
+        leads = SparseRows.of(leaders["leads"]).located(self.movies)
+        self._leads = replace(leads, keys=_leanings(leads)).where(np.argsort(_leanings(leads), kind="stable"))
+
+    def finalists(self, taste: SparseRows, count: int) -> np.ndarray:
+        """Of the leaders that one user meets, the ``count`` who agree most on what they lead and on common movies."""
+        first, last = (np.searchsorted(self._leads.keys, _leanings(taste), side) for side in ("left", "right"))
         shared = spans(first, last - first)
         leader, met = pd.factorize(self._leads.rows[shared])
         if len(met) > count:
-            products = self._leads.weights[shared] * np.repeat(np.abs(leanings.weights), last - first)
-            met = met[np.argpartition(-np.bincount(leader, products), count)[:count]]
+            is_common = taste.keys < COMMON_MOVIES
+            products = self._leads.weights[shared] * np.repeat(taste.weights * ~is_common, last - first)
+            theirs = self._common.take(met, axis=0)[:, taste.keys[is_common]] / 127
+            agreement = np.bincount(leader, products) + theirs @ taste.weights[is_common]
+            met = met[np.argpartition(-agreement, count)[:count]]
         return np.sort(met)
 
     def cosines(self, taste: SparseRows, leaders: np.ndarray) -> np.ndarray:
@@ -78,12 +88,12 @@ def _nearest_leaders(
 ) -> Iterator[pa.RecordBatch]:
     shard = _LeaderShard(leaders)
     for batch in batches:
-        tastes, found = SparseRows.of(batch["taste"]).unit(), []
-        leanings, tastes = replace(tastes, keys=np.asarray(batch["leanings"].flatten())), tastes.located(shard.movies)
+        tastes, found = SparseRows.of(batch["taste"]).unit().located(shard.movies), []
         for row, user in enumerate(np.asarray(batch["user_id"])):
-            others = shard.finalists(leanings.between(row, row + 1), finalists)
+            taste = tastes.between(row, row + 1)
+            others = shard.finalists(taste, finalists)
             others = others[shard.ids[others] != user]
-            cosines = shard.cosines(tastes.between(row, row + 1), others)
+            cosines = shard.cosines(taste, others)
             best = best_entries(np.zeros_like(others), cosines, k, DECIMALS)
             found.append((shard.ids[others[best]], cosines[best]))
         items = pa.StructArray.from_arrays([np.concatenate(field) for field in zip(*found)], ["neighbor_id", "score"])
@@ -91,19 +101,19 @@ def _nearest_leaders(
 
 
 class _Leaders:
-    """The first ``depth`` users of every leaning: a table that the catalog bounds, however many users there are."""
+    """The first ``depth`` users of every ranking: a table that the catalog bounds, however many users there are."""
 
     def __init__(self, population: DataFrame, standings: DataFrame, depth: int) -> None:
-        leads = vectors.collect_vector(F.col("leaning"), F.sqrt("share")).alias("leads")
+        leads = vectors.collect_vector(F.col("movie_id"), F.col("weight").cast("double")).alias("leads")
         leading = standings.where(F.col("place") <= depth).groupBy("user_id").agg(leads)
         table = materialize(population.join(leading, "user_id").withColumnRenamed("user_id", "neighbor_id"))
-        self.depth, self._table = depth, SideTable(table, "neighbor_id", broadcastable=False, shard_rows=math.inf)
+        self.depth, self._table = depth, SideTable(table, "neighbor_id", broadcastable=False)
 
     def nearest(self, queries: DataFrame, k: int) -> DataFrame:
         lists = self._table.compare(
-            queries.withColumn("leanings", _leanings()),
+            queries,
             "user_id",
-            functools.partial(_nearest_leaders, k=k, finalists=EFFORT * self.depth),
+            functools.partial(_nearest_leaders, k=k, finalists=1 + self.depth // 2),
             "user_id bigint, items array<struct<neighbor_id: bigint, score: double>>",
         )
         return positive_items(lists if self._table.shards == 1 else merge_shards(lists, ["user_id"], k), "user_id")
@@ -131,7 +141,7 @@ def approximate_neighbors(queries: DataFrame, population: DataFrame, k: int, rec
 
     def rank_users() -> tuple[DataFrame, _Leaders]:
         ranked = _standings(population)
-        return ranked, _Leaders(population, ranked, EFFORT * k)
+        return ranked, _Leaders(population, ranked, LEADERS_PER_NEIGHBOR * k)
 
     (probe, exact), (standings, leaders) = concurrently(queries.sparkSession, [solve_probe, rank_users])
     while _share_found(leaders.nearest(probe, k), exact) < recall:

@@ -47,7 +47,6 @@ def with_common_list(users: DataFrame, excluded: Column, scores: DataFrame, k: i
     With n movies excluded, those are among the first n + k. So the users are never shuffled: they all read one
     head of the ranking, which is only ``k`` longer than the longest array that one of their rows holds already.
     """
-    excluded = F.coalesce(excluded, F.array())
     longest = users.agg(F.zeroifnull(F.max(F.size(excluded)))).first()[0]
     place = F.struct(-tie_level(F.col("score")), "movie_id", "score")
     ranked = scores.orderBy(place).limit(longest + k).agg(F.sort_array(F.collect_list(place)).alias("head"))

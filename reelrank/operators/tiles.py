@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelrank.runtime import SHARD_BYTES, limit, materialize, union_all
+from reelrank.runtime import SHARD_BYTES, limit, materialize
 
 # From batches of rows and a part of the side table to batches of results.
 Kernel = Callable[[Iterable[pa.RecordBatch], pa.Table], Iterator[pa.RecordBatch]]
@@ -68,14 +68,22 @@ def every_bucket(buckets: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(buckets - 1)))
 
 
+def _blank(kind: T.DataType) -> Column:
+    """A filler of that type. Spark takes quadratic time to turn a run of null arrays into Arrow, so none is null."""
+    if isinstance(kind, T.StructType):
+        return F.struct(*[_blank(field.dataType).alias(field.name) for field in kind])
+    return (F.array() if isinstance(kind, T.ArrayType) else F.lit(None)).cast(kind)
+
+
 def _run_tile(batches: Iterator[pa.RecordBatch], kernel: Kernel) -> Iterator[pa.RecordBatch]:
     """A tile arrives as the ``member`` rows of its shard, followed by any number of the large table's rows."""
     members = []
     for batch in batches:
-        members.append(pa.RecordBatch.from_struct_array(batch["member"].drop_null()))
-        if batch["member"].null_count:
-            rest = itertools.chain([batch], batches)
-            rows = (pa.RecordBatch.from_struct_array(each["row"].drop_null()) for each in rest)
+        count = batch["is_row"].false_count
+        members.append(pa.RecordBatch.from_struct_array(batch["member"][:count]))
+        if count < batch.num_rows:
+            rest = itertools.chain([batch[count:]], batches)
+            rows = (pa.RecordBatch.from_struct_array(each["row"]) for each in rest)
             yield from kernel(rows, pa.Table.from_batches(members))
 
 
@@ -132,14 +140,12 @@ class SideTable:
         size, shards = measure(rows), self.shards
         balanced = size.bytes / max(self.size.bytes / shards, 2**20)
         blocks = math.ceil(min(MAX_TASKS / shards, max(min_blocks, balanced, task_count(rows, size.rows) / shards)))
-        left = rows.select(
-            F.struct("*").alias("row"), bucket(row_key, blocks).alias("block"), every_bucket(shards).alias("shard")
-        )
-        right = self.table.select(
-            F.struct("*").alias("member"), every_bucket(blocks).alias("block"), bucket(self.key, shards).alias("shard")
-        )
-        tiles = union_all([left, right]).repartitionById(blocks * shards, F.col("block") * shards + F.col("shard"))
-        ordered = tiles.select("member", "row").sortWithinPartitions(F.col("member").isNull())
+        no_row, no_member = _blank(rows.schema), _blank(self.table.schema)
+        left = rows.select(F.lit(True), F.struct("*"), no_member, bucket(row_key, blocks), every_bucket(shards))
+        right = self.table.select(F.lit(False), no_row, F.struct("*"), every_bucket(blocks), bucket(self.key, shards))
+        both = left.union(right).toDF("is_row", "row", "member", "block", "shard")
+        tiles = both.repartitionById(blocks * shards, F.col("block") * shards + F.col("shard"))
+        ordered = tiles.drop("block", "shard").sortWithinPartitions("is_row")
         return ordered.mapInArrow(lambda batches: _run_tile(iter(batches), kernel), schema)
 
     def look_up(

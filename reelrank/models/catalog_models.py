@@ -97,7 +97,7 @@ class UserBased(CatalogModel):
     """What the most similar users rated, weighted by similarity. An unrated movie counts as 0.
 
     The exact search compares every user with every other. With a ``recall``, it is enough to find about that
-    share of the neighbors, and each user is compared with a number of others that hardly grows.
+    share of the neighbors, and each user is compared with a number of others that grows only slowly.
     """
 
     neighbors: int = NEIGHBORS

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from reelrank.functions import vectors
 from reelrank.operators import cleaning, content, popularity, scope, similarity, splits, svd
 from reelrank.operators.tiles import SideTable
+from reelrank.operators.top_candidates import candidate_table
 from reelrank.runtime import concurrently, materialize, once, remembered
 from reelrank.sources.datasets import Dataset, read_dataset
 
@@ -141,6 +142,11 @@ class FeatureStore:
     def prior(self) -> DataFrame:
         return popularity.scaled_weighted_rating(self.popularity)
 
+    @once
+    def candidates(self) -> SideTable:
+        """The catalog with its ``prior``, as the table that all models rank."""
+        return SideTable(candidate_table(self.prior), "movie_id")
+
     @once
     def term_occurrences(self) -> DataFrame:
         return materialize(content.term_occurrences(self.catalog, self.tags, self.dataset.stop_words))

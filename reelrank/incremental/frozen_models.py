@@ -15,11 +15,13 @@ from reelrank.models.catalog_models import Inputs, ItemBased, MatrixFactorizatio
 from reelrank.models.recommend import CatalogRanker
 from reelrank.operators.ranking import LIST_LENGTH
 from reelrank.operators.scores import Block, Score
+from reelrank.operators.tiles import SideTable
+from reelrank.operators.top_candidates import candidate_table
 from reelrank.runtime import concurrently
 from reelrank.sources import sinks
 
 _SCHEMAS = {
-    "catalog_prior": "movie_id bigint, prior double",
+    "catalog_prior": "movie_id bigint, prior double, listed boolean",
     "movie_similarity": f"movie_id bigint, similar {VECTOR}",
     "movie_factors": f"movie_id bigint, factors {VECTOR}",
 }
@@ -68,13 +70,13 @@ class FrozenModels:
         concurrently(
             self.spark,
             [
-                lambda: sinks.save_parquet(store.prior, self.folder, "catalog_prior"),
+                lambda: sinks.save_parquet(candidate_table(store.prior), self.folder, "catalog_prior"),
                 lambda: sinks.save_parquet(fit(), self.folder, name),
             ],
         )
 
-    def _read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+    def _read(self, name: str) -> SideTable:
+        return SideTable(self.spark.read.schema(_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet"), "movie_id")
 
     def _load(self, score: Score, inputs: Inputs, k: int) -> Callable[[DataFrame], DataFrame]:
         ranker = CatalogRanker(self._read("catalog_prior"), inputs)

@@ -25,6 +25,7 @@ from reelrank.operators.scores import Block, Score
 from reelrank.operators.sparse import SparseRows, dense_sum, unnest
 from reelrank.operators.tiles import SideTable
 from reelrank.operators.vector_sums import WeightedSum
+from reelrank.runtime import materialize
 
 LIKED_RATING = 3.5
 NEIGHBORS = 30
@@ -35,7 +36,7 @@ class Inputs:
     """What a fit leaves for ``compute`` to read."""
 
     # Tables of ``movie_id`` and vector columns.
-    movies: Sequence[DataFrame] = ()
+    movies: Sequence[SideTable] = ()
     # Steps that add columns to any table of ``user_id`` and ``history``.
     user_steps: Sequence[Callable[[DataFrame], DataFrame]] = ()
     # Sums of movie vectors that then take the place of some of those columns.
@@ -69,12 +70,12 @@ def or_popular(block: Block, raw: np.ndarray, is_known: np.ndarray) -> np.ndarra
     return raw
 
 
-def factor_inputs(weights: Column, summed: DataFrame, scored: DataFrame) -> Inputs:
+def factor_inputs(weights: Column, summed: SideTable, scored: SideTable) -> Inputs:
     """A user's ``factors`` are the ``summed`` movie factors under these ``weights``; they meet the ``scored`` ones."""
     return Inputs(
         movies=[scored],
         user_steps=[lambda users: users.withColumn("factors", weights)],
-        sums=[WeightedSum("factors", SideTable(summed, "movie_id"), "factors")],
+        sums=[WeightedSum("factors", summed, "factors")],
     )
 
 
@@ -121,7 +122,7 @@ class UserBased(CatalogModel):
 
     def _with_votes(self, audience: DataFrame, histories: DataFrame) -> DataFrame:
         votes = (
-            self.nearest(audience, histories)
+            materialize(self.nearest(audience, histories))
             .join(histories.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id", "left")
             .groupBy("user_id")
             .agg(F.collect_list(F.struct("rank", "score", "history")).alias("votes"))
@@ -151,7 +152,7 @@ class ItemBased(_Blendable):
 
     @classmethod
     def prepare(cls, variants: Sequence[ItemBased], store: FeatureStore) -> Inputs:
-        return Inputs(movies=[store.similar_movies])
+        return Inputs(movies=[SideTable(store.similar_movies, "movie_id")])
 
     def compute(self, block: Block) -> np.ndarray:
         history = block.vectors("history")
@@ -176,7 +177,7 @@ class MatrixFactorization(CatalogModel):
 
     @classmethod
     def prepare(cls, variants: Sequence[MatrixFactorization], store: FeatureStore) -> Inputs:
-        movies = store.decomposition(max(variant.components for variant in variants)).movies
+        movies = SideTable(store.decomposition(max(variant.components for variant in variants)).movies, "movie_id")
         return factor_inputs(F.col("history"), movies, movies)
 
     def compute(self, block: Block) -> np.ndarray:
@@ -216,7 +217,7 @@ class ContentBased(_Blendable):
     @classmethod
     def prepare(cls, variants: Sequence[ContentBased], store: FeatureStore) -> Inputs:
         return Inputs(
-            movies=[store.content_vectors],
+            movies=[store.content],
             user_steps=[variant.with_shares for variant in variants],
             sums=[variant.profile(store) for variant in variants],
         )

@@ -14,6 +14,7 @@ from reelrank.functions import vectors
 from reelrank.models.catalog_models import CatalogModel, Inputs, factor_inputs, or_popular
 from reelrank.operators import als, svd
 from reelrank.operators.scores import Block
+from reelrank.operators.tiles import SideTable
 from reelrank.runtime import materialize
 
 FEWEST_STARS, MOST_STARS = 0.5, 5.0
@@ -56,8 +57,8 @@ class ImplicitFactors(_Embedding):
             return histories.withColumn("history", vectors.vector(F.col("history.keys"), stars))
 
         factors = als.Factors.fit(as_interest(store.histories), store.movie_totals, variants[0].objective)
-        movies = factors.movies.table
-        return Inputs(movies=[movies], user_steps=[as_interest, factors.with_user_factors], required=[movies])
+        steps = [as_interest, factors.with_user_factors]
+        return Inputs(movies=[factors.movies], user_steps=steps, required=[store.movie_totals])
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,7 @@ class GraphFilter(_Embedding):
         nodes = store.movie_totals.withColumn("scale", 1 / F.sqrt(F.col("rating_count") + model.damping))
         embedded = svd.truncated_svd(edges, nodes, model.dimensions, EMBEDDING_TOLERANCE).movies.join(nodes, "movie_id")
         sending, receiving = (
-            embedded.select("movie_id", vectors.scaled("factors", factor).alias("factors"))
+            SideTable(embedded.select("movie_id", vectors.scaled("factors", factor).alias("factors")), "movie_id")
             for factor in (F.col("scale"), 1 / F.col("scale"))
         )
         return factor_inputs(vectors.indicator(F.col("history.keys")), sending, receiving) + Inputs(required=[nodes])

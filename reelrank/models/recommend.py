@@ -5,6 +5,7 @@ from __future__ import annotations
 import functools
 from collections import defaultdict
 from collections.abc import Callable, Collection, Hashable, Iterable, Mapping
+from concurrent.futures import Future
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +17,8 @@ from reelrank.operators import ranking
 from reelrank.operators.ranking import LIST_LENGTH
 from reelrank.operators.scores import Score, with_parts
 from reelrank.operators.tiles import SideTable, spread
-from reelrank.operators.top_candidates import candidate_table, top_candidates
-from reelrank.runtime import concurrently, materialize, union_all
+from reelrank.operators.top_candidates import top_candidates
+from reelrank.runtime import concurrently, in_background, materialize, union_all
 
 # A plug-in model: given the store and the audience, it returns rows of ``user_id, movie_id, score`` on any
 # scale. Only the movies that it scores can be listed. With a ``model`` column it can stand for many scorers.
@@ -34,14 +35,16 @@ def _excluded(exclude_seen: bool) -> Column:
     return F.coalesce(F.when(F.lit(exclude_seen), F.col("history.keys")), F.array())
 
 
+def _restricted(table: SideTable, movies: DataFrame) -> SideTable:
+    return SideTable(table.table.join(movies, "movie_id", "left_semi"), "movie_id")
+
+
 class CatalogRanker:
     """A catalog with its ``prior`` and the inputs of one family of models, ready to rank for any audience."""
 
-    def __init__(self, catalog: DataFrame, inputs: Inputs) -> None:
+    def __init__(self, catalog: SideTable, inputs: Inputs) -> None:
         self._catalog, self._inputs = catalog, inputs
-        for table in inputs.required:
-            catalog = catalog.join(table, "movie_id", "left_semi")
-        self._candidates = SideTable(candidate_table(catalog, inputs.movies), "movie_id")
+        self._candidates = functools.reduce(_restricted, inputs.required, catalog).stacked(*inputs.movies)
 
     @classmethod
     def fit(cls, store: FeatureStore, models: Iterable[CatalogModel]) -> CatalogRanker:
@@ -50,13 +53,14 @@ class CatalogRanker:
         for model in with_parts(models):
             variants[type(model)].append(model)
         fits = [functools.partial(kind.prepare, settings, store) for kind, settings in variants.items()]
-        catalog, *inputs = concurrently(store.spark, [lambda: store.prior, *fits])
+        catalog, *inputs = concurrently(store.spark, [lambda: store.candidates, *fits])
         return cls(catalog, sum(inputs, Inputs()))
 
     def narrowed(self, movies: DataFrame) -> CatalogRanker:
         """The same fit with only ``movies`` to choose from, and to scale the scores over."""
-        tables = [table.join(movies, "movie_id", "left_semi") for table in (self._catalog, *self._inputs.movies)]
-        return CatalogRanker(tables[0], replace(self._inputs, movies=tables[1:]))
+        steps = [functools.partial(_restricted, table, movies) for table in (self._catalog, *self._inputs.movies)]
+        catalog, *tables = concurrently(movies.sparkSession, steps)
+        return CatalogRanker(catalog, replace(self._inputs, movies=tables))
 
     def lists(
         self,
@@ -98,13 +102,13 @@ class Recommender:
     """Named models that are fitted on a store once, and then make lists for any audience.
 
     All models are ranked alike: scores are scaled to 0..1 per user, seen movies are dropped, and ties go to
-    the lower movie id.
+    the lower movie id. Fitting goes on in the background, and a model's lists wait only for its own fit.
     """
 
     def __init__(self, store: FeatureStore, models: Mapping[str, Model] = STANDARD_MODELS) -> None:
         self.store = store
         self.models: dict[str, Model] = {}
-        self._rankers: dict[str, Ranker] = {}
+        self._rankers: dict[str, Future[Ranker]] = {}
         self._add(models)
 
     def register(self, name: str, model: Model) -> Recommender:
@@ -120,7 +124,7 @@ class Recommender:
             if isinstance(model, CatalogModel):
                 families[model.family][name] = model
         fits = [functools.partial(_fit_family, self.store, family.values()) for family in families.values()]
-        for family, ranker in zip(families.values(), concurrently(self.store.spark, fits)):
+        for family, ranker in zip(families.values(), in_background(self.store.spark, fits)):
             self._rankers.update(dict.fromkeys(family, ranker))
         self.models.update(models)
 
@@ -145,15 +149,16 @@ class Recommender:
             raise ValueError(f"A list cannot have {k} movies.")
 
         users = self.store.histories if audience is None else audience
-        passes: dict[Ranker, dict[str, Score]] = defaultdict(dict)
-        steps = []
-        for name in names:
-            if name in self._rankers:
-                passes[self._rankers[name]][name] = self.models[name]
-            else:
-                steps.append(functools.partial(self._plug_in_lists, name, audience, k, exclude_seen))
-        for ranker, scores in passes.items():
-            steps.append(functools.partial(ranker.lists, users, scores, k, details, exclude_seen))
+        families: dict[Future[Ranker], dict[str, Score]] = defaultdict(dict)
+        for name in filter(self._rankers.get, names):
+            families[self._rankers[name]][name] = self.models[name]
+
+        def family_lists(fit: Future[Ranker]) -> DataFrame:
+            return fit.result().lists(users, families[fit], k, details, exclude_seen)
+
+        plug_ins = [name for name in names if name not in self._rankers]
+        steps = [functools.partial(family_lists, fit) for fit in families]
+        steps += [functools.partial(self._plug_in_lists, name, audience, k, exclude_seen) for name in plug_ins]
         return union_all(concurrently(self.store.spark, steps))
 
     def _plug_in_lists(self, name: str, audience: DataFrame | None, k: int, exclude_seen: bool) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelrank.runtime import SHARD_BYTES, limit, materialize
+from reelrank.runtime import SHARD_BYTES, limit, materialize, union_all
 
 # From batches of rows and a part of the side table to batches of results.
 Kernel = Callable[[Iterable[pa.RecordBatch], pa.Table], Iterator[pa.RecordBatch]]
@@ -113,17 +113,39 @@ class SideTable:
         self.table, self.key, self.size = table, key, size or measure(table)
         shard_bytes = limit(table.sparkSession, SHARD_BYTES)
         self.shards = max(1, math.ceil(self.size.bytes / shard_bytes), math.ceil(self.size.rows / shard_rows))
-        self.is_broadcast = broadcastable and self.shards == 1
-        self._broadcast = table.sparkSession.sparkContext.broadcast(table.toArrow()) if self.is_broadcast else None
+        fits = broadcastable and self.shards == 1
+        self._broadcasts = [table.sparkSession.sparkContext.broadcast(table.toArrow())] if fits else []
+
+    @property
+    def is_broadcast(self) -> bool:
+        return bool(self._broadcasts)
+
+    def stacked(self, *others: SideTable) -> SideTable:
+        """The rows of this table and of ``others`` with the same key, under the union of their columns.
+
+        That does the work of a join, since sharding by key brings a key's rows together anyway. If the whole
+        still fits the limit, it shares the broadcasts of its parts.
+        """
+        parts = [self, *others]
+        size = Size(max(part.size.rows for part in parts), sum(part.size.bytes for part in parts))
+        whole = SideTable(union_all(part.table for part in parts), self.key, broadcastable=False, size=size)
+        if whole.shards == 1 and all(part.is_broadcast for part in parts):
+            whole._broadcasts = [broadcast for part in parts for broadcast in part._broadcasts]
+        return whole
+
+    def _reader(self) -> Callable[[], pa.Table]:
+        """How a task gets the broadcast table."""
+        parts = self._broadcasts
+        return lambda: pa.concat_tables([part.value for part in parts], promote_options="permissive")
 
     def _map(self, rows: DataFrame, kernel: Kernel, schema: T.StructType | str) -> DataFrame:
-        whole = self._broadcast
-        return rows.mapInArrow(lambda batches: kernel(batches, whole.value), schema)
+        read = self._reader()
+        return rows.mapInArrow(lambda batches: kernel(batches, read()), schema)
 
     def fused(self, look_up: Kernel, kernel: Kernel) -> Kernel:
         """A ``kernel`` of another table, whose rows first pass a ``look_up`` in this broadcast one."""
-        whole = self._broadcast
-        return lambda batches, table: kernel(look_up(batches, whole.value), table)
+        read = self._reader()
+        return lambda batches, table: kernel(look_up(batches, read()), table)
 
     def compare(
         self, rows: DataFrame, row_key: str, kernel: Kernel, schema: T.StructType | str, min_blocks: int = 1

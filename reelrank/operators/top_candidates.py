@@ -22,15 +22,12 @@ from reelrank.operators.scores import Batch, Block, Bounds, Score, Shard, with_p
 from reelrank.operators.sparse import nest
 from reelrank.operators.tiles import Kernel, SideTable, extended_schema
 from reelrank.operators.vector_sums import WeightedSum
-from reelrank.runtime import materialize, union_all
+from reelrank.runtime import materialize
 
 
-def candidate_table(listed: DataFrame, extras: Iterable[DataFrame] = ()) -> DataFrame:
-    """The candidates ``listed``, with further vector columns from ``extras`` that have the same key.
-
-    The tables are stacked rather than joined, since sharding by key brings a candidate's rows together anyway.
-    """
-    return union_all([listed.withColumn("listed", F.lit(True)), *extras])
+def candidate_table(listed: DataFrame) -> DataFrame:
+    """Mark rows as the candidates. Tables that are ``stacked`` onto them only add vector columns."""
+    return listed.withColumn("listed", F.lit(True))
 
 
 def best_entries(rows: np.ndarray, scores: np.ndarray, k: int, decimals: int) -> np.ndarray:

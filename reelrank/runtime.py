@@ -7,7 +7,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Hashable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from typing import Any, TypeVar
 
 import pyarrow as pa
@@ -100,11 +100,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
+def in_background(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[Future[T]]:
+    """Start independent actions side by side, so that the narrow stages of one leave no executor idle."""
+    pool = ThreadPoolExecutor(max_workers=8)
+    running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    pool.shutdown(wait=False)
+    return running
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent actions side by side, so that the narrow stages of one leave no executor idle."""
-    with ThreadPoolExecutor(max_workers=8) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-        return [future.result() for future in running]
+    """The results of independent actions. All of them have ended by the time that this returns or fails."""
+    running = in_background(spark, actions)
+    wait(running)
+    return [future.result() for future in running]
 
 
 def remembered(owner: object, name: Hashable, build: Callable[[], T]) -> T:

@@ -9,6 +9,8 @@ from reelrank.functions import text, vectors
 from reelrank.runtime import materialize, union_all
 
 VOCABULARY_SIZE = 300
+# No row holds more of a movie's tags than this.
+RUN_PIECES = 4096
 
 GENRE_PREFIX, TEXT_PREFIX, DECADE_PREFIX = "genre__", "tag__", "decade__"
 GENRE_COUNT, RECENCY = "genre_count", "recency_score"
@@ -41,8 +43,8 @@ def year_features(catalog: DataFrame) -> DataFrame:
 def _token_runs(catalog: DataFrame, tags: DataFrame, stop_words: DataFrame) -> DataFrame:
     """Each movie's text (title, genres, then sorted tags) as consecutive runs of tokens.
 
-    The text is cut by range partitioning, so a movie with a flood of distinct tags is tokenized by many
-    tasks and never has to fit into one row.
+    The sorted pieces are cut into ranges and those into runs, so a movie with a flood of distinct tags is
+    tokenized by many tasks and never has to fit into one row.
     """
     headings = catalog.select(
         "movie_id", F.lit(False).alias("is_tag"), F.lower(F.concat_ws(" ", "clean_title", "genres")).alias("piece")
@@ -50,9 +52,10 @@ def _token_runs(catalog: DataFrame, tags: DataFrame, stop_words: DataFrame) -> D
     tag_pieces = tags.join(catalog, "movie_id", "left_semi").select(
         "movie_id", F.lit(True).alias("is_tag"), F.col("tag").alias("piece")
     )
-    pieces = headings.unionByName(tag_pieces).repartitionByRange("movie_id", "is_tag", "piece")
+    order = ["movie_id", "is_tag", "piece"]
+    pieces = headings.unionByName(tag_pieces).repartitionByRange(*order).sortWithinPartitions(*order)
     passages = (
-        pieces.withColumn("run", F.spark_partition_id())
+        pieces.withColumn("run", F.expr(f"monotonically_increasing_id() div {RUN_PIECES}"))
         .groupBy("movie_id", "run")
         .agg(F.sort_array(F.collect_list(F.struct("is_tag", "piece")))["piece"].alias("pieces"))
     )

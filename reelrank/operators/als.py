@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions import vectors
 from reelrank.operators import tiles
+from reelrank.operators.factor_tables import as_matrix, gram_matrix, random_factors
 from reelrank.operators.sparse import SparseRows, nest, to_dense_vectors
 from reelrank.operators.tiles import SideTable
 from reelrank.runtime import materialize
@@ -68,7 +69,7 @@ def _solve_users(
     batches: Iterable[pa.RecordBatch], movies: pa.Table, objective: Objective, unseen: np.ndarray
 ) -> Iterator[tuple[pa.RecordBatch, SparseRows, np.ndarray]]:
     ids = pd.Index(np.asarray(movies["movie_id"]))
-    factors = SparseRows.of(movies["factors"]).weights.reshape(-1, objective.factors)
+    factors = as_matrix(movies, objective.factors)
     for batch in batches:
         rated = SparseRows.of(batch["history"]).located(ids)
         equations = objective.equations(rated.rows, rated.count, factors[rated.keys], rated.weights)
@@ -108,17 +109,12 @@ class Factors:
         self.movies, self.objective = movies, objective
         self._unseen = np.zeros((objective.factors, objective.factors))
         if objective.confidence is not None:
-            first = movies.table.select("factors", F.posexplode("factors.weights").alias("i", "x"))
-            second = first.select("i", "x", F.posexplode("factors.weights").alias("j", "y"))
-            i, j, products = second.groupBy("i", "j").agg(F.expr("sum(x * y)")).toArrow().columns
-            self._unseen[i, j] = products
+            self._unseen = gram_matrix(movies.table, objective.factors)
 
     @classmethod
     def fit(cls, histories: DataFrame, movie_ids: DataFrame, objective: Objective) -> Factors:
         """Start from random factors, and improve them in one pass over the ``histories`` per iteration."""
-        draw = f"xxhash64({objective.seed}, movie_id, n) / {2.0**63 * objective.factors**0.5}d"
-        random = vectors.from_dense(F.expr(f"transform(sequence(1, {objective.factors}), n -> {draw})"))
-        start = movie_ids.select("movie_id", random.alias("factors"))
+        start = movie_ids.select("movie_id", random_factors("movie_id", objective.factors, objective.seed))
         fitted = cls(SideTable(start, "movie_id", shard_rows=SHARD_MOVIES), objective)
         for _ in range(objective.iterations):
             fitted = fitted._improved(histories.select("user_id", "history"))

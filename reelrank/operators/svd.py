@@ -3,7 +3,8 @@
 The matrix never leaves the executors and is never shuffled. Each pass sends them a thin block of vectors with
 one number per movie, and gets back its product with the matrix and its transpose, summed over all users.
 ``RowMatrix.computeSVD`` works the same way, but one vector at a time, and so reads the ratings some hundred
-times where a block needs about ten.
+times where a block needs about ten. With too many movies for one process to hold such blocks, they are kept
+as tables too, at the price of more and dearer passes.
 """
 
 from __future__ import annotations
@@ -18,10 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reelrank.functions import vectors
+from reelrank.operators.factor_tables import gram_matrix, random_factors, times
 from reelrank.operators.sparse import SparseRows, to_dense_vectors
 from reelrank.operators.tiles import SideTable, task_count
 from reelrank.operators.vector_sums import WeightedSum
-from reelrank.runtime import SHARD_BYTES, SOLVER_BYTES, concurrently, limit, materialize
+from reelrank.runtime import SHARD_BYTES, SOLVER_BYTES, concurrently, limit, materialize, small_table
 
 COMPONENTS = 20
 
@@ -62,11 +65,11 @@ def _gram_product(histories: DataFrame, tasks: int, ids: pd.Index, block: np.nda
     shared = spark.sparkContext.broadcast((ids, block))
 
     def kernel(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        movie_ids, vectors = shared.value
-        totals = np.zeros(vectors.shape)
+        movie_ids, sent = shared.value
+        totals = np.zeros(sent.shape)
         for batch in batches:
             ratings = SparseRows.of(batch["history"]).located(movie_ids)
-            for vector, total in zip(vectors, totals):
+            for vector, total in zip(sent, totals):
                 by_user = np.bincount(ratings.rows, ratings.weights * vector.take(ratings.keys), ratings.count)
                 np.add.at(total, ratings.keys, ratings.weights * by_user.take(ratings.rows))
         yield pa.record_batch({"position": range(len(totals)), "product": [total.tobytes() for total in totals]})
@@ -81,12 +84,16 @@ def _gram_product(histories: DataFrame, tasks: int, ids: pd.Index, block: np.nda
     return result
 
 
+def _allowed_errors(eigenvalues: np.ndarray, tolerance: float) -> np.ndarray:
+    return tolerance * np.maximum(eigenvalues, eigenvalues[0] / 1000)
+
+
 def _orthonormal(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
     """Orthonormal rows for the part of ``block`` outside ``basis`` (Stathopoulos and Wu, 2002)."""
     while True:
         block = block - block @ basis.T @ basis
-        values, vectors = np.linalg.eigh(block @ block.T)
-        block = (vectors / np.sqrt(np.maximum(values, 1e-15 * values[-1]))).T @ block
+        values, rotation = np.linalg.eigh(block @ block.T)
+        block = (rotation / np.sqrt(np.maximum(values, 1e-15 * values[-1]))).T @ block
         if not values[0] < values[-1] / 2:
             return block
 
@@ -120,9 +127,9 @@ def leading_eigenpairs(
         values, rotation = np.linalg.eigh(projected, "L")
         values, rotation = values[::-1][:count], np.ascontiguousarray(rotation.T[::-1][:width])
         errors = np.linalg.norm(rotation[:count, -len(outside) :] @ outside, axis=1)
-        allowed = tolerance * np.maximum(values, values[0] / 1000)
+        allowed = _allowed_errors(values, tolerance)
         if len(basis) == size or np.all(errors <= allowed):
-            return np.where(values > 1e-12 * values[0], values, 0.0), rotation[:count] @ basis
+            return values, rotation[:count] @ basis
         # A pass hardly ever gains more than two digits, so checking any sooner would be in vain.
         next_check = number + np.log10(errors / allowed + 1).max() / 2
         if is_full:
@@ -130,6 +137,60 @@ def leading_eigenpairs(
     raise ArithmeticError("The singular value decomposition did not converge.")
 
 
+def _solve_with_blocks(
+    histories: DataFrame, movies: DataFrame, rank: int, tolerance: float, max_blocks: int, tasks: int
+) -> tuple[np.ndarray, DataFrame]:
+    spark, columns = histories.sparkSession, movies.toArrow().sort_by("movie_id")
+    ids, scale = pd.Index(np.asarray(columns["movie_id"])), np.asarray(columns["scale"])
+
+    def multiply(block: np.ndarray) -> np.ndarray:
+        slices = np.array_split(scale * block, min(len(block), math.ceil(block.nbytes / limit(spark, SHARD_BYTES))))
+        return scale * np.vstack([_gram_product(histories, tasks, ids, each) for each in slices])
+
+    values, factors = leading_eigenpairs(multiply, len(ids), rank, max_blocks, tolerance)
+    factors *= np.sign(factors[np.arange(rank), np.abs(factors).argmax(axis=1)])[:, None]
+    return values, spark.createDataFrame(pa.table({"movie_id": ids.values, "factors": to_dense_vectors(factors.T)}))
+
+
+def _beside_image(histories: DataFrame, block: DataFrame, width: int) -> DataFrame:
+    """The table ``block``, with each movie's factors followed by its row of the product with A'A."""
+    sent = SideTable(block.select("movie_id", vectors.scaled("factors", F.col("scale")).alias("factors")), "movie_id")
+    users = WeightedSum("factors", sent, "factors").apply(histories.withColumn("factors", F.col("history")), "user_id")
+    sums = (
+        users.select("factors", F.inline(vectors.entries("history")).alias("movie_id", "rating"))
+        .select("movie_id", "rating", F.inline(vectors.entries("factors")))
+        .groupBy("movie_id", "key")
+        .agg(F.expr("sum(rating * weight) as total"))
+        .groupBy("movie_id")
+        .agg(F.expr("map_from_entries(collect_list(struct(key, total))) as sums"))
+    )
+    image = F.expr(f"transform(sequence(1L, {width}L), key -> scale * zeroifnull(try_element_at(sums, key)))")
+    both = vectors.from_dense(F.concat("factors.weights", image))
+    return materialize(block.join(sums.hint("merge"), "movie_id", "left").withColumn("factors", both).drop("sums"))
+
+
+def _solve_with_tables(
+    histories: DataFrame, movies: DataFrame, rank: int, tolerance: float, width: int
+) -> tuple[np.ndarray, DataFrame]:
+    """Subspace iteration, in which nothing leaves the executors but matrices of a few ``width`` on a side."""
+    block = movies.select("*", random_factors("movie_id", width, seed=0))
+    for _ in range(MAX_PASSES):
+        both = _beside_image(histories, block, width)
+        overlaps, projected = np.hsplit(gram_matrix(both, 2 * width)[:width], 2)
+        whitening = np.linalg.inv(np.linalg.cholesky(overlaps))
+        values, rotation = np.linalg.eigh(whitening @ projected @ whitening.T)
+        values, rotation = values[::-1], whitening.T @ rotation[:, ::-1]
+        # Times these, ``both`` gives the best eigenvectors so far, and their images.
+        best, images = np.pad(rotation, [(0, width), (0, 0)]), np.pad(rotation, [(width, 0), (0, 0)])
+        errors = np.sqrt(np.diag(gram_matrix(times(both, images - best * values), width)))
+        if np.all((errors <= _allowed_errors(values, tolerance))[:rank]):
+            return values[:rank], times(both, best[:, :rank]).drop("scale")
+        # A small shift keeps the vectors alive that the matrix sends to zero.
+        shift = 1e-6 * values[0]
+        block = materialize(times(both, (images + shift * best) / (values + shift)))
+    raise ArithmeticError("The singular value decomposition did not converge.")
+
+
 def truncated_svd(
     histories: DataFrame, movies: DataFrame, components: int = COMPONENTS, tolerance: float = TOLERANCE
 ) -> Decomposition:
@@ -142,24 +203,18 @@ def truncated_svd(
     shorter_side = min(user_count, movie_count)
     is_truncated = shorter_side > 2
     rank = min(components, shorter_side - 1) if is_truncated else shorter_side
-
-    blocks = min(MOST_BLOCKS, limit(spark, SOLVER_BYTES) // (8 * max(movie_count, 1) * (rank + EXTRA_VECTORS)))
-    if blocks < FEWEST_BLOCKS:
-        raise ValueError(f"{rank} factors for each of {movie_count} movies need a larger {SOLVER_BYTES}.")
-    columns = movies.select("movie_id", "scale").toArrow().sort_by("movie_id")
-    ids, scale = pd.Index(np.asarray(columns["movie_id"])), np.asarray(columns["scale"])
-    tasks = task_count(histories, user_count)
-
-    def multiply(block: np.ndarray) -> np.ndarray:
-        slices = np.array_split(scale * block, min(len(block), math.ceil(block.nbytes / limit(spark, SHARD_BYTES))))
-        return scale * np.vstack([_gram_product(histories, tasks, ids, each) for each in slices])
-
-    values, factors = np.zeros(0), np.zeros((0, len(ids)))
-    if rank:
-        values, factors = leading_eigenpairs(multiply, len(ids), rank, blocks, tolerance)
-        factors *= np.sign(factors[np.arange(rank), np.abs(factors).argmax(axis=1)])[:, None]
-    table = pa.table({"movie_id": columns["movie_id"], "factors": to_dense_vectors(factors.T)})
-    return Decomposition(materialize(spark.createDataFrame(table)), np.sqrt(values).tolist(), is_truncated)
+    if not rank:
+        return Decomposition(small_table(spark, [], f"movie_id bigint, factors {vectors.VECTOR}"), [], is_truncated)
+
+    movies, width = movies.select("movie_id", "scale"), min(movie_count, rank + EXTRA_VECTORS)
+    blocks = min(MOST_BLOCKS, limit(spark, SOLVER_BYTES) // (8 * movie_count * width))
+    if blocks >= FEWEST_BLOCKS:
+        tasks = task_count(histories, user_count)
+        values, factors = _solve_with_blocks(histories, movies, rank, tolerance, blocks, tasks)
+    else:
+        values, factors = _solve_with_tables(histories, movies, rank, tolerance, width)
+    singular_values = np.sqrt(np.where(values > 1e-12 * values[0], values, 0.0))
+    return Decomposition(materialize(factors), singular_values.tolist(), is_truncated)
 
 
 def factor_rows(decomposition: Decomposition, histories: DataFrame) -> DataFrame:

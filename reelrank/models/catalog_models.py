@@ -27,6 +27,7 @@ from reelrank.operators.tiles import SideTable
 from reelrank.operators.vector_sums import WeightedSum
 from reelrank.runtime import materialize
 
+# The rating from which a movie counts as liked, and the size of a user's neighborhood.
 LIKED_RATING = 3.5
 NEIGHBORS = 30
 

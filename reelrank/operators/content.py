@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from reelrank.functions import text, vectors
 from reelrank.runtime import materialize, union_all
 
+# The number of words and word pairs that become text features.
 VOCABULARY_SIZE = 300
 # No row holds more of a movie's tags than this.
 RUN_PIECES = 4096
 
+# How features are named.
 GENRE_PREFIX, TEXT_PREFIX, DECADE_PREFIX = "genre__", "tag__", "decade__"
 GENRE_COUNT, RECENCY = "genre_count", "recency_score"
 

@@ -19,6 +19,7 @@ from reelrank.operators.sparse import DENSE_SHARE
 from reelrank.operators.tiles import SideTable
 from reelrank.operators.top_candidates import candidate_table, top_candidates
 
+# A shard of this many vectors is narrow enough for one block of scores to hold dozens of queries.
 SHARD_ROWS = 2**15
 
 

@@ -23,7 +23,9 @@ from reelrank.runtime import SHARD_BYTES, limit, materialize, union_all
 # From batches of rows and a part of the side table to batches of results.
 Kernel = Callable[[Iterable[pa.RecordBatch], pa.Table], Iterator[pa.RecordBatch]]
 
+# The most rows in a shard, however small they are.
 SHARD_ROWS = 2**18
+# A task should get enough rows to repay its start, and few enough to be repeated quickly if it is lost.
 FEWEST_TASK_ROWS, MOST_TASK_ROWS = 200, 50_000
 MAX_TASKS = 100_000
 

@@ -44,6 +44,7 @@ def _ratings(draw: random.Random) -> list[tuple]:
     likes_nothing = [(71, movie, 1.0 + movie % 3, START) for movie in MOVIES[:7]]
     sums_to_zero = [(72, 101, 2.0, START), (72, 201, -2.0, START), (73, 102, 0.0, START)]
     seen_nearly_all = [(74, movie, _stars(draw), START) for movie in MOVIES]
+    flood_from_one_user = [(74, MOVIES[number % 7], 1.0 + number % 5, number) for number in range(450)]
     outside_catalog = [(75, UNLISTED_MOVIE, 5.0, START), (11, UNLISTED_MOVIE, 3.5, 5), (76, 902, 4.5, START)]
     only_held_out = [(12, 202, 5.0, START + 1)]
     odd_movies = [(13 + movie % 9, movie, _stars(draw), 9) for movie in range(203, 212)]
@@ -58,6 +59,7 @@ def _ratings(draw: random.Random) -> list[tuple]:
         *likes_nothing,
         *sums_to_zero,
         *seen_nearly_all,
+        *flood_from_one_user,
         *outside_catalog,
         *only_held_out,
         *odd_movies,

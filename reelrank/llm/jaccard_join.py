@@ -194,8 +194,10 @@ def _groups(partition: DataFrame, texts: DataFrame, width: int) -> DataFrame:
             sets = _shingle_sets(batch["text"], width)
             yield batch.drop_columns("text").append_column("shingles", list_array(np.concatenate(sets), map(len, sets)))
 
-    members = texts.join(stored(partition), ["doc_id", "precedence"]).select("group", "doc_id", "copies", "text")
-    members = members.mapInArrow(shingled, "group long, doc_id long, copies long, shingles array<long>")
+    # The partition grows with the corpus, so it is never broadcast, however small it is today.
+    members = texts.join(stored(partition).hint("merge"), ["doc_id", "precedence"])
+    schema = "group long, doc_id long, copies long, shingles array<long>"
+    members = members.select("group", "doc_id", "copies", "text").mapInArrow(shingled, schema)
     return members.groupBy("group").agg(
         F.collect_set(F.struct("doc_id", "copies", "shingles")).alias("members"),
         F.min(F.size("shingles")).cast("long").alias("min_size"),

@@ -36,9 +36,13 @@ _KEY_ALPHABETS = (
 _SETTINGS = "password pass pwd passphrase db_pass secret client_secret token auth credentials key private_key".split()
 _PLACEHOLDERS = "YOUR_KEY_HERE xxxxxxxxxx ******** <password> [REDACTED] [SECRET] undefined required example".split()
 _PLAIN_WORDS = """
-    account admin archive backup build client config data default docs download export file handler home image index
-    library local manager model module news order page product project report request server service settings source
-    static string summer system test update user value version window
+    about account admin api app archive article assets backup blog book build cache category change check client code
+    config content customer data default description docs download error event example export file format function get
+    github group handler help history home image index issue item job json library list local login manager manual media
+    message model module network news object order overview package page people photo post product profile project
+    public python query quick read reference report request resource result review search section server service
+    settings shop size source static string summer support system table test topic tutorial type update upload user
+    value version video view wiki window work
 """.split()
 
 
@@ -66,14 +70,15 @@ def starter_findings(documents: DataFrame, n_generated: int = 5_600, max_confirm
 
 
 def _example(draw: random.Random, passage: str, is_secret: bool) -> tuple[str, str, str, str, bool]:
-    """One candidate between two words of ``passage``. What surrounds it is drawn alike for both labels."""
-    words = re.findall(r"[a-z]{2,}", passage.lower()) + draw.choices(_PLAIN_WORDS, k=8)
+    """One candidate between two words of ``passage``. Its surroundings are drawn alike for both labels."""
+    words = draw.choice([re.findall(r"[a-z]{2,}", passage.lower()), None]) or _PLAIN_WORDS
     kind = draw.choice(["opaque"] * 5 + ["setting"] * 4 + ["url"])
     quote = draw.choice(["", "", '"', "'"])
     assignment = draw.choice(["=", " = ", ": ", '": ']) + quote
     if kind == "opaque":
         opening, closing = draw.choice([("", ""), (quote, quote), (draw.choice(words) + assignment, quote)])
         value = _key(draw) if is_secret else _identifier(draw, words)
+        opening += "https:" * value.startswith("//")
     else:
         name = draw.choice([str.lower, str.upper])(draw.choice(_SETTINGS))
         opening, closing = draw.choice([(name + assignment, quote)] * 6 + [("Bearer ", ""), ("bearer ", "")])
@@ -83,8 +88,8 @@ def _example(draw: random.Random, passage: str, is_secret: bool) -> tuple[str, s
 
     pieces = passage.split(" ")
     cut = draw.randint(0, len(pieces))
-    before, after = " ".join([*pieces[:cut], opening]), " ".join([closing + draw.choice(["", "", ".", ","]), *pieces[cut:]])
-    return kind, before, value, after, is_secret
+    closing += draw.choice(["", "", ".", ","])
+    return kind, " ".join([*pieces[:cut], opening]), value, " ".join([closing, *pieces[cut:]]), is_secret
 
 
 def _key(draw: random.Random) -> str:
@@ -125,11 +130,14 @@ def _identifier(draw: random.Random, words: list[str]) -> str:
     parts, number = draw.choices(words, k=draw.randint(3, 6)), draw.randint(1, 10 ** draw.randint(1, 6))
     date = f"{draw.randint(1990, 2030)}-{draw.randint(1, 12):02}-{draw.randint(1, 28):02}"
     camel_case = parts[0] + "".join(map(str.capitalize, parts[1:]))
+    path = "/".join(draw.sample([*parts[1:], f"{parts[0]}{number % 100}"], len(parts)))
+    host = f"//{draw.choice(['www.', '', f'{parts[1]}.'])}{parts[2]}.{draw.choice(['com', 'org', 'net', 'io'])}"
     return draw.choice(
         [
             f"/{'/'.join(parts)}{number}.{draw.choice(['txt', 'html', 'png', 'py'])}",
-            f"//www.{parts[0]}{number}.{draw.choice(['com', 'org', 'example'])}/{'/'.join(parts[1:])}",
-            f"//{parts[0]}.org/{'-'.join(parts[1:])}/{number}",
+            f"{draw.choice(['', '/'])}{path}",
+            f"{host}/{path}",
+            f"{host}/{'-'.join(parts[1:])}/{number}",
             f"{draw.choice(['.', '-', '_', '']).join(parts)}{number}",
             f"{'_'.join(parts)}_{number}".upper(),
             camel_case + draw.choice(["", "", str(number), "V2"]),

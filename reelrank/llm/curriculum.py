@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.columns import WORD, whole_text
-from reelrank.llm.grouping import one_row_per_id, text_precedence
+from reelrank.llm.grouping import one_row_per_id, text_precedence, with_group_values
 from reelrank.operators.ordering import running_totals, with_position
 from reelrank.runtime import materialize
 
@@ -107,8 +107,8 @@ def draw(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     order = ["epoch", F.xxhash64(F.lit(seed), "epoch", "doc_id"), "doc_id"]
     queued = materialize(running_totals(copies, order, {"end": size}, ["source_key"]).drop("source_size"))
 
-    filled = queued.where((end - size <= target) & (end > target)).select("source_key", (end - size).alias("filled"))
-    spare = queued.where(end > target).join(filled, "source_key").withColumn("end", F.col("filled") + size)
+    spare = with_group_values(queued.where(end > target), "source_key", "doc_id", filled=F.min(end - size))
+    spare = spare.withColumn("end", F.col("filled") + size)
     best_fit = F.min_by(F.struct(*queued.columns), F.struct(F.abs(end - target), "doc_id"))
     closing = spare.where(end - size / 2 < target).groupBy("source_key").agg(best_fit.alias("best")).select("best.*")
 

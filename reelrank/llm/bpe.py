@@ -134,7 +134,9 @@ def _spellings(settings: dict) -> pa.Array:
         model.get(option) for option in ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
     )
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
-    spans_words = any(each["lstrip"] or each["rstrip"] or each["single_word"] or " " in each["content"] for each in added)
+    spans_words = any(
+        token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"] for token in added
+    )
     if not is_plain_bpe or not is_byte_level or settings["normalizer"] or spans_words:
         raise ValueError("Only byte-level BPE without normalization, prefix space or stripping is supported.")
 
@@ -211,11 +213,11 @@ class _Encoder:
 
         old_ends, new_ends = np.cumsum(self._sizes[old]), np.cumsum(self._sizes[new])
         ends, in_old, in_new = np.intersect1d(old_ends, new_ends, assume_unique=True, return_indices=True)
+        begins, is_same = ends - self._sizes[old[in_old]], old[in_old] == new[in_new]
 
         def agreement(first_byte: int, last_byte: int) -> tuple[int, int] | None:
             """A token of both encodings that lies too far inside this stretch to feel the cuts at its ends."""
-            is_inside = (ends - self._sizes[old[in_old]] >= first_byte + self._margin) & (ends <= last_byte - self._margin)
-            found = np.flatnonzero(is_inside & (old[in_old] == new[in_new]))
+            found = np.flatnonzero(is_same & (begins >= first_byte + self._margin) & (ends <= last_byte - self._margin))
             return (in_old[found[0]], in_new[found[0]]) if len(found) else None
 
         seam_byte = self._sizes[ids[start:seam]].sum()

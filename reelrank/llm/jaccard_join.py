@@ -167,7 +167,8 @@ def _linkable(sets: DataFrame, texts: DataFrame, width: int, least: Fraction) ->
     private = postings.groupBy("bucket").applyInArrow(private_shingles, "owner long").groupBy("owner").count()
     size, n_private = F.col("n_shingles"), F.zeroifnull("count")
     can_link = (size - n_private) * least.denominator >= size * least.numerator
-    return sets.join(private, "owner", "left").where(can_link).select("doc_id", "precedence", "copies", size, "smallest")
+    linkable = sets.join(private, "owner", "left").where(can_link)
+    return linkable.select("doc_id", "precedence", "copies", "n_shingles", "smallest")
 
 
 def _partition(sets: DataFrame, group_shingles: int) -> DataFrame:

@@ -61,7 +61,8 @@ def find_licenses(
     def is_unanimous(vote: Column, at: Column) -> Column:
         return F.get(votes, at + patterns[vote["template"]]["n_postings"] - 1) == vote
 
-    matches = F.transform(F.filter(votes, is_unanimous), lambda vote: _verified(patterns[vote["template"]], vote["start"]))
+    agreed = F.filter(votes, is_unanimous)
+    matches = F.transform(agreed, lambda vote: _verified(patterns[vote["template"]], vote["start"]))
     matches = F.filter(matches, lambda match: match["score"] >= min_score)
     return files.select("doc_id", F.size("words").cast("long").alias("n_words"), matches.alias("matches"))
 

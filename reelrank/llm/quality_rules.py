@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.columns import WORD, indexes_where, whole_text, with_evaluated
+from reelrank.llm.columns import WORD, whole_text, with_evaluated
 from reelrank.runtime import materialize
 
 GOOD, POOR, ABSTAIN = 1, -1, 0
@@ -68,7 +68,7 @@ _ASSUMED_ACCURACY = {GOOD: (0.99, 50), POOR: (0.3, 5)}
 
 @dataclass(frozen=True)
 class VoteModel:
-    """The share of good texts and, for ``GOOD`` and for ``POOR`` texts, the share of each rule's votes that is right."""
+    """The share of good texts, and the share of each rule's votes that is right on ``GOOD`` and on ``POOR`` ones."""
 
     good_share: float
     accuracies: Mapping[int, Sequence[float]]

@@ -89,11 +89,14 @@ class SecretScanner:
 
         @F.arrow_udf(_SPANS)
         def find(texts: pa.Array) -> pa.Array:
-            parts = bounded_spans(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
-            return pa.array([spans for start, stop in parts for spans in self._find(texts[start:stop])], arrow_type)
+            return pa.array(list(self._find_all(texts)), arrow_type)
 
         return find(text)
 
+    def _find_all(self, texts: pa.Array) -> Iterator[list[tuple]]:
+        for start, stop in bounded_spans(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
+            yield from self._find(texts[start:stop])
+
     def _find(self, texts: pa.Array) -> list[list[tuple]]:
         matches = _matches(texts)
         scores = iter(self.probabilities([match.excerpt for match in matches if match.kind in CANDIDATES]))
@@ -125,9 +128,8 @@ class SecretScanner:
 
         @F.arrow_udf("string")
         def changed(texts: pa.Array) -> pa.Array:
-            parts = bounded_spans(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
-            found = (spans for start, stop in parts for spans in self._find(texts[start:stop]))
-            return pa.array([masked(t.as_py(), spans) if spans else None for t, spans in zip(texts, found)], pa.string())
+            found = zip(texts, self._find_all(texts))
+            return pa.array([masked(text.as_py(), spans) if spans else None for text, spans in found], pa.string())
 
         return documents.withColumn("text", F.coalesce(changed(whole_text()), "text"))
 

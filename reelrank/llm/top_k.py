@@ -16,7 +16,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.batches import run_starts
 from reelrank.operators.ordering import top_per_group
 
 BLOCK_CELLS = 2**21
@@ -89,7 +88,8 @@ def _packed(vectors: DataFrame, n_blocks: int, width: int) -> DataFrame:
         columns = rows["vector"].combine_chunks().flatten().to_numpy().reshape(-1, width).T
         buffer = io.BytesIO()
         np.save(buffer, np.ascontiguousarray(columns, np.min_scalar_type(-np.abs(columns).max() - 1)))
-        return pa.table({"block": rows["block"][:1], "ids": [rows["vec_id"].to_numpy()], "columns": [buffer.getvalue()]})
+        ids = rows["vec_id"].to_numpy()
+        return pa.table({"block": rows["block"][:1], "ids": [ids], "columns": [buffer.getvalue()]})
 
     blocks = unique.select(block.alias("block"), "vec_id", padded.alias("vector")).groupBy("block")
     return blocks.applyInArrow(pack, "block int, ids array<long>, columns binary")

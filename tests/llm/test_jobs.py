@@ -87,7 +87,8 @@ def test_checksums_cover_the_secrets_and_the_decoded_texts(beside_input):
     for row in beside_input("scan_secrets").itertuples():
         spans = brute_force.rule_secrets(row.text)
         assert row.spans == ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
-        assert row.base_sha256 == brute_force.sha256(row.spans) and row.n_assign + row.n_access + row.n_hex == len(spans)
+        assert row.base_sha256 == brute_force.sha256(row.spans)
+        assert row.n_assign + row.n_access + row.n_hex == len(spans)
     tokenized = beside_input("tokenize_documents")
     assert list(tokenized.decoded_sha256) == list(map(brute_force.sha256, tokenized.text))
 

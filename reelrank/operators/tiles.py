@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelrank.runtime import SHARD_BYTES, limit, materialize, union_all
+from reelrank.runtime import SHARD_BYTES, limit, materialize, scratch_broadcast, union_all
 
 # From batches of rows and a part of the side table to batches of results.
 Kernel = Callable[[Iterable[pa.RecordBatch], pa.Table], Iterator[pa.RecordBatch]]
@@ -116,7 +116,7 @@ class SideTable:
         shard_bytes = limit(table.sparkSession, SHARD_BYTES)
         self.shards = max(1, math.ceil(self.size.bytes / shard_bytes), math.ceil(self.size.rows / shard_rows))
         fits = broadcastable and self.shards == 1
-        self._broadcasts = [table.sparkSession.sparkContext.broadcast(table.toArrow())] if fits else []
+        self._broadcasts = [scratch_broadcast(table.sparkSession, table.toArrow())] if fits else []
 
     @property
     def is_broadcast(self) -> bool:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import contextlib
 import functools
+import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Hashable, Iterable, Sequence
+import weakref
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor, wait
 from typing import Any, TypeVar
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -20,10 +23,12 @@ from reelrank.sources import files
 
 T = TypeVar("T")
 
-# Session settings that bound what one process holds in memory, with their defaults.
+# Session settings that bound what one process holds in memory or one step reads, with their defaults.
 SHARD_BYTES = "spark.reelrank.shardBytes"
 SOLVER_BYTES = "spark.reelrank.solverBytes"
-DEFAULT_LIMITS = {SHARD_BYTES: 256 * 2**20, SOLVER_BYTES: 2 * 2**30}
+BATCH_BYTES = "spark.reelrank.streamBatchBytes"
+TABLE_BUCKETS = "spark.reelrank.tableBuckets"
+DEFAULT_LIMITS = {SHARD_BYTES: 256 * 2**20, SOLVER_BYTES: 2 * 2**30, BATCH_BYTES: 4 * 2**30, TABLE_BUCKETS: 8}
 
 
 def session_builder(app_name: str) -> SparkSession.Builder:
@@ -42,16 +47,37 @@ def limit(spark: SparkSession, name: str) -> int:
     return int(spark.conf.get(name, str(DEFAULT_LIMITS[name])))
 
 
+@contextlib.contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Apply a setting for a while, unless the session has its own value for it."""
+    is_unset = spark.conf.get(name, None) is None
+    if is_unset:
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        if is_unset:
+            spark.conf.unset(name)
+
+
 def shared_root(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may fall back to a temporary one."""
+    """The folder that all executors can reach.
+
+    Only a session within one process may go without. It gets a temporary folder, which ends with the application.
+    """
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can read and write.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="reelrank-"))
-    return context.getCheckpointDir()
+
+    def make_folder() -> str:
+        path = f"file://{tempfile.gettempdir()}/reelrank-{uuid.uuid4().hex}"
+        files.make_temporary_folder(spark, path)
+        return path
+
+    return remembered(context, "shared root", make_folder)
 
 
 def output_folder(spark: SparkSession, output_dir: str | None, job: str) -> str:
@@ -69,11 +95,20 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
+def scratch_broadcast(spark: SparkSession, value: T) -> Broadcast[T]:
+    """Broadcast a value of bounded size until ``release_scratch``, or until nothing refers to it any more."""
+    shared = spark.sparkContext.broadcast(value)
+    remembered(spark, "broadcasts", weakref.WeakSet).add(shared)
+    return shared
+
+
 def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch folders that were made for this session. Tables that read them become unusable."""
-    made = remembered(spark, "scratch", list)
-    while made:
-        files.remove_temporary_folder(spark, made.pop())
+    """Remove the scratch folders and broadcasts that were made for this session. Tables that use them are lost."""
+    folders, broadcasts = remembered(spark, "scratch", list), remembered(spark, "broadcasts", weakref.WeakSet)
+    while folders:
+        files.remove_temporary_folder(spark, folders.pop())
+    while broadcasts:
+        broadcasts.pop().destroy()
 
 
 def materialize(frame: DataFrame) -> DataFrame:

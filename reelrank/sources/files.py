@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _resolve(spark: SparkSession, path: str):
@@ -28,6 +31,17 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` of each file at or under ``path`` that is not empty, and a ``stamp`` that changes with the file."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return found.selectExpr("_metadata.file_path as path", "xxhash64(path, length, modificationTime) as stamp")
+
+
+def literal_path(uri: str) -> str:
+    """The path under which Spark's readers find exactly the file of a ``listing``, whatever its name holds."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", unquote(uri))
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     system, location = _resolve(spark, path)
     system.mkdirs(location)
@@ -55,6 +69,15 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not move {source} to {target}.")
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    system, location = _resolve(spark, path)
+    stream = system.open(location)
+    try:
+        return bytes(stream.readAllBytes()).decode("utf-8")
+    finally:
+        stream.close()
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write ``text`` as one UTF-8 file, in place of an earlier version."""
     system, location = _resolve(spark, path)

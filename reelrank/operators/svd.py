@@ -3,13 +3,14 @@
 The matrix never leaves the executors and is never shuffled. Each pass sends them a thin block of vectors with
 one number per movie, and gets back its product with the matrix and its transpose, summed over all users.
 ``RowMatrix.computeSVD`` works the same way, but one vector at a time, and so reads the ratings some hundred
-times where a block needs about ten. With too many movies for one process to hold such blocks, they are kept
-as tables too, at the price of more and dearer passes.
+times where a block needs about ten. With too many movies for one process to hold the solver's vectors, they are
+kept as a table. The steps and their result are the same either way.
 """
 
 from __future__ import annotations
 
 import math
+from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions import vectors
-from reelrank.operators.factor_tables import gram_matrix, random_factors, times
+from reelrank.operators.factor_tables import gram_matrix, remade
 from reelrank.operators.sparse import SparseRows, to_dense_vectors
 from reelrank.operators.tiles import SideTable, task_count
 from reelrank.operators.vector_sums import WeightedSum
@@ -31,7 +32,7 @@ COMPONENTS = 20
 TOLERANCE = 1e-10
 # A block this much wider than the rank converges in few passes, even where singular values are close.
 EXTRA_VECTORS = 20
-FEWEST_BLOCKS, MOST_BLOCKS = 3, 14
+MOST_BLOCKS = 14
 MAX_PASSES = 300
 
 _PRODUCTS = "position bigint, product binary"
@@ -84,62 +85,156 @@ def _gram_product(histories: DataFrame, tasks: int, ids: pd.Index, block: np.nda
     return result
 
 
-def _allowed_errors(eigenvalues: np.ndarray, tolerance: float) -> np.ndarray:
-    return tolerance * np.maximum(eigenvalues, eigenvalues[0] / 1000)
+def _hashed_noise(ids: np.ndarray, width: int, seed: int) -> np.ndarray:
+    """``width`` numbers between -1 and 1 for each id, which depend on nothing but the id and the ``seed``."""
+    draw = np.random.default_rng(seed).integers(2**63, size=width, dtype=np.uint64)
+    mixed = pd.util.hash_array((pd.util.hash_array(ids)[:, None] + draw).ravel())
+    return mixed.reshape(len(ids), width) / 2.0**63 - 1
 
 
-def _orthonormal(block: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """Orthonormal rows for the part of ``block`` outside ``basis`` (Stathopoulos and Wu, 2002)."""
+class Vectors(ABC):
+    """The solver's vectors, each with one number per movie. Only small matrices go in and out."""
+
+    size: int
+
+    @abstractmethod
+    def append_images(self, width: int) -> None:
+        """Append the products of the last ``width`` vectors with the matrix that is being solved."""
+
+    @abstractmethod
+    def products(self, width: int) -> np.ndarray:
+        """The dot products of all vectors, by row, with the last ``width``."""
+
+    @abstractmethod
+    def combine(self, keep: int, weights: np.ndarray, noise: float = 0.0, seed: int = 0) -> None:
+        """Keep the first vectors, and append for each column of ``weights`` that sum of all, plus some noise."""
+
+    @abstractmethod
+    def extremes(self) -> np.ndarray:
+        """The least and the greatest number of each vector, as two rows."""
+
+
+class VectorsInMemory(Vectors):
+    def __init__(self, ids: np.ndarray, multiply: Callable[[np.ndarray], np.ndarray]) -> None:
+        """``multiply`` takes and returns vectors as rows."""
+        self.size, self.ids, self.rows, self._multiply = len(ids), ids, np.zeros((0, len(ids))), multiply
+        self._room = self.rows
+
+    def _put(self, keep: int, new: np.ndarray) -> None:
+        if keep + len(new) > len(self._room):
+            self._room = np.vstack([self.rows[:keep], np.empty((4 * len(new), self.size))])
+        self.rows = self._room[: keep + len(new)]
+        self.rows[keep:] = new
+
+    def append_images(self, width: int) -> None:
+        self._put(len(self.rows), self._multiply(self.rows[-width:]))
+
+    def products(self, width: int) -> np.ndarray:
+        return self.rows @ self.rows[-width:].T
+
+    def combine(self, keep: int, weights: np.ndarray, noise: float = 0.0, seed: int = 0) -> None:
+        sums = weights.T @ self.rows
+        self._put(keep, sums + noise * _hashed_noise(self.ids, len(sums), seed).T if noise else sums)
+
+    def extremes(self) -> np.ndarray:
+        return np.array([self.rows.min(axis=1), self.rows.max(axis=1)])
+
+
+class _VectorsInTable(Vectors):
+    """The vectors as the ``factors`` of a table of movies."""
+
+    def __init__(self, histories: DataFrame, movies: DataFrame, size: int) -> None:
+        self.size, self._count, self._histories = size, 0, histories
+        self.table = movies.withColumn("factors", vectors.from_dense(F.array().cast("array<double>")))
+
+    def append_images(self, width: int) -> None:
+        last = self.table.withColumn("factors", vectors.from_dense(F.slice("factors.weights", -width, width)))
+        sent = last.select("movie_id", vectors.scaled("factors", F.col("scale")).alias("factors"))
+        users = self._histories.withColumn("factors", F.col("history"))
+        sums = (
+            WeightedSum("factors", SideTable(sent, "movie_id"), "factors")
+            .apply(users, "user_id")
+            .select("factors", F.inline(vectors.entries("history")).alias("movie_id", "rating"))
+            .select("movie_id", "rating", F.inline(vectors.entries("factors")))
+            .groupBy("movie_id", "key")
+            .agg(F.expr("sum(rating * weight) as total"))
+            .groupBy("movie_id")
+            .agg(F.expr("map_from_entries(collect_list(struct(key, total))) as sums"))
+        )
+        image = F.expr(f"transform(sequence(1L, {width}L), key -> scale * zeroifnull(try_element_at(sums, key)))")
+        both = vectors.from_dense(F.concat("factors.weights", image))
+        joined = self.table.join(sums.hint("merge"), "movie_id", "left")
+        self.table, self._count = materialize(joined.withColumn("factors", both).drop("sums")), self._count + width
+
+    def products(self, width: int) -> np.ndarray:
+        return gram_matrix(self.table, self._count, width)
+
+    def combine(self, keep: int, weights: np.ndarray, noise: float = 0.0, seed: int = 0) -> None:
+        def combined(ids: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+            return np.hstack([matrix[:, :keep], matrix @ weights + noise * _hashed_noise(ids, weights.shape[1], seed)])
+
+        self.table, self._count = materialize(remade(self.table, "movie_id", combined)), keep + weights.shape[1]
+
+    def extremes(self) -> np.ndarray:
+        by_vector = self.table.select(F.inline(vectors.entries("factors"))).groupBy("key")
+        return np.array(sorted(by_vector.agg(F.min("weight"), F.max("weight")).collect())).T[1:]
+
+
+def _orthonormalize(store: Vectors, settled: int, width: int) -> None:
+    """Make the last ``width`` vectors orthonormal, also to those before them (Stathopoulos and Wu, 2002)."""
     while True:
-        block = block - block @ basis.T @ basis
-        values, rotation = np.linalg.eigh(block @ block.T)
-        block = (rotation / np.sqrt(np.maximum(values, 1e-15 * values[-1]))).T @ block
-        if not values[0] < values[-1] / 2:
-            return block
-
-
-def leading_eigenpairs(
-    multiply: Callable[[np.ndarray], np.ndarray],
-    size: int,
-    count: int,
-    max_blocks: int = MOST_BLOCKS,
-    tolerance: float = TOLERANCE,
-) -> tuple[np.ndarray, np.ndarray]:
-    """Block Lanczos (Golub and Underwood, 1977) for a positive semi-definite matrix. Vectors are rows.
-
-    The search restarts from its best vectors whenever its basis has grown to ``max_blocks`` blocks.
+        overlaps, gram = np.vsplit(store.products(width), [settled])
+        values, rotation = np.linalg.eigh(gram - overlaps.T @ overlaps)
+        scale = np.diag(gram).max()
+        whitening = rotation / np.sqrt(np.maximum(values, 1e-15 * scale)) @ rotation.T
+        store.combine(settled, np.vstack([-overlaps @ whitening, whitening]))
+        if values[0] >= scale / 2:
+            return
+
+
+def leading_eigenvalues(
+    store: Vectors, count: int, max_blocks: int = MOST_BLOCKS, tolerance: float = TOLERANCE
+) -> np.ndarray:
+    """Block Lanczos (Golub and Underwood, 1977) for a positive semi-definite matrix.
+
+    The empty ``store`` ends up with the eigenvectors, each with its largest number positive. The search restarts from
+    its best vectors whenever its basis has grown to ``max_blocks`` blocks.
     """
-    width, random = min(size, count + EXTRA_VECTORS), np.random.default_rng(0)
-    block = random.standard_normal((width, size))
-    basis, projected, next_check = np.zeros((0, size)), np.zeros((0, 0)), 0
-    for number in range(MAX_PASSES):
-        block = _orthonormal(block, basis)
-        basis, image = np.vstack([basis, block]), multiply(block)
-        projected = np.vstack([np.pad(projected, [(0, 0), (0, len(block))]), image @ basis.T])
-        outside = image - projected[-len(block) :] @ basis
+    width = block = min(store.size, count + EXTRA_VECTORS)
+    store.combine(0, np.zeros((0, width)), noise=1.0)
+    projected, next_check = np.zeros((0, 0)), 0
+    for number in range(1, MAX_PASSES):
+        _orthonormalize(store, len(projected), block)
+        store.append_images(block)
+        inside = store.products(block)[:-block]
+        projected, basis = np.vstack([np.pad(projected, [(0, 0), (0, block)]), inside.T]), len(inside)
         # Noise at the level of rounding errors keeps the next block's rank full when the matrix runs out of it.
-        noise = random.standard_normal(outside.shape) * (1e-14 * projected.max() / math.sqrt(size))
-        block = (outside + noise)[: size - len(basis)]
-
-        is_full = len(basis) >= min(size, max_blocks * width)
-        if number < next_check and not is_full:
-            continue
-        values, rotation = np.linalg.eigh(projected, "L")
-        values, rotation = values[::-1][:count], np.ascontiguousarray(rotation.T[::-1][:width])
-        errors = np.linalg.norm(rotation[:count, -len(outside) :] @ outside, axis=1)
-        allowed = _allowed_errors(values, tolerance)
-        if len(basis) == size or np.all(errors <= allowed):
-            return values, rotation[:count] @ basis
-        # A pass hardly ever gains more than two digits, so checking any sooner would be in vain.
-        next_check = number + np.log10(errors / allowed + 1).max() / 2
+        noise = 1e-14 * projected.max() / math.sqrt(store.size)
+        store.combine(basis, np.vstack([-inside, np.eye(block)]), noise, number)
+
+        is_full = basis >= min(store.size, max_blocks * width)
+        if number >= next_check or is_full:
+            values, rotation = np.linalg.eigh(projected, "L")
+            values, best = values[::-1][:count], np.pad(rotation[:, ::-1][:, :width], [(0, block), (0, 0)])
+            last = best[basis - block : basis, :count]
+            errors = np.sqrt(np.abs(np.vecdot(last.T, last.T @ store.products(block)[basis:])))
+            allowed = tolerance * np.maximum(values, values[0] / 1000)
+            if basis == store.size or np.all(errors <= allowed):
+                store.combine(0, best[:, :count])
+                store.combine(0, np.diag(np.where(store.extremes().sum(axis=0) < -1e-9, -1.0, 1.0)))
+                return values
+            # A pass hardly ever gains more than two digits, so checking any sooner would be in vain.
+            next_check = number + np.log10(errors / allowed + 1).max() / 2
         if is_full:
-            block, basis, projected = rotation @ basis, basis[:0], projected[:0, :0]
+            store.combine(0, best)
+            projected = projected[:0, :0]
+        elif basis + block > store.size:
+            store.combine(store.size, np.zeros((basis + block, 0)))
+            block = store.size - basis
     raise ArithmeticError("The singular value decomposition did not converge.")
 
 
-def _solve_with_blocks(
-    histories: DataFrame, movies: DataFrame, rank: int, tolerance: float, max_blocks: int, tasks: int
-) -> tuple[np.ndarray, DataFrame]:
+def _vectors_in_memory(histories: DataFrame, movies: DataFrame, tasks: int) -> VectorsInMemory:
     spark, columns = histories.sparkSession, movies.toArrow().sort_by("movie_id")
     ids, scale = pd.Index(np.asarray(columns["movie_id"])), np.asarray(columns["scale"])
 
@@ -147,48 +242,7 @@ def _solve_with_blocks(
         slices = np.array_split(scale * block, min(len(block), math.ceil(block.nbytes / limit(spark, SHARD_BYTES))))
         return scale * np.vstack([_gram_product(histories, tasks, ids, each) for each in slices])
 
-    values, factors = leading_eigenpairs(multiply, len(ids), rank, max_blocks, tolerance)
-    factors *= np.sign(factors[np.arange(rank), np.abs(factors).argmax(axis=1)])[:, None]
-    return values, spark.createDataFrame(pa.table({"movie_id": ids.values, "factors": to_dense_vectors(factors.T)}))
-
-
-def _beside_image(histories: DataFrame, block: DataFrame, width: int) -> DataFrame:
-    """The table ``block``, with each movie's factors followed by its row of the product with A'A."""
-    sent = SideTable(block.select("movie_id", vectors.scaled("factors", F.col("scale")).alias("factors")), "movie_id")
-    users = WeightedSum("factors", sent, "factors").apply(histories.withColumn("factors", F.col("history")), "user_id")
-    sums = (
-        users.select("factors", F.inline(vectors.entries("history")).alias("movie_id", "rating"))
-        .select("movie_id", "rating", F.inline(vectors.entries("factors")))
-        .groupBy("movie_id", "key")
-        .agg(F.expr("sum(rating * weight) as total"))
-        .groupBy("movie_id")
-        .agg(F.expr("map_from_entries(collect_list(struct(key, total))) as sums"))
-    )
-    image = F.expr(f"transform(sequence(1L, {width}L), key -> scale * zeroifnull(try_element_at(sums, key)))")
-    both = vectors.from_dense(F.concat("factors.weights", image))
-    return materialize(block.join(sums.hint("merge"), "movie_id", "left").withColumn("factors", both).drop("sums"))
-
-
-def _solve_with_tables(
-    histories: DataFrame, movies: DataFrame, rank: int, tolerance: float, width: int
-) -> tuple[np.ndarray, DataFrame]:
-    """Subspace iteration, in which nothing leaves the executors but matrices of a few ``width`` on a side."""
-    block = movies.select("*", random_factors("movie_id", width, seed=0))
-    for _ in range(MAX_PASSES):
-        both = _beside_image(histories, block, width)
-        overlaps, projected = np.hsplit(gram_matrix(both, 2 * width)[:width], 2)
-        whitening = np.linalg.inv(np.linalg.cholesky(overlaps))
-        values, rotation = np.linalg.eigh(whitening @ projected @ whitening.T)
-        values, rotation = values[::-1], whitening.T @ rotation[:, ::-1]
-        # Times these, ``both`` gives the best eigenvectors so far, and their images.
-        best, images = np.pad(rotation, [(0, width), (0, 0)]), np.pad(rotation, [(width, 0), (0, 0)])
-        errors = np.sqrt(np.diag(gram_matrix(times(both, images - best * values), width)))
-        if np.all((errors <= _allowed_errors(values, tolerance))[:rank]):
-            return values[:rank], times(both, best[:, :rank]).drop("scale")
-        # A small shift keeps the vectors alive that the matrix sends to zero.
-        shift = 1e-6 * values[0]
-        block = materialize(times(both, (images + shift * best) / (values + shift)))
-    raise ArithmeticError("The singular value decomposition did not converge.")
+    return VectorsInMemory(ids.values, multiply)
 
 
 def truncated_svd(
@@ -207,12 +261,14 @@ def truncated_svd(
         return Decomposition(small_table(spark, [], f"movie_id bigint, factors {vectors.VECTOR}"), [], is_truncated)
 
     movies, width = movies.select("movie_id", "scale"), min(movie_count, rank + EXTRA_VECTORS)
-    blocks = min(MOST_BLOCKS, limit(spark, SOLVER_BYTES) // (8 * movie_count * width))
-    if blocks >= FEWEST_BLOCKS:
-        tasks = task_count(histories, user_count)
-        values, factors = _solve_with_blocks(histories, movies, rank, tolerance, blocks, tasks)
+    if 8 * movie_count * width * (MOST_BLOCKS + 2) <= limit(spark, SOLVER_BYTES):
+        store = _vectors_in_memory(histories, movies, task_count(histories, user_count))
+        values = leading_eigenvalues(store, rank, tolerance=tolerance)
+        factors = spark.createDataFrame(pa.table({"movie_id": store.ids, "factors": to_dense_vectors(store.rows.T)}))
     else:
-        values, factors = _solve_with_tables(histories, movies, rank, tolerance, width)
+        store = _VectorsInTable(histories, movies, movie_count)
+        values = leading_eigenvalues(store, rank, tolerance=tolerance)
+        factors = store.table.drop("scale")
     singular_values = np.sqrt(np.where(values > 1e-12 * values[0], values, 0.0))
     return Decomposition(materialize(factors), singular_values.tolist(), is_truncated)
 

@@ -20,10 +20,13 @@ from pyspark.sql import functions as F
 from reelrank.functions import vectors
 from reelrank.operators.sparse import InvertedIndex, SparseRows, block_ranges, to_vectors
 from reelrank.operators.tiles import SideTable, measure
+from reelrank.operators.vector_sums import add_up
 from reelrank.runtime import concurrently
 
 # The work on one user's movie pairs is split over tasks once it exceeds this many products.
 PRODUCTS_PER_TASK = 100_000_000
+# About so many partial vectors of one movie are added up in one task; more take further levels.
+FAN_IN = 32
 
 
 def mean_centered(train: DataFrame) -> DataFrame:
@@ -46,36 +49,44 @@ def _divide_by_norms(batches: Iterable[pa.RecordBatch], movies: pa.Table) -> Ite
         yield pa.record_batch({"user_id": batch["user_id"], "shares": shares.to_column()})
 
 
-def _tile_products(batches: Iterable[pa.RecordBatch], users: pa.Table, as_pairs: bool) -> Iterator[pa.RecordBatch]:
+def _tile_products(
+    batches: Iterable[pa.RecordBatch], users: pa.Table, one_sided: bool, count_raters: bool, least: float | None
+) -> Iterator[pa.RecordBatch]:
     """Multiply the tile's movies with all movies, over the tile's users."""
     cells = SparseRows.of(users.sort_by("user_id")["shares"])
     columns, movie_ids = pd.factorize(cells.keys, sort=True)
     by_user = InvertedIndex(len(movie_ids), cells.rows, columns, cells.weights)
-    raters = by_user.mapped(lambda weight: (weight != 0).astype(float)) if as_pairs else None
+    raters = by_user.mapped(lambda weight: (weight != 0).astype(float)) if count_raters else None
 
     for batch in batches:
         own_ids = np.asarray(batch["movie_id"])
         own_movies = cells.located(pd.Index(own_ids)).transposed(len(own_ids))
-        for start, stop in block_ranges(len(own_ids), len(movie_ids)):
+        for start, stop in block_ranges(len(own_ids) if len(users) else 0, len(movie_ids)):
             movies = own_movies.between(start, stop)
             sums = {"similar": by_user.multiply(movies)}
-            if as_pairs:
+            if count_raters:
                 sums["common"] = raters.multiply(movies.ones())
-                present = (sums["common"] != 0) & (movie_ids > own_ids[start:stop, None])
-            else:
-                present = sums["similar"] != 0
+            present = sums.get("common", sums["similar"]) != 0 if least is None else sums["similar"] >= least
+            if one_sided:
+                present &= movie_ids > own_ids[start:stop, None]
             packed = {name: to_vectors(block, movie_ids, present) for name, block in sums.items()}
-            yield pa.record_batch({"movie_id": own_ids[start:stop], **packed})
+            shard = pa.repeat(users["user_id"][0], stop - start)
+            yield pa.record_batch({"movie_id": own_ids[start:stop], "shard": shard, **packed})
 
 
-def _partial_products(
-    histories: DataFrame, totals: DataFrame, as_pairs: bool, thin_out: Callable[[DataFrame], DataFrame] | None = None
-) -> tuple[DataFrame, bool]:
-    """Per shard of users and movie, the movie's dot products with all movies; and whether there is one shard.
+def _movie_products(
+    histories: DataFrame,
+    totals: DataFrame,
+    one_sided: bool = False,
+    count_raters: bool = False,
+    thin_out: Callable[[DataFrame], DataFrame] | None = None,
+    least: float | None = None,
+) -> DataFrame:
+    """Per movie, its cosines with other movies as the vector ``similar``, and optionally their ``common`` raters.
 
     Users are hashed into shards of bounded size, which spreads a much-rated movie over all of them. A shard
     goes to several tasks, each owning some of the movies, if there is a very heavy rater or cores are idle.
-    With ``as_pairs``, each two movies appear once, and their ``common`` raters are counted too.
+    If ``one_sided``, each two movies appear once. Cosines below ``least`` may be left out.
     """
     norms = totals.where("rating_squares > 0").selectExpr("movie_id", "sqrt(rating_squares) as norm")
     longest = histories.selectExpr("zeroifnull(max(size(history.keys)))")
@@ -87,41 +98,32 @@ def _partial_products(
     shares = thin_out(shares) if thin_out else shares
     users = SideTable(shares, "user_id", broadcastable=False, shard_rows=math.inf, size=size)
 
-    kernel = functools.partial(_tile_products, as_pairs=as_pairs)
-    schema = f"movie_id bigint, similar {vectors.VECTOR}" + (f", common {vectors.VECTOR}" if as_pairs else "")
+    least = least if users.shards == 1 else None
+    kernel = functools.partial(_tile_products, one_sided=one_sided, count_raters=count_raters, least=least)
+    schema = f"movie_id bigint, shard bigint, similar {vectors.VECTOR}" + f", common {vectors.VECTOR}" * count_raters
     partial = users.compare(norms, "movie_id", kernel, schema, min_blocks=1 + heaviest**2 // PRODUCTS_PER_TASK)
-    # The shards' vectors of a movie travel packed, and are taken apart only where they are added up.
-    return (partial, True) if users.shards == 1 else (partial.repartition("movie_id"), False)
+    parts = users.shards
+    while parts > 1:
+        parts = math.ceil(parts / FAN_IN)
+        partial = add_up(partial.withColumn("shard", F.pmod(F.xxhash64("shard"), F.lit(parts))), ["movie_id", "shard"])
+    return partial.drop("shard")
 
 
 def similar_movie_vectors(histories: DataFrame, totals: DataFrame) -> DataFrame:
     """Per movie, the vector ``similar`` of its cosines with every movie that shares a rater, itself too."""
-    partial, is_complete = _partial_products(histories, totals, as_pairs=False)
-    if is_complete:
-        return partial
-    return (
-        partial.select("movie_id", F.inline(vectors.entries("similar")))
-        .groupBy("movie_id", "key")
-        .agg(F.sum("weight").alias("weight"))
-        .groupBy("movie_id")
-        .agg(vectors.collect_vector(F.col("key"), F.col("weight")).alias("similar"))
-    )
-
-
-def _pair_sums(partial: DataFrame, is_complete: bool) -> DataFrame:
-    entries = F.arrays_zip("similar.keys", F.col("common.weights").cast("array<bigint>"), "similar.weights")
-    pairs = partial.select(
-        F.col("movie_id").alias("movie_a"), F.inline(entries).alias("movie_b", "common_users", "similarity")
-    )
-    if not is_complete:
-        sums = [F.sum(name).alias(name) for name in ("common_users", "similarity")]
-        pairs = pairs.groupBy("movie_a", "movie_b").agg(*sums)
+    return _movie_products(histories, totals)
+
+
+def _pairs(products: DataFrame, **figures: Column) -> DataFrame:
+    entries = F.inline(F.arrays_zip("similar.keys", *figures.values(), "similar.weights"))
+    pairs = products.select(F.col("movie_id").alias("movie_a"), entries.alias("movie_b", *figures, "similarity"))
     return pairs.withColumn("similarity", F.expr("greatest(-1d, least(1d, similarity))"))
 
 
 def movie_pair_cosines(histories: DataFrame, totals: DataFrame) -> DataFrame:
     """One row per two movies that share a rater, with the number of ``common_users`` and their ``similarity``."""
-    return _pair_sums(*_partial_products(histories, totals, as_pairs=True))
+    products = _movie_products(histories, totals, one_sided=True, count_raters=True)
+    return _pairs(products, common_users=F.col("common.weights").cast("array<bigint>"))
 
 
 def strong_movie_pairs(histories: DataFrame, totals: DataFrame, threshold: float = 0.1, seed: int = 42) -> DataFrame:
@@ -143,5 +145,6 @@ def strong_movie_pairs(histories: DataFrame, totals: DataFrame, threshold: float
         raised = F.transform("drawn.weight", lambda weight: F.signum(weight) * F.greatest(F.abs(weight), F.lit(floor)))
         return drawn.select("user_id", vectors.vector(F.col("drawn.key"), raised).alias("shares"))
 
-    pairs = _pair_sums(*_partial_products(histories, totals, as_pairs=True, thin_out=sample))
-    return pairs.where(F.col("similarity") >= 0.75 * threshold).drop("common_users")
+    least = 0.75 * threshold
+    products = _movie_products(histories, totals, one_sided=True, thin_out=sample, least=least)
+    return _pairs(products).where(F.col("similarity") >= least)

@@ -1,4 +1,4 @@
-"""Sums of movie vectors over each row's movies: taste profiles, user factors and the spread of a list."""
+"""Sums of vectors: over the rows of a group, or over each row's movies, as for profiles and user factors."""
 
 from __future__ import annotations
 
@@ -6,14 +6,50 @@ import functools
 from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.sparse import InvertedIndex, SparseRows, block_ranges, to_vectors
+from reelrank.operators.sparse import InvertedIndex, SparseRows, block_ranges, dense_sum, to_vectors
 from reelrank.operators.tiles import Kernel, SideTable, extended_schema
 
 
+def _add_runs(rows: pa.Table, key: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """One row for each run of an equal ``key``."""
+    keys = np.array([rows[name] for name in key])
+    is_first = np.append(True, (keys[:, 1:] != keys[:, :-1]).any(axis=0))
+    vectors = {name: SparseRows.of(rows[name]) for name in rows.column_names[len(key) :]}
+    entries, firsts = next(iter(vectors.values())), np.flatnonzero(is_first)
+    runs, (slots, names) = (np.cumsum(is_first) - 1)[entries.rows], pd.factorize(entries.keys, sort=True)
+    for start, stop in block_ranges(len(firsts), len(names)):
+        own = slice(*np.searchsorted(runs, [start, stop]))
+        cells = (stop - start, len(names)), runs[own] - start, slots[own]
+        present = np.zeros(cells[0], bool)
+        present[cells[1:]] = True
+        sums = [to_vectors(dense_sum(*cells, each.weights[own]), names, present) for each in vectors.values()]
+        yield pa.record_batch([*keys[:, firsts[start:stop]], *sums], rows.column_names)
+
+
+def add_up(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per ``key`` of bigint columns, with the sum of each other column: vectors that a row keys alike.
+
+    The vectors travel packed, which is many times cheaper than a row per entry, and are added as they stream by.
+    """
+
+    def kernel(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            tables = [pa.Table.from_batches([each]) for each in (*unfinished, batch)]
+            *finished, last = _add_runs(pa.concat_tables(tables, promote_options="permissive"), key)
+            yield from (*finished, last[:-1])
+            unfinished = [last[-1:]]
+        yield from unfinished
+
+    ordered = rows.select(*key, *rows.drop(*key).columns).repartition(*key).sortWithinPartitions(*key)
+    return ordered.mapInArrow(kernel, ordered.schema.toNullable())
+
+
 def _by_movie(movies: pa.Table, movie_vectors: SparseRows) -> tuple[InvertedIndex, np.ndarray]:
     """The vectors as a matrix that is looked up by movie id, and the vector key of each of its columns."""
     keys, columns = np.unique(movie_vectors.keys, return_inverse=True)

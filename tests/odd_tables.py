@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import string
 from datetime import datetime, timedelta
 
 NAN, INFINITY = float("nan"), float("inf")
@@ -18,6 +19,7 @@ HOT_MOVIE, UNLISTED_MOVIE, UNRATED_MOVIE = 100, 900, 901
 
 GENRES = ["Action", "Comedy", "Drama", "Sci-Fi", "Horror", "Film-Noir"]
 WORDS = ["night", "river", "the", "of", "Élan", "space", "ghost", "love", "war_2", "x", "東京物語", "dark", "house"]
+ONE_LONG_WORD = "".join(f"{number:03}" for number in range(1000))
 MODELS = ["popularity", "user_cf", "item_cf", "matrix_factorization", "content_based", "hybrid"]
 
 
@@ -120,6 +122,7 @@ def _tags(draw: random.Random) -> list[tuple]:
     ]
     texts = ["  DARK\t", "\u3000dark\u00a0", "", " ", "a+b [c]", "supercalifragilistic", "\U0001f600", "Ａ", "the of"]
     odd = [(1, None, "lost", 1), (None, 102, "anonymous", None), (1, 103, None, 1), (1, 205, " ", 1), (1, 999, "x", 1)]
+    odd.append((3, 105, ONE_LONG_WORD, 1))
     return [*ordinary, *ordinary[:9], *[(2, 101, text, START) for text in texts], (3, 104, "long word " * 300, 1), *odd]
 
 
@@ -135,8 +138,10 @@ def _profiles(draw: random.Random) -> list[tuple]:
         (["(no genres listed)"], "a+b [c] .* | (19", 7),
         (["Comedy"], "supercalifragilistic supercalifragilisticX ercalifragilist", 0),
         (["Action"], "e", 31),
+        (None, " ".join([*string.ascii_lowercase, *map("".join, itertools.product("aeghilorstv", repeat=2))]), 10),
+        (None, f"{ONE_LONG_WORD[1500:1600]} {ONE_LONG_WORD[-3:]} {ONE_LONG_WORD[:20]}x", 10),
     ]
-    return [(number, *row, moment(START)) for number, row in enumerate([*ordinary, *odd])]
+    return [(number, *row, moment(START + number % 3 * DAY)) for number, row in enumerate([*ordinary, *odd])]
 
 
 def _served(draw: random.Random) -> list[tuple]:
@@ -181,7 +186,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[tuple]]:
     askers, lengths = [*USERS[:20], 70, 71, 72, 74, 75, 999], [5, 10, 30, None]
     requests = [(user, model, draw.choice(lengths)) for user in askers for model in draw.sample([*MODELS, None], 6)]
     requests += [(None, "hybrid", 5), (1, "Hybrid", 5), (1, "hybrid", 0), (1, "hybrid", 31), (999, None, None)]
-    requests = [(number, *row, moment(START)) for number, row in enumerate(requests)]
+    requests = [(number, *row, moment(START + number % 3 * DAY)) for number, row in enumerate(requests)]
     odd_scores = [1.0, None, NAN, -INFINITY]
     scores = [
         (scorer, user, draw.choice([*MOVIES, 999]), draw.choice([draw.uniform(-9, 9)] * 9 + odd_scores))

@@ -20,7 +20,7 @@ from reelrank.models.recommend import CatalogRanker
 from reelrank.operators.ordering import fixed_sample
 from reelrank.operators.ranking import ranked_rows
 from reelrank.operators.scores import Block, Score, with_parts
-from reelrank.runtime import concurrently, materialize, union_all
+from reelrank.runtime import materialize
 
 PROBE_USERS = 1000
 # A movie is shortlisted if it is within this many list lengths of the top for some probe user.
@@ -68,8 +68,8 @@ def shortlisted_lists(
             break
         probe_users *= 4
 
-    # Someone who has seen much of the shortlist needs the rest of the catalog.
-    is_light = F.size("history.keys") + k <= size / 2
-    routes = [(ranker.narrowed(shortlist), is_light), (ranker, ~is_light)]
-    steps = [lambda by=by, users=users: by.lists(audience.where(users), {"lists": model}, k) for by, users in routes]
-    return union_all(concurrently(store.spark, steps)).drop("model")
+    # Someone who may have seen nearly all of the shortlist joins the probe, so that their list is full too.
+    avid = audience.where(F.size("history.keys") + k > size)
+    if not avid.isEmpty():
+        shortlist = shortlist.unionByName(_nominations(ranker, model, avid, k))
+    return ranker.narrowed(shortlist).lists(audience, {"lists": model}, k).drop("model")

@@ -16,7 +16,7 @@ class PopularityTable:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._ledger = RatingLedger(spark, folder)
-        self.figures = KeyedTable(spark, f"{folder}/movie_popularity", _FIGURES, ["movie_id"])
+        self.figures = KeyedTable(spark, f"{folder}/movie_popularity", _FIGURES, ["movie_id"], buckets=1)
 
     def apply(self, delivery: DataFrame, movies: DataFrame) -> None:
         """Apply raw ratings; the catalog is the clean ``movies`` that are rated afterwards.

@@ -6,8 +6,6 @@ goes on from what is stored and changes nothing that was already applied.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,28 +47,28 @@ def refresh_movie_popularity(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def refresh_changed_user_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the stored item-based lists of the users whose ratings changed, without a new fit; return all lists."""
+    """Replace the stored item-based lists of the users whose ratings changed, without a new fit; return all lists.
+
+    The merged ratings are stored too, so each delivery builds on all earlier ones.
+    """
     folder = output_folder(spark, output_dir, "item_based_lists")
-    store, models = FeatureStore.read(spark, data_dir), FrozenModels(spark, folder)
+    models, ratings = FrozenModels(spark, folder), stored_ratings(spark, f"{folder}/ratings")
     lists = KeyedTable(spark, f"{folder}/lists", _STORED_LISTS, ["user_id"])
-
-    def start() -> Callable[[DataFrame], DataFrame]:
-        if lists.next_version() > 0:
-            return models.item_based()
-        models.save_similarities(store)
-        loaded = models.item_based()
-        lists.replace(loaded(store.histories).withColumn("refreshed", F.lit(False)), version=0)
-        return loaded
-
-    def changed_histories() -> DataFrame:
-        delivery = materialize(cleaning.latest_ratings(read_table(spark, data_dir, "rating_updates")))
-        known = store.ratings.join(delivery, "user_id", "left_semi")
-        changes = materialize(rating_changes(delivery, known).drop("replaced"))
-        both = store.ratings.join(changes, "user_id", "left_semi").unionByName(changes)
-        return rating_histories(cleaning.latest_ratings(both))
-
-    make_lists, changed = concurrently(spark, [start, changed_histories])
-    lists.upsert(make_lists(changed).withColumn("refreshed", F.lit(True)), lists.next_version())
+    if lists.next_version() == 0:
+        store = FeatureStore.read(spark, data_dir)
+        concurrently(spark, [lambda: models.save_similarities(store), lambda: ratings.replace(store.ratings, 0)])
+        make_lists = models.item_based()
+        lists.replace(make_lists(store.histories).withColumn("refreshed", F.lit(False)), version=0)
+    else:
+        make_lists = models.item_based()
+
+    # The lists are written last, so a run that was stopped repeats its version from the start.
+    version = lists.next_version()
+    delivery = materialize(cleaning.latest_ratings(read_table(spark, data_dir, "rating_updates")))
+    changes = materialize(rating_changes(delivery, ratings.read(before=version, keys=delivery)))
+    ratings.upsert(changes, version)
+    changed = rating_histories(ratings.read(before=version + 1, keys=changes.select("user_id").distinct()))
+    lists.upsert(make_lists(changed).withColumn("refreshed", F.lit(True)), version)
     return ranked_rows(lists.read()).select("user_id", "rank", "movie_id", "score", "refreshed")
 
 

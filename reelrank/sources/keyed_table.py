@@ -1,7 +1,8 @@
-"""Upserts on plain Parquet, at a cost that follows the size of the change rather than of the table."""
+"""Upserts on plain Parquet, at a cost that follows the buckets that a change touches rather than the table."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
@@ -9,29 +10,32 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelrank.runtime import small_table
+from reelrank.runtime import TABLE_BUCKETS, limit, small_table
 from reelrank.sources import files
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+# A commit holds changed rows, all rows of some buckets, or all rows of the table.
+_CHANGES, _FOLDED, _SNAPSHOT = "changes", "folded", "snapshot"
 
 
 class _Commit(NamedTuple):
     version: int
     kind: str
+    buckets: int
     label: str
 
     @property
     def folder(self) -> str:
-        return f"{self.version:010d}.{self.kind}.{self.label}"
+        return f"{self.version:010d}.{self.kind}.{self.buckets}.{self.label}"
 
 
 class KeyedTable:
     """A table with one row per ``key``, stored as numbered folders of changed rows.
 
-    A reader takes the last snapshot and the changes since, and keeps each key's winner: the row that is
-    greatest by ``precedence``, by default the one written last. A folder counts only once its write has
-    finished, and writing a version again replaces it. A job that is stopped at any point can therefore repeat
-    its last step without losing or doubling anything. One writer at a time; old versions are kept.
+    Each folder is partitioned into buckets by the hash of the first key column. A reader takes a bucket's last full
+    copy and the changes since, and keeps each key's winner: the row that is greatest by ``precedence``, by default
+    the one written last. A folder counts only once its write has finished, and writing a version again replaces it.
+    A job that is stopped at any point can therefore repeat its last step without losing or doubling anything.
+    One writer at a time. A table keeps the number of ``buckets`` that it began with, and never deletes old versions.
     """
 
     def __init__(
@@ -42,32 +46,54 @@ class KeyedTable:
         key: Sequence[str],
         precedence: Column | None = None,
         compact_after: int = 32,
+        buckets: int | None = None,
     ) -> None:
         self.spark, self.path, self.key = spark, path, list(key)
         self._schema = StructType.fromDDL(schema)
         self._precedence = F.col("_version") if precedence is None else precedence
         self._compact_after = compact_after
+        self._buckets = next((commit.buckets for commit in self._commits()), buckets or limit(spark, TABLE_BUCKETS))
+        first_key = F.col(key[0]).cast(self._schema[key[0]].dataType)
+        self._bucket = F.pmod(F.xxhash64(first_key), F.lit(self._buckets)).alias("bucket")
 
     def _commits(self, before: int | None = None) -> Iterator[_Commit]:
-        """The finished commits, newest first; a snapshot is newer than the changes of its own version."""
-        parts = (name.split(".", 2) for name in files.child_names(self.spark, self.path))
-        for commit in sorted((_Commit(int(version), kind, label) for version, kind, label in parts), reverse=True):
+        """The finished commits, newest first; a full copy is newer than the changes of its own version."""
+        parts = (name.split(".", 3) for name in files.child_names(self.spark, self.path))
+        for commit in sorted((_Commit(int(v), kind, int(n), label) for v, kind, n, label in parts), reverse=True):
             is_wanted = before is None or commit.version < before
             if is_wanted and files.is_committed(self.spark, f"{self.path}/{commit.folder}"):
                 yield commit
 
-    def _live_commits(self, before: int | None = None) -> list[_Commit]:
-        """The commits back to the last snapshot."""
-        live = []
+    def _live_folders(self, before: int | None = None) -> dict[int, list[str]]:
+        """By bucket, its folders back to its last full copy."""
+        live, settled = defaultdict(list), set()
         for commit in self._commits(before):
-            live.append(commit)
+            names = files.child_names(self.spark, f"{self.path}/{commit.folder}")
+            present = {int(name.removeprefix("bucket=")) for name in names if name.startswith("bucket=")}
+            for bucket in present - settled:
+                live[bucket].append(f"{self.path}/{commit.folder}/bucket={bucket}")
             if commit.kind == _SNAPSHOT:
                 break
+            settled |= present if commit.kind == _FOLDED else set()
         return live
 
+    def _winners(self, buckets: Sequence[list[str]], keys: DataFrame | None = None) -> DataFrame:
+        if not any(buckets):
+            return small_table(self.spark, [], self._schema)
+        reader = self.spark.read.schema(StructType(list(self._schema)).add("_version", "long"))
+        rows = reader.parquet(*(folder for folders in buckets for folder in folders), recursiveFileLookup=True)
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi")
+        if max(map(len, buckets)) > 1:
+            values = F.struct(*rows.drop(*self.key).columns)
+            winners = rows.groupBy(*self.key).agg(F.max_by(values, self._precedence).alias("winner"))
+            rows = winners.select(*self.key, "winner.*")
+        return rows.select(*self._schema.names)
+
     def _write(self, rows: DataFrame, commit: _Commit) -> None:
-        stamped = rows.select(*self._schema.names, F.lit(commit.version).cast("bigint").alias("_version"))
-        stamped.write.mode("overwrite").parquet(f"{self.path}/{commit.folder}")
+        stamped = rows.select(*self._schema.names, F.lit(commit.version).cast("bigint").alias("_version"), self._bucket)
+        writer = stamped.hint("rebalance", "bucket").write.partitionBy("bucket").mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(f"{self.path}/{commit.folder}")
 
     def next_version(self) -> int:
         return next((commit.version + 1 for commit in self._commits()), 0)
@@ -77,32 +103,22 @@ class KeyedTable:
         return {commit.label for commit in self._commits() if commit.kind == _CHANGES}
 
     def read(self, before: int | None = None, keys: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those ``before`` a version; with ``keys``, only the rows that match one."""
-        commits = self._live_commits(before)
-        if not commits:
-            return small_table(self.spark, [], self._schema)
-        stored_schema = StructType(list(self._schema)).add("_version", "long")
-        rows = self.spark.read.schema(stored_schema).parquet(*[f"{self.path}/{c.folder}" for c in commits])
-        if keys is not None:
-            rows = rows.join(keys.select(*self.key), self.key, "left_semi")
-        if len(commits) > 1:
-            values = F.struct(*[name for name in self._schema.names if name not in self.key])
-            winners = rows.groupBy(*self.key).agg(F.max_by(values, self._precedence).alias("winner"))
-            rows = winners.select(*self.key, "winner.*")
-        return rows.select(*self._schema.names)
+        """The current rows, or those ``before`` a version.
+
+        ``keys`` holds the first key column or more. Only their buckets are read, and only matching rows returned.
+        """
+        live = self._live_folders(before)
+        if keys is None:
+            return self._winners(list(live.values()))
+        touched = [row.bucket for row in keys.select(self._bucket).distinct().collect()] if len(live) > 1 else live
+        return self._winners([live[each] for each in touched], keys.select(*filter(keys.columns.count, self.key)))
 
     def upsert(self, rows: DataFrame, version: int, label: str = "batch") -> None:
-        """Store ``rows``, at most one per key, as the changes of ``version``."""
-        self._write(rows, _Commit(version, _CHANGES, label))
-        if len(self._live_commits()) > self._compact_after:
-            self.compact()
+        """Store ``rows``, at most one per key, as the changes of ``version``. Buckets with many are folded first."""
+        if crowded := [each for each in self._live_folders(version).values() if len(each) >= self._compact_after]:
+            self._write(self._winners(crowded), _Commit(version - 1, _FOLDED, self._buckets, "crowded"))
+        self._write(rows, _Commit(version, _CHANGES, self._buckets, label))
 
     def replace(self, rows: DataFrame, version: int) -> None:
         """Store ``rows`` as the whole table from ``version`` on."""
-        self._write(rows, _Commit(version, _SNAPSHOT, "all"))
-
-    def compact(self) -> None:
-        """Fold the changes into a snapshot, which can be read without a shuffle."""
-        commits = self._live_commits()
-        if len(commits) > 1:
-            self.replace(self.read(), commits[0].version)
+        self._write(rows, _Commit(version, _SNAPSHOT, self._buckets, "all"))

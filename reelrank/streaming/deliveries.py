@@ -9,15 +9,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from reelrank.runtime import release_scratch
+from reelrank.runtime import BATCH_BYTES, limit, materialize, release_scratch, setting
 from reelrank.sources import files
 from reelrank.sources.keyed_table import KeyedTable
+from reelrank.sources.tables import SCHEMAS
 
 # A streaming job: from an input stream to its configured, not yet started, writers.
 StreamJob = Callable[[DataFrame], Sequence[DataStreamWriter]]
 
 DELIVERIES = 3
 
+# State that may never be dropped outgrows the heap, so it is kept on disk.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_CHANGELOGS = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
+
 
 def batchwise(rows: DataFrame, apply: Callable[[DataFrame, int], None], progress_path: str) -> DataStreamWriter:
     """Call ``apply`` with each batch and its number. After a stop, the last batch may come a second time."""
@@ -40,13 +46,33 @@ def appending(rows: DataFrame, path: str) -> DataStreamWriter:
     return rows.writeStream.format("parquet").options(path=path, checkpointLocation=f"{path}.progress")
 
 
+def summarizing_distinct(
+    rows: DataFrame, members: KeyedTable, summarize: Callable[[DataFrame], DataFrame], summaries: KeyedTable
+) -> DataStreamWriter:
+    """Collect the distinct ``rows`` in ``members``, and renew the summaries of the groups that gain one.
+
+    The first key column of ``members`` names the group, so a batch reads only the buckets of its own groups.
+    """
+
+    def apply(batch: DataFrame, version: int) -> None:
+        batch = materialize(batch.distinct())
+        stored = members.read(before=version, keys=batch.select(members.key[0]).distinct())
+        added = materialize(batch.join(stored, members.key, "left_anti")) if version else batch
+        members.upsert(added, version)
+        grown = stored.join(added.select(members.key[0]).distinct(), members.key[0], "left_semi")
+        summaries.upsert(summarize(added.unionByName(grown)), version)
+
+    return batchwise(rows, apply, f"{summaries.path}.progress")
+
+
 def drain(spark: SparkSession, inbox: str, schema: StructType | str, job: StreamJob) -> None:
-    """Start ``job`` from its saved progress, process the files that are new in ``inbox``, and stop."""
-    stream = spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+    """Start ``job`` from its saved progress, process the files that are new in ``inbox`` in bounded batches, stop."""
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", limit(spark, BATCH_BYTES))
     queries = []
     try:
-        for writer in job(stream):
-            queries.append(writer.trigger(availableNow=True).start())
+        with setting(spark, _STATE_STORE, _ROCKS_DB), setting(spark, _CHANGELOGS, "true"):
+            for writer in job(reader.parquet(inbox, recursiveFileLookup=True)):
+                queries.append(writer.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
     finally:
@@ -62,24 +88,56 @@ def _delivery_number(table: DataFrame, arrival: Column | None, deliveries: int)
     return sum(((arrival > cut).cast("int") for cut in cuts), F.lit(0))
 
 
+def _undelivered(spark: SparkSession, schema: str, stamps: dict[str, str], seen: set[str], inbox: str) -> DataFrame:
+    """The rows of the files with these ``stamps`` that are not yet in ``inbox``.
+
+    Where files were only added, those are read. Where some were rewritten, the rows themselves are compared, and
+    a row is delivered as many more times as it has gained copies.
+    """
+    is_appended = seen <= stamps.keys()
+    paths = [files.literal_path(path) for stamp, path in stamps.items() if not (is_appended and stamp in seen)]
+    rows = spark.read.schema(schema).parquet(*paths)
+    return rows if is_appended else rows.exceptAll(spark.read.schema(schema).parquet(inbox, recursiveFileLookup=True))
+
+
 def backfill(
-    table: DataFrame, folder: str, job: StreamJob, arrival: Column | None = None, deliveries: int = DELIVERIES
+    spark: SparkSession,
+    source_dir: str,
+    table: str,
+    folder: str,
+    job: StreamJob,
+    arrival: Column | None = None,
+    deliveries: int = DELIVERIES,
 ) -> None:
-    """Feed the rows of ``table``, unchanged, to ``job`` in several deliveries, in ``arrival`` order if given.
+    """Feed ``job`` the rows of a ``table`` that it has not had yet, in several deliveries, by ``arrival`` if given.
 
     The job is stopped after each delivery and restarted from its saved progress for the next, as a scheduled
-    stream is. Calling this again with the same ``folder`` goes on where an interrupted call left off.
+    stream is. Calling this again with the same ``folder`` finishes an interrupted call, and then goes on with
+    whatever has reached the table since.
     """
-    spark = table.sparkSession
-    waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    if not files.is_committed(spark, waiting):
-        number = F.format_string("%06d", _delivery_number(table, arrival, deliveries))
-        writer = table.withColumn("delivery", number).write.partitionBy("delivery").mode("overwrite")
-        writer.option("partitionOverwriteMode", "static").parquet(waiting)
+    waiting, inbox, schema = f"{folder}/waiting", f"{folder}/inbox", SCHEMAS[table]
     files.make_folder(spark, inbox)
-    pending = [name for name in files.child_names(spark, waiting) if name.startswith("delivery=")]
-    for name in pending:
-        files.move(spark, f"{waiting}/{name}", f"{inbox}/{name}")
-        drain(spark, inbox, table.schema, job)
-    if not pending:
-        drain(spark, inbox, table.schema, job)
+
+    def deliver(intake: str) -> None:
+        for name in files.child_names(spark, f"{waiting}/{intake}"):
+            if name.startswith("delivery="):
+                files.move(spark, f"{waiting}/{intake}/{name}", f"{inbox}/{intake}-{name.removeprefix('delivery=')}")
+                drain(spark, inbox, schema, job)
+
+    # An intake counts once the stamps of the source files that it covers are in place.
+    intakes = [name for name in files.child_names(spark, waiting) if files.exists(spark, f"{waiting}/{name}/_stamps")]
+    seen = set()
+    if intakes:
+        drain(spark, inbox, schema, job)
+        deliver(intakes[-1])
+        seen = set(files.read_text(spark, f"{waiting}/{intakes[-1]}/_stamps").split())
+
+    stamps = {str(stamp): path for path, stamp in files.listing(spark, f"{source_dir}/{table}.parquet").collect()}
+    if stamps.keys() - seen:
+        rows, intake = _undelivered(spark, schema, stamps, seen, inbox), f"{len(intakes):06d}"
+        number = F.format_string("%06d", _delivery_number(rows, arrival, deliveries))
+        writer = rows.withColumn("delivery", number).write.partitionBy("delivery").mode("overwrite")
+        writer.option("partitionOverwriteMode", "static").parquet(f"{waiting}/{intake}")
+        files.write_text(spark, f"{waiting}/{intake}/_stamps.new", "\n".join(stamps))
+        files.move(spark, f"{waiting}/{intake}/_stamps.new", f"{waiting}/{intake}/_stamps")
+        deliver(intake)

@@ -14,11 +14,8 @@ from reelrank.operators.cleaning import PAIR
 from reelrank.operators.splits import RELEVANT_RATING
 from reelrank.runtime import output_folder
 from reelrank.sources.keyed_table import KeyedTable
-from reelrank.sources.tables import RATINGS, read_table
-from reelrank.streaming.deliveries import appending, backfill, batchwise, upserting
-
-# Spark's watermark starts at 1970. Event times are moved on by whole days, so that none can lie before it.
-_EVENT_TIME_SHIFT = 800_000 * DAY
+from reelrank.sources.tables import RATINGS
+from reelrank.streaming.deliveries import appending, backfill, batchwise, summarizing_distinct, upserting
 
 
 class LatestRatings:
@@ -34,42 +31,42 @@ class LatestRatings:
 
 
 class HourlyVolume:
-    """The number and level of distinct ratings per UTC hour, from a stream in ``received_at`` order.
+    """The number and level of distinct ratings per UTC hour.
 
-    A row that was received more than ``tolerance`` seconds from its own time is set aside. Of the others, none
-    can trail the newest by more than twice that, so a watermark just beyond it bounds the state and loses nothing.
+    A row that was received more than ``tolerance`` seconds from its own time is set aside. The others are kept by
+    hour instead of behind a watermark, so none is lost even if a whole delivery comes out of turn.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tolerance: int = DAY) -> None:
         schema = "hour_start bigint, rating_count bigint, rating_mean double, high_share double"
-        self.table = KeyedTable(spark, f"{folder}/hourly_volume", schema, ["hour_start"])
+        self.table = KeyedTable(spark, f"{folder}/hourly_volume", schema, ["hour_start"], buckets=1)
+        key = ["hour_start", *cleaning.RATING_COLUMNS]
+        self._counted = KeyedTable(spark, f"{folder}/counted", f"hour_start bigint, {RATINGS}", key)
         self.untimely_path, self.tolerance = f"{folder}/untimely", tolerance
 
+    @staticmethod
+    def _figures(ratings: DataFrame) -> DataFrame:
+        return ratings.groupBy("hour_start").agg(
+            F.count("*").alias("rating_count"),
+            F.avg("rating").alias("rating_mean"),
+            share(F.col("rating") >= RELEVANT_RATING).alias("high_share"),
+        )
+
     def __call__(self, updates: DataFrame) -> list[DataStreamWriter]:
         rows = cleaning.usable_ratings(updates).dropna(subset="rated_at")
         received = epoch_seconds("received_at")
         is_timely = F.col("rated_at").between(received - self.tolerance, received + self.tolerance)
-        hours = (
-            rows.where(is_timely)
-            .withColumn("event_time", F.timestamp_seconds(F.col("rated_at") + _EVENT_TIME_SHIFT))
-            .withWatermark("event_time", f"{2 * self.tolerance + 1} seconds")
-            .dropDuplicates([*PAIR, "rating", "event_time"])
-            .groupBy(F.window("event_time", f"{HOUR} seconds"))
-            .agg(
-                F.count("*").alias("rating_count"),
-                F.avg("rating").alias("rating_mean"),
-                share(F.col("rating") >= RELEVANT_RATING).alias("high_share"),
-            )
-            .withColumn("hour_start", F.unix_seconds("window.start") - _EVENT_TIME_SHIFT)
-        )
-        return [upserting(hours, self.table), appending(rows.where(~is_timely), self.untimely_path)]
+        hour = F.expr(f"rated_at - pmod(rated_at, {HOUR}) as hour_start")
+        timely = rows.where(is_timely).select(hour, *cleaning.RATING_COLUMNS)
+        hours = summarizing_distinct(timely, self._counted, self._figures, self.table)
+        return [hours, appending(rows.where(~is_timely), self.untimely_path)]
 
 
 class MovieStats:
     """Count and mean per movie, where a user's new rating takes back their earlier one.
 
     A streaming aggregation cannot take a row back, so each batch is applied to a ledger of stored ratings.
-    A batch writes only its changes but scans that ledger, so this job suits few large batches.
+    A batch reads only the buckets of its own users, and writes only its changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -87,7 +84,7 @@ def stream_latest_ratings(spark: SparkSession, data_dir: str, output_dir: str |
     """Stream the rating updates into a table of each user's latest rating per movie, and return that table."""
     folder = output_folder(spark, output_dir, "stream_latest_ratings")
     job = LatestRatings(spark, folder)
-    backfill(read_table(spark, data_dir, "rating_updates"), folder, job, epoch_seconds("received_at"))
+    backfill(spark, data_dir, "rating_updates", folder, job, epoch_seconds("received_at"))
     return job.table.read()
 
 
@@ -95,7 +92,7 @@ def stream_hourly_volume(spark: SparkSession, data_dir: str, output_dir: str | N
     """Stream the rating updates into a table of volume and level per hour, and return that table."""
     folder = output_folder(spark, output_dir, "stream_hourly_volume")
     job = HourlyVolume(spark, folder)
-    backfill(read_table(spark, data_dir, "rating_updates"), folder, job, epoch_seconds("received_at"))
+    backfill(spark, data_dir, "rating_updates", folder, job, epoch_seconds("received_at"))
     return job.table.read()
 
 
@@ -103,5 +100,5 @@ def stream_movie_stats(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Stream the ratings into a table of each movie's count, mean and high ratings, and return that table."""
     folder = output_folder(spark, output_dir, "stream_movie_stats")
     job = MovieStats(spark, folder)
-    backfill(read_table(spark, data_dir, "ratings"), folder, job)
+    backfill(spark, data_dir, "ratings", folder, job)
     return job.read()

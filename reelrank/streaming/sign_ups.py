@@ -33,5 +33,5 @@ def stream_cold_start(spark: SparkSession, data_dir: str, output_dir: str | None
     """Stream the new profiles into a table of their first ten movies, and return that table."""
     folder = output_folder(spark, output_dir, "stream_cold_start")
     job = FirstLists(FeatureStore.read(spark, data_dir), read_table(spark, data_dir, "profile_likes"), folder)
-    backfill(read_table(spark, data_dir, "new_profiles"), folder, job)
+    backfill(spark, data_dir, "new_profiles", folder, job)
     return job.table.read()

@@ -8,26 +8,24 @@ from pyspark.sql.streaming import DataStreamWriter
 from reelrank.operators import cleaning
 from reelrank.runtime import output_folder
 from reelrank.sources.keyed_table import KeyedTable
-from reelrank.sources.tables import read_table
-from reelrank.streaming.deliveries import backfill, upserting
+from reelrank.streaming.deliveries import backfill, summarizing_distinct
 
 
 class TagTexts:
-    """The batch aggregation run as a stream: its state is each movie's set of tags, and a batch rewrites
-    only the movies that it touches.
-    """
+    """The state is one row per movie and distinct tag. A batch rewrites only the texts of movies with a new tag."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         schema = "movie_id bigint, tag_text string, tag_count bigint"
         self.table = KeyedTable(spark, f"{folder}/movie_tag_text", schema, ["movie_id"])
+        self._tags = KeyedTable(spark, f"{folder}/tags", "movie_id bigint, tag string", ["movie_id", "tag"])
 
     def __call__(self, tags: DataFrame) -> list[DataStreamWriter]:
-        return [upserting(cleaning.tag_texts(cleaning.normalized_tags(tags)), self.table)]
+        return [summarizing_distinct(cleaning.normalized_tags(tags), self._tags, cleaning.tag_texts, self.table)]
 
 
 def stream_tag_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the tags into a table of each movie's normalized tag text, and return that table."""
     folder = output_folder(spark, output_dir, "stream_tag_text")
     job = TagTexts(spark, folder)
-    backfill(read_table(spark, data_dir, "movie_tags"), folder, job)
+    backfill(spark, data_dir, "movie_tags", folder, job)
     return job.table.read()

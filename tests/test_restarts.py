@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from reelrank.cli import jobs
-from reelrank.runtime import concurrently
+from reelrank.runtime import BATCH_BYTES, concurrently
 from reelrank.sources.keyed_table import KeyedTable
-from tests.support import assert_rows
+from tests.odd_tables import odd_tables
+from tests.support import assert_rows, session_with, write_tables
 
 STREAMS = [name for name in jobs() if name.startswith("stream_")]
 REFRESHES = ["merge_rating_updates", "refresh_movie_popularity", "refresh_changed_user_lists"]
@@ -58,3 +62,38 @@ def test_untimely_updates_are_set_aside_once(spark, restarted, odd_truth):
     delays = updates.received_at.astype("datetime64[s]").astype("int64") - updates.rated_at
     untimely = spark.read.parquet(str(restarted["stream_hourly_volume"][0] / "untimely"))
     assert untimely.count() == (delays.abs() > 86_400).sum() > 0
+
+
+def _delivered_table(name: str) -> str:
+    tables = {"stream_movie_stats": "ratings", "stream_tag_text": "movie_tags", "stream_cold_start": "new_profiles"}
+    return tables.get(name, "rating_updates")
+
+
+# How the second part of a table arrives: as one more file, in a file rewritten with all rows, or in place of the first.
+ARRIVALS = [(name, "added") for name in STREAMS] + [(name, "rewritten") for name in STREAMS]
+ARRIVALS += [(name, "replaced") for name in [*REFRESHES, "stream_hourly_volume"]]
+
+
+@pytest.fixture(scope="module")
+def delivered_twice(spark, tmp_path_factory):
+    """The rows of each job after two runs, each with half of its input. The halves are not in order of time."""
+
+    def run(name: str, arrival: str, folder: Path) -> list:
+        path = Path(write_tables(folder / "in", odd_tables())) / f"{_delivered_table(name)}.parquet"
+        rows = pq.read_table(path)
+        path.unlink()
+        path.mkdir()
+        session, half = session_with(spark, {BATCH_BYTES: 2500}), len(rows) // 2
+        pq.write_table(rows[:half], path / "first.parquet")
+        jobs()[name](session, str(folder / "in"), str(folder / "out"))
+        second = rows if arrival == "rewritten" else rows[half:]
+        pq.write_table(second, path / ("second [1].parquet" if arrival == "added" else "first.parquet"))
+        return jobs()[name](session, str(folder / "in"), str(folder / "out")).collect()
+
+    folders = {case: tmp_path_factory.mktemp("delivered") for case in ARRIVALS}
+    return dict(zip(folders, concurrently(spark, [lambda case=case: run(*case, folders[case]) for case in folders])))
+
+
+@pytest.mark.parametrize(("name", "arrival"), ARRIVALS)
+def test_two_deliveries_end_in_the_same_table_as_one(delivered_twice, odd_truth, name, arrival):
+    assert_rows(delivered_twice[name, arrival], odd_truth.sql[name])

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions import vectors
 from reelrank.operators import cleaning, content, popularity, scope, similarity, splits, svd
+from reelrank.operators.approximate_neighbors import user_neighbors
 from reelrank.operators.tiles import SideTable
 from reelrank.operators.top_candidates import candidate_table
 from reelrank.runtime import concurrently, materialize, once, remembered
@@ -28,9 +29,6 @@ class Preparation:
     max_users: int | None = None
     max_movies: int | None = None
     max_matrix_cells: int | None = None
-    # Caps on the lines read from the files of a CSV folder, for trial runs.
-    max_ratings: int | None = None
-    max_tags: int | None = None
     vocabulary_size: int = content.VOCABULARY_SIZE
 
 
@@ -64,9 +62,11 @@ class FeatureStore:
         return cls(dataset, splits.hold_out_latest(kept), raw if kept is clean else kept, options.vocabulary_size)
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str, options: Preparation = Preparation()) -> FeatureStore:
-        """Prepare the Parquet tables, or the four CSV files, in ``data_dir``."""
-        return cls.prepare(read_dataset(spark, data_dir, options.max_ratings, options.max_tags), options)
+    def read(
+        cls, spark: SparkSession, data_dir: str, options: Preparation = Preparation(), quarantine_dir: str | None = None
+    ) -> FeatureStore:
+        """Prepare the Parquet tables in ``data_dir``, or its four CSV files, whose bad lines are quarantined."""
+        return cls.prepare(read_dataset(spark, data_dir, quarantine_dir), options)
 
     def require_ratings(self) -> FeatureStore:
         if cleaning.usable_ratings(self._rated).isEmpty():
@@ -183,6 +183,10 @@ class FeatureStore:
     def similar_movies(self) -> DataFrame:
         return materialize(similarity.similar_movie_vectors(self.histories, self.movie_totals))
 
+    def neighbors(self, audience: DataFrame, k: int, recall: float | None = None) -> DataFrame:
+        """As ``items``, the ``k`` train users nearest to each of ``audience``; approximately, given a ``recall``."""
+        return user_neighbors(audience, self.histories, k, recall)
+
     def decomposition(self, components: int = svd.COMPONENTS) -> svd.Decomposition:
         movies = self.movie_totals.withColumn("scale", F.lit(1.0))
         return self.fitted(("svd", components), lambda: svd.truncated_svd(self.histories, movies, components))

@@ -18,13 +18,12 @@ from reelrank.feature_store import FeatureStore
 from reelrank.functions import vectors
 from reelrank.functions.numeric import LEAST_NONZERO
 from reelrank.operators import svd
-from reelrank.operators.approximate_neighbors import approximate_neighbors
-from reelrank.operators.neighbors import nearest_neighbors, taste_vectors
+from reelrank.operators.approximate_neighbors import user_neighbors
 from reelrank.operators.ranking import ranked_rows
 from reelrank.operators.scores import Block, Score
 from reelrank.operators.sparse import SparseRows, dense_sum, unnest
 from reelrank.operators.tiles import SideTable
-from reelrank.operators.vector_sums import WeightedSum
+from reelrank.operators.vector_sums import WeightedSum, add_up
 from reelrank.runtime import materialize
 
 # The rating from which a movie counts as liked, and the size of a user's neighborhood.
@@ -98,8 +97,8 @@ class Popularity(_Blendable):
 class UserBased(CatalogModel):
     """What the most similar users rated, weighted by similarity. An unrated movie counts as 0.
 
-    The exact search compares every user with every other. With a ``recall``, it is enough to find about that
-    share of the neighbors, and each user is compared with a number of others that grows only slowly.
+    The exact search meets the users who share a movie other than the most common ones. With a ``recall``, it is
+    enough to find about that share of the neighbors, and each user meets a bounded number of others.
     """
 
     neighbors: int = NEIGHBORS
@@ -111,37 +110,36 @@ class UserBased(CatalogModel):
 
     @classmethod
     def prepare(cls, variants: Sequence[UserBased], store: FeatureStore) -> Inputs:
-        widest = max(variants, key=lambda variant: variant.neighbors)
-        return Inputs(user_steps=[functools.partial(widest._with_votes, histories=store.histories)])
+        sizes = sorted({variant.neighbors for variant in variants})
+        return Inputs(user_steps=[functools.partial(variants[0]._with_votes, store=store, sizes=sizes)])
 
     def nearest(self, audience: DataFrame, histories: DataFrame) -> DataFrame:
         """One row per user of ``audience`` and ``rank``, with a ``neighbor_id`` and its cosine as ``score``."""
-        queries, population = taste_vectors(audience), taste_vectors(histories)
-        if self.recall is None:
-            return ranked_rows(nearest_neighbors(queries, population, "user_id", "taste", self.neighbors))
-        return ranked_rows(approximate_neighbors(queries, population, self.neighbors, self.recall))
-
-    def _with_votes(self, audience: DataFrame, histories: DataFrame) -> DataFrame:
-        votes = (
-            materialize(self.nearest(audience, histories))
-            .join(histories.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id", "left")
-            .groupBy("user_id")
-            .agg(F.collect_list(F.struct("rank", "score", "history")).alias("votes"))
+        return ranked_rows(user_neighbors(audience, histories, self.neighbors, self.recall))
+
+    def _with_votes(self, audience: DataFrame, store: FeatureStore, sizes: list[int]) -> DataFrame:
+        """Add the neighbors' weighted ratings, summed per movie. Each of ``sizes`` gets the neighbors that it adds."""
+        neighbors = materialize(ranked_rows(store.neighbors(audience, sizes[-1], self.recall)))
+        ballots = neighbors.join(store.histories.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id").select(
+            "user_id",
+            F.array_min(F.filter(F.lit(sizes), lambda size: size >= F.col("rank"))).cast("bigint").alias("within"),
+            vectors.scaled("history", F.col("score")).alias("sums"),
         )
+        votes = add_up(ballots, ["user_id", "within"]).groupBy("user_id")
+        votes = votes.agg(F.collect_list(F.struct("within", "sums")).alias("votes"))
         return audience.join(votes.hint("merge"), "user_id", "left")
 
     @staticmethod
     def _ballots(block: Block) -> tuple[np.ndarray, ...]:
-        """For every rating by a neighbor: the neighbor's rank, the cell that it counts for, and its weight."""
+        """For every sum: the least neighborhood that it counts for, its cell, and its weight."""
         users, votes = unnest(block.rows["votes"])
-        rated = SparseRows.of(votes.field("history")).located(block.shard.ids)
-        ranks, similarities = (np.asarray(votes.field(name))[rated.rows] for name in ("rank", "score"))
-        return ranks, users[rated.rows], rated.keys, similarities * rated.weights
+        sums = SparseRows.of(votes.field("sums")).located(block.shard.ids)
+        return np.asarray(votes.field("within"))[sums.rows], users[sums.rows], sums.keys, sums.weights
 
     def compute(self, block: Block) -> np.ndarray:
         # Dividing by the user's total similarity would change nothing after scaling, so it is left out.
-        ranks, *ballots = block.cached("ballots", lambda: self._ballots(block))
-        raw = dense_sum(block.shape, *(field[ranks <= self.neighbors] for field in ballots))
+        within, *ballots = block.cached("ballots", lambda: self._ballots(block))
+        raw = dense_sum(block.shape, *(field[within <= self.neighbors] for field in ballots))
         return or_popular(block, raw, np.asarray(block.rows["votes"].is_valid()))
 
 

@@ -1,149 +1,99 @@
-"""Nearly all of each user's nearest neighbors, without comparing every user with every other.
+"""Nearly all of each user's nearest neighbors, at a cost per user that does not grow with the number of users.
 
-A close neighbor nearly always leans the same way on some movie that makes up much of the neighbor's taste. So
-users are ranked per movie and direction, and each user meets only the leaders of their own rankings. How many
-leaders that takes is not guessed, but measured on a probe of users whose exact neighbors are searched too.
+A close neighbor nearly always leans the same way on some movie that makes up much of both tastes. So users are
+ranked per movie and direction, and each user meets only a budget of leaders from their own rankings. The budget is
+not guessed, but measured on a probe of users whose exact neighbors are searched too. Whom a user meets follows from
+the rankings of all users, so it does not depend on how they are sharded.
 """
 
 from __future__ import annotations
 
-import functools
-from collections.abc import Iterable, Iterator
-from dataclasses import replace
+import logging
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions import vectors
-from reelrank.functions.numeric import DECIMALS, LEAST_NONZERO
-from reelrank.operators.neighbors import nearest_neighbors, positive_items
+from reelrank.functions.numeric import LEAST_NONZERO
+from reelrank.operators.neighbors import nearest_users, search_shards, taste_vectors
 from reelrank.operators.ordering import fixed_sample, with_position
-from reelrank.operators.sparse import SparseRows, nest, spans
+from reelrank.operators.postings import LEADERS_PER_NEIGHBOR, PostingLists
+from reelrank.operators.sparse import SparseRows
 from reelrank.operators.tiles import SideTable
-from reelrank.operators.top_candidates import best_entries, merge_shards
 from reelrank.runtime import concurrently, materialize
 
+log = logging.getLogger(__name__)
+
 PROBE_USERS = 400
-# The search starts with this many leaders per ranking for each neighbor that is wanted.
-LEADERS_PER_NEIGHBOR = 4
-# So many users share these most rated movies without leading them that they are looked up for every leader.
-COMMON_MOVIES = 64
+# No budget beyond this is tried, so that the search never turns into a comparison of all pairs.
+MAX_BUDGET = 2**14
+
+_BUDGETS_PER_TRIAL = 5
 
 
-def _standings(tastes: DataFrame) -> DataFrame:
-    """Each user's ``place`` among those who lean the same way on a movie, by its ``weight`` in their unit taste."""
+def _with_places(tastes: DataFrame) -> DataFrame:
+    """Add, for each movie of a taste, the user's place among those who lean the same way on it, by unit weight."""
     length = F.sqrt(vectors.total(F.transform("taste.weights", lambda weight: weight * weight)))
     weights = vectors.each_with("taste.weights", length, lambda weight, of: (weight / of).cast("float"))
     entries = tastes.select("user_id", F.inline_outer(F.arrays_zip("taste.keys", weights)).alias("movie_id", "weight"))
-    leanings = entries.withColumn("is_above", F.col("weight") > 0)
-    return materialize(with_position(leanings, [F.abs("weight").desc(), "user_id"], "place", ["movie_id", "is_above"]))
-
-
-def _leanings(located: SparseRows) -> np.ndarray:
-    """One number for each entry's movie and direction."""
-    return 2 * located.keys + (located.weights > 0)
-
-
-class _LeaderShard:
-    """The leaders that a task holds, in id order, looked up by the rankings that they lead."""
-
-    def __init__(self, leaders: pa.Table) -> None:
-        leaders = leaders.sort_by("neighbor_id")
-        tastes = SparseRows.of(leaders["taste"]).unit()
-        self.ids, self.movies = np.asarray(leaders["neighbor_id"]), pd.Series(tastes.keys).value_counts().index
-        self._tastes, self._starts, self._sizes = tastes.located(self.movies), tastes.offsets(), tastes.sizes()
-        common = self._tastes.where(self._tastes.keys < COMMON_MOVIES)
-        # At one byte each, a leader's common movies cost a single read from memory.
-        self._common = np.zeros((len(self.ids), COMMON_MOVIES), np.int8)
-        self._common[common.rows, common.keys] = np.rint(127 * common.weights)
-        leads = SparseRows.of(leaders["leads"]).located(self.movies)
-        self._leads = replace(leads, keys=_leanings(leads)).where(np.argsort(_leanings(leads), kind="stable"))
-
-    def finalists(self, taste: SparseRows, count: int) -> np.ndarray:
-        """Of the leaders that one user meets, the ``count`` who agree most on what they lead and on common movies."""
-        first, last = (np.searchsorted(self._leads.keys, _leanings(taste), side) for side in ("left", "right"))
-        shared = spans(first, last - first)
-        leader, met = pd.factorize(self._leads.rows[shared])
-        if len(met) > count:
-            is_common = taste.keys < COMMON_MOVIES
-            products = self._leads.weights[shared] * np.repeat(taste.weights * ~is_common, last - first)
-            theirs = self._common.take(met, axis=0)[:, taste.keys[is_common]] / 127
-            agreement = np.bincount(leader, products) + theirs @ taste.weights[is_common]
-            met = met[np.argpartition(-agreement, count)[:count]]
-        return np.sort(met)
-
-    def cosines(self, taste: SparseRows, leaders: np.ndarray) -> np.ndarray:
-        """The true cosines of some leaders with one user's unit ``taste``, located among ``movies``."""
-        dense, sizes = np.bincount(taste.keys, taste.weights, len(self.movies)), self._sizes[leaders]
-        theirs = spans(self._starts[leaders], sizes)
-        products = dense[self._tastes.keys[theirs]] * self._tastes.weights[theirs]
-        return np.add.reduceat(products, np.cumsum(sizes) - sizes)
-
-
-def _nearest_leaders(
-    batches: Iterable[pa.RecordBatch], leaders: pa.Table, k: int, finalists: int
-) -> Iterator[pa.RecordBatch]:
-    shard = _LeaderShard(leaders)
-    for batch in batches:
-        tastes, found = SparseRows.of(batch["taste"]).unit().located(shard.movies), []
-        for row, user in enumerate(np.asarray(batch["user_id"])):
-            taste = tastes.between(row, row + 1)
-            others = shard.finalists(taste, finalists)
-            others = others[shard.ids[others] != user]
-            cosines = shard.cosines(taste, others)
-            best = best_entries(np.zeros_like(others), cosines, k, DECIMALS)
-            found.append((shard.ids[others[best]], cosines[best]))
-        items = pa.StructArray.from_arrays([np.concatenate(field) for field in zip(*found)], ["neighbor_id", "score"])
-        yield pa.record_batch({"user_id": batch["user_id"], "items": nest([len(ids) for ids, _ in found], items)})
-
-
-class _Leaders:
-    """The first ``depth`` users of every ranking: a table that the catalog bounds, however many users there are."""
-
-    def __init__(self, population: DataFrame, standings: DataFrame, depth: int) -> None:
-        leads = vectors.collect_vector(F.col("movie_id"), F.col("weight").cast("double")).alias("leads")
-        leading = standings.where(F.col("place") <= depth).groupBy("user_id").agg(leads)
-        table = materialize(population.join(leading, "user_id").withColumnRenamed("user_id", "neighbor_id"))
-        self.depth, self._table = depth, SideTable(table, "neighbor_id", broadcastable=False)
-
-    def nearest(self, queries: DataFrame, k: int) -> DataFrame:
-        lists = self._table.compare(
-            queries,
-            "user_id",
-            functools.partial(_nearest_leaders, k=k, finalists=1 + self.depth // 2),
-            "user_id bigint, items array<struct<neighbor_id: bigint, score: double>>",
-        )
-        return positive_items(lists if self._table.shards == 1 else merge_shards(lists, ["user_id"], k), "user_id")
-
-
-def _share_found(found: DataFrame, exact: DataFrame) -> float:
-    """A neighbor counts if it is as close as the last exact one, so equally close users can replace each other."""
+    leanings = materialize(entries.withColumn("is_above", F.col("weight") > 0))
+    standings = with_position(leanings, [F.abs("weight").desc(), "user_id"], "place", ["movie_id", "is_above"])
+    places = F.sort_array(F.collect_list(F.struct("movie_id", "place")))["place"]
+    return materialize(tastes.join(standings.groupBy("user_id").agg(places.alias("places")), "user_id"))
+
+
+def _among_leaders(queries: DataFrame, placed: DataFrame, k: int, budgets: list[int]) -> DataFrame:
+    """The ``items`` per query and ``budget``. The catalog bounds the leaders, however many users there are."""
+
+    def search(lists: PostingLists, tastes: SparseRows, rows: pa.RecordBatch) -> SparseRows:
+        return lists.among_leaders(tastes, np.asarray(rows["user_id"]), np.asarray(rows["budget"]), k)
+
+    leaders = placed.where(F.array_min("places") <= max(budgets)).withColumnRenamed("user_id", "neighbor_id")
+    budgeted = queries.withColumn("budget", F.explode(F.lit(budgets)))
+    return search_shards(budgeted, SideTable(leaders, "neighbor_id", broadcastable=False), k, search)
+
+
+def _shares_found(found: DataFrame, exact: DataFrame) -> dict[int, float]:
+    """By budget. A neighbor counts if it is as close as the last exact one, so equally close users are as good."""
     wanted = exact.selectExpr("user_id", "size(items) as wanted", f"array_min(items.score) - {LEAST_NONZERO}d as least")
-    share = "try_divide(sum(size(filter(items, item -> item.score >= least))), sum(wanted))"
-    return wanted.join(found, "user_id", "left").selectExpr(f"coalesce({share}, 1d)").first()[0]
+    share = F.expr("coalesce(try_divide(sum(size(filter(items, item -> item.score >= least))), sum(wanted)), 1d)")
+    return dict(found.join(wanted, "user_id").groupBy("budget").agg(share).collect())
+
+
+def _least_budget(probe: DataFrame, exact: DataFrame, placed: DataFrame, k: int, recall: float) -> int:
+    first = LEADERS_PER_NEIGHBOR * max(k, 1)
+    budgets = [first << doublings for doublings in range(max(MAX_BUDGET // first, 1).bit_length())]
+    for start in range(0, len(budgets), _BUDGETS_PER_TRIAL):
+        tried = budgets[start : start + _BUDGETS_PER_TRIAL]
+        shares = _shares_found(_among_leaders(probe, placed, k, tried), exact)
+        log.info("Recall by budget of leaders: %s", sorted(shares.items()))
+        if enough := [budget for budget in tried if shares.get(budget, 1) >= recall]:
+            return enough[0]
+    log.warning("The largest budget finds %.3f of the neighbors, not %.3f.", shares[budgets[-1]], recall)
+    return budgets[-1]
 
 
 def approximate_neighbors(queries: DataFrame, population: DataFrame, k: int, recall: float) -> DataFrame:
-    """About the share ``recall`` of the ``nearest_neighbors`` of ``taste`` vectors.
+    """About the share ``recall`` of the ``nearest_users``. Every query is answered, and the cosines are true.
 
-    The number of leaders is doubled until the probe reaches ``recall``. Every query is answered, and the
-    cosines are the true ones.
+    If even ``MAX_BUDGET`` falls short of ``recall``, a warning gives the share that it reaches.
     """
     if not 0 <= recall <= 1:
         raise ValueError(f"A recall lies between 0 and 1, unlike {recall}.")
 
     def solve_probe() -> tuple[DataFrame, DataFrame]:
         sample = materialize(fixed_sample(queries, "user_id", PROBE_USERS))
-        return sample, materialize(nearest_neighbors(sample, population, "user_id", "taste", k))
+        return sample, materialize(nearest_users(sample, population, k))
+
+    (probe, exact), placed = concurrently(queries.sparkSession, [solve_probe, lambda: _with_places(population)])
+    return _among_leaders(queries, placed, k, [_least_budget(probe, exact, placed, k, recall)]).drop("budget")
 
-    def rank_users() -> tuple[DataFrame, _Leaders]:
-        ranked = _standings(population)
-        return ranked, _Leaders(population, ranked, LEADERS_PER_NEIGHBOR * k)
 
-    (probe, exact), (standings, leaders) = concurrently(queries.sparkSession, [solve_probe, rank_users])
-    while _share_found(leaders.nearest(probe, k), exact) < recall:
-        leaders = _Leaders(population, standings, 2 * leaders.depth)
-    return leaders.nearest(queries, k)
+def user_neighbors(audience: DataFrame, histories: DataFrame, k: int, recall: float | None = None) -> DataFrame:
+    """The nearest of ``histories`` to each history of ``audience``: exactly, unless a ``recall`` is given."""
+    queries, population = taste_vectors(audience), taste_vectors(histories)
+    if recall is None:
+        return nearest_users(queries, population, k)
+    return approximate_neighbors(queries, population, k, recall)

@@ -1,26 +1,30 @@
 """Nearest neighbors by cosine: of users by their ratings, and of movies by their content.
 
 A self-join would emit a row for every two raters of a movie, and one movie that everybody rated would make
-that every two users. Here a task holds a bounded shard of the population, and only best matches are shuffled.
+that every two users. Here a task searches a bounded shard of the population, and only best matches are shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions import vectors
 from reelrank.functions.numeric import LEAST_NONZERO
+from reelrank.operators.postings import PostingLists
 from reelrank.operators.scores import Block, Score
-from reelrank.operators.sparse import DENSE_SHARE
-from reelrank.operators.tiles import SideTable
-from reelrank.operators.top_candidates import candidate_table, top_candidates
+from reelrank.operators.sparse import DENSE_SHARE, SparseRows, nest
+from reelrank.operators.tiles import SideTable, extended_schema
+from reelrank.operators.top_candidates import candidate_table, merge_shards, top_candidates
 
-# A shard of this many vectors is narrow enough for one block of scores to hold dozens of queries.
-SHARD_ROWS = 2**15
+# One query's sums over a shard of this many vectors stay within a processor's cache.
+SHARD_ROWS = 2**16
+_QUERIES_AT_ONCE = 256
 
 
 def taste_vectors(histories: DataFrame) -> DataFrame:
@@ -44,17 +48,48 @@ class Cosine(Score):
         return index.multiply(block.vectors(self.column).unit())
 
 
-def positive_items(lists: DataFrame, key: str) -> DataFrame:
-    return lists.select(key, F.filter("items", lambda item: item.score >= LEAST_NONZERO).alias("items"))
-
+def nearest_movies(content: DataFrame, k: int) -> DataFrame:
+    """Per ``movie_id``, as ``items``, the ``k`` other movies whose ``content`` has the highest positive cosine."""
+    others = candidate_table(content.withColumnRenamed("movie_id", "neighbor_id"))
+    candidates = SideTable(others, "neighbor_id", broadcastable=False, shard_rows=SHARD_ROWS)
+    rows = content.withColumn("excluded", F.array("movie_id"))
+    lists = top_candidates(rows, "movie_id", candidates, {"cosine": Cosine("content")}, k)
+    return lists.select("movie_id", F.filter("items", lambda item: item.score >= LEAST_NONZERO).alias("items"))
+
+
+def search_shards(
+    queries: DataFrame,
+    population: SideTable,
+    k: int,
+    search: Callable[[PostingLists, SparseRows, pa.RecordBatch], SparseRows],
+) -> DataFrame:
+    """Replace each query's ``taste`` by ``items``: the ``k`` best that ``search`` finds in all shards together."""
+    key = queries.drop("taste").columns
+
+    def kernel(batches: Iterable[pa.RecordBatch], members: pa.Table) -> Iterator[pa.RecordBatch]:
+        lists = PostingLists(members)
+        for batch in batches:
+            for start in range(0, len(batch), _QUERIES_AT_ONCE):
+                rows = batch.slice(start, _QUERIES_AT_ONCE)
+                found = search(lists, lists.queries(rows["taste"]), rows)
+                items = pa.StructArray.from_arrays([lists.ids[found.keys], found.weights], ["neighbor_id", "score"])
+                yield rows.select(key).append_column("items", nest(found.sizes(), items))
+
+    schema = extended_schema(queries.drop("taste"), "items array<struct<neighbor_id: bigint, score: double>>")
+    found = population.compare(queries, "user_id", kernel, schema)
+    return found if population.shards == 1 else merge_shards(found, key, k)
+
+
+def nearest_users(queries: DataFrame, population: DataFrame, k: int) -> DataFrame:
+    """For each query, the ``k`` other users of ``population`` with the highest positive cosine, exactly.
+
+    Both tables hold ``user_id`` and ``taste``. Returns ``user_id`` and ``items`` of ``neighbor_id`` and ``score``.
+    A movie that everybody rated costs next to nothing; the work follows the pairs of users who share other movies.
+    """
+    others = population.withColumnRenamed("user_id", "neighbor_id")
+    shards = SideTable(others, "neighbor_id", broadcastable=False, shard_rows=SHARD_ROWS)
 
-def nearest_neighbors(queries: DataFrame, population: DataFrame, key: str, column: str, k: int) -> DataFrame:
-    """For each query, the ``k`` other members of ``population`` with the highest positive cosine, exactly.
+    def search(lists: PostingLists, tastes: SparseRows, rows: pa.RecordBatch) -> SparseRows:
+        return lists.nearest(tastes, np.asarray(rows["user_id"]), k)
 
-    Both tables hold ``key`` and the vector ``column``. Returns ``key`` and ``items`` of ``neighbor_id`` and
-    ``score``. Memory per task is bounded, but the work grows with queries times population.
-    """
-    others = candidate_table(population.select(F.col(key).alias("neighbor_id"), column))
-    candidates = SideTable(others, "neighbor_id", broadcastable=False, shard_rows=SHARD_ROWS)
-    rows = queries.select(key, column, F.array(key).alias("excluded"))
-    return positive_items(top_candidates(rows, key, candidates, {"cosine": Cosine(column)}, k), key)
+    return search_shards(queries, shards, k, search)

@@ -1,0 +1,174 @@
+"""Searching one shard of users through the posting lists of their movies.
+
+There is a list per movie and direction (above or below the user's mean), with the users whose taste it makes up
+most at its head. Users who share no list are never compared.
+"""
+
+from __future__ import annotations
+
+import itertools
+from collections.abc import Iterator
+from dataclasses import replace
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+
+from reelrank.functions.numeric import DECIMALS, LEAST_NONZERO
+from reelrank.operators.sparse import SparseRows, dense_sum, spans, unnest
+from reelrank.operators.top_candidates import best_entries
+
+# So many heads of lists per wanted neighbor give a first estimate of the last neighbor's cosine.
+LEADERS_PER_NEIGHBOR = 4
+# The lists of a movie with at least this share of the users are worth avoiding.
+COMMON_SHARE = 1 / 4
+
+_LEVELS = 2**36
+_ENTRIES_AT_ONCE = 2**15
+
+
+def _leanings(located: SparseRows) -> np.ndarray:
+    """The list of each entry."""
+    return 2 * located.keys + (located.weights > 0)
+
+
+def _depths(weights: np.ndarray) -> np.ndarray:
+    """How far down its list a weight stands, as an integer. Weights that differ only by noise get the same."""
+    return np.rint((1 - np.minimum(weights, 1)) * (_LEVELS - 2)).astype(np.int64)
+
+
+def _portions(sizes: np.ndarray) -> Iterator[slice]:
+    """Consecutive items, about ``_ENTRIES_AT_ONCE`` of their ``sizes`` at a time."""
+    cuts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // _ENTRIES_AT_ONCE)) + 1
+    return itertools.starmap(slice, itertools.pairwise([0, *cuts, len(sizes)]))
+
+
+class PostingLists:
+    """The ``neighbor_id`` and ``taste`` of a shard. With ``places``, each entry's place in the list of all shards.
+
+    Results are ``SparseRows`` of each query's members, by their position in ``ids``, and cosines, best first.
+    ``n_compared`` counts how often a query has met a member, in a list or for a whole cosine.
+    """
+
+    def __init__(self, members: pa.Table) -> None:
+        members = members.sort_by("neighbor_id")
+        tastes = SparseRows.of(members["taste"]).unit()
+        n_raters = pd.Series(tastes.keys).value_counts()
+        self.ids, self.n_compared, self._movies = np.asarray(members["neighbor_id"]), 0, n_raters.index
+        self._tastes = tastes = tastes.located(self._movies)
+        self._offsets, self._sizes = tastes.offsets(), tastes.sizes()
+        self._n_common = np.count_nonzero(n_raters >= COMMON_SHARE * len(self.ids))
+        self._common_lengths = tastes.where(tastes.keys < self._n_common).lengths()
+
+        has_places = "places" in members.column_names
+        depths = np.asarray(unnest(members["places"])[1]) if has_places else _depths(np.abs(tastes.weights))
+        keys = _leanings(tastes) * _LEVELS + depths
+        order = np.argsort(keys, kind="stable")
+        self._keys, self._members = keys[order], tastes.rows[order]
+        # A movie's two lists once more, merged in user order, in which they are much faster to add up.
+        self._raters = tastes.where(np.argsort(tastes.keys.astype(np.min_scalar_type(len(n_raters))), kind="stable"))
+        self._starts = np.searchsorted(self._keys, np.arange(2 * len(self._movies) + 1) * _LEVELS)
+
+    def queries(self, tastes: pa.Array) -> SparseRows:
+        """Unit vectors over the shard's movies, each with its most common movie first."""
+        located = SparseRows.of(tastes).unit().located(self._movies)
+        located = located.where(located.weights != 0)
+        return located.where(np.lexsort((located.keys, located.rows)))
+
+    def among_leaders(self, queries: SparseRows, ids: np.ndarray, budgets: np.ndarray, k: int) -> SparseRows:
+        """The ``k`` nearest of the users at the first ``places`` of a query's lists, which share its budget."""
+        places = np.ceil(budgets[queries.rows] * queries.weights**2).astype(np.int64)
+        return self._best(queries, ids, self._heads(queries, self._reach(queries, places)), k)
+
+    def nearest(self, queries: SparseRows, ids: np.ndarray, k: int) -> SparseRows:
+        """The ``k`` nearest users exactly.
+
+        The heads of a query's lists give a floor for its last neighbor's cosine. Its most common movie is then not
+        searched, nor further common ones as long as all of them together stay below the floor. Whoever shares only
+        those can reach the floor just from the head of the first one's list. Everybody else has a partial sum from
+        the other lists, and is compared in full only if the skipped movies could lift that to the floor.
+        """
+        rows, leanings = queries.rows, _leanings(queries)
+        is_first = np.diff(rows, prepend=-1) > 0
+        wanted = np.maximum(np.ceil(LEADERS_PER_NEIGHBOR * k * queries.weights**2), is_first * (k + 1)).astype(np.int64)
+        wanted = np.minimum(wanted, self._starts[leanings + 1] - self._starts[leanings])
+        guess = self._best(queries, ids, self._heads(queries, wanted), k)
+        floors, is_full = np.zeros(queries.count), guess.sizes() >= max(k, 1)
+        floors[is_full] = guess.weights[guess.offsets()[1:][is_full] - 1]
+        floors = np.maximum(floors - 2 * 10.0**-DECIMALS, LEAST_NONZERO / 2)
+
+        squares_so_far = pd.Series(queries.weights**2).groupby(rows).cumsum().to_numpy()
+        is_skipped = (queries.keys < self._n_common) & (is_first | (squares_so_far < floors[rows] ** 2))
+        promising, n_met = self._promising(queries.where(~is_skipped), floors, queries.where(is_skipped).lengths())
+
+        first = queries.where(is_first & is_skipped & (np.abs(queries.weights) >= floors[rows]))
+        reach = self._reach(first, _depths(floors[first.rows] / np.abs(first.weights)) + 1)
+        # Equal weights stand in id order. Of the last such run, k users that met the query nowhere else are enough.
+        starts = self._starts[_leanings(first)]
+        last_run = np.searchsorted(self._keys, self._keys[np.maximum(starts + reach - 1, 0)]) - starts
+        reach = np.minimum(reach, np.maximum(last_run, 0) + k + 1 + n_met[first.rows])
+        return self._best(queries, ids, np.concatenate([promising, self._heads(first, reach)]), k)
+
+    def _reach(self, entries: SparseRows, depths: np.ndarray) -> np.ndarray:
+        """How many users of each entry's list stand no further down than its depth."""
+        leanings = _leanings(entries)
+        return np.searchsorted(self._keys, leanings * _LEVELS + depths, "right") - self._starts[leanings]
+
+    def _heads(self, entries: SparseRows, counts: np.ndarray) -> np.ndarray:
+        """The pairs of each entry's query with the first users of its list, as ``query * len(ids) + member``."""
+        members = self._members[spans(self._starts[_leanings(entries)], counts)]
+        return np.repeat(entries.rows * len(self.ids), counts) + members
+
+    def _promising(self, queries: SparseRows, floors: np.ndarray, skipped: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs whose sum over these entries may reach the floor, and the number of postings of each query."""
+        width, offsets, found = len(self.ids), queries.offsets(), [np.zeros(0, np.int64)]
+        starts, stops = self._starts[2 * queries.keys], self._starts[2 * queries.keys + 2]
+        n_postings = np.bincount(queries.rows, stops - starts, queries.count).astype(np.int64)
+        self.n_compared += n_postings.sum()
+        raters, ratings = self._raters.rows, self._raters.weights
+        for part in _portions(n_postings):
+            own = slice(offsets[part.start], offsets[part.stop])
+            rows, weights, lengths = queries.rows[own], queries.weights[own], stops[own] - starts[own]
+            # Sorting pays where the lists touch few users, a row of sums per query otherwise.
+            if 64 * lengths.sum() < (part.stop - part.start) * width:
+                postings = spans(starts[own], lengths)
+                pairs, at = np.unique(np.repeat(rows * width, lengths) + raters[postings], return_inverse=True)
+                sums = np.bincount(at, np.repeat(weights, lengths) * ratings[postings])
+                bounds = sums + skipped[pairs // width] * self._common_lengths[pairs % width]
+                found.append(pairs[(bounds >= floors[pairs // width]) & (sums > 0)])
+            else:
+                bounds = skipped[part, None] * self._common_lengths
+                for row, weight, postings in zip(rows - part.start, weights, map(slice, starts[own], stops[own])):
+                    np.add.at(bounds[row], raters[postings], weight * ratings[postings])
+                cells = np.flatnonzero(bounds >= floors[part, None])
+                has_sum = bounds.take(cells) > skipped[part][cells // width] * self._common_lengths[cells % width]
+                found.append(cells[has_sum] + part.start * width)
+        return np.concatenate(found), n_postings
+
+    def _best(self, queries: SparseRows, ids: np.ndarray, pairs: np.ndarray, k: int) -> SparseRows:
+        """Each query's ``k`` best of these ``pairs`` by their true cosine, if that is positive; never the query."""
+        pairs = np.sort(pairs)
+        rows, members = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(len(self.ids), 1))
+        self.n_compared += len(rows)
+        slots, movies = pd.factorize(queries.keys)
+        slot_of = np.full(len(self._movies), len(movies))
+        slot_of[movies] = np.arange(len(movies))
+        dense = dense_sum((queries.count, len(movies) + 1), queries.rows, slots, queries.weights)
+
+        sizes, cosines = self._sizes[members], np.zeros(len(rows))
+        for part in _portions(sizes):
+            theirs = spans(self._offsets[members[part]], sizes[part])
+            cells = np.repeat(rows[part] * dense.shape[1], sizes[part]) + slot_of.take(self._tastes.keys.take(theirs))
+            products = dense.take(cells) * self._tastes.weights.take(theirs)
+            cosines[part] = np.add.reduceat(products, np.cumsum(sizes[part]) - sizes[part])
+        scored = replace(queries, rows=rows, keys=members, weights=cosines)
+        scored = scored.where((cosines >= LEAST_NONZERO) & (self.ids[members] != ids[rows]))
+        scored = scored.where(_in_best_bands(scored, k))
+        return scored.where(best_entries(scored.rows, scored.weights, k, DECIMALS))
+
+
+def _in_best_bands(scored: SparseRows, k: int, bands: int = 128) -> np.ndarray:
+    """Marks at least each row's ``k`` best cosines and their ties, by a histogram, so that few need sorting."""
+    band = ((1 - np.minimum(scored.weights, 1)) * (bands - 1)).astype(np.int64)
+    so_far = np.bincount(scored.rows * bands + band, minlength=scored.count * bands).reshape(-1, bands).cumsum(axis=1)
+    return band <= 1 + (so_far < k).sum(axis=1)[scored.rows]

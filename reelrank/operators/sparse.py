@@ -108,8 +108,11 @@ class SparseRows:
     def ones(self) -> SparseRows:
         return replace(self, weights=np.ones(len(self.keys)))
 
+    def lengths(self) -> np.ndarray:
+        return np.sqrt(np.bincount(self.rows, self.weights**2, self.count))
+
     def unit(self) -> SparseRows:
-        lengths = np.sqrt(np.bincount(self.rows, self.weights**2, self.count))
+        lengths = self.lengths()
         lengths[lengths == 0] = 1
         return replace(self, weights=self.weights / lengths[self.rows])
 

@@ -3,68 +3,74 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 
-from reelrank.runtime import small_table, union_all
-from reelrank.sources import csv_folders, csv_records, files
+from reelrank.runtime import once, output_folder, small_table, union_all
+from reelrank.sources import csv_folders, csv_records, files, sinks
 from reelrank.sources.tables import SCHEMAS, read_table
 
 log = logging.getLogger(__name__)
 
 
-@dataclass(frozen=True)
 class Dataset:
-    ratings: DataFrame
-    movies: DataFrame
-    tags: DataFrame
-    stop_words: DataFrame
+    """Each table is opened on first use, so a job needs only those that it reads."""
+
+    def __init__(self, spark: SparkSession, open_table: Callable[[str], DataFrame | None]) -> None:
+        self._spark, self._open = spark, open_table
 
     @classmethod
     def of(
         cls, ratings: DataFrame, movies: DataFrame, tags: DataFrame | None = None, stop_words: DataFrame | None = None
     ) -> Dataset:
-        """Tags are optional, and the stop words default to Spark's English list."""
-        spark = ratings.sparkSession
-        if tags is None:
-            tags = small_table(spark, [], SCHEMAS["movie_tags"])
-        if stop_words is None:
-            english = StopWordsRemover.loadDefaultStopWords("english")
-            stop_words = small_table(spark, [(word,) for word in english], SCHEMAS["stop_words"])
-        return cls(ratings, movies, tags, stop_words)
-
-
-def read_csv_dataset(
-    spark: SparkSession, folder: str, max_ratings: int | None = None, max_tags: int | None = None
-) -> Dataset:
-    """Read one export of four CSV files, optionally only the first lines of its ratings and tags."""
+        tables = {"ratings": ratings, "movies": movies, "movie_tags": tags, "stop_words": stop_words}
+        return cls(ratings.sparkSession, tables.get)
+
+    @once
+    def ratings(self) -> DataFrame:
+        return self._open("ratings")
+
+    @once
+    def movies(self) -> DataFrame:
+        return self._open("movies")
+
+    @once
+    def tags(self) -> DataFrame:
+        """Tags are optional."""
+        return self._open("movie_tags") or small_table(self._spark, [], SCHEMAS["movie_tags"])
+
+    @once
+    def stop_words(self) -> DataFrame:
+        """By default, Spark's English list."""
+        given = self._open("stop_words")
+        return given or small_table(self._spark, zip(StopWordsRemover.loadDefaultStopWords("english")), "word string")
+
+
+def read_csv_dataset(spark: SparkSession, folder: str, quarantine_dir: str | None = None) -> Dataset:
+    """Read one export of four CSV files. Bad lines are written with their reasons, and a warning says where."""
     missing = [name for name in csv_records.FILE_NAMES if not files.exists(spark, f"{folder}/{name}")]
     if missing:
         raise FileNotFoundError(f"{folder} has no ratings.parquet, and as a CSV export it lacks {', '.join(missing)}.")
     formats = (csv_records.RATINGS, csv_records.MOVIES, csv_records.TAGS)
     lines = csv_records.data_lines(csv_folders.read_lines(spark, [f"{folder}/{f.file_name}" for f in formats]))
-    if max_ratings or max_tags:
-        caps = {csv_records.RATINGS.file_name: max_ratings, csv_records.TAGS.file_name: max_tags}
-        lines = csv_records.leading_lines(lines, caps)
     ratings, movies, tags = (csv_records.parse_records(lines, file_format) for file_format in formats)
-    if skipped := union_all(records.quarantined for records in (ratings, movies, tags)).count():
-        log.warning("Skipped %d bad lines in %s; the ingest job lists them with their reasons.", skipped, folder)
+    bad_lines = union_all(records.quarantined for records in (ratings, movies, tags))
+    if n_bad := bad_lines.count():
+        quarantine_dir = output_folder(spark, quarantine_dir, "bad_lines")
+        sinks.save_parquet(bad_lines, quarantine_dir, "quarantine")
+        log.warning("Set %d bad lines of %s aside in %s/quarantine.parquet.", n_bad, folder, quarantine_dir)
     return Dataset.of(ratings.accepted, movies.accepted.withColumnRenamed("line_id", "entry_id"), tags.accepted)
 
 
-def read_dataset(
-    spark: SparkSession, data_dir: str, max_ratings: int | None = None, max_tags: int | None = None
-) -> Dataset:
+def read_dataset(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> Dataset:
     """Read the Parquet tables in ``data_dir`` or, if there are none, its CSV files."""
     present = files.child_names(spark, str(data_dir))
     if "ratings.parquet" not in present:
-        return read_csv_dataset(spark, data_dir, max_ratings, max_tags)
-    if max_ratings or max_tags:
-        raise ValueError("Line caps need CSV input, since the rows of a Parquet table have no order.")
-    optional = [
-        read_table(spark, data_dir, name) if f"{name}.parquet" in present else None
-        for name in ("movie_tags", "stop_words")
-    ]
-    return Dataset.of(read_table(spark, data_dir, "ratings"), read_table(spark, data_dir, "movies"), *optional)
+        return read_csv_dataset(spark, data_dir, quarantine_dir)
+
+    def open_table(name: str) -> DataFrame | None:
+        return read_table(spark, data_dir, name) if name == "movies" or f"{name}.parquet" in present else None
+
+    return Dataset(spark, open_table)

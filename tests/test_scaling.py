@@ -2,21 +2,28 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from reelrank import runtime
 from reelrank.feature_store import FeatureStore
+from reelrank.functions import vectors
 from reelrank.functions.numeric import tie_level
 from reelrank.models.catalog_models import Hybrid, Popularity, UserBased
 from reelrank.models.recommend import Recommender
 from reelrank.models.shortlist import shortlisted_lists
+from reelrank.operators import popularity, similarity
+from reelrank.operators.postings import PostingLists
 from reelrank.operators.ranking import ranked_rows
+from reelrank.operators.sparse import to_vectors
 from reelrank.operators.tiles import SideTable
 from reelrank.plans import exploration, preparation
+from reelrank.plans.similarity import approx_user_neighbors, item_similarity, user_neighbors
 from tests import guarantees
-from tests.brute_force import BruteForce
-from tests.support import SqlResults, assert_rows, physical_plan, session_with
+from tests.brute_force import BruteForce, top, unit
+from tests.support import SqlResults, assert_rows, physical_plan, session_with, table
 
 
 def shuffles(frame) -> int:
@@ -68,3 +75,52 @@ def test_the_shortlist_grows_from_a_probe_that_is_too_small(spark, data_root):
     rows = ranked_rows(shortlisted_lists(FeatureStore.read(spark, data_dir), Hybrid(), 10, probe_users=4))
     result = rows.withColumn("score", tie_level(F.col("score"))).toArrow().to_pandas()
     guarantees.approx_hybrid_lists(result, BruteForce(SqlResults(data_dir)))
+
+
+@pytest.mark.parametrize(("other_movies", "most_compared"), [(1, 300), (4, 400)])
+def test_a_movie_that_everybody_rated_does_not_make_everybody_meet(other_movies, most_compared):
+    draw, ids, k = np.random.default_rng(1), np.arange(4000), 30
+    ratings = np.full((len(ids), 1500), np.nan)
+    others = draw.integers(1, 1500, (len(ids), other_movies))
+    ratings[ids[:, None], others] = draw.integers(1, 6, others.shape)
+    ratings[:, 0] = draw.integers(1, 5, len(ids)) + 0.5
+    tastes = np.nan_to_num(ratings - np.nanmean(ratings, axis=1, keepdims=True))
+    column = to_vectors(tastes, np.arange(1500), ~np.isnan(ratings))
+
+    lists = PostingLists(pa.table({"neighbor_id": ids, "taste": column}))
+    found = lists.nearest(lists.queries(column[:300]), ids[:300], k)
+    cosines = unit(tastes[:300]) @ unit(tastes).T
+    expected = [top(row, (row.round(9) <= 0) | (ids == user), k) for user, row in enumerate(cosines)]
+    np.testing.assert_array_equal(found.keys, np.concatenate(expected))
+    assert lists.n_compared / 300 < most_compared
+
+
+def test_approximate_neighbors_do_not_depend_on_the_shards(spark, data_root):
+    sessions = spark, session_with(spark, {runtime.SHARD_BYTES: 100_000})
+    assert_rows(*(approx_user_neighbors(each, str(data_root / "sf0.01"), 5, recall=0.5) for each in sessions))
+
+
+def test_partial_similarities_are_summed_in_several_levels(spark, odd_dir, odd_truth, monkeypatch):
+    monkeypatch.setattr(similarity, "FAN_IN", 3)
+    settings = {runtime.SHARD_BYTES: 1500, "spark.sql.execution.arrow.maxRecordsPerBatch": 5}
+    pairs = item_similarity(session_with(spark, settings), odd_dir)
+    assert physical_plan(pairs).count("hashpartitioning(movie_id") == 2
+    assert_rows(pairs, odd_truth.sql["item_similarity"])
+
+
+def test_sampled_similarities_keep_their_bounds_when_most_products_are_skipped(spark):
+    n_users, shares = 150_000, {1: (0, 0.5), 2: (0, 0.45), 3: (0.44, 0.9), 4: (0.89, 1), 5: (0.2, 0.7)}
+    spans = F.array(*(F.when(F.col("id").between(a * n_users, b * n_users), movie) for movie, (a, b) in shares.items()))
+    history = vectors.indicator(F.array_compact(spans).cast("array<bigint>"))
+    histories = runtime.materialize(spark.range(n_users).select(F.col("id").alias("user_id"), history.alias("history")))
+    totals = popularity.movie_totals(histories.select(F.inline(vectors.entries("history"))).toDF("movie_id", "rating"))
+    exact = {(a, b): cosine for a, b, _, cosine in similarity.movie_pair_cosines(histories, totals).collect()}
+    sampled = {(a, b): cosine for a, b, cosine in similarity.strong_movie_pairs(histories, totals).collect()}
+    strong = {pair: cosine for pair, cosine in exact.items() if cosine >= 0.1}
+    assert sampled == pytest.approx(strong, rel=0.2) and sampled != pytest.approx(strong, rel=1e-4) and strong != exact
+
+
+def test_neighbors_need_no_table_but_the_ratings(spark, tmp_path):
+    ratings = table(spark, "ratings", [(user, movie, float(movie), 1) for user in (1, 2) for movie in (1, 3)])
+    ratings.write.parquet(str(tmp_path / "ratings.parquet"))
+    assert_rows(user_neighbors(spark, str(tmp_path)), [(1, 1, 2, 1.0), (2, 1, 1, 1.0)])

@@ -39,23 +39,37 @@ def test_lines_keep_their_order_when_a_file_is_read_in_many_splits(spark, tmp_pa
     assert [row.line_text for row in read.orderBy("line_id").collect()] == lines
 
 
-def test_an_export_is_read_up_to_its_caps_and_refused_without_all_its_files(spark, tmp_path):
-    dataset = read_dataset(spark, write_export(tmp_path / "whole"), max_ratings=3, max_tags=0)
-    assert_rows(dataset.ratings.select("user_id", "movie_id"), [(1, 10), (1, 20)])
-    assert dataset.tags.count() == 2
+def test_an_export_is_read_whole_with_a_quarantine_and_refused_without_all_its_files(spark, tmp_path):
+    dataset = read_dataset(spark, write_export(tmp_path / "whole"), str(tmp_path))
+    assert (dataset.ratings.count(), dataset.tags.count()) == (9, 2)
+    quarantine = spark.read.parquet(str(tmp_path / "quarantine.parquet"))
+    assert_rows(quarantine.drop("line_id"), [("whole", "ratings.csv", "broken", "malformed user_id")])
     with pytest.raises(FileNotFoundError, match="links.csv"):
         read_dataset(spark, write_export(tmp_path / "partial", without="links.csv"))
 
 
 def test_upserts_replace_by_key_and_a_repeated_version_replaces_itself(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), KEYED, ["key"], compact_after=2)
+    stored = KeyedTable(spark, str(tmp_path), KEYED, ["key"], compact_after=2, buckets=1)
     assert stored.read().isEmpty()
     changes = [(0, [(1, "a"), (2, "b")]), (1, [(9, "attempt")]), (1, [(2, None)]), (2, [(3, "c")]), (3, [(1, "z")])]
     for version, rows in changes:
         stored.upsert(small_table(spark, rows, KEYED), version)
     assert_rows(stored.read(), [(1, "z"), (2, None), (3, "c")])
     assert_rows(stored.read(before=1), [(1, "a"), (2, "b")])
-    assert any("snapshot" in path.name for path in tmp_path.iterdir())
+    assert any("folded" in path.name for path in tmp_path.iterdir())
+
+
+def test_a_small_change_reads_and_folds_only_its_own_bucket(spark, tmp_path):
+    start = spark.range(200).selectExpr("id as key", "'a' as value")
+    KeyedTable(spark, str(tmp_path), KEYED, ["key"], buckets=16).replace(start, 0)
+    stored = KeyedTable(spark, str(tmp_path), KEYED, ["key"], compact_after=2, buckets=3)
+    for version, value in enumerate("bcd", 1):
+        change = small_table(spark, [(7, value)], KEYED)
+        stored.upsert(change, version)
+    assert_rows(stored.read(), [(key, "d" if key == 7 else "a") for key in range(200)])
+    assert_rows(stored.read(before=3, keys=change), [(7, "c")])
+    assert (len(stored.read(keys=change).inputFiles()), len(stored.read().inputFiles())) == (2, 17)
+    assert len({path.name for path in tmp_path.glob("*.folded.*/bucket=*")}) == 1
 
 
 def test_a_write_that_fails_halfway_is_not_seen(spark, tmp_path):
@@ -77,7 +91,8 @@ def test_intermediate_tables_go_to_the_shared_folder_and_only_those_are_ever_rem
     assert kept.exists() and tmp_path.exists() and not released.exists()
 
 
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_without_a_shared_folder_is_refused(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_root(SimpleNamespace(sparkContext=context, conf={}))

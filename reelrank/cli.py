@@ -8,7 +8,9 @@ import importlib
 import inspect
 import logging
 import pkgutil
-from collections.abc import Callable, Sequence
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -18,54 +20,76 @@ from reelrank.sources import sinks
 
 Job = Callable[..., DataFrame]
 
-_COMMON_PARAMETERS = ("spark", "data_dir", "output_dir")
+_COMMON_PARAMETERS = ("spark", "output_dir")
 
 
-def jobs() -> dict[str, Job]:
-    """Every public function of the batch and streaming modules that starts from a session and a data folder."""
+def commands_of(modules: Iterable[ModuleType]) -> dict[str, Job]:
+    """Every public function of ``modules`` that starts from a session and a folder, and returns a table."""
     found = {}
-    for package in (plans, streaming):
-        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
-                is_own = function.__module__ == module.name and not name.startswith("_")
-                if is_own and list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]:
-                    found[name] = function
+    for module in modules:
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            signature = inspect.signature(function)
+            is_own = function.__module__ == module.__name__ and not name.startswith("_")
+            starts_so = re.match(r"spark \w+_dir\b", " ".join(signature.parameters))
+            if is_own and starts_so and signature.return_annotation == "DataFrame":
+                found[name] = function
     return found
 
 
+def commands() -> dict[str, Job]:
+    """The batch and streaming jobs, and the steps that start from what another job saved."""
+    return commands_of(
+        importlib.import_module(module.name)
+        for package in (plans, streaming)
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    )
+
+
+def jobs() -> dict[str, Job]:
+    """The commands that need nothing but the folder of the input tables."""
+    return {
+        name: job
+        for name, job in commands().items()
+        if [option.name for option in _options(job) if option.default is option.empty] == ["data_dir"]
+    }
+
+
 def _options(function: Callable) -> list[inspect.Parameter]:
     return [each for each in inspect.signature(function).parameters.values() if each.name not in _COMMON_PARAMETERS]
 
 
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
-    """A flag for each parameter, or for each field of a parameter that is a dataclass."""
+    """An argument for each parameter, or for each field of a parameter that is a dataclass."""
     for option in _options(function):
-        flag = f"--{option.name.replace('_', '-')}"
-        if dataclasses.is_dataclass(option.default):
+        flag, annotation = f"--{option.name.replace('_', '-')}", str(option.annotation)
+        if option.default is option.empty:
+            parser.add_argument(option.name)
+        elif dataclasses.is_dataclass(option.default):
             _add_options(parser, type(option.default))
             parser.set_defaults(**vars(option.default))
         elif isinstance(option.default, bool):
             parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=option.default)
         else:
-            kind = float if "float" in str(option.annotation) else int
-            parser.add_argument(flag, type=kind, default=option.default, help="default: %(default)s")
+            kind = next(each for each in (str, float, int) if each.__name__ in annotation)
+            nargs = "+" if "Sequence" in annotation else None
+            parser.add_argument(flag, type=kind, nargs=nargs, default=option.default, help="default: %(default)s")
 
 
-def _parser() -> argparse.ArgumentParser:
+def _parser(offered: Mapping[str, Job]) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="reelrank", description=__doc__)
-    commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    subparsers = parser.add_subparsers(dest="job", required=True, metavar="JOB")
+    for name, job in offered.items():
         summary = inspect.getdoc(job)
-        command = commands.add_parser(name, help=summary.splitlines()[0], description=summary)
-        command.add_argument("data_dir", help="the folder of the input tables")
+        command = subparsers.add_parser(name, help=summary.splitlines()[0], description=summary)
         command.add_argument("--output-dir", help="where the job's files and result go; without it, show the result")
         _add_options(command, job)
     return parser
 
 
-def main(command_line: Sequence[str] | None = None) -> None:
-    given = vars(_parser().parse_args(command_line))
-    job, output_dir = jobs()[given["job"]], given["output_dir"]
+def main(command_line: Sequence[str] | None = None, offered: Mapping[str, Job] | None = None) -> None:
+    offered = offered or commands()
+    given = vars(_parser(offered).parse_args(command_line))
+    job, output_dir = offered[given["job"]], given["output_dir"]
     options = {"output_dir": output_dir} if "output_dir" in inspect.signature(job).parameters else {}
     for option in _options(job):
         if dataclasses.is_dataclass(option.default):
@@ -75,7 +99,7 @@ def main(command_line: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(levelname)s %(message)s")
     spark = session_builder(f"reelrank {given['job']}").getOrCreate()
-    result = job(spark, given["data_dir"], **options)
+    result = job(spark, **options)
     if output_dir:
         sinks.save_parquet(result, output_dir, given["job"])
     else:

@@ -10,12 +10,11 @@ from pyspark.sql import functions as F
 
 from reelrank.evaluation import significance
 from reelrank.evaluation.metrics import ACCURACY
-from reelrank.evaluation.trial import Trial, evaluated_users
+from reelrank.evaluation.trial import Trial
 from reelrank.feature_store import FeatureStore
 from reelrank.functions.numeric import rounded
 from reelrank.models.catalog_models import ContentBased, Hybrid, ItemBased, Popularity
 from reelrank.operators import splits
-from reelrank.operators.ordering import top_per_group
 from reelrank.operators.popularity import count_quantile
 from reelrank.runtime import materialize, small_table
 
@@ -53,7 +52,8 @@ def catalog_coverage(lists: DataFrame, key: Sequence[str], catalog_size: int) ->
     return listed.groupBy(*key).agg(F.try_divide(F.count("*"), F.lit(catalog_size)).alias("coverage"))
 
 
-def _all_metrics(lists: DataFrame, groups: DataFrame, catalog_size: int) -> DataFrame:
+def all_metrics(lists: DataFrame, groups: DataFrame, catalog_size: int) -> DataFrame:
+    """For each row of ``groups``, the ``METRICS`` of its lists and their number."""
     key = [name for name in groups.columns if name in lists.columns]
     figures = mean_accuracy(lists, groups).join(catalog_coverage(lists, key, catalog_size), key, "left")
     return figures.fillna({"coverage": 0.0}).select(*groups.columns, *METRICS, "evaluated_users")
@@ -61,7 +61,7 @@ def _all_metrics(lists: DataFrame, groups: DataFrame, catalog_size: int) -> Data
 
 def comparison(trial: Trial) -> DataFrame:
     """Accuracy, coverage and diversity per model, the most accurate first."""
-    figures = _all_metrics(trial.lists, trial.models, trial.store.catalog_size)
+    figures = all_metrics(trial.lists, trial.models, trial.store.catalog_size)
     return figures.orderBy(F.desc("ndcg_at_k"), F.desc("recall_at_k"), "model").limit(len(trial.names))
 
 
@@ -79,19 +79,12 @@ def user_segments(store: FeatureStore) -> DataFrame:
     return store.fitted("segments", lambda: materialize(splits.activity_thirds(counts).drop("train_rating_count")))
 
 
-def first_users_per_segment(store: FeatureStore, most: int) -> DataFrame:
-    """For a quick look that still covers every segment: the evaluated users with the lowest ids in each."""
-    users = evaluated_users(store)
-    first = top_per_group(users.join(user_segments(store), "user_id"), ["activity_segment"], ["user_id"], most)
-    return materialize(first.select(*users.columns))
-
-
 def by_segment(trial: Trial) -> DataFrame:
     """The comparison within each third of users by activity, with each model's rank and gap to the best."""
     segments = user_segments(trial.store)
     sizes = segments.groupBy("activity_segment").agg(F.count("*").alias("segment_train_users"))
     groups = sizes.withColumn("model", F.explode(F.lit(list(trial.names))))
-    figures = _all_metrics(trial.lists.join(segments, "user_id"), groups, trial.store.catalog_size)
+    figures = all_metrics(trial.lists.join(segments, "user_id"), groups, trial.store.catalog_size)
     best_first = Window.partitionBy("activity_segment").orderBy(rounded("ndcg_at_k").desc(), "model")
     return figures.select(
         "activity_segment",

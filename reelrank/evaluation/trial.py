@@ -16,17 +16,11 @@ from reelrank.operators.splits import RELEVANT_RATING
 from reelrank.runtime import materialize, small_table
 
 
-def evaluated_users(store: FeatureStore, max_users: int | None = None, among: DataFrame | None = None) -> DataFrame:
-    """The users with a train ``history`` and ``relevant`` test movies.
-
-    For a quick look, ``among`` restricts them to its ``user_id`` values and ``max_users`` to the lowest ids.
-    """
+def evaluated_users(store: FeatureStore) -> DataFrame:
+    """The users with a train ``history`` and ``relevant`` test movies."""
     relevant = F.filter("test", lambda held_out: held_out.rating >= RELEVANT_RATING)["movie_id"]
     users = store.users.select("user_id", "history", relevant.alias("relevant"))
-    users = users.where("size(history.keys) > 0 and size(relevant) > 0")
-    if among is not None:
-        users = users.join(among, "user_id", "left_semi")
-    return materialize(users.orderBy("user_id").limit(max_users)) if max_users else users
+    return users.where("size(history.keys) > 0 and size(relevant) > 0")
 
 
 def measured_lists(
@@ -46,12 +40,10 @@ class Trial:
     lists: DataFrame
 
     @classmethod
-    def run(
-        cls, recommender: Recommender, k: int = LIST_LENGTH, users: DataFrame | None = None, diversity: bool = True
-    ) -> Trial:
-        """Try the models on ``users``, by default all ``evaluated_users``. Only diversity needs content features."""
+    def run(cls, recommender: Recommender, k: int = LIST_LENGTH, diversity: bool = True) -> Trial:
+        """Try the models on all ``evaluated_users``. Only diversity needs content features."""
         store = recommender.store
-        lists = measured_lists(recommender, evaluated_users(store) if users is None else users, k)
+        lists = measured_lists(recommender, evaluated_users(store), k)
         if diversity:
             lists = metrics.with_diversity(lists, LIST_KEY, store.content)
         return cls(store, list(recommender.models), materialize(lists))

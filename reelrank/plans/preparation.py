@@ -12,6 +12,7 @@ from reelrank.feature_store import FeatureStore, Preparation
 from reelrank.functions import vectors
 from reelrank.operators import cleaning, content, scope, splits
 from reelrank.runtime import concurrently, materialize, output_folder, small_table
+from reelrank.saved_store import save_processed_tables
 from reelrank.sources import sinks
 from reelrank.sources.tables import read_table
 
@@ -132,25 +133,12 @@ def data_profile(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return profile
 
 
-def save_processed_tables(store: FeatureStore, output_dir: str) -> dict[str, DataFrame]:
-    """Write the five processed tables as CSV, and return them as read back."""
-    tables = {
-        "movies_clean": lambda: cleaning.with_tag_text(store.catalog, store.tags),
-        "ratings_train": lambda: store.train,
-        "ratings_test": lambda: store.test,
-        "movie_popularity": lambda: store.popularity,
-        "movie_content_features": lambda: store.content_features,
-    }
-    writes = [lambda name=name: sinks.save_csv(tables[name](), output_dir, name) for name in tables]
-    return dict(zip(tables, concurrently(store.spark, writes)))
-
-
 def prepare_feature_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, options: Preparation = Preparation()
 ) -> DataFrame:
     """Write the processed tables, and return a digest of what was written: one row per catalog movie."""
-    store = FeatureStore.read(spark, data_dir, options).require_ratings()
-    saved = save_processed_tables(store, output_folder(spark, output_dir, "feature_store"))
+    folder = output_folder(spark, output_dir, "feature_store")
+    saved = save_processed_tables(FeatureStore.read(spark, data_dir, options, folder).require_ratings(), folder)
     figures = {
         "ratings_train": ["count(*) as train_count"],
         "ratings_test": ["count(*) as test_count"],

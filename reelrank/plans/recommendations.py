@@ -47,9 +47,11 @@ def recommend_popularity(spark: SparkSession, data_dir: str, k: int = LIST_LENGT
     return _titled_lists(spark, data_dir, Popularity(), k)
 
 
-def recommend_user_cf(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
-    """For every user, the unseen movies that their 30 most similar users rated best."""
-    return _titled_lists(spark, data_dir, UserBased(), k)
+def recommend_user_cf(
+    spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, model: UserBased = UserBased()
+) -> DataFrame:
+    """For every user, the unseen movies that their most similar users, by default 30, rated best."""
+    return _titled_lists(spark, data_dir, model, k)
 
 
 def approx_user_cf_lists(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, recall: float = 0.95) -> DataFrame:
@@ -62,9 +64,11 @@ def recommend_item_cf(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH)
     return _titled_lists(spark, data_dir, ItemBased(), k)
 
 
-def recommend_matrix_factorization(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
-    """For every user, the unseen movies that a rank-20 reconstruction of the rating matrix scores highest."""
-    return _titled_lists(spark, data_dir, MatrixFactorization(), k)
+def recommend_matrix_factorization(
+    spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, model: MatrixFactorization = MatrixFactorization()
+) -> DataFrame:
+    """For every user, the unseen movies that a low-rank copy of the rating matrix, by default 20, scores highest."""
+    return _titled_lists(spark, data_dir, model, k)
 
 
 def recommend_content_based(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
@@ -72,9 +76,9 @@ def recommend_content_based(spark: SparkSession, data_dir: str, k: int = LIST_LE
     return _titled_lists(spark, data_dir, ContentBased(), k)
 
 
-def recommend_hybrid(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+def recommend_hybrid(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, model: Hybrid = Hybrid()) -> DataFrame:
     """For every user, the best unseen movies by a blend of three scores, which are reported too."""
-    return _titled_lists(spark, data_dir, Hybrid(), k, HYBRID_PARTS)
+    return _titled_lists(spark, data_dir, model, k, HYBRID_PARTS)
 
 
 def approx_hybrid_lists(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, recall: float = 0.97) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from reelrank.runtime import small_table
 from reelrank.sources import files
@@ -30,8 +30,11 @@ def save_parquet(frame: DataFrame, output_dir: str, name: str) -> DataFrame:
 
 def read_csv(spark: SparkSession, output_dir: str, name: str, schema: StructType | str) -> DataFrame:
     """Read what ``save_csv`` wrote. A header or a value that does not fit ``schema`` is an error."""
-    reader = spark.read.schema(schema).options(
-        **_CSV_DIALECT, multiLine=True, nullValue=_NEVER_A_TEXT, enforceSchema=False, mode="FAILFAST"
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    # Only text can hold a line break. Files without it can be read in parallel splits.
+    has_text = any(isinstance(field.dataType, StringType) for field in fields)
+    reader = spark.read.schema(fields).options(
+        **_CSV_DIALECT, multiLine=has_text, nullValue=_NEVER_A_TEXT, enforceSchema=False, mode="FAILFAST"
     )
     return reader.csv(f"{output_dir}/{name}.csv")
 

@@ -180,14 +180,14 @@ class Fit:
         row = self.users.get_indexer([user])[0]
         return top(self.scores[model][row], self.seen[row], k, 6 if model == "matrix_factorization" else 9)
 
-    def per_user(self, scores: np.ndarray, decimals: int = 9) -> pd.DataFrame:
-        rows = []
-        for row, relevant in zip(self.users.get_indexer(list(self.relevant)), self.relevant.values()):
+    def per_user(self, scores: np.ndarray, decimals: int = 9, wanted: dict | None = None) -> pd.DataFrame:
+        rows, wanted = [], wanted or self.relevant
+        for row, relevant in zip(self.users.get_indexer(list(wanted)), wanted.values()):
             listed = top(scores[row], self.seen[row], 10, decimals)
             cosines = (unit(self.content[listed]) @ unit(self.content[listed]).T)[np.triu_indices(len(listed), 1)]
             diversity = round(1 - cosines.mean(), 9) if len(cosines) else 0.0
             rows.append([*accuracy(self.catalog.values[listed], relevant), diversity, listed])
-        return pd.DataFrame(rows, list(self.relevant), [*ACCURACY, "diversity", "listed"])
+        return pd.DataFrame(rows, list(wanted), [*ACCURACY, "diversity", "listed"])
 
     def summary(self, users: pd.DataFrame, metrics: Sequence[str] = (*METRICS, "users")) -> list:
         overall = {"coverage": len(set().union(*users.listed)) / self.size, "users": len(users)}
@@ -257,6 +257,24 @@ class BruteForce:
                     answers.append((request, rank, user, model, *self._described[movie], score, reason))
         return answers
 
+    def serve_from_saved_models(self) -> list[tuple]:
+        tables = self.sql["user_requests"], self.sql["new_profiles"]
+        asked, created = ({row[0]: row[-1].date() for row in rows} for rows in tables)
+        answers = [("request", key, rank, asked[key], *rest) for key, rank, _, *rest in self.answer_user_requests()]
+        firsts = self.sql["onboard_new_users"]
+        return answers + [("profile", key, rank, created[key], "cold_start", *rest) for key, rank, *rest in firsts]
+
+    def monitor_saved_models(self) -> list[tuple]:
+        updates, trained, rows = self.sql.frame("usable_updates"), {row[:2] for row in self.sql["train_ratings"]}, []
+        for day, delivered in updates.sort_values(["rated_at", "rating"]).groupby(updates.received_at.dt.date):
+            liked = delivered.drop_duplicates(["user_id", "movie_id"], keep="last").query("rating >= 4")
+            unseen = liked.loc[[pair not in trained for pair in zip(liked.user_id, liked.movie_id)]]
+            relevant = {user: list(own.movie_id) for user, own in unseen.groupby("user_id")}
+            for model in MODELS if relevant else []:
+                users = self.fit.per_user(self.fit.scores[model], 6 if model == "matrix_factorization" else 9, relevant)
+                rows.append((day, model, *self.fit.summary(users), len(relevant.keys() - set(self.fit.users))))
+        return rows
+
     def fold_in_updated_users(self) -> list[tuple]:
         fit, updates = self.fit, self.sql.frame("stream_latest_ratings")
         newcomers = pd.Index(sorted(set(updates.user_id) - set(fit.users)))
@@ -368,6 +386,22 @@ class BruteForce:
             ("svd", None, None, None, None, *components[:2]),
         ]
 
+    def publish_tuned_lists(self) -> list[tuple]:
+        fit, rows = self.fit, []
+        blends = [mix for mix in itertools.product((0.0, 0.25, 0.5, 0.75), repeat=3) if sum(mix) == 1]
+        grids = {
+            ("hybrid", 9): {(*mix, None, None): fit.blend(mix) for mix in blends},
+            ("user_cf", 9): {(None, None, None, n, None): fit.user_based(n) for n in (15, 60, 120)},
+            ("svd", 6): {(None, None, None, None, n): fit.factorized(n) for n in (8, 16, 32)},
+        }
+        for (model, decimals), grid in grids.items():
+            ndcg = {setting: self._grid_figures(scores, decimals)[0] for setting, scores in grid.items()}
+            best = max(grid, key=lambda setting: round(ndcg[setting], 9))
+            for user, scores, seen in zip(fit.users, grid[best], fit.seen):
+                for rank, movie in enumerate(top(scores, seen, 10, decimals), 1):
+                    rows.append((model, user, rank, fit.catalog[movie], scores[movie], *best, ndcg[best]))
+        return rows
+
     def run_experiment(self) -> list[tuple]:
         def best(rows: Iterable[tuple], *places: int, sign: int = -1) -> tuple:
             winner = min(rows, key=lambda row: ([sign * round(row[place], 9) for place in places], row[0]))

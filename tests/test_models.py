@@ -6,14 +6,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from reelrank.evaluation import reports
-from reelrank.evaluation.trial import Trial, evaluated_users
+from reelrank.evaluation.trial import Trial
 from reelrank.feature_store import FeatureStore
 from reelrank.models.catalog_models import CatalogModel, ItemBased, MatrixFactorization, Popularity, UserBased
 from reelrank.models.cold_start import ColdStart
 from reelrank.models.recommend import Recommender, audience_of
+from reelrank.operators.keywords import KeywordIndex
 from reelrank.operators.ranking import ranked_rows
 from reelrank.runtime import small_table
 from reelrank.sources.datasets import Dataset
@@ -87,13 +87,10 @@ def test_a_matrix_with_two_users_is_its_own_approximation(spark):
     assert_rows(rows, [(1, 1, 10, 1), (1, 2, 20, 0.5), (1, 3, 30, 0), (2, 1, 30, 1), (2, 2, 10, 0), (2, 3, 20, 0)])
 
 
-def test_quick_looks_take_the_lowest_user_ids(odd_store, odd_truth):
-    everybody = sorted(odd_truth.fit.relevant)
-    odd_ids = odd_store.histories.where(F.pmod("user_id", F.lit(2)) == 1)
-    assert_rows(evaluated_users(odd_store, 4, odd_ids).select("user_id"), zip([u for u in everybody if u % 2][:4]))
-    segments = odd_truth.sql.frame("activity_segments").query("user_id in @everybody").sort_values("user_id")
-    first = reports.first_users_per_segment(odd_store, 2).select("user_id")
-    assert_rows(first, zip(segments.groupby("activity_segment").head(2).user_id))
+def test_no_keyword_index_is_built_without_keywords(spark, odd_store, monkeypatch):
+    monkeypatch.delattr(KeywordIndex, "words")
+    cold_start = ColdStart(odd_store, table(spark, "profile_likes", []))
+    assert len(cold_start.lists(table(spark, "new_profiles", [(1, ["Drama"], " ", None, None)])).first().items) == 10
 
 
 def test_cold_start_can_leave_out_the_favorites_and_refuses_a_bare_id(spark, odd_store):

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelrank.incremental.exports import PreparedExports
 from reelrank.operators import quality
 from reelrank.runtime import materialize, output_folder, union_all
 from reelrank.sources import csv_folders, csv_records, sinks
@@ -64,6 +65,16 @@ def ingest_dataset_folders(spark: SparkSession, data_dir: str, output_dir: str |
     return csv_folders.load_folders(spark, f"{folder}/exports", folder, refused)
 
 
+def prepare_exports(spark: SparkSession, exports_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take one CSV export, or a directory of them, to a catalog and train and test ratings; quarantine bad lines.
+
+    A later run takes up only the exports that were added, completed or changed. Returns one row per export.
+    """
+    prepared = PreparedExports(spark, output_folder(spark, output_dir, "exports"))
+    prepared.take_up(exports_dir)
+    return prepared.folders.read().drop("missing_files", "stamp", "load")
+
+
 def input_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per input table, the rows that cleaning will drop and the rows that point at unknown movies."""
     tables = [read_table(spark, data_dir, name) for name in ("ratings", "movies", "movie_tags", "movie_links")]

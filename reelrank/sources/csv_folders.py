@@ -34,6 +34,11 @@ def _path_part(group: int) -> Column:
     return F.when(F.col("path").rlike(partitioned), value).otherwise(plain)
 
 
+def with_file(paths: DataFrame) -> DataFrame:
+    """Add the ``folder`` and ``file_name`` of the URI in ``path``."""
+    return paths.withColumns({"folder": _path_part(1), "file_name": _path_part(2)})
+
+
 def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Every line of every file under ``paths``, with a ``line_id`` that rises in file order.
 
@@ -48,14 +53,20 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
             "value as line_text",
         )
     )
-    splits = lines.select("path", "offset").distinct()
-    splits = splits.withColumns({"folder": _path_part(1), "file_name": _path_part(2)})
+    splits = with_file(lines.select("path", "offset").distinct())
     # Part numbers outgrow their zero padding, so a shorter name comes first.
     splits = materialize(with_position(splits, [F.length("path"), "path", "offset"], "split"))
     numbered = lines.join(splits, ["path", "offset"])
     return numbered.selectExpr(f"split * {_ROWS_PER_TASK} + row as line_id", *FILE, "line_text")
 
 
+def write_lines(lines: DataFrame, root: str) -> None:
+    """Write each ``line_text`` and a line feed to its file under ``root``, in the order of ``line_id``."""
+    ordered = lines.repartitionByRange(*FILE, "line_id").sortWithinPartitions(*FILE, "line_id")
+    writer = ordered.select(*FILE, "line_text").write.partitionBy(*FILE)
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(root)
+
+
 def write_folders(lines: DataFrame, root: str) -> DataFrame:
     """Lay ``lines`` out as files under ``root``, and return as quarantine rows those that no file can hold.
 
@@ -66,9 +77,7 @@ def write_folders(lines: DataFrame, root: str) -> DataFrame:
     first_ids = materialize(lines.groupBy(*FILE).agg(F.min("line_id").alias("first_id")))
     marked = lines.join(first_ids, FILE).withColumn("held_back", has_break & F.expr("line_id > first_id"))
     text = F.when(F.col("held_back"), "").otherwise(F.regexp_replace("line_text", csv_records.LINE_BREAK, " "))
-    ordered = marked.repartitionByRange(*FILE, "line_id").sortWithinPartitions(*FILE, "line_id")
-    writer = ordered.select(*FILE, text.alias("value")).write.partitionBy(*FILE)
-    writer.mode("overwrite").option("partitionOverwriteMode", "static").text(root)
+    write_lines(marked.withColumn("line_text", text), root)
     held_back = marked.where("held_back").select("line_id", *FILE, "line_text")
     return held_back.withColumn("reason", F.lit(csv_records.LINE_BREAK_REASON))
 

@@ -18,6 +18,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes of a single file; 0 for a folder."""
+    system, location = _resolve(spark, path)
+    status = system.getFileStatus(location)
+    return status.getLen() if status.isFile() else 0
+
+
 def is_committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` ran to its end."""
     return exists(spark, f"{path}/_SUCCESS")

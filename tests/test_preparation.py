@@ -160,6 +160,6 @@ def test_keywords_match_as_literal_substrings_of_any_length(spark):
     catalog = catalog_of(spark, ("Night (1990)", "Sci-Fi|War"), ("Knights", "a.c"))
     tags = cleaning.distinct_tags(table(spark, "movie_tags", [(1, 2, f"{long_word}!", 0), (1, 9, "night", 0)]))
     wanted = ["night", "(19", "i|w", "a.c", ".*", long_word[3:] + "!", long_word[3:] + "?", ")sci"]
-    found = KeywordIndex(catalog, tags).movies_mentioning(small_table(spark, zip(wanted), "keyword string"))
+    found = KeywordIndex(catalog, tags).mentions(small_table(spark, zip(wanted), "keyword string"))
     expected = [("night", [1, 2]), ("(19", [1]), ("i|w", [1]), ("a.c", [2]), (wanted[5], [2])]
-    assert_rows(found.select("keyword", F.sort_array("movie_ids")), expected)
+    assert_rows(found.groupBy("keyword").agg(F.sort_array(F.collect_set("movie_id"))), expected)

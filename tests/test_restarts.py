@@ -10,6 +10,9 @@ import pytest
 from reelrank.cli import jobs
 from reelrank.runtime import BATCH_BYTES, concurrently
 from reelrank.sources.keyed_table import KeyedTable
+from reelrank.sources.tables import read_table
+from reelrank.streaming.deliveries import drain
+from reelrank.streaming.ratings import LatestRatings
 from tests.odd_tables import odd_tables
 from tests.support import assert_rows, session_with, write_tables
 
@@ -83,7 +86,7 @@ def delivered_twice(spark, tmp_path_factory):
         rows = pq.read_table(path)
         path.unlink()
         path.mkdir()
-        session, half = session_with(spark, {BATCH_BYTES: 2500}), len(rows) // 2
+        session, half = session_with(spark, {"spark.sql.shuffle.partitions": 2}), len(rows) // 2
         pq.write_table(rows[:half], path / "first.parquet")
         jobs()[name](session, str(folder / "in"), str(folder / "out"))
         second = rows if arrival == "rewritten" else rows[half:]
@@ -97,3 +100,12 @@ def delivered_twice(spark, tmp_path_factory):
 @pytest.mark.parametrize(("name", "arrival"), ARRIVALS)
 def test_two_deliveries_end_in_the_same_table_as_one(delivered_twice, odd_truth, name, arrival):
     assert_rows(delivered_twice[name, arrival], odd_truth.sql[name])
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_with_state_on_disk(spark, odd_dir, odd_truth, tmp_path):
+    session = session_with(spark, {BATCH_BYTES: 1, "spark.sql.shuffle.partitions": 2})
+    updates, job = read_table(session, odd_dir, "rating_updates"), LatestRatings(session, str(tmp_path))
+    updates.repartition(2).write.parquet(str(tmp_path / "inbox"))
+    drain(session, str(tmp_path / "inbox"), updates.schema, job)
+    assert_rows(job.table.read(), odd_truth.sql["stream_latest_ratings"])
+    assert job.table.next_version() == 2 and "RocksDB" in (tmp_path / "latest_ratings.progress/offsets/0").read_text()

@@ -15,9 +15,9 @@ _BLANK_LINE = b"\r\n\r\n"
 _MEMBER_START = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _ENTRY_START = re.compile(_MEMBER_START + b"|" + _VERSION_LINE.pattern)
-_FIELD = re.compile(r"([\w.-]+):([^\r\n]*)", re.ASCII)
+# Fields, perhaps folded, up to a blank line. A false start fails at its first other line, or after a thousand.
+_HEADER = re.compile(rb"((?:[\w.-]++:[^\r\n]*+(?:\r\n[ \t][^\r\n]*+)*+\r\n){1,1000}+)\r\n")
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
-_MAX_HEADER_BYTES = 2**22
 _MAX_MEMBER_BYTES = 2**30
 _INFLATE_STEP = 2**14
 
@@ -104,16 +104,15 @@ def _record_at(data: bytes, start: int) -> tuple[list[tuple], int]:
     version = _VERSION_LINE.match(data, start)
     if not version:
         raise _Damage("no version line")
-    header_end = data.find(_BLANK_LINE, start, start + _MAX_HEADER_BYTES)
-    if header_end < 0:
-        raise _Damage("unterminated header")
-    fields = _fields(data[version.end() : header_end])
+    header = _HEADER.match(data, version.end())
+    if not header:
+        raise _Damage("malformed header")
+    fields = _fields(header[1])
 
-    block_start = header_end + len(_BLANK_LINE)
-    block_end = block_start + int(fields["content-length"])
+    block_end = header.end() + int(fields["content-length"])
     if not data.startswith(_BLANK_LINE, block_end):
         raise _Damage("block does not end at its declared length")
-    block = data[block_start:block_end]
+    block = data[header.end() : block_end]
     if not _has_digest(block, fields.get("warc-block-digest", "")):
         raise _Damage("wrong block digest")
 
@@ -127,14 +126,12 @@ def _record_at(data: bytes, start: int) -> tuple[list[tuple], int]:
 
 def _fields(header: bytes) -> dict[str, str]:
     unfolded = re.sub(r"\r\n[ \t]+", " ", header.decode(errors="replace"))
-    lines = [_FIELD.fullmatch(line) for line in unfolded.split("\r\n")]
-    if not all(lines):
-        raise _Damage("malformed header")
-    names = [line[1].lower() for line in lines]
+    names, values = zip(*(line.split(":", 1) for line in unfolded.split("\r\n")[:-1]))
+    names = [name.lower() for name in names]
     # A required field comes twice where a header that was cut off runs into the next record.
     if any(names.count(name) != 1 for name in _REQUIRED_FIELDS):
         raise _Damage("required field missing or repeated")
-    fields = {name: line[2].strip() for name, line in zip(names, lines)}
+    fields = {name: value.strip() for name, value in zip(names, values)}
     if not re.fullmatch(r"[0-9]{1,18}", fields["content-length"]):
         raise _Damage("malformed length")
     return fields

@@ -50,8 +50,8 @@ class BytePairCodec:
     ) -> DataFrame:
         """The columns ``keep`` of each row and the token ``ids`` of its whole text, which are none for a null text.
 
-        Every row gives one row, also a repeated one or one with nulls in ``keep``. Texts of up to ``leaf_chars``
-        characters are encoded where they are read; only longer ones are shuffled.
+        Every row gives one row, also a repeated one or one with nulls in ``keep``; no rows give no rows. Texts of up
+        to ``leaf_chars`` characters are encoded where they are read; only longer ones are shuffled.
         """
         tokenizer, spellings = self._tokenizer, self._spellings
 
@@ -117,12 +117,9 @@ class BytePairCodec:
 def _leaves(texts: DataFrame, leaf_chars: int) -> DataFrame:
     """The numbered parts of each text, dealt out over tasks. Equal rows are encoded once and count as ``copies``."""
     length = F.length("text")
-    n_leaves = F.pow(2, F.ceil(F.log2(length / leaf_chars))).cast("int")
-    texts = with_evaluated(
-        texts, digest=F.sha2("text", 256), n_leaves=n_leaves, step=F.ceil(length / n_leaves).cast("int")
-    )
-    step = F.col("step")
-    parts = F.transform(F.sequence(F.lit(0), F.col("n_leaves") - 1), lambda at: F.substr("text", at * step + 1, step))
+    step = F.ceil(length / F.pow(2, F.ceil(F.log2(length / leaf_chars))))
+    parts = F.regexp_extract_all("text", F.format_string("(?s).{1,%s}+", step), 0)
+    texts = with_evaluated(texts, digest=F.sha2("text", 256))
     leaves = texts.select("kept", "digest", F.posexplode(parts).alias("leaf", "text"))
     return leaves.groupBy(*leaves.columns).agg(F.count("*").alias("copies"))
 

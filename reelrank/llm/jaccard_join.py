@@ -335,14 +335,16 @@ def _links(queries: _Members, members: _Members, least: Fraction) -> np.ndarray:
     sizes, ids = queries.sizes[:, None], queries.ids[:, None]
     is_smaller = (sizes < members.sizes) | ((sizes == members.sizes) & (ids < members.ids))
     is_similar = overlap * least.denominator >= (sizes + members.sizes - overlap) * least.numerator
-    query, member = np.nonzero(is_smaller & is_similar)
-
-    ends = np.concatenate([queries.ids[query], members.ids[member]])
-    nodes = distinct(ends)
-    ends = np.searchsorted(nodes, ends)
-    n_links = np.bincount(ends, np.concatenate([members.copies[member], queries.copies[query]]), len(nodes))
-    roots, other_ends = np.arange(len(nodes)), np.roll(ends, len(query))
-    while (roots[ends] != roots[other_ends]).any():
-        np.minimum.at(roots, ends, roots[other_ends])
+    linked = is_smaller & is_similar
+
+    # Each side takes the smallest root among its links in turn, until none changes.
+    nodes, places = np.unique(np.concatenate([queries.ids, members.ids]), return_inverse=True)
+    of_query, of_member = np.split(places, [len(queries.ids)])
+    roots, earlier = np.arange(len(nodes)), None
+    while not np.array_equal(roots, earlier):
+        earlier = roots.copy()
+        for own, other, matrix in ((of_query, of_member, linked), (of_member, of_query, linked.T)):
+            roots[own] = np.minimum(roots[own], np.where(matrix, roots[other], len(nodes)).min(axis=1))
         roots = roots[roots]
-    return np.array([nodes, nodes[roots], n_links.astype(np.int64)])
+    n_links = np.bincount(places, np.concatenate([linked @ members.copies, queries.copies @ linked])).astype(np.int64)
+    return np.array([nodes, nodes[roots], n_links])[:, n_links > 0]

@@ -98,7 +98,7 @@ def draw(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     ``position`` numbers the rows from 1 and ``word_offset`` counts the words before them; ``doc_id``, ``source``,
     ``size``, ``epoch`` and ``time`` follow. A source is read epoch by epoch, each in its own order drawn from
     ``seed``, for as long as whole documents fit its target. The document that best fills the remaining gap closes
-    it. Documents without words are never drawn, equal times go by id, and reruns agree.
+    it. Documents without words are never drawn, equal times go by id, no rows give no rows, and reruns agree.
     """
     size, target, end = F.col("size"), F.col("target"), F.col("end")
     wanted = targets.where(target > 0).select("source_key", "source_size", "target")

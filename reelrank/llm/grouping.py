@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelrank.runtime import materialize
+from reelrank.runtime import materialize, setting
 
 _SALTS = 64
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -13,13 +13,8 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def stored(frame: DataFrame) -> DataFrame:
     """``materialize``, after which Spark frees the step's shuffle files at once. Steps then don't add up on disk."""
-    conf = frame.sparkSession.conf
-    before = conf.get(_SHUFFLE_CLEANUP)
-    conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with setting(frame.sparkSession, _SHUFFLE_CLEANUP, "true"):
         return materialize(frame)
-    finally:
-        conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def with_group_values(

@@ -105,8 +105,11 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality_probability")
 
 
-def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report where each document holds secrets: the count and checksum of the rules' spans, and all spans."""
+def scan_secrets(spark: SparkSession, data_dir: str, findings_path: str | None = None) -> DataFrame:
+    """Report where each document holds secrets: the count and checksum of the rules' spans, and all spans.
+
+    The network learns from a Parquet table of labelled findings if one is given, and else from the starter set.
+    """
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
@@ -115,7 +118,8 @@ def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     documents = read_table(spark, data_dir, "documents")
-    scanned = secret_scan.fit_scanner(starter_findings(documents)).scan(documents)
+    findings = spark.read.parquet(findings_path) if findings_path else starter_findings(documents)
+    scanned = secret_scan.fit_scanner(findings).scan(documents)
     return scanned.select(
         "doc_id",
         *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.RULES),

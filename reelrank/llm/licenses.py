@@ -41,7 +41,7 @@ def find_licenses(
     A match has its first word ``start`` (from 0), its exclusive ``end``, the template's ``label``, and as ``score``
     the share of the template's words that were found, weighted by their rarity in ``documents``. Matches below
     ``min_score`` are left out; matches that overlap or tie are all given. A null text has no words and no matches.
-    Every row gets its own result from its whole text, also a repeated one or one without an id.
+    Every row gets its own result from its whole text, also a repeated one or one without an id; no rows give no rows.
     """
     files = with_evaluated(documents.select("doc_id", whole_text()), words=_words(F.col("text"))).drop("text")
     wordings = [_wording(template) for template in templates]

@@ -40,7 +40,7 @@ _PLAIN_WORDS = """
     config content customer data default description docs download error event example export file format function get
     github group handler help history home image index issue item job json library list local login manager manual media
     message model module network news object order overview package page people photo post product profile project
-    public python query quick read reference report request resource result review search section server service
+    public python query quick read record report request resource result route search section server service
     settings shop size source static string summer support system table test topic tutorial type update upload user
     value version video view wiki window work
 """.split()

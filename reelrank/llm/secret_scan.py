@@ -111,7 +111,7 @@ class SecretScanner:
     def scan(self, documents: DataFrame) -> DataFrame:
         """Per row: ``doc_id`` and the ``spans`` of its whole text, of which a null or empty text has none.
 
-        Every row gets its own result, also a repeated one or one without an id.
+        Every row gets its own result, also a repeated one or one without an id; no rows give no rows.
         """
         return documents.select("doc_id", self.spans(whole_text()).alias("spans"))
 

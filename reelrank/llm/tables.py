@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from reelrank.sources import files
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
@@ -11,6 +13,12 @@ SCHEMAS = {
     "embeddings": "vec_id bigint, embedding array<double>, label int",
 }
 
+# The sizes of files that are worth several tasks, but usually hold a single row group.
+_ONE_ROW_GROUP = range(2**21, 2**27)
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """The whole table. Text is heavy work per byte, so one small file, which can't be split, is dealt out first."""
+    path = f"{data_dir}/{name}.parquet"
+    table, size = spark.read.schema(SCHEMAS[name]).parquet(path), files.file_size(spark, path)
+    return table.repartition(spark.sparkContext.defaultParallelism) if size in _ONE_ROW_GROUP else table

@@ -70,7 +70,9 @@ class CatalogRanker:
         details: Mapping[str, Score] | None = None,
         exclude_seen: bool = True,
     ) -> DataFrame:
-        rows = functools.reduce(DataFrame.transform, self._inputs.user_steps, spread(audience, "user_id"))
+        # Where the candidates are sharded, the users are dealt out when they meet them.
+        rows = spread(audience, "user_id") if self._candidates.is_broadcast else audience
+        rows = functools.reduce(DataFrame.transform, self._inputs.user_steps, rows)
         rows = rows.withColumn("excluded", _excluded(exclude_seen))
         carry = [name for name in audience.columns if name not in ("user_id", "history")]
         return top_candidates(rows, "user_id", self._candidates, scores, k, details, carry, self._inputs.sums)

@@ -17,11 +17,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from reelrank.runtime import SHARD_BYTES, limit, materialize, scratch_broadcast, union_all
 
 # From batches of rows and a part of the side table to batches of results.
 Kernel = Callable[[Iterable[pa.RecordBatch], pa.Table], Iterator[pa.RecordBatch]]
+# From a block of rows and all shards of the side table to the same rows with more columns.
+Scan = Callable[[pa.Table, Iterable[pa.Table]], pa.Table]
 
 # The most rows in a shard, however small they are.
 SHARD_ROWS = 2**18
@@ -77,16 +80,33 @@ def _blank(kind: T.DataType) -> Column:
     return (F.array() if isinstance(kind, T.ArrayType) else F.lit(None)).cast(kind)
 
 
-def _run_tile(batches: Iterator[pa.RecordBatch], kernel: Kernel) -> Iterator[pa.RecordBatch]:
-    """A tile arrives as the ``member`` rows of its shard, followed by any number of the large table's rows."""
-    members = []
-    for batch in batches:
-        count = batch["is_row"].false_count
-        members.append(pa.RecordBatch.from_struct_array(batch["member"][:count]))
-        if count < batch.num_rows:
-            rest = itertools.chain([batch[count:]], batches)
-            rows = (pa.RecordBatch.from_struct_array(each["row"]) for each in rest)
-            yield from kernel(rows, pa.Table.from_batches(members))
+def _in_turns(rows: DataFrame, members: DataFrame, tasks: int) -> DataFrame:
+    """Send each ``row`` and ``member`` to its ``task``, in the order of the members' ``turn``; rows have turn 0."""
+    rows = rows.withColumns({"turn": F.lit(0), "member": _blank(members.schema["member"].dataType)})
+    both = rows.unionByName(members.withColumn("row", _blank(rows.schema["row"].dataType)))
+    return both.repartitionById(tasks, "task").drop("task").sortWithinPartitions("turn")
+
+
+def _turns(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """A task's input by ``turn``: the members of a shard, or in turn 0 the rows of the large table."""
+
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in batches:
+            for turn, start, count in zip(*np.unique(batch["turn"], return_index=True, return_counts=True)):
+                yield turn, pa.RecordBatch.from_struct_array(batch["member" if turn else "row"].slice(start, count))
+
+    for turn, own in itertools.groupby(pieces(), key=lambda piece: piece[0]):
+        yield turn, (batch for _, batch in own)
+
+
+def _run_tile(batches: Iterable[pa.RecordBatch], kernel: Kernel, members: pa.Schema) -> Iterator[pa.RecordBatch]:
+    """A tile arrives as the members of its shard, if any, followed by any number of the large table's rows."""
+    shard = members.empty_table()
+    for turn, own in _turns(batches):
+        if turn:
+            shard = pa.Table.from_batches(own)
+        else:
+            yield from kernel(own, shard)
 
 
 def _run_joined(batches: Iterable[pa.RecordBatch], kernel: Kernel, key: str) -> Iterator[pa.RecordBatch]:
@@ -164,13 +184,45 @@ class SideTable:
         size, shards = measure(rows), self.shards
         balanced = size.bytes / max(self.size.bytes / shards, 2**20)
         blocks = math.ceil(min(MAX_TASKS / shards, max(min_blocks, balanced, task_count(rows, size.rows) / shards)))
-        no_row, no_member = _blank(rows.schema), _blank(self.table.schema)
-        left = rows.select(F.lit(True), F.struct("*"), no_member, bucket(row_key, blocks), every_bucket(shards))
-        right = self.table.select(F.lit(False), no_row, F.struct("*"), every_bucket(blocks), bucket(self.key, shards))
-        both = left.union(right).toDF("is_row", "row", "member", "block", "shard")
-        tiles = both.repartitionById(blocks * shards, F.col("block") * shards + F.col("shard"))
-        ordered = tiles.drop("block", "shard").sortWithinPartitions("is_row")
-        return ordered.mapInArrow(lambda batches: _run_tile(iter(batches), kernel), schema)
+        left = rows.select(F.struct("*").alias("row"), bucket(row_key, blocks).alias("block"), every_bucket(shards))
+        right = self._members().select("*", every_bucket(blocks))
+        tiles = _in_turns(
+            left.selectExpr("row", f"block * {shards} + col as task"),
+            right.selectExpr("member", f"col * {shards} + shard as task", "-1 as turn"),
+            blocks * shards,
+        )
+        members = to_arrow_schema(self.table.schema)
+        return tiles.mapInArrow(lambda batches: _run_tile(batches, kernel, members), schema)
+
+    def stream_past(
+        self, rows: DataFrame, row_key: str, scans: Sequence[Scan], kernel: Kernel, schema: T.StructType | str
+    ) -> DataFrame:
+        """Like ``compare``, after each of the ``scans`` has seen all shards and added what it found to the rows.
+
+        The rows are shuffled once. A task holds a block of them, and the shards stream past it once per step.
+        """
+        spark, size, shards = rows.sparkSession, measure(rows), self.shards
+        cores = min(task_count(rows, size.rows), spark.sparkContext.defaultParallelism)
+        blocks = max(cores, math.ceil(size.bytes / limit(spark, SHARD_BYTES)))
+
+        def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            block, tables = None, ((turn, pa.Table.from_batches(own)) for turn, own in _turns(batches))
+            for step, own in itertools.groupby(tables, key=lambda each: (each[0] - 1) // shards):
+                own = (table for _, table in own)
+                if step < 0:
+                    block = next(own)
+                elif block and step < len(scans):
+                    block = scans[step](block, own)
+                elif block:
+                    yield from (found for shard in own for found in kernel(block.to_batches(), shard))
+
+        steps = self._members().select("*", every_bucket(len(scans) + 1))
+        right = steps.selectExpr("member", f"1 + col * {shards} + shard as turn")
+        left = rows.select(F.struct("*").alias("row"), bucket(row_key, blocks).alias("task"))
+        return _in_turns(left, right.withColumn("task", every_bucket(blocks)), blocks).mapInArrow(run, schema)
+
+    def _members(self) -> DataFrame:
+        return self.table.select(F.struct("*").alias("member"), bucket(self.key, self.shards).alias("shard"))
 
     def look_up(
         self, rows: DataFrame, row_key: Sequence[str], keys: Column, kernel: Kernel, schema: T.StructType | str

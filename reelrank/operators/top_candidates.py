@@ -1,7 +1,7 @@
 """The exact top k of every row when each candidate has a score, without a table of all the scores.
 
-Scores exist only as small dense blocks inside tasks. If the candidates need several shards, Spark first
-aggregates the bounds that min-max scaling needs across shards, and finally merges the shards' lists.
+Scores exist only as small dense blocks inside tasks. If the candidates need several shards, those stream past a
+task's rows: first for the bounds that min-max scaling needs, and then for the lists, which Spark merges.
 """
 
 from __future__ import annotations
@@ -20,9 +20,8 @@ from reelrank.functions.numeric import DECIMALS, tie_level
 from reelrank.operators.ordering import top_per_group
 from reelrank.operators.scores import Batch, Block, Bounds, Score, Shard, with_parts
 from reelrank.operators.sparse import nest
-from reelrank.operators.tiles import Kernel, SideTable, extended_schema
+from reelrank.operators.tiles import Kernel, Scan, SideTable, extended_schema
 from reelrank.operators.vector_sums import WeightedSum
-from reelrank.runtime import materialize
 
 
 def candidate_table(listed: DataFrame) -> DataFrame:
@@ -105,19 +104,25 @@ class _ShardLists:
 
 
 def _shard_bounds(
-    batches: Iterable[pa.RecordBatch], table: pa.Table, *, row_key: str, key: str, known: Bounds, wanted: Bounds
+    batches: Iterable[pa.RecordBatch], table: pa.Table, *, key: str, known: Bounds, wanted: Bounds
 ) -> Iterator[pa.RecordBatch]:
     shard = Shard(table, key)
     for batch in batches:
-        # A shard without candidates leaves bounds that any other shard's overrule.
-        starts = {name: start for names in wanted.values() for name, start in zip(names, (np.inf, -np.inf))}
-        found = {name: np.full(batch.num_rows, start) for name, start in starts.items()}
         for block in Batch(batch, shard, known).blocks():
+            found = {}
             for score, (low, high) in wanted.items():
                 raw = score.compute(block)
-                found[low][block.start : block.stop] = raw.min(axis=1)
-                found[high][block.start : block.stop] = raw.max(axis=1)
-        yield pa.record_batch({row_key: batch[row_key], **found})
+                found |= {low: raw.min(axis=1), high: raw.max(axis=1)}
+            yield pa.record_batch(found)
+
+
+def _with_bounds(rows: pa.Table, shards: Iterable[pa.Table], *, kernel: Kernel, wanted: Bounds) -> pa.Table:
+    """Add the low and high of the ``wanted`` scores over all shards. One without candidates yields none."""
+    extremes = {name: of for names in wanted.values() for name, of in zip(names, (np.fmin, np.fmax))}
+    overall = dict.fromkeys(extremes, np.full(len(rows), np.nan))
+    for found in filter(None, (list(kernel(rows.to_batches(), shard)) for shard in shards)):
+        overall = {name: of(overall[name], pa.Table.from_batches(found)[name]) for name, of in extremes.items()}
+    return pa.table([*rows.columns, *overall.values()], [*rows.column_names, *overall])
 
 
 def _after(sums: Iterable[WeightedSum], kernel: Kernel) -> Kernel:
@@ -126,20 +131,16 @@ def _after(sums: Iterable[WeightedSum], kernel: Kernel) -> Kernel:
     return kernel
 
 
-def _with_bounds(
-    rows: DataFrame, row_key: str, candidates: SideTable, scores: Iterable[Score], sums: Sequence[WeightedSum]
-) -> tuple[DataFrame, Bounds]:
-    """Add each scaled score's low and high over all shards. Each pass settles one more level of scaling."""
+def _bound_scans(key: str, scores: Iterable[Score], sums: Sequence[WeightedSum]) -> tuple[list[Scan], Bounds]:
+    """A scan for each level of scaling that builds on another, and the columns that they add."""
     columns = {score: (f"low_{n}", f"high_{n}") for n, score in enumerate(with_parts(scores)) if score.is_scaled}
-    rows, known = materialize(rows) if columns else rows, {}
+    scans, known = [], {}
     for level in sorted({score.scalings for score in columns}):
         wanted = {score: names for score, names in columns.items() if score.scalings == level}
-        kernel = functools.partial(_shard_bounds, row_key=row_key, key=candidates.key, known=known, wanted=wanted)
-        schema = ", ".join([f"{row_key} bigint", *(f"{low} double, {high} double" for low, high in wanted.values())])
-        extremes = [of(name).alias(name) for names in wanted.values() for of, name in zip((F.min, F.max), names)]
-        overall = candidates.compare(rows, row_key, _after(sums, kernel), schema).groupBy(row_key).agg(*extremes)
-        rows, known = materialize(rows.join(overall.hint("merge"), row_key)), {**known, **wanted}
-    return rows, known
+        kernel = _after(sums, functools.partial(_shard_bounds, key=key, known=known, wanted=wanted))
+        scans.append(functools.partial(_with_bounds, kernel=kernel, wanted=wanted))
+        known = {**known, **wanted}
+    return scans, known
 
 
 def merge_shards(lists: DataFrame, group: Sequence[str], k: int, decimals: Column | int = DECIMALS) -> DataFrame:
@@ -176,14 +177,14 @@ def top_candidates(
         if each not in late_sums:
             rows = each.apply(rows, row_key)
 
-    scores, details, bounds = dict(scores), dict(details or {}), {}
+    scores, details, scans, bounds = dict(scores), dict(details or {}), [], {}
     if candidates.shards > 1:
-        rows, bounds = _with_bounds(rows, row_key, candidates, [*scores.values(), *details.values()], late_sums)
+        scans, bounds = _bound_scans(candidates.key, [*scores.values(), *details.values()], late_sums)
     kernel = _ShardLists(candidates.key, [row_key, *carry], scores, details, bounds, k)
     item = ", ".join([f"{candidates.key}: bigint", *(f"{name}: double" for name in ("score", *details))])
     schema = extended_schema(rows.select(*kernel.kept), "model string", f"items array<struct<{item}>>")
-    lists = candidates.compare(rows, row_key, _after(late_sums, kernel), schema)
     if candidates.shards == 1:
-        return lists
+        return candidates.compare(rows, row_key, _after(late_sums, kernel), schema)
+    lists = candidates.stream_past(rows, row_key, scans, _after(late_sums, kernel), schema)
     decimals = F.map_from_arrays(F.lit(list(scores)), F.lit([score.decimals for score in scores.values()]))
     return merge_shards(lists, [row_key, "model"], k, decimals[F.col("model")])

@@ -45,6 +45,14 @@ def test_scoring_at_most_deals_the_users_out_to_tasks(odd_store, model, expected
     assert shuffles(Recommender(odd_store, {"model": model}).lists()) == expected
 
 
+def test_users_are_shuffled_once_when_the_similarities_need_several_shards(spark, odd_dir):
+    store = FeatureStore.read(session_with(spark, {runtime.SHARD_BYTES: 30_000}), odd_dir)
+    lists = Recommender(store, {"model": Hybrid()}).lists()
+    merging, _, scoring = physical_plan(lists).partition("MapInArrow")
+    assert "Window" in merging and scoring.count("- Exchange ") == 1
+    assert set(store.users.inputFiles()) < set(lists.inputFiles())
+
+
 @pytest.mark.parametrize(("shard_bytes", "shards"), [(8000, 1), (1000, 8)])
 def test_each_row_meets_each_member_once_and_a_task_holds_only_a_shard(spark, shard_bytes, shards):
     settings = {runtime.SHARD_BYTES: shard_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": 37}

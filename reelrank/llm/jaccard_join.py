@@ -188,7 +188,7 @@ def _partition(sets: DataFrame, group_shingles: int) -> DataFrame:
 
 
 def _groups(partition: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """One row per group: its ``members`` with their shingles, and the sizes of its smallest and largest."""
+    """One row per group: its ``members`` with their shingles, its ``min_size``, and size and id of its ``last``."""
 
     def shingled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -199,17 +199,18 @@ def _groups(partition: DataFrame, texts: DataFrame, width: int) -> DataFrame:
     members = texts.join(stored(partition).hint("merge"), ["doc_id", "precedence"])
     schema = "group long, doc_id long, copies long, shingles array<long>"
     members = members.select("group", "doc_id", "copies", "text").mapInArrow(shingled, schema)
+    size = F.size("shingles").cast("long").alias("size")
     return members.groupBy("group").agg(
         F.collect_set(F.struct("doc_id", "copies", "shingles")).alias("members"),
-        F.min(F.size("shingles")).cast("long").alias("min_size"),
-        F.max(F.size("shingles")).cast("long").alias("max_size"),
+        F.min(size).alias("min_size"),
+        F.max(F.struct(size, "doc_id")).alias("last"),
     )
 
 
 def _token_group_matrix(groups: DataFrame) -> DataFrame:
     """A row for each shingle of each group's union, with the ``n_groups`` that hold it, if those are several."""
     union = F.array_distinct(F.flatten("members.shingles"))
-    cells = groups.select("group", "min_size", "max_size", F.explode(union).alias("shingle"))
+    cells = groups.select("group", "min_size", "last", F.explode(union).alias("shingle"))
     return with_group_values(cells, "shingle", "group", having=F.col("n_groups") > 1, n_groups=F.count("*"))
 
 
@@ -257,7 +258,7 @@ def _opened_groups(groups: DataFrame, least: Fraction) -> DataFrame:
     """The ``members`` of each group, once alone and once for each other group's ``queries`` that qualify for it."""
     matrix = stored(_token_group_matrix(groups))
     probes = stored(_probes(groups, matrix, least))
-    min_size, max_size = F.col("min_size"), F.col("max_size")
+    min_size, max_size = F.col("min_size"), F.col("last.size")
 
     lookups = probes.select(
         "query_group",
@@ -267,12 +268,13 @@ def _opened_groups(groups: DataFrame, least: Fraction) -> DataFrame:
     )
     in_reach = (max_size >= F.col("min_query")) & (min_size * least.numerator <= F.col("max_query") * least.denominator)
     hits = lookups.join(matrix, "shingle").where((F.col("group") != F.col("query_group")) & in_reach)
-    hits = hits.groupBy("query_group", "group", "min_size", "max_size").agg(F.collect_list("shingle").alias("hits"))
+    hits = hits.groupBy("query_group", "group", "min_size", "last").agg(F.collect_list("shingle").alias("hits"))
 
     def qualifies(query: Column) -> Column:
         overlap_bound = F.size(F.array_intersect("hits", query["probes"])) + query["n_unprobed"]
         least_union = query["size"] + F.greatest(query["size"], min_size) - overlap_bound
-        return (query["size"] <= max_size) & (overlap_bound * least.denominator >= least_union * least.numerator)
+        precedes_some = F.struct(query["size"].alias("size"), query["doc_id"].alias("doc_id")) < F.col("last")
+        return precedes_some & (overlap_bound * least.denominator >= least_union * least.numerator)
 
     qualified = hits.join(probes, "query_group").withColumn("ids", F.filter("queries", qualifies)["doc_id"])
     qualified = qualified.where(F.size("ids") > 0).select("query_group", "group", "ids")

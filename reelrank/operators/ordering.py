@@ -53,5 +53,10 @@ def top_overall(frame: DataFrame, order: Order, k: int) -> DataFrame:
 
 
 def fixed_sample(frame: DataFrame, key: str, size: int) -> DataFrame:
-    """``size`` rows drawn by the hash of their unique ``key``, so that every run and retry draws the same."""
-    return frame.orderBy(F.xxhash64(F.lit("sample"), key), key).limit(size)
+    """``size`` rows drawn by the hash of their unique ``key``, so that every run and retry draws the same.
+
+    Hashes far too high to be drawn are cut first. Otherwise every task would send ``size`` rows to the last one.
+    """
+    draw, share = F.xxhash64(F.lit("sample"), key), (2 * size + 100) / max(frame.count(), 1)
+    likely = frame.where(draw < int((2 * share - 1) * 2**63)) if share < 1 else frame
+    return likely.orderBy(draw, key).limit(size)

@@ -47,7 +47,7 @@ def save_processed_tables(store: FeatureStore, output_dir: str) -> dict[str, Dat
 
 
 class ProcessedStore(FeatureStore):
-    """The store of the five processed tables. Every model and report can start from it, without any raw input."""
+    """The store of the five processed tables. Models and hold-out reports can start from it, without raw input."""
 
     def __init__(self, tables: Mapping[str, DataFrame]) -> None:
         self.tables = tables

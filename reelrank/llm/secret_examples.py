@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from reelrank.llm.columns import whole_text
 from reelrank.llm.secret_scan import FINDINGS, find_candidates
 from reelrank.operators.ordering import fixed_sample
-from reelrank.runtime import small_table
+from reelrank.runtime import materialize, small_table
 
 _PASSAGE_CHARS = 160
 _ALPHANUMERIC = string.ascii_letters + string.digits
@@ -52,10 +52,10 @@ def starter_findings(documents: DataFrame, n_generated: int = 5_600, max_confirm
     Passages and confirmed findings are drawn by hash from all documents, so reruns agree. An empty corpus gives
     generated examples in plain words.
     """
-    texts = documents.select(whole_text())
-    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1))) + 1
-    passages = texts.select(F.substr("text", start.cast("int"), F.lit(_PASSAGE_CHARS)).alias("passage")).distinct()
-    passages = [row.passage for row in fixed_sample(passages, "passage", n_generated).collect()]
+    start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(1))).cast("int") + 1
+    passage = F.struct("doc_id", F.substr("text", start, F.lit(_PASSAGE_CHARS)).alias("text")).alias("passage")
+    drawn = fixed_sample(documents.select("doc_id", whole_text()).select(passage), "passage", n_generated)
+    passages = [row.passage.text for row in drawn.collect()]
 
     generated = []
     for number in range(n_generated):
@@ -66,7 +66,8 @@ def starter_findings(documents: DataFrame, n_generated: int = 5_600, max_confirm
     generated = small_table(documents.sparkSession, generated, FINDINGS)
 
     confirmed = find_candidates(documents).where("is_secret").select(F.struct(*generated.columns).alias("finding"))
-    return generated.union(fixed_sample(confirmed.distinct(), "finding", max_confirmed).select("finding.*"))
+    confirmed = fixed_sample(materialize(confirmed.distinct()), "finding", max_confirmed)
+    return generated.union(confirmed.select("finding.*"))
 
 
 def _example(draw: random.Random, passage: str, is_secret: bool) -> tuple[str, str, str, str, bool]:

@@ -1,7 +1,7 @@
 """Writing web pages as WARC archives, and reading archives back however damaged they are.
 
 Both directions go through Spark's own file sources, so they work on any store that the session reaches, and the
-files of a lost executor's task never become visible.
+files of a lost executor's task never become visible. Only archives too large to hold are streamed through PyArrow.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from typing import TypeVar
 from urllib.parse import quote
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -42,7 +43,7 @@ def write_archives(
     pages: DataFrame,
     folder: str,
     min_revisit_bytes: int = 100,
-    archive_bytes: int = 2**24,
+    archive_bytes: int = 2**26,
     compress: bool = True,
     captured_at: datetime | None = None,
 ) -> None:
@@ -144,28 +145,37 @@ def _filled_to(limit: int, items: Iterable[T], size: Callable[[T], int]) -> Iter
         yield filling
 
 
-def scan_archives(spark: SparkSession, folder: str, payloads: bool = True) -> DataFrame:
+def _streamed(uri: str) -> Iterator[bytes]:
+    system, path = FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
+    with system.open_input_stream(path, compression=None) as stream:
+        yield from iter(lambda: stream.read(4 * _BATCH_BYTES), b"")
+
+
+def scan_archives(spark: SparkSession, folder: str, payloads: bool = True, whole_file_bytes: int = 2**27) -> DataFrame:
     """A row for each sound record and each gap of the ``*.warc`` and ``*.warc.gz`` files under ``folder``.
 
     Rows have their ``archive``, ``offset`` and ``length``; gaps name their ``damage``, which is null for records.
     A revisit has an empty ``payload``, but the size and digest of the full one. Fields that a record lacks are
-    null. A task holds one archive at a time, and Spark refuses files of more than 2 GiB.
+    null. A task reads one archive at a time: at once up to ``whole_file_bytes``, and else in chunks, to the same end.
     """
     schema = StructType.fromDDL(_ENTRIES)
     arrow_schema = to_arrow_schema(schema)
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (
-            {"archive": path.as_py(), **(vars(entry) if isinstance(entry, Gap) else _record_row(entry, payloads))}
+            {"archive": uri, **(vars(entry) if isinstance(entry, Gap) else _record_row(entry, payloads))}
             for batch in batches
-            for path, content in zip(batch["path"], batch["content"])
-            for entry in salvage(content.as_py())
+            for uri, content in zip(batch["file_path"].to_pylist(), batch["content"])
+            for entry in salvage([content.as_py()] if content.is_valid else _streamed(uri))
         )
         for part in _filled_to(_BATCH_BYTES, rows, lambda row: row["length"] + len(row.get("payload") or b"")):
             yield pa.RecordBatch.from_pylist(part, arrow_schema)
 
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-    entries = reader.load(folder).select("path", "content").mapInArrow(read, schema)
+    archives, is_small = reader.load(folder), F.col("length") <= whole_file_bytes
+    small = archives.where(is_small).select("_metadata.file_path", "content")
+    large = archives.where(~is_small).select("_metadata.file_path")
+    entries = small.unionByName(large, allowMissingColumns=True).mapInArrow(read, schema)
     entries = entries.withColumns({name: F.col(name).try_cast("long") for name in ("page_id", "refers_to")})
     return entries if payloads else entries.drop("payload")
 

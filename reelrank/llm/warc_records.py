@@ -6,7 +6,7 @@ import base64
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 GZIP_WINDOW = 31  # tells zlib to use the gzip container
@@ -18,7 +18,8 @@ _ENTRY_START = re.compile(_MEMBER_START + b"|" + _VERSION_LINE.pattern)
 # Fields, perhaps folded, up to a blank line. A false start fails at its first other line, or after a thousand.
 _HEADER = re.compile(rb"((?:[\w.-]++:[^\r\n]*+(?:\r\n[ \t][^\r\n]*+)*+\r\n){1,1000}+)\r\n")
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
-_MAX_MEMBER_BYTES = 2**30
+_MAX_ENTRY_BYTES = 2**30
+_HEADER_ROOM = 2**22
 _INFLATE_STEP = 2**14
 
 
@@ -26,6 +27,10 @@ class _Damage(Exception):
     """A check failed; the message says which."""
 
 
+class _Truncation(_Damage):
+    """An entry goes on beyond the bytes at hand."""
+
+
 @dataclass(frozen=True)
 class Record:
     """A record that passed all checks. In a compressed archive, its range is that of its gzip member."""
@@ -53,29 +58,39 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def salvage(data: bytes) -> Iterator[Record | Gap]:
+def salvage(chunks: Iterable[bytes]) -> Iterator[Record | Gap]:
     """All sound records of a plain or compressed archive and the gaps between them, which cover every other byte.
 
-    After a failed check the search goes on at the next gzip member or version line. It never trusts the declared
-    length of a damaged record, which could swallow sound ones.
+    After a failed check the search goes on at the next gzip member or version line. It never skips the declared
+    length of a damaged record, which could swallow sound ones. Only the chunks of the current entry are held.
     """
-    position, gap_start, damage = 0, 0, None
-    while position < len(data):
+    chunks, data, passed, position = iter(chunks), b"", 0, 0
+    gap_start, damage, wanted = 0, None, _HEADER_ROOM
+    while True:
+        while len(data) - position < wanted and (chunk := next(chunks, None)) is not None:
+            data, passed, position = data[position:] + chunk, passed + position, 0
+        if position == len(data):
+            break
+        is_all_read, wanted = len(data) - position < wanted, _HEADER_ROOM
         read = _member_at if data.startswith(_MEMBER_START, position) else _record_at
         try:
             records, end = read(data, position)
         except _Damage as failure:
+            if isinstance(failure, _Truncation) and not is_all_read:
+                wanted = 2 * (len(data) - position)
+                continue
             if damage is None:
-                gap_start, damage = position, str(failure)
+                gap_start, damage = passed + position, str(failure)
             following = _ENTRY_START.search(data, position + 1)
-            position = following.start() if following else len(data)
+            # The start of an entry may lie across two chunks.
+            position = following.start() if following else len(data) - (0 if is_all_read else len("WARC/1.1\r\n"))
             continue
         if damage is not None:
-            yield Gap(gap_start, position - gap_start, damage)
-        yield from (Record(position, end - position, *record) for record in records)
+            yield Gap(gap_start, passed + position - gap_start, damage)
+        yield from (Record(passed + position, end - position, *record) for record in records)
         position, damage = end, None
     if damage is not None:
-        yield Gap(gap_start, position - gap_start, damage)
+        yield Gap(gap_start, passed + position - gap_start, damage)
 
 
 def _member_at(data: bytes, start: int) -> tuple[list[tuple], int]:
@@ -84,12 +99,12 @@ def _member_at(data: bytes, start: int) -> tuple[list[tuple], int]:
     while not inflater.eof:
         step = data[end : end + _INFLATE_STEP]
         if not step:
-            raise _Damage("truncated gzip member")
+            raise _Truncation("truncated gzip member")
         try:
             content += inflater.decompress(step)
         except zlib.error:
             raise _Damage("corrupt gzip member") from None
-        if len(content) > _MAX_MEMBER_BYTES:
+        if len(content) > _MAX_ENTRY_BYTES:
             raise _Damage("oversized gzip member")
         end += len(step)
     content, records, position = bytes(content), [], 0
@@ -104,12 +119,16 @@ def _record_at(data: bytes, start: int) -> tuple[list[tuple], int]:
     version = _VERSION_LINE.match(data, start)
     if not version:
         raise _Damage("no version line")
-    header = _HEADER.match(data, version.end())
+    header = _HEADER.match(data, version.end(), start + _HEADER_ROOM)
     if not header:
         raise _Damage("malformed header")
     fields = _fields(header[1])
 
     block_end = header.end() + int(fields["content-length"])
+    if block_end - start > _MAX_ENTRY_BYTES:
+        raise _Damage("oversized record")
+    if block_end + len(_BLANK_LINE) > len(data):
+        raise _Truncation("truncated record")
     if not data.startswith(_BLANK_LINE, block_end):
         raise _Damage("block does not end at its declared length")
     block = data[header.end() : block_end]

@@ -6,12 +6,13 @@ import base64
 import gzip
 import hashlib
 import itertools
+from unittest import mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelrank.llm import warc
+from reelrank.llm import warc, warc_records
 from reelrank.llm.tables import SCHEMAS
 from reelrank.llm.warc_records import Gap, Record, record_bytes, salvage
 from reelrank.runtime import small_table
@@ -71,6 +72,17 @@ def test_records_after_damage_are_recovered_and_the_gaps_logged(spark, tmp_path,
     ]
     assert_rows(spark.read.parquet(str(tmp_path / "gaps")).drop("archive"), gaps)
     assert "4 gaps" in caplog.text
+    assert_rows(*(warc.scan_archives(spark, str(tmp_path / "in"), whole_file_bytes=size) for size in (0, 2**20)))
+
+
+def test_long_records_and_long_gaps_span_any_number_of_chunks(monkeypatch):
+    monkeypatch.setattr(warc_records, "_HEADER_ROOM", 300)
+    long = record(1, prose(1, 5000).encode())
+    for junk in range(2000, 2100):
+        parts = [long, b"?" * junk, record(2), gzip.compress(long)]
+        data = b"".join(parts)
+        found = salvage(data[at : at + 100] for at in range(0, len(data), 100))
+        assert [each.length for each in found] == list(map(len, parts))
 
 
 @settings(deadline=None, database=None, derandomize=True, max_examples=300)
@@ -79,7 +91,9 @@ def test_every_untouched_record_survives_and_every_byte_is_accounted_for(compres
     entries = [gzip.compress(record(number), mtime=0) if compress else record(number) for number in range(8)]
     whole, ends = b"".join(entries), [0, *itertools.accumulate(map(len, entries))]
     damaged = whole[:start] + inserted + whole[start + length :]
-    found = list(salvage(damaged))
+    found = list(salvage([damaged]))
+    with mock.patch.object(warc_records, "_HEADER_ROOM", 600):
+        assert list(salvage(damaged[at : at + 7] for at in range(0, len(damaged), 7))) == found
 
     assert [each.offset for each in found] + [len(damaged)] == [0, *(each.offset + each.length for each in found)]
     payloads = {each.payload for each in found if isinstance(each, Record)}
@@ -90,15 +104,15 @@ def test_every_untouched_record_survives_and_every_byte_is_accounted_for(compres
 def test_a_wrong_length_does_not_swallow_later_records():
     for length in (b"999999999999", b"-5", str(3 + len(record(2))).encode()):
         first = record(1, b"abc").replace(b"Content-Length: 3", b"Content-Length: " + length)
-        assert [type(each) for each in salvage(first + record(2) + record(3))] == [Gap, Record, Record]
+        assert [type(each) for each in salvage([first, record(2), record(3)])] == [Gap, Record, Record]
 
 
 def test_older_archives_with_folded_fields_and_base32_digests_are_read():
     digest = base64.b32encode(hashlib.sha1(b"body").digest())
     old = b"WARC/1.0\r\nwarc-type: response\r\nWARC-Record-ID: <a>\r\nWARC-Date: x\r\n y\r\nContent-Length: 4\r\n"
     old += b"WARC-Payload-Digest: sha1:" + digest + b"\r\n\r\nbody\r\n\r\n"
-    assert [each.payload for each in salvage(gzip.compress(old * 2))] == [b"body"] * 2
-    assert [each.damage for each in salvage(old.replace(b"body", b"bode"))] == ["wrong payload digest"]
+    assert [each.payload for each in salvage([gzip.compress(old * 2)])] == [b"body"] * 2
+    assert [each.damage for each in salvage([old.replace(b"body", b"bode")])] == ["wrong payload digest"]
 
 
 def test_no_pages_give_no_records(spark, tmp_path):

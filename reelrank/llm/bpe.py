@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ _CACHED_WORDS = 400_000
 _WORDS_PER_CALL = 2_000
 _FIRST_REACH = 32  # tokens on each side of a seam
 _BORDER_CONTEXT = 16  # bytes that can decide on a pre-token border, special tokens aside
-_DECODED_TOKENS = 2**20
+_DECODED_TOKENS = 2**18
+_CHECKSUMS = "n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
 class BytePairCodec:
@@ -46,40 +48,48 @@ class BytePairCodec:
         self._tokenizer, self._spellings = map(spark.sparkContext.broadcast, (tokenizer, spellings))
 
     def encode(
-        self, documents: DataFrame, keep: Sequence[str] = ("doc_id",), leaf_chars: int = LEAF_CHARS
+        self,
+        documents: DataFrame,
+        keep: Sequence[str] = ("doc_id",),
+        checksums: bool = False,
+        leaf_chars: int = LEAF_CHARS,
     ) -> DataFrame:
         """The columns ``keep`` of each row and the token ``ids`` of its whole text, which are none for a null text.
 
+        With ``checksums``, the ids are decoded again on the spot, and the row also gets ``n_tokens`` and the SHA-256
+        of the ids as little-endian 32-bit integers and of the decoded text.
+
         Every row gives one row, also a repeated one or one with nulls in ``keep``; no rows give no rows. Texts of up
         to ``leaf_chars`` characters are encoded where they are read; only longer ones are shuffled.
         """
         tokenizer, spellings = self._tokenizer, self._spellings
 
-        def encode_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoder = _Encoder(tokenizer.value, spellings.value)
+        def encode_texts(batches: Iterable[pa.RecordBatch], encoder: _Encoder) -> Iterator[pa.RecordBatch]:
             for batch in text_slices(batches):
                 yield batch.drop_columns("text").append_column("ids", encoder.encode(batch["text"]))
 
-        def join_leaves(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            encoder = _Encoder(tokenizer.value, spellings.value)
+        def join_leaves(batches: Iterable[pa.RecordBatch], encoder: _Encoder) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for row, leaves in enumerate(batch["leaves"]):
                     ids = encoder.concatenate([leaf.values.to_numpy() for leaf in leaves.values])
                     yield batch.slice(row, 1).drop_columns("leaves").append_column("ids", list_array(ids, [len(ids)]))
 
-        def with_ids_for(column: str, rows: DataFrame) -> str:
-            return f"{rows.drop(column).schema.toDDL()}, ids array<int>"
+        def to_ids(rows: DataFrame, step: Callable, is_checked: bool) -> DataFrame:
+            def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                for batch in step(batches, _Encoder(tokenizer.value, spellings.value)):
+                    yield _with_checksums(batch, spellings.value) if is_checked else batch
+
+            passed_on = rows.drop("text", "leaves").schema.toDDL()
+            return rows.mapInArrow(run, f"{passed_on}, ids array<int>" + f", {_CHECKSUMS}" * is_checked)
 
         texts = documents.select(F.struct(*keep).alias("kept"), whole_text())
-        short = texts.where(F.length("text") <= leaf_chars).mapInArrow(encode_texts, with_ids_for("text", texts))
+        short = to_ids(texts.where(F.length("text") <= leaf_chars), encode_texts, checksums)
 
-        leaves = _leaves(texts.where(F.length("text") > leaf_chars), leaf_chars)
-        leaves = leaves.mapInArrow(encode_texts, with_ids_for("text", leaves))
+        leaves = to_ids(_leaves(texts.where(F.length("text") > leaf_chars), leaf_chars), encode_texts, False)
         in_order = F.sort_array(F.collect_list(F.struct("leaf", "ids")))["ids"]
-        trees = leaves.groupBy("kept", "digest", "copies").agg(in_order.alias("leaves"))
-        long = trees.mapInArrow(join_leaves, with_ids_for("leaves", trees))
-        long = long.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select("kept", "ids")
-        return short.union(long).select("kept.*", "ids")
+        long = to_ids(leaves.groupBy("kept", "digest", "copies").agg(in_order.alias("leaves")), join_leaves, checksums)
+        long = long.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*short.columns)
+        return short.union(long).select("kept.*", *short.columns[1:])
 
     def decode(self, ids: Column) -> Column:
         """The text of ``ids``, special tokens included.
@@ -88,30 +98,30 @@ class BytePairCodec:
         """
         spellings = self._spellings
 
-        @F.arrow_udf("binary")
-        def spelled_out(lists: pa.Array) -> pa.Array:
-            lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-            unknown, parts = len(spellings.value) - 1, [pa.array([], pa.binary())]
-            for start, stop in bounded_spans(lengths, _DECODED_TOKENS):
-                tokens = lists[start:stop].flatten().fill_null(unknown).to_numpy()
-                tokens = np.where((tokens < 0) | (tokens > unknown), unknown, tokens)
-                data, offsets = flat_bytes(spellings.value.take(tokens))
-                parts.append(binary_array(data, offsets[np.cumsum([0, *lengths[start:stop]])]).cast(pa.binary()))
-            return pa.concat_arrays(parts)
+        @F.arrow_udf("string")
+        def decoded(lists: pa.Array) -> pa.Array:
+            return pa.array(_texts(lists, spellings.value), pa.string())
 
-        return F.make_valid_utf8(spelled_out(ids).cast("string"))
+        return decoded(ids)
 
-    def with_checksums(self, encoded: DataFrame) -> DataFrame:
-        """Add ``n_tokens``, and the SHA-256 of the ``ids`` as little-endian 32-bit integers and of their text."""
 
-        @F.arrow_udf("string")
-        def checksums(lists: pa.Array) -> pa.Array:
-            contents = (each.values.to_numpy().astype("<u4") if each.is_valid else b"" for each in lists)
-            return pa.array([hashlib.sha256(content).hexdigest() for content in contents], pa.string())
+def _texts(lists: pa.ListArray, spellings: pa.Array) -> Iterator[str]:
+    lengths, unknown = pc.list_value_length(lists).fill_null(0).to_numpy(), len(spellings) - 1
+    for start, stop in bounded_spans(lengths, _DECODED_TOKENS):
+        ids = lists[start:stop].flatten().fill_null(unknown).to_numpy()
+        data, offsets = flat_bytes(spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids)))
+        for first, last in pairwise(offsets[np.cumsum([0, *lengths[start:stop]])]):
+            yield data[first:last].tobytes().decode(errors="replace")
+
 
-        ids = F.col("ids")
-        columns = {"ids_sha256": checksums(ids), "decoded_sha256": F.sha2(self.decode(ids), 256)}
-        return encoded.withColumns({"n_tokens": F.size(ids).cast("long"), **columns})
+def _with_checksums(batch: pa.RecordBatch, spellings: pa.Array) -> pa.RecordBatch:
+    lists = batch["ids"]
+    columns = {
+        "n_tokens": lists.value_lengths().cast(pa.int64()),
+        "ids_sha256": [hashlib.sha256(ids.values.to_numpy().astype("<u4")).hexdigest() for ids in lists],
+        "decoded_sha256": [hashlib.sha256(text.encode()).hexdigest() for text in _texts(lists, spellings)],
+    }
+    return pa.record_batch(dict(zip(batch.column_names, batch.columns)) | columns)
 
 
 def _leaves(texts: DataFrame, leaf_chars: int) -> DataFrame:

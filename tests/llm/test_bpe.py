@@ -40,7 +40,7 @@ def test_ids_equal_those_of_encoding_in_one_go(spark, codec, tokenizer, leaf_cha
     for doc_id, text in rows:
         ids = tokenizer.encode(text or "", add_special_tokens=False).ids
         expected.append((doc_id, ids, len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)), sha256(text or "")))
-    assert_rows(codec.with_checksums(codec.encode(documents(spark, rows), leaf_chars=leaf_chars)), expected)
+    assert_rows(codec.encode(documents(spark, rows), checksums=True, leaf_chars=leaf_chars), expected)
 
 
 def test_any_ids_decode_as_in_the_library(spark, codec, tokenizer):
@@ -52,7 +52,7 @@ def test_any_ids_decode_as_in_the_library(spark, codec, tokenizer):
 
 
 def test_no_documents_give_no_tokens(spark, codec):
-    assert codec.with_checksums(codec.encode(documents(spark, []))).collect() == []
+    assert codec.encode(documents(spark, []), checksums=True).collect() == []
 
 
 def test_other_kinds_of_tokenizer_are_refused(spark):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.llm import curriculum, jaccard_join, quality_rules
+from reelrank.llm.batches import prefer_small_batches
 from reelrank.llm.bpe import BytePairCodec
 from reelrank.llm.grouping import stored
 from reelrank.llm.jobs import default_tokenizer_file
@@ -30,11 +31,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
     Rows that repeat an id are one document, and rows without an id go.
     """
+    prefer_small_batches(spark)
     return jaccard_join.drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Mask every secret, and correct ``n_chars`` where a text changed. No row goes, and null texts stay null."""
+    prefer_small_batches(spark)
     rows = docs.select(F.struct("*").alias("row"), "text")
     redacted = fit_scanner(starter_findings(docs)).redact(rows)
     text, row = F.col("text"), F.col("row")
@@ -58,14 +61,15 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Sorting by ``shard`` and ``shard_row``, the row's place in the input files, restores the training order. Both are
     null for documents that come from no file.
     """
+    prefer_small_batches(spark)
     try:
         origin = docs.metadataColumn("_metadata")
-        placed = docs.select("doc_id", "text", origin["file_name"], origin["row_index"])
+        placed = docs.select("text", "doc_id", origin["file_name"], origin["row_index"])
     except AnalysisException:
-        placed = docs.select("doc_id", "text", F.lit(None).cast("string"), F.lit(None).cast("long"))
+        placed = docs.select("text", "doc_id", F.lit(None).cast("string"), F.lit(None).cast("long"))
     codec = BytePairCodec(spark, default_tokenizer_file())
-    encoded = codec.encode(placed.toDF("doc_id", "text", "shard", "shard_row"), keep=("doc_id", "shard", "shard_row"))
-    return codec.with_checksums(encoded)
+    kept = ("doc_id", "shard", "shard_row")
+    return codec.encode(placed.toDF("text", *kept), kept, checksums=True)
 
 
 STAGES = [

@@ -92,6 +92,19 @@ def _time_of_demand(share: Column) -> Column:
     return (step + 2 * rest / (start + reached)) / steps
 
 
+def _reading_order(seed: int) -> list[Column | str]:
+    """Epoch by epoch, each shuffled by hash.
+
+    A document of over a tenth of the target would leave a wide gap if the target ran out within it. So it is moved
+    to the start of the last epoch if its hash says that it is read, and to the end if not.
+    """
+    size, whole, shuffle = F.col("size"), F.col("source_size"), F.xxhash64(F.lit(seed), "epoch", "doc_id")
+    wanted = F.col("target") - (F.col("epoch") - 1) * whole
+    is_read = (size <= wanted) & ((shuffle / 2.0**64 + 0.5 < wanted / whole) | (size > whole - wanted))
+    is_bulky = (size > F.col("target") / 10) & (wanted < whole)
+    return ["epoch", F.when(~is_bulky, 0).when(is_read, -1).otherwise(1), shuffle, "doc_id"]
+
+
 def draw(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     """The training order, one row for each time that a document is shown.
 
@@ -104,8 +117,8 @@ def draw(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     wanted = targets.where(target > 0).select("source_key", "source_size", "target")
     epochs = F.sequence(F.lit(1), F.ceil(target / F.col("source_size")).cast("int"))
     copies = sizes.where(size > 0).join(wanted, "source_key").withColumn("epoch", F.explode(epochs))
-    order = ["epoch", F.xxhash64(F.lit(seed), "epoch", "doc_id"), "doc_id"]
-    queued = materialize(running_totals(copies, order, {"end": size}, ["source_key"]).drop("source_size"))
+    queued = running_totals(copies, _reading_order(seed), {"end": size}, ["source_key"])
+    queued = materialize(queued.drop("source_size"))
 
     spare = with_group_values(queued.where(end > target), "source_key", "doc_id", filled=F.min(end - size))
     spare = spare.withColumn("end", F.col("filled") + size)

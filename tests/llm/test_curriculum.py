@@ -70,6 +70,15 @@ def test_each_source_follows_the_integral_of_its_schedule(spark):
         assert shown == pytest.approx(300 * demand[source](time), abs=0.51)
 
 
+def test_a_bulky_document_leaves_no_gap(spark):
+    rows = [(number, "a " * (1 if number >= 20 else 20), None, str(number % 20)) for number in range(20 * 41)]
+    sizes = curriculum.document_sizes(documents(spark, rows))
+    targets = curriculum.source_targets(sizes, curriculum.cycled_schedules(sizes, [[1]]), budget=0.5)
+    draws = curriculum.draw(sizes, targets).collect()
+    assert {sum(row.size for row in draws if row.source == str(source)) for source in range(20)} == {30}
+    assert 4 < sum(row.size == 20 for row in draws) < 16
+
+
 def test_no_documents_give_no_mix(spark):
     sizes = curriculum.document_sizes(documents(spark, []))
     targets = curriculum.source_targets(sizes, curriculum.cycled_schedules(sizes))

@@ -27,7 +27,7 @@ REPEAT_WINDOW = 5
 # Signals that count the matches of a pattern in the text.
 _COUNTED = {
     "n_symbols": r"[#*$%&|<>]",
-    "n_capitals": r"\p{Lu}",
+    "n_shouted_words": r"\p{Lu}(?<!\S.)\p{Lu}",
     "n_marks": r"\p{Punct}",
     "n_mark_runs": r"[!?#*$%&|<>]{2,}",
     "n_mark_words": r"\p{Punct}(?<!\S.)\p{Punct}*+(?!\S)",
@@ -51,8 +51,9 @@ RULES = (
     Rule("symbols", "n_symbols <= 0.02 * n_words", "n_symbols > 0.1 * n_words"),
     Rule("separators", "n_mark_words <= 0.04 * n_words", "n_mark_words > 0.12 * n_words"),
     Rule("punctuation", "n_marks <= 0.08 * word_chars", "n_marks > 0.2 * word_chars"),
-    Rule("capitals", "n_capitals <= 0.1 * word_chars", "n_capitals > 0.25 * word_chars"),
+    Rule("capitals", "n_shouted_words <= 0.1 * n_words", "n_shouted_words > 0.25 * n_words"),
     Rule("mark_runs", "n_mark_runs <= 0.01 * n_words", "n_mark_runs > 0.1 * n_words"),
+    Rule("stutter", "n_stutters <= 0.05 * n_words", "n_stutters > 0.3 * n_words"),
     Rule("repeated_phrases", "n_repeat_words <= 0.05 * n_words", "n_repeat_words > 0.2 * n_words"),
     Rule("repeated_lines", "n_dup_lines <= 0.1 * n_lines", "n_dup_lines > 0.4 * n_lines"),
     Rule("vocabulary", "n_distinct_words >= pow(n_words, 0.8)", "n_distinct_words < pow(n_words, 0.6)"),
@@ -105,6 +106,7 @@ def text_signals(documents: DataFrame) -> DataFrame:
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_distinct_words": F.size(F.array_distinct(hashes)),
+        "n_stutters": F.size(F.filter(hashes, lambda word, at: word == F.get(hashes, at - 1))),
         "n_repeat_words": F.col("n_repeat_words"),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),

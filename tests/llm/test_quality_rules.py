@@ -27,7 +27,7 @@ def test_counts_equal_those_of_plain_loops(spark):
 
 def test_spoiled_texts_go_and_one_objection_is_not_enough(spark):
     good = [(seed, prose(seed, 12 + seed)) for seed in range(120)]
-    good += [(500, prose(7, 35).rstrip(".")), (None, prose(8, 50)), good[0]]
+    good += [(500, prose(7, 35).rstrip(".")), (501, f"{'ABCDE' * 5} {prose(9, 10)}"), (None, prose(8, 50)), good[0]]
     poor = [(1000 + seed, spoiled(seed, 30 + seed)) for seed in range(24)]
     rows = documents(spark, [*good, *poor, (None, spoiled(1, 50)), (0, spoiled(2, 50)), (600, None), (601, "")])
     kept = keep_good(rows)

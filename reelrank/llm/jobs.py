@@ -20,7 +20,7 @@ from reelrank.llm.top_k import quantize, top_k
 from reelrank.runtime import output_folder
 
 
-def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+def _documents_for_python(spark: SparkSession, data_dir: str) -> DataFrame:
     prefer_small_batches(spark)
     return read_table(spark, data_dir, "documents")
 
@@ -37,7 +37,7 @@ def default_tokenizer_file() -> str:
 
 def mix_sources(spark: SparkSession, data_dir: str, budget: float = 1.0, max_epochs: float = 3.0) -> DataFrame:
     """Mix the sources along a curriculum, and report how many words it takes from each document, and where."""
-    sizes = curriculum.document_sizes(_documents(spark, data_dir))
+    sizes = curriculum.document_sizes(read_table(spark, data_dir, "documents"))
     targets = curriculum.source_targets(sizes, curriculum.cycled_schedules(sizes), budget, max_epochs)
     usage = curriculum.usage(sizes, targets, curriculum.draw(sizes, targets))
     return usage.withColumn("positions", F.array_join(F.col("positions").cast("array<string>"), ","))
@@ -54,7 +54,7 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 def link_similar_documents(spark: SparkSession, data_dir: str, width: int = 4, threshold: float = 0.85) -> DataFrame:
     """Link documents whose word shingles are nearly the same, and name each one's connected component."""
-    return similarity_classes(_documents(spark, data_dir), width, threshold)
+    return similarity_classes(_documents_for_python(spark, data_dir), width, threshold)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
@@ -65,7 +65,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, query_every:
 
 def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each document's language from its text, with models learned on the documents that are not held out."""
-    documents = _documents(spark, data_dir)
+    documents = _documents_for_python(spark, data_dir)
     predictions = fit_identifier(documents.where(~_is_held_out())).identify(documents)
     return predictions.select("doc_id", _is_held_out(), "lang_pred", "score", "cross_entropy", "rejected")
 
@@ -73,12 +73,12 @@ def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_documents(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
     """Encode each document and decode it again, and report the number of tokens and both checksums."""
     codec = bpe.BytePairCodec(spark, tokenizer_file or default_tokenizer_file())
-    return codec.encode(_documents(spark, data_dir), checksums=True).drop("ids")
+    return codec.encode(_documents_for_python(spark, data_dir), checksums=True).drop("ids")
 
 
 def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each document's quality from its text, with a model learned on the labels that are not held out."""
-    documents = _documents(spark, data_dir)
+    documents = _documents_for_python(spark, data_dir)
     labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
     classifier = fit_classifier(documents, labels.select("doc_id", F.col("quality").alias("label")))
     return classifier.score(documents).select("doc_id", _is_held_out(), "score", "predicted")
@@ -92,7 +92,7 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 
     matches = F.col("matches")
     mentions = F.filter(matches, lambda match: match["label"].isin([template.label for template in MENTIONS]))
-    return find_licenses(_documents(spark, data_dir)).select(
+    return find_licenses(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_words",
         F.size(mentions).cast("long").alias("n_base"),
@@ -107,7 +107,7 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the quality rules vote on each document, and report its counts and whether it is kept."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    judged = quality_rules.judge(_documents(spark, data_dir))
+    judged = quality_rules.judge(read_table(spark, data_dir, "documents"))
     return judged.select("doc_id", *counts, "base_failed", "kept", "quality_probability")
 
 
@@ -123,7 +123,7 @@ def scan_secrets(spark: SparkSession, data_dir: str, findings_path: str | None =
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
-    documents = _documents(spark, data_dir)
+    documents = _documents_for_python(spark, data_dir)
     findings = spark.read.parquet(findings_path) if findings_path else starter_findings(documents)
     scanned = secret_scan.fit_scanner(findings).scan(documents)
     return scanned.select(

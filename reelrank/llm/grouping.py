@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,11 +44,13 @@ def text_precedence() -> Column:
 
 
 def one_row_per_id(documents: DataFrame) -> DataFrame:
-    """One row for each ``doc_id`` that is not null: the first by ``text_precedence``, then by ``source``."""
+    """One row for each ``doc_id`` that is not null: the first by ``text_precedence``, then by ``source``.
+
+    The rows end up partitioned by id, so a join on it does not shuffle them again.
+    """
     order = [text_precedence(), *({"source"} & set(documents.columns))]
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(*order))
-    numbered = documents.where(F.col("doc_id").isNotNull()).select(F.struct("*").alias("row"), place.alias("place"))
-    return numbered.where(F.col("place") == 1).select("row.*")
+    place, name = F.row_number().over(Window.partitionBy("doc_id").orderBy(*order)), f"place_{uuid.uuid4().hex}"
+    return documents.where(F.col("doc_id").isNotNull()).withColumn(name, place).where(F.col(name) == 1).drop(name)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

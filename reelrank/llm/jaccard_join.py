@@ -79,9 +79,9 @@ def similarity_classes(
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The document with the smallest id of each of the ``similarity_classes``, with all its columns."""
-    firsts = similarity_classes(documents, width, threshold).where(F.col("doc_id") == F.col("component_id"))
-    rows = documents.select("doc_id", F.struct("*").alias("row"))
-    return one_row_per_id(rows.join(stored(firsts.select("doc_id")), "doc_id", "left_semi").select("row.*"))
+    classes = similarity_classes(documents, width, threshold)
+    firsts = stored(classes.where(F.col("doc_id") == F.col("component_id")).select("component_id"))
+    return one_row_per_id(documents).join(firsts, F.col("doc_id") == firsts["component_id"], "left_semi")
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:

@@ -9,7 +9,7 @@ from reelrank.llm import curriculum
 from reelrank.runtime import materialize, small_table
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan, session_with
 
 SOURCES = ["hot"] * 12 + ["Zed", "b", "b", "é", "é", "\U0001f600", "Ａ", "", None, None]
 ROWS = [(number, prose(number, 5 + number % 60), None, SOURCES[number % len(SOURCES)]) for number in range(660)]
@@ -57,6 +57,13 @@ def test_documents_are_arranged_in_training_order_with_all_their_columns(mix):
     assert [row.doc_id for row in arranged.collect()] == [row.doc_id for row in sorted(draws.collect())]
 
 
+def test_texts_are_shuffled_once_by_id_and_once_into_order(spark):
+    session = session_with(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
+    draws = small_table(session, [(1, 1)], "doc_id long, position long")
+    plan = physical_plan(curriculum.arrange(documents(session, [(1, "a"), (2, "b")]), draws))
+    assert (plan.count("Exchange hashpartitioning"), plan.count("Exchange rangepartitioning")) == (2, 1)
+
+
 def test_each_source_follows_the_integral_of_its_schedule(spark):
     schedules = {"rising": [0.0, 2.0], "constant": [1.0], "late": [None, -1.0, 4.0], "never": [0.0]}
     demand = {"rising": lambda t: t * t, "constant": lambda t: t, "late": lambda t: max(2 * t - 1, 0) ** 2}

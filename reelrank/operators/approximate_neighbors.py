@@ -1,9 +1,9 @@
 """Nearly all of each user's nearest neighbors, at a cost per user that does not grow with the number of users.
 
 A close neighbor nearly always leans the same way on some movie that makes up much of both tastes. So users are
-ranked per movie and direction, and each user meets only a budget of leaders from their own rankings. The budget is
-not guessed, but measured on a probe of users whose exact neighbors are searched too. Whom a user meets follows from
-the rankings of all users, so it does not depend on how they are sharded.
+ranked per movie and direction. Each user meets only a budget of leaders from their own rankings, and is compared in
+full with the most promising of those. The budget is not guessed, but measured on a probe of users whose exact
+neighbors are searched too. Leaders and finalists are chosen among all users, whatever their shards.
 """
 
 from __future__ import annotations
@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 
 from reelrank.functions import vectors
 from reelrank.functions.numeric import LEAST_NONZERO
-from reelrank.operators.neighbors import nearest_users, search_shards, taste_vectors
-from reelrank.operators.ordering import fixed_sample, with_position
-from reelrank.operators.postings import LEADERS_PER_NEIGHBOR, PostingLists
+from reelrank.operators.neighbors import Search, nearest_users, search_shards, taste_vectors
+from reelrank.operators.ordering import fixed_sample, top_per_group, with_position
+from reelrank.operators.postings import LEADERS_PER_NEIGHBOR, LeaderLists, best_neighbors
 from reelrank.operators.sparse import SparseRows
 from reelrank.operators.tiles import SideTable
+from reelrank.operators.top_candidates import merge_shards
 from reelrank.runtime import concurrently, materialize
 
 log = logging.getLogger(__name__)
@@ -30,7 +31,8 @@ PROBE_USERS = 400
 # No budget beyond this is tried, so that the search never turns into a comparison of all pairs.
 MAX_BUDGET = 2**14
 
-_BUDGETS_PER_TRIAL = 5
+_LEADERS_PER_FINALIST = 24
+_POPULAR_MOVIES = 64
 
 
 def _with_places(tastes: DataFrame) -> DataFrame:
@@ -44,35 +46,50 @@ def _with_places(tastes: DataFrame) -> DataFrame:
     return materialize(tastes.join(standings.groupBy("user_id").agg(places.alias("places")), "user_id"))
 
 
-def _among_leaders(queries: DataFrame, placed: DataFrame, k: int, budgets: list[int]) -> DataFrame:
-    """The ``items`` per query and ``budget``. The catalog bounds the leaders, however many users there are."""
+def _popular_movies(tastes: DataFrame) -> list[int]:
+    n_raters = tastes.select(F.explode_outer("taste.keys").alias("movie_id")).groupBy("movie_id").count()
+    return [row.movie_id for row in n_raters.orderBy(F.desc("count"), "movie_id").take(_POPULAR_MOVIES)]
 
-    def search(lists: PostingLists, tastes: SparseRows, rows: pa.RecordBatch) -> SparseRows:
-        return lists.among_leaders(tastes, np.asarray(rows["user_id"]), np.asarray(rows["budget"]), k)
 
+def _among_leaders(queries: DataFrame, placed: DataFrame, popular: list[int], k: int, budgets: list[int]) -> DataFrame:
+    """The ``items`` per query and ``budget``. The catalog bounds the leaders, however many users there are."""
     leaders = placed.where(F.array_min("places") <= max(budgets)).withColumnRenamed("user_id", "neighbor_id")
-    budgeted = queries.withColumn("budget", F.explode(F.lit(budgets)))
-    return search_shards(budgeted, SideTable(leaders, "neighbor_id", broadcastable=False), k, search)
-
-
-def _shares_found(found: DataFrame, exact: DataFrame) -> dict[int, float]:
-    """By budget. A neighbor counts if it is as close as the last exact one, so equally close users are as good."""
-    wanted = exact.selectExpr("user_id", "size(items) as wanted", f"array_min(items.score) - {LEAST_NONZERO}d as least")
-    share = F.expr("coalesce(try_divide(sum(size(filter(items, item -> item.score >= least))), sum(wanted)), 1d)")
-    return dict(found.join(wanted, "user_id").groupBy("budget").agg(share).collect())
-
-
-def _least_budget(probe: DataFrame, exact: DataFrame, placed: DataFrame, k: int, recall: float) -> int:
-    first = LEADERS_PER_NEIGHBOR * max(k, 1)
-    budgets = [first << doublings for doublings in range(max(MAX_BUDGET // first, 1).bit_length())]
-    for start in range(0, len(budgets), _BUDGETS_PER_TRIAL):
-        tried = budgets[start : start + _BUDGETS_PER_TRIAL]
-        shares = _shares_found(_among_leaders(probe, placed, k, tried), exact)
-        log.info("Recall by budget of leaders: %s", sorted(shares.items()))
-        if enough := [budget for budget in tried if shares.get(budget, 1) >= recall]:
-            return enough[0]
-    log.warning("The largest budget finds %.3f of the neighbors, not %.3f.", shares[budgets[-1]], recall)
-    return budgets[-1]
+    leaders = SideTable(leaders, "neighbor_id", broadcastable=False)
+    is_whole, key = leaders.shards == 1, ["user_id", "budget"]
+
+    def prepare(members: pa.Table) -> Search:
+        lists = LeaderLists(members, popular)
+
+        def search(rows: pa.RecordBatch) -> list[SparseRows]:
+            tastes = lists.queries(rows["taste"])
+            finalists = lists.finalists(tastes, *(np.asarray(rows[name]) for name in (*key, "finalists")))
+            finalists = finalists.where(np.argsort(finalists.rows * len(members) + finalists.keys))
+            cosines = lists.with_cosines(tastes, finalists)
+            return [best_neighbors(cosines, k)] if is_whole else [cosines, finalists]
+
+        return search
+
+    n_finalists = F.expr(f"greatest({LEADERS_PER_NEIGHBOR * k}, budget div {_LEADERS_PER_FINALIST})")
+    queries = queries.withColumn("budget", F.explode(F.lit(budgets))).withColumn("finalists", n_finalists)
+    if is_whole:
+        return search_shards(queries, leaders, prepare, ["score"]).drop("finalists")
+    found = search_shards(queries, leaders, prepare, ["score", "estimate"]).select(*key, F.inline("items"))
+    finalists = top_per_group(found, key, [F.desc("estimate"), "neighbor_id"], max(budgets))
+    finalists = finalists.where((F.col("rank") <= n_finalists) & (F.col("score") >= LEAST_NONZERO))
+    return merge_shards(finalists.select(*key, F.array(F.struct("neighbor_id", "score")).alias("items")), key, k)
+
+
+def _least_budget(budgets: list[int], found: DataFrame, exact: DataFrame, recall: float) -> int:
+    """A neighbor counts if it is as close as the last exact one, so equally close users can replace each other."""
+    last = exact.selectExpr("user_id", f"array_min(items.score) - {LEAST_NONZERO}d as least")
+    n_good = F.expr("sum(size(filter(items, item -> item.score >= least)))")
+    n_found = dict(found.join(last, "user_id").groupBy("budget").agg(n_good).collect())
+    n_wanted = exact.agg(F.sum(F.size("items"))).first()[0]
+    shares = {budget: n_found.get(budget, 0) / n_wanted if n_wanted else 1 for budget in budgets}
+    log.info("Recall by budget of leaders: %s", shares)
+    if max(shares.values()) < recall:
+        log.warning("The largest budget finds %.3f of the neighbors, not %.3f.", shares[budgets[-1]], recall)
+    return next((budget for budget in budgets if shares[budget] >= recall), budgets[-1])
 
 
 def approximate_neighbors(queries: DataFrame, population: DataFrame, k: int, recall: float) -> DataFrame:
@@ -87,8 +104,12 @@ def approximate_neighbors(queries: DataFrame, population: DataFrame, k: int, rec
         sample = materialize(fixed_sample(queries, "user_id", PROBE_USERS))
         return sample, materialize(nearest_users(sample, population, k))
 
-    (probe, exact), placed = concurrently(queries.sparkSession, [solve_probe, lambda: _with_places(population)])
-    return _among_leaders(queries, placed, k, [_least_budget(probe, exact, placed, k, recall)]).drop("budget")
+    steps = [solve_probe, lambda: _with_places(population), lambda: _popular_movies(population)]
+    (probe, exact), placed, popular = concurrently(queries.sparkSession, steps)
+    first = LEADERS_PER_NEIGHBOR * max(k, 1)
+    budgets = [first << doublings for doublings in range(max(MAX_BUDGET // first, 1).bit_length())]
+    budget = _least_budget(budgets, _among_leaders(probe, placed, popular, k, budgets), exact, recall)
+    return _among_leaders(queries, placed, popular, k, [budget]).drop("budget")
 
 
 def user_neighbors(audience: DataFrame, histories: DataFrame, k: int, recall: float | None = None) -> DataFrame:

@@ -6,7 +6,7 @@ that every two users. Here a task searches a bounded shard of the population, an
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -23,9 +23,12 @@ from reelrank.operators.tiles import SideTable, extended_schema
 from reelrank.operators.top_candidates import candidate_table, merge_shards, top_candidates
 
 # One query's sums over a shard of this many vectors stay within a processor's cache.
-SHARD_ROWS = 2**16
+SHARD_ROWS = 2**17
 _QUERIES_AT_ONCE = 256
 
+# From a few queries to one or more figures for the same members of a shard.
+Search = Callable[[pa.RecordBatch], Sequence[SparseRows]]
+
 
 def taste_vectors(histories: DataFrame) -> DataFrame:
     """The ``taste`` vector of mean-centered ratings of each user whose ratings differ. A 0 counts as absent."""
@@ -58,26 +61,24 @@ def nearest_movies(content: DataFrame, k: int) -> DataFrame:
 
 
 def search_shards(
-    queries: DataFrame,
-    population: SideTable,
-    k: int,
-    search: Callable[[PostingLists, SparseRows, pa.RecordBatch], SparseRows],
+    queries: DataFrame, population: SideTable, prepare: Callable[[pa.Table], Search], figures: Sequence[str]
 ) -> DataFrame:
-    """Replace each query's ``taste`` by ``items``: the ``k`` best that ``search`` finds in all shards together."""
+    """One row per query and shard, with the ``items`` that the shard's search finds in place of its ``taste``."""
     key = queries.drop("taste").columns
 
     def kernel(batches: Iterable[pa.RecordBatch], members: pa.Table) -> Iterator[pa.RecordBatch]:
-        lists = PostingLists(members)
+        ids, search = np.sort(members["neighbor_id"]), prepare(members)
         for batch in batches:
             for start in range(0, len(batch), _QUERIES_AT_ONCE):
                 rows = batch.slice(start, _QUERIES_AT_ONCE)
-                found = search(lists, lists.queries(rows["taste"]), rows)
-                items = pa.StructArray.from_arrays([lists.ids[found.keys], found.weights], ["neighbor_id", "score"])
-                yield rows.select(key).append_column("items", nest(found.sizes(), items))
+                found = search(rows)
+                fields = [ids[found[0].keys], *(each.weights for each in found)]
+                items = nest(found[0].sizes(), pa.StructArray.from_arrays(fields, ["neighbor_id", *figures]))
+                yield rows.select(key).append_column("items", items)
 
-    schema = extended_schema(queries.drop("taste"), "items array<struct<neighbor_id: bigint, score: double>>")
-    found = population.compare(queries, "user_id", kernel, schema)
-    return found if population.shards == 1 else merge_shards(found, key, k)
+    item = ", ".join(["neighbor_id: bigint", *(f"{name}: double" for name in figures)])
+    schema = extended_schema(queries.drop("taste"), f"items array<struct<{item}>>")
+    return population.compare(queries, "user_id", kernel, schema)
 
 
 def nearest_users(queries: DataFrame, population: DataFrame, k: int) -> DataFrame:
@@ -89,7 +90,9 @@ def nearest_users(queries: DataFrame, population: DataFrame, k: int) -> DataFram
     others = population.withColumnRenamed("user_id", "neighbor_id")
     shards = SideTable(others, "neighbor_id", broadcastable=False, shard_rows=SHARD_ROWS)
 
-    def search(lists: PostingLists, tastes: SparseRows, rows: pa.RecordBatch) -> SparseRows:
-        return lists.nearest(tastes, np.asarray(rows["user_id"]), k)
+    def prepare(members: pa.Table) -> Search:
+        lists = PostingLists(members)
+        return lambda rows: [lists.nearest(lists.queries(rows["taste"]), np.asarray(rows["user_id"]), k)]
 
-    return search_shards(queries, shards, k, search)
+    found = search_shards(queries, shards, prepare, ["score"])
+    return found if shards.shards == 1 else merge_shards(found, ["user_id"], k)

@@ -6,8 +6,9 @@ most at its head. Users who share no list are never compared.
 
 from __future__ import annotations
 
+import functools
 import itertools
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -23,7 +24,7 @@ LEADERS_PER_NEIGHBOR = 4
 # The lists of a movie with at least this share of the users are worth avoiding.
 COMMON_SHARE = 1 / 4
 
-_LEVELS = 2**36
+_LEVELS, _BYTE = 2**36, 127
 _ENTRIES_AT_ONCE = 2**15
 
 
@@ -44,9 +45,9 @@ def _portions(sizes: np.ndarray) -> Iterator[slice]:
 
 
 class PostingLists:
-    """The ``neighbor_id`` and ``taste`` of a shard. With ``places``, each entry's place in the list of all shards.
+    """The ``neighbor_id`` and ``taste`` of a shard, ready for an exact search.
 
-    Results are ``SparseRows`` of each query's members, by their position in ``ids``, and cosines, best first.
+    Results are ``SparseRows`` of each query's members, by their position in ``ids``, and their figures, best first.
     ``n_compared`` counts how often a query has met a member, in a list or for a whole cosine.
     """
 
@@ -60,26 +61,26 @@ class PostingLists:
         self._n_common = np.count_nonzero(n_raters >= COMMON_SHARE * len(self.ids))
         self._common_lengths = tastes.where(tastes.keys < self._n_common).lengths()
 
-        has_places = "places" in members.column_names
-        depths = np.asarray(unnest(members["places"])[1]) if has_places else _depths(np.abs(tastes.weights))
-        keys = _leanings(tastes) * _LEVELS + depths
-        order = np.argsort(keys, kind="stable")
-        self._keys, self._members = keys[order], tastes.rows[order]
-        # A movie's two lists once more, merged in user order, in which they are much faster to add up.
-        self._raters = tastes.where(np.argsort(tastes.keys.astype(np.min_scalar_type(len(n_raters))), kind="stable"))
+        keys = _leanings(tastes) * _LEVELS + self._list_order(members)
+        self._order = np.argsort(keys, kind="stable")
+        self._keys, self._members = keys[self._order], tastes.rows[self._order]
         self._starts = np.searchsorted(self._keys, np.arange(2 * len(self._movies) + 1) * _LEVELS)
 
+    def _list_order(self, members: pa.Table) -> np.ndarray:
+        return _depths(np.abs(self._tastes.weights))
+
+    @functools.cached_property
+    def _raters(self) -> SparseRows:
+        """A movie's two lists once more, merged in user order, in which they are much faster to add up."""
+        movies = self._tastes.keys.astype(np.min_scalar_type(len(self._movies)))
+        return self._tastes.where(np.argsort(movies, kind="stable"))
+
     def queries(self, tastes: pa.Array) -> SparseRows:
         """Unit vectors over the shard's movies, each with its most common movie first."""
         located = SparseRows.of(tastes).unit().located(self._movies)
         located = located.where(located.weights != 0)
         return located.where(np.lexsort((located.keys, located.rows)))
 
-    def among_leaders(self, queries: SparseRows, ids: np.ndarray, budgets: np.ndarray, k: int) -> SparseRows:
-        """The ``k`` nearest of the users at the first ``places`` of a query's lists, which share its budget."""
-        places = np.ceil(budgets[queries.rows] * queries.weights**2).astype(np.int64)
-        return self._best(queries, ids, self._heads(queries, self._reach(queries, places)), k)
-
     def nearest(self, queries: SparseRows, ids: np.ndarray, k: int) -> SparseRows:
         """The ``k`` nearest users exactly.
 
@@ -149,6 +150,12 @@ class PostingLists:
         """Each query's ``k`` best of these ``pairs`` by their true cosine, if that is positive; never the query."""
         pairs = np.sort(pairs)
         rows, members = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], max(len(self.ids), 1))
+        others = SparseRows(queries.count, rows, members, np.zeros(len(rows))).where(self.ids[members] != ids[rows])
+        return best_neighbors(self.with_cosines(queries, others), k)
+
+    def with_cosines(self, queries: SparseRows, pairs: SparseRows) -> SparseRows:
+        """The ``pairs`` of query and member with their true cosines."""
+        rows, members = pairs.rows, pairs.keys
         self.n_compared += len(rows)
         slots, movies = pd.factorize(queries.keys)
         slot_of = np.full(len(self._movies), len(movies))
@@ -161,14 +168,60 @@ class PostingLists:
             cells = np.repeat(rows[part] * dense.shape[1], sizes[part]) + slot_of.take(self._tastes.keys.take(theirs))
             products = dense.take(cells) * self._tastes.weights.take(theirs)
             cosines[part] = np.add.reduceat(products, np.cumsum(sizes[part]) - sizes[part])
-        scored = replace(queries, rows=rows, keys=members, weights=cosines)
-        scored = scored.where((cosines >= LEAST_NONZERO) & (self.ids[members] != ids[rows]))
-        scored = scored.where(_in_best_bands(scored, k))
-        return scored.where(best_entries(scored.rows, scored.weights, k, DECIMALS))
+        return replace(pairs, weights=cosines)
+
+
+class LeaderLists(PostingLists):
+    """Lists in the order of the members' ``places``: each entry's place in its list over the users of all shards."""
+
+    def __init__(self, members: pa.Table, popular_movies: Sequence[int]) -> None:
+        super().__init__(members)
+        self._popular, self._n_popular = pd.Index(popular_movies).get_indexer(self._movies), len(popular_movies)
+        self._popular_parts = self._popular_part(self._tastes).astype(np.int8)
+        self._bytes = np.rint(_BYTE * self._tastes.weights[self._order]).astype(np.int8)
 
+    def _list_order(self, members: pa.Table) -> np.ndarray:
+        return np.asarray(unnest(members["places"])[1])
 
-def _in_best_bands(scored: SparseRows, k: int, bands: int = 128) -> np.ndarray:
-    """Marks at least each row's ``k`` best cosines and their ties, by a histogram, so that few need sorting."""
-    band = ((1 - np.minimum(scored.weights, 1)) * (bands - 1)).astype(np.int64)
+    def _popular_part(self, tastes: SparseRows) -> np.ndarray:
+        part = np.zeros((tastes.count, self._n_popular + 1), np.float32)
+        part[tastes.rows, self._popular[tastes.keys]] = np.rint(_BYTE * tastes.weights)
+        return part[:, :-1]
+
+    def finalists(self, queries: SparseRows, ids: np.ndarray, budgets: np.ndarray, counts: np.ndarray) -> SparseRows:
+        """Of the leaders of each query's lists, which share its budget, the ``counts`` with the best estimates.
+
+        An estimate covers the lists in which the two met, and the popular movies, which many share without leading.
+        It is summed in whole numbers, and so the same in every shard.
+        """
+        width, offsets, found = len(self.ids), queries.offsets(), []
+        reach = self._reach(queries, np.ceil(budgets[queries.rows] * queries.weights**2).astype(np.int64))
+        own_bytes = np.rint(_BYTE * queries.weights).astype(np.int64) * (self._popular[queries.keys] < 0)
+        starts, popular = self._starts[_leanings(queries)], self._popular_part(queries)
+        for part in _portions(np.bincount(queries.rows, reach, queries.count) + _ENTRIES_AT_ONCE // 16):
+            own = slice(offsets[part.start], offsets[part.stop])
+            postings = spans(starts[own], reach[own])
+            # A product takes the low 16 bits, so that one sort brings the products of a pair together.
+            met = (np.repeat(queries.rows[own] * width, reach[own]) + self._members.take(postings)) << 16
+            met = np.sort(met + np.repeat(own_bytes[own], reach[own]) * self._bytes.take(postings))
+            firsts = np.flatnonzero(np.diff(met >> 16, prepend=-1))
+            rows, members = np.divmod(met[firsts] >> 16, max(width, 1))
+            agreement = self._popular_parts.take(members, axis=0).astype(np.float32) @ popular[part].T
+            estimates = np.add.reduceat(met & 0xFFFF, firsts) + agreement[np.arange(len(rows)), rows - part.start]
+            scored = SparseRows(queries.count, rows, members, estimates / _BYTE**2)
+            found.append(_top(scored.where(self.ids[members] != ids[rows]), counts))
+        fields = zip(*((each.rows, each.keys, each.weights) for each in found))
+        return SparseRows(queries.count, *map(np.concatenate, fields))
+
+
+def _top(scored: SparseRows, counts: np.ndarray, bands: int = 128) -> SparseRows:
+    """Each row's ``counts`` best figures. A histogram picks out those that can be among them, so few are sorted."""
+    band = ((1 - np.clip(scored.weights, 0, 1)) * (bands - 1)).astype(np.int64)
     so_far = np.bincount(scored.rows * bands + band, minlength=scored.count * bands).reshape(-1, bands).cumsum(axis=1)
-    return band <= 1 + (so_far < k).sum(axis=1)[scored.rows]
+    scored = scored.where(band <= 1 + (so_far < counts[:, None]).sum(axis=1)[scored.rows])
+    return scored.where(best_entries(scored.rows, scored.weights, counts[scored.rows], DECIMALS))
+
+
+def best_neighbors(cosines: SparseRows, k: int) -> SparseRows:
+    """Each query's ``k`` highest positive ``cosines``, which must come in the order of the members."""
+    return _top(cosines.where(cosines.weights >= LEAST_NONZERO), np.full(cosines.count, k))

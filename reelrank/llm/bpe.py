@@ -142,7 +142,7 @@ def _spellings(settings: dict) -> pa.Array:
     )
     is_byte_level = splitter.get("type") == "ByteLevel" and splitter["use_regex"] and not splitter["add_prefix_space"]
     spans_words = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"] for token in added
+        each["lstrip"] or each["rstrip"] or each["single_word"] or set(" ,.") & set(each["content"]) for each in added
     )
     if not is_plain_bpe or not is_byte_level or settings["normalizer"] or spans_words:
         raise ValueError("Only byte-level BPE without normalization, prefix space or stripping is supported.")
@@ -179,12 +179,17 @@ class _Encoder:
             self._known.update(zip(part, packed.to_numpy(zero_copy_only=False)))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. No token spans a space that follows a visible character, so texts are cut there."""
+        """The ids of each text.
+
+        Texts are cut into words where no token can span: before a space that follows a visible character, and
+        before a comma or full stop that follows a letter.
+        """
         data, offsets = flat_bytes(texts)
         is_visible = (data > 0x20) & (data < 0x7F)
         is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)  # U+00C0 to U+07FF hold no white space
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[1:-1] = (data[1:] == 0x20) & is_visible[:-1]
+        is_cut[1:-1] |= ((data[1:] == 0x2C) | (data[1:] == 0x2E)) & (data[:-1] >= 0x61) & (data[:-1] <= 0x7A)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()

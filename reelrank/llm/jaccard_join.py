@@ -1,7 +1,8 @@
 """Exact Jaccard self-join on word shingles, through a token-group matrix (after Li, Yu and Koudas, 2021).
 
 1. Documents with equal shingle sets collapse into one, and those with too many shingles of their own drop out.
-2. The others are partitioned into bounded groups of similar documents.
+2. The others are partitioned into bounded groups of similar documents. Large ``families`` of near copies get groups
+   of their own, which never meet each other.
 3. The matrix stores each group's union of shingles, as rows of shingle and group.
 4. A document looks its rarest shingles up in the matrix, which bounds its overlap with every other group.
 5. Only groups whose bound suffices are opened, and compared exactly by one matrix product.
@@ -12,6 +13,7 @@ compared by 64-bit hashes and whole sets by 128-bit hashes; apart from their col
 
 from __future__ import annotations
 
+import functools
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -26,6 +28,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.batches import Words, distinct, list_array, look_up, run_starts, text_slices
 from reelrank.llm.columns import whole_text
+from reelrank.llm.families import NO_FAMILY, family_links, find_families
 from reelrank.llm.grouping import connected_components, one_row_per_id, stored, text_precedence, with_group_values
 from reelrank.operators.ordering import running_totals
 
@@ -39,9 +42,13 @@ _SEVERAL_OWNERS = 0
 
 
 def similarity_classes(
-    documents: DataFrame, width: int = 5, threshold: float = 0.8, group_shingles: int = GROUP_SHINGLES
+    documents: DataFrame,
+    width: int = 5,
+    threshold: float = 0.8,
+    group_shingles: int = GROUP_SHINGLES,
+    count_links: bool = True,
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """Per document: ``doc_id``, ``n_shingles``, ``component_id`` and, with ``count_links``, ``n_links``.
 
     A document's set holds its distinct runs of ``width`` words, with A-Z in lower case; a shorter text is one shingle.
     Two documents link if their Jaccard similarity is ``threshold`` or more. ``component_id`` is the smallest id that
@@ -49,7 +56,8 @@ def similarity_classes(
     rows without an id are left out, and no rows give no rows.
 
     A task holds two groups of about ``group_shingles`` at a time. Exact copies cost nothing however many they are.
-    A family of different near copies fills several groups, which are compared pair by pair to count the links.
+    Near copies cost one comparison each if they differ from their common text by about half of what ``threshold``
+    allows, or by all of it without ``count_links``. Those that stray further are compared with every group in reach.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("width must be at least 1, and threshold above 0 and at most 1.")
@@ -61,9 +69,8 @@ def similarity_classes(
     classes = with_group_values(sketches, "fingerprint", "doc_id", first_id=F.min("doc_id"), copies=F.count("*"))
     classes = stored(classes.where(F.col("n_shingles") > 0))
 
-    linkable = _linkable(classes.where(F.col("doc_id") == F.col("first_id")), texts, width, least)
-    groups = stored(_groups(_partition(stored(linkable), group_shingles), texts, width))
-    links = stored(_compare(_opened_groups(groups, least), least))
+    linkable = stored(_linkable(classes.where(F.col("doc_id") == F.col("first_id")), texts, width, least))
+    links = stored(_find_links(linkable, texts, width, least, group_shingles, count_links))
 
     components = connected_components(links.select(F.col("first_id").alias("node"), F.col("root").alias("other")))
     outside = links.groupBy("first_id").agg(F.sum("n_links").alias("n_links"))
@@ -74,12 +81,13 @@ def similarity_classes(
         F.coalesce("component", "first_id").alias("component_id"),
         (F.zeroifnull("n_links") + F.col("copies") - 1).alias("n_links"),
     )
-    return linked.union(sketches.where(F.col("n_shingles") == 0).select("doc_id", "n_shingles", "doc_id", F.lit(0)))
+    result = linked.union(sketches.where(F.col("n_shingles") == 0).select("doc_id", "n_shingles", "doc_id", F.lit(0)))
+    return result if count_links else result.drop("n_links")
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
     """The document with the smallest id of each of the ``similarity_classes``, with all its columns."""
-    classes = similarity_classes(documents, width, threshold)
+    classes = similarity_classes(documents, width, threshold, count_links=False)
     firsts = stored(classes.where(F.col("doc_id") == F.col("component_id")).select("component_id"))
     return one_row_per_id(documents).join(firsts, F.col("doc_id") == firsts["component_id"], "left_semi")
 
@@ -171,36 +179,55 @@ def _linkable(sets: DataFrame, texts: DataFrame, width: int, least: Fraction) ->
     return linkable.select("doc_id", "precedence", "copies", "n_shingles", "smallest")
 
 
-def _partition(sets: DataFrame, group_shingles: int) -> DataFrame:
+def _find_links(
+    sets: DataFrame, texts: DataFrame, width: int, least: Fraction, group_shingles: int, count_links: bool
+) -> DataFrame:
+    """Rows of a set's ``first_id``, a ``root`` that it is connected to, and a part of its ``n_links``."""
+    # Tables of sets grow with the corpus, so they are never broadcast, however small they are today.
+    texts = stored(texts.join(sets.hint("merge"), ["doc_id", "precedence"], "left_semi").drop("precedence"))
+    with_shingles = functools.partial(_with_shingles, texts=texts, width=width)
+
+    choices = sets.select("doc_id", F.explode("smallest").alias("shingle"))
+    shared = stored(with_group_values(choices, "shingle", "doc_id", having=F.col("n_sets") > 1, n_sets=F.count("*")))
+    hubs = shared.where(F.col("n_sets") * _MIN_MEMBER_SHINGLES > group_shingles)
+    families = find_families(hubs, with_shingles, least, pairwise=count_links)
+
+    partition = stored(_partition(sets.join(families, "doc_id", "left"), shared, group_shingles))
+    groups = stored(_groups(with_shingles(partition)))
+    return _compare(_opened_groups(groups, least), least).unionByName(family_links(partition))
+
+
+def _partition(sets: DataFrame, shared: DataFrame, group_shingles: int) -> DataFrame:
     """The ``group`` of each set.
 
-    Similar sets mostly agree on their anchor: their smallest shingle that is also among another set's smallest.
-    The sets of one anchor are ordered by size and cut into groups of about ``group_shingles``.
+    Similar sets mostly agree on their anchor: their family, or else the least of their smallest shingles that is
+    ``shared``. The sets of one anchor are ordered by size and cut into groups of about ``group_shingles``.
     """
-    choices = sets.select("doc_id", F.explode("smallest").alias("shingle"))
-    shared = with_group_values(choices, "shingle", "doc_id", having=F.col("n_sets") > 1, n_sets=F.count("*"))
     anchored = sets.join(shared.groupBy("doc_id").agg(F.min("shingle").alias("anchor")), "doc_id", "left")
-    anchored = anchored.withColumn("anchor", F.coalesce("anchor", F.get("smallest", 0))).drop("smallest")
+    anchor, family = F.coalesce("family", "anchor", F.get("smallest", 0)), F.coalesce("family", F.lit(NO_FAMILY))
+    anchored = anchored.select("doc_id", "copies", "n_shingles", anchor.alias("anchor"), family.alias("family"))
     load = F.greatest("n_shingles", F.lit(_MIN_MEMBER_SHINGLES))
     loaded = running_totals(anchored, ["n_shingles", "doc_id"], {"load": load}, ["anchor"])
-    group = F.xxhash64("anchor", F.floor((F.col("load") - load) / group_shingles))
-    return loaded.select("doc_id", "precedence", "copies", group.alias("group"))
+    group = F.xxhash64("family", "anchor", F.floor((F.col("load") - load) / group_shingles))
+    return loaded.select("doc_id", "copies", "family", group.alias("group"))
 
 
-def _groups(partition: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """One row per group: its ``members`` with their shingles, its ``min_size``, and size and id of its ``last``."""
+def _with_shingles(sets: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """Add the ``shingles`` of each ``doc_id``. A row comes as often as its text is repeated."""
 
     def shingled(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            sets = _shingle_sets(batch["text"], width)
-            yield batch.drop_columns("text").append_column("shingles", list_array(np.concatenate(sets), map(len, sets)))
+            each = _shingle_sets(batch["text"], width)
+            yield batch.drop_columns("text").append_column("shingles", list_array(np.concatenate(each), map(len, each)))
+
+    rows = texts.join(sets.hint("merge"), "doc_id")
+    return rows.mapInArrow(shingled, f"{rows.drop('text').schema.toNullable().toDDL()}, shingles array<long>")
 
-    # The partition grows with the corpus, so it is never broadcast, however small it is today.
-    members = texts.join(stored(partition).hint("merge"), ["doc_id", "precedence"])
-    schema = "group long, doc_id long, copies long, shingles array<long>"
-    members = members.select("group", "doc_id", "copies", "text").mapInArrow(shingled, schema)
+
+def _groups(members: DataFrame) -> DataFrame:
+    """One row per group: its ``members`` with their shingles, its ``min_size``, and size and id of its ``last``."""
     size = F.size("shingles").cast("long").alias("size")
-    return members.groupBy("group").agg(
+    return members.groupBy("group", "family").agg(
         F.collect_set(F.struct("doc_id", "copies", "shingles")).alias("members"),
         F.min(size).alias("min_size"),
         F.max(F.struct(size, "doc_id")).alias("last"),
@@ -208,10 +235,15 @@ def _groups(partition: DataFrame, texts: DataFrame, width: int) -> DataFrame:
 
 
 def _token_group_matrix(groups: DataFrame) -> DataFrame:
-    """A row for each shingle of each group's union, with the ``n_groups`` that hold it, if those are several."""
+    """A row for each shingle of each group's union, with the ``n_groups`` that hold it.
+
+    Shingles that stay within one group or one family are left out.
+    """
     union = F.array_distinct(F.flatten("members.shingles"))
-    cells = groups.select("group", "min_size", "last", F.explode(union).alias("shingle"))
-    return with_group_values(cells, "shingle", "group", having=F.col("n_groups") > 1, n_groups=F.count("*"))
+    cells = groups.select("group", "family", "min_size", "last", F.explode(union).alias("shingle"))
+    holder = F.coalesce(F.nullif("family", F.lit(NO_FAMILY)), "group")
+    n_groups = F.when(F.min(holder) != F.max(holder), F.count("*"))
+    return with_group_values(cells, "shingle", "group", having=F.col("n_groups").isNotNull(), n_groups=n_groups)
 
 
 def _probes(groups: DataFrame, matrix: DataFrame, least: Fraction) -> DataFrame:
@@ -255,19 +287,26 @@ def _rarest(shingles: np.ndarray, spreads: np.ndarray, least: Fraction) -> tuple
 
 
 def _opened_groups(groups: DataFrame, least: Fraction) -> DataFrame:
-    """The ``members`` of each group, once alone and once for each other group's ``queries`` that qualify for it."""
+    """A group's ``members`` for each other group's ``queries`` that qualify, and alone unless it has a family."""
     matrix = stored(_token_group_matrix(groups))
     probes = stored(_probes(groups, matrix, least))
     min_size, max_size = F.col("min_size"), F.col("last.size")
 
-    lookups = probes.select(
+    families = groups.selectExpr("group as query_group", "family as query_family")
+    lookups = probes.join(families, "query_group").select(
         "query_group",
+        "query_family",
         F.array_min("queries.size").alias("min_query"),
         F.array_max("queries.size").alias("max_query"),
         F.explode(F.array_distinct(F.flatten("queries.probes"))).alias("shingle"),
     )
+    # A lookup names the family that it is meant for, so the join never pairs two groups of one family.
+    holders = matrix.where(F.col("family") != NO_FAMILY).select("shingle", "family").distinct()
+    in_families = lookups.join(holders, "shingle").where(F.col("family") != F.col("query_family"))
+    lookups = lookups.withColumn("family", F.lit(NO_FAMILY)).unionByName(in_families)
+
     in_reach = (max_size >= F.col("min_query")) & (min_size * least.numerator <= F.col("max_query") * least.denominator)
-    hits = lookups.join(matrix, "shingle").where((F.col("group") != F.col("query_group")) & in_reach)
+    hits = lookups.join(matrix, ["shingle", "family"]).where((F.col("group") != F.col("query_group")) & in_reach)
     hits = hits.groupBy("query_group", "group", "min_size", "last").agg(F.collect_list("shingle").alias("hits"))
 
     def qualifies(query: Column) -> Column:
@@ -281,7 +320,7 @@ def _opened_groups(groups: DataFrame, least: Fraction) -> DataFrame:
     visits = qualified.join(groups.withColumnRenamed("group", "query_group"), "query_group").select(
         "group", F.filter("members", lambda member: F.array_contains("ids", member["doc_id"])).alias("queries")
     )
-    alone = groups.where(F.size("members") > 1).select("members")
+    alone = groups.where((F.col("family") == NO_FAMILY) & (F.size("members") > 1)).select("members")
     return visits.join(groups, "group").select("members", "queries").unionByName(alone, allowMissingColumns=True)
 
 

@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from reelrank.llm import jaccard_join
 from reelrank.llm.grouping import connected_components, with_group_values
 from reelrank.llm.jaccard_join import drop_near_duplicates, similarity_classes
 from reelrank.runtime import concurrently, small_table
@@ -42,6 +43,28 @@ def test_links_and_components_equal_those_of_all_pairs(classes, setting):
     assert_rows(classes[setting], brute_force.similarity_classes(TEXTS, *setting[:2]))
 
 
+def test_components_are_the_same_without_counting_links(spark):
+    found = similarity_classes(documents(spark, TEXTS.items()), 5, 0.8, 2000, count_links=False)
+    assert_rows(found, [row[:3] for row in brute_force.similarity_classes(TEXTS, 5, 0.8)])
+
+
+@pytest.mark.parametrize(("count_links", "n_edits"), [(True, 2), (False, 4)])
+def test_the_groups_of_a_large_family_never_meet(spark, monkeypatch, count_links, n_edits):
+    text, n_opened, compare = prose(9, 200), [], jaccard_join._compare
+    texts = {seed: edited(text, seed, n_edits) for seed in range(1, 321)}
+    texts |= {400: text, 0: f"{texts[1]} {prose(10, 40)}"}
+
+    def counted(opened, least):
+        n_opened.append(opened.count())
+        return compare(opened, least)
+
+    monkeypatch.setattr(jaccard_join, "_compare", counted)
+    found = similarity_classes(documents(spark, [*texts.items(), (7, texts[7])]), 5, 0.8, 2048, count_links)
+    assert_rows(found, [row[: len(found.columns)] for row in brute_force.similarity_classes(texts, 5, 0.8)])
+    # The family fills 40 groups, and each meets only the one copy that strays.
+    assert 0 < n_opened[0] <= 41
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 200)
     rows = [(5, text), (3, edited(text, 1, 1)), (3, edited(text, 1, 1)), (4, text.upper()), (6, None), (7, None)]

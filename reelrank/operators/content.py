@@ -12,6 +12,8 @@ from reelrank.runtime import materialize, union_all
 VOCABULARY_SIZE = 300
 # No row holds more of a movie's tags than this.
 RUN_PIECES = 4096
+# A list of stop words up to this long becomes part of the plan; a longer one is joined.
+INLINE_STOP_WORDS = 2000
 
 # How features are named.
 GENRE_PREFIX, TEXT_PREFIX, DECADE_PREFIX = "genre__", "tag__", "decade__"
@@ -61,9 +63,17 @@ def _token_runs(catalog: DataFrame, tags: DataFrame, stop_words: DataFrame) -> D
         .groupBy("movie_id", "run")
         .agg(F.sort_array(F.collect_list(F.struct("is_tag", "piece")))["piece"].alias("pieces"))
     )
-    words = F.posexplode(text.word_tokens(F.array_join("pieces", " "))).alias("position", "word")
+    runs = passages.select("movie_id", "run", text.word_tokens(F.array_join("pieces", " ")).alias("tokens"))
+    return _without_stop_words(runs, stop_words.select("word").dropna())
+
+
+def _without_stop_words(runs: DataFrame, stop_words: DataFrame) -> DataFrame:
+    """The same runs with their other ``tokens`` in order. A run that loses all its tokens may be left out."""
+    listed = [row.word for row in stop_words.take(INLINE_STOP_WORDS + 1)]
+    if len(listed) <= INLINE_STOP_WORDS:
+        return runs.withColumn("tokens", F.filter("tokens", lambda token: ~token.isin(listed)))
     return (
-        passages.select("movie_id", "run", words)
+        runs.select("movie_id", "run", F.posexplode("tokens").alias("position", "word"))
         .join(stop_words, "word", "left_anti")
         .groupBy("movie_id", "run")
         .agg(F.sort_array(F.collect_list(F.struct("position", "word")))["word"].alias("tokens"))
@@ -72,7 +82,7 @@ def _token_runs(catalog: DataFrame, tags: DataFrame, stop_words: DataFrame) -> D
 
 def term_occurrences(catalog: DataFrame, tags: DataFrame, stop_words: DataFrame) -> DataFrame:
     """How often each word, and each two neighboring words, occur in a movie's text without its stop words."""
-    runs = materialize(_token_runs(catalog, tags, stop_words))
+    runs = materialize(_token_runs(catalog, tags, stop_words)).where(F.size("tokens") > 0)
     pairs = F.expr("transform(slice(tokens, 2, size(tokens)), (word, i) -> concat(tokens[i], ' ', word))")
     inside_runs = runs.select("movie_id", F.explode(F.concat("tokens", pairs)).alias("term"))
 

@@ -128,8 +128,10 @@ def test_running_totals_carry_over_between_the_tasks_that_share_a_hot_group(many
     assert_rows(totals, [(*row, len(values), sum(values)) for row, values in above.items()])
 
 
-def test_word_pairs_span_stop_words_tags_and_the_tasks_that_share_a_hot_movie(many_partitions, monkeypatch):
+@pytest.mark.parametrize("inline", [0, content.INLINE_STOP_WORDS])
+def test_word_pairs_span_stop_words_tags_and_the_tasks_that_share_a_hot_movie(many_partitions, monkeypatch, inline):
     monkeypatch.setattr(content, "RUN_PIECES", 7)
+    monkeypatch.setattr(content, "INLINE_STOP_WORDS", inline)
     tags = [f"w{n:03} the" if n % 3 else "the" + "!" * n for n in range(200)]
     tag_rows = cleaning.distinct_tags(table(many_partitions, "movie_tags", [(1, 1, tag, 0) for tag in tags]))
     catalog = catalog_of(many_partitions, ("Up the Hill (1990)", "Drama|X"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
@@ -16,6 +17,8 @@ SLICE_BYTES = 2**21
 
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ODD_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_FIRST_BYTES = np.array([256**n_bytes - 1 for n_bytes in range(9)], np.uint64)
+_SHORT_WORD_BYTES = 32
 
 
 def prefer_small_batches(spark: SparkSession) -> None:
@@ -83,23 +86,35 @@ def list_array(values: np.ndarray | pa.Array, lengths: Iterable[int]) -> pa.List
 class Words:
     """The words of several texts, split at ASCII white space, in order."""
 
-    vocabulary: pa.Array
-    codes: np.ndarray  # each word's place in the vocabulary
+    data: np.ndarray  # the bytes of the texts, and padding
+    starts: np.ndarray  # each word's first byte
+    lengths: np.ndarray  # each word's number of bytes
     rows: np.ndarray  # each word's text
     counts: np.ndarray  # each text's number of words
 
     @staticmethod
     def of(texts: pa.Array) -> Words:
-        split = pc.ascii_split_whitespace(texts)
-        is_word = pc.greater(pc.binary_length(split.flatten()), 0)
-        encoded = split.flatten().filter(is_word).dictionary_encode()
-        rows = pc.list_parent_indices(split).filter(is_word).to_numpy()
-        return Words(encoded.dictionary, encoded.indices.to_numpy(), rows, np.bincount(rows, minlength=len(texts)))
-
+        data, offsets = flat_bytes(texts)
+        is_inside = np.append((data != 0x20) & ((data < 0x09) | (data > 0x0D)), False)
+        follows_word = np.roll(is_inside, 1)
+        goes_on = is_inside & follows_word
+        goes_on[offsets] = False
+        starts, stops = np.flatnonzero(is_inside ^ goes_on), np.flatnonzero(follows_word ^ goes_on)
+        counts = np.diff(np.searchsorted(starts, offsets))
+        return Words(np.pad(data, (0, 8)), starts, stops - starts, np.repeat(np.arange(len(texts)), counts), counts)
+
+    @cached_property
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        spellings = self.vocabulary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
+        """A 64-bit hash of each word. Short words are all read together, eight bytes at a time."""
+        eight_bytes = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
+        hashes, unread = self.lengths.astype(np.uint64) * _ODD_MULTIPLIER, slice(None)
+        for done in range(0, _SHORT_WORD_BYTES, 8):
+            own_bytes = _FIRST_BYTES.take(self.lengths[unread] - done, mode="clip")
+            hashes[unread] = _stirred(_stirred(hashes[unread] + (eight_bytes[self.starts[unread] + done] & own_bytes)))
+            unread = np.flatnonzero(self.lengths > done + 8)
+        for word, start, length in zip(unread, self.starts[unread], self.lengths[unread]):
+            hashes[word] = xxhash.xxh3_64_intdigest(self.data[start : start + length])
+        return hashes
 
     def ngrams(self, symbols: np.ndarray, width: int) -> np.ndarray:
         """A 64-bit hash of the ``width`` ``symbols`` from each word on. Those past the text's end count as zero."""
@@ -107,6 +122,12 @@ class Words:
         for step in range(width):
             reach = max(len(symbols) - step, 0)
             hashes[:reach] += symbols[step:] * (self.rows[step:] == self.rows[:reach])
-            hashes *= _ODD_MULTIPLIER
-            hashes ^= hashes >> np.uint64(32)
+            hashes = _stirred(hashes)
         return hashes
+
+
+def _stirred(hashes: np.ndarray) -> np.ndarray:
+    """Mix the bits in place. Different values stay different."""
+    hashes *= _ODD_MULTIPLIER
+    hashes ^= hashes >> np.uint64(32)
+    return hashes

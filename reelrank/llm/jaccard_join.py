@@ -94,7 +94,7 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
 
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     words = Words.of(pc.ascii_lower(texts))
-    hashes = words.ngrams(words.hashes(), width).view(np.int64)
+    hashes = words.ngrams(words.hashes, width).view(np.int64)
     starts = np.cumsum(words.counts) - words.counts
     stops = starts + np.minimum(words.counts, np.maximum(words.counts - width + 1, 1))
     return [distinct(hashes[start:stop]) for start, stop in zip(starts, stops)]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.llm.batches import Words, flat_bytes, run_starts, text_slices
+from reelrank.llm.batches import Words, run_starts, text_slices
 from reelrank.llm.columns import whole_text
 from reelrank.llm.grouping import one_row_per_id
 from reelrank.operators.ordering import fixed_sample
@@ -147,13 +147,12 @@ def _sigmoid(margin: np.ndarray) -> np.ndarray:
 
 def _shapes(words: Words) -> np.ndarray:
     """Per word: the shapes of its first byte and its last two, and whether it repeats the word before it."""
-    data, offsets = flat_bytes(words.vocabulary)
-    firsts, lasts = offsets[:-1], offsets[1:] - 1
+    firsts, lasts = words.starts, words.starts + words.lengths - 1
     shapes = np.zeros(len(firsts), np.uint64)
     for places in (firsts, np.maximum(lasts - 1, firsts), lasts):
-        shapes = shapes * np.uint64(256) + np.frombuffer(_BYTE_SHAPES, np.uint8)[data[places]]
-    shapes = shapes[words.codes] * np.uint64(2)
-    shapes[1:] += (words.codes[1:] == words.codes[:-1]) & (words.rows[1:] == words.rows[:-1])
+        shapes = shapes * np.uint64(256) + np.frombuffer(_BYTE_SHAPES, np.uint8)[words.data[places]]
+    shapes *= np.uint64(2)
+    shapes[1:] += (words.hashes[1:] == words.hashes[:-1]) & (words.rows[1:] == words.rows[:-1])
     return shapes
 
 
@@ -166,7 +165,7 @@ def _sparse_vectors(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray
     row_bases, word_bases = np.arange(len(texts)) * N_FEATURES, words.rows * N_FEATURES
     length_slots = np.minimum(np.log2(words.counts + 1).astype(np.int64), _LENGTH_SLOTS - 1)
     cells = [row_bases + N_FEATURES - 1, row_bases + _WORD_SLOTS + _SHAPE_SLOTS + length_slots]
-    for symbols, first, n_slots in ((words.hashes(), 0, _WORD_SLOTS), (_shapes(words), _WORD_SLOTS, _SHAPE_SLOTS)):
+    for symbols, first, n_slots in ((words.hashes, 0, _WORD_SLOTS), (_shapes(words), _WORD_SLOTS, _SHAPE_SLOTS)):
         for width in (1, 2):
             cells.append(word_bases + first + (words.ngrams(symbols, width).view(np.int64) & (n_slots - 1)))
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)

@@ -1,14 +1,16 @@
-"""Nearly all of each user's nearest neighbors, at a cost per user that does not grow with the number of users.
+"""Nearly all of each user's nearest neighbors, from as few comparisons as the wanted recall allows.
 
 A close neighbor nearly always leans the same way on some movie that makes up much of both tastes. So users are
 ranked per movie and direction. Each user meets only a budget of leaders from their own rankings, and is compared in
 full with the most promising of those. The budget is not guessed, but measured on a probe of users whose exact
 neighbors are searched too. Leaders and finalists are chosen among all users, whatever their shards.
+Where no budget reaches the recall, the exact search answers.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from reelrank.runtime import concurrently, materialize
 log = logging.getLogger(__name__)
 
 PROBE_USERS = 400
-# No budget beyond this is tried, so that the search never turns into a comparison of all pairs.
+# The budgets up to this one are probed in a single pass. Each larger one takes a pass of its own.
 MAX_BUDGET = 2**14
 
 _LEADERS_PER_FINALIST = 24
@@ -79,23 +81,32 @@ def _among_leaders(queries: DataFrame, placed: DataFrame, popular: list[int], k:
     return merge_shards(finalists.select(*key, F.array(F.struct("neighbor_id", "score")).alias("items")), key, k)
 
 
-def _least_budget(budgets: list[int], found: DataFrame, exact: DataFrame, recall: float) -> int:
+def _recalls(budgets: list[int], found: DataFrame, exact: DataFrame) -> dict[int, float]:
     """A neighbor counts if it is as close as the last exact one, so equally close users can replace each other."""
     last = exact.selectExpr("user_id", f"array_min(items.score) - {LEAST_NONZERO}d as least")
     n_good = F.expr("sum(size(filter(items, item -> item.score >= least)))")
     n_found = dict(found.join(last, "user_id").groupBy("budget").agg(n_good).collect())
     n_wanted = exact.agg(F.sum(F.size("items"))).first()[0]
-    shares = {budget: n_found.get(budget, 0) / n_wanted if n_wanted else 1 for budget in budgets}
+    # A probe without any neighbor vouches for no budget.
+    shares = {budget: n_found.get(budget, 0) / n_wanted if n_wanted else 0 for budget in budgets}
     log.info("Recall by budget of leaders: %s", shares)
-    if max(shares.values()) < recall:
-        log.warning("The largest budget finds %.3f of the neighbors, not %.3f.", shares[budgets[-1]], recall)
-    return next((budget for budget in budgets if shares[budget] >= recall), budgets[-1])
+    return shares
+
+
+def _least_budget(measure: Callable[[list[int]], dict[int, float]], first: int, recall: float) -> int | None:
+    """The least doubling of ``first`` that reaches ``recall``, or none if doubling stops gaining before that."""
+    budgets = [first << doublings for doublings in range(max(MAX_BUDGET // first, 1).bit_length())]
+    shares, largest = measure(budgets), budgets[-1]
+    while max(shares.values()) < recall and shares[largest] > shares.get(largest // 2, 0):
+        largest *= 2
+        shares |= measure([largest])
+    return min((budget for budget, share in shares.items() if share >= recall), default=None)
 
 
 def approximate_neighbors(queries: DataFrame, population: DataFrame, k: int, recall: float) -> DataFrame:
     """About the share ``recall`` of the ``nearest_users``. Every query is answered, and the cosines are true.
 
-    If even ``MAX_BUDGET`` falls short of ``recall``, a warning gives the share that it reaches.
+    The budget doubles until the probe reaches ``recall``. If it stops gaining short of that, the search is exact.
     """
     if not 0 <= recall <= 1:
         raise ValueError(f"A recall lies between 0 and 1, unlike {recall}.")
@@ -106,9 +117,14 @@ def approximate_neighbors(queries: DataFrame, population: DataFrame, k: int, rec
 
     steps = [solve_probe, lambda: _with_places(population), lambda: _popular_movies(population)]
     (probe, exact), placed, popular = concurrently(queries.sparkSession, steps)
-    first = LEADERS_PER_NEIGHBOR * max(k, 1)
-    budgets = [first << doublings for doublings in range(max(MAX_BUDGET // first, 1).bit_length())]
-    budget = _least_budget(budgets, _among_leaders(probe, placed, popular, k, budgets), exact, recall)
+
+    def measure(budgets: list[int]) -> dict[int, float]:
+        return _recalls(budgets, _among_leaders(probe, placed, popular, k, budgets), exact)
+
+    budget = _least_budget(measure, LEADERS_PER_NEIGHBOR * max(k, 1), recall)
+    if budget is None:
+        log.warning("More leaders do not bring the recall to %.3f, so the neighbors are searched exactly.", recall)
+        return nearest_users(queries, population, k)
     return _among_leaders(queries, placed, popular, k, [budget]).drop("budget")
 
 

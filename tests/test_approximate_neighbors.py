@@ -1,0 +1,36 @@
+from __future__ import annotations
+
+import numpy as np
+import pytest
+
+from reelrank.functions import vectors
+from reelrank.operators import approximate_neighbors as approximate
+from reelrank.operators.neighbors import nearest_users
+from reelrank.runtime import small_table
+
+
+@pytest.fixture(scope="module")
+def tastes(spark):
+    draw = np.random.default_rng(1)
+    movies = [sorted(draw.choice(60, 20, replace=False).tolist()) for _ in range(300)]
+    rows = [(user, {"keys": keys, "weights": draw.normal(size=20).tolist()}) for user, keys in enumerate(movies)]
+    return small_table(spark, rows, f"user_id long, taste {vectors.VECTOR}")
+
+
+def pairs(lists):
+    return {(row.user_id, item.neighbor_id) for row in lists.collect() for item in row["items"]}
+
+
+def test_the_budget_grows_until_the_recall_is_reached(tastes, monkeypatch):
+    monkeypatch.setattr(approximate, "MAX_BUDGET", 1)
+    found = pairs(approximate.approximate_neighbors(tastes, tastes, 3, 0.9))
+    exact = pairs(nearest_users(tastes, tastes, 3))
+    assert 0.9 <= len(found & exact) / len(exact) < 1
+
+
+def test_the_search_is_exact_when_more_leaders_gain_nothing(tastes, monkeypatch):
+    with_places = approximate._with_places
+    monkeypatch.setattr(approximate, "MAX_BUDGET", 1)
+    # With so few users in the rankings, no budget can find the neighbors.
+    monkeypatch.setattr(approximate, "_with_places", lambda users: with_places(users.where("user_id < 3")))
+    assert pairs(approximate.approximate_neighbors(tastes, tastes, 3, 0.9)) == pairs(nearest_users(tastes, tastes, 3))

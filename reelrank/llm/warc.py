@@ -168,7 +168,7 @@ def scan_archives(spark: SparkSession, folder: str, payloads: bool = True, whole
             for uri, content in zip(batch["file_path"].to_pylist(), batch["content"])
             for entry in salvage([content.as_py()] if content.is_valid else _streamed(uri))
         )
-        for part in _filled_to(_BATCH_BYTES, rows, lambda row: row["length"] + len(row.get("payload") or b"")):
+        for part in _filled_to(_BATCH_BYTES, rows, _row_bytes):
             yield pa.RecordBatch.from_pylist(part, arrow_schema)
 
     reader = spark.read.format("binaryFile").options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
@@ -180,6 +180,11 @@ def scan_archives(spark: SparkSession, folder: str, payloads: bool = True, whole
     return entries if payloads else entries.drop("payload")
 
 
+def _row_bytes(row: dict) -> int:
+    """About what a row takes in memory. Its ``length`` does not tell, as that may be a whole archive's."""
+    return 1000 + sum(len(row.get(name) or "") for name in ("payload", "url", "record_id"))
+
+
 def _record_row(record: Record, with_payload: bool) -> dict:
     fields = record.fields
     if fields["warc-type"] == "revisit":

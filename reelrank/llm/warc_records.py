@@ -7,7 +7,9 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterable, Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from itertools import chain, islice
+from tempfile import SpooledTemporaryFile
 
 GZIP_WINDOW = 31  # tells zlib to use the gzip container
 
@@ -18,9 +20,13 @@ _ENTRY_START = re.compile(_MEMBER_START + b"|" + _VERSION_LINE.pattern)
 # Fields, perhaps folded, up to a blank line. A false start fails at its first other line, or after a thousand.
 _HEADER = re.compile(rb"((?:[\w.-]++:[^\r\n]*+(?:\r\n[ \t][^\r\n]*+)*+\r\n){1,1000}+)\r\n")
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
+_NO_VERSION_LINE = "no version line"
+_DIGESTS = ("md5", "sha1", "sha256", "sha512")
 _MAX_ENTRY_BYTES = 2**30
 _HEADER_ROOM = 2**22
 _INFLATE_STEP = 2**14
+# A member that was cut off may have borrowed a few bytes from the next one to finish its last record.
+_OVERRUN = 16
 
 
 class _Damage(Exception):
@@ -44,7 +50,10 @@ class Record:
 
 @dataclass(frozen=True)
 class Gap:
-    """Bytes in which no sound record begins, and the first check that failed there."""
+    """Bytes in which no sound record begins, and the first check that failed there.
+
+    A gap among the records of one gzip member has the same range as they do.
+    """
 
     offset: int
     length: int
@@ -62,63 +71,177 @@ def salvage(chunks: Iterable[bytes]) -> Iterator[Record | Gap]:
     """All sound records of a plain or compressed archive and the gaps between them, which cover every other byte.
 
     After a failed check the search goes on at the next gzip member or version line. It never skips the declared
-    length of a damaged record, which could swallow sound ones. Only the chunks of the current entry are held.
+    length of a damaged record, which could swallow sound ones. A member's inflated bytes are searched in the same
+    way, so a member may be of any size. Only the chunks of the current record are held in memory.
+    """
+    return _entries(_Stream(chunks), is_inflated=False)
+
+
+class _Stream:
+    """A moving window on chunks of bytes."""
+
+    def __init__(self, chunks: Iterable[bytes]) -> None:
+        self.data, self.position, self._passed, self._sources = b"", 0, 0, [iter(chunks)]
+
+    @property
+    def offset(self) -> int:
+        return self._passed + self.position
+
+    def fill(self, wanted: int) -> int:
+        """Have ``wanted`` bytes ahead, or all that are left, and tell how many there are."""
+        size = len(self.data) - self.position
+        if size < wanted and self._sources:
+            parts = [self.data[self.position :]] if size else []
+            while size < wanted + _HEADER_ROOM and self._sources:
+                if (chunk := next(self._sources[-1], None)) is None:
+                    self._sources.pop()
+                else:
+                    parts.append(chunk)
+                    size += len(chunk)
+            self.data, self._passed, self.position = b"".join(parts), self.offset, 0
+        return size
+
+    def take(self, most: int) -> bytes:
+        size = min(self.fill(most), most)
+        self.position += size
+        return self.data[self.position - size : self.position]
+
+    def go_back(self, offset: int, taken: Iterator[bytes]) -> None:
+        """Return to ``offset``. The bytes ``taken`` since then are read only if they have left the window."""
+        if offset < self._passed:
+            self._sources += [iter([self.data[self.position :]]), taken]
+            self.data, self._passed = b"", offset
+        self.position = offset - self._passed
+
+
+class _Member:
+    """A gzip member, taken from a stream up to its end or its ``failure``.
+
+    Its length and checksum are known only then, so a large one is set aside in a temporary file and inflated again.
     """
-    chunks, data, passed, position = iter(chunks), b"", 0, 0
+
+    def __init__(self, stream: _Stream) -> None:
+        self.offset, self.failure, self._end = stream.offset, None, None
+        self._copy, self._parts, self._size, self._readable = SpooledTemporaryFile(_HEADER_ROOM), [], 0, 0
+        inflater, self._is_corrupt = zlib.decompressobj(GZIP_WINDOW), False
+        while not inflater.eof and not self.failure:
+            step = stream.take(_INFLATE_STEP)
+            try:
+                part = inflater.decompress(step)
+            except zlib.error:
+                self.failure, self._is_corrupt = "corrupt gzip member", True
+            else:
+                self.failure = None if step else "truncated gzip member"
+                self._size, self._readable = self._size + len(part), self._readable + len(step)
+                if self._size <= _HEADER_ROOM:
+                    self._parts.append(part)
+            self._copy.write(step[: len(step) - len(inflater.unused_data)])
+        stream.position -= len(inflater.unused_data)
+        self.length = self._salvageable_length() if self.failure else stream.offset - self.offset
+
+    def __del__(self) -> None:
+        # The stream may still read the copy again after the member's records are out.
+        self._copy.close()
+
+    def compressed(self, start: int = 0) -> Iterator[bytes]:
+        self._copy.seek(start)
+        while step := self._copy.read(_INFLATE_STEP):
+            yield step
+
+    def _inflated(self) -> Iterator[bytes]:
+        inflater, self._size = zlib.decompressobj(GZIP_WINDOW), 0
+        for number, step in enumerate(self.compressed()):
+            # zlib returns nothing of a step that fails, so that step is fed byte by byte.
+            size = len(step) if number * _INFLATE_STEP < self._readable else 1
+            for start in range(0, len(step), size):
+                try:
+                    part = inflater.decompress(step[start : start + size])
+                except zlib.error:
+                    return
+                self._size += len(part)
+                yield part
+
+    def entries(self) -> Iterator[Record | Gap]:
+        """The entries by their place in the inflated bytes. In a corrupt member, only a digest proves a record."""
+        is_held = not self.failure and self._size <= _HEADER_ROOM
+        for entry in _entries(_Stream(self._parts if is_held else self._inflated()), is_inflated=True):
+            if entry.offset == self._end:
+                return
+            is_doubtful = self._is_corrupt and isinstance(entry, Record) and not _was_digested(entry.fields)
+            yield Gap(entry.offset, entry.length, self.failure) if is_doubtful else entry
+
+    def _salvageable_length(self) -> int:
+        """The compressed bytes up to about the end of the last sound record. A member's only record fails with it."""
+        start, end, has_others = 0, 0, False
+        for entry in self.entries():
+            if isinstance(entry, Record):
+                start, end = entry.offset, entry.offset + entry.length
+            else:
+                has_others |= entry.damage != _NO_VERSION_LINE
+        if not end or not (start or has_others):
+            return 0
+        self._end = end  # what follows belongs to the gap after the member
+        inflater, steps, left, length = zlib.decompressobj(GZIP_WINDOW), self.compressed(), end - len(_BLANK_LINE), 0
+        while left:
+            step = next(steps)
+            left -= len(inflater.decompress(step, left))
+            length += len(step) - len(inflater.unconsumed_tail)
+        return max(length - _OVERRUN, 1)
+
+
+def _entries(stream: _Stream, is_inflated: bool) -> Iterator[Record | Gap]:
     gap_start, damage, wanted = 0, None, _HEADER_ROOM
-    while True:
-        while len(data) - position < wanted and (chunk := next(chunks, None)) is not None:
-            data, passed, position = data[position:] + chunk, passed + position, 0
-        if position == len(data):
-            break
-        is_all_read, wanted = len(data) - position < wanted, _HEADER_ROOM
-        read = _member_at if data.startswith(_MEMBER_START, position) else _record_at
+    while size := stream.fill(wanted):
+        start, is_all_read, wanted = stream.offset, size < wanted, _HEADER_ROOM
+        if not is_inflated and stream.data.startswith(_MEMBER_START, stream.position):
+            found = _member_entries(stream)
+        else:
+            found = _plain_entry(stream)
         try:
-            records, end = read(data, position)
+            for entry in found:
+                if damage is not None:
+                    yield Gap(gap_start, start - gap_start, damage)
+                    damage = None
+                yield entry
         except _Damage as failure:
             if isinstance(failure, _Truncation) and not is_all_read:
-                wanted = 2 * (len(data) - position)
+                wanted = 2 * size
                 continue
             if damage is None:
-                gap_start, damage = passed + position, str(failure)
-            following = _ENTRY_START.search(data, position + 1)
+                gap_start, damage = stream.offset, str(failure)
             # The start of an entry may lie across two chunks.
-            position = following.start() if following else len(data) - (0 if is_all_read else len("WARC/1.1\r\n"))
-            continue
-        if damage is not None:
-            yield Gap(gap_start, passed + position - gap_start, damage)
-        yield from (Record(passed + position, end - position, *record) for record in records)
-        position, damage = end, None
+            overlap = 0 if stream.fill(wanted) < wanted else len("WARC/1.1\r\n")
+            following = (_VERSION_LINE if is_inflated else _ENTRY_START).search(stream.data, stream.position + 1)
+            stream.position = following.start() if following else len(stream.data) - overlap
     if damage is not None:
-        yield Gap(gap_start, passed + position - gap_start, damage)
+        yield Gap(gap_start, stream.offset - gap_start, damage)
 
 
-def _member_at(data: bytes, start: int) -> tuple[list[tuple], int]:
-    """The records of the gzip member at ``start``, and where it ends."""
-    inflater, content, end = zlib.decompressobj(GZIP_WINDOW), bytearray(), start
-    while not inflater.eof:
-        step = data[end : end + _INFLATE_STEP]
-        if not step:
-            raise _Truncation("truncated gzip member")
-        try:
-            content += inflater.decompress(step)
-        except zlib.error:
-            raise _Damage("corrupt gzip member") from None
-        if len(content) > _MAX_ENTRY_BYTES:
-            raise _Damage("oversized gzip member")
-        end += len(step)
-    content, records, position = bytes(content), [], 0
-    while position < len(content):
-        found, position = _record_at(content, position)
-        records += found
-    return records, end - len(inflater.unused_data)
-
-
-def _record_at(data: bytes, start: int) -> tuple[list[tuple], int]:
+def _plain_entry(stream: _Stream) -> Iterator[Record]:
+    start = stream.offset
+    record, stream.position = _record_at(stream.data, stream.position)
+    yield Record(start, stream.offset - start, *record)
+
+
+def _member_entries(stream: _Stream) -> Iterator[Record | Gap]:
+    """The entries of the gzip member ahead. If it fails, the stream is left where the unexplained bytes begin."""
+    member = _Member(stream)
+    entries = member.entries() if member.length else iter(())
+    firsts, length, failure = list(islice(entries, 2)), member.length, member.failure
+    if len(firsts) == 1 and isinstance(firsts[0], Gap):
+        length, failure = 0, firsts[0].damage
+    else:
+        yield from (replace(entry, offset=member.offset, length=length) for entry in chain(firsts, entries))
+    if failure:
+        stream.go_back(member.offset + length, member.compressed(length))
+        raise _Damage(failure)
+
+
+def _record_at(data: bytes, start: int) -> tuple[tuple, int]:
     """The one plain record at ``start``, as its fields, HTTP header and payload, and where it ends."""
     version = _VERSION_LINE.match(data, start)
     if not version:
-        raise _Damage("no version line")
+        raise _Damage(_NO_VERSION_LINE)
     header = _HEADER.match(data, version.end(), start + _HEADER_ROOM)
     if not header:
         raise _Damage("malformed header")
@@ -137,10 +260,19 @@ def _record_at(data: bytes, start: int) -> tuple[list[tuple], int]:
 
     is_http = fields.get("content-type", "").startswith("application/http")
     http_header, _, payload = block.partition(_BLANK_LINE) if is_http else (b"", b"", block)
-    is_unchecked = fields["warc-type"] == "response" and not fields.keys() & {"warc-block-digest", "warc-truncated"}
-    if is_unchecked and not _has_digest(payload, fields.get("warc-payload-digest", "")):
+    if not _has_digest(payload, _payload_digest(fields)):
         raise _Damage("wrong payload digest")
-    return [(fields, http_header, payload)], block_end + len(_BLANK_LINE)
+    return (fields, http_header, payload), block_end + len(_BLANK_LINE)
+
+
+def _payload_digest(fields: Mapping[str, str]) -> str:
+    """The digest to check the payload by, if it is a whole response that no block digest covers."""
+    is_unchecked = fields["warc-type"] == "response" and not fields.keys() & {"warc-block-digest", "warc-truncated"}
+    return fields.get("warc-payload-digest", "") if is_unchecked else ""
+
+
+def _was_digested(fields: Mapping[str, str]) -> bool:
+    return fields.get("warc-block-digest", _payload_digest(fields)).lower().partition(":")[0] in _DIGESTS
 
 
 def _fields(header: bytes) -> dict[str, str]:
@@ -159,7 +291,7 @@ def _fields(header: bytes) -> dict[str, str]:
 def _has_digest(content: bytes, declared: str) -> bool:
     """Whether ``declared``, in hex or base 32, fits. A missing digest or an unknown algorithm proves no damage."""
     algorithm, _, value = declared.lower().partition(":")
-    if algorithm not in ("md5", "sha1", "sha256", "sha512"):
+    if algorithm not in _DIGESTS:
         return True
     digest = hashlib.new(algorithm, content).digest()
     return value == digest.hex() or value.rstrip("=") == base64.b32encode(digest).decode().lower().rstrip("=")

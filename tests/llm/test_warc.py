@@ -101,6 +101,43 @@ def test_every_untouched_record_survives_and_every_byte_is_accounted_for(compres
     assert {prose(n, 30).encode() for n in untouched} <= payloads <= {prose(n, 30).encode() for n in range(8)}
 
 
+def test_a_member_may_be_larger_than_any_record(monkeypatch):
+    monkeypatch.setattr(warc_records, "_MAX_ENTRY_BYTES", 2000)
+    monkeypatch.setattr(warc_records, "_HEADER_ROOM", 600)
+    data = gzip.compress(b"".join(map(record, range(1000))))
+    found = list(salvage(data[at : at + 100] for at in range(0, len(data), 100)))
+    assert [each.payload for each in found] == [prose(number, 30).encode() for number in range(1000)]
+    assert {(each.offset, each.length) for each in found} == {(0, len(data))}
+
+
+def test_a_failed_check_within_a_member_costs_one_record(monkeypatch):
+    monkeypatch.setattr(warc_records, "_MAX_ENTRY_BYTES", 2000)
+    # The damage is made up for the test.
+    parts = [record(0), record(1, b"sound").replace(b"sound", b"wrong"), record(2), record(3, b"x" * 3000), record(4)]
+    found = list(salvage([gzip.compress(b"".join(parts))]))
+    assert [each.payload for each in found[::2]] == [prose(number, 30).encode() for number in (0, 2, 4)]
+    assert [each.damage for each in found[1::2]] == ["wrong block digest", "oversized record"]
+
+
+@pytest.mark.parametrize("level", [0, 6])
+@pytest.mark.parametrize("n_following", [0, 300])
+def test_a_member_that_breaks_off_keeps_its_earlier_records_and_the_later_members(monkeypatch, level, n_following):
+    monkeypatch.setattr(warc_records, "_HEADER_ROOM", 600)
+    # The damage is made up for the test.
+    data = gzip.compress(b"".join(map(record, range(200))) + record(-1, prose(1, 9000).encode()), level)[:-3000]
+    data += b"".join(gzip.compress(record(200 + number), mtime=0) for number in range(n_following))
+    found = list(salvage(data[at : at + 100] for at in range(0, len(data), 100)))
+    assert found == list(salvage([data])) and isinstance(found.pop(200), Gap)
+    assert [each.payload for each in found] == [prose(number, 30).encode() for number in range(200 + n_following)]
+
+
+def test_only_digests_vouch_for_the_records_of_a_corrupt_member():
+    # The damage is made up for the test.
+    unproven = record(1, b"sound").replace(b"WARC-Block-Digest", b"Comment")
+    data = gzip.compress(record(0) + unproven + record(2), 0).replace(b"sound", b"wrong")
+    assert [type(each) for each in salvage([data])] == [Record, Gap, Record, Gap]
+
+
 def test_a_wrong_length_does_not_swallow_later_records():
     for length in (b"999999999999", b"-5", str(3 + len(record(2))).encode()):
         first = record(1, b"abc").replace(b"Content-Length: 3", b"Content-Length: " + length)

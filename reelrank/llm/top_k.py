@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import io
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +23,16 @@ BLOCK_CELLS = 2**21
 _DIMENSION_BLOCKS = 8
 _QUERY_TILE, _CANDIDATE_TILE = 16, 4096
 _NO_SCORE = np.iinfo(np.int64).min
+# No sum overflows 64 bits between two vectors whose norms are below this.
+_SAFE_NORM = 3e9
 
 
 def quantize(vector: Column, scale: int = 256) -> Column:
-    """``floor(scale * x)`` of each component, or null where it is not finite or too large to square in 64 bits."""
+    """``floor(scale * x)`` of each component, or null where it is not finite or does not fit 64 bits."""
 
     def component(value: Column) -> Column:
         scaled = value.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**32, F.floor(scaled))
+        return F.when((scaled >= -(2.0**63)) & (scaled < 2.0**63), F.floor(scaled))
 
     return F.transform(vector, component)
 
@@ -39,9 +41,9 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_cells: int =
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best candidates, or all if fewer.
 
     Both tables hold ``vec_id`` and an integer ``vector``. A query never finds its own id, and ties go to the smaller
-    id. Rows take no part if their id, vector or a component is null, or if their squared norm overflows 64 bits.
-    Short vectors count as padded with zeros, and of rows that repeat an id the greatest vector stands. If either
-    table is empty, so is the result.
+    id. Rows take no part if their id, vector or a component is null. A pair whose score does not fit 64 bits has its
+    true rank and a null ``score``. Short vectors count as padded with zeros, and of rows that repeat an id the
+    greatest vector stands. If either table is empty, so is the result.
 
     Both sides are packed into blocks of about ``block_cells`` numbers. A task searches one block of candidates for
     one block of queries, so neither side has to fit anywhere as a whole.
@@ -69,16 +71,16 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_cells: int =
     tiles = tiled(queries, "query", "block", n_blocks, "shard", n_shards).join(
         tiled(candidates, "candidate", "shard", n_shards, "block", n_blocks).hint("merge"), ["block", "shard"]
     )
-    found = tiles.mapInArrow(search, "query_id long, vec_id long, score long")
-    best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-    return best.select("query_id", "rank", "vec_id", "score")
+    found = tiles.mapInArrow(search, "query_id long, vec_id long, score long, excess binary")
+    order = [F.desc("score"), F.coalesce("excess", F.lit(_sortable(0))).desc(), "vec_id"]
+    score = F.when(F.col("excess").isNull(), F.col("score")).alias("score")
+    return top_per_group(found, ["query_id"], order, k).select("query_id", "rank", "vec_id", score)
 
 
 def _packed(vectors: DataFrame, n_blocks: int, width: int) -> DataFrame:
     """One row per block: its number, its sorted ids, and a dimensions-by-vectors array in the narrowest type."""
-    squared_norm = F.aggregate("vector", F.lit(0.0), lambda total, value: total + F.pow(value, 2))
     usable = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    usable = usable.where(F.col("vec_id").isNotNull() & (squared_norm < 2.0**63))
+    usable = usable.where(F.col("vec_id").isNotNull() & ~F.exists("vector", lambda value: value.isNull()))
     unique = usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
     padded = F.slice(F.concat("vector", F.array_repeat(F.lit(0).cast("long"), width)), 1, width)
     block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")
@@ -87,7 +89,7 @@ def _packed(vectors: DataFrame, n_blocks: int, width: int) -> DataFrame:
         rows = rows.sort_by("vec_id")
         columns = rows["vector"].combine_chunks().flatten().to_numpy().reshape(-1, width).T
         buffer = io.BytesIO()
-        np.save(buffer, np.ascontiguousarray(columns, np.min_scalar_type(-np.abs(columns).max() - 1)))
+        np.save(buffer, np.ascontiguousarray(columns, np.min_scalar_type(min(columns.min(), -1 - columns.max()))))
         ids = rows["vec_id"].to_numpy()
         return pa.table({"block": rows["block"][:1], "ids": [ids], "columns": [buffer.getvalue()]})
 
@@ -108,7 +110,55 @@ def _remaining_norms(columns: np.ndarray, cuts: np.ndarray) -> np.ndarray:
 def _search(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int
 ) -> Iterator[pa.RecordBatch]:
-    """The ``k`` best of one block of candidates, which are sorted by id, for each of a block of queries."""
+    """The ``k`` best of one block of candidates, which are sorted by id, for each of a block of queries.
+
+    Huge candidates are searched apart from the others, so a query may get ``k`` of each kind.
+    """
+    is_huge_query, is_huge = (np.linalg.norm(side, axis=0) >= _SAFE_NORM for side in (queries, candidates))
+    parts = [
+        (_search_bounded, ~is_huge_query, ~is_huge),
+        (_search_huge, ~is_huge_query, is_huge),
+        (_search_huge, is_huge_query, np.ones_like(is_huge)),
+    ]
+    for search, asking, among in parts:
+        if asking.any() and among.any():
+            own, others = queries.compress(asking, axis=1), candidates.compress(among, axis=1)
+            yield from search(query_ids[asking], own, ids[among], others, k)
+
+
+def _sortable(number: int) -> bytes:
+    """Bytes that sort as the numbers do, wide enough for any inner product of 64-bit vectors."""
+    return (number + 2**159).to_bytes(20, "big")
+
+
+def _matches(query_ids: Sequence[int], ids: Sequence[int], scores: Sequence[int], excess: pa.Array) -> pa.RecordBatch:
+    """Scores stop at the limits of 64 bits; ``excess`` holds what lies beyond, if anything."""
+    columns = [pa.array(column, pa.int64()) for column in (query_ids, ids, scores)]
+    return pa.record_batch([*columns, excess.cast(pa.binary())], ["query_id", "vec_id", "score", "excess"])
+
+
+def _search_huge(
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int
+) -> Iterator[pa.RecordBatch]:
+    """For pairs that may overflow. Floats rule out what they safely can, and unbounded integers score the rest."""
+    rounded = candidates.astype(np.float64)
+    unit_errors = np.linalg.norm(rounded, axis=0) * (len(rounded) + 4) * 2.0**-51
+    for query_id, query in zip(query_ids, queries.T):
+        alive = np.flatnonzero(ids != query_id)
+        if len(alive) > k:
+            estimates, errors = (query @ rounded)[alive], np.linalg.norm(query) * unit_errors[alive]
+            alive = alive[estimates + errors >= np.partition(estimates - errors, -k)[-k]]
+        exact = query.astype(object) @ candidates[:, alive].astype(object)
+        best = np.argsort(-exact, kind="stable")[:k]
+        scores = [min(max(score, -(2**63)), 2**63 - 1) for score in exact[best]]
+        excess = [_sortable(true - score) if true != score else None for true, score in zip(exact[best], scores)]
+        yield _matches(np.full(len(best), query_id), ids[alive[best]], scores, pa.array(excess))
+
+
+def _search_bounded(
+    query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int
+) -> Iterator[pa.RecordBatch]:
+    """Branch and bound, for vectors whose norms are below ``_SAFE_NORM``."""
     # Dimensions that carry the most mass come first, so that the bounds tighten early.
     order = np.argsort(-np.linalg.norm(queries, axis=1) * np.linalg.norm(candidates, axis=1))
     cuts = np.linspace(0, len(order), min(_DIMENSION_BLOCKS, len(order)) + 1).astype(int)
@@ -138,7 +188,7 @@ def _search(
             rows, columns = np.nonzero((scores > to_beat) & (query_ids[tile, None] != ids[alive]))
             best.add(rows, ids[alive[columns]], scores[rows, columns])
             start = stop
-        yield pa.record_batch({"query_id": query_ids[tile][best.rows], "vec_id": best.ids, "score": best.scores})
+        yield _matches(query_ids[tile][best.rows], best.ids, best.scores, pa.nulls(len(best.ids)))
 
 
 class _Best:

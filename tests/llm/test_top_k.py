@@ -38,6 +38,26 @@ def test_unusable_vectors_take_no_part_and_short_ones_are_padded(spark, tmp_path
     assert_rows(jobs.nearest_vectors(spark, folder), expected)
 
 
+def test_huge_finite_embeddings_are_queries_and_candidates(spark, tmp_path):
+    rows = {0: [0.5, 1.0], 1: [2.0**24, 0.0], 2: [1.0, -1.0], 3: [1.5e7, 1.0], 50: [0.0, -(2.0**40)]}
+    integers = {vec_id: [math.floor(256 * x) for x in vector] for vec_id, vector in rows.items()}
+    expected = brute_force.top_k({vec_id: integers[vec_id] for vec_id in (0, 50)}, integers, 5)
+    assert_rows(jobs.nearest_vectors(spark, write_table(spark, tmp_path, "embeddings", [*rows.items()])), expected)
+
+
+@pytest.mark.parametrize("k", [3, 200])
+def test_pairs_that_overflow_keep_their_true_rank(spark, k):
+    huge = [[2**62, 2**62], [2**62, 1 - 2**62], [2**62, 2**62 + 1], [-(2**63), 0], [2**63 - 1, 0], [1, 0], [0, 0]]
+    rows = dict(enumerate(huge + np.random.default_rng(1).integers(-3, 4, (120, 2)).tolist()))
+    expected = []
+    for query_id, (x, y) in rows.items():
+        ranked = sorted((-(x * a + y * b), vec_id) for vec_id, (a, b) in rows.items() if vec_id != query_id)
+        for rank, (negated, vec_id) in enumerate(ranked[:k], 1):
+            expected.append((query_id, rank, vec_id, -negated if -(2**63) < negated <= 2**63 else None))
+    table = vectors(spark, rows.items())
+    assert sorted(map(tuple, top_k(table, table, k).collect())) == expected
+
+
 def test_an_empty_side_gives_no_rows(spark):
     some, none = vectors(spark, [(1, [1])]), vectors(spark, [])
     assert top_k(some, none, 3).collect() == top_k(none, some, 3).collect() == top_k(some, some, 3).collect() == []

@@ -19,6 +19,10 @@ Excerpt = tuple[str, str, str]  # the text before a candidate, the candidate, an
 _ALPHABET, _EMBEDDING, _KERNEL, _FILTERS, _HIDDEN = 128, 8, 5, 32, 32
 _PARTS = (slice(0, BEFORE - 2), slice(BEFORE - 2, BEFORE + INSIDE - 2), slice(BEFORE + INSIDE - 2, None))
 _BATCH = 64
+# The slope of a unit below zero. With a slope of 0, a unit that one large step has pushed there never learns again.
+_LEAK = 0.1
+# The learning rate climbs to its peak over this share of the steps, and then falls to zero.
+_PEAK_RATE, _WARM_UP = 0.01, 0.15
 
 
 def frames(excerpts: Sequence[Excerpt]) -> tuple[np.ndarray, np.ndarray]:
@@ -38,6 +42,14 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
     return (1 + np.tanh(margins / 2)) / 2
 
 
+def _leaky(values: np.ndarray) -> np.ndarray:
+    return np.maximum(values, _LEAK * values)
+
+
+def _through_leaky(errors: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+    return np.where(outputs > 0, errors, _LEAK * errors)
+
+
 @dataclass(frozen=True)
 class CharacterNetwork:
     parameters: dict[str, np.ndarray]
@@ -55,7 +67,7 @@ class CharacterNetwork:
 
     @staticmethod
     def fit(excerpts: Sequence[Excerpt], labels: np.ndarray, epochs: int, seed: int = 0) -> CharacterNetwork:
-        """Minimise the log loss with Adam, at a rate that falls to zero."""
+        """Minimise the log loss with Adam, at a rate that warms up and then falls to zero."""
         random = np.random.default_rng(seed)
         network = CharacterNetwork.untrained(random)
         codes, owners = frames(excerpts)
@@ -63,7 +75,9 @@ class CharacterNetwork:
         batches = [each for _ in range(epochs) for each in np.array_split(random.permutation(len(codes)), n_batches)]
         means, squares = dict.fromkeys(network.parameters, 0.0), dict.fromkeys(network.parameters, 0.0)
         for step, batch in enumerate(batches, 1):
-            rate = 0.02 * (1 - (step - 1) / len(batches)) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+            done = step / (len(batches) + 1)
+            rate = _PEAK_RATE * min(done / _WARM_UP, (1 - done) / (1 - _WARM_UP))
+            rate *= (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
             for name, gradient in network.gradients(codes[batch], labels[owners[batch]]).items():
                 means[name] = 0.9 * means[name] + 0.1 * gradient
                 squares[name] = 0.99 * squares[name] + 0.01 * gradient**2
@@ -84,9 +98,9 @@ class CharacterNetwork:
         weights = self.parameters
         patches = weights["embedding"].take(sliding_window_view(codes, _KERNEL, axis=1), axis=0)
         patches = patches.reshape(-1, _KERNEL * _EMBEDDING)
-        filtered = np.maximum(patches @ weights["filter"] + weights["filter_bias"], 0).reshape(len(codes), -1, _FILTERS)
+        filtered = _leaky(patches @ weights["filter"] + weights["filter_bias"]).reshape(len(codes), -1, _FILTERS)
         pooled = np.hstack([pool(filtered[:, part], axis=1) for part in _PARTS for pool in (np.max, np.mean)])
-        hidden = np.maximum(pooled @ weights["hidden"] + weights["hidden_bias"], 0)
+        hidden = _leaky(pooled @ weights["hidden"] + weights["hidden_bias"])
         return patches, filtered, pooled, hidden, hidden @ weights["output"] + weights["output_bias"]
 
     def gradients(self, codes: np.ndarray, labels: np.ndarray) -> dict[str, np.ndarray]:
@@ -94,7 +108,7 @@ class CharacterNetwork:
         weights = self.parameters
         patches, filtered, pooled, hidden, margins = self.activations(codes)
         at_output = (sigmoid(margins) - labels[:, None]).astype(margins.dtype) / len(codes)
-        at_hidden = at_output @ weights["output"].T * (hidden > 0)
+        at_hidden = _through_leaky(at_output @ weights["output"].T, hidden)
         at_pools = (at_hidden @ weights["hidden"].T).reshape(len(codes), len(_PARTS), 2, 1, _FILTERS)
 
         at_filters = np.empty_like(filtered)
@@ -102,7 +116,7 @@ class CharacterNetwork:
             values, share = filtered[:, part], at_filters[:, part]
             share[:] = from_mean = at_pools[:, number, 1] / values.shape[1]
             np.put_along_axis(share, values.argmax(axis=1)[:, None], from_mean + at_pools[:, number, 0], axis=1)
-        at_filters = (at_filters * (filtered > 0)).reshape(-1, _FILTERS)
+        at_filters = _through_leaky(at_filters, filtered).reshape(-1, _FILTERS)
 
         characters = sliding_window_view(codes, _KERNEL, axis=1).ravel().astype(np.intp)
         at_characters = (at_filters @ weights["filter"].T).reshape(-1, _EMBEDDING)

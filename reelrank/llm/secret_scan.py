@@ -2,11 +2,13 @@
 
 Three strict rules report what is certain. Looser patterns then propose candidates, and a character network judges
 each in its context. Its output is calibrated on held-back findings, and its thresholds are set to keep a stated
-recall. Positions count code points, and ends are exclusive.
+recall. A network that then flags too much that is harmless is refused. Positions count code points, and ends are
+exclusive.
 """
 
 from __future__ import annotations
 
+import logging
 import math
 import re
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -26,10 +28,17 @@ from reelrank.llm.columns import whole_text
 from reelrank.llm.secret_network import AFTER, BEFORE, CharacterNetwork, Excerpt, sigmoid
 from reelrank.operators.ordering import fixed_sample
 
+log = logging.getLogger(__name__)
+
 FINDINGS = "kind string, before string, value string, after string, is_secret boolean"
 
 _SPANS = "array<struct<kind: string, start: long, end: long, probability: double>>"
 _CALIBRATION_FOLDS = 4
+_TRAINING_ATTEMPTS = 3
+
+
+class UnfitScannerError(ValueError):
+    """No network was found that reaches the recall without flagging too many harmless strings."""
 
 
 @dataclass(frozen=True)
@@ -52,7 +61,7 @@ CANDIDATES = {
         r"""([!#-&(-+\--:<-~]+)""",
         6,
     ),
-    "url": Pattern(r"://[A-Za-z0-9_.-]{1,64}:([!#-&(-.0-9;-?A-~]{1,256})@", 4),
+    "url": Pattern(r"://[A-Za-z0-9_.-]+:([!#-&(-.0-9;-?A-~]+)@", 4),
     "opaque": Pattern(r"([A-Za-z0-9+/_-][A-Za-z0-9+/_.-]{18,}[A-Za-z0-9+/_-]={0,2})", 20, needs=r"[0-9]|[a-z][A-Z]"),
 }
 _PATTERNS = RULES | CANDIDATES
@@ -111,7 +120,8 @@ class SecretScanner:
     def scan(self, documents: DataFrame) -> DataFrame:
         """Per row: ``doc_id`` and the ``spans`` of its whole text, of which a null or empty text has none.
 
-        Every row gets its own result, also a repeated one or one without an id; no rows give no rows.
+        Every row gets its own result, also a repeated one or one without an id; no rows give no rows. Texts of any
+        length are searched whole. Other columns are not read, whatever their names.
         """
         return documents.select("doc_id", self.spans(whole_text()).alias("spans"))
 
@@ -152,11 +162,21 @@ def find_candidates(documents: DataFrame) -> DataFrame:
     return candidates.withColumn("is_secret", F.nullif("is_secret", F.lit(False)))
 
 
-def fit_scanner(findings: DataFrame, recall: float = 0.98, max_findings: int = 6_000, epochs: int = 5) -> SecretScanner:
+def fit_scanner(
+    findings: DataFrame,
+    recall: float = 0.98,
+    max_false_alarms: float = 0.05,
+    max_findings: int = 6_000,
+    epochs: int = 5,
+    seed: int = 0,
+) -> SecretScanner:
     """Learn from at most ``max_findings`` distinct labelled ``FINDINGS``, drawn by hash; others are ignored.
 
     A quarter of them is held back to calibrate the probabilities. Each kind's threshold is 0.5, or as much lower as
     it takes to find a share ``recall`` of its held-back secrets. Both labels must occur.
+
+    If the scanner then flags more than a share ``max_false_alarms`` of the held-back harmless findings, it is trained
+    again from another start. After three such attempts an ``UnfitScannerError`` is raised, before any text is harmed.
     """
     excerpt = F.array(F.right("before", F.lit(BEFORE)), "value", F.left("after", F.lit(AFTER)))
     labelled = findings.where(F.col("is_secret").isNotNull() & F.col("value").isNotNull())
@@ -171,17 +191,30 @@ def fit_scanner(findings: DataFrame, recall: float = 0.98, max_findings: int = 6
 
     held_back = sample[::_CALIBRATION_FOLDS]
     del sample[::_CALIBRATION_FOLDS]
-    network = CharacterNetwork.fit(*examples(sample), epochs)
-    excerpts, labels = examples(held_back)
+    kinds = np.array([finding.kind for finding in held_back])
+    for attempt in range(_TRAINING_ATTEMPTS):
+        network = CharacterNetwork.fit(*examples(sample), epochs, seed * _TRAINING_ATTEMPTS + attempt)
+        scanner, false_alarms = _calibrated(network, *examples(held_back), kinds, recall)
+        if false_alarms <= max_false_alarms:
+            return scanner
+        log.warning("A trained network flags %.1f %% of the harmless findings, and is discarded.", 100 * false_alarms)
+    raise UnfitScannerError(f"At recall {recall}, over {max_false_alarms:.0%} of the harmless findings are flagged.")
+
+
+def _calibrated(
+    network: CharacterNetwork, excerpts: Sequence[Excerpt], labels: np.ndarray, kinds: np.ndarray, recall: float
+) -> tuple[SecretScanner, float]:
+    """The scanner that these held-back findings call for, and the share of the harmless ones that it flags."""
     margins = network.margins(excerpts)
     slope, intercept = _platt_scaling(margins, labels)
-
-    probabilities, kinds = sigmoid(slope * margins + intercept), np.array([finding.kind for finding in held_back])
-    thresholds = {}
+    probabilities, thresholds = sigmoid(slope * margins + intercept), {}
     for kind in CANDIDATES:
         of_secrets = np.sort(probabilities[labels & (kinds == kind)])
-        thresholds[kind] = float(of_secrets[len(of_secrets) - math.ceil(recall * len(of_secrets)) :].min(initial=0.5))
-    return SecretScanner(network, slope, intercept, thresholds)
+        # A new secret falls below the n-th lowest of the known ones with a chance of n in their number plus one.
+        nth = max(math.floor((1 - recall) * (len(of_secrets) + 1)), 1)
+        thresholds[kind] = float(of_secrets[nth - 1 :].min(initial=0.5))
+    is_passed = probabilities < [thresholds.get(kind, 0.5) for kind in kinds]
+    return SecretScanner(network, slope, intercept, thresholds), (~is_passed & ~labels).sum() / max((~labels).sum(), 1)
 
 
 def _platt_scaling(margins: np.ndarray, labels: np.ndarray) -> tuple[float, float]:

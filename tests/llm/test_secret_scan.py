@@ -9,9 +9,9 @@ import numpy as np
 import pytest
 
 from reelrank.llm.secret_examples import starter_findings
-from reelrank.llm.secret_network import CharacterNetwork, frames
-from reelrank.llm.secret_scan import FINDINGS, RULES, find_candidates, fit_scanner
-from reelrank.runtime import small_table
+from reelrank.llm.secret_network import AFTER, BEFORE, INSIDE, CharacterNetwork, frames
+from reelrank.llm.secret_scan import FINDINGS, RULES, UnfitScannerError, find_candidates, fit_scanner
+from reelrank.runtime import materialize, small_table
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support import assert_rows
@@ -71,12 +71,43 @@ def test_redaction_merges_overlaps_and_keeps_all_rows_and_columns(spark, scanner
 def test_thresholds_sink_until_the_recall_is_met(spark):
     draw = random.Random(3)
     findings = [("setting", "", f"{draw.getrandbits(60):b}", None, draw.random() < 0.2) for _ in range(1200)]
-    unlearnable = fit_scanner(small_table(spark, findings, FINDINGS), recall=0.9, epochs=1)
+    with pytest.raises(UnfitScannerError):
+        fit_scanner(small_table(spark, findings, FINDINGS), recall=0.9, epochs=1)
+    unlearnable = fit_scanner(small_table(spark, findings, FINDINGS), recall=0.9, max_false_alarms=1, epochs=1)
     probabilities = unlearnable.probabilities([("", f"{draw.getrandbits(60):b}", "") for _ in range(500)])
     assert probabilities.mean() == pytest.approx(0.2, abs=0.07)
     assert np.mean(probabilities >= unlearnable.thresholds["setting"]) > 0.8 and unlearnable.thresholds["url"] == 0.5
 
 
+@pytest.mark.parametrize("lang", ["aa", "bb", "cc"])
+def test_training_succeeds_at_the_first_attempt_from_any_start(spark, lang, caplog):
+    corpus = [(seed, f'{prose(seed, 30, lang)} token = "{seed:040x}" {prose(seed, 9, lang)}') for seed in range(50)]
+    findings = materialize(starter_findings(documents(spark, corpus)))
+    for seed in range(10):
+        fit_scanner(findings, max_findings=2_000, seed=seed)
+    assert "discarded" not in caplog.text
+
+
+def test_a_constant_network_is_trained_again_and_in_the_end_refused(spark, monkeypatch, caplog):
+    findings, fit = materialize(starter_findings(documents(spark, [(1, prose(1, 200))]))), CharacterNetwork.fit
+
+    def dying_fit(excerpts, labels, epochs, seed):
+        network = fit(excerpts, labels, epochs if seed == 2 else 0, seed)
+        network.parameters["output"] *= seed == 2
+        return network
+
+    monkeypatch.setattr(CharacterNetwork, "fit", dying_fit)
+    assert fit_scanner(findings, max_findings=2_000).network.parameters["output"].any()
+    assert caplog.text.count("flags 100.0 %") == 2
+    with pytest.raises(UnfitScannerError):
+        fit_scanner(findings, max_findings=2_000, seed=1)
+
+
+def test_credentials_of_any_length_in_a_url_are_candidates(spark):
+    candidates = find_candidates(documents(spark, [(1, f"ftp://{'u' * 500}:{'p!' * 500}@host")]))
+    assert_rows(candidates.where("kind = 'url'").select("start", "value"), [(507, "p!" * 500)])
+
+
 def test_candidates_are_listed_for_labelling_and_training_needs_both_labels(spark):
     candidates = find_candidates(documents(spark, [(1, "token=abcdef pwd=ghijkl"), (2, None)]))
     assert_rows(candidates.select("start", "value", "is_secret"), [(6, "abcdef", True), (17, "ghijkl", None)])
@@ -97,3 +128,19 @@ def test_gradients_equal_finite_differences():
     for name, gradient in network.gradients(codes, labels).items():
         step = np.random.default_rng(2).normal(0, 1e-7, gradient.shape)
         assert (loss(name, step) - loss(name, -step)) / 2 == pytest.approx(np.sum(gradient * step), rel=1e-3)
+
+
+def test_the_forward_pass_equals_plain_loops():
+    weights = CharacterNetwork.untrained(np.random.default_rng(3)).parameters
+    text = "key=".rjust(BEFORE, "\0") + "Ab3-xy".ljust(INSIDE, "\0") + " x".ljust(AFTER, "\0")
+
+    def layer(name: str, inputs: list[float], leak: float = 0.1) -> list[float]:
+        sums = [sum(x * w for x, w in zip(inputs, unit)) for unit in weights[name].T]
+        return [total if total > 0 else leak * total for total in sums]
+
+    windows = [text[start : start + 5] for start in range(len(text) - 4)]
+    filtered = [layer("filter", [x for letter in each for x in weights["embedding"][ord(letter)]]) for each in windows]
+    parts = filtered[: BEFORE - 2], filtered[BEFORE - 2 : BEFORE + INSIDE - 2], filtered[BEFORE + INSIDE - 2 :]
+    pooled = [pool(values) for part in parts for pool in (max, np.mean) for values in zip(*part)]
+    expected = layer("output", layer("hidden", pooled), leak=1)
+    assert CharacterNetwork(weights).margins([("key=", "Ab3-xy", " x")]) == pytest.approx(expected, abs=1e-4)

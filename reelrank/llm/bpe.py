@@ -41,10 +41,8 @@ class BytePairCodec:
     """
 
     def __init__(self, spark: SparkSession, tokenizer_file: str) -> None:
-        tokenizer = Tokenizer.from_file(str(tokenizer_file))
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        spellings = _spellings(json.loads(tokenizer.to_str()))
+        tokenizer = read_tokenizer(tokenizer_file)
+        spellings = token_spellings(tokenizer)
         self._tokenizer, self._spellings = map(spark.sparkContext.broadcast, (tokenizer, spellings))
 
     def encode(
@@ -134,8 +132,17 @@ def _leaves(texts: DataFrame, leaf_chars: int) -> DataFrame:
     return leaves.groupBy(*leaves.columns).agg(F.count("*").alias("copies"))
 
 
-def _spellings(settings: dict) -> pa.Array:
+def read_tokenizer(tokenizer_file: str) -> Tokenizer:
+    """The tokenizer of a JSON file, without any truncation or padding that the file asks for."""
+    tokenizer = Tokenizer.from_file(str(tokenizer_file))
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
+def token_spellings(tokenizer: Tokenizer) -> pa.Array:
     """The bytes of each token by id, and one empty entry for unknown ids. Other kinds of tokenizer are refused."""
+    settings = json.loads(tokenizer.to_str())
     model, splitter, added = settings["model"], settings["pre_tokenizer"] or {}, settings["added_tokens"]
     is_plain_bpe = model["type"] == "BPE" and not any(
         model.get(option) for option in ("dropout", "ignore_merges", "continuing_subword_prefix", "end_of_word_suffix")
@@ -155,6 +162,19 @@ def _spellings(settings: dict) -> pa.Array:
     return pa.array([tokens.get(number, b"") for number in range(max(tokens) + 2)], pa.large_binary())
 
 
+def word_borders(data: np.ndarray) -> np.ndarray:
+    """Marks offsets into UTF-8 text that no token can span.
+
+    They lie before a space that follows a visible character, and before a comma or full stop that follows a letter.
+    """
+    is_visible = (data > 0x20) & (data < 0x7F)
+    is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)  # U+00C0 to U+07FF hold no white space
+    is_border = np.zeros(len(data) + 1, bool)
+    is_border[1:-1] = (data[1:] == 0x20) & is_visible[:-1]
+    is_border[1:-1] |= ((data[1:] == 0x2C) | (data[1:] == 0x2E)) & (data[:-1] >= 0x61) & (data[:-1] <= 0x7A)
+    return is_border
+
+
 class _Encoder:
     """One task's encoder. It remembers the tokens of the words that it has seen, since most words recur."""
 
@@ -179,17 +199,9 @@ class _Encoder:
             self._known.update(zip(part, packed.to_numpy(zero_copy_only=False)))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text.
-
-        Texts are cut into words where no token can span: before a space that follows a visible character, and
-        before a comma or full stop that follows a letter.
-        """
+        """The ids of each text."""
         data, offsets = flat_bytes(texts)
-        is_visible = (data > 0x20) & (data < 0x7F)
-        is_visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)  # U+00C0 to U+07FF hold no white space
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[1:-1] = (data[1:] == 0x20) & is_visible[:-1]
-        is_cut[1:-1] |= ((data[1:] == 0x2C) | (data[1:] == 0x2E)) & (data[:-1] >= 0x61) & (data[:-1] <= 0x7A)
+        is_cut = word_borders(data)
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()

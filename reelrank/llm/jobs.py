@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from reelrank.llm import bpe, curriculum, quality_rules, secret_scan, warc
 from reelrank.llm.batches import prefer_small_batches
+from reelrank.llm.html_extraction import extract_articles
 from reelrank.llm.jaccard_join import similarity_classes
 from reelrank.llm.language_id import fit_identifier
 from reelrank.llm.license_templates import MENTIONS
 from reelrank.llm.licenses import find_licenses
+from reelrank.llm.pair_index import PairIndex
 from reelrank.llm.quality_classifier import fit_classifier
 from reelrank.llm.secret_examples import starter_findings
 from reelrank.llm.tables import read_table
+from reelrank.llm.token_alignment import TokenizerPair
 from reelrank.llm.top_k import quantize, top_k
 from reelrank.runtime import output_folder
 
@@ -30,9 +33,9 @@ def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1).alias("held_out")
 
 
-def default_tokenizer_file() -> str:
-    """The byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def default_tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary, by default the byte-level one, in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def mix_sources(spark: SparkSession, data_dir: str, budget: float = 1.0, max_epochs: float = 3.0) -> DataFrame:
@@ -132,3 +135,25 @@ def scan_secrets(spark: SparkSession, data_dir: str, findings_path: str | None =
         F.sha2(listed(of_kinds(*secret_scan.RULES)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
+
+
+def align_tokenizers(
+    spark: SparkSession, data_dir: str, tokenizer_file: str | None = None, piece_model_file: str | None = None
+) -> DataFrame:
+    """Align two tokenizations of each document, and score its links by how many documents hold the same ones."""
+
+    def checksum(groups: Column) -> Column:
+        return F.when(groups != "", F.sha2(groups, 256)).otherwise("")
+
+    tokenizers = TokenizerPair.read(
+        tokenizer_file or default_tokenizer_file(), piece_model_file or default_tokenizer_file("piece_bpe_32k.model")
+    )
+    index = PairIndex.build(_documents_for_python(spark, data_dir), tokenizers, describe=checksum)
+    return index.scored_documents().withColumnRenamed("groups", "groups_sha256")
+
+
+def extract_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of each web page as plain text, without the menus, adverts and comments around it."""
+    prefer_small_batches(spark)
+    articles = extract_articles(read_table(spark, data_dir, "pages"))
+    return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))

@@ -11,6 +11,7 @@ SCHEMAS = {
     "labels": "doc_id bigint, quality int, toxic int",
     "pages": "page_id bigint, url string, html string",
     "embeddings": "vec_id bigint, embedding array<double>, label int",
+    "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 
 # The sizes of files that are worth several tasks, but usually hold a single row group.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import heapq
 import itertools
 import re
 import string
@@ -10,6 +11,9 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
+from sentencepiece import SentencePieceProcessor
+from tokenizers import Tokenizer
+
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _MENTIONS = {"gnu general public license": "gpl", "apache license": "apache", "cc by": "cc-by", "mit license": "mit"}
 _ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -95,3 +99,87 @@ def source_targets(sizes: Mapping[str | None, int], cycle: Sequence[int] = (5, 2
         if not over:
             return capped | shares
         capped |= over
+
+
+def token_groups(texts: Sequence[str | None], a_file: str, b_file: str) -> list[list[tuple[list[int], list[int]]]]:
+    """Per text, the ids of both tokenizers between the offsets at which both end a token."""
+    a, b = Tokenizer.from_file(a_file), SentencePieceProcessor(model_file=b_file)
+    a.encode_special_tokens = True
+    pieces = [b.id_to_piece(number).replace("▁", " ") for number in range(len(b))]
+    b_bytes = [bytes.fromhex(each[3:5]) if re.fullmatch("<0x..>", each) else each.encode() for each in pieces]
+
+    def groups(text: str | None) -> list:
+        if not text or b"".join(b_bytes[number] for number in b.encode(text)) != f" {text}".encode():
+            return []
+        # A byte-level vocabulary writes one character per byte.
+        encoded, b_ids = a.encode(f" {text}", add_special_tokens=False), b.encode(text)
+        a_by_end = dict(zip(itertools.accumulate(map(len, encoded.tokens)), encoded.ids))
+        b_by_end = dict(zip(itertools.accumulate(len(b_bytes[number]) for number in b_ids), b_ids))
+        found = [([], [])]
+        for end in sorted(a_by_end | b_by_end):
+            for side, by_end in zip(found[-1], (a_by_end, b_by_end)):
+                side += [by_end[end]] if end in by_end else []
+            found += [([], [])] if end in a_by_end and end in b_by_end else []
+        return found[:-1]
+
+    return [groups(text) for text in texts]
+
+
+def linked_pairs(groups: Sequence[tuple[list[int], list[int]]]) -> Counter:
+    links = Counter()
+    for a_ids, b_ids in groups:
+        for (a_id, a_times), (b_id, b_times) in itertools.product(Counter(a_ids).items(), Counter(b_ids).items()):
+            links[a_id, b_id] += a_times * b_times
+    return links
+
+
+def alignment_scores(corpus: Sequence[Sequence[tuple[list[int], list[int]]]]) -> list[tuple]:
+    """Per document's groups: n_a, n_b, n_groups, n_links, n_best and count_sum."""
+    links = [linked_pairs(groups) for groups in corpus]
+    counts = Counter(pair for each in links for pair in each)
+    highest = {a_id: count for (a_id, _), count in reversed(counts.most_common())}
+    return [
+        (
+            sum(len(a_ids) for a_ids, _ in groups),
+            sum(len(b_ids) for _, b_ids in groups),
+            len(groups),
+            own.total(),
+            sum(times for pair, times in own.items() if counts[pair] == highest[pair[0]]),
+            sum(times * counts[pair] for pair, times in own.items()),
+        )
+        for groups, own in zip(corpus, links)
+    ]
+
+
+def conversation_repair(rows: Sequence[tuple[int | None, str, str]]) -> tuple[tuple, list[tuple[str, str]]]:
+    """For ordered rows of turn, role and text: the figures of the report, and the repaired roles and texts.
+
+    Edit sequences are tried from left to right, the cheapest and then least first, until one gives sound roles.
+    """
+    faults, seen = [], set()
+    for _, role, text in rows:
+        found = {"blank": not words(text), "duplicate": (role, text) in seen}
+        found["truncated"] = not "".join(words(text)).endswith((".", "!", "?"))
+        faults.append(next(filter(found.get, found), None))
+        seen.add((role, text))
+
+    waiting, settled = [(0, "", 0, ())], set()
+    while True:
+        cost, audit, done, repaired = heapq.heappop(waiting)
+        initials = "".join(role[:1] or "?" for role, _ in repaired)
+        if done == len(rows) and re.fullmatch("(s?(ua)+)?", initials):
+            break
+        if (done, initials[-1:]) in settled or not re.fullmatch("s?(ua)*u?", initials):
+            continue
+        settled.add((done, initials[-1:]))
+        edits = [(2, "I", [(role, "")]) for role in ("user", "assistant")] + [(3, "D", [])] * (done < len(rows))
+        if done < len(rows) and faults[done] in (None, "truncated"):
+            (_, own_role, text), extra = rows[done], faults[done] == "truncated"
+            edits += [(extra, "K", [(own_role, text)]), *((2 + extra, "R", [(r, text)]) for r in ("user", "assistant"))]
+        for price, edit, made in edits:
+            heapq.heappush(waiting, (cost + price, audit + edit, done + (edit != "I"), (*repaired, *made)))
+
+    numbers = {turn for turn, _, _ in rows if turn is not None}
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    illegal = sum(a[1][:1] + b[1][:1] not in ("su", "ua", "au") for a, b in itertools.pairwise(rows))
+    return (gaps, *map(faults.count, ("blank", "duplicate", "truncated")), illegal, cost, audit), list(repaired)

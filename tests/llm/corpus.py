@@ -20,7 +20,7 @@ SYLLABLES = {
 # Names that the operators use for columns of their own.
 CLASHING = """
     row place size words windows votes score ids group position payload digest vector count first kept spans
-    label length key end time epoch precedence _salt original
+    label length key end time epoch precedence _salt original number segment groups conversation fingerprint fault audit
 """.split()
 
 ODD_TEXTS = [

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import html
 import re
 from collections import Counter
 
@@ -93,6 +94,25 @@ def test_checksums_cover_the_secrets_and_the_decoded_texts(beside_input):
     assert list(tokenized.decoded_sha256) == list(map(brute_force.sha256, tokenized.text))
 
 
+def test_the_alignment_equals_that_of_whole_texts(beside_input):
+    rows = beside_input("align_tokenizers")
+    files = jobs.default_tokenizer_file(), jobs.default_tokenizer_file("piece_bpe_32k.model")
+    corpus = brute_force.token_groups(rows.text, *files)
+    figures = rows[["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]].itertuples(index=False, name=None)
+    assert list(figures) == brute_force.alignment_scores(corpus)
+    written = (";".join("|".join(",".join(map(str, ids)) for ids in group) for group in groups) for groups in corpus)
+    assert list(rows.groups_sha256) == [text and brute_force.sha256(text) for text in written]
+
+
+def test_the_generated_pages_give_the_text_of_their_article_element(results, data_dir):
+    def article(page: str) -> str:
+        blocks = re.split("</?(?:p|h1)>", re.sub("<br?>", "", re.search("(?s)<article>(.*)</article>", page)[1]))
+        return "\n".join(filter(None, (" ".join(html.unescape(block).split()) for block in blocks)))
+
+    pages = pd.read_parquet(data_dir / "pages.parquet").assign(text=lambda rows: rows.html.map(article))
+    assert_rows(results("extract_main_texts")[0], zip(pages.page_id, pages.url, pages.text, pages.text.map(len)))
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark):
     made_up_key = "0123abcd" * 5
     clean = [(seed, prose(seed, 100), None, [None, "a", "b"][seed % 3], 7) for seed in range(45)]

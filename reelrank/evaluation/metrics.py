@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions.numeric import rounded
 from reelrank.operators import cleaning
+from reelrank.operators.side_tables import SideTable
 from reelrank.operators.splits import RELEVANT_RATING
-from reelrank.operators.tiles import SideTable
 from reelrank.operators.vector_sums import with_cosine_sum
 
 # Each accuracy figure of a report, and the per-list figure that it is the mean of.

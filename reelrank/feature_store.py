@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from reelrank.functions import vectors
 from reelrank.operators import cleaning, content, popularity, scope, similarity, splits, svd
 from reelrank.operators.approximate_neighbors import user_neighbors
-from reelrank.operators.tiles import SideTable
-from reelrank.operators.top_candidates import candidate_table
+from reelrank.operators.candidates import candidate_table
+from reelrank.operators.side_tables import SideTable, spread
 from reelrank.runtime import concurrently, materialize, once, remembered
 from reelrank.sources.datasets import Dataset, read_dataset
 
@@ -97,6 +97,10 @@ class FeatureStore:
         """Each train user's ``history``: their train ratings as a vector keyed by movie id."""
         return self.users.where("size(history.keys) > 0").select("user_id", "history")
 
+    def by_user(self, audience: DataFrame) -> DataFrame:
+        """``audience`` partitioned by user, ahead of scoring."""
+        return spread(audience)
+
     @property
     def train(self) -> DataFrame:
         ratings = F.inline(F.arrays_zip("history.keys", "history.weights", "times"))
@@ -183,9 +187,9 @@ class FeatureStore:
     def similar_movies(self) -> DataFrame:
         return materialize(similarity.similar_movie_vectors(self.histories, self.movie_totals))
 
-    def neighbors(self, audience: DataFrame, k: int, recall: float | None = None) -> DataFrame:
-        """As ``items``, the ``k`` train users nearest to each of ``audience``; approximately, given a ``recall``."""
-        return user_neighbors(audience, self.histories, k, recall)
+    def neighbors(self, k: int, recall: float | None = None, audience: DataFrame | None = None) -> DataFrame:
+        """Ranked rows of the ``k`` nearest to all train users or an ``audience``; approximately, given a ``recall``."""
+        return user_neighbors(self.histories, k, recall, audience)
 
     def decomposition(self, components: int = svd.COMPONENTS) -> svd.Decomposition:
         movies = self.movie_totals.withColumn("scale", F.lit(1.0))

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VECTOR = "struct<keys: array<bigint>, weights: array<double>>"
@@ -18,6 +18,11 @@ def vector(keys: Column, weights: Column) -> Column:
     return F.struct(keys.alias("keys"), weights.alias("weights"))
 
 
+def columns_of(table: DataFrame) -> list[str]:
+    """The names of the vector columns."""
+    return [name for name, kind in table.dtypes if kind == VECTOR.replace(" ", "")]
+
+
 def indicator(keys: Column) -> Column:
     """Weight 1 for each of ``keys``; a repeated key counts again."""
     return vector(keys, F.array_repeat(F.lit(1.0), F.size(keys)))

@@ -13,10 +13,10 @@ from reelrank.feature_store import FeatureStore
 from reelrank.functions.vectors import VECTOR
 from reelrank.models.catalog_models import Inputs, ItemBased, MatrixFactorization, factor_inputs, or_popular
 from reelrank.models.recommend import CatalogRanker
+from reelrank.operators.candidates import candidate_table
 from reelrank.operators.ranking import LIST_LENGTH
 from reelrank.operators.scores import Block, Score
-from reelrank.operators.tiles import SideTable
-from reelrank.operators.top_candidates import candidate_table
+from reelrank.operators.side_tables import SideTable
 from reelrank.runtime import concurrently
 from reelrank.sources import sinks
 
@@ -59,11 +59,11 @@ class FrozenModels:
 
     def item_based(self, k: int = LIST_LENGTH) -> Callable[[DataFrame], DataFrame]:
         """Load the similarities, as a function from rating histories to their lists."""
-        return self._load(ItemBased(), Inputs(movies=[self._read("movie_similarity")]), k)
+        return self._load(ItemBased(), ItemBased().inputs(self._read("movie_similarity")), k)
 
     def factor_based(self, k: int = LIST_LENGTH) -> Callable[[DataFrame], DataFrame]:
         """Load the movie factors, as a function that projects rating histories onto them and makes their lists."""
-        movies = self._read("movie_factors")
+        movies = SideTable(self._read("movie_factors"), "movie_id")
         return self._load(_FoldedIn(), factor_inputs(F.col("history"), movies, movies), k)
 
     def _save(self, store: FeatureStore, name: str, fit: Callable[[], DataFrame]) -> None:
@@ -75,9 +75,9 @@ class FrozenModels:
             ],
         )
 
-    def _read(self, name: str) -> SideTable:
-        return SideTable(self.spark.read.schema(_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet"), "movie_id")
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(_SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def _load(self, score: Score, inputs: Inputs, k: int) -> Callable[[DataFrame], DataFrame]:
-        ranker = CatalogRanker(self._read("catalog_prior"), inputs)
+        ranker = CatalogRanker(SideTable(self._read("catalog_prior"), "movie_id"), inputs)
         return lambda histories: ranker.lists(histories, {"frozen": score}, k).drop("model")

@@ -1,7 +1,7 @@
 """The standard recommenders, each of which gives every catalog movie a score from 0 to 1 for every user.
 
-A model has two halves. ``prepare`` fits it with Spark, and ``compute`` combines one block of users with one
-shard of movies inside a task. A user about whom a model knows nothing gets the popularity scores.
+A model has two halves. ``prepare`` fits it with Spark, and ``compute`` combines a few users with the
+movies that a task holds. A user about whom a model knows nothing gets the popularity scores.
 """
 
 from __future__ import annotations
@@ -18,11 +18,10 @@ from reelrank.feature_store import FeatureStore
 from reelrank.functions import vectors
 from reelrank.functions.numeric import LEAST_NONZERO
 from reelrank.operators import svd
-from reelrank.operators.approximate_neighbors import user_neighbors
-from reelrank.operators.ranking import ranked_rows
+from reelrank.operators.candidates import Similarities
 from reelrank.operators.scores import Block, Score
+from reelrank.operators.side_tables import SideTable
 from reelrank.operators.sparse import SparseRows, dense_sum, unnest
-from reelrank.operators.tiles import SideTable
 from reelrank.operators.vector_sums import WeightedSum, add_up
 from reelrank.runtime import materialize
 
@@ -37,6 +36,8 @@ class Inputs:
 
     # Tables of ``movie_id`` and vector columns.
     movies: Sequence[SideTable] = ()
+    # Vectors of movies that are joined to the users who liked them.
+    similarities: Sequence[Similarities] = ()
     # Steps that add columns to any table of ``user_id`` and ``history``.
     user_steps: Sequence[Callable[[DataFrame], DataFrame]] = ()
     # Sums of movie vectors that then take the place of some of those columns.
@@ -70,6 +71,11 @@ def or_popular(block: Block, raw: np.ndarray, is_known: np.ndarray) -> np.ndarra
     return raw
 
 
+def _span_within_ratings(block: Block) -> np.ndarray:
+    """The widest span of scores that are either priors, or no larger than the length of the user's history."""
+    return 1 + 2 * block.vectors("history").lengths()
+
+
 def factor_inputs(weights: Column, summed: SideTable, scored: SideTable) -> Inputs:
     """A user's ``factors`` are the ``summed`` movie factors under these ``weights``; they meet the ``scored`` ones."""
     return Inputs(
@@ -98,7 +104,7 @@ class UserBased(CatalogModel):
     """What the most similar users rated, weighted by similarity. An unrated movie counts as 0.
 
     The exact search meets the users who share a movie other than the most common ones. With a ``recall``, it is
-    enough to find about that share of the neighbors, and each user meets a bounded number of others.
+    enough to find about that share of the neighbors, and far fewer users meet.
     """
 
     neighbors: int = NEIGHBORS
@@ -113,13 +119,9 @@ class UserBased(CatalogModel):
         sizes = sorted({variant.neighbors for variant in variants})
         return Inputs(user_steps=[functools.partial(variants[0]._with_votes, store=store, sizes=sizes)])
 
-    def nearest(self, audience: DataFrame, histories: DataFrame) -> DataFrame:
-        """One row per user of ``audience`` and ``rank``, with a ``neighbor_id`` and its cosine as ``score``."""
-        return ranked_rows(user_neighbors(audience, histories, self.neighbors, self.recall))
-
     def _with_votes(self, audience: DataFrame, store: FeatureStore, sizes: list[int]) -> DataFrame:
         """Add the neighbors' weighted ratings, summed per movie. Each of ``sizes`` gets the neighbors that it adds."""
-        neighbors = materialize(ranked_rows(store.neighbors(audience, sizes[-1], self.recall)))
+        neighbors = materialize(store.neighbors(sizes[-1], self.recall, audience))
         ballots = neighbors.join(store.histories.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id").select(
             "user_id",
             F.array_min(F.filter(F.lit(sizes), lambda size: size >= F.col("rank"))).cast("bigint").alias("within"),
@@ -136,6 +138,10 @@ class UserBased(CatalogModel):
         sums = SparseRows.of(votes.field("sums")).located(block.shard.ids)
         return np.asarray(votes.field("within"))[sums.rows], users[sums.rows], sums.keys, sums.weights
 
+    def widest_span(self, block: Block) -> np.ndarray:
+        _, users, _, weights = block.cached("ballots", lambda: self._ballots(block))
+        return 1 + np.bincount(users, np.abs(weights), block.shape[0])
+
     def compute(self, block: Block) -> np.ndarray:
         # Dividing by the user's total similarity would change nothing after scaling, so it is left out.
         within, *ballots = block.cached("ballots", lambda: self._ballots(block))
@@ -149,14 +155,21 @@ class ItemBased(_Blendable):
 
     liked_from: float = LIKED_RATING
 
+    def inputs(self, similar_movies: DataFrame) -> Inputs:
+        liked = F.filter(vectors.entries("history"), lambda entry: entry.weight >= self.liked_from)["key"]
+        return Inputs(similarities=[Similarities(similar_movies, liked)])
+
     @classmethod
     def prepare(cls, variants: Sequence[ItemBased], store: FeatureStore) -> Inputs:
-        return Inputs(movies=[SideTable(store.similar_movies, "movie_id")])
+        return min(variants, key=lambda variant: variant.liked_from).inputs(store.similar_movies)
+
+    def widest_span(self, block: Block) -> np.ndarray:
+        return _span_within_ratings(block)
 
     def compute(self, block: Block) -> np.ndarray:
         history = block.vectors("history")
         liked = history.where(history.weights >= self.liked_from)
-        similar = block.shard.index("similar")
+        similar = block.shard.similarities()
         raw, support = similar.multiply(liked), block.shard.cached("support", similar.absolute).multiply(liked.ones())
         # The small term does more than avoid 0/0: among equal means it favors the better supported movie.
         support += 1e-9
@@ -179,6 +192,9 @@ class MatrixFactorization(CatalogModel):
         movies = SideTable(store.decomposition(max(variant.components for variant in variants)).movies, "movie_id")
         return factor_inputs(F.col("history"), movies, movies)
 
+    def widest_span(self, block: Block) -> np.ndarray:
+        return _span_within_ratings(block)
+
     def compute(self, block: Block) -> np.ndarray:
         factors = block.vectors("factors")
         raw = block.shard.index("factors").multiply(factors.where(factors.keys <= self.components))
@@ -221,6 +237,9 @@ class ContentBased(_Blendable):
             sums=[variant.profile(store) for variant in variants],
         )
 
+    def widest_span(self, block: Block) -> float:
+        return 2.0
+
     def compute(self, block: Block) -> np.ndarray:
         profiles = block.vectors(self.column)
         profiles = profiles.where(np.abs(profiles.weights) >= LEAST_NONZERO)
@@ -249,6 +268,9 @@ class Hybrid(_Blendable):
     def parts(self) -> Sequence[CatalogModel]:
         return tuple(HYBRID_PARTS.values())
 
+    def widest_span(self, block: Block) -> float:
+        return sum(map(abs, self.weights))
+
     def compute(self, block: Block) -> np.ndarray:
         parts = block.cached(self.parts, lambda: np.stack([block[part].ravel() for part in self.parts]))
         return np.dot(self.weights, parts).reshape(block.shape)

@@ -14,7 +14,7 @@ from reelrank.functions import vectors
 from reelrank.models.catalog_models import CatalogModel, Inputs, factor_inputs, or_popular
 from reelrank.operators import als, svd
 from reelrank.operators.scores import Block
-from reelrank.operators.tiles import SideTable
+from reelrank.operators.side_tables import SideTable
 from reelrank.runtime import materialize
 
 FEWEST_STARS, MOST_STARS = 0.5, 5.0

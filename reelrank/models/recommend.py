@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from reelrank.feature_store import FeatureStore
 from reelrank.models.catalog_models import STANDARD_MODELS, CatalogModel, Inputs, Popularity
 from reelrank.operators import ranking
+from reelrank.operators.candidates import Candidates
 from reelrank.operators.ranking import LIST_LENGTH
 from reelrank.operators.scores import Score, with_parts
-from reelrank.operators.tiles import SideTable, spread
+from reelrank.operators.side_tables import SideTable, spread
 from reelrank.operators.top_candidates import top_candidates
 from reelrank.runtime import concurrently, in_background, materialize, union_all
 
@@ -42,9 +43,10 @@ def _restricted(table: SideTable, movies: DataFrame) -> SideTable:
 class CatalogRanker:
     """A catalog with its ``prior`` and the inputs of one family of models, ready to rank for any audience."""
 
-    def __init__(self, catalog: SideTable, inputs: Inputs) -> None:
-        self._catalog, self._inputs = catalog, inputs
-        self._candidates = functools.reduce(_restricted, inputs.required, catalog).stacked(*inputs.movies)
+    def __init__(self, catalog: SideTable, inputs: Inputs, by_user: Callable[[DataFrame], DataFrame] = spread) -> None:
+        self._catalog, self._inputs, self._by_user = catalog, inputs, by_user
+        listed = functools.reduce(_restricted, inputs.required, catalog)
+        self._candidates = Candidates([listed, *inputs.movies], inputs.similarities)
 
     @classmethod
     def fit(cls, store: FeatureStore, models: Iterable[CatalogModel]) -> CatalogRanker:
@@ -54,13 +56,14 @@ class CatalogRanker:
             variants[type(model)].append(model)
         fits = [functools.partial(kind.prepare, settings, store) for kind, settings in variants.items()]
         catalog, *inputs = concurrently(store.spark, [lambda: store.candidates, *fits])
-        return cls(catalog, sum(inputs, Inputs()))
+        return cls(catalog, sum(inputs, Inputs()), store.by_user)
 
     def narrowed(self, movies: DataFrame) -> CatalogRanker:
         """The same fit with only ``movies`` to choose from, and to scale the scores over."""
         steps = [functools.partial(_restricted, table, movies) for table in (self._catalog, *self._inputs.movies)]
         catalog, *tables = concurrently(movies.sparkSession, steps)
-        return CatalogRanker(catalog, replace(self._inputs, movies=tables))
+        similarities = [each.narrowed(catalog) for each in self._inputs.similarities]
+        return CatalogRanker(catalog, replace(self._inputs, movies=tables, similarities=similarities), self._by_user)
 
     def lists(
         self,
@@ -70,8 +73,8 @@ class CatalogRanker:
         details: Mapping[str, Score] | None = None,
         exclude_seen: bool = True,
     ) -> DataFrame:
-        # Where the candidates are sharded, the users are dealt out when they meet them.
-        rows = spread(audience, "user_id") if self._candidates.is_broadcast else audience
+        # Where the candidates are joined, the users are dealt out when they meet them.
+        rows = self._by_user(audience) if self._candidates.is_broadcast else audience
         rows = functools.reduce(DataFrame.transform, self._inputs.user_steps, rows)
         rows = rows.withColumn("excluded", _excluded(exclude_seen))
         carry = [name for name in audience.columns if name not in ("user_id", "history")]

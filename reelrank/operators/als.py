@@ -18,10 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions import vectors
-from reelrank.operators import tiles
 from reelrank.operators.factor_tables import as_matrix, gram_matrix, random_factors
+from reelrank.operators.side_tables import SideTable, bucket, extended_schema, task_count
 from reelrank.operators.sparse import SparseRows, nest, to_dense_vectors
-from reelrank.operators.tiles import SideTable
 from reelrank.runtime import materialize
 
 # A task keeps the normal equations of every movie that it holds, which is far more than the movie's factors.
@@ -115,7 +114,7 @@ class Factors:
     def fit(cls, histories: DataFrame, movie_ids: DataFrame, objective: Objective) -> Factors:
         """Start from random factors, and improve them in one pass over the ``histories`` per iteration."""
         start = movie_ids.select("movie_id", random_factors("movie_id", objective.factors, objective.seed))
-        fitted = cls(SideTable(start, "movie_id", shard_rows=SHARD_MOVIES), objective)
+        fitted = cls(SideTable(start, "movie_id", most_rows=SHARD_MOVIES), objective)
         for _ in range(objective.iterations):
             fitted = fitted._improved(histories.select("user_id", "history"))
         return fitted
@@ -125,8 +124,8 @@ class Factors:
         schema = "movie_id bigint, sums array<double>"
         shares = self.movies.look_up(histories, ["user_id"], F.col("history.keys"), kernel, schema)
 
-        size, buckets = self.objective.factors, tiles.task_count(histories, self.movies.size.rows)
-        everywhere, own = F.sequence(F.lit(0), F.lit(buckets - 1)), F.array(tiles.bucket("movie_id", buckets))
+        size, buckets = self.objective.factors, task_count(histories, self.movies.size.rows)
+        everywhere, own = F.sequence(F.lit(0), F.lit(buckets - 1)), F.array(bucket("movie_id", buckets))
         dealt = shares.withColumn("bucket", F.explode(F.when(F.col("movie_id").isNull(), everywhere).otherwise(own)))
 
         def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -134,7 +133,7 @@ class Factors:
 
         grouped = dealt.repartitionById(buckets, "bucket").groupBy("bucket")
         solved = materialize(grouped.applyInArrow(solve, f"movie_id bigint, factors {vectors.VECTOR}"))
-        return Factors(SideTable(solved, "movie_id", shard_rows=SHARD_MOVIES, size=self.movies.size), self.objective)
+        return Factors(SideTable(solved, "movie_id", most_rows=SHARD_MOVIES, size=self.movies.size), self.objective)
 
     def with_user_factors(self, histories: DataFrame) -> DataFrame:
         """Add the ``factors`` that best fit each user's ``history``."""
@@ -144,5 +143,5 @@ class Factors:
             for batch, _, users in _solve_users(batches, movies, objective, unseen):
                 yield batch.append_column("factors", to_dense_vectors(users))
 
-        schema = tiles.extended_schema(histories, f"factors {vectors.VECTOR}")
+        schema = extended_schema(histories, f"factors {vectors.VECTOR}")
         return self.movies.look_up(histories, ["user_id"], F.col("history.keys"), kernel, schema)

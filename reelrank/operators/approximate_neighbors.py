@@ -1,136 +1,83 @@
 """Nearly all of each user's nearest neighbors, from as few comparisons as the wanted recall allows.
 
-A close neighbor nearly always leans the same way on some movie that makes up much of both tastes. So users are
-ranked per movie and direction. Each user meets only a budget of leaders from their own rankings, and is compared in
-full with the most promising of those. The budget is not guessed, but measured on a probe of users whose exact
-neighbors are searched too. Leaders and finalists are chosen among all users, whatever their shards.
-Where no budget reaches the recall, the exact search answers.
+A close neighbor nearly always owes a good share of the cosine to one movie. So the join of the exact search is run
+with a bolder filter: two users meet only if a single movie can give them that share of the asker's floor. The share
+is not guessed. It is the largest that finds enough of the true neighbors of a probe of users.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions import vectors
 from reelrank.functions.numeric import LEAST_NONZERO
-from reelrank.operators.neighbors import Search, nearest_users, search_shards, taste_vectors
-from reelrank.operators.ordering import fixed_sample, top_per_group, with_position
-from reelrank.operators.postings import LEADERS_PER_NEIGHBOR, LeaderLists, best_neighbors
-from reelrank.operators.sparse import SparseRows
-from reelrank.operators.tiles import SideTable
-from reelrank.operators.top_candidates import merge_shards
-from reelrank.runtime import concurrently, materialize
+from reelrank.operators import meetings
+from reelrank.operators.neighbors import BLOCK, LIST, NeighborSearch, nearest_users, taste_vectors
+from reelrank.operators.ordering import fixed_sample
+from reelrank.operators.sparse import SparseRows, as_columns
+from reelrank.runtime import concurrently, materialize, scratch_broadcast
 
 log = logging.getLogger(__name__)
 
+# The probe is broadcast. It holds no more than so many vectors, none of them longer than the list of all movies.
 PROBE_USERS = 400
-# The budgets up to this one are probed in a single pass. Each larger one takes a pass of its own.
-MAX_BUDGET = 2**14
-
-_LEADERS_PER_FINALIST = 24
-_POPULAR_MOVIES = 64
-
-
-def _with_places(tastes: DataFrame) -> DataFrame:
-    """Add, for each movie of a taste, the user's place among those who lean the same way on it, by unit weight."""
-    length = F.sqrt(vectors.total(F.transform("taste.weights", lambda weight: weight * weight)))
-    weights = vectors.each_with("taste.weights", length, lambda weight, of: (weight / of).cast("float"))
-    entries = tastes.select("user_id", F.inline_outer(F.arrays_zip("taste.keys", weights)).alias("movie_id", "weight"))
-    leanings = materialize(entries.withColumn("is_above", F.col("weight") > 0))
-    standings = with_position(leanings, [F.abs("weight").desc(), "user_id"], "place", ["movie_id", "is_above"])
-    places = F.sort_array(F.collect_list(F.struct("movie_id", "place")))["place"]
-    return materialize(tastes.join(standings.groupBy("user_id").agg(places.alias("places")), "user_id"))
-
-
-def _popular_movies(tastes: DataFrame) -> list[int]:
-    n_raters = tastes.select(F.explode_outer("taste.keys").alias("movie_id")).groupBy("movie_id").count()
-    return [row.movie_id for row in n_raters.orderBy(F.desc("count"), "movie_id").take(_POPULAR_MOVIES)]
-
-
-def _among_leaders(queries: DataFrame, placed: DataFrame, popular: list[int], k: int, budgets: list[int]) -> DataFrame:
-    """The ``items`` per query and ``budget``. The catalog bounds the leaders, however many users there are."""
-    leaders = placed.where(F.array_min("places") <= max(budgets)).withColumnRenamed("user_id", "neighbor_id")
-    leaders = SideTable(leaders, "neighbor_id", broadcastable=False)
-    is_whole, key = leaders.shards == 1, ["user_id", "budget"]
-
-    def prepare(members: pa.Table) -> Search:
-        lists = LeaderLists(members, popular)
-
-        def search(rows: pa.RecordBatch) -> list[SparseRows]:
-            tastes = lists.queries(rows["taste"])
-            finalists = lists.finalists(tastes, *(np.asarray(rows[name]) for name in (*key, "finalists")))
-            finalists = finalists.where(np.argsort(finalists.rows * len(members) + finalists.keys))
-            cosines = lists.with_cosines(tastes, finalists)
-            return [best_neighbors(cosines, k)] if is_whole else [cosines, finalists]
-
-        return search
-
-    n_finalists = F.expr(f"greatest({LEADERS_PER_NEIGHBOR * k}, budget div {_LEADERS_PER_FINALIST})")
-    queries = queries.withColumn("budget", F.explode(F.lit(budgets))).withColumn("finalists", n_finalists)
-    if is_whole:
-        return search_shards(queries, leaders, prepare, ["score"]).drop("finalists")
-    found = search_shards(queries, leaders, prepare, ["score", "estimate"]).select(*key, F.inline("items"))
-    finalists = top_per_group(found, key, [F.desc("estimate"), "neighbor_id"], max(budgets))
-    finalists = finalists.where((F.col("rank") <= n_finalists) & (F.col("score") >= LEAST_NONZERO))
-    return merge_shards(finalists.select(*key, F.array(F.struct("neighbor_id", "score")).alias("items")), key, k)
-
-
-def _recalls(budgets: list[int], found: DataFrame, exact: DataFrame) -> dict[int, float]:
-    """A neighbor counts if it is as close as the last exact one, so equally close users can replace each other."""
-    last = exact.selectExpr("user_id", f"array_min(items.score) - {LEAST_NONZERO}d as least")
-    n_good = F.expr("sum(size(filter(items, item -> item.score >= least)))")
-    n_found = dict(found.join(last, "user_id").groupBy("budget").agg(n_good).collect())
-    n_wanted = exact.agg(F.sum(F.size("items"))).first()[0]
-    # A probe without any neighbor vouches for no budget.
-    shares = {budget: n_found.get(budget, 0) / n_wanted if n_wanted else 0 for budget in budgets}
-    log.info("Recall by budget of leaders: %s", shares)
-    return shares
-
-
-def _least_budget(measure: Callable[[list[int]], dict[int, float]], first: int, recall: float) -> int | None:
-    """The least doubling of ``first`` that reaches ``recall``, or none if doubling stops gaining before that."""
-    budgets = [first << doublings for doublings in range(max(MAX_BUDGET // first, 1).bit_length())]
-    shares, largest = measure(budgets), budgets[-1]
-    while max(shares.values()) < recall and shares[largest] > shares.get(largest // 2, 0):
-        largest *= 2
-        shares |= measure([largest])
-    return min((budget for budget, share in shares.items() if share >= recall), default=None)
-
-
-def approximate_neighbors(queries: DataFrame, population: DataFrame, k: int, recall: float) -> DataFrame:
-    """About the share ``recall`` of the ``nearest_users``. Every query is answered, and the cosines are true.
-
-    The budget doubles until the probe reaches ``recall``. If it stops gaining short of that, the search is exact.
-    """
-    if not 0 <= recall <= 1:
-        raise ValueError(f"A recall lies between 0 and 1, unlike {recall}.")
 
-    def solve_probe() -> tuple[DataFrame, DataFrame]:
-        sample = materialize(fixed_sample(queries, "user_id", PROBE_USERS))
-        return sample, materialize(nearest_users(sample, population, k))
 
-    steps = [solve_probe, lambda: _with_places(population), lambda: _popular_movies(population)]
-    (probe, exact), placed, popular = concurrently(queries.sparkSession, steps)
+def true_neighbors(probe: DataFrame, tastes: DataFrame, k: int) -> DataFrame:
+    """The ranked neighbors of a few users, by brute force in one pass over all ``tastes``."""
+    shared = scratch_broadcast(tastes.sparkSession, probe.toArrow())
+
+    def compare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, own = np.asarray(shared.value["user_id"]), SparseRows.of(shared.value["taste"]).unit()
+        for batch in batches:
+            batch = batch.sort_by("user_id")
+            others, theirs = np.asarray(batch["user_id"]), SparseRows.of(batch["taste"]).unit()
+            cosines = np.where(ids[:, None] == others, 0, as_columns(theirs).multiply(own))
+            rows, columns, scores = meetings.leading_cells(cosines, np.full(len(ids), LEAST_NONZERO), k)
+            yield pa.record_batch({"user_id": ids[rows], "neighbor_id": others[columns], "score": scores})
 
-    def measure(budgets: list[int]) -> dict[int, float]:
-        return _recalls(budgets, _among_leaders(probe, placed, popular, k, budgets), exact)
+    return meetings.closest(tastes.mapInArrow(compare, meetings.PAIRS), k)
 
-    budget = _least_budget(measure, LEADERS_PER_NEIGHBOR * max(k, 1), recall)
-    if budget is None:
-        log.warning("More leaders do not bring the recall to %.3f, so the neighbors are searched exactly.", recall)
-        return nearest_users(queries, population, k)
-    return _among_leaders(queries, placed, popular, k, [budget]).drop("budget")
 
+def boldest_share(search: NeighborSearch, truth: DataFrame, recall: float) -> float:
+    """The largest share of the floors at which ``search`` still finds the part ``recall`` of the pairs in ``truth``.
 
-def user_neighbors(audience: DataFrame, histories: DataFrame, k: int, recall: float | None = None) -> DataFrame:
-    """The nearest of ``histories`` to each history of ``audience``: exactly, unless a ``recall`` is given."""
-    queries, population = taste_vectors(audience), taste_vectors(histories)
-    if recall is None:
-        return nearest_users(queries, population, k)
-    return approximate_neighbors(queries, population, k, recall)
+    At a share of 0 everybody meets whoever agrees with them on any movie, so every recall can be reached. That is
+    also the share for a probe without neighbors, which vouches for nothing.
+    """
+    pair = ["user_id", "neighbor_id"]
+    members = search.postings.selectExpr(*BLOCK, "user_id as neighbor_id").join(truth.select(*pair), "neighbor_id")
+    agreements = members.join(search.postings.drop("block"), [*LIST, "user_id"]).join(search.blocks, BLOCK)
+    share = F.try_divide(F.col("strength") * F.col("top_strength") - 2 * LEAST_NONZERO, F.col("level"))
+    share = F.when(F.expr("is_opening and block = 0"), 1.0).otherwise(F.least(share, F.lit(1.0)))
+    found_at = agreements.join(search.to_beat, "user_id", "left").groupBy(*pair).agg(F.max(share).alias("share"))
+    quantile = F.expr(f"percentile_disc({1 - recall}d) within group (order by share)")
+    return found_at.agg(F.greatest(quantile, F.lit(0.0))).first()[0]
+
+
+def approximate_neighbors(tastes: DataFrame, k: int, recall: float, audience: DataFrame | None = None) -> DataFrame:
+    """About the part ``recall`` of the ``nearest_users``. Every user is searched for, and the cosines are true."""
+    if not 0 <= recall <= 1:
+        raise ValueError(f"A recall lies between 0 and 1, unlike {recall}.")
+    askers = tastes if audience is None else tastes.join(audience, "user_id", "left_semi")
+    steps = [
+        lambda: NeighborSearch(tastes, k, audience, strength="weight"),
+        lambda: materialize(true_neighbors(fixed_sample(askers, "user_id", PROBE_USERS), tastes, k)),
+    ]
+    search, truth = concurrently(tastes.sparkSession, steps)
+    share = boldest_share(search, truth, recall)
+    log.info("Users meet where one movie can give them %.3f of the floor.", share)
+    return search.neighbors(search.further_seats(share))
+
+
+def user_neighbors(
+    histories: DataFrame, k: int, recall: float | None = None, audience: DataFrame | None = None
+) -> DataFrame:
+    """The nearest of ``histories`` to all their users or those of an ``audience``: exactly, unless given a recall."""
+    tastes, wanted = materialize(taste_vectors(histories)), None if audience is None else audience.select("user_id")
+    return nearest_users(tastes, k, wanted) if recall is None else approximate_neighbors(tastes, k, recall, wanted)

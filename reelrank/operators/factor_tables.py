@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions import vectors
-from reelrank.operators.sparse import SparseRows, to_dense_vectors
+from reelrank.operators.sparse import SparseRows
 
 
 def random_factors(key: str, width: int, seed: int) -> Column:
@@ -23,26 +23,14 @@ def as_matrix(rows: pa.RecordBatch | pa.Table, width: int) -> np.ndarray:
     return SparseRows.of(rows["factors"]).weights.reshape(-1, width)
 
 
-def gram_matrix(table: DataFrame, width: int, last: int | None = None) -> np.ndarray:
-    """The dot products of the matrix's columns with each other, or with the ``last`` ones only."""
-    last = last or width
+def gram_matrix(table: DataFrame, width: int) -> np.ndarray:
+    """The dot products of the matrix's columns with each other."""
 
     def kernel(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = as_matrix(batch, width)
-            yield pa.record_batch({"cell": np.arange(width * last), "product": (matrix.T @ matrix[:, -last:]).ravel()})
+            yield pa.record_batch({"cell": np.arange(width * width), "product": (matrix.T @ matrix).ravel()})
 
     products = table.select("factors").mapInArrow(kernel, "cell bigint, product double")
     cells, sums = map(np.asarray, products.groupBy("cell").sum("product").toArrow().columns)
-    return np.bincount(cells, sums, width * last).reshape(width, last)
-
-
-def remade(table: DataFrame, key: str, change: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> DataFrame:
-    """The table with new factors, which ``change`` makes row by row from the keys and the matrix of the old ones."""
-
-    def kernel(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            factors = change(np.asarray(batch[key]), SparseRows.of(batch["factors"]).weights.reshape(len(batch), -1))
-            yield batch.set_column(batch.column_names.index("factors"), "factors", to_dense_vectors(factors))
-
-    return table.mapInArrow(kernel, table.schema.toNullable())
+    return np.bincount(cells, sums, width * width).reshape(width, width)

@@ -1,33 +1,37 @@
-"""Nearest neighbors by cosine: of users by their ratings, and of movies by their content.
+"""Each user's nearest neighbors by the cosine of their tastes, as a prefix-filtered similarity join.
 
-A self-join would emit a row for every two raters of a movie, and one movie that everybody rated would make
-that every two users. Here a task searches a bounded shard of the population, and only best matches are shuffled.
+Two users have a positive cosine only if they lean the same way on some movie, so the join runs on postings: one row
+per movie, direction and user. Take the rarest movie on which two users agree. Rarer ones add nothing positive, so
+their cosine is at most the product of their reaches, the lengths of their unit vectors over that movie and all more
+common ones (Bayardo et al., 2007). A movie that everybody rated thus has the least reach, and brings few together.
+
+Each posting list is ordered by reach and cut into bounded blocks, and a long list's askers are salted. A user first
+meets the top block of a few lists, which sets a floor for their k-th neighbor, and then only the blocks that can
+still beat that floor.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from dataclasses import dataclass
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions import vectors
-from reelrank.functions.numeric import LEAST_NONZERO
-from reelrank.operators.postings import PostingLists
-from reelrank.operators.scores import Block, Score
-from reelrank.operators.sparse import DENSE_SHARE, SparseRows, nest
-from reelrank.operators.tiles import SideTable, extended_schema
-from reelrank.operators.top_candidates import candidate_table, merge_shards, top_candidates
+from reelrank.functions.numeric import LEAST_NONZERO, tie_level
+from reelrank.operators import meetings
+from reelrank.operators.ordering import with_position
+from reelrank.runtime import concurrently, materialize, once
+
+LIST = ["movie_id", "is_above"]
+BLOCK = [*LIST, "block"]
 
-# One query's sums over a shard of this many vectors stay within a processor's cache.
-SHARD_ROWS = 2**17
-_QUERIES_AT_ONCE = 256
+# Where the blocks of a list begin. Those at the top are short, as most askers need no others.
+BLOCK_STARTS, LONGEST_BLOCK = (0, 256, 1024), 4096
+# The askers of a list are dealt into groups of about this size, each of which meets its blocks in another task.
+SALTED_ASKERS = 4096
+# How many lists set a user's floor: of those that are long enough, the ones that weigh most in the taste.
+OPENING_LISTS = 3
 
-# From a few queries to one or more figures for the same members of a shard.
-Search = Callable[[pa.RecordBatch], Sequence[SparseRows]]
+_ROUNDING_ERROR = 1e-12
 
 
 def taste_vectors(histories: DataFrame) -> DataFrame:
@@ -39,60 +43,92 @@ def taste_vectors(histories: DataFrame) -> DataFrame:
     return varied.select("user_id", vectors.vector(rated["key"], centered).alias("taste"))
 
 
-@dataclass(frozen=True)
-class Cosine(Score):
-    """The cosine between the row's and the candidate's vector in ``column``; 0 for a zero vector."""
-
-    column: str
-    dense_share: float = DENSE_SHARE
-
-    def compute(self, block: Block) -> np.ndarray:
-        index = block.shard.index(self.column, unit=True, dense_share=self.dense_share)
-        return index.multiply(block.vectors(self.column).unit())
+def postings(tastes: DataFrame, k: int) -> DataFrame:
+    """A row per ``LIST`` and user, with the ``weight`` and ``reach`` of the movie in the user's unit vector."""
+    entries = tastes.select("user_id", F.inline(vectors.entries("taste")).alias("movie_id", "lean")).where("lean != 0")
+    sizes = entries.groupBy("movie_id").agg(F.expr("count(*) as n_raters"), F.expr("count_if(lean > 0) as n_above"))
+    length = F.expr("if(lean > 0, n_above, n_raters - n_above)")
 
+    user, mass = Window.partitionBy("user_id"), F.expr("sum(lean * lean)")
+    down_to_here = user.orderBy(F.desc("n_raters"), "movie_id").rowsBetween(Window.unboundedPreceding, 0)
+    promise = F.row_number().over(user.orderBy(length <= 2 * k, F.abs("lean").desc(), "movie_id"))
+    return entries.join(sizes, "movie_id").select(
+        "movie_id",
+        F.expr("lean > 0 as is_above"),
+        "user_id",
+        (F.abs("lean") / F.sqrt(mass.over(user))).alias("weight"),
+        F.sqrt(mass.over(down_to_here) / mass.over(user)).alias("reach"),
+        F.pmod(F.xxhash64("user_id"), F.ceil(length / SALTED_ASKERS)).alias("salt"),
+        ((promise <= OPENING_LISTS) & (length > 2 * k)).alias("is_opening"),
+    )
 
-def nearest_movies(content: DataFrame, k: int) -> DataFrame:
-    """Per ``movie_id``, as ``items``, the ``k`` other movies whose ``content`` has the highest positive cosine."""
-    others = candidate_table(content.withColumnRenamed("movie_id", "neighbor_id"))
-    candidates = SideTable(others, "neighbor_id", broadcastable=False, shard_rows=SHARD_ROWS)
-    rows = content.withColumn("excluded", F.array("movie_id"))
-    lists = top_candidates(rows, "movie_id", candidates, {"cosine": Cosine("content")}, k)
-    return lists.select("movie_id", F.filter("items", lambda item: item.score >= LEAST_NONZERO).alias("items"))
 
+def _block(position: Column) -> Column:
+    """The position at which the block of a position from 0 begins."""
+    starts = [F.when(position >= start, start) for start in BLOCK_STARTS]
+    return F.greatest(*starts, position - position % LONGEST_BLOCK)
 
-def search_shards(
-    queries: DataFrame, population: SideTable, prepare: Callable[[pa.Table], Search], figures: Sequence[str]
-) -> DataFrame:
-    """One row per query and shard, with the ``items`` that the shard's search finds in place of its ``taste``."""
-    key = queries.drop("taste").columns
 
-    def kernel(batches: Iterable[pa.RecordBatch], members: pa.Table) -> Iterator[pa.RecordBatch]:
-        ids, search = np.sort(members["neighbor_id"]), prepare(members)
-        for batch in batches:
-            for start in range(0, len(batch), _QUERIES_AT_ONCE):
-                rows = batch.slice(start, _QUERIES_AT_ONCE)
-                found = search(rows)
-                fields = [ids[found[0].keys], *(each.weights for each in found)]
-                items = nest(found[0].sizes(), pa.StructArray.from_arrays(fields, ["neighbor_id", *figures]))
-                yield rows.select(key).append_column("items", items)
+class NeighborSearch:
+    """The ``k`` nearest among ``tastes``, for all their users or those of an ``audience``.
 
-    item = ", ".join(["neighbor_id: bigint", *(f"{name}: double" for name in figures)])
-    schema = extended_schema(queries.drop("taste"), f"items array<struct<{item}>>")
-    return population.compare(queries, "user_id", kernel, schema)
-
-
-def nearest_users(queries: DataFrame, population: DataFrame, k: int) -> DataFrame:
-    """For each query, the ``k`` other users of ``population`` with the highest positive cosine, exactly.
-
-    Both tables hold ``user_id`` and ``taste``. Returns ``user_id`` and ``items`` of ``neighbor_id`` and ``score``.
-    A movie that everybody rated costs next to nothing; the work follows the pairs of users who share other movies.
+    ``strength`` is the column of the postings by which lists are ordered and cosines are bounded.
     """
-    others = population.withColumnRenamed("user_id", "neighbor_id")
-    shards = SideTable(others, "neighbor_id", broadcastable=False, shard_rows=SHARD_ROWS)
-
-    def prepare(members: pa.Table) -> Search:
-        lists = PostingLists(members)
-        return lambda rows: [lists.nearest(lists.queries(rows["taste"]), np.asarray(rows["user_id"]), k)]
 
-    found = search_shards(queries, shards, prepare, ["score"])
-    return found if shards.shards == 1 else merge_shards(found, ["user_id"], k)
+    def __init__(self, tastes: DataFrame, k: int, audience: DataFrame | None = None, strength: str = "reach") -> None:
+        self.tastes, self.k = tastes, k
+        rows = materialize(postings(tastes, k).withColumnRenamed(strength, "strength").drop("weight", "reach"))
+        placed = with_position(rows, [tie_level(F.col("strength")).desc(), "user_id"], "block", LIST)
+        self.postings = materialize(placed.withColumn("block", _block(F.col("block") - 1)))
+        self._askers = self.postings if audience is None else self.postings.join(audience, "user_id", "left_semi")
+
+    @once
+    def blocks(self) -> DataFrame:
+        summary = F.max("strength").alias("top_strength"), F.min("user_id").alias("first_id")
+        return materialize(self.postings.groupBy(*BLOCK).agg(*summary))
+
+    def _seats(self, asks: DataFrame) -> DataFrame:
+        """The seats of those who ask for a block, and of its members once for each salt among them."""
+        meeting = F.xxhash64(*BLOCK, "salt").alias("meeting")
+        members = self.postings.drop("salt").join(asks.select(*BLOCK, "salt").distinct(), BLOCK)
+        askers = asks.select(meeting, "user_id", "floor")
+        return materialize(askers.unionByName(members.select(meeting, "user_id"), allowMissingColumns=True))
+
+    @once
+    def opening_seats(self) -> DataFrame:
+        start = {"block": F.lit(0).cast("bigint"), "floor": F.lit(LEAST_NONZERO)}
+        return self._seats(self._askers.where("is_opening").withColumns(start))
+
+    @once
+    def opening(self) -> DataFrame:
+        """The ranked neighbors that the opening meetings find."""
+        return materialize(meetings.closest(meetings.compare(self.opening_seats, self.tastes, self.k), self.k))
+
+    @property
+    def to_beat(self) -> DataFrame:
+        """The rounded cosine and the id of the k-th neighbor so far, for users who have that many."""
+        last = self.opening.where(F.col("rank") == self.k)
+        return last.select("user_id", tie_level(F.col("score")).alias("level"), F.col("neighbor_id").alias("last_id"))
+
+    def further_seats(self, share: float = 1.0) -> DataFrame:
+        """The seats for the blocks in which a product of strengths can beat this ``share`` of an asker's floor."""
+        blocks, to_beat = concurrently(self.tastes.sparkSession, [lambda: self.blocks, lambda: self.to_beat])
+        needed = F.zeroifnull("level") * share
+        askers = self._askers.drop("block").join(to_beat, "user_id", "left")
+        prefixes = askers.where(tie_level(F.col("strength") + _ROUNDING_ERROR) >= needed)
+        bound = tie_level(F.col("strength") * F.col("top_strength") + _ROUNDING_ERROR)
+        can_win = (bound > needed) | ((bound == needed) & F.expr("first_id < last_id"))
+        asks = prefixes.join(blocks, LIST).where(can_win).where("block > 0 or not is_opening")
+        floor = F.greatest(F.col("level") - 2 * LEAST_NONZERO, F.lit(LEAST_NONZERO))
+        return self._seats(asks.withColumn("floor", floor))
+
+    def neighbors(self, further_seats: DataFrame) -> DataFrame:
+        """Rows of ``user_id``, ``rank``, ``neighbor_id`` and the cosine as ``score``, which is above 0."""
+        pairs = self.opening.drop("rank").unionByName(meetings.compare(further_seats, self.tastes, self.k))
+        return meetings.closest(pairs, self.k).select("user_id", "rank", "neighbor_id", "score")
+
+
+def nearest_users(tastes: DataFrame, k: int, audience: DataFrame | None = None) -> DataFrame:
+    """The exact ``NeighborSearch.neighbors``. Ties go to the lower id."""
+    search = NeighborSearch(tastes, k, audience)
+    return search.neighbors(search.further_seats())

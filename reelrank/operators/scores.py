@@ -1,9 +1,10 @@
-"""How a model states its scores: for a block of a few rows against the shard of candidates that a task holds."""
+"""How a model states its scores: for a block of a few rows against the candidates that a task holds."""
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping, Sequence
+from dataclasses import replace
 from typing import Any
 
 import numpy as np
@@ -11,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 
 from reelrank.functions.numeric import DECIMALS, NOISE
-from reelrank.operators.sparse import DENSE_SHARE, InvertedIndex, SparseRows, block_ranges
+from reelrank.operators.sparse import DENSE_SHARE, SparseMatrix, SparseRows, as_columns, block_ranges
 
 
 class Score(ABC):
@@ -33,6 +34,10 @@ class Score(ABC):
         """How many scalings build on one another in this score."""
         return self.is_scaled + max((part.scalings for part in self.parts), default=0)
 
+    def widest_span(self, block: Block) -> np.ndarray | float:
+        """A bound on the span of each row's raw scores over the whole catalog. A close one shortens partial lists."""
+        return np.inf
+
     @abstractmethod
     def compute(self, block: Block) -> np.ndarray:
         """A new matrix with the raw score of every row and candidate of ``block``."""
@@ -66,21 +71,33 @@ class Shard(_Remembering):
         super().__init__()
         self._table, self._listed = table, table.filter(table["listed"]).sort_by(key)
         self.ids = pd.Index(np.asarray(self._listed[key]))
-        self._columns = self.ids.get_indexer(np.asarray(table[key])).astype(np.int32)
+        self._row_ids = np.asarray(table[key])
 
     def values(self, column: str) -> np.ndarray:
         return self.cached(column, lambda: np.asarray(self._listed[column]))
 
-    def index(self, column: str, unit: bool = False, dense_share: float = DENSE_SHARE) -> InvertedIndex:
+    def index(self, column: str, unit: bool = False, dense_share: float = DENSE_SHARE) -> SparseMatrix:
         """The candidates' vectors in ``column``, so that ``multiply`` yields the dot products with them."""
 
-        def build() -> InvertedIndex:
+        def build() -> SparseMatrix:
             vectors = SparseRows.of(self._table[column])
-            weights = (vectors.unit() if unit else vectors).weights
-            return InvertedIndex(len(self.ids), vectors.keys, self._columns[vectors.rows], weights, dense_share)
+            owners = self.ids.get_indexer(self._row_ids)[vectors.rows]
+            vectors = replace(vectors.unit() if unit else vectors, count=len(self.ids), rows=owners)
+            return as_columns(vectors.where(owners >= 0), dense_share)
 
         return self.cached((column, unit), build)
 
+    def similarities(self) -> SparseMatrix:
+        """The joined vectors ``similar``, so that ``multiply`` yields their weighted sum for each candidate."""
+
+        def build() -> SparseMatrix:
+            similar = SparseRows.of(self._table["similar"]).located(self.ids)
+            is_filled = similar.sizes() > 0
+            filled = replace(similar, count=np.count_nonzero(is_filled), rows=(np.cumsum(is_filled) - 1)[similar.rows])
+            return SparseMatrix(filled, len(self.ids), self._row_ids[is_filled])
+
+        return self.cached("similarities", build)
+
 
 class Batch(_Remembering):
     """The rows that Spark hands over at once. Each column is unpacked once for all of the batch's blocks.

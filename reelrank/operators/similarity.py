@@ -1,4 +1,4 @@
-"""Cosine similarity between movies, by who rated them.
+"""Cosine similarity between movies, by who rated them or by their content.
 
 A self-join would emit a row for every two movies of every rater. These operators instead multiply bounded
 tiles of the rating matrix inside tasks, and shuffle only the sums.
@@ -6,10 +6,9 @@ tiles of the rating matrix inside tasks, and shuffle only the sums.
 
 from __future__ import annotations
 
-import functools
 import math
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import replace
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -18,10 +17,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelrank.functions import vectors
-from reelrank.operators.sparse import InvertedIndex, SparseRows, block_ranges, to_vectors
-from reelrank.operators.tiles import SideTable, measure
+from reelrank.functions.numeric import LEAST_NONZERO
+from reelrank.operators.candidates import Candidates, candidate_table, stripe_of
+from reelrank.operators.scores import Block, Score
+from reelrank.operators.side_tables import SideTable, bucket, measure, spread, task_count
+from reelrank.operators.sparse import DENSE_SHARE, SparseMatrix, SparseRows, block_ranges, to_vectors
+from reelrank.operators.top_candidates import top_candidates
 from reelrank.operators.vector_sums import add_up
-from reelrank.runtime import concurrently
+from reelrank.runtime import SHARD_BYTES, concurrently, limit
 
 # The work on one user's movie pairs is split over tasks once it exceeds this many products.
 PRODUCTS_PER_TASK = 100_000_000
@@ -39,6 +42,26 @@ def mean_centered(train: DataFrame) -> DataFrame:
     return rated.selectExpr("user_id", "movie_id", "user_mean", "rating - user_mean as centered")
 
 
+@dataclass(frozen=True)
+class Cosine(Score):
+    """The cosine between the row's and the candidate's vector in ``column``; 0 for a zero vector."""
+
+    column: str
+    dense_share: float = DENSE_SHARE
+
+    def compute(self, block: Block) -> np.ndarray:
+        index = block.shard.index(self.column, unit=True, dense_share=self.dense_share)
+        return index.multiply(block.vectors(self.column).unit())
+
+
+def nearest_movies(content: DataFrame, k: int) -> DataFrame:
+    """Per ``movie_id``, as ``items``, the ``k`` other movies whose ``content`` has the highest positive cosine."""
+    others = SideTable(candidate_table(content.withColumnRenamed("movie_id", "neighbor_id")), "neighbor_id")
+    rows = spread(content, "movie_id").withColumn("excluded", F.array("movie_id"))
+    lists = top_candidates(rows, "movie_id", Candidates([others]), {"cosine": Cosine("content")}, k)
+    return lists.select("movie_id", F.filter("items", lambda item: item.score >= LEAST_NONZERO).alias("items"))
+
+
 def _divide_by_norms(batches: Iterable[pa.RecordBatch], movies: pa.Table) -> Iterator[pa.RecordBatch]:
     """The non-zero ratings of each history, each divided by the length of its movie's vector of ratings."""
     ids, norms = pd.Index(np.asarray(movies["movie_id"])), np.asarray(movies["norm"])
@@ -50,28 +73,27 @@ def _divide_by_norms(batches: Iterable[pa.RecordBatch], movies: pa.Table) -> Ite
 
 
 def _tile_products(
-    batches: Iterable[pa.RecordBatch], users: pa.Table, one_sided: bool, count_raters: bool, least: float | None
+    users: pa.Table, stripes: int, one_sided: bool, count_raters: bool, least: float | None
 ) -> Iterator[pa.RecordBatch]:
-    """Multiply the tile's movies with all movies, over the tile's users."""
+    """Multiply the movies of one stripe with all movies, over one block of users."""
     cells = SparseRows.of(users.sort_by("user_id")["shares"])
     columns, movie_ids = pd.factorize(cells.keys, sort=True)
-    by_user = InvertedIndex(len(movie_ids), cells.rows, columns, cells.weights)
+    by_user = SparseMatrix(replace(cells, keys=columns), len(movie_ids))
     raters = by_user.mapped(lambda weight: (weight != 0).astype(float)) if count_raters else None
 
-    for batch in batches:
-        own_ids = np.asarray(batch["movie_id"])
-        own_movies = cells.located(pd.Index(own_ids)).transposed(len(own_ids))
-        for start, stop in block_ranges(len(own_ids) if len(users) else 0, len(movie_ids)):
-            movies = own_movies.between(start, stop)
-            sums = {"similar": by_user.multiply(movies)}
-            if count_raters:
-                sums["common"] = raters.multiply(movies.ones())
-            present = sums.get("common", sums["similar"]) != 0 if least is None else sums["similar"] >= least
-            if one_sided:
-                present &= movie_ids > own_ids[start:stop, None]
-            packed = {name: to_vectors(block, movie_ids, present) for name, block in sums.items()}
-            shard = pa.repeat(users["user_id"][0], stop - start)
-            yield pa.record_batch({"movie_id": own_ids[start:stop], "shard": shard, **packed})
+    block, stripe = divmod(users["tile"][0].as_py(), stripes)
+    own_ids = movie_ids[stripe_of(movie_ids, stripes) == stripe]
+    own_movies = cells.located(pd.Index(own_ids)).transposed(len(own_ids))
+    for start, stop in block_ranges(len(own_ids), len(movie_ids)):
+        movies = own_movies.between(start, stop)
+        sums = {"similar": by_user.multiply(movies)}
+        if count_raters:
+            sums["common"] = raters.multiply(movies.ones())
+        present = sums.get("common", sums["similar"]) != 0 if least is None else sums["similar"] >= least
+        if one_sided:
+            present &= movie_ids > own_ids[start:stop, None]
+        packed = {name: to_vectors(values, movie_ids, present) for name, values in sums.items()}
+        yield pa.record_batch({"movie_id": own_ids[start:stop], "block": np.full(stop - start, block), **packed})
 
 
 def _movie_products(
@@ -84,8 +106,8 @@ def _movie_products(
 ) -> DataFrame:
     """Per movie, its cosines with other movies as the vector ``similar``, and optionally their ``common`` raters.
 
-    Users are hashed into shards of bounded size, which spreads a much-rated movie over all of them. A shard
-    goes to several tasks, each owning some of the movies, if there is a very heavy rater or cores are idle.
+    Users are hashed into blocks of bounded size, which spreads a much-rated movie over all of them. Movies are
+    hashed into stripes, which spreads a very heavy rater; a user goes to the stripes in which they rated something.
     If ``one_sided``, each two movies appear once. Cosines below ``least`` may be left out.
     """
     norms = totals.where("rating_squares > 0").selectExpr("movie_id", "sqrt(rating_squares) as norm")
@@ -96,17 +118,22 @@ def _movie_products(
     schema = f"user_id bigint, shares {vectors.VECTOR}"
     shares = movies.look_up(histories, ["user_id"], F.col("history.keys"), _divide_by_norms, schema)
     shares = thin_out(shares) if thin_out else shares
-    users = SideTable(shares, "user_id", broadcastable=False, shard_rows=math.inf, size=size)
-
-    least = least if users.shards == 1 else None
-    kernel = functools.partial(_tile_products, one_sided=one_sided, count_raters=count_raters, least=least)
-    schema = f"movie_id bigint, shard bigint, similar {vectors.VECTOR}" + f", common {vectors.VECTOR}" * count_raters
-    partial = users.compare(norms, "movie_id", kernel, schema, min_blocks=1 + heaviest**2 // PRODUCTS_PER_TASK)
-    parts = users.shards
+    blocks = max(1, math.ceil(size.bytes / limit(histories.sparkSession, SHARD_BYTES)))
+    stripes = max(1 + heaviest**2 // PRODUCTS_PER_TASK, math.ceil(task_count(norms, movies.size.rows) / blocks))
+    touched = F.explode(F.array_distinct(F.transform("shares.keys", lambda movie: stripe_of(movie, stripes))))
+    tile = (bucket("user_id", blocks) * stripes + F.col("tile")).cast("int")
+    tiles = shares.withColumn("tile", touched).withColumn("tile", tile).repartitionById(blocks * stripes, "tile")
+
+    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        users = pa.Table.from_batches(list(batches))
+        return _tile_products(users, stripes, one_sided, count_raters, least if blocks == 1 else None)
+
+    schema = f"movie_id bigint, block bigint, similar {vectors.VECTOR}" + f", common {vectors.VECTOR}" * count_raters
+    partial, parts = tiles.groupBy("tile").applyInArrow(multiply, schema), blocks
     while parts > 1:
         parts = math.ceil(parts / FAN_IN)
-        partial = add_up(partial.withColumn("shard", F.pmod(F.xxhash64("shard"), F.lit(parts))), ["movie_id", "shard"])
-    return partial.drop("shard")
+        partial = add_up(partial.withColumn("block", bucket("block", parts).cast("bigint")), ["movie_id", "block"])
+    return partial.drop("block")
 
 
 def similar_movie_vectors(histories: DataFrame, totals: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import copy
+import functools
 import itertools
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, replace
@@ -14,10 +15,10 @@ import pyarrow.compute as pc
 
 # A block of results this large outweighs the cost of a NumPy call, and takes only a few megabytes.
 BLOCK_CELLS = 800_000
-# Keys that fill at least this share of the columns are cheaper to multiply densely, within a fixed budget.
+# Rows that fill at least this share of the columns are cheaper to multiply densely, within a fixed budget.
 DENSE_SHARE = 1 / 12
 DENSE_CELLS = 8_000_000
-POSTINGS_AT_ONCE = 12_000
+ENTRIES_AT_ONCE = 12_000
 
 
 def block_ranges(rows: int, width: int) -> Iterator[tuple[int, int]]:
@@ -85,7 +86,7 @@ class SparseRows:
         return cls(len(lists), rows, np.asarray(keys), np.ones(len(keys)))
 
     def to_column(self, is_null: pa.Array | None = None) -> pa.Array:
-        offsets = self.offsets().astype(np.int32)
+        offsets = self.offsets.astype(np.int32)
         fields = [pa.ListArray.from_arrays(offsets, entries) for entries in (self.keys, self.weights)]
         return pa.StructArray.from_arrays(fields, ["keys", "weights"], mask=is_null)
 
@@ -96,6 +97,11 @@ class SparseRows:
         span = slice(*np.searchsorted(self.rows, [start, stop]))
         return SparseRows(stop - start, self.rows[span] - start, self.keys[span], self.weights[span])
 
+    def take(self, rows: np.ndarray) -> SparseRows:
+        starts, sizes = self.offsets[rows], self.offsets[rows + 1] - self.offsets[rows]
+        entries = spans(starts, sizes)
+        return SparseRows(len(rows), np.arange(len(rows)).repeat(sizes), self.keys[entries], self.weights[entries])
+
     def located(self, ids: pd.Index) -> SparseRows:
         """The entries whose key is among ``ids``, keyed by its position there."""
         positions = ids.get_indexer(self.keys)
@@ -103,7 +109,8 @@ class SparseRows:
 
     def transposed(self, count: int) -> SparseRows:
         """One vector for each of the keys 0 to ``count`` - 1, keyed by row."""
-        return SparseRows(count, self.keys, self.rows, self.weights).where(np.argsort(self.keys, kind="stable"))
+        order = np.argsort(self.keys.astype(np.min_scalar_type(count)), kind="stable")
+        return SparseRows(count, self.keys, self.rows, self.weights).where(order)
 
     def ones(self) -> SparseRows:
         return replace(self, weights=np.ones(len(self.keys)))
@@ -119,71 +126,70 @@ class SparseRows:
     def sizes(self) -> np.ndarray:
         return np.bincount(self.rows, minlength=self.count)
 
+    @functools.cached_property
     def offsets(self) -> np.ndarray:
         """Where each row's entries start, and where the last row's end."""
-        return np.searchsorted(self.rows, np.arange(self.count + 1))
+        return np.concatenate([[0], np.cumsum(self.sizes())])
 
 
-class InvertedIndex:
-    """A sparse matrix of ``width`` columns, looked up by key. Entries of a negative column are left out.
+class SparseMatrix:
+    """``rows`` whose keys are the columns 0 to ``width`` - 1. They go by their ``ids``, or else by their numbers.
 
-    Rating data has a short head of keys that many columns hold, and a long tail. The head is kept as dense
-    rows for BLAS, the tail as posting lists, so a product touches only the keys that it needs.
+    Rating data has a short head of very full rows and a long tail. The head is also kept densely, for BLAS.
     """
 
     def __init__(
-        self, width: int, keys: np.ndarray, columns: np.ndarray, weights: np.ndarray, dense_share: float = DENSE_SHARE
+        self, rows: SparseRows, width: int, ids: np.ndarray | None = None, dense_share: float = DENSE_SHARE
     ) -> None:
-        slots, distinct = pd.factorize(keys, size_hint=1024)
-        lengths = np.bincount(slots, minlength=len(distinct))
-        longest_first = np.argsort(-lengths, kind="stable")
-        slots = np.argsort(longest_first).astype(np.min_scalar_type(len(distinct)))[slots]
-        self.width, self.keys = width, pd.Index(distinct[longest_first])
-
-        head_size = min(DENSE_CELLS // max(width, 1), np.count_nonzero(lengths >= width * dense_share))
-        head = (slots < head_size) & (columns >= 0)
-        self._head = dense_sum((head_size, width), slots[head].astype(np.int64), columns[head], weights[head])
-
-        tail = np.flatnonzero((slots >= head_size) & (columns >= 0))
-        self._lengths = np.bincount(slots[tail], minlength=len(distinct))
-        self._starts = np.cumsum(self._lengths) - self._lengths
-        tail = tail[np.argsort(slots[tail], kind="stable")]
-        self._columns, self._weights = columns[tail], weights[tail]
-
-    def mapped(self, change: Callable[[np.ndarray], np.ndarray]) -> InvertedIndex:
+        self._rows, self.width, self.ids = rows, width, None if ids is None else pd.Index(ids)
+        self._sizes = np.diff(rows.offsets)
+        full = np.flatnonzero(self._sizes >= max(width * dense_share, 1))
+        full = full[np.argsort(-self._sizes[full], kind="stable")[: DENSE_CELLS // max(width, 1)]]
+        self._slots, head = np.full(rows.count, -1), rows.take(full)
+        self._slots[full] = np.arange(len(full))
+        self._head = dense_sum((len(full), width), head.rows, head.keys, head.weights)
+
+    def mapped(self, change: Callable[[np.ndarray], np.ndarray]) -> SparseMatrix:
         """The matrix with ``change``, which must keep zeros, applied to every entry."""
         changed = copy.copy(self)
-        changed._head, changed._weights = change(self._head), change(self._weights)
+        changed._head, changed._rows = change(self._head), replace(self._rows, weights=change(self._rows.weights))
         return changed
 
-    def absolute(self) -> InvertedIndex:
-        return self.mapped(np.abs) if min(self._head.min(initial=0), self._weights.min(initial=0)) < 0 else self
+    def absolute(self) -> SparseMatrix:
+        return self.mapped(np.abs) if self._rows.weights.min(initial=0) < 0 else self
 
     def multiply(self, left: SparseRows) -> np.ndarray:
         """The dense product of ``left`` and the matrix."""
-        left = left.located(self.keys)
-        in_head = left.keys < len(self._head)
-        product = self._head_product(left.where(in_head))
-        self._add_postings(product, left.where(~in_head))
+        left = left if self.ids is None else left.located(self.ids)
+        slots = self._slots[left.keys]
+        product = self._head_product(SparseRows(left.count, left.rows, slots, left.weights).where(slots >= 0))
+        if (in_tail := (slots < 0) & (self._sizes[left.keys] > 0)).any():
+            self._add_tail(product, left.where(in_tail))
         return product
 
     def _head_product(self, left: SparseRows) -> np.ndarray:
         shape = (left.count, len(self._head))
-        if len(left.keys) >= DENSE_SHARE * shape[0] * shape[1]:
+        if len(left.keys) >= DENSE_SHARE * shape[0] * shape[1] or self._head.size * left.count <= DENSE_CELLS:
             return dense_sum(shape, left.rows, left.keys, left.weights) @ self._head
         product = np.empty((left.count, self.width))
-        for row, (start, stop) in zip(product, itertools.pairwise(left.offsets().tolist())):
+        for row, (start, stop) in zip(product, itertools.pairwise(left.offsets.tolist())):
             np.dot(left.weights[start:stop], self._head.take(left.keys[start:stop], axis=0), out=row)
         return product
 
-    def _add_postings(self, product: np.ndarray, left: SparseRows) -> None:
-        """``product[row] += weight * posting list``, for a bounded number of postings at a time."""
-        lengths = self._lengths[left.keys]
-        cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // POSTINGS_AT_ONCE)) + 1
-        for part in itertools.starmap(slice, itertools.pairwise([0, *cuts, len(lengths)])):
-            entries = spans(self._starts[left.keys[part]], lengths[part])
-            cells = np.repeat(left.rows[part] * self.width, lengths[part])
-            cells += self._columns.take(entries)
-            amounts = np.repeat(left.weights[part], lengths[part])
-            amounts *= self._weights.take(entries)
+    def _add_tail(self, product: np.ndarray, left: SparseRows) -> None:
+        """``product[row] += weight * row of the matrix``, for a bounded number of entries at a time."""
+        sizes = self._sizes[left.keys]
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes) // ENTRIES_AT_ONCE)) + 1
+        for part in itertools.starmap(slice, itertools.pairwise([0, *cuts, len(sizes)])):
+            entries = spans(self._rows.offsets[left.keys[part]], sizes[part])
+            cells = np.repeat(left.rows[part] * self.width, sizes[part])
+            cells += self._rows.keys.take(entries)
+            amounts = np.repeat(left.weights[part], sizes[part])
+            amounts *= self._rows.weights.take(entries)
             np.add.at(product.reshape(-1), cells, amounts)
+
+
+def as_columns(vectors: SparseRows, dense_share: float = DENSE_SHARE) -> SparseMatrix:
+    """The matrix with a column for each of ``vectors``, so that ``multiply`` yields the dot products with them."""
+    numbers, ids = pd.factorize(vectors.keys)
+    return SparseMatrix(replace(vectors, keys=numbers).transposed(len(ids)), vectors.count, ids, dense_share)

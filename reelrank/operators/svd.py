@@ -1,16 +1,16 @@
 """Truncated singular value decomposition of the rating matrix, with missing ratings as zeros.
 
-The matrix never leaves the executors and is never shuffled. Each pass sends them a thin block of vectors with
-one number per movie, and gets back its product with the matrix and its transpose, summed over all users.
-``RowMatrix.computeSVD`` works the same way, but one vector at a time, and so reads the ratings some hundred
-times where a block needs about ten. With too many movies for one process to hold the solver's vectors, they are
-kept as a table. The steps and their result are the same either way.
+This is subspace iteration with a tall-skinny QR (Demmel et al., 2012). The basis is a table with a row per movie.
+Each pass multiplies it by the matrix and its transpose in one scan of the users, who are never shuffled, and sums the
+products by movie. Only a small triangle of dot products comes back, from which the next basis follows. A wide basis
+and Chebyshev shifts make that about ten scans, where ``RowMatrix.computeSVD`` takes one per vector, over a hundred.
 """
 
 from __future__ import annotations
 
-import math
-from abc import ABC, abstractmethod
+import functools
+import itertools
+import logging
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
@@ -21,21 +21,26 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.functions import vectors
-from reelrank.operators.factor_tables import gram_matrix, remade
+from reelrank.operators.side_tables import SideTable, Size, bucket, task_count
 from reelrank.operators.sparse import SparseRows, to_dense_vectors
-from reelrank.operators.tiles import SideTable, task_count
 from reelrank.operators.vector_sums import WeightedSum
-from reelrank.runtime import SHARD_BYTES, SOLVER_BYTES, concurrently, limit, materialize, small_table
+from reelrank.runtime import concurrently, materialize, small_table, union_all
+
+log = logging.getLogger(__name__)
 
 COMPONENTS = 20
 
-TOLERANCE = 1e-10
-# A block this much wider than the rank converges in few passes, even where singular values are close.
-EXTRA_VECTORS = 20
-MOST_BLOCKS = 14
+TOLERANCE = 1e-9
+# The basis has so many vectors beyond twice the rank, which makes it converge fast even among close singular values.
+EXTRA_VECTORS = 100
 MAX_PASSES = 300
+# The roots of the fourth Chebyshev polynomial, moved to 0..1. As shifts they damp all unwanted eigenvalues evenly.
+_SHIFTS = (1 + np.cos(np.pi * np.array([5, 3, 7, 1]) / 8)) / 2
+# At most so many tasks each reduce their part of the basis to a triangle.
+_QR_TASKS = 32
 
-_PRODUCTS = "position bigint, product binary"
+# A movie's row of the basis, packed as doubles.
+_BASIS = "movie_id bigint, scale double, numbers binary"
 
 
 @dataclass(frozen=True)
@@ -52,199 +57,106 @@ class Decomposition:
         return self.movies.where(F.lit(self.is_truncated))
 
 
-def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total, position = 0.0, None
-    for batch in batches:
-        total += sum(np.frombuffer(product.as_buffer()) for product in batch["product"])
-        position = batch["position"][:1]
-    yield pa.record_batch({"position": position, "product": [total.tobytes()]})
+def _packed(matrix: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in matrix], pa.binary())
+
 
+def _unpacked(rows: pa.RecordBatch | pa.Table, width: int) -> np.ndarray:
+    return np.frombuffer(b"".join(np.asarray(rows["numbers"]))).reshape(len(rows), width)
 
-def _gram_product(histories: DataFrame, tasks: int, ids: pd.Index, block: np.ndarray) -> np.ndarray:
-    """Each row of ``block`` times A'A, for the matrix A of ``histories``. A task returns one sum for its users."""
-    spark = histories.sparkSession
-    shared = spark.sparkContext.broadcast((ids, block))
 
-    def kernel(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        movie_ids, sent = shared.value
-        totals = np.zeros(sent.shape)
+def _random_basis(movies: DataFrame, width: int) -> DataFrame:
+    """Numbers between -1 and 1 that depend on nothing but the movie's id, so that a retried task draws the same."""
+
+    def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ratings = SparseRows.of(batch["history"]).located(movie_ids)
-            for vector, total in zip(sent, totals):
-                by_user = np.bincount(ratings.rows, ratings.weights * vector.take(ratings.keys), ratings.count)
-                np.add.at(total, ratings.keys, ratings.weights * by_user.take(ratings.rows))
-        yield pa.record_batch({"position": range(len(totals)), "product": [total.tobytes() for total in totals]})
-
-    sums = histories.select("history").coalesce(tasks).mapInArrow(kernel, _PRODUCTS)
-    if tasks * block.nbytes > limit(spark, SHARD_BYTES):
-        sums = sums.groupBy("position").applyInArrow(_add_up, _PRODUCTS)
-    found, result = sums.toArrow(), np.zeros(block.shape)
-    shared.destroy()
-    for position, product in zip(found["position"], found["product"]):
-        result[position.as_py()] += np.frombuffer(product.as_buffer())
-    return result
-
-
-def _hashed_noise(ids: np.ndarray, width: int, seed: int) -> np.ndarray:
-    """``width`` numbers between -1 and 1 for each id, which depend on nothing but the id and the ``seed``."""
-    draw = np.random.default_rng(seed).integers(2**63, size=width, dtype=np.uint64)
-    mixed = pd.util.hash_array((pd.util.hash_array(ids)[:, None] + draw).ravel())
-    return mixed.reshape(len(ids), width) / 2.0**63 - 1
-
-
-class Vectors(ABC):
-    """The solver's vectors, each with one number per movie. Only small matrices go in and out."""
-
-    size: int
-
-    @abstractmethod
-    def append_images(self, width: int) -> None:
-        """Append the products of the last ``width`` vectors with the matrix that is being solved."""
-
-    @abstractmethod
-    def products(self, width: int) -> np.ndarray:
-        """The dot products of all vectors, by row, with the last ``width``."""
-
-    @abstractmethod
-    def combine(self, keep: int, weights: np.ndarray, noise: float = 0.0, seed: int = 0) -> None:
-        """Keep the first vectors, and append for each column of ``weights`` that sum of all, plus some noise."""
-
-    @abstractmethod
-    def extremes(self) -> np.ndarray:
-        """The least and the greatest number of each vector, as two rows."""
-
-
-class VectorsInMemory(Vectors):
-    def __init__(self, ids: np.ndarray, multiply: Callable[[np.ndarray], np.ndarray]) -> None:
-        """``multiply`` takes and returns vectors as rows."""
-        self.size, self.ids, self.rows, self._multiply = len(ids), ids, np.zeros((0, len(ids))), multiply
-        self._room = self.rows
-
-    def _put(self, keep: int, new: np.ndarray) -> None:
-        if keep + len(new) > len(self._room):
-            self._room = np.vstack([self.rows[:keep], np.empty((4 * len(new), self.size))])
-        self.rows = self._room[: keep + len(new)]
-        self.rows[keep:] = new
-
-    def append_images(self, width: int) -> None:
-        self._put(len(self.rows), self._multiply(self.rows[-width:]))
-
-    def products(self, width: int) -> np.ndarray:
-        return self.rows @ self.rows[-width:].T
-
-    def combine(self, keep: int, weights: np.ndarray, noise: float = 0.0, seed: int = 0) -> None:
-        sums = weights.T @ self.rows
-        self._put(keep, sums + noise * _hashed_noise(self.ids, len(sums), seed).T if noise else sums)
-
-    def extremes(self) -> np.ndarray:
-        return np.array([self.rows.min(axis=1), self.rows.max(axis=1)])
-
-
-class _VectorsInTable(Vectors):
-    """The vectors as the ``factors`` of a table of movies."""
-
-    def __init__(self, histories: DataFrame, movies: DataFrame, size: int) -> None:
-        self.size, self._count, self._histories = size, 0, histories
-        self.table = movies.withColumn("factors", vectors.from_dense(F.array().cast("array<double>")))
-
-    def append_images(self, width: int) -> None:
-        last = self.table.withColumn("factors", vectors.from_dense(F.slice("factors.weights", -width, width)))
-        sent = last.select("movie_id", vectors.scaled("factors", F.col("scale")).alias("factors"))
-        users = self._histories.withColumn("factors", F.col("history"))
-        sums = (
-            WeightedSum("factors", SideTable(sent, "movie_id"), "factors")
-            .apply(users, "user_id")
-            .select("factors", F.inline(vectors.entries("history")).alias("movie_id", "rating"))
-            .select("movie_id", "rating", F.inline(vectors.entries("factors")))
-            .groupBy("movie_id", "key")
-            .agg(F.expr("sum(rating * weight) as total"))
-            .groupBy("movie_id")
-            .agg(F.expr("map_from_entries(collect_list(struct(key, total))) as sums"))
-        )
-        image = F.expr(f"transform(sequence(1L, {width}L), key -> scale * zeroifnull(try_element_at(sums, key)))")
-        both = vectors.from_dense(F.concat("factors.weights", image))
-        joined = self.table.join(sums.hint("merge"), "movie_id", "left")
-        self.table, self._count = materialize(joined.withColumn("factors", both).drop("sums")), self._count + width
+            seeds = pd.util.hash_array(np.asarray(batch["movie_id"]))[:, None] + np.arange(width, dtype=np.uint64)
+            numbers = pd.util.hash_array(seeds.ravel()).reshape(seeds.shape) / 2.0**63 - 1
+            yield batch.append_column("numbers", _packed(numbers))
 
-    def products(self, width: int) -> np.ndarray:
-        return gram_matrix(self.table, self._count, width)
+    return movies.select("movie_id", "scale").mapInArrow(draw, _BASIS)
 
-    def combine(self, keep: int, weights: np.ndarray, noise: float = 0.0, seed: int = 0) -> None:
-        def combined(ids: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-            return np.hstack([matrix[:, :keep], matrix @ weights + noise * _hashed_noise(ids, weights.shape[1], seed)])
 
-        self.table, self._count = materialize(remade(self.table, "movie_id", combined)), keep + weights.shape[1]
+def _products(batches: Iterable[pa.RecordBatch], basis: pa.Table, mixture: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A task's share of A'A X, for the matrix A of all histories and X as the ``mixture`` of the ``basis``."""
+    ids = pd.Index(np.asarray(basis["movie_id"]))
+    columns = mixture.T @ _unpacked(basis, len(mixture)).T * np.asarray(basis["scale"])
+    totals = np.zeros(columns.shape)
+    for batch in batches:
+        ratings = SparseRows.of(batch["history"]).located(ids)
+        for column, total in zip(columns, totals):
+            by_user = np.bincount(ratings.rows, ratings.weights * column.take(ratings.keys), ratings.count)
+            np.add.at(total, ratings.keys, ratings.weights * by_user.take(ratings.rows))
+    touched = np.flatnonzero(totals.any(axis=0))
+    yield pa.record_batch({"movie_id": ids.values[touched], "numbers": _packed(totals.T[touched])})
 
-    def extremes(self) -> np.ndarray:
-        by_vector = self.table.select(F.inline(vectors.entries("factors"))).groupBy("key")
-        return np.array(sorted(by_vector.agg(F.min("weight"), F.max("weight")).collect())).T[1:]
 
+def _multiplied(histories: DataFrame, basis: SideTable, mixture: np.ndarray, tasks: int) -> DataFrame:
+    """The table of X, the ``mixture`` of the ``basis``, with A'A X beside it."""
+    width = mixture.shape[1]
 
-def _orthonormalize(store: Vectors, settled: int, width: int) -> None:
-    """Make the last ``width`` vectors orthonormal, also to those before them (Stathopoulos and Wu, 2002)."""
-    while True:
-        overlaps, gram = np.vsplit(store.products(width), [settled])
-        values, rotation = np.linalg.eigh(gram - overlaps.T @ overlaps)
-        scale = np.diag(gram).max()
-        whitening = rotation / np.sqrt(np.maximum(values, 1e-15 * scale)) @ rotation.T
-        store.combine(settled, np.vstack([-overlaps @ whitening, whitening]))
-        if values[0] >= scale / 2:
-            return
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums, movies, nothing = {}, [], np.zeros(width)
+        for batch in batches:
+            movies.append(batch.filter(batch["scale"].is_valid()))
+            shares = batch.filter(batch["scale"].is_null())
+            for movie, share in zip(np.asarray(shares["movie_id"]).tolist(), _unpacked(shares, width)):
+                sums[movie] = sums.get(movie, nothing) + share
+        for rows in filter(len, movies):
+            images = np.array([sums.get(movie, nothing) for movie in np.asarray(rows["movie_id"]).tolist()])
+            both = np.hstack([_unpacked(rows, len(mixture)) @ mixture, images * np.asarray(rows["scale"])[:, None]])
+            yield rows.select(["movie_id", "scale"]).append_column("numbers", _packed(both))
+
+    kernel = functools.partial(_products, mixture=mixture)
+    shares = basis.look_up(histories, ["user_id"], F.col("history.keys"), kernel, "movie_id bigint, numbers binary")
+    rows = union_all([basis.table, shares]).withColumn("part", bucket("movie_id", tasks))
+    return materialize(rows.repartitionById(tasks, "part").groupBy("part").applyInArrow(add_up, _BASIS))
+
+
+def _triangle(basis: DataFrame, width: int) -> np.ndarray:
+    """R of the QR decomposition of the basis and a column of ones: each task's R, and then the R of those."""
+
+    def reduce(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        triangle = np.zeros((0, width + 1))
+        for batch in batches:
+            rows = np.column_stack([_unpacked(batch, width), np.ones(len(batch))])
+            triangle = np.linalg.qr(np.vstack([triangle, rows]), "r")
+        yield pa.record_batch({"numbers": _packed(triangle)})
+
+    triangles = basis.select("numbers").coalesce(_QR_TASKS).mapInArrow(reduce, "numbers binary").toArrow()
+    return np.linalg.qr(_unpacked(triangles, width + 1), "r")
 
 
 def leading_eigenvalues(
-    store: Vectors, count: int, max_blocks: int = MOST_BLOCKS, tolerance: float = TOLERANCE
-) -> np.ndarray:
-    """Block Lanczos (Golub and Underwood, 1977) for a positive semi-definite matrix.
+    advance: Callable[[np.ndarray], np.ndarray], width: int, count: int, tolerance: float = TOLERANCE
+) -> tuple[np.ndarray, np.ndarray]:
+    """The ``count`` largest eigenvalues, and the mixture of the last basis that gives their vectors.
 
-    The empty ``store`` ends up with the eigenvectors, each with its largest number positive. The search restarts from
-    its best vectors whenever its basis has grown to ``max_blocks`` blocks.
+    ``advance`` replaces the basis, at first ``width`` random vectors, by a mixture X of it and X's image side by side,
+    and returns their ``_triangle``. Each eigenvector gets the sign that makes its sum positive.
     """
-    width = block = min(store.size, count + EXTRA_VECTORS)
-    store.combine(0, np.zeros((0, width)), noise=1.0)
-    projected, next_check = np.zeros((0, 0)), 0
-    for number in range(1, MAX_PASSES):
-        _orthonormalize(store, len(projected), block)
-        store.append_images(block)
-        inside = store.products(block)[:-block]
-        projected, basis = np.vstack([np.pad(projected, [(0, 0), (0, block)]), inside.T]), len(inside)
-        # Noise at the level of rounding errors keeps the next block's rank full when the matrix runs out of it.
-        noise = 1e-14 * projected.max() / math.sqrt(store.size)
-        store.combine(basis, np.vstack([-inside, np.eye(block)]), noise, number)
-
-        is_full = basis >= min(store.size, max_blocks * width)
-        if number >= next_check or is_full:
-            values, rotation = np.linalg.eigh(projected, "L")
-            values, best = values[::-1][:count], np.pad(rotation[:, ::-1][:, :width], [(0, block), (0, 0)])
-            last = best[basis - block : basis, :count]
-            errors = np.sqrt(np.abs(np.vecdot(last.T, last.T @ store.products(block)[basis:])))
-            allowed = tolerance * np.maximum(values, values[0] / 1000)
-            if basis == store.size or np.all(errors <= allowed):
-                store.combine(0, best[:, :count])
-                store.combine(0, np.diag(np.where(store.extremes().sum(axis=0) < -1e-9, -1.0, 1.0)))
-                return values
-            # A pass hardly ever gains more than two digits, so checking any sooner would be in vain.
-            next_check = number + np.log10(errors / allowed + 1).max() / 2
-        if is_full:
-            store.combine(0, best)
-            projected = projected[:0, :0]
-        elif basis + block > store.size:
-            store.combine(store.size, np.zeros((basis + block, 0)))
-            block = store.size - basis
+    mixture, unwanted = np.eye(width), 0.0
+    for number, root in zip(range(1, MAX_PASSES), itertools.cycle(_SHIFTS)):
+        triangle = advance(mixture)
+        to_orthonormal = np.linalg.inv(triangle[:width, :width])
+        own, images = np.eye(len(triangle), width), triangle[:, width:-1] @ to_orthonormal
+        values, rotation = np.linalg.eigh((images[:width] + images[:width].T) / 2)
+        unwanted, values, best = max(unwanted, values[0]), values[::-1][:count], rotation[:, ::-1][:, :count]
+
+        errors = np.linalg.norm(images @ best - own @ best * values, axis=0)
+        if np.all(errors <= tolerance * values + 1e-13 * values[0]):
+            log.info("The decomposition took %d passes.", number)
+            best = best * np.where(triangle[:width, -1] @ best < 0, -1, 1)
+            return values, np.vstack([to_orthonormal @ best, np.zeros(best.shape)])
+
+        # The tiny negative term keeps the basis at full rank when the matrix has less.
+        shift = root * unwanted - 1e-12 * values[0]
+        _, lengths, directions = np.linalg.svd(images - shift * own, full_matrices=False)
+        whitening = to_orthonormal @ directions.T / lengths
+        mixture = np.vstack([-shift * whitening, whitening])
     raise ArithmeticError("The singular value decomposition did not converge.")
 
 
-def _vectors_in_memory(histories: DataFrame, movies: DataFrame, tasks: int) -> VectorsInMemory:
-    spark, columns = histories.sparkSession, movies.toArrow().sort_by("movie_id")
-    ids, scale = pd.Index(np.asarray(columns["movie_id"])), np.asarray(columns["scale"])
-
-    def multiply(block: np.ndarray) -> np.ndarray:
-        slices = np.array_split(scale * block, min(len(block), math.ceil(block.nbytes / limit(spark, SHARD_BYTES))))
-        return scale * np.vstack([_gram_product(histories, tasks, ids, each) for each in slices])
-
-    return VectorsInMemory(ids.values, multiply)
-
-
 def truncated_svd(
     histories: DataFrame, movies: DataFrame, components: int = COMPONENTS, tolerance: float = TOLERANCE
 ) -> Decomposition:
@@ -252,25 +164,34 @@ def truncated_svd(
 
     The rank is ``components``, but less than the shorter side of the matrix.
     """
-    spark = histories.sparkSession
+    spark, schema = histories.sparkSession, f"movie_id bigint, factors {vectors.VECTOR}"
     user_count, movie_count = concurrently(spark, [histories.count, movies.count])
     shorter_side = min(user_count, movie_count)
     is_truncated = shorter_side > 2
     rank = min(components, shorter_side - 1) if is_truncated else shorter_side
     if not rank:
-        return Decomposition(small_table(spark, [], f"movie_id bigint, factors {vectors.VECTOR}"), [], is_truncated)
-
-    movies, width = movies.select("movie_id", "scale"), min(movie_count, rank + EXTRA_VECTORS)
-    if 8 * movie_count * width * (MOST_BLOCKS + 2) <= limit(spark, SOLVER_BYTES):
-        store = _vectors_in_memory(histories, movies, task_count(histories, user_count))
-        values = leading_eigenvalues(store, rank, tolerance=tolerance)
-        factors = spark.createDataFrame(pa.table({"movie_id": store.ids, "factors": to_dense_vectors(store.rows.T)}))
-    else:
-        store = _VectorsInTable(histories, movies, movie_count)
-        values = leading_eigenvalues(store, rank, tolerance=tolerance)
-        factors = store.table.drop("scale")
-    singular_values = np.sqrt(np.where(values > 1e-12 * values[0], values, 0.0))
-    return Decomposition(materialize(factors), singular_values.tolist(), is_truncated)
+        return Decomposition(small_table(spark, [], schema), [], is_truncated)
+
+    width, tasks = min(movie_count, 2 * rank + EXTRA_VECTORS), task_count(histories, user_count)
+    users, size = histories.select("user_id", "history").coalesce(tasks), Size(movie_count, 16 * width * movie_count)
+    basis = SideTable(_random_basis(movies, width), "movie_id", size=size)
+
+    def advance(mixture: np.ndarray) -> np.ndarray:
+        nonlocal basis
+        table = _multiplied(users, basis, mixture, min(tasks, movie_count))
+        steps = [lambda: SideTable(table, "movie_id", size=size), lambda: _triangle(table, 2 * width)]
+        basis, triangle = concurrently(spark, steps)
+        return triangle
+
+    values, final = leading_eigenvalues(advance, width, rank, tolerance)
+
+    def to_factors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            factors = to_dense_vectors(_unpacked(batch, 2 * width) @ final)
+            yield batch.select(["movie_id"]).append_column("factors", factors)
+
+    singular_values = np.sqrt(np.where(values > 1e-12 * values[0], values, 0.0)).tolist()
+    return Decomposition(materialize(basis.table.mapInArrow(to_factors, schema)), singular_values, is_truncated)
 
 
 def factor_rows(decomposition: Decomposition, histories: DataFrame) -> DataFrame:

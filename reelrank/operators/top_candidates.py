@@ -1,7 +1,8 @@
 """The exact top k of every row when each candidate has a score, without a table of all the scores.
 
-Scores exist only as small dense blocks inside tasks. If the candidates need several shards, those stream past a
-task's rows: first for the bounds that min-max scaling needs, and then for the lists, which Spark merges.
+Scores exist only as small dense blocks inside tasks. If the candidates need several stripes, each stripe reports a
+row's lowest and highest raw score and its few contenders, and one aggregation scales and ranks those. Only a blend
+needs the bounds of its parts beforehand, from an aggregation of their own.
 """
 
 from __future__ import annotations
@@ -9,30 +10,50 @@ from __future__ import annotations
 import functools
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.functions.numeric import DECIMALS, tie_level
-from reelrank.operators.ordering import top_per_group
+from reelrank.functions.numeric import NOISE
+from reelrank.operators.candidates import Candidates, Meeting
 from reelrank.operators.scores import Batch, Block, Bounds, Score, Shard, with_parts
+from reelrank.operators.side_tables import Kernel, extended_schema, task_count
 from reelrank.operators.sparse import nest
-from reelrank.operators.tiles import Kernel, Scan, SideTable, extended_schema
 from reelrank.operators.vector_sums import WeightedSum
+from reelrank.runtime import materialize
 
+# A block that is joined with the candidates has at most so many rows, and so many listed items.
+BLOCK_ROWS, BLOCK_ITEMS = 200_000, 10_000_000
 
-def candidate_table(listed: DataFrame) -> DataFrame:
-    """Mark rows as the candidates. Tables that are ``stacked`` onto them only add vector columns."""
-    return listed.withColumn("listed", F.lit(True))
+
+def _places(rows: np.ndarray) -> np.ndarray:
+    """Each entry's number from 0 among the entries of its row; ``rows`` is sorted."""
+    sizes = np.bincount(rows)
+    return np.arange(len(rows)) - (np.cumsum(sizes) - sizes)[rows]
 
 
 def best_entries(rows: np.ndarray, scores: np.ndarray, k: int, decimals: int) -> np.ndarray:
     """The positions of each row's ``k`` best entries, best first. Ties keep their order; ``rows`` is sorted."""
-    order = np.lexsort((-np.floor(scores * 10.0**decimals + 0.5), rows))
-    return order[np.arange(len(rows)) - np.searchsorted(rows, rows) < k]
+    return np.lexsort((-np.floor(scores * 10.0**decimals + 0.5), rows))[_places(rows) < k]
+
+
+def unbeaten_entries(rows: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
+    """The positions of the entries that can be among their row's ``k`` best under some rounding of the scores.
+
+    Ties go to the earlier entry, so an entry is out once k earlier ones are at least as high. Entries are held
+    against the first k of their row, then against the first 2k, 4k and so on.
+    """
+    places, alive, reach = _places(rows), np.arange(len(rows) if k else 0), k
+    while (places[alive] >= reach).any():
+        early = alive[places[alive] < reach]
+        kth = early[np.lexsort((-scores[early], rows[early]))][_places(rows[early]) == k - 1]
+        to_beat = np.full(rows[-1] + 1, -np.inf)
+        to_beat[rows[kth]] = scores[kth]
+        alive, reach = alive[(places[alive] < reach) | (scores[alive] > to_beat[rows[alive]])], 2 * reach
+    return alive
 
 
 def _contenders(values: np.ndarray, k: int, slack: np.ndarray) -> np.ndarray:
@@ -55,15 +76,20 @@ def _contenders(values: np.ndarray, k: int, slack: np.ndarray) -> np.ndarray:
 
 
 @dataclass(frozen=True)
-class _ShardLists:
-    """The kernel that makes, for each row and score, the list of one shard's best candidates."""
+class _Lists:
+    """The kernel that lists, for each row and score, the best of the candidates at hand.
+
+    Unless those are ``all_candidates``, the scores in a list are still to be scaled from ``low`` to ``high``, taken
+    over all of the row's lists.
+    """
 
     key: str
     kept: Sequence[str]
     scores: Mapping[str, Score]
     details: Mapping[str, Score]
-    bounds: Bounds
     k: int
+    all_candidates: bool
+    bounds: Bounds
 
     def __call__(self, batches: Iterable[pa.RecordBatch], table: pa.Table) -> Iterator[pa.RecordBatch]:
         shard = Shard(table, self.key)
@@ -71,99 +97,115 @@ class _ShardLists:
         no_items = [np.zeros(0, np.int64), np.zeros(0, np.int64), *(np.zeros(0) for _ in names[1:])]
         for batch in batches:
             found = {score: [no_items] for score in self.scores.values()}
+            ranges = {score: np.repeat([[np.inf], [-np.inf]], batch.num_rows, axis=1) for score in found}
             for block in Batch(batch, shard, self.bounds).blocks():
                 excluded = block.cells("excluded")
                 for score, pieces in found.items():
-                    pieces.append(self._best(block, score, excluded))
+                    items, ranges[score][:, block.start : block.stop] = self._best(block, score, excluded)
+                    pieces.append(items)
             for name, score in self.scores.items():
                 rows, *fields = (np.concatenate(field) for field in zip(*found[score]))
                 items = nest(np.bincount(rows, minlength=batch.num_rows), pa.StructArray.from_arrays(fields, names))
-                named = batch.select(self.kept).append_column("model", pa.repeat(name, batch.num_rows))
-                yield named.append_column("items", items)
+                columns = [*batch.select(self.kept).columns, pa.repeat(name, batch.num_rows), items, *ranges[score]]
+                yield pa.record_batch(columns, [*self.kept, "model", "items", "low", "high"])
 
     @functools.cached_property
-    def _reused(self) -> set[Score]:
-        return {*self.details.values(), *(part for score in with_parts(self.scores.values()) for part in score.parts)}
+    def reused(self) -> list[Score]:
+        """The scores whose finished values another score or a detail reads."""
+        return with_parts([*self.details.values(), *(part for score in self.scores.values() for part in score.parts)])
 
-    def _best(self, block: Block, score: Score, excluded: tuple[np.ndarray, ...]) -> list[np.ndarray]:
-        """Unless another score needs its whole matrix, a score is scaled only where it may be listed."""
+    def _best(self, block: Block, score: Score, excluded: tuple[np.ndarray, ...]) -> tuple[list, list]:
+        """The items of a block, and their range. A score that is not reused is scaled only where it may be listed."""
         low, span = np.zeros(block.shape[0]), np.ones(block.shape[0])
-        if score.is_scaled and score not in self._reused:
-            values = score.compute(block)
+        is_raw = score.is_scaled and score not in self.reused
+        values, stays_raw = score.compute(block) if is_raw else block[score], is_raw and not self.all_candidates
+        extremes = [values.min(axis=1), values.max(axis=1)] if stays_raw else [low, span]
+        if is_raw and not stays_raw:
             low, span = block.scale(score, values)
-        else:
-            values = block[score]
+
         hidden, values[excluded] = values[excluded], -np.inf
-        cells = _contenders(values, self.k, slack=2 * span * 10.0**-score.decimals)
+        slack = 2 * (score.widest_span(block) if stays_raw else span) * 10.0**-score.decimals
+        cells = _contenders(values, self.k, slack)
         values[excluded] = hidden
+
         rows, columns = np.divmod(cells, block.shape[1])
         scaled = (values.take(cells) - low[rows]) / span[rows]
-        best = best_entries(rows, scaled, self.k, score.decimals)
+        if stays_raw:
+            best = unbeaten_entries(rows, scaled, self.k)
+        else:
+            best = best_entries(rows, scaled, self.k, score.decimals)
         details = [block[detail].take(cells[best]) for detail in self.details.values()]
-        return [block.start + rows[best], block.shard.values(self.key)[columns[best]], scaled[best], *details]
+        return [block.start + rows[best], block.shard.values(self.key)[columns[best]], scaled[best], *details], extremes
 
 
-def _shard_bounds(
-    batches: Iterable[pa.RecordBatch], table: pa.Table, *, key: str, known: Bounds, wanted: Bounds
+def _stripe_bounds(
+    batches: Iterable[pa.RecordBatch], table: pa.Table, *, lists: _Lists, wanted: Bounds
 ) -> Iterator[pa.RecordBatch]:
-    shard = Shard(table, key)
+    shard, row_key = Shard(table, lists.key), lists.kept[0]
     for batch in batches:
-        for block in Batch(batch, shard, known).blocks():
-            found = {}
+        for block in Batch(batch, shard, lists.bounds).blocks():
+            found = {row_key: block.rows[row_key]}
             for score, (low, high) in wanted.items():
                 raw = score.compute(block)
                 found |= {low: raw.min(axis=1), high: raw.max(axis=1)}
             yield pa.record_batch(found)
 
 
-def _with_bounds(rows: pa.Table, shards: Iterable[pa.Table], *, kernel: Kernel, wanted: Bounds) -> pa.Table:
-    """Add the low and high of the ``wanted`` scores over all shards. One without candidates yields none."""
-    extremes = {name: of for names in wanted.values() for name, of in zip(names, (np.fmin, np.fmax))}
-    overall = dict.fromkeys(extremes, np.full(len(rows), np.nan))
-    for found in filter(None, (list(kernel(rows.to_batches(), shard)) for shard in shards)):
-        overall = {name: of(overall[name], pa.Table.from_batches(found)[name]) for name, of in extremes.items()}
-    return pa.table([*rows.columns, *overall.values()], [*rows.column_names, *overall])
+def _with_bounds(rows: DataFrame, lists: _Lists, meet: Meeting) -> tuple[DataFrame, _Lists]:
+    """Add the low and high over all stripes of each scaled score that others build on, innermost first."""
+    row_key = lists.kept[0]
+    columns = {score: (f"low_{n}", f"high_{n}") for n, score in enumerate(lists.reused) if score.is_scaled}
+    for level in sorted({score.scalings for score in columns}):
+        wanted = {score: names for score, names in columns.items() if score.scalings == level}
+        overall = {name: of(name).alias(name) for names in wanted.values() for name, of in zip(names, (F.min, F.max))}
+        schema = extended_schema(rows.select(row_key), *(f"{name} double" for name in overall))
+        by_stripe = meet(rows, functools.partial(_stripe_bounds, lists=lists, wanted=wanted), schema)
+        rows = rows.join(by_stripe.groupBy(row_key).agg(*overall.values()).hint("merge"), row_key, "left")
+        lists = replace(lists, bounds={**lists.bounds, **wanted})
+    return rows, lists
+
+
+def _merge_stripes(by_stripe: DataFrame, lists: _Lists) -> DataFrame:
+    """One list per row and score, scaled by the bounds over all stripes."""
 
+    def of_model(values: Iterable[float]) -> Column:
+        return F.map_from_arrays(F.lit(list(lists.scores)), F.lit(list(map(float, values))))[F.col("model")]
 
-def _after(sums: Iterable[WeightedSum], kernel: Kernel) -> Kernel:
-    for each in sums:
-        kernel = each.movies.fused(each.kernel, kernel)
-    return kernel
+    def placed(item: Column) -> Column:
+        score = (item["score"] - F.col("low")) / F.col("span")
+        return F.struct(-F.floor(score * F.col("unit") + 0.5), item.withField("score", score).alias("item"))
 
+    (row_key, *carried), scores, span = lists.kept, lists.scores.values(), F.max("high") - F.min("low")
+    is_constant = (span <= NOISE * F.abs(F.max("high"))) | (span < of_model(score.min_span for score in scores))
+    pooled = by_stripe.groupBy(row_key, "model").agg(
+        *(F.first(name).alias(name) for name in carried),
+        F.min("low").alias("low"),
+        F.when(is_constant, math.inf).otherwise(span).alias("span"),
+        F.first(of_model(10**score.decimals for score in scores)).alias("unit"),
+        F.flatten(F.collect_list("items")).alias("items"),
+    )
+    best = F.slice(F.sort_array(F.transform("items", placed)), 1, lists.k)["item"]
+    return pooled.select(*lists.kept, "model", best.alias("items"))
 
-def _bound_scans(key: str, scores: Iterable[Score], sums: Sequence[WeightedSum]) -> tuple[list[Scan], Bounds]:
-    """A scan for each level of scaling that builds on another, and the columns that they add."""
-    columns = {score: (f"low_{n}", f"high_{n}") for n, score in enumerate(with_parts(scores)) if score.is_scaled}
-    scans, known = [], {}
-    for level in sorted({score.scalings for score in columns}):
-        wanted = {score: names for score, names in columns.items() if score.scalings == level}
-        kernel = _after(sums, functools.partial(_shard_bounds, key=key, known=known, wanted=wanted))
-        scans.append(functools.partial(_with_bounds, kernel=kernel, wanted=wanted))
-        known = {**known, **wanted}
-    return scans, known
 
+def _after(sums: Iterable[WeightedSum], meet: Meeting) -> Meeting:
+    def fused(kernel: Kernel) -> Kernel:
+        return functools.reduce(lambda later, each: each.movies.fused(each.kernel, later), sums, kernel)
 
-def merge_shards(lists: DataFrame, group: Sequence[str], k: int, decimals: Column | int = DECIMALS) -> DataFrame:
-    """The ``k`` best of each group's ``items`` from all shards, as one list. Other columns are passed on."""
-    level = tie_level(F.col("item.score"), decimals)
-    items = lists.withColumn("item", F.explode_outer("items")).drop("items")
-    best = top_per_group(items, group, [level.desc_nulls_last(), "item"], max(k, 1))
-    merged = F.expr("sort_array(collect_list(struct(rank, item)) filter (where item is not null)).item as items")
-    others = [F.first(name).alias(name) for name in lists.columns if name not in (*group, "items")]
-    return best.groupBy(*group).agg(*others, merged).select(*lists.columns)
+    return lambda rows, kernel, schema: meet(rows, fused(kernel), schema)
 
 
 def top_candidates(
     rows: DataFrame,
     row_key: str,
-    candidates: SideTable,
+    candidates: Candidates,
     scores: Mapping[str, Score],
     k: int,
     details: Mapping[str, Score] | None = None,
     carry: Sequence[str] = (),
     sums: Sequence[WeightedSum] = (),
 ) -> DataFrame:
-    """For each row and each of the named ``scores``, the best ``k`` of a ``candidate_table``.
+    """For each row and each of the named ``scores``, the best ``k`` of the ``candidates``.
 
     ``rows`` holds a unique ``row_key``, the candidate ids that are ``excluded`` for the row, and the columns
     that the scores read. The result holds ``row_key``, the columns to ``carry`` along, ``model`` (the score's
@@ -172,19 +214,20 @@ def top_candidates(
     ``sums`` are applied to the rows before they are scored. They make rows many times larger, so that is put
     off until the scoring task wherever their movies are broadcast.
     """
-    late_sums = [each for each in sums if each.movies.is_broadcast]
+    if candidates.is_broadcast:
+        meet = candidates.broadcast_meeting()
+    else:
+        most_rows = min(BLOCK_ROWS, math.ceil(BLOCK_ITEMS / max(len(scores) * k, 1)))
+        meet = candidates.joined_meeting(rows, row_key, task_count(rows, rows.count(), most_rows))
+    meet = _after([each for each in sums if each.movies.broadcast], meet)
     for each in sums:
-        if each not in late_sums:
-            rows = each.apply(rows, row_key)
-
-    scores, details, scans, bounds = dict(scores), dict(details or {}), [], {}
-    if candidates.shards > 1:
-        scans, bounds = _bound_scans(candidates.key, [*scores.values(), *details.values()], late_sums)
-    kernel = _ShardLists(candidates.key, [row_key, *carry], scores, details, bounds, k)
-    item = ", ".join([f"{candidates.key}: bigint", *(f"{name}: double" for name in ("score", *details))])
-    schema = extended_schema(rows.select(*kernel.kept), "model string", f"items array<struct<{item}>>")
-    if candidates.shards == 1:
-        return candidates.compare(rows, row_key, _after(late_sums, kernel), schema)
-    lists = candidates.stream_past(rows, row_key, scans, _after(late_sums, kernel), schema)
-    decimals = F.map_from_arrays(F.lit(list(scores)), F.lit([score.decimals for score in scores.values()]))
-    return merge_shards(lists, [row_key, "model"], k, decimals[F.col("model")])
+        rows = rows if each.movies.broadcast else materialize(each.apply(rows, row_key))
+
+    lists = _Lists(candidates.key, [row_key, *carry], dict(scores), dict(details or {}), k, candidates.stripes == 1, {})
+    item = ", ".join([f"{candidates.key}: bigint", *(f"{name}: double" for name in ("score", *lists.details))])
+    added = "model string", f"items array<struct<{item}>>", "low double", "high double"
+    schema = extended_schema(rows.select(*lists.kept), *added)
+    if lists.all_candidates:
+        return meet(rows, lists, schema).drop("low", "high")
+    rows, lists = _with_bounds(rows, lists, meet)
+    return _merge_stripes(meet(rows, lists, schema), lists)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import functools
 from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -11,8 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelrank.operators.sparse import InvertedIndex, SparseRows, block_ranges, dense_sum, to_vectors
-from reelrank.operators.tiles import Kernel, SideTable, extended_schema
+from reelrank.operators.side_tables import Kernel, SideTable, extended_schema
+from reelrank.operators.sparse import SparseMatrix, SparseRows, block_ranges, dense_sum, to_vectors
 
 
 def _add_runs(rows: pa.Table, key: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -50,11 +51,10 @@ def add_up(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return ordered.mapInArrow(kernel, ordered.schema.toNullable())
 
 
-def _by_movie(movies: pa.Table, movie_vectors: SparseRows) -> tuple[InvertedIndex, np.ndarray]:
+def _by_movie(movies: pa.Table, movie_vectors: SparseRows) -> tuple[SparseMatrix, np.ndarray]:
     """The vectors as a matrix that is looked up by movie id, and the vector key of each of its columns."""
     keys, columns = np.unique(movie_vectors.keys, return_inverse=True)
-    movie_ids = np.asarray(movies["movie_id"])[movie_vectors.rows]
-    return InvertedIndex(len(keys), movie_ids, columns, movie_vectors.weights), keys
+    return SparseMatrix(replace(movie_vectors, keys=columns), len(keys), np.asarray(movies["movie_id"])), keys
 
 
 def _sum_vectors(
@@ -94,7 +94,7 @@ def with_cosine_sum(lists: DataFrame, key: Sequence[str], movies: SideTable, col
         matrix, _ = _by_movie(table, SparseRows.of(table[column]).unit())
         for batch in batches:
             members = SparseRows.of_keys(batch["movie_ids"])
-            members = members.where(matrix.keys.get_indexer(members.keys) >= 0)
+            members = members.where(matrix.ids.get_indexer(members.keys) >= 0)
             squared_lengths = np.empty(batch.num_rows)
             for start, stop in block_ranges(batch.num_rows, matrix.width):
                 sums = matrix.multiply(members.between(start, stop))

@@ -10,7 +10,7 @@ from reelrank.functions import vectors
 from reelrank.functions.numeric import LEAST_NONZERO
 from reelrank.models.catalog_models import ContentBased
 from reelrank.operators import content, popularity, similarity
-from reelrank.operators.tiles import spread
+from reelrank.operators.side_tables import spread
 from reelrank.plans.preparation import catalog_movies, train_ratings
 from reelrank.runtime import concurrently, materialize
 
@@ -60,7 +60,7 @@ def user_content_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
         names = store.content_features.select("feature").distinct()
         return materialize(names.withColumn("key", vectors.name_key("feature")))
 
-    steps = [lambda: spread(store.histories, "user_id"), lambda: model.profile(store), feature_names]
+    steps = [lambda: spread(store.histories), lambda: model.profile(store), feature_names]
     users, profile, names = concurrently(spark, steps)
     profiles = profile.apply(model.with_shares(users), "user_id")
     values = profiles.select("user_id", F.inline(vectors.entries(model.column)))

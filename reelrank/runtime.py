@@ -25,10 +25,9 @@ T = TypeVar("T")
 
 # Session settings that bound what one process holds in memory or one step reads, with their defaults.
 SHARD_BYTES = "spark.reelrank.shardBytes"
-SOLVER_BYTES = "spark.reelrank.solverBytes"
 BATCH_BYTES = "spark.reelrank.streamBatchBytes"
 TABLE_BUCKETS = "spark.reelrank.tableBuckets"
-DEFAULT_LIMITS = {SHARD_BYTES: 256 * 2**20, SOLVER_BYTES: 2 * 2**30, BATCH_BYTES: 4 * 2**30, TABLE_BUCKETS: 8}
+DEFAULT_LIMITS = {SHARD_BYTES: 256 * 2**20, BATCH_BYTES: 4 * 2**30, TABLE_BUCKETS: 8}
 
 
 def session_builder(app_name: str) -> SparkSession.Builder:

@@ -93,7 +93,7 @@ def save_models(processed: ProcessedStore, folder: str, neighbors: int, componen
     store = ProcessedStore(save({name: lambda table=table: table for name, table in processed.tables.items()}))
     fits = {
         "users": lambda: store.users,
-        "user_neighbors": lambda: store.neighbors(store.histories, neighbors),
+        "user_neighbors": lambda: store.neighbors(neighbors),
         "movie_similarity": lambda: store.similar_movies,
         "movie_factors": lambda: store.decomposition(components).movies,
     }
@@ -137,10 +137,10 @@ class FittedStore(ProcessedStore):
     def similar_movies(self) -> DataFrame:
         return self.tables["movie_similarity"]
 
-    def neighbors(self, audience: DataFrame, k: int, recall: float | None = None) -> DataFrame:
+    def neighbors(self, k: int, recall: float | None = None, audience: DataFrame | None = None) -> DataFrame:
         self._require("neighbors", k)
-        saved = self.tables["user_neighbors"].join(audience, "user_id", "left_semi")
-        return saved.withColumn("items", F.slice("items", 1, k))
+        saved = self.tables["user_neighbors"].where(F.col("rank") <= k)
+        return saved if audience is None else saved.join(audience, "user_id", "left_semi")
 
     def decomposition(self, components: int = svd.COMPONENTS) -> svd.Decomposition:
         self._require("components", components)

@@ -13,7 +13,7 @@ from reelrank.runtime import concurrently, materialize, small_table, union_all
 from reelrank.saved_store import PROCESSED_TABLES
 from reelrank.sources import csv_folders, csv_records, files, sinks
 from reelrank.sources.csv_records import FILE_NAMES, FORMATS
-from reelrank.sources.keyed_table import KeyedTable
+from reelrank.sources.range_tables import TableFolder
 from reelrank.sources.tables import RATINGS, SCHEMAS
 
 log = logging.getLogger(__name__)
@@ -38,8 +38,8 @@ class PreparedExports:
     """
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
-        self.spark, self._loads = spark, f"{output_dir}/loads"
-        self.folders = KeyedTable(spark, f"{output_dir}/folders", _FOLDERS, ["folder"], buckets=1)
+        self.spark, self._loads, self._tables = spark, f"{output_dir}/loads", TableFolder(spark, output_dir)
+        self.folders = self._tables.table("folders", _FOLDERS, ["folder"], F.xxhash64("folder"))
 
     def table(self, name: str) -> DataFrame:
         """The current rows of one of the ``TABLES``, for all folders."""
@@ -51,8 +51,11 @@ class PreparedExports:
         return rows.join(current, ["folder", "load"], "left_semi").select(*rows.drop("load").columns)
 
     def take_up(self, root: str) -> None:
-        """Prepare the exports at or under ``root`` that were added, completed or changed since the last run."""
-        spark, load = self.spark, self.folders.next_version()
+        """Prepare the exports at or under ``root`` that were added, completed or changed since the last run.
+
+        An export is named by its path below ``root``, so ``2023/export`` and ``2024/export`` stay apart.
+        """
+        spark, load = self.spark, self.folders.read().selectExpr("zeroifnull(max(load) + 1)").first()[0]
         listed = materialize(_listed_files(spark, root))
         is_required = F.col("file_name").isin(FILE_NAMES)
         present = F.collect_set(F.when(is_required, F.col("file_name")))
@@ -67,11 +70,11 @@ class PreparedExports:
 
         paths = listed.where(is_required).join(changed.where("complete"), "folder", "left_semi").select("path")
         paths = [files.literal_path(row.path) for row in paths.collect()]
-        lines = csv_folders.read_lines(spark, paths) if paths else small_table(spark, [], SCHEMAS["csv_lines"])
+        lines = csv_folders.read_lines(spark, paths, root) if paths else small_table(spark, [], SCHEMAS["csv_lines"])
         figures = self._load(csv_records.data_lines(lines), load)
         counts = figures.drop("folder", "rating_mean").columns
         summary = materialize(changed.join(figures, "folder", "left").fillna(0, counts))
-        self.folders.upsert(summary.withColumn("load", F.lit(load).cast("bigint")), load)
+        self._tables.upsert({self.folders: summary.withColumn("load", F.lit(load).cast("bigint"))})
 
         for folder, missing in summary.where("loaded_ratings = 0").select("folder", "missing_files").toLocalIterator():
             log.warning("The export %s has no %s.", folder, ", ".join(missing) or "usable rating")
@@ -113,7 +116,7 @@ def _listed_files(spark: SparkSession, root: str) -> DataFrame:
     """``path``, ``folder``, ``file_name`` and ``stamp`` of every file. An empty file has no stamp, but is present."""
     names = spark.read.option("recursiveFileLookup", True).text(root).inputFiles()
     paths = small_table(spark, zip(names), "path string").select(F.regexp_replace("path", ":///", ":/").alias("path"))
-    return csv_folders.with_file(paths.join(files.listing(spark, root), "path", "left"))
+    return csv_folders.with_file(paths.join(files.listing(spark, root), "path", "left"), root)
 
 
 def _qualified(rows: DataFrame) -> DataFrame:

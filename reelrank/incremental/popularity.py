@@ -3,27 +3,35 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from reelrank.incremental.ratings import RatingLedger
 from reelrank.operators.popularity import popularity_figures
-from reelrank.sources.keyed_table import KeyedTable
-
-_FIGURES = "movie_id bigint, rating_count bigint, rating_mean double, weighted_rating double, popularity_score double"
+from reelrank.sources import files, sinks
 
 
 class PopularityTable:
-    """The figures are renewed from one row of totals per movie, never from the ratings."""
-
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._ledger = RatingLedger(spark, folder)
-        self.figures = KeyedTable(spark, f"{folder}/movie_popularity", _FIGURES, ["movie_id"], buckets=1)
-
-    def apply(self, delivery: DataFrame, movies: DataFrame) -> None:
-        """Apply raw ratings; the catalog is the clean ``movies`` that are rated afterwards.
-
-        The figures are written last, so a run that was stopped repeats its version from the start.
-        """
-        version = self.figures.next_version()
-        self._ledger.apply(delivery, version)
-        totals = self._ledger.totals.read(before=version + 1)
-        self.figures.replace(popularity_figures(totals, movies.join(totals, "movie_id", "left_semi")), version)
+    """The figures of the clean ``movies`` that are rated. They are renewed from totals, never from the ratings."""
+
+    def __init__(self, spark: SparkSession, folder: str, movies: DataFrame) -> None:
+        self.spark, self.folder, self._movies = spark, folder, movies
+        self._ledger, self._start = RatingLedger(spark, folder), f"{folder}/starting_popularity.parquet"
+
+    @property
+    def is_started(self) -> bool:
+        return files.is_committed(self.spark, self._start)
+
+    def _figures_after(self, raw_ratings: DataFrame) -> DataFrame:
+        self._ledger.apply(raw_ratings)
+        totals = self._ledger.totals.read()
+        return popularity_figures(totals, self._movies.join(totals, "movie_id", "left_semi"))
+
+    def start(self, raw_ratings: DataFrame) -> None:
+        sinks.save_parquet(self._figures_after(raw_ratings), self.folder, "starting_popularity")
+
+    def apply(self, delivery: DataFrame) -> DataFrame:
+        """Store and return the figures after raw ratings, with each movie's ``added_ratings`` since the start."""
+        start = self.spark.read.parquet(self._start).selectExpr("movie_id", "rating_count as first_count")
+        figures = self._figures_after(delivery).join(start, "movie_id", "left")
+        figures = figures.withColumn("added_ratings", F.expr("rating_count - zeroifnull(first_count)"))
+        return sinks.save_parquet(figures.drop("first_count"), self.folder, "movie_popularity")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from reelrank.feature_store import FeatureStore
 from reelrank.models import serving
 from reelrank.runtime import concurrently, materialize, union_all
-from reelrank.sources.keyed_table import KeyedTable
+from reelrank.sources.range_tables import TableFolder
 
 _ORIGIN = ["source_id", "source"]
 _LISTS = (
@@ -24,8 +24,9 @@ class ServedLists:
     """Each request and profile is answered once, so a batch may be served again, in whole or in part."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.lists = KeyedTable(spark, f"{folder}/lists", _LISTS, [*_ORIGIN, "rank"])
-        self.rejected = KeyedTable(spark, f"{folder}/rejected", _REJECTED, _ORIGIN, buckets=1)
+        self._tables = TableFolder(spark, folder)
+        self.lists = self._tables.table("lists", _LISTS, [*_ORIGIN, "rank"])
+        self.rejected = self._tables.table("rejected", _REJECTED, _ORIGIN)
 
     def serve(self, store: FeatureStore, requests: DataFrame, profiles: DataFrame, likes: DataFrame) -> None:
         """Store the rejected rows of a batch with their cause, and a list for each other one that has none yet."""
@@ -35,17 +36,17 @@ class ServedLists:
 
         requests = serving.validate_requests(_with_origin(requests, "request", "requested_at"))
         profiles = serving.validate_profiles(_with_origin(profiles, "profile", "created_at"))
-        rejected = union_all([requests.rejected, profiles.rejected])
+        changes = {self.rejected: union_all([requests.rejected, profiles.rejected])}
         steps = [
-            lambda: self.rejected.upsert(rejected, self.rejected.next_version()),
             lambda: self._answers(requests.accepted, "request_id", lambda rows: serving.answer_requests(store, rows)),
             lambda: self._answers(profiles.accepted, "profile_id", welcome),
         ]
         if answers := [each for each in concurrently(store.spark, steps) if each is not None]:
-            self.lists.upsert(union_all(answers), self.lists.next_version())
+            changes[self.lists] = materialize(union_all(answers))
+        self._tables.upsert(changes)
 
     def _answers(self, accepted: DataFrame, key: str, answer: Callable[[DataFrame], DataFrame]) -> DataFrame | None:
-        waiting = materialize(accepted.join(self.lists.read(keys=accepted), _ORIGIN, "left_anti"))
+        waiting = materialize(accepted.join(self.lists.read(accepted), _ORIGIN, "left_anti"))
         return None if waiting.isEmpty() else answer(waiting).join(waiting.select(key, *_ORIGIN, "batch_day"), key)
 
 

@@ -27,6 +27,9 @@ log = logging.getLogger(__name__)
 # The probe is broadcast. It holds no more than so many vectors, none of them longer than the list of all movies.
 PROBE_USERS = 400
 
+# A floor lies below most true neighbors, so a share may exceed 1. At this one, no user with a floor meets anybody more.
+_ANY_SHARE = 1 / LEAST_NONZERO
+
 
 def true_neighbors(probe: DataFrame, tastes: DataFrame, k: int) -> DataFrame:
     """The ranked neighbors of a few users, by brute force in one pass over all ``tastes``."""
@@ -54,7 +57,7 @@ def boldest_share(search: NeighborSearch, truth: DataFrame, recall: float) -> fl
     members = search.postings.selectExpr(*BLOCK, "user_id as neighbor_id").join(truth.select(*pair), "neighbor_id")
     agreements = members.join(search.postings.drop("block"), [*LIST, "user_id"]).join(search.blocks, BLOCK)
     share = F.try_divide(F.col("strength") * F.col("top_strength") - 2 * LEAST_NONZERO, F.col("level"))
-    share = F.when(F.expr("is_opening and block = 0"), 1.0).otherwise(F.least(share, F.lit(1.0)))
+    share = F.when(F.expr("is_opening and block = 0"), _ANY_SHARE).otherwise(F.least(share, F.lit(_ANY_SHARE)))
     found_at = agreements.join(search.to_beat, "user_id", "left").groupBy(*pair).agg(F.max(share).alias("share"))
     quantile = F.expr(f"percentile_disc({1 - recall}d) within group (order by share)")
     return found_at.agg(F.greatest(quantile, F.lit(0.0))).first()[0]

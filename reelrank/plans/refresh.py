@@ -12,38 +12,33 @@ from pyspark.sql import functions as F
 from reelrank.feature_store import FeatureStore
 from reelrank.incremental.frozen_models import FrozenModels
 from reelrank.incremental.popularity import PopularityTable
-from reelrank.incremental.ratings import merge_by_day, rating_changes, stored_ratings, with_outcome
+from reelrank.incremental.ratings import MergedRatings, rating_changes
 from reelrank.operators import cleaning
 from reelrank.operators.ranking import ranked_rows
 from reelrank.operators.splits import rating_histories
 from reelrank.plans.preparation import clean_movies, clean_ratings
 from reelrank.runtime import concurrently, materialize, output_folder
-from reelrank.sources.keyed_table import KeyedTable
-from reelrank.sources.tables import read_table
+from reelrank.sources.range_tables import TableFolder
+from reelrank.sources.tables import RATINGS, read_table
 
 _STORED_LISTS = "user_id bigint, items array<struct<movie_id: bigint, score: double>>, refreshed boolean"
 
 
 def merge_rating_updates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Upsert the daily deliveries into the stored clean ratings; return those with what happened to each."""
-    folder = output_folder(spark, output_dir, "merged_ratings")
-    table = stored_ratings(spark, f"{folder}/ratings")
-    if table.next_version() == 0:
-        table.replace(clean_ratings(spark, data_dir), version=0)
-    merge_by_day(table, read_table(spark, data_dir, "rating_updates"), f"{folder}/quarantine")
-    return with_outcome(table.read(), table.read(before=1))
+    merged = MergedRatings(spark, output_folder(spark, output_dir, "merged_ratings"))
+    if not merged.table.starts():
+        merged.start(clean_ratings(spark, data_dir))
+    merged.merge(read_table(spark, data_dir, "rating_updates"))
+    return merged.table.read()
 
 
 def refresh_movie_popularity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the updates to the stored popularity table; return it with each movie's number of added ratings."""
-    table = PopularityTable(spark, output_folder(spark, output_dir, "popularity"))
-    movies = clean_movies(spark, data_dir)
-    if table.figures.next_version() == 0:
-        table.apply(read_table(spark, data_dir, "ratings"), movies)
-    table.apply(read_table(spark, data_dir, "rating_updates"), movies)
-    start = table.figures.read(before=1).selectExpr("movie_id", "rating_count as first_count")
-    current = table.figures.read().join(start, "movie_id", "left")
-    return current.withColumn("added_ratings", F.expr("rating_count - zeroifnull(first_count)")).drop("first_count")
+    table = PopularityTable(spark, output_folder(spark, output_dir, "popularity"), clean_movies(spark, data_dir))
+    if not table.is_started:
+        table.start(read_table(spark, data_dir, "ratings"))
+    return table.apply(read_table(spark, data_dir, "rating_updates"))
 
 
 def refresh_changed_user_lists(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -52,23 +47,24 @@ def refresh_changed_user_lists(spark: SparkSession, data_dir: str, output_dir: s
     The merged ratings are stored too, so each delivery builds on all earlier ones.
     """
     folder = output_folder(spark, output_dir, "item_based_lists")
-    models, ratings = FrozenModels(spark, folder), stored_ratings(spark, f"{folder}/ratings")
-    lists = KeyedTable(spark, f"{folder}/lists", _STORED_LISTS, ["user_id"])
-    if lists.next_version() == 0:
-        store = FeatureStore.read(spark, data_dir)
-        concurrently(spark, [lambda: models.save_similarities(store), lambda: ratings.replace(store.ratings, 0)])
+    models, tables = FrozenModels(spark, folder), TableFolder(spark, folder)
+    ratings, lists = tables.table("ratings", RATINGS, cleaning.PAIR), tables.table("lists", _STORED_LISTS, ["user_id"])
+    if ratings.starts():
         make_lists = models.item_based()
-        lists.replace(make_lists(store.histories).withColumn("refreshed", F.lit(False)), version=0)
     else:
+        store = FeatureStore.read(spark, data_dir)
+        models.save_similarities(store)
         make_lists = models.item_based()
+        first_lists = make_lists(store.histories).withColumn("refreshed", F.lit(False))
+        tables.overwrite({ratings: store.ratings, lists: first_lists})
 
-    # The lists are written last, so a run that was stopped repeats its version from the start.
-    version = lists.next_version()
-    delivery = materialize(cleaning.latest_ratings(read_table(spark, data_dir, "rating_updates")))
-    changes = materialize(rating_changes(delivery, ratings.read(before=version, keys=delivery)))
-    ratings.upsert(changes, version)
-    changed = rating_histories(ratings.read(before=version + 1, keys=changes.select("user_id").distinct()))
-    lists.upsert(make_lists(changed).withColumn("refreshed", F.lit(True)), version)
+    delivery = cleaning.usable_ratings(read_table(spark, data_dir, "rating_updates"))
+    changes = materialize(rating_changes(cleaning.latest_ratings(delivery), ratings.read(delivery)))
+    if not changes.isEmpty():
+        merged = ratings.with_rows(changes)
+        changed = rating_histories(merged.join(changes.select("user_id").distinct(), "user_id", "left_semi"))
+        new_lists = materialize(make_lists(changed).withColumn("refreshed", F.lit(True)))
+        tables.overwrite({ratings: merged, lists: lists.with_rows(new_lists)})
     return ranked_rows(lists.read()).select("user_id", "rank", "movie_id", "score", "refreshed")
 
 

@@ -26,8 +26,8 @@ T = TypeVar("T")
 # Session settings that bound what one process holds in memory or one step reads, with their defaults.
 SHARD_BYTES = "spark.reelrank.shardBytes"
 BATCH_BYTES = "spark.reelrank.streamBatchBytes"
-TABLE_BUCKETS = "spark.reelrank.tableBuckets"
-DEFAULT_LIMITS = {SHARD_BYTES: 256 * 2**20, BATCH_BYTES: 4 * 2**30, TABLE_BUCKETS: 8}
+RANGE_ROWS = "spark.reelrank.rangeRows"
+DEFAULT_LIMITS = {SHARD_BYTES: 256 * 2**20, BATCH_BYTES: 4 * 2**30, RANGE_ROWS: 4_000_000}
 
 
 def session_builder(app_name: str) -> SparkSession.Builder:
@@ -110,7 +110,7 @@ def release_scratch(spark: SparkSession) -> None:
         broadcasts.pop().destroy()
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute ``frame`` once into shared storage and read it back.
 
     The copy survives lost executors and cuts the lineage. Unlike a cache it also tells the optimizer
@@ -118,7 +118,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_folder(spark)
-    frame.write.mode("append").parquet(path)
+    frame.write.parquet(path, mode="append", partitionBy=partition_by)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelrank.operators.ordering import with_position
 from reelrank.runtime import concurrently, materialize, union_all
-from reelrank.sources import csv_records, sinks
+from reelrank.sources import csv_records, files, sinks
 from reelrank.sources.csv_records import FILE, FILE_NAMES, FORMATS
 
 # Spark numbers the rows of a task in the low 33 bits of ``monotonically_increasing_id``.
@@ -25,23 +25,32 @@ def _percent_decoded(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _path_part(group: int) -> Column:
-    """The folder (1) or the file name (2) of the URI in ``path``."""
+def with_file(paths: DataFrame, root: str) -> DataFrame:
+    """Add the ``folder`` and ``file_name`` of the URI in ``path``.
+
+    A folder goes by its path below ``root``, and ``root`` itself by its own name.
+    """
+    depth = files.depth(paths.sparkSession, root)
+    below_root = F.regexp_extract("path", rf"\A[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}(/.*)\z", 1)
     partitioned = r"/folder=([^/]*)/file_name=([^/]*)/[^/]*\z"
-    value = _percent_decoded(_percent_decoded(F.regexp_extract("path", partitioned, group)))
-    value = F.when(value == _EMPTY_PARTITION_VALUE, "").otherwise(value)
-    plain = _percent_decoded(F.regexp_extract("path", r"([^/]*)/([^/]*)\z", group))
-    return F.when(F.col("path").rlike(partitioned), value).otherwise(plain)
+    is_partitioned, plain = F.col("path").rlike(partitioned), r"/([^/]*)/([^/]*)\z"
+
+    def part(group: int) -> Column:
+        value = _percent_decoded(_percent_decoded(F.regexp_extract("path", partitioned, group)))
+        value = F.when(value == _EMPTY_PARTITION_VALUE, "").otherwise(value)
+        return F.when(is_partitioned, value).otherwise(_percent_decoded(F.regexp_extract("path", plain, group)))
 
+    def parents(ending: str) -> Column:
+        return _percent_decoded(F.regexp_extract(below_root, rf"\A/(.+/){ending.removeprefix('/')}", 1))
 
-def with_file(paths: DataFrame) -> DataFrame:
-    """Add the ``folder`` and ``file_name`` of the URI in ``path``."""
-    return paths.withColumns({"folder": _path_part(1), "file_name": _path_part(2)})
+    folder = F.concat(F.when(is_partitioned, parents(partitioned)).otherwise(parents(plain)), part(1))
+    return paths.withColumns({"folder": folder, "file_name": part(2)})
 
 
-def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_lines(spark: SparkSession, paths: str | Sequence[str], root: str | None = None) -> DataFrame:
     """Every line of every file under ``paths``, with a ``line_id`` that rises in file order.
 
+    Folders are named from ``root``, which is needed only with several paths.
     Files are read in splits, in parallel. Only the splits are sorted and numbered, never the lines.
     """
     text = spark.read.option("recursiveFileLookup", True).text(paths)
@@ -53,7 +62,7 @@ def read_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
             "value as line_text",
         )
     )
-    splits = with_file(lines.select("path", "offset").distinct())
+    splits = with_file(lines.select("path", "offset").distinct(), root or paths)
     # Part numbers outgrow their zero padding, so a shorter name comes first.
     splits = materialize(with_position(splits, [F.length("path"), "path", "offset"], "split"))
     numbered = lines.join(splits, ["path", "offset"])

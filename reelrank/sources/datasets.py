@@ -54,7 +54,8 @@ def read_csv_dataset(spark: SparkSession, folder: str, quarantine_dir: str | Non
     if missing:
         raise FileNotFoundError(f"{folder} has no ratings.parquet, and as a CSV export it lacks {', '.join(missing)}.")
     formats = (csv_records.RATINGS, csv_records.MOVIES, csv_records.TAGS)
-    lines = csv_records.data_lines(csv_folders.read_lines(spark, [f"{folder}/{f.file_name}" for f in formats]))
+    paths = [f"{folder}/{file_format.file_name}" for file_format in formats]
+    lines = csv_records.data_lines(csv_folders.read_lines(spark, paths, str(folder)))
     ratings, movies, tags = (csv_records.parse_records(lines, file_format) for file_format in formats)
     bad_lines = union_all(records.quarantined for records in (ratings, movies, tags))
     if n_bad := bad_lines.count():
@@ -64,13 +65,20 @@ def read_csv_dataset(spark: SparkSession, folder: str, quarantine_dir: str | Non
     return Dataset.of(ratings.accepted, movies.accepted.withColumnRenamed("line_id", "entry_id"), tags.accepted)
 
 
-def read_dataset(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> Dataset:
-    """Read the Parquet tables in ``data_dir`` or, if there are none, its CSV files."""
+def read_tables(spark: SparkSession, data_dir: str, **given: DataFrame) -> Dataset:
+    """The Parquet tables in ``data_dir``, but for those that are ``given``."""
     present = files.child_names(spark, str(data_dir))
-    if "ratings.parquet" not in present:
-        return read_csv_dataset(spark, data_dir, quarantine_dir)
 
     def open_table(name: str) -> DataFrame | None:
+        if name in given:
+            return given[name]
         return read_table(spark, data_dir, name) if name == "movies" or f"{name}.parquet" in present else None
 
     return Dataset(spark, open_table)
+
+
+def read_dataset(spark: SparkSession, data_dir: str, quarantine_dir: str | None = None) -> Dataset:
+    """Read the Parquet tables in ``data_dir`` or, if there are none, its CSV files."""
+    if files.exists(spark, f"{data_dir}/ratings.parquet"):
+        return read_tables(spark, data_dir)
+    return read_csv_dataset(spark, data_dir, quarantine_dir)

@@ -18,6 +18,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system, and from the root of that."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def depth(spark: SparkSession, path: str) -> int:
+    """How many names the absolute form of ``path`` has below the root of its file system."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).depth()
+
+
 def file_size(spark: SparkSession, path: str) -> int:
     """The bytes of a single file; 0 for a folder."""
     system, location = _resolve(spark, path)

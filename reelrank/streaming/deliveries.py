@@ -2,82 +2,67 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
+from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from reelrank.runtime import BATCH_BYTES, limit, materialize, release_scratch, setting
+from reelrank.runtime import BATCH_BYTES, limit, materialize, release_scratch
 from reelrank.sources import files
-from reelrank.sources.keyed_table import KeyedTable
+from reelrank.sources.range_tables import RangeTable, TableFolder
 from reelrank.sources.tables import SCHEMAS
 
-# A streaming job: from an input stream to its configured, not yet started, writers.
-StreamJob = Callable[[DataFrame], Sequence[DataStreamWriter]]
-
 DELIVERIES = 3
 
-# State that may never be dropped outgrows the heap, so it is kept on disk.
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_CHANGELOGS = "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled"
-
-
-def batchwise(rows: DataFrame, apply: Callable[[DataFrame, int], None], progress_path: str) -> DataStreamWriter:
-    """Call ``apply`` with each batch and its number. After a stop, the last batch may come a second time."""
-
-    def run(batch: DataFrame, number: int) -> None:
-        apply(batch, number)
-        # Each batch comes with a session of its own, so tables that outlive the batch are not touched.
-        release_scratch(batch.sparkSession)
 
-    return rows.writeStream.foreachBatch(run).option("checkpointLocation", progress_path)
+class StreamJob(Protocol):
+    """Applies numbered batches to its tables in ``folder``. After a stop, the last batch may come a second time."""
 
+    folder: str
 
-def upserting(rows: DataFrame, table: KeyedTable) -> DataStreamWriter:
-    """Upsert changed rows under the batch's number, so that a repeated batch replaces its first attempt."""
-    return batchwise(rows, table.upsert, f"{table.path}.progress").outputMode("update")
+    def __call__(self, batch: DataFrame, number: int) -> None: ...
 
 
-def appending(rows: DataFrame, path: str) -> DataStreamWriter:
-    """Append rows to a Parquet folder exactly once."""
-    return rows.writeStream.format("parquet").options(path=path, checkpointLocation=f"{path}.progress")
+def append_batch(rows: DataFrame, path: str, number: int) -> None:
+    """Add ``rows`` to a table as the partition of their batch, so that a repeat replaces the first attempt."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch={number}")
 
 
-def summarizing_distinct(
-    rows: DataFrame, members: KeyedTable, summarize: Callable[[DataFrame], DataFrame], summaries: KeyedTable
-) -> DataStreamWriter:
+def summarize_distinct(
+    rows: DataFrame,
+    tables: TableFolder,
+    members: RangeTable,
+    summarize: Callable[[DataFrame], DataFrame],
+    summaries: RangeTable,
+) -> None:
     """Collect the distinct ``rows`` in ``members``, and renew the summaries of the groups that gain one.
 
-    The first key column of ``members`` names the group, so a batch reads only the buckets of its own groups.
+    The first key column of ``members`` names the group, so a batch reads only the ranges of its own groups.
     """
+    group, stored = members.key[0], members.read(rows)
+    added = materialize(rows.distinct().join(stored, members.key, "left_anti"))
+    grown = stored.join(added.select(group).distinct(), group, "left_semi")
+    renewed = materialize(summarize(added.unionByName(grown)))
+    tables.overwrite({members: added.unionByName(members.read(added)), summaries: summaries.with_rows(renewed)})
 
-    def apply(batch: DataFrame, version: int) -> None:
-        batch = materialize(batch.distinct())
-        stored = members.read(before=version, keys=batch.select(members.key[0]).distinct())
-        added = materialize(batch.join(stored, members.key, "left_anti")) if version else batch
-        members.upsert(added, version)
-        grown = stored.join(added.select(members.key[0]).distinct(), members.key[0], "left_semi")
-        summaries.upsert(summarize(added.unionByName(grown)), version)
 
-    return batchwise(rows, apply, f"{summaries.path}.progress")
+def drain(spark: SparkSession, inbox: str, schema: StructType | str, job: StreamJob) -> None:
+    """Start ``job`` from its checkpoint, process the files that are new in ``inbox`` in bounded batches, and stop."""
 
+    def run(batch: DataFrame, number: int) -> None:
+        job(batch, number)
+        # Each batch comes with a session of its own, so tables that outlive the batch are not touched.
+        release_scratch(batch.sparkSession)
 
-def drain(spark: SparkSession, inbox: str, schema: StructType | str, job: StreamJob) -> None:
-    """Start ``job`` from its saved progress, process the files that are new in ``inbox`` in bounded batches, stop."""
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", limit(spark, BATCH_BYTES))
-    queries = []
+    writer = reader.parquet(inbox, recursiveFileLookup=True).writeStream.foreachBatch(run)
+    query = writer.option("checkpointLocation", f"{job.folder}/progress").trigger(availableNow=True).start()
     try:
-        with setting(spark, _STATE_STORE, _ROCKS_DB), setting(spark, _CHANGELOGS, "true"):
-            for writer in job(reader.parquet(inbox, recursiveFileLookup=True)):
-                queries.append(writer.trigger(availableNow=True).start())
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
 def _delivery_number(table: DataFrame, arrival: Column | None, deliveries: int) -> Column:
@@ -104,7 +89,6 @@ def backfill(
     spark: SparkSession,
     source_dir: str,
     table: str,
-    folder: str,
     job: StreamJob,
     arrival: Column | None = None,
     deliveries: int = DELIVERIES,
@@ -112,10 +96,10 @@ def backfill(
     """Feed ``job`` the rows of a ``table`` that it has not had yet, in several deliveries, by ``arrival`` if given.
 
     The job is stopped after each delivery and restarted from its saved progress for the next, as a scheduled
-    stream is. Calling this again with the same ``folder`` finishes an interrupted call, and then goes on with
+    stream is. Calling this again for the same folder finishes an interrupted call, and then goes on with
     whatever has reached the table since.
     """
-    waiting, inbox, schema = f"{folder}/waiting", f"{folder}/inbox", SCHEMAS[table]
+    waiting, inbox, schema = f"{job.folder}/waiting", f"{job.folder}/inbox", SCHEMAS[table]
     files.make_folder(spark, inbox)
 
     def deliver(intake: str) -> None:

@@ -4,30 +4,43 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from reelrank.functions.epoch import DAY, HOUR, epoch_seconds
 from reelrank.functions.numeric import share
 from reelrank.incremental.ratings import RatingLedger
 from reelrank.operators import cleaning
-from reelrank.operators.cleaning import PAIR
+from reelrank.operators.cleaning import PAIR, RATING_COLUMNS
 from reelrank.operators.splits import RELEVANT_RATING
-from reelrank.runtime import output_folder
-from reelrank.sources.keyed_table import KeyedTable
+from reelrank.runtime import concurrently, output_folder
+from reelrank.sources.range_tables import TableFolder
 from reelrank.sources.tables import RATINGS
-from reelrank.streaming.deliveries import appending, backfill, batchwise, summarizing_distinct, upserting
+from reelrank.streaming.deliveries import append_batch, backfill, summarize_distinct
 
 
 class LatestRatings:
     """Each pair's winning rating and number of deliveries. No row is too late, so there is no watermark."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.table = KeyedTable(spark, f"{folder}/latest_ratings", f"{RATINGS}, deliveries bigint", PAIR)
-        self.quarantine_path = f"{folder}/quarantine"
+        self.folder, self._tables = folder, TableFolder(spark, folder)
+        self.table = self._tables.table("latest_ratings", f"{RATINGS}, deliveries bigint, last_batch bigint", PAIR)
+
+    def _merge(self, usable: DataFrame, number: int) -> None:
+        """A stored row names the last batch that it has counted, so a batch that comes again is not counted twice."""
+        both = usable.select(*RATING_COLUMNS).unionByName(self.table.read(usable), allowMissingColumns=True)
+        uncounted = f"if(max(last_batch) >= {number}, 0, count_if(last_batch is null))"
+        deliveries = F.expr(f"zeroifnull(max(deliveries)) + {uncounted} as deliveries")
+        last_batch = F.expr(f"max(coalesce(last_batch, {number})) as last_batch")
+        self._tables.overwrite({self.table: cleaning.latest_ratings(both, deliveries, last_batch)})
+
+    def __call__(self, updates: DataFrame, number: int) -> None:
+        steps = [
+            lambda: self._merge(cleaning.usable_ratings(updates), number),
+            lambda: append_batch(cleaning.unusable_ratings(updates), f"{self.folder}/quarantine", number),
+        ]
+        concurrently(updates.sparkSession, steps)
 
-    def __call__(self, updates: DataFrame) -> list[DataStreamWriter]:
-        latest = cleaning.latest_ratings(updates, F.count("*").alias("deliveries"))
-        return [upserting(latest, self.table), appending(cleaning.unusable_ratings(updates), self.quarantine_path)]
+    def read(self) -> DataFrame:
+        return self.table.read().drop("last_batch")
 
 
 class HourlyVolume:
@@ -38,11 +51,10 @@ class HourlyVolume:
     """
 
     def __init__(self, spark: SparkSession, folder: str, tolerance: int = DAY) -> None:
+        self.folder, self.tolerance, self._tables = folder, tolerance, TableFolder(spark, folder)
         schema = "hour_start bigint, rating_count bigint, rating_mean double, high_share double"
-        self.table = KeyedTable(spark, f"{folder}/hourly_volume", schema, ["hour_start"], buckets=1)
-        key = ["hour_start", *cleaning.RATING_COLUMNS]
-        self._counted = KeyedTable(spark, f"{folder}/counted", f"hour_start bigint, {RATINGS}", key)
-        self.untimely_path, self.tolerance = f"{folder}/untimely", tolerance
+        self.table = self._tables.table("hourly_volume", schema, ["hour_start"])
+        self._counted = self._tables.table("counted", f"hour_start bigint, {RATINGS}", ["hour_start", *RATING_COLUMNS])
 
     @staticmethod
     def _figures(ratings: DataFrame) -> DataFrame:
@@ -52,28 +64,27 @@ class HourlyVolume:
             share(F.col("rating") >= RELEVANT_RATING).alias("high_share"),
         )
 
-    def __call__(self, updates: DataFrame) -> list[DataStreamWriter]:
+    def __call__(self, updates: DataFrame, number: int) -> None:
         rows = cleaning.usable_ratings(updates).dropna(subset="rated_at")
         received = epoch_seconds("received_at")
         is_timely = F.col("rated_at").between(received - self.tolerance, received + self.tolerance)
-        hour = F.expr(f"rated_at - pmod(rated_at, {HOUR}) as hour_start")
-        timely = rows.where(is_timely).select(hour, *cleaning.RATING_COLUMNS)
-        hours = summarizing_distinct(timely, self._counted, self._figures, self.table)
-        return [hours, appending(rows.where(~is_timely), self.untimely_path)]
+        timely = rows.where(is_timely).selectExpr(f"rated_at - pmod(rated_at, {HOUR}) as hour_start", *RATING_COLUMNS)
+        append_batch(rows.where(~is_timely), f"{self.folder}/untimely", number)
+        summarize_distinct(timely, self._tables, self._counted, self._figures, self.table)
 
 
 class MovieStats:
     """Count and mean per movie, where a user's new rating takes back their earlier one.
 
     A streaming aggregation cannot take a row back, so each batch is applied to a ledger of stored ratings.
-    A batch reads only the buckets of its own users, and writes only its changes.
+    A batch reads only the ranges of its own users, and rewrites only those that it changes.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._ledger, self._progress = RatingLedger(spark, folder), f"{folder}/progress"
+        self.folder, self._ledger = folder, RatingLedger(spark, folder)
 
-    def __call__(self, ratings: DataFrame) -> list[DataStreamWriter]:
-        return [batchwise(ratings, self._ledger.apply, self._progress)]
+    def __call__(self, ratings: DataFrame, number: int) -> None:
+        self._ledger.apply(ratings)
 
     def read(self) -> DataFrame:
         totals = self._ledger.totals.read()
@@ -82,23 +93,20 @@ class MovieStats:
 
 def stream_latest_ratings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the rating updates into a table of each user's latest rating per movie, and return that table."""
-    folder = output_folder(spark, output_dir, "stream_latest_ratings")
-    job = LatestRatings(spark, folder)
-    backfill(spark, data_dir, "rating_updates", folder, job, epoch_seconds("received_at"))
-    return job.table.read()
+    job = LatestRatings(spark, output_folder(spark, output_dir, "stream_latest_ratings"))
+    backfill(spark, data_dir, "rating_updates", job, epoch_seconds("received_at"))
+    return job.read()
 
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the rating updates into a table of volume and level per hour, and return that table."""
-    folder = output_folder(spark, output_dir, "stream_hourly_volume")
-    job = HourlyVolume(spark, folder)
-    backfill(spark, data_dir, "rating_updates", folder, job, epoch_seconds("received_at"))
+    job = HourlyVolume(spark, output_folder(spark, output_dir, "stream_hourly_volume"))
+    backfill(spark, data_dir, "rating_updates", job, epoch_seconds("received_at"))
     return job.table.read()
 
 
 def stream_movie_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the ratings into a table of each movie's count, mean and high ratings, and return that table."""
-    folder = output_folder(spark, output_dir, "stream_movie_stats")
-    job = MovieStats(spark, folder)
-    backfill(spark, data_dir, "ratings", folder, job)
+    job = MovieStats(spark, output_folder(spark, output_dir, "stream_movie_stats"))
+    backfill(spark, data_dir, "ratings", job)
     return job.read()

@@ -3,35 +3,38 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from reelrank.feature_store import FeatureStore
 from reelrank.models.cold_start import ColdStart
 from reelrank.operators.ranking import ranked_rows, with_titles
 from reelrank.runtime import output_folder
-from reelrank.sources.keyed_table import KeyedTable
+from reelrank.sources import files
 from reelrank.sources.tables import read_table
-from reelrank.streaming.deliveries import backfill, batchwise
+from reelrank.streaming.deliveries import append_batch, backfill
+
+_COLUMNS = {"profile_id": "bigint", "rank": "int", "movie_id": "bigint", "title": "string", "score": "double"}
 
 
 class FirstLists:
-    """The catalog is prepared and sent to the executors once; a batch only scores its own profiles."""
+    """The catalog is prepared and sent to the executors once; a batch only scores and appends its own profiles."""
 
     def __init__(self, store: FeatureStore, likes: DataFrame, folder: str) -> None:
-        schema = "profile_id bigint, rank int, movie_id bigint, title string, score double"
-        self.table = KeyedTable(store.spark, f"{folder}/first_lists", schema, ["profile_id", "rank"])
+        self.folder, self._path = folder, f"{folder}/first_lists"
         self._cold_start, self._catalog = ColdStart(store, likes), store.catalog
+        files.make_folder(store.spark, self._path)
 
-    def _append(self, profiles: DataFrame, batch: int) -> None:
-        self.table.upsert(with_titles(ranked_rows(self._cold_start.lists(profiles)), self._catalog), batch)
+    def __call__(self, profiles: DataFrame, number: int) -> None:
+        rows = with_titles(ranked_rows(self._cold_start.lists(profiles)), self._catalog)
+        append_batch(rows.select(*_COLUMNS), self._path, number)
 
-    def __call__(self, profiles: DataFrame) -> list[DataStreamWriter]:
-        return [batchwise(profiles, self._append, f"{self.table.path}.progress")]
+    def read(self) -> DataFrame:
+        schema = ", ".join(f"{name} {kind}" for name, kind in _COLUMNS.items())
+        return self._catalog.sparkSession.read.schema(schema).parquet(self._path).select(*_COLUMNS)
 
 
 def stream_cold_start(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the new profiles into a table of their first ten movies, and return that table."""
     folder = output_folder(spark, output_dir, "stream_cold_start")
     job = FirstLists(FeatureStore.read(spark, data_dir), read_table(spark, data_dir, "profile_likes"), folder)
-    backfill(spark, data_dir, "new_profiles", folder, job)
-    return job.table.read()
+    backfill(spark, data_dir, "new_profiles", job)
+    return job.read()

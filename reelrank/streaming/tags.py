@@ -3,29 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
 
 from reelrank.operators import cleaning
 from reelrank.runtime import output_folder
-from reelrank.sources.keyed_table import KeyedTable
-from reelrank.streaming.deliveries import backfill, summarizing_distinct
+from reelrank.sources.range_tables import TableFolder
+from reelrank.streaming.deliveries import backfill, summarize_distinct
 
 
 class TagTexts:
-    """The state is one row per movie and distinct tag. A batch rewrites only the texts of movies with a new tag."""
+    """The state is one row per movie and distinct tag. A batch renews only the texts of movies with a new tag."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.folder, self._tables = folder, TableFolder(spark, folder)
         schema = "movie_id bigint, tag_text string, tag_count bigint"
-        self.table = KeyedTable(spark, f"{folder}/movie_tag_text", schema, ["movie_id"])
-        self._tags = KeyedTable(spark, f"{folder}/tags", "movie_id bigint, tag string", ["movie_id", "tag"])
+        self.table = self._tables.table("movie_tag_text", schema, ["movie_id"])
+        self._tags = self._tables.table("tags", "movie_id bigint, tag string", ["movie_id", "tag"])
 
-    def __call__(self, tags: DataFrame) -> list[DataStreamWriter]:
-        return [summarizing_distinct(cleaning.normalized_tags(tags), self._tags, cleaning.tag_texts, self.table)]
+    def __call__(self, tags: DataFrame, number: int) -> None:
+        summarize_distinct(cleaning.normalized_tags(tags), self._tables, self._tags, cleaning.tag_texts, self.table)
 
 
 def stream_tag_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Stream the tags into a table of each movie's normalized tag text, and return that table."""
-    folder = output_folder(spark, output_dir, "stream_tag_text")
-    job = TagTexts(spark, folder)
-    backfill(spark, data_dir, "movie_tags", folder, job)
+    job = TagTexts(spark, output_folder(spark, output_dir, "stream_tag_text"))
+    backfill(spark, data_dir, "movie_tags", job)
     return job.table.read()

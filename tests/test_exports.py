@@ -6,7 +6,7 @@ import pytest
 
 from reelrank.incremental.exports import PreparedExports
 from reelrank.plans.ingestion import prepare_exports
-from reelrank.sources.keyed_table import KeyedTable
+from reelrank.sources.range_tables import TableFolder
 from tests.support import assert_rows, write_export
 
 WHOLE = (True, 1, 9, 7, 2, 4, 30 / 9, 4, 2)
@@ -25,7 +25,7 @@ def test_later_runs_take_up_added_completed_and_changed_exports(spark, tmp_path,
     (root / odd_name / "links.csv").touch()
     write_export(root / "c", tags=["1,30, ,5"])
     with pytest.MonkeyPatch.context() as patch, pytest.raises(AttributeError):
-        patch.delattr(KeyedTable, "upsert")
+        patch.delattr(TableFolder, "upsert")
         prepare_exports(spark, str(root), output)
     expected = [("a", True, 2, *INCOMPLETE[2:]), ("steady", *WHOLE), (odd_name, *WHOLE), ("c", *WHOLE[:-1], 0)]
     for _ in range(2):
@@ -45,3 +45,10 @@ def test_later_runs_take_up_added_completed_and_changed_exports(spark, tmp_path,
 def test_a_single_export_and_an_empty_directory(spark, tmp_path):
     assert prepare_exports(spark, str(tmp_path)).collect() == []
     assert_rows(prepare_exports(spark, write_export(tmp_path / "only")), [("only", *WHOLE)])
+
+
+def test_exports_that_share_their_last_name_stay_apart(spark, tmp_path):
+    names = ["2023/export", "2024/export", "2024/late é/export", "export"]
+    for name in names:
+        write_export(tmp_path / "in box" / name)
+    assert_rows(prepare_exports(spark, f"file://{tmp_path}/in box/"), [(name, *WHOLE) for name in names])

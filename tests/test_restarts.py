@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from reelrank.cli import jobs
-from reelrank.runtime import BATCH_BYTES, concurrently
-from reelrank.sources.keyed_table import KeyedTable
+from reelrank.runtime import BATCH_BYTES, RANGE_ROWS, concurrently
+from reelrank.sources.range_tables import TableFolder
 from reelrank.sources.tables import read_table
-from reelrank.streaming.deliveries import drain
+from reelrank.streaming import sign_ups
+from reelrank.streaming.deliveries import append_batch, drain
 from reelrank.streaming.ratings import LatestRatings
 from tests.odd_tables import odd_tables
 from tests.support import assert_rows, session_with, write_tables
@@ -24,26 +26,27 @@ REFRESHES = ["merge_rating_updates", "refresh_movie_popularity", "refresh_change
 def restarted(spark, odd_dir, tmp_path_factory):
     """By job, its folder and its rows after a crash and a restart, and then after one more run.
 
-    The crash comes when a table has taken its second change, but the job has not yet noted that.
+    The crash comes when the tables have taken their second change, but the job has not yet noted that. The tables
+    are kept in ranges so small that they are cut on the way.
     """
-    upsert, crashed = KeyedTable.upsert, set()
+    overwrite, n_changes = TableFolder.overwrite, Counter()
     folders = {name: tmp_path_factory.mktemp(name) for name in STREAMS + REFRESHES}
 
-    def crashing_upsert(self, rows, version, label="batch"):
-        upsert(self, rows, version, label)
-        folder = self.path.rpartition("/")[0]
-        if version == 1 and folder not in crashed:
-            crashed.add(folder)
+    def note_change(path: str) -> None:
+        n_changes[path] += 1
+        if n_changes[path] == 2:
             raise RuntimeError("simulated crash")
 
     def run(name: str) -> tuple:
         job, folder = jobs()[name], folders[name]
+        session = session_with(spark, {RANGE_ROWS: 128, "spark.sql.shuffle.partitions": 2})
         with pytest.raises(Exception, match="simulated crash"):
-            job(spark, odd_dir, str(folder))
-        return folder, job(spark, odd_dir, str(folder)).collect(), job(spark, odd_dir, str(folder)).collect()
+            job(session, odd_dir, str(folder))
+        return folder, job(session, odd_dir, str(folder)).collect(), job(session, odd_dir, str(folder)).collect()
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(KeyedTable, "upsert", crashing_upsert)
+        patch.setattr(TableFolder, "overwrite", lambda self, rows: (overwrite(self, rows), note_change(self.path)))
+        patch.setattr(sign_ups, "append_batch", lambda rows, path, n: (append_batch(rows, path, n), note_change(path)))
         return dict(zip(folders, concurrently(spark, [lambda name=name: run(name) for name in folders])))
 
 
@@ -102,10 +105,10 @@ def test_two_deliveries_end_in_the_same_table_as_one(delivered_twice, odd_truth,
     assert_rows(delivered_twice[name, arrival], odd_truth.sql[name])
 
 
-def test_a_backlog_is_worked_off_in_bounded_batches_with_state_on_disk(spark, odd_dir, odd_truth, tmp_path):
+def test_a_backlog_is_worked_off_in_bounded_batches(spark, odd_dir, odd_truth, tmp_path):
     session = session_with(spark, {BATCH_BYTES: 1, "spark.sql.shuffle.partitions": 2})
     updates, job = read_table(session, odd_dir, "rating_updates"), LatestRatings(session, str(tmp_path))
     updates.repartition(2).write.parquet(str(tmp_path / "inbox"))
     drain(session, str(tmp_path / "inbox"), updates.schema, job)
-    assert_rows(job.table.read(), odd_truth.sql["stream_latest_ratings"])
-    assert job.table.next_version() == 2 and "RocksDB" in (tmp_path / "latest_ratings.progress/offsets/0").read_text()
+    assert_rows(job.read(), odd_truth.sql["stream_latest_ratings"])
+    assert sorted(path.name for path in tmp_path.glob("progress/commits/[0-9]*")) == ["0", "1"]

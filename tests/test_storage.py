@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -10,9 +11,9 @@ import pytest
 
 from reelrank import runtime
 from reelrank.runtime import materialize, small_table
-from reelrank.sources import csv_folders, files, sinks
+from reelrank.sources import csv_folders, files, range_tables, sinks
 from reelrank.sources.datasets import read_dataset
-from reelrank.sources.keyed_table import KeyedTable
+from reelrank.sources.range_tables import TableFolder
 from tests.support import assert_rows, session_with, write_export
 
 KEYED = "key bigint, value string"
@@ -48,38 +49,60 @@ def test_an_export_is_read_whole_with_a_quarantine_and_refused_without_all_its_f
         read_dataset(spark, write_export(tmp_path / "partial", without="links.csv"))
 
 
-def test_upserts_replace_by_key_and_a_repeated_version_replaces_itself(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), KEYED, ["key"], compact_after=2, buckets=1)
+def stored_table(spark, folder: Path, name: str = "values"):
+    tables = TableFolder(spark, str(folder))
+    return tables, tables.table(name, KEYED, ["key"])
+
+
+def test_upserts_replace_by_key_in_a_table_that_plain_spark_can_read(spark, tmp_path):
+    tables, stored = stored_table(spark, tmp_path)
     assert stored.read().isEmpty()
-    changes = [(0, [(1, "a"), (2, "b")]), (1, [(9, "attempt")]), (1, [(2, None)]), (2, [(3, "c")]), (3, [(1, "z")])]
-    for version, rows in changes:
-        stored.upsert(small_table(spark, rows, KEYED), version)
-    assert_rows(stored.read(), [(1, "z"), (2, None), (3, "c")])
-    assert_rows(stored.read(before=1), [(1, "a"), (2, "b")])
-    assert any("folded" in path.name for path in tmp_path.iterdir())
-
-
-def test_a_small_change_reads_and_folds_only_its_own_bucket(spark, tmp_path):
-    start = spark.range(200).selectExpr("id as key", "'a' as value")
-    KeyedTable(spark, str(tmp_path), KEYED, ["key"], buckets=16).replace(start, 0)
-    stored = KeyedTable(spark, str(tmp_path), KEYED, ["key"], compact_after=2, buckets=3)
-    for version, value in enumerate("bcd", 1):
-        change = small_table(spark, [(7, value)], KEYED)
-        stored.upsert(change, version)
-    assert_rows(stored.read(), [(key, "d" if key == 7 else "a") for key in range(200)])
-    assert_rows(stored.read(before=3, keys=change), [(7, "c")])
-    assert (len(stored.read(keys=change).inputFiles()), len(stored.read().inputFiles())) == (2, 17)
-    assert len({path.name for path in tmp_path.glob("*.folded.*/bucket=*")}) == 1
-
-
-def test_a_write_that_fails_halfway_is_not_seen(spark, tmp_path):
-    stored = KeyedTable(spark, str(tmp_path), KEYED, ["key"])
-    stored.upsert(small_table(spark, [(1, "a")], KEYED), 0)
+    for rows in [[], [(-(2**63), "a"), (2, "b")], [(2, None), (2**63 - 1, "c")], [(-(2**63), "z")]]:
+        tables.upsert({stored: small_table(spark, rows, KEYED)})
+    assert_rows(stored.read(), [(-(2**63), "z"), (2, None), (2**63 - 1, "c")])
+    assert_rows(spark.read.parquet(stored.path).select("key", "value"), stored.read())
+
+
+def test_a_batch_of_a_thousand_keys_reads_and_rewrites_only_its_own_ranges(spark, tmp_path):
+    session, n_rows = session_with(spark, {runtime.RANGE_ROWS: 5000}), 100_000
+    tables, stored = stored_table(session, tmp_path)
+    keys = session.range(n_rows).selectExpr("id", "(id - 50000) * 1000000000000 as key")
+    tables.overwrite({stored: keys.selectExpr("key", "'old' as value")})
+    before = set(tmp_path.glob("values/*/*.parquet"))
+    sizes = [size for _, size in spark.read.parquet(stored.path).groupBy(range_tables.RANGE).count().collect()]
+    assert sum(sizes) == n_rows and max(sizes) < 7000
+
+    batch = keys.where("id % 25000 < 250").selectExpr("key", "'new' as value")
+    assert batch.count() == 1000 and stored.read(batch).count() < n_rows / 5
+    tables.upsert({stored: batch})
+    assert len(before - set(tmp_path.glob("values/*/*.parquet"))) < len(before) / 5
+    assert_rows(stored.read().groupBy("value").count(), [("old", n_rows - 1000), ("new", 1000)])
+
+
+def test_a_merge_that_fails_halfway_changes_no_table(spark, tmp_path):
+    tables, stored = stored_table(spark, tmp_path)
+    other = tables.table("others", KEYED, ["key"])
+    tables.upsert({stored: small_table(spark, [(1, "a")], KEYED)})
     failing = spark.range(4).selectExpr("id as key", "if(id = 3, raise_error('lost executor'), 'new') as value")
     with pytest.raises(Exception, match="lost executor"):
-        stored.upsert(failing, 1)
-    assert stored.next_version() == 1
-    assert_rows(stored.read(), [(1, "a")])
+        tables.upsert({stored: small_table(spark, [(1, "b")], KEYED), other: failing})
+    assert_rows(stored_table(spark, tmp_path)[1].read(), [(1, "a")])
+
+
+def test_a_partition_that_is_lost_while_it_is_overwritten_comes_back(spark, tmp_path, monkeypatch):
+    session = session_with(spark, {runtime.RANGE_ROWS: 64})
+    tables, stored = stored_table(session, tmp_path)
+    tables.upsert({stored: session.range(0, 400, 2).selectExpr("id as key", "'even' as value")})
+
+    def stop_within_the_commit(rows, path):
+        shutil.rmtree(f"{path}/{range_tables.RANGE}={max(stored.starts())}")
+        raise RuntimeError("simulated crash")
+
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="simulated crash"):
+        patch.setattr(range_tables, "_overwrite_ranges", stop_within_the_commit)
+        tables.upsert({stored: session.range(391, 600, 2).selectExpr("id as key", "'odd' as value")})
+    expected = [(key, "even") for key in range(0, 400, 2)] + [(key, "odd") for key in range(391, 600, 2)]
+    assert_rows(stored_table(session, tmp_path)[1].read(), expected)
 
 
 def test_intermediate_tables_go_to_the_shared_folder_and_only_those_are_ever_removed(spark, tmp_path):

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions import vectors
-from reelrank.operators import cleaning, content, popularity, scope, similarity, splits, svd
+from reelrank.operators import cleaning, co_ratings, content, popularity, scope, similarity, splits, svd
 from reelrank.operators.approximate_neighbors import user_neighbors
 from reelrank.operators.candidates import candidate_table
 from reelrank.operators.side_tables import SideTable, spread
@@ -79,9 +79,11 @@ class FeatureStore:
         """The train rows split once more, for choosing settings without a look at the test rows."""
         return _SameCatalog(self, splits.hold_out_latest(self.train))
 
-    def resplit(self, split: DataFrame) -> FeatureStore:
-        """The same ratings under another ``split``, whose train rows alone decide the catalog and its features."""
-        return _TrainCatalog(self, split)
+    def folds(self, count: int) -> dict[int, FeatureStore]:
+        """By fold, the store that tests on it and trains on the other folds; none for a fold with an empty side."""
+        dealt = materialize(splits.deal_folds(self.ratings, count))
+        filled = sorted(dealt.agg(F.collect_set("fold")).first()[0])
+        return {fold: _Fold(self, dealt, fold, count) for fold in filled if len(filled) > 1}
 
     def fitted(self, name: Hashable, fit: Callable[[], T]) -> T:
         """The result of ``fit``, which runs only the first time that ``name`` is asked for."""
@@ -101,6 +103,10 @@ class FeatureStore:
         """``audience`` partitioned by user, ahead of scoring."""
         return spread(audience)
 
+    def beside_users(self, rows: DataFrame) -> DataFrame:
+        """``rows`` partitioned by user for a join with the users' table, which stays in place if it is bucketed."""
+        return rows.repartition("user_id")
+
     @property
     def train(self) -> DataFrame:
         ratings = F.inline(F.arrays_zip("history.keys", "history.weights", "times"))
@@ -137,6 +143,10 @@ class FeatureStore:
     def tags(self) -> DataFrame:
         return cleaning.distinct_tags(self.dataset.tags)
 
+    @property
+    def described_catalog(self) -> DataFrame:
+        return cleaning.with_tag_text(self.catalog, self.tags)
+
     @once
     def popularity(self) -> DataFrame:
         totals, catalog = concurrently(self.spark, [lambda: self.movie_totals, lambda: self.catalog])
@@ -212,12 +222,24 @@ class _SameCatalog(FeatureStore):
         return self._parent._movie_content
 
 
-class _TrainCatalog(FeatureStore):
-    """A part of the parent's catalog. A movie's terms do not depend on other movies, so they are counted once."""
+class _Fold(FeatureStore):
+    """One fold as the test rows. The other folds alone decide the catalog, its features and the models.
 
-    def __init__(self, parent: FeatureStore, split: DataFrame) -> None:
+    What is additive is computed once for all folds: each movie's terms, and the co-rating sums of the movie pairs.
+    """
+
+    def __init__(self, parent: FeatureStore, dealt: DataFrame, fold: int, folds: int) -> None:
+        split = dealt.selectExpr(*cleaning.RATING_COLUMNS, f"if(fold = {fold}, 'test', 'train') as split")
         super().__init__(parent.dataset, split, split.where("split = 'train'"), parent.vocabulary_size)
-        self._parent = parent
+        self._parent, self._dealt, self._fold, self._folds = parent, dealt, fold, folds
+
+    @once
+    def similar_movies(self) -> DataFrame:
+        def sum_all_folds() -> DataFrame:
+            return materialize(co_ratings.sums_without_each_fold(self._dealt, self._folds), partition_by="fold")
+
+        sums = self._parent.fitted(("co-ratings", self._folds), sum_all_folds).where(F.col("fold") == self._fold)
+        return materialize(co_ratings.cosines_of_sums(sums, self.movie_totals))
 
     @property
     def _movies(self) -> DataFrame:

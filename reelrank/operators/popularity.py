@@ -15,11 +15,12 @@ PRIOR_QUANTILE = 0.6
 
 
 def movie_totals(ratings: DataFrame) -> DataFrame:
-    """Count, sum and sum of squares of each movie's ratings."""
+    """Count, sum, sum of squares and largest magnitude of each movie's ratings."""
     return ratings.groupBy("movie_id").agg(
         F.count("*").alias("rating_count"),
         F.sum("rating").alias("rating_sum"),
         F.expr("sum(rating * rating) as rating_squares"),
+        F.expr("max(abs(rating)) as rating_peak"),
     )
 
 

@@ -1,13 +1,14 @@
 """Cosine similarity between movies, by who rated them or by their content.
 
-A self-join would emit a row for every two movies of every rater. These operators instead multiply bounded
-tiles of the rating matrix inside tasks, and shuffle only the sums.
+For a table of pairs, movies fall into bands by their number of raters, and a movie is multiplied only with its own
+band and lower ones. Its cosine with a movie of n raters is at most its largest share times the root of n, so under
+a threshold the lowest bands are ruled out before any product is formed.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable, Iterable, Iterator
+import functools
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -18,18 +19,15 @@ from pyspark.sql import functions as F
 
 from reelrank.functions import vectors
 from reelrank.functions.numeric import LEAST_NONZERO
-from reelrank.operators.candidates import Candidates, candidate_table, stripe_of
+from reelrank.operators.candidates import Candidates, candidate_table
+from reelrank.operators.co_ratings import Tile, movie_norms, summed_over_tiles
 from reelrank.operators.scores import Block, Score
-from reelrank.operators.side_tables import SideTable, bucket, measure, spread, task_count
-from reelrank.operators.sparse import DENSE_SHARE, SparseMatrix, SparseRows, block_ranges, to_vectors
+from reelrank.operators.side_tables import SideTable, spread
+from reelrank.operators.sparse import DENSE_SHARE, SparseMatrix, SparseRows, block_ranges, nest, to_vectors
 from reelrank.operators.top_candidates import top_candidates
-from reelrank.operators.vector_sums import add_up
-from reelrank.runtime import SHARD_BYTES, concurrently, limit
 
-# The work on one user's movie pairs is split over tasks once it exceeds this many products.
-PRODUCTS_PER_TASK = 100_000_000
-# About so many partial vectors of one movie are added up in one task; more take further levels.
-FAN_IN = 32
+# The movies of a band have up to so many times as many raters as one another.
+BAND_RATIO = 2
 
 
 def mean_centered(train: DataFrame) -> DataFrame:
@@ -62,116 +60,104 @@ def nearest_movies(content: DataFrame, k: int) -> DataFrame:
     return lists.select("movie_id", F.filter("items", lambda item: item.score >= LEAST_NONZERO).alias("items"))
 
 
-def _divide_by_norms(batches: Iterable[pa.RecordBatch], movies: pa.Table) -> Iterator[pa.RecordBatch]:
-    """The non-zero ratings of each history, each divided by the length of its movie's vector of ratings."""
+def _to_shares(
+    batches: Iterable[pa.RecordBatch], movies: pa.Table, floor: float, seed: int
+) -> Iterator[pa.RecordBatch]:
     ids, norms = pd.Index(np.asarray(movies["movie_id"])), np.asarray(movies["norm"])
     for batch in batches:
-        rated = SparseRows.of(batch["history"])
-        rated = rated.where(rated.weights != 0).located(ids)
-        shares = replace(rated, keys=ids.values[rated.keys], weights=rated.weights / norms[rated.keys])
-        yield pa.record_batch({"user_id": batch["user_id"], "shares": shares.to_column()})
-
-
-def _tile_products(
-    users: pa.Table, stripes: int, one_sided: bool, count_raters: bool, least: float | None
-) -> Iterator[pa.RecordBatch]:
-    """Multiply the movies of one stripe with all movies, over one block of users."""
-    cells = SparseRows.of(users.sort_by("user_id")["shares"])
-    columns, movie_ids = pd.factorize(cells.keys, sort=True)
-    by_user = SparseMatrix(replace(cells, keys=columns), len(movie_ids))
-    raters = by_user.mapped(lambda weight: (weight != 0).astype(float)) if count_raters else None
-
-    block, stripe = divmod(users["tile"][0].as_py(), stripes)
-    own_ids = movie_ids[stripe_of(movie_ids, stripes) == stripe]
-    own_movies = cells.located(pd.Index(own_ids)).transposed(len(own_ids))
-    for start, stop in block_ranges(len(own_ids), len(movie_ids)):
-        movies = own_movies.between(start, stop)
-        sums = {"similar": by_user.multiply(movies)}
-        if count_raters:
-            sums["common"] = raters.multiply(movies.ones())
-        present = sums.get("common", sums["similar"]) != 0 if least is None else sums["similar"] >= least
-        if one_sided:
-            present &= movie_ids > own_ids[start:stop, None]
-        packed = {name: to_vectors(values, movie_ids, present) for name, values in sums.items()}
-        yield pa.record_batch({"movie_id": own_ids[start:stop], "block": np.full(stop - start, block), **packed})
-
-
-def _movie_products(
-    histories: DataFrame,
-    totals: DataFrame,
-    one_sided: bool = False,
-    count_raters: bool = False,
-    thin_out: Callable[[DataFrame], DataFrame] | None = None,
-    least: float | None = None,
+        rated = SparseRows.of(batch["history"]).located(ids)
+        shares = rated.weights / norms[rated.keys]
+        users = pd.util.hash_array(np.asarray(batch["user_id"]) + seed)
+        draws = pd.util.hash_array(users[rated.rows] + ids.values[rated.keys].view(np.uint64)) / 2.0**64
+        raised = np.copysign(np.maximum(np.abs(shares), floor), shares)
+        kept = replace(rated, weights=raised).where(draws * floor < np.abs(shares))
+        bands = {name: nest(kept.sizes(), np.asarray(movies[name])[kept.keys]) for name in ("band", "lowest_band")}
+        history = replace(kept, keys=ids.values[kept.keys]).to_column()
+        yield pa.record_batch({"user_id": batch["user_id"], "history": history, **bands})
+
+
+def rating_shares(
+    histories: DataFrame, totals: DataFrame, threshold: float = 0.0, floor: float = 0.0, seed: int = 0
 ) -> DataFrame:
-    """Per movie, its cosines with other movies as the vector ``similar``, and optionally their ``common`` raters.
+    """The histories with each non-zero rating as its share in its movie's unit vector.
 
-    Users are hashed into blocks of bounded size, which spreads a much-rated movie over all of them. Movies are
-    hashed into stripes, which spreads a very heavy rater; a user goes to the stripes in which they rated something.
-    If ``one_sided``, each two movies appear once. Cosines below ``least`` may be left out.
+    Each rating comes with its movie's ``band``, and the ``lowest_band`` in which that can have a cosine of
+    ``threshold``. A share below ``floor`` is either raised to it or dropped, by a seeded draw that keeps its mean.
     """
-    norms = totals.where("rating_squares > 0").selectExpr("movie_id", "sqrt(rating_squares) as norm")
-    longest = histories.selectExpr("zeroifnull(max(size(history.keys)))")
-    steps = [lambda: SideTable(norms, "movie_id"), lambda: measure(histories), longest.first]
-    movies, size, (heaviest,) = concurrently(histories.sparkSession, steps)
-
-    schema = f"user_id bigint, shares {vectors.VECTOR}"
-    shares = movies.look_up(histories, ["user_id"], F.col("history.keys"), _divide_by_norms, schema)
-    shares = thin_out(shares) if thin_out else shares
-    blocks = max(1, math.ceil(size.bytes / limit(histories.sparkSession, SHARD_BYTES)))
-    stripes = max(1 + heaviest**2 // PRODUCTS_PER_TASK, math.ceil(task_count(norms, movies.size.rows) / blocks))
-    touched = F.explode(F.array_distinct(F.transform("shares.keys", lambda movie: stripe_of(movie, stripes))))
-    tile = (bucket("user_id", blocks) * stripes + F.col("tile")).cast("int")
-    tiles = shares.withColumn("tile", touched).withColumn("tile", tile).repartitionById(blocks * stripes, "tile")
-
-    def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        users = pa.Table.from_batches(list(batches))
-        return _tile_products(users, stripes, one_sided, count_raters, least if blocks == 1 else None)
-
-    schema = f"movie_id bigint, block bigint, similar {vectors.VECTOR}" + f", common {vectors.VECTOR}" * count_raters
-    partial, parts = tiles.groupBy("tile").applyInArrow(multiply, schema), blocks
-    while parts > 1:
-        parts = math.ceil(parts / FAN_IN)
-        partial = add_up(partial.withColumn("block", bucket("block", parts).cast("bigint")), ["movie_id", "block"])
-    return partial.drop("block")
+    fewest_raters = F.greatest(F.pow(threshold * F.col("norm") / F.col("rating_peak"), 2) * (1 - 1e-9), F.lit(1.0))
+    raters = {"band": F.col("rating_count"), "lowest_band": fewest_raters}
+    bands = [F.floor(F.log(float(BAND_RATIO), count)).cast("tinyint").alias(name) for name, count in raters.items()]
+    movies = SideTable(movie_norms(totals).select("movie_id", "norm", *bands), "movie_id")
+    schema = f"user_id bigint, history {vectors.VECTOR}, band array<tinyint>, lowest_band array<tinyint>"
+    kernel = functools.partial(_to_shares, floor=floor, seed=seed)
+    return movies.look_up(histories, ["user_id"], F.col("history.keys"), kernel, schema)
 
 
 def similar_movie_vectors(histories: DataFrame, totals: DataFrame) -> DataFrame:
     """Per movie, the vector ``similar`` of its cosines with every movie that shares a rater, itself too."""
-    return _movie_products(histories, totals)
-
 
-def _pairs(products: DataFrame, **figures: Column) -> DataFrame:
+    def multiply(tile: Tile) -> Iterator[dict]:
+        ids = tile.movie_ids
+        by_user, by_movie = SparseMatrix(tile.cells, len(ids)), tile.cells.transposed(len(ids))
+        for start, stop in block_ranges(len(tile.own), len(ids)):
+            cosines = by_user.multiply(by_movie.take(tile.own[start:stop]))
+            yield {"movie_id": ids[tile.own[start:stop]], "similar": to_vectors(cosines, ids, cosines != 0)}
+
+    return summed_over_tiles(rating_shares(histories, totals), histories, multiply, ["movie_id"], "similar")
+
+
+def _pair_sums(tile: Tile, least: float | None) -> Iterator[dict]:
+    """Each pair within reach once: with its ``common`` raters or, given a ``least`` cosine, if it may reach that."""
+    ids, by_movie = tile.movie_ids, tile.cells.transposed(len(tile.movie_ids))
+    bands, lowest = tile.by_movie("band"), tile.by_movie("lowest_band")
+    for band in np.unique(bands):
+        others, askers = np.flatnonzero(bands == band), tile.own[(lowest[tile.own] <= band) & (band <= bands[tile.own])]
+        by_user = SparseMatrix(tile.cells.located(pd.Index(others)), len(others))
+        raters = by_user.mapped(lambda weight: (weight != 0).astype(float)) if least is None else None
+        for start, stop in block_ranges(len(askers), len(others)):
+            own, movies = askers[start:stop], by_movie.take(askers[start:stop])
+            sums = {"similar": by_user.multiply(movies)}
+            if raters:
+                sums["common"] = raters.multiply(movies.ones())
+                present = sums["common"] > 0
+            else:
+                present = sums["similar"] >= least if tile.has_all_users else sums["similar"] != 0
+            present &= (ids[others] > ids[own, None]) | (bands[own, None] > band)
+            yield {"movie_id": ids[own], **{name: to_vectors(sums[name], ids[others], present) for name in sums}}
+
+
+def _pairs(sums: DataFrame, **figures: Column) -> DataFrame:
     entries = F.inline(F.arrays_zip("similar.keys", *figures.values(), "similar.weights"))
-    pairs = products.select(F.col("movie_id").alias("movie_a"), entries.alias("movie_b", *figures, "similarity"))
-    return pairs.withColumn("similarity", F.expr("greatest(-1d, least(1d, similarity))"))
+    return sums.select("movie_id", entries.alias("other_id", *figures, "cosine")).selectExpr(
+        "least(movie_id, other_id) as movie_a",
+        "greatest(movie_id, other_id) as movie_b",
+        *figures,
+        "greatest(-1d, least(1d, cosine)) as similarity",
+    )
 
 
 def movie_pair_cosines(histories: DataFrame, totals: DataFrame) -> DataFrame:
     """One row per two movies that share a rater, with the number of ``common_users`` and their ``similarity``."""
-    products = _movie_products(histories, totals, one_sided=True, count_raters=True)
-    return _pairs(products, common_users=F.col("common.weights").cast("array<bigint>"))
+    shares, multiply = rating_shares(histories, totals), functools.partial(_pair_sums, least=None)
+    sums = summed_over_tiles(shares, histories, multiply, ["movie_id"], "similar", "common")
+    return _pairs(sums, common_users=F.col("common.weights").cast("array<bigint>"))
 
 
 def strong_movie_pairs(histories: DataFrame, totals: DataFrame, threshold: float = 0.1, seed: int = 42) -> DataFrame:
     """Estimates for the movie pairs whose cosine reaches ``threshold``, from far fewer products as users grow.
 
-    This is dimension-independent sampling (DIMSUM; Zadeh and Carlsson, 2013). A rating that weighs little in
+    The bands rule out the pairs of a much-rated and a little-rated movie, which loses nothing. Two much-rated movies
+    are left to dimension-independent sampling (DIMSUM; Zadeh and Carlsson, 2013). A rating that weighs little in
     its movie's unit vector is kept with a probability in proportion to that weight, and counts for more if it
     is kept, so estimates are unbiased. Their standard error near the threshold is about a twentieth of it,
     and the cut at three quarters of it is five such errors away from both it and half of it.
     """
-    floor = threshold / 10
-
-    def is_drawn(entry: Column) -> Column:
-        draw = F.pmod(F.xxhash64(F.lit(seed), "user_id", entry.key), F.lit(2**32)) / 2**32
-        return draw * floor < F.abs(entry.weight)
+    shares, least = rating_shares(histories, totals, threshold, threshold / 10, seed), 0.75 * threshold
+    sums = summed_over_tiles(shares, histories, functools.partial(_pair_sums, least=least), ["movie_id"], "similar")
+    return _pairs(sums).where(F.col("similarity") >= least)
 
-    def sample(users: DataFrame) -> DataFrame:
-        drawn = users.withColumn("drawn", F.filter(vectors.entries("shares"), is_drawn))
-        raised = F.transform("drawn.weight", lambda weight: F.signum(weight) * F.greatest(F.abs(weight), F.lit(floor)))
-        return drawn.select("user_id", vectors.vector(F.col("drawn.key"), raised).alias("shares"))
 
-    least = 0.75 * threshold
-    products = _movie_products(histories, totals, one_sided=True, thin_out=sample, least=least)
-    return _pairs(products).where(F.col("similarity") >= least)
+def product_count(shares: DataFrame) -> int:
+    """How many products of two ratings a table of pairs takes from these ``rating_shares``."""
+    partners = "zip_with(lowest_band, band, (low, high) -> size(filter(band, other -> other between low and high)))"
+    return shares.selectExpr(f"zeroifnull(sum(aggregate({partners}, 0L, (total, n) -> total + n)))").first()[0]

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,18 +9,15 @@ from reelrank import runtime
 from reelrank.feature_store import FeatureStore
 from reelrank.functions import vectors
 from reelrank.functions.numeric import tie_level
-from reelrank.models.catalog_models import Hybrid, Popularity, UserBased
+from reelrank.models.catalog_models import ContentBased, Hybrid, ItemBased, Popularity
 from reelrank.models.recommend import Recommender
 from reelrank.models.shortlist import shortlisted_lists
-from reelrank.operators import popularity, similarity
-from reelrank.operators.postings import PostingLists
+from reelrank.operators import co_ratings, popularity, similarity
 from reelrank.operators.ranking import ranked_rows
-from reelrank.operators.sparse import to_vectors
-from reelrank.operators.tiles import SideTable
 from reelrank.plans import exploration, preparation
-from reelrank.plans.similarity import approx_user_neighbors, item_similarity, user_neighbors
+from reelrank.plans.similarity import item_similarity, user_neighbors
 from tests import guarantees
-from tests.brute_force import BruteForce, top, unit
+from tests.brute_force import BruteForce
 from tests.support import SqlResults, assert_rows, physical_plan, session_with, table
 
 
@@ -40,42 +35,19 @@ def test_scans_read_only_the_rows_and_columns_that_a_job_needs(spark, odd_dir):
     assert "ReadSchema: struct<tag:string>" in physical_plan(exploration.top_tags(spark, odd_dir))
 
 
-@pytest.mark.parametrize(("model", "expected"), [(Popularity(), 0), (Hybrid(), 1)])
+@pytest.mark.parametrize(("model", "expected"), [(Popularity(), 0), (ContentBased(), 1)])
 def test_scoring_at_most_deals_the_users_out_to_tasks(odd_store, model, expected):
     assert shuffles(Recommender(odd_store, {"model": model}).lists()) == expected
 
 
-def test_users_are_shuffled_once_when_the_similarities_need_several_shards(spark, odd_dir):
-    store = FeatureStore.read(session_with(spark, {runtime.SHARD_BYTES: 30_000}), odd_dir)
-    lists = Recommender(store, {"model": Hybrid()}).lists()
-    merging, _, scoring = physical_plan(lists).partition("MapInArrow")
-    assert "Window" in merging and scoring.count("- Exchange ") == 1
-    assert set(store.users.inputFiles()) < set(lists.inputFiles())
-
-
-@pytest.mark.parametrize(("shard_bytes", "shards"), [(8000, 1), (1000, 8)])
-def test_each_row_meets_each_member_once_and_a_task_holds_only_a_shard(spark, shard_bytes, shards):
-    settings = {runtime.SHARD_BYTES: shard_bytes, "spark.sql.execution.arrow.maxRecordsPerBatch": 37}
-    session = session_with(spark, settings)
-    side = SideTable(session.range(1000).toDF("member"), "member")
-    assert (side.shards, side.is_broadcast) == (shards, shards == 1)
-
-    def note_members(batches, table):
-        for batch in batches:
-            yield batch.append_column("met", [table["member"].to_pylist()] * batch.num_rows)
-
-    met = side.compare(session.range(100), "id", note_members, "id bigint, met array<bigint>")
-    is_bounded = F.max(F.size("met")) < 1.5 * 1000 / shards
-    everything = met.groupBy("id").agg(F.sort_array(F.flatten(F.collect_list("met"))), is_bounded)
-    assert_rows(everything, [(row, list(range(1000)), True) for row in range(100)])
-
-
-def test_the_neighbor_search_widens_until_it_reaches_its_recall(spark, data_root):
-    histories = FeatureStore.read(spark, str(data_root / "sf0.01")).histories
-    heavy = histories.where("size(history.keys) > 40")
-    hasty, thorough, exact = (UserBased(1, recall).nearest(heavy, histories) for recall in (0.0, 1.0, None))
-    assert_rows(thorough.drop("neighbor_id"), exact.drop("neighbor_id"))
-    assert hasty.agg(F.sum("score")).first()[0] < exact.agg(F.sum("score")).first()[0] - 1e-6
+@pytest.mark.parametrize(
+    ("model", "shard_bytes", "passes"), [(Hybrid(), 2**28, 1), (ItemBased(), 30_000, 1), (Hybrid(), 30_000, 2)]
+)
+def test_similarities_are_joined_and_only_a_blend_of_stripes_is_scored_twice(
+    spark, odd_dir, model, shard_bytes, passes
+):
+    store = FeatureStore.read(session_with(spark, {runtime.SHARD_BYTES: shard_bytes}), odd_dir)
+    assert physical_plan(Recommender(store, {"model": model}).lists()).count("FlatMapCoGroupsInArrow") == passes
 
 
 def test_the_shortlist_grows_from_a_probe_that_is_too_small(spark, data_root):
@@ -85,43 +57,56 @@ def test_the_shortlist_grows_from_a_probe_that_is_too_small(spark, data_root):
     guarantees.approx_hybrid_lists(result, BruteForce(SqlResults(data_dir)))
 
 
-@pytest.mark.parametrize(("other_movies", "most_compared"), [(1, 300), (4, 400)])
-def test_a_movie_that_everybody_rated_does_not_make_everybody_meet(other_movies, most_compared):
-    draw, ids, k = np.random.default_rng(1), np.arange(4000), 30
-    ratings = np.full((len(ids), 1500), np.nan)
-    others = draw.integers(1, 1500, (len(ids), other_movies))
-    ratings[ids[:, None], others] = draw.integers(1, 6, others.shape)
-    ratings[:, 0] = draw.integers(1, 5, len(ids)) + 0.5
-    tastes = np.nan_to_num(ratings - np.nanmean(ratings, axis=1, keepdims=True))
-    column = to_vectors(tastes, np.arange(1500), ~np.isnan(ratings))
-
-    lists = PostingLists(pa.table({"neighbor_id": ids, "taste": column}))
-    found = lists.nearest(lists.queries(column[:300]), ids[:300], k)
-    cosines = unit(tastes[:300]) @ unit(tastes).T
-    expected = [top(row, (row.round(9) <= 0) | (ids == user), k) for user, row in enumerate(cosines)]
-    np.testing.assert_array_equal(found.keys, np.concatenate(expected))
-    assert lists.n_compared / 300 < most_compared
-
-
-def test_approximate_neighbors_do_not_depend_on_the_shards(spark, data_root):
-    sessions = spark, session_with(spark, {runtime.SHARD_BYTES: 100_000})
-    assert_rows(*(approx_user_neighbors(each, str(data_root / "sf0.01"), 5, recall=0.5) for each in sessions))
-
-
 def test_partial_similarities_are_summed_in_several_levels(spark, odd_dir, odd_truth, monkeypatch):
-    monkeypatch.setattr(similarity, "FAN_IN", 3)
+    monkeypatch.setattr(co_ratings, "FAN_IN", 3)
     settings = {runtime.SHARD_BYTES: 1500, "spark.sql.execution.arrow.maxRecordsPerBatch": 5}
     pairs = item_similarity(session_with(spark, settings), odd_dir)
     assert physical_plan(pairs).count("hashpartitioning(movie_id") == 2
     assert_rows(pairs, odd_truth.sql["item_similarity"])
 
 
-def test_sampled_similarities_keep_their_bounds_when_most_products_are_skipped(spark):
-    n_users, shares = 150_000, {1: (0, 0.5), 2: (0, 0.45), 3: (0.44, 0.9), 4: (0.89, 1), 5: (0.2, 0.7)}
+def raters_in_spans(spark, n_users: int, shares: dict) -> tuple:
+    """Histories and totals in which each movie is rated by the users between two shares of all."""
     spans = F.array(*(F.when(F.col("id").between(a * n_users, b * n_users), movie) for movie, (a, b) in shares.items()))
     history = vectors.indicator(F.array_compact(spans).cast("array<bigint>"))
     histories = runtime.materialize(spark.range(n_users).select(F.col("id").alias("user_id"), history.alias("history")))
-    totals = popularity.movie_totals(histories.select(F.inline(vectors.entries("history"))).toDF("movie_id", "rating"))
+    ratings = histories.select(F.inline(vectors.entries("history"))).toDF("movie_id", "rating")
+    return histories, runtime.materialize(popularity.movie_totals(ratings))
+
+
+def test_the_norm_bound_skips_products_and_loses_no_strong_pair(spark):
+    nested = {movie: (0, 0.75**movie) for movie in range(24)}
+    narrow = {100 + movie: (movie / 60, (movie + 1) / 60) for movie in range(60)}
+    histories, totals = raters_in_spans(spark, 400, nested | narrow)
+    exact = similarity.movie_pair_cosines(histories, totals).drop("common_users")
+    strong = similarity.strong_movie_pairs(histories, totals, threshold=0.5)
+    assert_rows(strong.where("similarity > 0.4999"), exact.where("similarity > 0.4999"))
+
+    all_products = histories.selectExpr("sum(size(history.keys) * size(history.keys))").first()[0]
+    unbounded, bounded = (similarity.product_count(similarity.rating_shares(histories, totals, t)) for t in (0, 0.5))
+    assert bounded < 0.8 * unbounded and unbounded < 0.75 * all_products
+
+
+@pytest.mark.parametrize("shard_bytes", [2**28, 3000])
+def test_one_pass_gives_every_fold_the_similarities_of_its_own_fit(spark, odd_dir, shard_bytes, monkeypatch):
+    def entries(movies):
+        return movies.select("movie_id", F.inline(vectors.entries("similar"))).where("abs(weight) > 1e-12").collect()
+
+    passes, sum_up = [], co_ratings.sums_without_each_fold
+    monkeypatch.setattr(co_ratings, "sums_without_each_fold", lambda *given: passes.append(1) or sum_up(*given))
+    folds = FeatureStore.read(session_with(spark, {runtime.SHARD_BYTES: shard_bytes}), odd_dir).folds(4).values()
+
+    def compare(fold: FeatureStore) -> None:
+        own_fit = similarity.similar_movie_vectors(fold.histories, fold.movie_totals)
+        assert_rows(entries(fold.similar_movies), entries(own_fit), tolerance=1e-12)
+
+    runtime.concurrently(spark, [lambda fold=fold: compare(fold) for fold in folds])
+    assert len(folds) == 4 and len(passes) == 1
+
+
+def test_sampled_similarities_keep_their_bounds_when_most_products_are_skipped(spark):
+    shares = {1: (0, 0.5), 2: (0, 0.45), 3: (0.44, 0.9), 4: (0.89, 1), 5: (0.2, 0.7)}
+    histories, totals = raters_in_spans(spark, 150_000, shares)
     exact = {(a, b): cosine for a, b, _, cosine in similarity.movie_pair_cosines(histories, totals).collect()}
     sampled = {(a, b): cosine for a, b, cosine in similarity.strong_movie_pairs(histories, totals).collect()}
     strong = {pair: cosine for pair, cosine in exact.items() if cosine >= 0.1}

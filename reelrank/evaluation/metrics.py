@@ -24,6 +24,15 @@ ACCURACY = {
     "map_at_k": "average_precision",
     "mrr_at_k": "reciprocal_rank",
 }
+PER_LIST = [
+    "precision_at_k",
+    "recall_at_k",
+    "hit_rate_at_k",
+    "ndcg_at_k",
+    "average_precision",
+    "reciprocal_rank",
+    "diversity",
+]
 
 
 def relevant_movies(ratings: DataFrame, relevant_from: float = RELEVANT_RATING) -> DataFrame:

@@ -16,11 +16,15 @@ from reelrank.operators.splits import RELEVANT_RATING
 from reelrank.runtime import materialize, small_table
 
 
-def evaluated_users(store: FeatureStore) -> DataFrame:
-    """The users with a train ``history`` and ``relevant`` test movies."""
+def train_users(store: FeatureStore) -> DataFrame:
+    """The users with a train ``history``, and their ``relevant`` test movies."""
     relevant = F.filter("test", lambda held_out: held_out.rating >= RELEVANT_RATING)["movie_id"]
-    users = store.users.select("user_id", "history", relevant.alias("relevant"))
-    return users.where("size(history.keys) > 0 and size(relevant) > 0")
+    return store.users.where("size(history.keys) > 0").select("user_id", "history", relevant.alias("relevant"))
+
+
+def evaluated_users(store: FeatureStore) -> DataFrame:
+    """The ``train_users`` who have a relevant movie."""
+    return train_users(store).where("size(relevant) > 0")
 
 
 def measured_lists(
@@ -43,10 +47,21 @@ class Trial:
     def run(cls, recommender: Recommender, k: int = LIST_LENGTH, diversity: bool = True) -> Trial:
         """Try the models on all ``evaluated_users``. Only diversity needs content features."""
         store = recommender.store
-        lists = measured_lists(recommender, evaluated_users(store), k)
+        return cls.of(store, list(recommender.models), recommender.lists(evaluated_users(store), k), k, diversity)
+
+    @classmethod
+    def of(cls, store: FeatureStore, names: Sequence[str], lists: DataFrame, k: int, diversity: bool = True) -> Trial:
+        """Measure lists of ``items`` that were made for ``train_users``; only those of the evaluated users count."""
+        evaluated = lists.where("size(relevant) > 0").selectExpr(*LIST_KEY, "relevant", "items.movie_id as movie_ids")
+        return cls(store, names, evaluated).cut_to(k, diversity)
+
+    def cut_to(self, k: int, diversity: bool = True) -> Trial:
+        """The trial of the first ``k`` movies of each list. Nothing is scored again."""
+        lists = self.lists.select(*LIST_KEY, "relevant", F.slice("movie_ids", 1, k).alias("movie_ids"))
+        lists = metrics.with_accuracy(lists, k)
         if diversity:
-            lists = metrics.with_diversity(lists, LIST_KEY, store.content)
-        return cls(store, list(recommender.models), materialize(lists))
+            lists = metrics.with_diversity(lists, LIST_KEY, self.store.content)
+        return replace(self, lists=materialize(lists))
 
     def only(self, names: Iterable[str]) -> Trial:
         names = list(names)

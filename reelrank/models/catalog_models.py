@@ -127,7 +127,7 @@ class UserBased(CatalogModel):
             F.array_min(F.filter(F.lit(sizes), lambda size: size >= F.col("rank"))).cast("bigint").alias("within"),
             vectors.scaled("history", F.col("score")).alias("sums"),
         )
-        votes = add_up(ballots, ["user_id", "within"]).groupBy("user_id")
+        votes = store.beside_users(add_up(ballots, ["user_id", "within"])).groupBy("user_id")
         votes = votes.agg(F.collect_list(F.struct("within", "sums")).alias("votes"))
         return audience.join(votes.hint("merge"), "user_id", "left")
 

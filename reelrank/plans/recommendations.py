@@ -28,6 +28,7 @@ from reelrank.operators import ranking
 from reelrank.operators.ranking import LIST_LENGTH, ranked_rows
 from reelrank.plans.preparation import clean_movies, train_ratings
 from reelrank.runtime import concurrently, materialize, output_folder
+from reelrank.saved_store import open_store
 from reelrank.sources import sinks
 from reelrank.sources.tables import read_table
 
@@ -37,7 +38,7 @@ _LIST_COLUMNS = ["user_id", "rank", "movie_id", "title", "genres", "score"]
 def _titled_lists(
     spark: SparkSession, data_dir: str, model: CatalogModel, k: int, details: Mapping[str, CatalogModel] | None = None
 ) -> DataFrame:
-    store = FeatureStore.read(spark, data_dir)
+    store = open_store(spark, data_dir)
     rows = ranked_rows(Recommender(store, {"lists": model}).lists(k=k, details=details))
     return ranking.with_titles(rows, store.catalog).select(*_LIST_COLUMNS, *(details or ()))
 
@@ -87,9 +88,11 @@ def approx_hybrid_lists(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH
     return rows.withColumn("score", tie_level(F.col("score")))
 
 
-def explain_hybrid_lists(spark: SparkSession, data_dir: str, k: int = LIST_LENGTH) -> DataFrame:
+def explain_hybrid_lists(
+    spark: SparkSession, data_dir: str, k: int = LIST_LENGTH, model: Hybrid = Hybrid()
+) -> DataFrame:
     """A readable reason for every movie in every user's hybrid list."""
-    recommender = Recommender(FeatureStore.read(spark, data_dir), {"hybrid": Hybrid()})
+    recommender = Recommender(open_store(spark, data_dir), {"hybrid": model})
     return serving.explained_lists(recommender, "hybrid", k).select("user_id", "rank", "movie_id", "reason")
 
 

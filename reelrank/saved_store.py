@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import json
 from collections.abc import Callable, Mapping
 
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 
 from reelrank.feature_store import FeatureStore
 from reelrank.operators import cleaning, content, svd
+from reelrank.operators.side_tables import task_count
 from reelrank.runtime import concurrently, materialize, once
 from reelrank.sources import files, sinks
+from reelrank.sources.bucketed import read_bucketed, write_bucketed
 from reelrank.sources.datasets import Dataset
 from reelrank.sources.tables import RATINGS
 
@@ -26,26 +29,31 @@ PROCESSED_TABLES = {
     ),
     "movie_content_features": "movie_id bigint, feature string, value double",
 }
-_MODEL_TABLES = (*PROCESSED_TABLES, "users", "user_neighbors", "movie_similarity", "movie_factors")
+_BY_USER = ("users", "user_neighbors")
+_MODEL_TABLES = (*PROCESSED_TABLES, *_BY_USER, "movie_similarity", "movie_factors")
 
 
 class NotSavedError(FileNotFoundError):
     """Saved tables or models are missing or incomplete."""
 
 
-def save_processed_tables(store: FeatureStore, output_dir: str) -> dict[str, DataFrame]:
-    """Write the five processed tables as CSV, and return them as read back."""
+def _save_processed(store: FeatureStore, folder: str, save: Callable[..., DataFrame]) -> dict[str, DataFrame]:
     tables = {
-        "movies_clean": lambda: cleaning.with_tag_text(store.catalog, store.tags),
+        "movies_clean": lambda: store.described_catalog,
         "ratings_train": lambda: store.train,
         "ratings_test": lambda: store.test,
         "movie_popularity": lambda: store.popularity,
         "movie_content_features": lambda: store.content_features,
     }
-    writes = [lambda name=name: sinks.save_csv(tables[name](), output_dir, name) for name in tables]
+    writes = [lambda name=name: save(tables[name](), folder, name) for name in tables]
     return dict(zip(tables, concurrently(store.spark, writes)))
 
 
+def save_processed_tables(store: FeatureStore, output_dir: str) -> dict[str, DataFrame]:
+    """Write the five processed tables as CSV, and return them as read back."""
+    return _save_processed(store, output_dir, sinks.save_csv)
+
+
 class ProcessedStore(FeatureStore):
     """The store of the five processed tables. Models and hold-out reports can start from it, without raw input."""
 
@@ -68,6 +76,10 @@ class ProcessedStore(FeatureStore):
     def catalog(self) -> DataFrame:
         return self.tables["movies_clean"].drop("tag_text")
 
+    @property
+    def described_catalog(self) -> DataFrame:
+        return self.tables["movies_clean"]
+
     @property
     def popularity(self) -> DataFrame:
         return self.tables["movie_popularity"]
@@ -77,29 +89,27 @@ class ProcessedStore(FeatureStore):
         return materialize(content.by_movie(self.tables["movie_content_features"]))
 
 
-def save_models(processed: ProcessedStore, folder: str, neighbors: int, components: int) -> None:
-    """Fit what the six standard models need, and save it for a ``FittedStore``.
+def save_models(store: FeatureStore, folder: str, neighbors: int, components: int) -> None:
+    """Fit what the six standard models need, and save it with the processed tables for a ``FittedStore``.
 
     Each fit goes to a new numbered folder and counts once its manifest is there, so serving never sees half a fit.
+    The tables of users are bucketed alike, so that reports and tuning join and score them where they lie.
     """
-    spark = processed.spark
+    spark = store.spark
     number = max((int(each.rpartition("-")[2]) + 1 for each in _fit_folders(spark, folder)), default=0)
-    fit_dir = f"{folder}/fit-{number:06d}"
-
-    def save(tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-        writes = [lambda name=name: sinks.save_parquet(tables[name](), fit_dir, name) for name in tables]
-        return dict(zip(tables, concurrently(spark, writes)))
-
-    store = ProcessedStore(save({name: lambda table=table: table for name, table in processed.tables.items()}))
-    fits = {
-        "users": lambda: store.users,
-        "user_neighbors": lambda: store.neighbors(neighbors),
-        "movie_similarity": lambda: store.similar_movies,
-        "movie_factors": lambda: store.decomposition(components).movies,
-    }
-    save(fits)
+    # Spark does not take a single bucket for a partitioning by hash.
+    fit_dir, buckets = f"{folder}/fit-{number:06d}", max(task_count(store.users, store.users.count()), 2)
+    steps = [
+        lambda: write_bucketed(store.neighbors(neighbors), f"{fit_dir}/user_neighbors.parquet", "user_id", buckets),
+        lambda: sinks.save_parquet(store.decomposition(components).movies, fit_dir, "movie_factors"),
+        lambda: sinks.save_parquet(store.similar_movies, fit_dir, "movie_similarity"),
+        lambda: write_bucketed(store.users, f"{fit_dir}/users.parquet", "user_id", buckets),
+        lambda: _save_processed(store, fit_dir, sinks.save_parquet),
+    ]
+    concurrently(spark, steps)
     decomposition = {name: value for name, value in vars(store.decomposition(components)).items() if name != "movies"}
-    sinks.save_json(spark, fit_dir, "manifest", {"neighbors": neighbors, "components": components, **decomposition})
+    sizes = {"neighbors": neighbors, "components": components, "user_buckets": buckets}
+    sinks.save_json(spark, fit_dir, "manifest", sizes | decomposition)
 
 
 def _fit_folders(spark: SparkSession, folder: str) -> list[str]:
@@ -122,8 +132,18 @@ class FittedStore(ProcessedStore):
         if missing := [name for name in _MODEL_TABLES if not files.is_committed(spark, f"{fit_dir}/{name}.parquet")]:
             raise NotSavedError(f"The saved models in {fit_dir} lack {', '.join(missing)}; run fit_models again.")
         self._manifest = json.loads(files.read_text(spark, f"{fit_dir}/manifest.json"))
-        reads = [lambda name=name: spark.read.parquet(f"{fit_dir}/{name}.parquet") for name in _MODEL_TABLES]
-        super().__init__(dict(zip(_MODEL_TABLES, concurrently(spark, reads))))
+
+        def read(name: str) -> DataFrame:
+            path, buckets = f"{fit_dir}/{name}.parquet", self._manifest["user_buckets"]
+            return read_bucketed(spark, path, "user_id", buckets) if name in _BY_USER else spark.read.parquet(path)
+
+        tables = concurrently(spark, [functools.partial(read, name) for name in _MODEL_TABLES])
+        super().__init__(dict(zip(_MODEL_TABLES, tables)))
+
+    @property
+    def sizes(self) -> tuple[int, int]:
+        """The numbers of neighbors and of components that were saved."""
+        return self._manifest["neighbors"], self._manifest["components"]
 
     def _require(self, name: str, wanted: int) -> None:
         if wanted > self._manifest[name]:
@@ -133,6 +153,12 @@ class FittedStore(ProcessedStore):
     def users(self) -> DataFrame:
         return self.tables["users"]
 
+    def beside_users(self, rows: DataFrame) -> DataFrame:
+        """Spark leaves out this shuffle for rows that come from the bucketed tables."""
+        return rows.repartition(self._manifest["user_buckets"], "user_id")
+
+    by_user = beside_users
+
     @property
     def similar_movies(self) -> DataFrame:
         return self.tables["movie_similarity"]
@@ -146,3 +172,8 @@ class FittedStore(ProcessedStore):
         self._require("components", components)
         manifest = self._manifest
         return svd.Decomposition(self.tables["movie_factors"], manifest["singular_values"], manifest["is_truncated"])
+
+
+def open_store(spark: SparkSession, folder: str) -> FeatureStore:
+    """The last fit in ``folder`` if it holds saved models, and else the store of the raw input there."""
+    return FittedStore(spark, str(folder)) if _fit_folders(spark, str(folder)) else FeatureStore.read(spark, folder)

@@ -21,6 +21,15 @@ MODELS = ["popularity", "user_cf", "item_cf", "matrix_factorization", "content_b
 ACCURACY = ["precision_at_k", "recall_at_k", "ndcg_at_k", "hit_rate_at_k", "map_at_k", "mrr_at_k"]
 METRICS = [*ACCURACY, "coverage", "diversity"]
 GRID_METRICS = ["ndcg_at_k", "map_at_k", "precision_at_k", "recall_at_k"]
+BIAS = ["avg_rating_count", "avg_rating_mean", "avg_weighted_rating", "popular_item_ratio"]
+SEGMENT_PLACES = ["segment_train_users", "ndcg_rank", "ndcg_gap"]
+REPORT_FIGURES = {
+    "model_comparison": [*METRICS, "evaluated_users"],
+    "ablation_report": [*METRICS, "evaluated_users", "ndcg_gain_percent"],
+    "segment_report": [*METRICS[:4], "coverage", "diversity", "evaluated_users", *SEGMENT_PLACES],
+    "popularity_bias_report": [*BIAS, "recommended_catalog_coverage", "evaluated_users"],
+    "significance_report": ["mean_ndcg_a", "mean_ndcg_b", "diff", "p_value", "significant"],
+}
 DEFAULT_BLEND = (0.45, 0.35, 0.2)
 ABLATIONS = {
     "popularity_only": (0, 0, 1),
@@ -108,8 +117,8 @@ def _is_significant(p_value: float | None) -> bool:
 class Fit:
     """All models on one train set. The last row of every matrix stands for a user without ratings."""
 
-    def __init__(self, sql: SqlResults, test: pd.DataFrame) -> None:
-        train, features = sql.frame("train_ratings"), sql.frame("content_features")
+    def __init__(self, sql: SqlResults, test: pd.DataFrame, k: int = 10) -> None:
+        self.k, train, features = k, sql.frame("train_ratings"), sql.frame("content_features")
         self.figures = sql.frame("movie_popularity").set_index("movie_id").sort_index()
         self.catalog, self.size = self.figures.index, len(self.figures)
         self.users = pd.Index(sorted(set(train.user_id)))
@@ -183,10 +192,10 @@ class Fit:
     def per_user(self, scores: np.ndarray, decimals: int = 9, wanted: dict | None = None) -> pd.DataFrame:
         rows, wanted = [], wanted or self.relevant
         for row, relevant in zip(self.users.get_indexer(list(wanted)), wanted.values()):
-            listed = top(scores[row], self.seen[row], 10, decimals)
+            listed = top(scores[row], self.seen[row], self.k, decimals)
             cosines = (unit(self.content[listed]) @ unit(self.content[listed]).T)[np.triu_indices(len(listed), 1)]
             diversity = round(1 - cosines.mean(), 9) if len(cosines) else 0.0
-            rows.append([*accuracy(self.catalog.values[listed], relevant), diversity, listed])
+            rows.append([*accuracy(self.catalog.values[listed], relevant, self.k), diversity, listed])
         return pd.DataFrame(rows, list(wanted), [*ACCURACY, "diversity", "listed"])
 
     def summary(self, users: pd.DataFrame, metrics: Sequence[str] = (*METRICS, "users")) -> list:
@@ -201,12 +210,12 @@ class Fit:
 class BruteForce:
     """Each public method returns the rows of the job of its name."""
 
-    def __init__(self, sql: SqlResults) -> None:
-        self.sql = sql
+    def __init__(self, sql: SqlResults, k: int = 10) -> None:
+        self.sql, self.k = sql, k
 
     @cached_property
     def fit(self) -> Fit:
-        return Fit(self.sql, self.sql.frame("holdout_split").query("split == 'test'"))
+        return Fit(self.sql, self.sql.frame("holdout_split").query("split == 'test'"), self.k)
 
     @cached_property
     def validation(self) -> Fit:
@@ -275,6 +284,47 @@ class BruteForce:
                 rows.append((day, model, *self.fit.summary(users), len(relevant.keys() - set(self.fit.users))))
         return rows
 
+    def report_from_saved_models(self, lengths: Sequence[int] = (5, 10)) -> list[tuple]:
+        return [
+            (truth.k, report, "/".join(row[: -len(names)]), name, None if value is None else float(value))
+            for truth in (BruteForce(self.sql, k) for k in lengths)
+            for report, names in REPORT_FIGURES.items()
+            for row in getattr(truth, report)()
+            for name, value in zip(names, row[-len(names) :])
+        ]
+
+    def evaluate_custom_hybrid(self, weights: Sequence[float] = (0.5, 0.3, 0.2)) -> list[tuple]:
+        fit, scores = self.fit, self.fit.blend(weights)
+        order = ["precision_at_k", "recall_at_k", "hit_rate_at_k", "ndcg_at_k", "map_at_k", "mrr_at_k", "diversity"]
+        users = fit.per_user(scores)[order].assign(default_ndcg=fit.trials["hybrid"].ndcg_at_k)
+        figures = dict(zip(users.index, users.values.tolist()))
+        return [
+            (user, rank, fit.catalog[movie], scores[row, movie], self._reason("hybrid", row, movie))
+            + tuple(figures.get(user, [None] * 8))
+            for row, user in enumerate(fit.users)
+            for rank, movie in enumerate(top(scores[row], fit.seen[row], self.k), 1)
+        ]
+
+    @cached_property
+    def after_updates(self) -> BruteForce:
+        columns = self.sql.columns("clean_ratings")
+        merged = pd.DataFrame([row[:-1] for row in self.sql["merge_rating_updates"]], columns=columns, dtype=object)
+        types = {name: "float64" if name == "rating" else "Int64" for name in columns}
+        merged = merged.astype(types)
+        return BruteForce(self.sql.given(usable_ratings=merged, clean_ratings=merged))
+
+    def listed(self, model: str) -> list[tuple]:
+        lists = {user: self.fit.catalog[self.fit.list_of(model, user)] for user in self.fit.users}
+        return [(model, user, rank, movie) for user, movies in lists.items() for rank, movie in enumerate(movies, 1)]
+
+    def refit_saved_models(self) -> list[tuple]:
+        new, rows = self.after_updates, []
+        users = len(new.fit.users), len(new.fit.users.difference(self.fit.users))
+        for model, *figures in new.model_comparison():
+            before, now = ({(user, movie) for _, user, _, movie in truth.listed(model)} for truth in (self, new))
+            rows.append((model, *figures, *users, len(before & now) / len(before) if before else None))
+        return rows
+
     def fold_in_updated_users(self) -> list[tuple]:
         fit, updates = self.fit, self.sql.frame("stream_latest_ratings")
         newcomers = pd.Index(sorted(set(updates.user_id) - set(fit.users)))

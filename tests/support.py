@@ -59,6 +59,20 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_columns(frame: DataFrame) -> set[str]:
+    """The names of all columns that pass through a shuffle in the plan of ``frame``."""
+
+    def listed(sequence) -> list:
+        return [sequence.apply(place) for place in range(sequence.size())]
+
+    names, nodes = set(), [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        nodes += [node.initialPlan()] if node.nodeName() == "AdaptiveSparkPlan" else listed(node.children())
+        names |= {column.name() for column in listed(node.output())} if node.nodeName() == "Exchange" else set()
+    return names
+
+
 def rows_of(result: DataFrame | Iterable[Sequence]) -> list[tuple]:
     """The rows in an order that floating-point noise cannot change."""
     rows = [tuple(row) for row in (result.collect() if isinstance(result, DataFrame) else result)]

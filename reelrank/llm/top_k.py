@@ -1,13 +1,15 @@
 """Exact top-k search by inner product, with columnar branch and bound.
 
-Candidates are stored vertically, one row per dimension. Scores are accumulated a block of dimensions at a time.
-What the remaining dimensions can still add is at most the product of the two remaining norms, so after each block
-the candidates that can no longer reach a query's k-th best are dropped (after de Vries et al., 2002).
+Candidates are stored vertically, one row per dimension, so each query can read the dimensions in its own order: those
+in which it is largest first. Scores are accumulated a block of dimensions at a time. What the remaining ones can still
+add is at most the product of the two remaining norms, so after each block the candidates that can no longer reach the
+query's k-th best are dropped (after de Vries et al., 2002). Following a few leaders to the end gives that score early.
 """
 
 from __future__ import annotations
 
 import io
+import logging
 import math
 from collections.abc import Iterable, Iterator, Sequence
 
@@ -21,8 +23,7 @@ from reelrank.operators.ordering import top_per_group
 BLOCK_CELLS = 2**21
 
 _DIMENSION_BLOCKS = 8
-_QUERY_TILE, _CANDIDATE_TILE = 16, 4096
-_NO_SCORE = np.iinfo(np.int64).min
+_LEADERS_PER_MATCH = 4
 # No sum overflows 64 bits between two vectors whose norms are below this.
 _SAFE_NORM = 3e9
 
@@ -41,22 +42,26 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_cells: int =
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best candidates, or all if fewer.
 
     Both tables hold ``vec_id`` and an integer ``vector``. A query never finds its own id, and ties go to the smaller
-    id. Rows take no part if their id, vector or a component is null. A pair whose score does not fit 64 bits has its
-    true rank and a null ``score``. Short vectors count as padded with zeros, and of rows that repeat an id the
-    greatest vector stands. If either table is empty, so is the result.
+    id. Rows take no part if their id, vector or a component is null; a warning counts them. A pair whose score does
+    not fit 64 bits has its true rank and a null ``score``. Vectors may have any length, and short ones count as padded
+    with zeros. Of rows that repeat an id, the greatest vector stands. If either table is empty, so is the result.
+    Other columns are not read, whatever their names.
 
     Both sides are packed into blocks of about ``block_cells`` numbers. A task searches one block of candidates for
     one block of queries, so neither side has to fit anywhere as a whole.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
-    (n_queries, query_width), (n_candidates, candidate_width) = (
-        side.agg(F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1))).first() for side in (queries, candidates)
+    sizes = F.count("*"), F.greatest(F.max(F.size("vector")), F.lit(1)), F.count_if(_is_usable())
+    (n_queries, query_width, _), (n_candidates, candidate_width, n_usable) = (
+        side.agg(*sizes).first() for side in (queries, candidates)
     )
-    width = min(query_width, candidate_width)
-    n_blocks = max(math.ceil(n_queries * width / block_cells), 1)
-    cores = candidates.sparkSession.sparkContext.defaultParallelism
-    n_shards = max(math.ceil(n_candidates * width / block_cells), math.ceil(2 * cores / n_blocks))
+    if n_usable < n_candidates:
+        logging.getLogger(__name__).warning("%d vectors lack an id or a usable component.", n_candidates - n_usable)
+    width, cores = min(query_width, candidate_width), candidates.sparkSession.sparkContext.defaultParallelism
+    # The larger a shard, the higher the scores to beat in it. So idle cores get fewer queries, not fewer candidates.
+    n_shards = max(math.ceil(n_candidates * width / block_cells), 1)
+    n_blocks = max(math.ceil(n_queries * width / block_cells), math.ceil(2 * cores / n_shards))
 
     def tiled(side: DataFrame, name: str, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         packed = _packed(side, n_own, width).toDF(own, f"{name}_ids", f"{name}_columns")
@@ -77,10 +82,13 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int, block_cells: int =
     return top_per_group(found, ["query_id"], order, k).select("query_id", "rank", "vec_id", score)
 
 
+def _is_usable() -> Column:
+    return F.col("vec_id").isNotNull() & ~F.exists("vector", lambda value: value.isNull())
+
+
 def _packed(vectors: DataFrame, n_blocks: int, width: int) -> DataFrame:
     """One row per block: its number, its sorted ids, and a dimensions-by-vectors array in the narrowest type."""
-    usable = vectors.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    usable = usable.where(F.col("vec_id").isNotNull() & ~F.exists("vector", lambda value: value.isNull()))
+    usable = vectors.where(_is_usable()).select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     unique = usable.groupBy("vec_id").agg(F.max("vector").alias("vector"))
     padded = F.slice(F.concat("vector", F.array_repeat(F.lit(0).cast("long"), width)), 1, width)
     block = F.pmod(F.xxhash64("vec_id"), F.lit(n_blocks)).cast("int")
@@ -101,12 +109,6 @@ def _unpacked(batch: pa.RecordBatch, row: int, side: str) -> tuple[np.ndarray, n
     return batch[f"{side}_ids"][row].values.to_numpy(), np.load(io.BytesIO(batch[f"{side}_columns"][row].as_py()))
 
 
-def _remaining_norms(columns: np.ndarray, cuts: np.ndarray) -> np.ndarray:
-    """Each vector's norm over the dimensions from each cut on, rounded up so that bounds stay safe."""
-    mass = np.add.reduceat(np.square(columns, dtype=np.float64), cuts[:-1])
-    return np.sqrt(np.cumsum(np.vstack([mass, np.zeros(columns.shape[1])])[::-1], axis=0)[::-1]) * (1 + 1e-9)
-
-
 def _search(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int
 ) -> Iterator[pa.RecordBatch]:
@@ -159,54 +161,51 @@ def _search_bounded(
     query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, candidates: np.ndarray, k: int
 ) -> Iterator[pa.RecordBatch]:
     """Branch and bound, for vectors whose norms are below ``_SAFE_NORM``."""
-    # Dimensions that carry the most mass come first, so that the bounds tighten early.
-    order = np.argsort(-np.linalg.norm(queries, axis=1) * np.linalg.norm(candidates, axis=1))
-    cuts = np.linspace(0, len(order), min(_DIMENSION_BLOCKS, len(order)) + 1).astype(int)
-    query_rest, rest = _remaining_norms(queries[order], cuts), _remaining_norms(candidates[order], cuts)
-    # Floats multiply much faster than integers, and are exact as long as no sum needs more than 53 bits.
-    largest = query_rest[0].max() * rest[0].max()
-    exact_type, slack = (np.float64 if largest < 2.0**53 else np.int64), largest * 1e-12
-    queries, candidates = queries[order].astype(exact_type), candidates[order].astype(exact_type)
-
-    for first in range(0, len(query_ids), _QUERY_TILE):
-        tile = slice(first, first + _QUERY_TILE)
-        best = _Best(len(query_ids[tile]), k)
-        start = 0
-        while start < len(ids):
-            # Small tiles come first, to have scores to beat before most of the work is done.
-            stop = min(start + min(max(3 * start, 4 * k), _CANDIDATE_TILE), len(ids))
-            alive, to_beat = np.arange(start, stop), best.to_beat()[:, None]
-            scores = np.zeros((len(to_beat), len(alive)), exact_type)
-            for block in range(1, len(cuts)):
-                dimensions = slice(cuts[block - 1], cuts[block])
-                scores += queries[dimensions, tile].T @ candidates[dimensions].take(alive, axis=1)
-                bounds = scores + np.outer(query_rest[block, tile], rest[block, alive])
-                survives = (bounds >= to_beat - slack).any(axis=0)
-                if not survives.all():
-                    alive, scores = alive[survives], scores.compress(survives, axis=1)
-            scores = scores.astype(np.int64)
-            rows, columns = np.nonzero((scores > to_beat) & (query_ids[tile, None] != ids[alive]))
-            best.add(rows, ids[alive[columns]], scores[rows, columns])
-            start = stop
-        yield _matches(query_ids[tile][best.rows], best.ids, best.scores, pa.nulls(len(best.ids)))
-
-
-class _Best:
-    """The best ``k`` matches so far of each of a few queries, by query and rank."""
-
-    def __init__(self, n_queries: int, k: int) -> None:
-        self._n_queries, self._k = n_queries, k
-        self.rows = self.ids = self.scores = self._ranks = np.empty(0, np.int64)
-
-    def to_beat(self) -> np.ndarray:
-        """Each query's k-th score. Later candidates have larger ids, so they must exceed it."""
-        scores, is_last = np.full(self._n_queries, _NO_SCORE), self._ranks == self._k - 1
-        scores[self.rows[is_last]] = self.scores[is_last]
-        return scores
-
-    def add(self, rows: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        rows, ids, scores = np.append(self.rows, rows), np.append(self.ids, ids), np.append(self.scores, scores)
-        order = np.lexsort((ids, -scores, rows))
-        ranks = np.arange(len(order)) - np.searchsorted(rows[order], rows[order])
-        kept = order[ranks < self._k]
-        self.rows, self.ids, self.scores, self._ranks = rows[kept], ids[kept], scores[kept], ranks[ranks < self._k]
+    block, found = VerticalBlock(candidates), []
+    for query_id, query in zip(query_ids, queries.T):
+        # One more than k, since a query may be among the candidates.
+        places, scores = block.best(query, k + 1)
+        others = np.flatnonzero(ids[places] != query_id)[:k]
+        found.append((np.full(len(others), query_id), ids[places[others]], scores[others]))
+    columns = [np.concatenate(column) for column in zip(*found)]
+    yield _matches(*columns, pa.nulls(len(columns[0])))
+
+
+class VerticalBlock:
+    """Candidates as one row of ``columns`` per dimension. ``n_products`` counts the components that were scored."""
+
+    def __init__(self, columns: np.ndarray) -> None:
+        self._columns, self.n_products = columns, 0
+        self._masses = np.square(columns, dtype=np.int64).sum(axis=0)
+        self._largest_mass = int(self._masses.max())
+
+    def _values(self, dimensions: np.ndarray, places: np.ndarray, exact_type: type) -> np.ndarray:
+        self.n_products += len(dimensions) * len(places)
+        if 8 * len(places) < len(self._masses):
+            return self._columns[dimensions[:, None], places].astype(exact_type)
+        rows = self._columns[dimensions]
+        return (rows if len(places) == len(self._masses) else rows.take(places, axis=1)).astype(exact_type)
+
+    def best(self, query: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """The places and scores of the ``count`` highest inner products, best first; ties go to the lower place."""
+        squares = np.square(query, dtype=np.int64)
+        order, query_mass = np.argsort(-squares, kind="stable"), int(squares.sum())
+        # Floats multiply much faster than integers, and are exact as long as no sum outgrows their mantissa.
+        largest = max(query_mass, self._largest_mass)
+        exact_type = np.float32 if largest < 2**24 else np.float64 if largest < 2**53 else np.int64
+        query, masses = query.astype(exact_type), self._masses.astype(exact_type)
+        alive, scores, to_beat = np.arange(len(masses)), np.zeros(len(masses), exact_type), -np.inf
+
+        for dimensions in np.array_split(order, min(_DIMENSION_BLOCKS, len(order))):
+            values = self._values(dimensions, alive, exact_type)
+            scores += query[dimensions] @ values
+            masses -= np.einsum("dc,dc->c", values, values)
+            query_mass -= int(squares[dimensions].sum())
+            if len(alive) > (n_leaders := _LEADERS_PER_MATCH * count):
+                leaders = alive[np.argpartition(scores, -n_leaders)[-n_leaders:]]
+                to_beat = max(to_beat, float(np.sort(query[order] @ self._values(order, leaders, exact_type))[-count]))
+                bounds = scores + math.sqrt(query_mass) * np.sqrt(masses, dtype=np.float64)
+                if not (survives := bounds >= to_beat - largest * 1e-12).all():
+                    alive, scores, masses = alive[survives], scores[survives], masses[survives]
+        best = np.argsort(-scores, kind="stable")[:count]
+        return alive[best], scores[best].astype(np.int64)

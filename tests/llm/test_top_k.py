@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from reelrank.llm import jobs
-from reelrank.llm.top_k import top_k
+from reelrank.llm.top_k import VerticalBlock, top_k
 from reelrank.runtime import small_table
 from tests.llm import brute_force
 from tests.llm.corpus import with_clashes, write_table
@@ -29,13 +29,26 @@ def test_the_search_equals_brute_force_with_ties_and_huge_scores(spark, dimensio
     assert_rows(found, brute_force.top_k(queries, candidates, k))
 
 
-def test_unusable_vectors_take_no_part_and_short_ones_are_padded(spark, tmp_path):
+@pytest.mark.parametrize(("spread", "most_scored"), [(0.2, 0.3), (100, 0.65)])
+def test_the_bounds_spare_most_products_on_clusters_and_many_on_noise(spread, most_scored):
+    draw = np.random.default_rng(1)
+    points = draw.normal(size=(40, 64))[draw.integers(0, 40, 8000)] + spread * draw.normal(size=(8000, 64))
+    matrix = np.floor(256 * points / np.linalg.norm(points, axis=1, keepdims=True)).astype(np.int64)
+    block = VerticalBlock(matrix.T.astype(np.int16, order="C"))
+    for query in matrix[:50]:
+        expected = np.argsort(-matrix @ query, kind="stable")[:6]
+        np.testing.assert_array_equal(block.best(query, 6), [expected, matrix[expected] @ query])
+    assert block.n_products < most_scored * 50 * matrix.size
+
+
+def test_unusable_vectors_take_no_part_and_short_ones_are_padded(spark, tmp_path, caplog):
     usable = {0: [0.5, -0.001, 1.0], 50: [], -100: [-0.25], 1: [1.0, 1.0, 1.0, 9.0], 2: [0.0, 0.0, 0.0]}
     unusable = [(100, None), (150, [1.0, None]), (200, [math.nan]), (3, [math.inf]), (4, [1e30]), (None, [1.0])]
     folder = write_table(spark, tmp_path, "embeddings", [*usable.items(), *usable.items(), *unusable])
     integers = {vec_id: [math.floor(256 * x) for x in vector] for vec_id, vector in usable.items()}
     expected = brute_force.top_k({vec_id: integers[vec_id] for vec_id in (0, 50, -100)}, integers, 5)
     assert_rows(jobs.nearest_vectors(spark, folder), expected)
+    assert f"{len(unusable)} vectors lack" in caplog.text
 
 
 def test_huge_finite_embeddings_are_queries_and_candidates(spark, tmp_path):

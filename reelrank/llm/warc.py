@@ -25,7 +25,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from reelrank.llm.grouping import with_group_values
-from reelrank.llm.warc_records import GZIP_WINDOW, Gap, Record, record_bytes, salvage
+from reelrank.llm.warc_records import GZIP_WINDOW, Gap, Limits, Record, Source, in_memory, record_bytes, salvage
 from reelrank.runtime import materialize
 from reelrank.sources import files
 
@@ -53,6 +53,7 @@ def write_archives(
     the others revisit it. A null ``html`` is an empty payload, a null ``url`` is written as ``about:blank``, and a
     page without an id is always a response. Repeated rows give repeated records, and no rows give no records.
     An archive is closed once it has ``archive_bytes``; with ``compress``, each record is its own gzip member.
+    A page of any length is one record. Other columns are not read, whatever their names.
     """
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
 
@@ -145,13 +146,19 @@ def _filled_to(limit: int, items: Iterable[T], size: Callable[[T], int]) -> Iter
         yield filling
 
 
-def _streamed(uri: str) -> Iterator[bytes]:
-    system, path = FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
-    with system.open_input_stream(path, compression=None) as stream:
-        yield from iter(lambda: stream.read(4 * _BATCH_BYTES), b"")
+def _streamed(uri: str) -> Source:
+    def chunks(offset: int) -> Iterator[bytes]:
+        system, path = FileSystem.from_uri(re.sub(r"^s3a:", "s3:", uri))
+        with system.open_input_file(path) as stream:
+            stream.seek(offset)
+            yield from iter(lambda: stream.read(4 * _BATCH_BYTES), b"")
 
+    return chunks
 
-def scan_archives(spark: SparkSession, folder: str, payloads: bool = True, whole_file_bytes: int = 2**27) -> DataFrame:
+
+def scan_archives(
+    spark: SparkSession, folder: str, payloads: bool = True, whole_file_bytes: int = 2**27, limits: Limits = Limits()
+) -> DataFrame:
     """A row for each sound record and each gap of the ``*.warc`` and ``*.warc.gz`` files under ``folder``.
 
     Rows have their ``archive``, ``offset`` and ``length``; gaps name their ``damage``, which is null for records.
@@ -166,7 +173,7 @@ def scan_archives(spark: SparkSession, folder: str, payloads: bool = True, whole
             {"archive": uri, **(vars(entry) if isinstance(entry, Gap) else _record_row(entry, payloads))}
             for batch in batches
             for uri, content in zip(batch["file_path"].to_pylist(), batch["content"])
-            for entry in salvage([content.as_py()] if content.is_valid else _streamed(uri))
+            for entry in salvage(in_memory(content.as_py()) if content.is_valid else _streamed(uri), limits)
         )
         for part in _filled_to(_BATCH_BYTES, rows, _row_bytes):
             yield pa.RecordBatch.from_pylist(part, arrow_schema)
@@ -207,9 +214,11 @@ def _record_row(record: Record, with_payload: bool) -> dict:
     }
 
 
-def read_archives(spark: SparkSession, folder: str, quarantine_dir: str, payloads: bool = True) -> DataFrame:
+def read_archives(
+    spark: SparkSession, folder: str, quarantine_dir: str, payloads: bool = True, limits: Limits = Limits()
+) -> DataFrame:
     """The sound records of ``scan_archives``. Its gaps are added to the Parquet log in ``quarantine_dir``."""
-    entries = materialize(scan_archives(spark, folder, payloads))
+    entries = materialize(scan_archives(spark, folder, payloads, limits=limits))
     gaps = entries.where(F.col("damage").isNotNull()).select("archive", "offset", "length", "damage")
     gaps.write.mode("append").parquet(quarantine_dir)
     n_gaps, n_bytes = gaps.agg(F.count("*"), F.sum("length")).first()

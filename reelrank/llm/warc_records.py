@@ -3,27 +3,27 @@
 from __future__ import annotations
 
 import base64
+import copy
 import hashlib
 import re
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from functools import cached_property
 from itertools import chain, islice
-from tempfile import SpooledTemporaryFile
 
 GZIP_WINDOW = 31  # tells zlib to use the gzip container
 
+# Opens an archive at an offset, and gives its bytes from there on in chunks.
+Source = Callable[[int], Iterable[bytes]]
+
 _BLANK_LINE = b"\r\n\r\n"
 _MEMBER_START = b"\x1f\x8b\x08"
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _ENTRY_START = re.compile(_MEMBER_START + b"|" + _VERSION_LINE.pattern)
-# Fields, perhaps folded, up to a blank line. A false start fails at its first other line, or after a thousand.
-_HEADER = re.compile(rb"((?:[\w.-]++:[^\r\n]*+(?:\r\n[ \t][^\r\n]*+)*+\r\n){1,1000}+)\r\n")
 _REQUIRED_FIELDS = {"warc-type", "warc-record-id", "warc-date", "content-length"}
 _NO_VERSION_LINE = "no version line"
 _DIGESTS = ("md5", "sha1", "sha256", "sha512")
-_MAX_ENTRY_BYTES = 2**30
-_HEADER_ROOM = 2**22
 _INFLATE_STEP = 2**14
 # A member that was cut off may have borrowed a few bytes from the next one to finish its last record.
 _OVERRUN = 16
@@ -37,6 +37,23 @@ class _Truncation(_Damage):
     """An entry goes on beyond the bytes at hand."""
 
 
+@dataclass(frozen=True)
+class Limits:
+    """What a reader holds in memory for one record. A record beyond them is logged as a gap; raise them to read it.
+
+    Without limits, one damaged length could make a task load the whole rest of an archive.
+    """
+
+    record_bytes: int = 2**30
+    header_bytes: int = 2**22
+    header_fields: int = 1000
+
+    @cached_property
+    def header(self) -> re.Pattern[bytes]:
+        """Fields, perhaps folded, up to a blank line. A false start fails at its first other line."""
+        return re.compile(rb"((?:[\w.-]++:[^\r\n]*+(?:\r\n[ \t][^\r\n]*+)*+\r\n){1,%d}+)\r\n" % self.header_fields)
+
+
 @dataclass(frozen=True)
 class Record:
     """A record that passed all checks. In a compressed archive, its range is that of its gzip member."""
@@ -67,21 +84,26 @@ def record_bytes(fields: Mapping[str, object], block: bytes) -> bytes:
     return "\r\n".join(["WARC/1.1", *lines]).encode() + _BLANK_LINE + block + _BLANK_LINE
 
 
-def salvage(chunks: Iterable[bytes]) -> Iterator[Record | Gap]:
+def in_memory(archive: bytes, chunk_bytes: int = 2**24) -> Source:
+    return lambda offset: (archive[at : at + chunk_bytes] for at in range(offset, len(archive), chunk_bytes))
+
+
+def salvage(source: Source, limits: Limits = Limits()) -> Iterator[Record | Gap]:
     """All sound records of a plain or compressed archive and the gaps between them, which cover every other byte.
 
     After a failed check the search goes on at the next gzip member or version line. It never skips the declared
     length of a damaged record, which could swallow sound ones. A member's inflated bytes are searched in the same
     way, so a member may be of any size. Only the chunks of the current record are held in memory.
     """
-    return _entries(_Stream(chunks), is_inflated=False)
+    return _entries(_Stream(source, limits), is_inflated=False)
 
 
 class _Stream:
     """A moving window on chunks of bytes."""
 
-    def __init__(self, chunks: Iterable[bytes]) -> None:
-        self.data, self.position, self._passed, self._sources = b"", 0, 0, [iter(chunks)]
+    def __init__(self, source: Source, limits: Limits, offset: int = 0) -> None:
+        self.source, self.limits = source, limits
+        self.data, self.position, self._passed, self._chunks = b"", 0, offset, iter(source(offset))
 
     @property
     def offset(self) -> int:
@@ -90,11 +112,11 @@ class _Stream:
     def fill(self, wanted: int) -> int:
         """Have ``wanted`` bytes ahead, or all that are left, and tell how many there are."""
         size = len(self.data) - self.position
-        if size < wanted and self._sources:
+        if size < wanted and self._chunks:
             parts = [self.data[self.position :]] if size else []
-            while size < wanted + _HEADER_ROOM and self._sources:
-                if (chunk := next(self._sources[-1], None)) is None:
-                    self._sources.pop()
+            while size < wanted + self.limits.header_bytes and self._chunks:
+                if (chunk := next(self._chunks, None)) is None:
+                    self._chunks = None
                 else:
                     parts.append(chunk)
                     size += len(chunk)
@@ -106,23 +128,28 @@ class _Stream:
         self.position += size
         return self.data[self.position - size : self.position]
 
-    def go_back(self, offset: int, taken: Iterator[bytes]) -> None:
-        """Return to ``offset``. The bytes ``taken`` since then are read only if they have left the window."""
+    def go_back(self, offset: int) -> None:
+        """Return to ``offset``. The source is opened again only if that has left the window."""
         if offset < self._passed:
-            self._sources += [iter([self.data[self.position :]]), taken]
-            self.data, self._passed = b"", offset
+            self.data, self._passed, self._chunks = b"", offset, iter(self.source(offset))
         self.position = offset - self._passed
 
+    def reread(self, start: int, stop: int) -> Iterator[bytes]:
+        """Bytes that were taken before, in steps for inflating."""
+        again = copy.copy(self)
+        again.go_back(start)
+        return (again.take(min(_INFLATE_STEP, stop - offset)) for offset in range(start, stop, _INFLATE_STEP))
+
 
 class _Member:
     """A gzip member, taken from a stream up to its end or its ``failure``.
 
-    Its length and checksum are known only then, so a large one is set aside in a temporary file and inflated again.
+    Its length and checksum are known only then, so a large one is read from the archive and inflated a second time.
     """
 
     def __init__(self, stream: _Stream) -> None:
         self.offset, self.failure, self._end = stream.offset, None, None
-        self._copy, self._parts, self._size, self._readable = SpooledTemporaryFile(_HEADER_ROOM), [], 0, 0
+        self._stream, self._parts, self._size, self._readable = stream, [], 0, 0
         inflater, self._is_corrupt = zlib.decompressobj(GZIP_WINDOW), False
         while not inflater.eof and not self.failure:
             step = stream.take(_INFLATE_STEP)
@@ -133,24 +160,18 @@ class _Member:
             else:
                 self.failure = None if step else "truncated gzip member"
                 self._size, self._readable = self._size + len(part), self._readable + len(step)
-                if self._size <= _HEADER_ROOM:
+                if self._size <= stream.limits.header_bytes:
                     self._parts.append(part)
-            self._copy.write(step[: len(step) - len(inflater.unused_data)])
         stream.position -= len(inflater.unused_data)
-        self.length = self._salvageable_length() if self.failure else stream.offset - self.offset
-
-    def __del__(self) -> None:
-        # The stream may still read the copy again after the member's records are out.
-        self._copy.close()
+        self._stop = stream.offset
+        self.length = self._salvageable_length() if self.failure else self._stop - self.offset
 
-    def compressed(self, start: int = 0) -> Iterator[bytes]:
-        self._copy.seek(start)
-        while step := self._copy.read(_INFLATE_STEP):
-            yield step
+    def _compressed(self) -> Iterator[bytes]:
+        return self._stream.reread(self.offset, self._stop)
 
     def _inflated(self) -> Iterator[bytes]:
         inflater, self._size = zlib.decompressobj(GZIP_WINDOW), 0
-        for number, step in enumerate(self.compressed()):
+        for number, step in enumerate(self._compressed()):
             # zlib returns nothing of a step that fails, so that step is fed byte by byte.
             size = len(step) if number * _INFLATE_STEP < self._readable else 1
             for start in range(0, len(step), size):
@@ -163,8 +184,9 @@ class _Member:
 
     def entries(self) -> Iterator[Record | Gap]:
         """The entries by their place in the inflated bytes. In a corrupt member, only a digest proves a record."""
-        is_held = not self.failure and self._size <= _HEADER_ROOM
-        for entry in _entries(_Stream(self._parts if is_held else self._inflated()), is_inflated=True):
+        limits = self._stream.limits
+        parts = self._parts if not self.failure and self._size <= limits.header_bytes else self._inflated()
+        for entry in _entries(_Stream(lambda _: parts, limits), is_inflated=True):
             if entry.offset == self._end:
                 return
             is_doubtful = self._is_corrupt and isinstance(entry, Record) and not _was_digested(entry.fields)
@@ -181,7 +203,7 @@ class _Member:
         if not end or not (start or has_others):
             return 0
         self._end = end  # what follows belongs to the gap after the member
-        inflater, steps, left, length = zlib.decompressobj(GZIP_WINDOW), self.compressed(), end - len(_BLANK_LINE), 0
+        inflater, steps, left, length = zlib.decompressobj(GZIP_WINDOW), self._compressed(), end - len(_BLANK_LINE), 0
         while left:
             step = next(steps)
             left -= len(inflater.decompress(step, left))
@@ -190,9 +212,9 @@ class _Member:
 
 
 def _entries(stream: _Stream, is_inflated: bool) -> Iterator[Record | Gap]:
-    gap_start, damage, wanted = 0, None, _HEADER_ROOM
+    gap_start, damage, wanted = 0, None, stream.limits.header_bytes
     while size := stream.fill(wanted):
-        start, is_all_read, wanted = stream.offset, size < wanted, _HEADER_ROOM
+        start, is_all_read, wanted = stream.offset, size < wanted, stream.limits.header_bytes
         if not is_inflated and stream.data.startswith(_MEMBER_START, stream.position):
             found = _member_entries(stream)
         else:
@@ -219,7 +241,7 @@ def _entries(stream: _Stream, is_inflated: bool) -> Iterator[Record | Gap]:
 
 def _plain_entry(stream: _Stream) -> Iterator[Record]:
     start = stream.offset
-    record, stream.position = _record_at(stream.data, stream.position)
+    record, stream.position = _record_at(stream.data, stream.position, stream.limits)
     yield Record(start, stream.offset - start, *record)
 
 
@@ -233,22 +255,22 @@ def _member_entries(stream: _Stream) -> Iterator[Record | Gap]:
     else:
         yield from (replace(entry, offset=member.offset, length=length) for entry in chain(firsts, entries))
     if failure:
-        stream.go_back(member.offset + length, member.compressed(length))
+        stream.go_back(member.offset + length)
         raise _Damage(failure)
 
 
-def _record_at(data: bytes, start: int) -> tuple[tuple, int]:
+def _record_at(data: bytes, start: int, limits: Limits) -> tuple[tuple, int]:
     """The one plain record at ``start``, as its fields, HTTP header and payload, and where it ends."""
     version = _VERSION_LINE.match(data, start)
     if not version:
         raise _Damage(_NO_VERSION_LINE)
-    header = _HEADER.match(data, version.end(), start + _HEADER_ROOM)
+    header = limits.header.match(data, version.end(), start + limits.header_bytes)
     if not header:
         raise _Damage("malformed header")
     fields = _fields(header[1])
 
     block_end = header.end() + int(fields["content-length"])
-    if block_end - start > _MAX_ENTRY_BYTES:
+    if block_end - start > limits.record_bytes:
         raise _Damage("oversized record")
     if block_end + len(_BLANK_LINE) > len(data):
         raise _Truncation("truncated record")

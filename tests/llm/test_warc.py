@@ -6,15 +6,14 @@ import base64
 import gzip
 import hashlib
 import itertools
-from unittest import mock
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from reelrank.llm import warc, warc_records
+from reelrank.llm import warc
 from reelrank.llm.tables import SCHEMAS
-from reelrank.llm.warc_records import Gap, Record, record_bytes, salvage
+from reelrank.llm.warc_records import Gap, Limits, Record, in_memory, record_bytes, salvage
 from reelrank.runtime import small_table
 from tests.llm.brute_force import sha256
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashes
@@ -75,13 +74,12 @@ def test_records_after_damage_are_recovered_and_the_gaps_logged(spark, tmp_path,
     assert_rows(*(warc.scan_archives(spark, str(tmp_path / "in"), whole_file_bytes=size) for size in (0, 2**20)))
 
 
-def test_long_records_and_long_gaps_span_any_number_of_chunks(monkeypatch):
-    monkeypatch.setattr(warc_records, "_HEADER_ROOM", 300)
+def test_long_records_and_long_gaps_span_any_number_of_chunks():
     long = record(1, prose(1, 5000).encode())
     for junk in range(2000, 2100):
         parts = [long, b"?" * junk, record(2), gzip.compress(long)]
         data = b"".join(parts)
-        found = salvage(data[at : at + 100] for at in range(0, len(data), 100))
+        found = salvage(in_memory(data, 100), Limits(header_bytes=300))
         assert [each.length for each in found] == list(map(len, parts))
 
 
@@ -91,9 +89,8 @@ def test_every_untouched_record_survives_and_every_byte_is_accounted_for(compres
     entries = [gzip.compress(record(number), mtime=0) if compress else record(number) for number in range(8)]
     whole, ends = b"".join(entries), [0, *itertools.accumulate(map(len, entries))]
     damaged = whole[:start] + inserted + whole[start + length :]
-    found = list(salvage([damaged]))
-    with mock.patch.object(warc_records, "_HEADER_ROOM", 600):
-        assert list(salvage(damaged[at : at + 7] for at in range(0, len(damaged), 7))) == found
+    found = list(salvage(in_memory(damaged)))
+    assert list(salvage(in_memory(damaged, 7), Limits(header_bytes=600))) == found
 
     assert [each.offset for each in found] + [len(damaged)] == [0, *(each.offset + each.length for each in found)]
     payloads = {each.payload for each in found if isinstance(each, Record)}
@@ -101,33 +98,29 @@ def test_every_untouched_record_survives_and_every_byte_is_accounted_for(compres
     assert {prose(n, 30).encode() for n in untouched} <= payloads <= {prose(n, 30).encode() for n in range(8)}
 
 
-def test_a_member_may_be_larger_than_any_record(monkeypatch):
-    monkeypatch.setattr(warc_records, "_MAX_ENTRY_BYTES", 2000)
-    monkeypatch.setattr(warc_records, "_HEADER_ROOM", 600)
+def test_a_member_may_be_larger_than_any_record():
     data = gzip.compress(b"".join(map(record, range(1000))))
-    found = list(salvage(data[at : at + 100] for at in range(0, len(data), 100)))
+    found = list(salvage(in_memory(data, 100), Limits(record_bytes=2000, header_bytes=600)))
     assert [each.payload for each in found] == [prose(number, 30).encode() for number in range(1000)]
     assert {(each.offset, each.length) for each in found} == {(0, len(data))}
 
 
-def test_a_failed_check_within_a_member_costs_one_record(monkeypatch):
-    monkeypatch.setattr(warc_records, "_MAX_ENTRY_BYTES", 2000)
+def test_a_failed_check_within_a_member_costs_one_record():
     # The damage is made up for the test.
     parts = [record(0), record(1, b"sound").replace(b"sound", b"wrong"), record(2), record(3, b"x" * 3000), record(4)]
-    found = list(salvage([gzip.compress(b"".join(parts))]))
+    found = list(salvage(in_memory(gzip.compress(b"".join(parts))), Limits(record_bytes=2000)))
     assert [each.payload for each in found[::2]] == [prose(number, 30).encode() for number in (0, 2, 4)]
     assert [each.damage for each in found[1::2]] == ["wrong block digest", "oversized record"]
 
 
 @pytest.mark.parametrize("level", [0, 6])
 @pytest.mark.parametrize("n_following", [0, 300])
-def test_a_member_that_breaks_off_keeps_its_earlier_records_and_the_later_members(monkeypatch, level, n_following):
-    monkeypatch.setattr(warc_records, "_HEADER_ROOM", 600)
+def test_a_member_that_breaks_off_keeps_its_earlier_records_and_the_later_members(level, n_following):
     # The damage is made up for the test.
     data = gzip.compress(b"".join(map(record, range(200))) + record(-1, prose(1, 9000).encode()), level)[:-3000]
     data += b"".join(gzip.compress(record(200 + number), mtime=0) for number in range(n_following))
-    found = list(salvage(data[at : at + 100] for at in range(0, len(data), 100)))
-    assert found == list(salvage([data])) and isinstance(found.pop(200), Gap)
+    found = list(salvage(in_memory(data, 100), Limits(header_bytes=600)))
+    assert found == list(salvage(in_memory(data))) and isinstance(found.pop(200), Gap)
     assert [each.payload for each in found] == [prose(number, 30).encode() for number in range(200 + n_following)]
 
 
@@ -135,21 +128,27 @@ def test_only_digests_vouch_for_the_records_of_a_corrupt_member():
     # The damage is made up for the test.
     unproven = record(1, b"sound").replace(b"WARC-Block-Digest", b"Comment")
     data = gzip.compress(record(0) + unproven + record(2), 0).replace(b"sound", b"wrong")
-    assert [type(each) for each in salvage([data])] == [Record, Gap, Record, Gap]
+    assert [type(each) for each in salvage(in_memory(data))] == [Record, Gap, Record, Gap]
+
+
+def test_a_record_beyond_the_limits_is_a_gap_until_they_are_raised():
+    crowded = record(1).replace(b"WARC-Type", b"Note: x\r\n" * 1500 + b"WARC-Type") + record(2)
+    assert [type(each) for each in salvage(in_memory(crowded))] == [Gap, Record]
+    assert [type(each) for each in salvage(in_memory(crowded), Limits(header_fields=2000))] == [Record, Record]
 
 
 def test_a_wrong_length_does_not_swallow_later_records():
     for length in (b"999999999999", b"-5", str(3 + len(record(2))).encode()):
         first = record(1, b"abc").replace(b"Content-Length: 3", b"Content-Length: " + length)
-        assert [type(each) for each in salvage([first, record(2), record(3)])] == [Gap, Record, Record]
+        assert [type(each) for each in salvage(in_memory(first + record(2) + record(3)))] == [Gap, Record, Record]
 
 
 def test_older_archives_with_folded_fields_and_base32_digests_are_read():
     digest = base64.b32encode(hashlib.sha1(b"body").digest())
     old = b"WARC/1.0\r\nwarc-type: response\r\nWARC-Record-ID: <a>\r\nWARC-Date: x\r\n y\r\nContent-Length: 4\r\n"
     old += b"WARC-Payload-Digest: sha1:" + digest + b"\r\n\r\nbody\r\n\r\n"
-    assert [each.payload for each in salvage([gzip.compress(old * 2)])] == [b"body"] * 2
-    assert [each.damage for each in salvage([old.replace(b"body", b"bode")])] == ["wrong payload digest"]
+    assert [each.payload for each in salvage(in_memory(gzip.compress(old * 2)))] == [b"body"] * 2
+    assert [each.damage for each in salvage(in_memory(old.replace(b"body", b"bode")))] == ["wrong payload digest"]
 
 
 def test_no_pages_give_no_records(spark, tmp_path):

@@ -22,21 +22,30 @@ from reelrank.llm.tables import read_table
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject, among them all with a null or empty text."""
+    """Drop the documents that the quality rules reject, among them all with a null or empty text.
+
+    Texts of any length are judged whole, and an even chance keeps one. Repeated rows stay or go together. Nulls in
+    other columns, and extra columns of any name, pass through. No rows give no rows.
+    """
     return quality_rules.keep_good(docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group whose five-word shingles link at a similarity of 0.8 or more.
 
-    Rows that repeat an id are one document, and rows without an id go.
+    Rows that repeat an id are one document, and rows without an id go. Null and empty texts link with nothing, and
+    texts of any length are compared whole. Extra columns of any name pass through. No rows give no rows.
     """
     prefer_small_batches(spark)
     return jaccard_join.drop_near_duplicates(docs, width=5, threshold=0.8)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret, and correct ``n_chars`` where a text changed. No row goes, and null texts stay null."""
+    """Mask every secret, and correct ``n_chars`` where a text changed. No row goes, and null texts stay null.
+
+    Texts of any length are searched whole, and overlapping secrets share one mask. Repeated rows stay repeated.
+    Extra columns of any name pass through. No rows give no rows.
+    """
     prefer_small_batches(spark)
     rows = docs.select(F.struct("*").alias("row"), "text")
     redacted = fit_scanner(starter_findings(docs)).redact(rows)
@@ -49,6 +58,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw as many words as came in, by the sources' schedules, and sort the documents into training order.
 
     A document is left out or appears up to three times, under its own id. The null source is a source of its own.
+    Rows that repeat an id are one document; rows without an id or without words go. A very long text is drawn whole or
+    not at all, and equal times go by id. Extra columns of any name pass through. No rows give no rows.
     """
     sizes = curriculum.document_sizes(docs)
     targets = curriculum.source_targets(sizes, curriculum.cycled_schedules(sizes))
@@ -59,7 +70,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ``ids``, their number, and checksums of the ids and of the text that they decode to.
 
     Sorting by ``shard`` and ``shard_row``, the row's place in the input files, restores the training order. Both are
-    null for documents that come from no file.
+    null for documents that come from no file. A null or empty text has no tokens, and a very long one is encoded in
+    parts and joined exactly. Every row gives a row, also a repeated one; no rows give no rows. Other columns go.
     """
     prefer_small_batches(spark)
     try:

@@ -58,7 +58,8 @@ class BytePairCodec:
         of the ids as little-endian 32-bit integers and of the decoded text.
 
         Every row gives one row, also a repeated one or one with nulls in ``keep``; no rows give no rows. Texts of up
-        to ``leaf_chars`` characters are encoded where they are read; only longer ones are shuffled.
+        to ``leaf_chars`` characters are encoded where they are read; only longer ones are shuffled. Other columns
+        than ``keep`` and ``text`` are not read, whatever their names.
         """
         tokenizer, spellings = self._tokenizer, self._spellings
 

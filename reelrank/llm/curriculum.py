@@ -29,7 +29,8 @@ def _source_key() -> Column:
 def document_sizes(documents: DataFrame) -> DataFrame:
     """``doc_id``, ``source`` and ``size`` in words, which is 0 for a null text.
 
-    Rows that repeat an id are one document, and rows without an id are left out.
+    Rows that repeat an id are one document, and rows without an id are left out. A text of any length is counted whole,
+    where it is read. Other columns are not read, whatever their names.
     """
     size = F.regexp_count(whole_text(), F.lit(WORD)).cast("long").alias("size")
     first = F.min(F.struct(text_precedence(), "source", size)).alias("first")
@@ -112,6 +113,9 @@ def draw(sizes: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     ``size``, ``epoch`` and ``time`` follow. A source is read epoch by epoch, each in its own order drawn from
     ``seed``, for as long as whole documents fit its target. The document that best fills the remaining gap closes
     it. Documents without words are never drawn, equal times go by id, no rows give no rows, and reruns agree.
+
+    A very long document is never cut. If it has over a tenth of its source's target, it does not wait for its turn in
+    the last, partial epoch: it is read first, with the chance that its turn would have come, or else last.
     """
     size, target, end = F.col("size"), F.col("target"), F.col("end")
     wanted = targets.where(target > 0).select("source_key", "source_size", "target")
@@ -150,6 +154,6 @@ def usage(sizes: DataFrame, targets: DataFrame, draws: DataFrame) -> DataFrame:
 
 
 def arrange(documents: DataFrame, draws: DataFrame) -> DataFrame:
-    """The drawn ``documents`` with all their columns, repeats included, range-sorted by position."""
+    """The drawn ``documents``, repeats included, range-sorted by position. All columns stay, whatever their names."""
     rows = one_row_per_id(documents).select("doc_id", F.struct("*").alias("row"))
     return rows.join(draws.select("doc_id", "position"), "doc_id").orderBy("position").select("row.*")

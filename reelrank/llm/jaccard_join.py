@@ -53,7 +53,8 @@ def similarity_classes(
     A document's set holds its distinct runs of ``width`` words, with A-Z in lower case; a shorter text is one shingle.
     Two documents link if their Jaccard similarity is ``threshold`` or more. ``component_id`` is the smallest id that
     links reach. Null and blank texts have empty sets and link with nothing. Rows that repeat an id are one document,
-    rows without an id are left out, and no rows give no rows.
+    rows without an id are left out, and no rows give no rows. A text of any length is shingled whole, and one with
+    more than ``group_shingles`` closes its group. Other columns are not read, whatever their names.
 
     A task holds two groups of about ``group_shingles`` at a time. Exact copies cost nothing however many they are.
     Near copies cost one comparison each if they differ from their common text by about half of what ``threshold``
@@ -86,7 +87,7 @@ def similarity_classes(
 
 
 def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float = 0.8) -> DataFrame:
-    """The document with the smallest id of each of the ``similarity_classes``, with all its columns."""
+    """The document with the smallest id of each of the ``similarity_classes``, with all its columns of any name."""
     classes = similarity_classes(documents, width, threshold, count_links=False)
     firsts = stored(classes.where(F.col("doc_id") == F.col("component_id")).select("component_id"))
     return one_row_per_id(documents).join(firsts, F.col("doc_id") == firsts["component_id"], "left_semi")

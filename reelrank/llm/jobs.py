@@ -11,7 +11,7 @@ from reelrank.llm import bpe, curriculum, quality_rules, secret_scan, warc
 from reelrank.llm.batches import prefer_small_batches
 from reelrank.llm.html_extraction import extract_articles
 from reelrank.llm.jaccard_join import similarity_classes
-from reelrank.llm.language_id import fit_identifier
+from reelrank.llm.language_id import MAX_NGRAMS, fit_identifier
 from reelrank.llm.license_templates import MENTIONS
 from reelrank.llm.licenses import find_licenses
 from reelrank.llm.pair_index import PairIndex
@@ -66,10 +66,13 @@ def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, query_every:
     return top_k(vectors.where(F.col("vec_id") % query_every == 0), vectors, k)
 
 
-def identify_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each document's language from its text, with models learned on the documents that are not held out."""
+def identify_languages(spark: SparkSession, data_dir: str, max_ngrams: int = MAX_NGRAMS) -> DataFrame:
+    """Predict each document's language from its text, with models learned on the documents that are not held out.
+
+    The models keep max_ngrams of each length between them, or all of them if that is 0.
+    """
     documents = _documents_for_python(spark, data_dir)
-    predictions = fit_identifier(documents.where(~_is_held_out())).identify(documents)
+    predictions = fit_identifier(documents.where(~_is_held_out()), max_ngrams=max_ngrams).identify(documents)
     return predictions.select("doc_id", _is_held_out(), "lang_pred", "score", "cross_entropy", "rejected")
 
 

@@ -72,3 +72,10 @@ NOTICES = (
     Template("mpl-2.0", "subject to the terms of the [Mozilla Public License], v. [2.0]"),
     Template("unlicense", "This is [free and unencumbered software] released into the [public domain]"),
 )
+
+# The SPDX identifiers that source files most often declare in a one-line tag. Suffixes such as -only may follow.
+_TAGGED = """
+    0BSD AGPL-3.0 Apache-2.0 BSD-2-Clause BSD-3-Clause BSL-1.0 CC0-1.0 EPL-2.0 GPL-2.0 GPL-3.0 ISC LGPL-2.1 LGPL-3.0
+    MIT MPL-2.0 Unlicense Zlib
+""".split()
+TAGS = tuple(Template(f"spdx:{name.lower()}", f"[SPDX-License-Identifier: {name}]") for name in _TAGGED)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.llm.columns import indexes_where, whole_text, with_evaluated
-from reelrank.llm.license_templates import MENTIONS, NOTICES, Template
+from reelrank.llm.license_templates import MENTIONS, NOTICES, TAGS, Template
 
 # Digits, lower-case letters and all that is not ASCII.
 LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -34,7 +34,7 @@ _PATTERNS = """array<struct<
 
 
 def find_licenses(
-    documents: DataFrame, templates: Sequence[Template] = (*MENTIONS, *NOTICES), min_score: float = 0.5
+    documents: DataFrame, templates: Sequence[Template] = (*MENTIONS, *NOTICES, *TAGS), min_score: float = 0.5
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, and the ``matches`` by place.
 
@@ -42,6 +42,7 @@ def find_licenses(
     the share of the template's words that were found, weighted by their rarity in ``documents``. Matches below
     ``min_score`` are left out; matches that overlap or tie are all given. A null text has no words and no matches.
     Every row gets its own result from its whole text, also a repeated one or one without an id; no rows give no rows.
+    Other columns are not read, whatever their names.
     """
     files = with_evaluated(documents.select("doc_id", whole_text()), words=_words(F.col("text"))).drop("text")
     wordings = [_wording(template) for template in templates]

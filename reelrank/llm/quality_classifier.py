@@ -70,7 +70,8 @@ class QualityClassifier:
         """Per row: ``doc_id``, the probability ``score`` of label 1, and ``predicted``, which is 1 from 0.5 on.
 
         A null text is scored as an empty one, by its length and the bias. Every row gets its own result from its
-        whole text, also a repeated one or one without an id; no rows give no rows.
+        whole text, also a repeated one or one without an id; no rows give no rows. Other columns are not read,
+        whatever their names.
         """
 
         def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -187,6 +187,7 @@ def judge(documents: DataFrame, rules: Sequence[Rule] = RULES, min_probability:
 
     Null and empty texts have no words, and fail like all that are too short. Every row is judged, also a repeated
     one or one without an id, and a probability of exactly ``min_probability`` keeps it. No rows give no rows.
+    A text of any length is counted whole, where it is read. Other columns are not read, whatever their names.
     """
     voted = materialize(with_votes(text_signals(documents), rules))
     model = fit_votes(voted, len(rules))
@@ -197,7 +198,7 @@ def judge(documents: DataFrame, rules: Sequence[Rule] = RULES, min_probability:
 
 
 def keep_good(documents: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5) -> DataFrame:
-    """The rows that ``judge`` keeps, with all their columns."""
+    """The rows that ``judge`` keeps, with all their columns, whatever their names."""
     rejected = judge(documents, rules, min_probability).where(~F.col("kept")).select("doc_id", "text_hash")
     rows = documents.select(F.struct("*").alias("row"), F.xxhash64(whole_text()).alias("row_hash"))
     is_rejected = F.col("row.doc_id").eqNullSafe(F.col("doc_id")) & (F.col("row_hash") == F.col("text_hash"))

@@ -137,6 +137,15 @@ def test_each_stage_of_the_pipeline_takes_effect(spark):
     assert [row.ids for row in restored] == [tokenizer.encode(text).ids for text in in_order.text]
 
 
+def test_a_very_long_text_passes_the_pipeline_whole(spark, tmp_path):
+    made_up_key = "0123abcd" * 5
+    text = " ".join(f"{prose(n, 9, 'bb')[:-1]} part{n}." for n in range(6000)) + f' token = "{made_up_key}" ends it.'
+    rows = [(1, text), (2, edited(text, 1, 50)), *((seed, prose(seed, 60)) for seed in range(3, 30))]
+    tokens = corpus_pipeline.run(spark, write_table(spark, tmp_path, "documents", rows)).where("doc_id <= 2")
+    expected = Tokenizer.from_file(jobs.default_tokenizer_file()).encode(text.replace(made_up_key, "[SECRET]")).ids
+    assert [(row.doc_id, row.ids) for row in tokens.collect()] == [(1, expected)]
+
+
 def test_the_pipeline_takes_an_empty_table(spark, tmp_path):
     folder = write_table(spark, tmp_path, "documents", [])
     assert read_table(spark, folder, "documents").isEmpty() and corpus_pipeline.run(spark, folder).collect() == []

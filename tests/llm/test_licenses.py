@@ -33,6 +33,17 @@ def test_every_notice_is_found_where_it_stands(spark):
         assert (25, NOTICES[row.doc_id].label, 1.0) in [(m.start, m.label, m.score) for m in row.matches]
 
 
+def test_spdx_tags_name_their_licences(spark):
+    texts = {
+        "// SPDX-License-Identifier: GPL-2.0-only\nint main;": ["spdx:gpl-2.0"],
+        "# spdx-license-identifier: MIT": ["spdx:mit"],
+        "/* SPDX-License-Identifier: LGPL-3.0-or-later */": ["spdx:lgpl-3.0"],
+        "An SPDX license identifier is a short name, such as MIT.": [],
+    }
+    found = sorted(find_licenses(documents(spark, enumerate(texts))).collect())
+    assert [[match.label for match in row.matches] for row in found] == list(texts.values())
+
+
 def test_wording_may_vary_but_key_phrases_are_mandatory(spark):
     templates = [Template("zebra", "you may [copy this zebra] freely for any use under [stripe terms] as stated")]
     texts = {

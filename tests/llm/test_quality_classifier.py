@@ -1,9 +1,13 @@
 from __future__ import annotations
 
+import math
+from collections import defaultdict
+
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from reelrank.llm.quality_classifier import N_FEATURES, Ftrl, fit_classifier
+from reelrank.llm.quality_classifier import N_FEATURES, Ftrl, _sparse_vectors, fit_classifier
 from reelrank.runtime import small_table
 from tests.llm.corpus import ODD_TEXTS, documents, prose, spoiled, with_clashes
 
@@ -61,3 +65,29 @@ def test_an_update_by_hand():
     learner.update(z, n, np.array([0, 2]), np.array([1.0, 0.1]), label=1)
     np.testing.assert_allclose([z, n], [[-0.5, 0, -0.05], [0.25, 0, 0.0025]])
     np.testing.assert_allclose(learner.weights(z, n), [0.4 / 1.5, 0, 0])
+
+
+def test_training_and_scoring_equal_a_learner_in_plain_loops(spark):
+    rows = corpus(spark, range(60))
+    ordered = rows.selectExpr("xxhash64('order', doc_id)", "doc_id", "text").collect()
+    vectors = {doc_id: dict(zip(*_sparse_vectors(pa.array([text]))[1:])) for _, doc_id, text in sorted(ordered)}
+    z, n, (alpha, beta, l1, l2) = defaultdict(float), defaultdict(float), vars(Ftrl()).values()
+
+    def weight(feature: int) -> float:
+        if abs(z[feature]) <= l1:
+            return 0.0
+        return (math.copysign(l1, z[feature]) - z[feature]) / ((beta + math.sqrt(n[feature])) / alpha + l2)
+
+    def probability(vector: dict) -> float:
+        return 1 / (1 + math.exp(-sum(weight(feature) * value for feature, value in vector.items())))
+
+    for doc_id, vector in [*vectors.items()] * 4:
+        error = probability(vector) - is_good(doc_id)
+        for feature, value in vector.items():
+            gradient, before = error * value, n[feature]
+            z[feature] += gradient - (math.sqrt(before + gradient**2) - math.sqrt(before)) / alpha * weight(feature)
+            n[feature] += gradient**2
+
+    known = labels(spark, [(seed, int(is_good(seed))) for seed in range(60)])
+    scores = dict(fit_classifier(rows, known, rounds=2, passes=2).score(rows).select("doc_id", "score").collect())
+    assert scores == pytest.approx({doc_id: probability(vector) for doc_id, vector in vectors.items()}, abs=1e-6)

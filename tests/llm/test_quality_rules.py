@@ -1,11 +1,12 @@
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
 import pytest
 
-from reelrank.llm.quality_rules import GOOD, POOR, fit_votes, judge, keep_good
+from reelrank.llm.quality_rules import ABSTAIN, GOOD, POOR, fit_votes, judge, keep_good
 from reelrank.runtime import small_table
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose, spoiled
@@ -50,3 +51,30 @@ def test_accuracies_are_recovered_from_votes_alone(spark):
     model = fit_votes(small_table(spark, zip(votes.tolist()), "votes array<tinyint>"), 5)
     estimates = [model.good_share, *model.accuracies[GOOD], *model.accuracies[POOR]]
     assert estimates == pytest.approx([0.7, *on_good, *on_poor], abs=0.03)
+
+
+def test_the_fit_on_counted_patterns_equals_one_over_single_documents(spark):
+    draw = random.Random(3)
+    leanings = [(8, 1, 2) if draw.random() < 0.7 else (3, 5, 2) for _ in range(400)]
+    corpus = [draw.choices([GOOD, POOR, ABSTAIN], leaning, k=4) for leaning in leanings]
+
+    def accuracy(rule: int, truth: int, weights: list[float], assumed: float, n_assumed: int) -> float:
+        cast = [(votes[rule], weight) for votes, weight in zip(corpus, weights) if votes[rule] != ABSTAIN]
+        right = sum(weight for vote, weight in cast if vote == truth)
+        return (right + assumed * n_assumed) / (sum(weight for _, weight in cast) + n_assumed)
+
+    def likelihood(votes: list[int], truth: int, accuracies: list[float]) -> float:
+        return math.prod(right if vote == truth else 1 - right for vote, right in zip(votes, accuracies) if vote)
+
+    good_share, on_good, on_poor = 0.8, [0.99] * 4, [0.3] * 4
+    for _ in range(25):
+        good = [good_share * likelihood(votes, GOOD, on_good) for votes in corpus]
+        poor = [(1 - good_share) * likelihood(votes, POOR, on_poor) for votes in corpus]
+        beliefs, doubts = ([own / (a + b) for own, a, b in zip(side, good, poor)] for side in (good, poor))
+        good_share = (sum(beliefs) + 0.8 * 5) / (len(corpus) + 5)
+        on_good = [accuracy(rule, GOOD, beliefs, 0.99, 50) for rule in range(4)]
+        on_poor = [max(accuracy(rule, POOR, doubts, 0.3, 5), 1 - on_good[rule]) for rule in range(4)]
+
+    model = fit_votes(small_table(spark, zip(corpus), "votes array<tinyint>"), 4, max_rounds=25, tolerance=0)
+    estimates = [model.good_share, *model.accuracies[GOOD], *model.accuracies[POOR]]
+    assert estimates == pytest.approx([good_share, *on_good, *on_poor], abs=1e-9)

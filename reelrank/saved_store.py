@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.feature_store import FeatureStore
-from reelrank.operators import cleaning, content, svd
+from reelrank.functions.vectors import VECTOR
+from reelrank.operators import content, svd
 from reelrank.operators.side_tables import task_count
 from reelrank.runtime import concurrently, materialize, once
 from reelrank.sources import files, sinks
@@ -29,7 +30,13 @@ PROCESSED_TABLES = {
     ),
     "movie_content_features": "movie_id bigint, feature string, value double",
 }
-_BY_USER = ("users", "user_neighbors")
+_BY_USER = {
+    "users": (
+        f"user_id bigint, history {VECTOR}, times array<bigint>,"
+        " test array<struct<movie_id: bigint, rating: double, rated_at: bigint>>"
+    ),
+    "user_neighbors": "user_id bigint, rank int, neighbor_id bigint, score double",
+}
 _MODEL_TABLES = (*PROCESSED_TABLES, *_BY_USER, "movie_similarity", "movie_factors")
 
 
@@ -134,8 +141,10 @@ class FittedStore(ProcessedStore):
         self._manifest = json.loads(files.read_text(spark, f"{fit_dir}/manifest.json"))
 
         def read(name: str) -> DataFrame:
-            path, buckets = f"{fit_dir}/{name}.parquet", self._manifest["user_buckets"]
-            return read_bucketed(spark, path, "user_id", buckets) if name in _BY_USER else spark.read.parquet(path)
+            path = f"{fit_dir}/{name}.parquet"
+            if name in _BY_USER:
+                return read_bucketed(spark, path, _BY_USER[name], "user_id", self._manifest["user_buckets"])
+            return spark.read.parquet(path)
 
         tables = concurrently(spark, [functools.partial(read, name) for name in _MODEL_TABLES])
         super().__init__(dict(zip(_MODEL_TABLES, tables)))

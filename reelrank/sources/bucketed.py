@@ -31,9 +31,9 @@ def write_bucketed(frame: DataFrame, path: str, column: str, buckets: int) -> No
         writer.option("path", files.absolute(frame.sparkSession, path)).saveAsTable(name)
 
 
-def read_bucketed(spark: SparkSession, path: str, column: str, buckets: int) -> DataFrame:
+def read_bucketed(spark: SparkSession, path: str, schema: str, column: str, buckets: int) -> DataFrame:
     """Open what ``write_bucketed`` wrote with the same ``column`` and ``buckets``."""
-    layout = f"({spark.read.parquet(path).schema.toDDL()}) using parquet clustered by ({column}) into {buckets} buckets"
+    layout = f"({schema}) using parquet clustered by ({column}) into {buckets} buckets"
     location = files.absolute(spark, path).replace("\\", "\\\\").replace("'", "\\'")
     with _catalog_entry(spark) as name:
         spark.sql(f"create table {name} {layout} location '{location}'")

@@ -79,6 +79,15 @@ def test_a_batch_of_a_thousand_keys_reads_and_rewrites_only_its_own_ranges(spark
     assert_rows(stored.read().groupBy("value").count(), [("old", n_rows - 1000), ("new", 1000)])
 
 
+def test_one_key_that_outgrows_its_range_leaves_no_old_rows_behind(spark, tmp_path):
+    session = session_with(spark, {runtime.RANGE_ROWS: 64})
+    tables = TableFolder(session, str(tmp_path))
+    stored = tables.table("members", KEYED, ["key", "value"])
+    for n_rows in (10, 300):
+        tables.upsert({stored: session.range(n_rows).selectExpr("7L as key", "string(id) as value")})
+    assert_rows(stored.read(), [(7, str(number)) for number in range(300)])
+
+
 def test_a_merge_that_fails_halfway_changes_no_table(spark, tmp_path):
     tables, stored = stored_table(spark, tmp_path)
     other = tables.table("others", KEYED, ["key"])

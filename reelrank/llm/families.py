@@ -25,14 +25,14 @@ _VOTERS = 15
 def find_families(
     hubs: DataFrame, with_shingles: Callable[[DataFrame], DataFrame], least: Fraction, pairwise: bool
 ) -> DataFrame:
-    """``doc_id`` and ``family`` of the sets that are proven to belong together. Other sets get no row.
+    """``doc_id``, ``slack`` and ``family`` of the sets of hubs; ``NO_FAMILY`` unless they provably belong together.
 
     ``hubs`` has rows of ``doc_id``, a ``shingle`` that many sets hold, and their number ``n_sets``; ``with_shingles``
     adds the whole set to rows with a ``doc_id``. If ``pairwise``, every two members of a family have a similarity of
     ``least`` or more. Otherwise they are only connected, through the one nearest the pivot, and may stray twice as far.
     """
     if hubs.isEmpty():
-        return small_table(hubs.sparkSession, [], "doc_id long, family long")
+        return small_table(hubs.sparkSession, [], "doc_id long, slack long, family long")
     largest = hubs.groupBy("doc_id").agg(F.max(F.struct("n_sets", "shingle")).alias("hub"))
     crowd = stored(with_shingles(largest.select("doc_id", "hub.*")))
 
@@ -51,7 +51,8 @@ def find_families(
     )
     partner_slack = F.lit(0) if pairwise else F.max("slack")
     members = with_group_values(stored(measured), "family", "doc_id", partner_slack=partner_slack)
-    return stored(members.where(F.col("slack") + F.col("partner_slack") >= 0).select("doc_id", "family").distinct())
+    family = F.when(F.col("slack") + F.col("partner_slack") >= 0, F.col("family")).otherwise(NO_FAMILY)
+    return stored(members.select("doc_id", "slack", family.alias("family")).distinct())
 
 
 def _pivots(hubs: DataFrame, crowd: DataFrame) -> DataFrame:

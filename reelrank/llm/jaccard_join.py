@@ -5,7 +5,8 @@
    of their own, which never meet each other.
 3. The matrix stores each group's union of shingles, as rows of shingle and group.
 4. A document looks its rarest shingles up in the matrix, which bounds its overlap with every other group.
-5. Only groups whose bound suffices are opened, and compared exactly by one matrix product.
+5. A group is opened only if that bound suffices, and one of its members shares enough with other groups at all.
+   It is then compared exactly by one matrix product.
 
 Pairs of documents never become rows: an opened group reports a link count and a root per document. Shingles are
 compared by 64-bit hashes and whole sets by 128-bit hashes; apart from their collisions the result is exact.
@@ -25,6 +26,8 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from reelrank.llm.batches import Words, distinct, list_array, look_up, run_starts, text_slices
 from reelrank.llm.columns import whole_text
@@ -39,6 +42,7 @@ _ANCHOR_CHOICES = 8
 _BUCKET_SHINGLES = 2**19
 _PRODUCT_COLUMNS = 2**13
 _SEVERAL_OWNERS = 0
+_QUERIES = "array<struct<doc_id: long, size: long, n_unprobed: long, probes: array<long>>>"
 
 
 def similarity_classes(
@@ -202,13 +206,15 @@ def _partition(sets: DataFrame, shared: DataFrame, group_shingles: int) -> DataF
     """The ``group`` of each set.
 
     Similar sets mostly agree on their anchor: their family, or else the least of their smallest shingles that is
-    ``shared``. The sets of one anchor are ordered by size and cut into groups of about ``group_shingles``.
+    ``shared``. The sets of one anchor are ordered by size and cut into groups of about ``group_shingles``. Equal sizes
+    go by their slack, so the copies of a template that stray too far to link end up in groups that nobody opens.
     """
     anchored = sets.join(shared.groupBy("doc_id").agg(F.min("shingle").alias("anchor")), "doc_id", "left")
-    anchor, family = F.coalesce("family", "anchor", F.get("smallest", 0)), F.coalesce("family", F.lit(NO_FAMILY))
-    anchored = anchored.select("doc_id", "copies", "n_shingles", anchor.alias("anchor"), family.alias("family"))
+    anchor = F.coalesce(F.nullif("family", F.lit(NO_FAMILY)), "anchor", F.get("smallest", 0))
+    family = F.coalesce("family", F.lit(NO_FAMILY))
+    anchored = anchored.withColumns({"anchor": anchor, "family": family}).drop("precedence", "smallest")
     load = F.greatest("n_shingles", F.lit(_MIN_MEMBER_SHINGLES))
-    loaded = running_totals(anchored, ["n_shingles", "doc_id"], {"load": load}, ["anchor"])
+    loaded = running_totals(anchored, ["n_shingles", "slack", "doc_id"], {"load": load}, ["anchor"])
     group = F.xxhash64("family", "anchor", F.floor((F.col("load") - load) / group_shingles))
     return loaded.select("doc_id", "copies", "family", group.alias("group"))
 
@@ -241,38 +247,44 @@ def _token_group_matrix(groups: DataFrame) -> DataFrame:
     Shingles that stay within one group or one family are left out.
     """
     union = F.array_distinct(F.flatten("members.shingles"))
-    cells = groups.select("group", "family", "min_size", "last", F.explode(union).alias("shingle"))
+    cells = groups.select("group", "family", F.explode(union).alias("shingle"))
     holder = F.coalesce(F.nullif("family", F.lit(NO_FAMILY)), "group")
     n_groups = F.when(F.min(holder) != F.max(holder), F.count("*"))
     return with_group_values(cells, "shingle", "group", having=F.col("n_groups").isNotNull(), n_groups=n_groups)
 
 
 def _probes(groups: DataFrame, matrix: DataFrame, least: Fraction) -> DataFrame:
-    """Per group, the ``queries``: members that could link to a set of their size or more in another group.
+    """Per group that has ``cells`` in the matrix, and without its members: its ``queries`` and its ``reach``.
 
-    Of the shingles that it shares with other groups, a query can do without a few. Its ``probes`` are the rarest
-    ones, at least one more than that, so shingles that are everywhere are looked up only where nothing else is left.
+    The queries are the members that could link to a set of their size or more in another group. Of the shingles that
+    it shares with other groups, a query can do without a few. Its ``probes`` are the rarest ones, at least one more
+    than that, so shingles that are everywhere are looked up only where nothing else is left. The reach is the size
+    of the largest outside set to which the shared shingles of any member could link it.
     """
-
-    def choose(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = []
-            for group, members, cells in zip(batch["group"].to_pylist(), batch["members"], batch["cells"]):
-                members = _Members.of(members.values)
-                shared, n_groups = (field.to_numpy() for field in cells.values.flatten())
-                spreads = look_up(shared, n_groups, members.shingles, 1)
-                for doc_id, size, stop in zip(members.ids, members.sizes, np.cumsum(members.sizes)):
-                    own = slice(stop - size, stop)
-                    probes, n_unprobed = _rarest(members.shingles[own], spreads[own], least)
-                    if len(probes):
-                        rows.append((group, doc_id, size, n_unprobed, probes))
-            if rows:
-                yield pa.record_batch(list(zip(*rows)), ["query_group", "doc_id", "size", "n_unprobed", "probes"])
+    arrow_type = to_arrow_type(DataType.fromDDL(_QUERIES))
+
+    def choose(members: _Members, shared: np.ndarray, n_groups: np.ndarray) -> tuple[list[tuple], int]:
+        spreads, queries, reach = look_up(shared, n_groups, members.shingles, 1), [], 0
+        for doc_id, size, stop in zip(members.ids, members.sizes, np.cumsum(members.sizes)):
+            own = slice(stop - size, stop)
+            probes, n_unprobed = _rarest(members.shingles[own], spreads[own], least)
+            n_shared = len(probes) + n_unprobed
+            reach = max(reach, min(size, n_shared * (least.numerator + least.denominator) // least.numerator - size))
+            if len(probes):
+                queries.append((doc_id, size, n_unprobed, probes))
+        return queries, reach
+
+    def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            rows = zip(batch["members"], batch["cells"])
+            chosen = (choose(_Members.of(sets.values), *map(np.asarray, row.values.flatten())) for sets, row in rows)
+            queries, reaches = zip(*chosen)
+            described = batch.drop_columns("members").append_column("queries", pa.array(queries, arrow_type))
+            yield described.append_column("reach", pa.array(reaches, pa.int64()))
 
     cells = matrix.groupBy("group").agg(F.sort_array(F.collect_list(F.struct("shingle", "n_groups"))).alias("cells"))
-    schema = "query_group long, doc_id long, size long, n_unprobed long, probes array<long>"
-    queries = groups.join(cells, "group").select("group", "members", "cells").mapInArrow(choose, schema)
-    return queries.groupBy("query_group").agg(F.collect_list(F.struct(*queries.columns[1:])).alias("queries"))
+    rows = groups.join(cells, "group")
+    return rows.mapInArrow(run, f"{rows.drop('members').schema.toNullable().toDDL()}, queries {_QUERIES}, reach long")
 
 
 def _rarest(shingles: np.ndarray, spreads: np.ndarray, least: Fraction) -> tuple[np.ndarray, int]:
@@ -289,24 +301,27 @@ def _rarest(shingles: np.ndarray, spreads: np.ndarray, least: Fraction) -> tuple
 
 def _opened_groups(groups: DataFrame, least: Fraction) -> DataFrame:
     """A group's ``members`` for each other group's ``queries`` that qualify, and alone unless it has a family."""
-    matrix = stored(_token_group_matrix(groups))
-    probes = stored(_probes(groups, matrix, least))
-    min_size, max_size = F.col("min_size"), F.col("last.size")
-
-    families = groups.selectExpr("group as query_group", "family as query_family")
-    lookups = probes.join(families, "query_group").select(
+    described, min_size = stored(_probes(groups, _token_group_matrix(groups), least)), F.col("min_size")
+    asking = described.where("size(queries) > 0")
+    probes = asking.selectExpr("group as query_group", "family as query_family", "queries")
+    lookups = probes.select(
         "query_group",
         "query_family",
         F.array_min("queries.size").alias("min_query"),
         F.array_max("queries.size").alias("max_query"),
         F.explode(F.array_distinct(F.flatten("queries.probes"))).alias("shingle"),
     )
+    # Cells beyond the reach of every query go first, or a common shingle would pair each of them with each lookup.
+    smallest = lookups.groupBy("shingle").agg(F.min("min_query").alias("smallest"))
+    cells = described.selectExpr("group", "family", "min_size", "last", "reach", "explode(cells.shingle) as shingle")
+    matrix = stored(cells.join(smallest, "shingle").where("reach >= smallest"))
+
     # A lookup names the family that it is meant for, so the join never pairs two groups of one family.
     holders = matrix.where(F.col("family") != NO_FAMILY).select("shingle", "family").distinct()
     in_families = lookups.join(holders, "shingle").where(F.col("family") != F.col("query_family"))
     lookups = lookups.withColumn("family", F.lit(NO_FAMILY)).unionByName(in_families)
 
-    in_reach = (max_size >= F.col("min_query")) & (min_size * least.numerator <= F.col("max_query") * least.denominator)
+    in_reach = F.expr("reach >= min_query") & (min_size * least.numerator <= F.col("max_query") * least.denominator)
     hits = lookups.join(matrix, ["shingle", "family"]).where((F.col("group") != F.col("query_group")) & in_reach)
     hits = hits.groupBy("query_group", "group", "min_size", "last").agg(F.collect_list("shingle").alias("hits"))
 

@@ -55,9 +55,14 @@ def archive_pages(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def link_similar_documents(spark: SparkSession, data_dir: str, width: int = 4, threshold: float = 0.85) -> DataFrame:
-    """Link documents whose word shingles are nearly the same, and name each one's connected component."""
-    return similarity_classes(_documents_for_python(spark, data_dir), width, threshold)
+def link_similar_documents(
+    spark: SparkSession, data_dir: str, width: int = 4, threshold: float = 0.85, count_links: bool = False
+) -> DataFrame:
+    """Link documents whose word shingles are nearly the same, and name each one's connected component.
+
+    Counting each document's links as well takes many more comparisons among the copies of a template.
+    """
+    return similarity_classes(_documents_for_python(spark, data_dir), width, threshold, count_links=count_links)
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:

@@ -24,6 +24,5 @@ reached AS (
     SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other
 )
 SELECT doc_id, len(shingles) AS n_shingles,
-       (SELECT min(other) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sets.doc_id) AS n_links
+       (SELECT min(other) FROM reached WHERE reached.doc_id = sets.doc_id) AS component_id
 FROM sets

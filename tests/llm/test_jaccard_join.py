@@ -65,6 +65,22 @@ def test_the_groups_of_a_large_family_never_meet(spark, monkeypatch, count_links
     assert 0 < n_opened[0] <= 41
 
 
+def test_the_groups_of_copies_that_stray_too_far_from_a_template_are_never_visited(spark, monkeypatch):
+    template, visited, compare = " ".join(f"w{number}" for number in range(150)), set(), jaccard_join._compare
+    texts = {seed: edited(template, seed, 2 + seed % 3) for seed in range(700)}
+
+    def watched(opened, least):
+        members = opened.dropna(subset="queries").selectExpr("explode(members.doc_id)").distinct()
+        visited.update(doc_id for (doc_id,) in members.collect())
+        return compare(opened, least)
+
+    monkeypatch.setattr(jaccard_join, "_compare", watched)
+    found = similarity_classes(documents(spark, texts.items()), 4, 0.85, 4096)
+    assert_rows(found, brute_force.similarity_classes(texts, 4, 0.85))
+    far = {seed for seed in texts if seed % 3 == 2}
+    assert visited and len(visited & far) < len(far) / 4
+
+
 def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     text = prose(1, 200)
     rows = [(5, text), (3, edited(text, 1, 1)), (3, edited(text, 1, 1)), (4, text.upper()), (6, None), (7, None)]

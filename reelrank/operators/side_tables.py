@@ -37,9 +37,9 @@ def measure(table: DataFrame) -> Size:
     return Size(*table.agg(F.count("*"), F.zeroifnull(F.sum(F.lit(8 * len(table.columns)) + 16 * entries))).first())
 
 
-def task_count(frame: DataFrame, rows: int, most_rows: float = MOST_TASK_ROWS) -> int:
+def task_count(frame: DataFrame, rows: int, most_rows: float = MOST_TASK_ROWS, fewest: int = FEWEST_TASK_ROWS) -> int:
     """Partitions for work that is heavy per row, which Spark's sizing by bytes would pack into too few."""
-    cores = min(frame.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / FEWEST_TASK_ROWS))
+    cores = min(frame.sparkSession.sparkContext.defaultParallelism, math.ceil(rows / fewest))
     return max(1, cores, math.ceil(rows / most_rows))
 
 

@@ -27,6 +27,8 @@ from reelrank.runtime import materialize
 
 # A block that is joined with the candidates has at most so many rows, and so many listed items.
 BLOCK_ROWS, BLOCK_ITEMS = 200_000, 10_000_000
+# With fewer rows than this, bringing the candidates to a block takes longer than scoring it.
+FEWEST_BLOCK_ROWS = 1000
 
 
 def _places(rows: np.ndarray) -> np.ndarray:
@@ -218,7 +220,7 @@ def top_candidates(
         meet = candidates.broadcast_meeting()
     else:
         most_rows = min(BLOCK_ROWS, math.ceil(BLOCK_ITEMS / max(len(scores) * k, 1)))
-        meet = candidates.joined_meeting(rows, row_key, task_count(rows, rows.count(), most_rows))
+        meet = candidates.joined_meeting(rows, row_key, task_count(rows, rows.count(), most_rows, FEWEST_BLOCK_ROWS))
     meet = _after([each for each in sums if each.movies.broadcast], meet)
     for each in sums:
         rows = rows if each.movies.broadcast else materialize(each.apply(rows, row_key))

@@ -1,4 +1,4 @@
--- Components and link counts of documents whose sets of four-word shingles have a Jaccard similarity of 0.85.
+-- Components of documents whose sets of four-word shingles have a Jaccard similarity of 0.85.
 WITH RECURSIVE worded AS (
     SELECT doc_id, regexp_extract_all(
                translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),

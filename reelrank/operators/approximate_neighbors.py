@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 # The probe is broadcast. It holds no more than so many vectors, none of them longer than the list of all movies.
 PROBE_USERS = 400
 
-# A floor lies below most true neighbors, so a share may exceed 1. At this one, no user with a floor meets anybody more.
+# A floor lies below most true neighbors, so a share may exceed 1. At this one, the opening meetings are all.
 _ANY_SHARE = 1 / LEAST_NONZERO
 
 

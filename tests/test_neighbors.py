@@ -50,8 +50,9 @@ def test_a_movie_that_everybody_rated_does_not_make_everybody_meet(spark, other_
 
 @pytest.fixture(scope="module")
 def random_tastes() -> np.ndarray:
+    """With so many movies per user, the opening meetings miss many neighbors, and the filter decides the recall."""
     draw = np.random.default_rng(1)
-    return draw.normal(size=(3000, 120)) * (draw.random((3000, 120)) < 0.05)
+    return draw.normal(size=(3000, 120)) * (draw.random((3000, 120)) < 0.2)
 
 
 @pytest.mark.parametrize(("recall", "least", "most"), [(0.5, 0.45, 0.95), (0.95, 0.9, 0.999)])

@@ -50,13 +50,14 @@ def test_a_movie_that_everybody_rated_does_not_make_everybody_meet(spark, other_
 
 @pytest.fixture(scope="module")
 def random_tastes() -> np.ndarray:
-    """With so many movies per user, the opening meetings miss many neighbors, and the filter decides the recall."""
     draw = np.random.default_rng(1)
     return draw.normal(size=(3000, 120)) * (draw.random((3000, 120)) < 0.2)
 
 
-@pytest.mark.parametrize(("recall", "least", "most"), [(0.5, 0.45, 0.95), (0.95, 0.9, 0.999)])
-def test_the_approximate_search_finds_about_the_wanted_share(spark, random_tastes, recall, least, most):
+@pytest.mark.parametrize(("recall", "least", "most"), [(0.5, 0.45, 0.95), (0.85, 0.8, 0.9), (0.95, 0.9, 0.999)])
+def test_the_approximate_search_finds_about_the_wanted_share(spark, random_tastes, recall, least, most, monkeypatch):
+    # Among so few users, three opening lists would find 95 % of the neighbors and leave the filter nothing to decide.
+    monkeypatch.setattr(neighbors, "OPENING_LISTS", 1)
     exact = {(user, other) for user, _, other in nearest(random_tastes, 10)}
     result = found(approximate_neighbors(as_tastes(spark, random_tastes), 10, recall))
     assert least <= len(exact & {(user, other) for user, _, other in result}) / len(exact) < most

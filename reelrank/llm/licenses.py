@@ -2,8 +2,8 @@
 
 The index lists, for the rarest words of each template's key phrases, the template and the word's offset in it. Each
 such word in a file votes for the place where its template would begin. Where all of a template's postings agree,
-its key phrases are verified, and the rest of its wording is scored. Files are matched where they are read; only the
-counts of licence words are shuffled.
+its key phrases are verified, and the rest of its wording is scored. The texts are read and split into words once, and
+only their licence words are stored for counting and matching. Nothing but the counts of those words is shuffled.
 """
 
 from __future__ import annotations
@@ -19,12 +19,16 @@ from pyspark.sql import functions as F
 
 from reelrank.llm.columns import indexes_where, whole_text, with_evaluated
 from reelrank.llm.license_templates import MENTIONS, NOTICES, TAGS, Template
+from reelrank.runtime import materialize
 
-# Digits, lower-case letters and all that is not ASCII.
-LICENSE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word is made of digits, lower-case letters and all that is not ASCII. The separators are listed one by one, since
+# Java then looks characters up in a table, which is over twice as fast as testing them against ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not (chr(code).isdigit() or chr(code).islower()))
+LICENSE_WORD = f"[^{_SEPARATORS}]+"
 
 _POSTINGS_PER_TEMPLATE = 2
 _SLACK = 4  # words by which a notice may drift from its template
+_OTHER_WORD = "-"  # holds the place of a word that no template has
 _INDEX = "map<string, array<struct<template: int, offset: int>>>"
 _PATTERNS = """array<struct<
     label: string, length: int, n_postings: int,
@@ -44,9 +48,11 @@ def find_licenses(
     Every row gets its own result from its whole text, also a repeated one or one without an id; no rows give no rows.
     Other columns are not read, whatever their names.
     """
-    files = with_evaluated(documents.select("doc_id", whole_text()), words=_words(F.col("text"))).drop("text")
     wordings = [_wording(template) for template in templates]
-    rarity = _inverse_document_frequencies(files, sorted({word for words, _ in wordings for word in words}))
+    vocabulary = sorted({word for words, _ in wordings for word in words})
+    mandatory = sorted({_longest_mandatory_word(*wording) for wording in wordings})
+    files = materialize(_license_words(documents, vocabulary, mandatory))
+    rarity = _inverse_document_frequencies(files, vocabulary)
 
     index, patterns = defaultdict(list), []
     for number, (template, (words, phrases)) in enumerate(zip(templates, wordings)):
@@ -65,7 +71,7 @@ def find_licenses(
     agreed = F.filter(votes, is_unanimous)
     matches = F.transform(agreed, lambda vote: _verified(patterns[vote["template"]], vote["start"]))
     matches = F.filter(matches, lambda match: match["score"] >= min_score)
-    return files.select("doc_id", F.size("words").cast("long").alias("n_words"), matches.alias("matches"))
+    return files.select("doc_id", "n_words", matches.alias("matches"))
 
 
 def _words(text: Column) -> Column:
@@ -87,9 +93,25 @@ def _wording(template: Template) -> tuple[list[str], list[range]]:
     return words, phrases
 
 
+def _longest_mandatory_word(words: list[str], phrases: list[range]) -> str:
+    return max((words[at] for phrase in phrases for at in phrase), key=len)
+
+
+def _license_words(documents: DataFrame, vocabulary: list[str], mandatory: list[str]) -> DataFrame:
+    """Per file: ``n_words``, those of the ``vocabulary`` that are ``present``, and its ``words`` with all others blank.
+
+    A file without any of the ``mandatory`` words can match no template, so none of its places are kept.
+    """
+    files = with_evaluated(documents.select("doc_id", whole_text()), words=_words(F.col("text")))
+    files = files.withColumn("present", F.array_intersect("words", _constant(vocabulary, "array<string>")))
+    blanked = F.transform("words", lambda word: F.when(F.array_contains("present", word), word).otherwise(_OTHER_WORD))
+    kept = F.when(F.arrays_overlap("present", _constant(mandatory, "array<string>")), blanked).otherwise(F.array())
+    return files.select("doc_id", F.size("words").cast("long").alias("n_words"), "present", kept.alias("words"))
+
+
 def _inverse_document_frequencies(files: DataFrame, vocabulary: list[str]) -> dict[str, float]:
     """How rare each licence word is over all files. The null word stands for any file, and so counts them."""
-    present = F.array_append(F.array_intersect("words", _constant(vocabulary, "array<string>")), F.lit(None))
+    present = F.array_append("present", F.lit(None))
     n_files = defaultdict(int, files.select(F.explode(present).alias("word")).groupBy("word").count().collect())
     return {word: 1 + math.log((1 + n_files[None]) / (1 + n_files[word])) for word in vocabulary}
 

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import math
 import random
+import re
 
 import pytest
 
@@ -9,7 +11,7 @@ from reelrank.llm.license_templates import NOTICES, Template
 from reelrank.llm.licenses import find_licenses
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, prose, write_table
-from tests.support import assert_rows
+from tests.support import assert_rows, physical_plan
 
 
 def test_mentions_equal_those_of_a_plain_search(spark, tmp_path):
@@ -59,6 +61,39 @@ def test_wording_may_vary_but_key_phrases_are_mandatory(spark):
     assert not any(found[name].matches for name in ("phrase missing", "phrase too far", "little else"))
 
 
+def plain_notices(texts: list[str], template: Template, slack: int = 4) -> list[tuple[int, int, float]]:
+    """Text, start and score wherever the template's one key phrase stands, by trying every place."""
+
+    def words_of(text: str) -> list[str]:
+        return re.findall("[a-z0-9]+", text.lower())
+
+    files, (before, phrase, after) = list(map(words_of, texts)), map(words_of, re.split(r"[\[\]]", template.text))
+    wording = before + phrase + after
+    rarity = {word: 1 + math.log((1 + len(files)) / (1 + sum(word in file for file in files))) for word in wording}
+    found = []
+    for number, file in enumerate(files):
+        for start in (at - len(before) for at in range(len(file)) if file[at : at + len(phrase)] == phrase):
+            near = file[max(start - slack, 0) : start + len(wording) + slack]
+            score = sum(weight for word, weight in rarity.items() if word in near) / sum(rarity.values())
+            found.append((number, max(start, 0), round(score, 6)))
+    return found
+
+
+def test_scores_equal_those_of_a_plain_search_with_rarities_from_all_files(spark):
+    template, draw = Template("zebra", "you may [copy this zebra] freely for any use"), random.Random(2)
+    pieces = ["you may", "copy this", "zebra", "copy this zebra", "copy this other zebra", "freely", "for any use", "x"]
+    texts = [" ".join(draw.choices(pieces, k=draw.randint(0, 12))) for _ in range(200)] + ["for any use"] * 300
+    matches = find_licenses(documents(spark, enumerate(texts)), [template], min_score=0)
+    found = [(row.doc_id, match.start, match.score) for row in matches.collect() for match in row.matches]
+    assert len(found) > 100
+    assert_rows(found, plain_notices(texts, template))
+
+
+def test_matching_does_not_split_the_texts_again(spark, tmp_path):
+    report = jobs.scan_licenses(spark, write_table(spark, tmp_path, "documents", [(1, "MIT License")]))
+    assert "regexp_extract_all" not in physical_plan(report)
+
+
 def test_no_documents_give_no_rows_and_a_template_needs_a_key_phrase(spark):
     assert find_licenses(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="key phrase"):

@@ -21,6 +21,7 @@ from reelrank.operators import svd
 from reelrank.operators.candidates import Similarities
 from reelrank.operators.scores import Block, Score
 from reelrank.operators.side_tables import SideTable
+from reelrank.operators.skew import salted_join
 from reelrank.operators.sparse import SparseRows, dense_sum, unnest
 from reelrank.operators.vector_sums import WeightedSum, add_up
 from reelrank.runtime import materialize
@@ -122,7 +123,9 @@ class UserBased(CatalogModel):
     def _with_votes(self, audience: DataFrame, store: FeatureStore, sizes: list[int]) -> DataFrame:
         """Add the neighbors' weighted ratings, summed per movie. Each of ``sizes`` gets the neighbors that it adds."""
         neighbors = materialize(store.neighbors(sizes[-1], self.recall, audience))
-        ballots = neighbors.join(store.histories.withColumnRenamed("user_id", "neighbor_id"), "neighbor_id").select(
+        histories = store.histories.withColumnRenamed("user_id", "neighbor_id")
+        # Ties go to the lower id, so all users of one taste have the same few neighbors.
+        ballots = salted_join(neighbors, histories, "neighbor_id", "user_id").select(
             "user_id",
             F.array_min(F.filter(F.lit(sizes), lambda size: size >= F.col("rank"))).cast("bigint").alias("within"),
             vectors.scaled("history", F.col("score")).alias("sums"),

@@ -7,7 +7,8 @@ common ones (Bayardo et al., 2007). A movie that everybody rated thus has the le
 
 Each posting list is ordered by reach and cut into bounded blocks, and a long list's askers are salted. A user first
 meets the top block of a few lists, which sets a floor for their k-th neighbor, and then only the blocks that can
-still beat that floor.
+still beat that floor. Those are found through tiers of blocks that double in length, so nobody is held against all
+the blocks of a long list.
 """
 
 from __future__ import annotations
@@ -19,10 +20,12 @@ from reelrank.functions import vectors
 from reelrank.functions.numeric import LEAST_NONZERO, tie_level
 from reelrank.operators import meetings
 from reelrank.operators.ordering import with_position
+from reelrank.operators.skew import salted_join
 from reelrank.runtime import concurrently, materialize, once
 
 LIST = ["movie_id", "is_above"]
 BLOCK = [*LIST, "block"]
+TIER = [*LIST, "tier"]
 
 # Where the blocks of a list begin. Those at the top are short, as most askers need no others.
 BLOCK_STARTS, LONGEST_BLOCK = (0, 256, 1024), 4096
@@ -52,7 +55,7 @@ def postings(tastes: DataFrame, k: int) -> DataFrame:
     user, mass = Window.partitionBy("user_id"), F.expr("sum(lean * lean)")
     down_to_here = user.orderBy(F.desc("n_raters"), "movie_id").rowsBetween(Window.unboundedPreceding, 0)
     promise = F.row_number().over(user.orderBy(length <= 2 * k, F.abs("lean").desc(), "movie_id"))
-    return entries.join(sizes, "movie_id").select(
+    return salted_join(entries, sizes, "movie_id", "user_id").select(
         "movie_id",
         F.expr("lean > 0 as is_above"),
         "user_id",
@@ -69,6 +72,12 @@ def _block(position: Column) -> Column:
     return F.greatest(*starts, position - position % LONGEST_BLOCK)
 
 
+def _can_win() -> Column:
+    """Whether a member of a block or tier can beat what an asker has ``needed``, or tie with it under a lower id."""
+    bound, needed = tie_level(F.col("strength") * F.col("top_strength") + _ROUNDING_ERROR), F.col("needed")
+    return (bound > needed) | ((bound == needed) & F.expr("first_id < last_id"))
+
+
 class NeighborSearch:
     """The ``k`` nearest among ``tastes``, for all their users or those of an ``audience``.
 
@@ -85,7 +94,12 @@ class NeighborSearch:
     @once
     def blocks(self) -> DataFrame:
         summary = F.max("strength").alias("top_strength"), F.min("user_id").alias("first_id")
-        return materialize(self.postings.groupBy(*BLOCK).agg(*summary))
+        return materialize(self.postings.groupBy(*BLOCK).agg(*summary).withColumn("tier", F.length(F.bin("block"))))
+
+    @once
+    def tiers(self) -> DataFrame:
+        summary = F.max("top_strength").alias("top_strength"), F.min("first_id").alias("first_id")
+        return materialize(self.blocks.groupBy(*TIER).agg(*summary))
 
     def _seats(self, asks: DataFrame) -> DataFrame:
         """The seats of those who ask for a block, and of its members once for each salt among them."""
@@ -110,15 +124,17 @@ class NeighborSearch:
         last = self.opening.where(F.col("rank") == self.k)
         return last.select("user_id", tie_level(F.col("score")).alias("level"), F.col("neighbor_id").alias("last_id"))
 
+    def blocks_in_reach(self, share: float = 1.0) -> DataFrame:
+        """Each asker beside the blocks of the tiers that can beat what is ``needed``: this ``share`` of their floor."""
+        tiers, to_beat = concurrently(self.tastes.sparkSession, [lambda: self.tiers, lambda: self.to_beat])
+        askers = self._askers.drop("block").join(to_beat, "user_id", "left")
+        askers = askers.withColumn("needed", F.zeroifnull("level") * share)
+        prefixes = askers.where(tie_level(F.col("strength") + _ROUNDING_ERROR) >= F.col("needed"))
+        return prefixes.join(tiers, LIST).where(_can_win()).drop("top_strength", "first_id").join(self.blocks, TIER)
+
     def further_seats(self, share: float = 1.0) -> DataFrame:
         """The seats for the blocks in which a product of strengths can beat this ``share`` of an asker's floor."""
-        blocks, to_beat = concurrently(self.tastes.sparkSession, [lambda: self.blocks, lambda: self.to_beat])
-        needed = F.zeroifnull("level") * share
-        askers = self._askers.drop("block").join(to_beat, "user_id", "left")
-        prefixes = askers.where(tie_level(F.col("strength") + _ROUNDING_ERROR) >= needed)
-        bound = tie_level(F.col("strength") * F.col("top_strength") + _ROUNDING_ERROR)
-        can_win = (bound > needed) | ((bound == needed) & F.expr("first_id < last_id"))
-        asks = prefixes.join(blocks, LIST).where(can_win).where("block > 0 or not is_opening")
+        asks = self.blocks_in_reach(share).where(_can_win()).where("block > 0 or not is_opening")
         floor = F.greatest(F.col("level") - 2 * LEAST_NONZERO, F.lit(LEAST_NONZERO))
         return self._seats(asks.withColumn("floor", floor))
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelrank.operators import meetings, neighbors
+from reelrank.operators import meetings, neighbors, skew
 from reelrank.operators.approximate_neighbors import approximate_neighbors
 from reelrank.operators.sparse import to_vectors
 from reelrank.runtime import materialize
@@ -31,21 +31,33 @@ def found(result) -> set[tuple[int, int, int]]:
     return set(zip(*result.select("user_id", "rank", "neighbor_id").toArrow().to_pydict().values()))
 
 
-@pytest.mark.parametrize("other_movies", [1, 4])
-def test_a_movie_that_everybody_rated_does_not_make_everybody_meet(spark, other_movies, monkeypatch):
-    monkeypatch.setattr(neighbors, "SALTED_ASKERS", 500)
-    draw, ids = np.random.default_rng(1), np.arange(4000)
+def with_a_movie_that_everybody_rated(n_users: int, other_movies: int) -> np.ndarray:
+    draw, ids = np.random.default_rng(1), np.arange(n_users)
     ratings = np.full((len(ids), 1500), np.nan)
     others = draw.integers(1, 1500, (len(ids), other_movies))
     ratings[ids[:, None], others] = draw.integers(1, 6, others.shape)
     ratings[:, 0] = draw.integers(1, 5, len(ids)) + 0.5
-    matrix = np.nan_to_num(ratings - np.nanmean(ratings, axis=1, keepdims=True))
+    return np.nan_to_num(ratings - np.nanmean(ratings, axis=1, keepdims=True))
 
+
+@pytest.mark.parametrize("other_movies", [1, 4])
+def test_a_movie_that_everybody_rated_does_not_make_everybody_meet(spark, other_movies, monkeypatch):
+    monkeypatch.setattr(neighbors, "SALTED_ASKERS", 500)
+    matrix = with_a_movie_that_everybody_rated(4000, other_movies)
     search = neighbors.NeighborSearch(as_tastes(spark, matrix), 30)
     seats = search.opening_seats, search.further_seats()
     assert found(search.neighbors(seats[1])) == nearest(matrix, 30)
-    assert sum(map(meetings.comparison_count, seats)) / len(ids) < {1: 300, 4: 400}[other_movies]
-    assert max(size for each in seats for _, size in each.groupBy("meeting").count().collect()) < len(ids) / 2
+    assert sum(map(meetings.comparison_count, seats)) / len(matrix) < {1: 300, 4: 400}[other_movies]
+    assert max(size for each in seats for _, size in each.groupBy("meeting").count().collect()) < len(matrix) / 2
+
+
+def test_askers_are_held_against_few_of_the_blocks_of_a_long_list(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "LONGEST_BLOCK", 32)
+    monkeypatch.setattr(skew, "KEY_ROWS", 500)
+    matrix = with_a_movie_that_everybody_rated(4000, 3)
+    search = neighbors.NeighborSearch(as_tastes(spark, matrix), 10)
+    assert found(search.neighbors(search.further_seats())) == nearest(matrix, 10)
+    assert search.blocks_in_reach().count() < search.postings.join(search.blocks, neighbors.LIST).count() / 10
 
 
 @pytest.fixture(scope="module")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reelrank.llm import bpe, curriculum, quality_rules, secret_scan, warc
 from reelrank.llm.batches import prefer_small_batches
+from reelrank.llm.conversation_repair import repair_conversations
 from reelrank.llm.html_extraction import extract_articles
 from reelrank.llm.jaccard_join import similarity_classes
 from reelrank.llm.language_id import MAX_NGRAMS, fit_identifier
@@ -165,3 +166,9 @@ def extract_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     prefer_small_batches(spark)
     articles = extract_articles(read_table(spark, data_dir, "pages"))
     return articles.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def repair_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put every conversation's roles in order by the cheapest edits, and return its turns with the edit of each."""
+    prefer_small_batches(spark)
+    return repair_conversations(read_table(spark, data_dir, "conversations")).turns

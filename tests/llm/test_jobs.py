@@ -113,6 +113,14 @@ def test_the_generated_pages_give_the_text_of_their_article_element(results, dat
     assert_rows(results("extract_main_texts")[0], zip(pages.page_id, pages.url, pages.text, pages.text.map(len)))
 
 
+def test_the_repaired_chats_equal_those_of_a_plain_search(results, data_dir):
+    expected = []
+    for conv_id, own in pd.read_parquet(data_dir / "conversations.parquet").sort_values("turn").groupby("conv_id"):
+        _, repaired = brute_force.conversation_repair(list(zip(own.turn, own.role, own.text)))
+        expected += [(conv_id, number, *turn) for number, turn in enumerate(repaired)]
+    assert_rows([row[:4] for row in results("repair_chats")[0]], expected)
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark):
     made_up_key = "0123abcd" * 5
     clean = [(seed, prose(seed, 100), None, [None, "a", "b"][seed % 3], 7) for seed in range(45)]

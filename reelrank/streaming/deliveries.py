@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from reelrank.runtime import BATCH_BYTES, limit, materialize, release_scratch
+from reelrank.runtime import BATCH_BYTES, limit, release_scratch
 from reelrank.sources import files
-from reelrank.sources.range_tables import RangeTable, TableFolder
 from reelrank.sources.tables import SCHEMAS
 
 DELIVERIES = 3
@@ -30,24 +28,6 @@ def append_batch(rows: DataFrame, path: str, number: int) -> None:
     rows.write.mode("overwrite").parquet(f"{path}/batch={number}")
 
 
-def summarize_distinct(
-    rows: DataFrame,
-    tables: TableFolder,
-    members: RangeTable,
-    summarize: Callable[[DataFrame], DataFrame],
-    summaries: RangeTable,
-) -> None:
-    """Collect the distinct ``rows`` in ``members``, and renew the summaries of the groups that gain one.
-
-    The first key column of ``members`` names the group, so a batch reads only the ranges of its own groups.
-    """
-    group, stored = members.key[0], members.read(rows)
-    added = materialize(rows.distinct().join(stored, members.key, "left_anti"))
-    grown = stored.join(added.select(group).distinct(), group, "left_semi")
-    renewed = materialize(summarize(added.unionByName(grown)))
-    tables.overwrite({members: added.unionByName(members.read(added)), summaries: summaries.with_rows(renewed)})
-
-
 def drain(spark: SparkSession, inbox: str, schema: StructType | str, job: StreamJob) -> None:
     """Start ``job`` from its checkpoint, process the files that are new in ``inbox`` in bounded batches, and stop."""
 

@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelrank.functions.epoch import DAY, HOUR, epoch_seconds
-from reelrank.functions.numeric import share
 from reelrank.incremental.ratings import RatingLedger
 from reelrank.operators import cleaning
 from reelrank.operators.cleaning import PAIR, RATING_COLUMNS
 from reelrank.operators.splits import RELEVANT_RATING
-from reelrank.runtime import concurrently, output_folder
+from reelrank.runtime import concurrently, materialize, output_folder
 from reelrank.sources.range_tables import TableFolder
 from reelrank.sources.tables import RATINGS
-from reelrank.streaming.deliveries import append_batch, backfill, summarize_distinct
+from reelrank.streaming.deliveries import append_batch, backfill
+
+_HOUR_TOTALS = "hour_start bigint, rating_count bigint, rating_sum double, high_count bigint"
+# The users of one second are hashed to so many positions. The seconds of any timestamp still fit 64 bits with them.
+_POSITIONS_PER_SECOND = 2**19
 
 
 class LatestRatings:
@@ -46,31 +49,42 @@ class LatestRatings:
 class HourlyVolume:
     """The number and level of distinct ratings per UTC hour.
 
-    A row that was received more than ``tolerance`` seconds from its own time is set aside. The others are kept by
-    hour instead of behind a watermark, so none is lost even if a whole delivery comes out of turn.
+    A row that was received more than ``tolerance`` seconds from its own time is set aside. The others are stored
+    instead of kept behind a watermark, so none is lost even if a whole delivery comes out of turn. A batch reads only
+    the ranges of its own rows and adds the new ones to their hours' totals, so a busy hour is never counted again.
     """
 
     def __init__(self, spark: SparkSession, folder: str, tolerance: int = DAY) -> None:
         self.folder, self.tolerance, self._tables = folder, tolerance, TableFolder(spark, folder)
-        schema = "hour_start bigint, rating_count bigint, rating_mean double, high_share double"
+        schema = f"{_HOUR_TOTALS}, rating_mean double, high_share double"
         self.table = self._tables.table("hourly_volume", schema, ["hour_start"])
-        self._counted = self._tables.table("counted", f"hour_start bigint, {RATINGS}", ["hour_start", *RATING_COLUMNS])
-
-    @staticmethod
-    def _figures(ratings: DataFrame) -> DataFrame:
-        return ratings.groupBy("hour_start").agg(
-            F.count("*").alias("rating_count"),
-            F.avg("rating").alias("rating_mean"),
-            share(F.col("rating") >= RELEVANT_RATING).alias("high_share"),
+        position = F.expr(f"rated_at * {_POSITIONS_PER_SECOND} + pmod(xxhash64(user_id), {_POSITIONS_PER_SECOND})")
+        self.counted = self._tables.table("counted", RATINGS, RATING_COLUMNS, position)
+
+    def _count(self, timely: DataFrame) -> None:
+        """Both tables take a batch together, so a batch that comes again has no new rows."""
+        added = materialize(timely.distinct().join(self.counted.read(timely), self.counted.key, "left_anti"))
+        ones = added.selectExpr(
+            f"rated_at - pmod(rated_at, {HOUR}) as hour_start",
+            "1L as rating_count",
+            "rating as rating_sum",
+            f"bigint(rating >= {RELEVANT_RATING}) as high_count",
+        )
+        hours = ones.unionByName(self.table.read(ones).select(*ones.columns)).groupBy("hour_start")
+        figures = hours.agg(*(F.sum(name).alias(name) for name in ones.columns[1:])).selectExpr(
+            "*", "rating_sum / rating_count as rating_mean", "high_count / rating_count as high_share"
         )
+        self._tables.overwrite({self.counted: added.unionByName(self.counted.read(added)), self.table: figures})
 
     def __call__(self, updates: DataFrame, number: int) -> None:
         rows = cleaning.usable_ratings(updates).dropna(subset="rated_at")
         received = epoch_seconds("received_at")
         is_timely = F.col("rated_at").between(received - self.tolerance, received + self.tolerance)
-        timely = rows.where(is_timely).selectExpr(f"rated_at - pmod(rated_at, {HOUR}) as hour_start", *RATING_COLUMNS)
         append_batch(rows.where(~is_timely), f"{self.folder}/untimely", number)
-        summarize_distinct(timely, self._tables, self._counted, self._figures, self.table)
+        self._count(rows.where(is_timely).select(*RATING_COLUMNS))
+
+    def read(self) -> DataFrame:
+        return self.table.read().drop("rating_sum", "high_count")
 
 
 class MovieStats:
@@ -102,7 +116,7 @@ def stream_hourly_volume(spark: SparkSession, data_dir: str, output_dir: str | N
     """Stream the rating updates into a table of volume and level per hour, and return that table."""
     job = HourlyVolume(spark, output_folder(spark, output_dir, "stream_hourly_volume"))
     backfill(spark, data_dir, "rating_updates", job, epoch_seconds("received_at"))
-    return job.table.read()
+    return job.read()
 
 
 def stream_movie_stats(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

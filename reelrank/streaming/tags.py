@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from reelrank.operators import cleaning
-from reelrank.runtime import output_folder
+from reelrank.runtime import materialize, output_folder
 from reelrank.sources.range_tables import TableFolder
-from reelrank.streaming.deliveries import backfill, summarize_distinct
+from reelrank.streaming.deliveries import backfill
 
 
 class TagTexts:
@@ -20,7 +20,12 @@ class TagTexts:
         self._tags = self._tables.table("tags", "movie_id bigint, tag string", ["movie_id", "tag"])
 
     def __call__(self, tags: DataFrame, number: int) -> None:
-        summarize_distinct(cleaning.normalized_tags(tags), self._tables, self._tags, cleaning.tag_texts, self.table)
+        rows = cleaning.normalized_tags(tags)
+        added = materialize(rows.distinct().join(self._tags.read(rows), self._tags.key, "left_anti"))
+        merged = added.unionByName(self._tags.read(added))
+        grown = merged.join(added.select("movie_id").distinct(), "movie_id", "left_semi")
+        texts = materialize(cleaning.tag_texts(grown))
+        self._tables.overwrite({self._tags: merged, self.table: self.table.with_rows(texts)})
 
 
 def stream_tag_text(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

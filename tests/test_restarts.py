@@ -14,7 +14,7 @@ from reelrank.sources.range_tables import TableFolder
 from reelrank.sources.tables import read_table
 from reelrank.streaming import sign_ups
 from reelrank.streaming.deliveries import append_batch, drain
-from reelrank.streaming.ratings import LatestRatings
+from reelrank.streaming.ratings import HourlyVolume, LatestRatings
 from tests.odd_tables import odd_tables
 from tests.support import assert_rows, session_with, write_tables
 
@@ -70,6 +70,18 @@ def test_untimely_updates_are_set_aside_once(spark, restarted, odd_truth):
     assert untimely.count() == (delays.abs() > 86_400).sum() > 0
 
 
+def test_a_busy_second_is_cut_into_ranges_and_a_late_batch_reads_few_of_them(spark, tmp_path):
+    session = session_with(spark, {RANGE_ROWS: 1000})
+    columns = ["id as user_id", "1L as movie_id", "if(id % 4 = 0, 5d, 1d) as rating", "3601L as rated_at"]
+    updates = session.range(20_004).selectExpr(*columns, "timestamp_ntz '1970-01-01 02:00:00' as received_at")
+    job, late = HourlyVolume(session, str(tmp_path)), updates.where("user_id >= 19999")
+    job(updates.where("user_id < 20000"), 0)
+    assert job.counted.read(late).count() < 20_000 / 4
+    for _ in range(2):
+        job(late, 1)
+        assert_rows(job.read(), [(3600, 20_004, 2.0, 0.25)])
+
+
 def _delivered_table(name: str) -> str:
     tables = {"stream_movie_stats": "ratings", "stream_tag_text": "movie_tags", "stream_cold_start": "new_profiles"}
     return tables.get(name, "rating_updates")

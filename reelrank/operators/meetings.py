@@ -76,7 +76,7 @@ def compare(seats: DataFrame, tastes: DataFrame, k: int) -> DataFrame:
     """
     tasks = task_count(seats, seats.count(), TASK_SEATS)
     users = (
-        seats.repartition("user_id")
+        seats.repartition(tasks, "user_id")
         .groupBy("user_id", bucket("meeting", tasks).alias("room"))
         .agg(
             F.expr("collect_list(meeting) filter (where floor is not null) as asks"),

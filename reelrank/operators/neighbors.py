@@ -19,8 +19,7 @@ from pyspark.sql import functions as F
 from reelrank.functions import vectors
 from reelrank.functions.numeric import LEAST_NONZERO, tie_level
 from reelrank.operators import meetings
-from reelrank.operators.ordering import with_position
-from reelrank.operators.skew import salted_join
+from reelrank.operators.skew import numbered, salted_join
 from reelrank.runtime import concurrently, materialize, once
 
 LIST = ["movie_id", "is_above"]
@@ -47,7 +46,7 @@ def taste_vectors(histories: DataFrame) -> DataFrame:
 
 
 def postings(tastes: DataFrame, k: int) -> DataFrame:
-    """A row per ``LIST`` and user, with the ``weight`` and ``reach`` of the movie in the user's unit vector."""
+    """Per ``LIST`` and user: the list's ``length``, and the movie's ``weight`` and ``reach`` in the unit taste."""
     entries = tastes.select("user_id", F.inline(vectors.entries("taste")).alias("movie_id", "lean")).where("lean != 0")
     sizes = entries.groupBy("movie_id").agg(F.expr("count(*) as n_raters"), F.expr("count_if(lean > 0) as n_above"))
     length = F.expr("if(lean > 0, n_above, n_raters - n_above)")
@@ -59,6 +58,7 @@ def postings(tastes: DataFrame, k: int) -> DataFrame:
         "movie_id",
         F.expr("lean > 0 as is_above"),
         "user_id",
+        length.alias("length"),
         (F.abs("lean") / F.sqrt(mass.over(user))).alias("weight"),
         F.sqrt(mass.over(down_to_here) / mass.over(user)).alias("reach"),
         F.pmod(F.xxhash64("user_id"), F.ceil(length / SALTED_ASKERS)).alias("salt"),
@@ -86,9 +86,10 @@ class NeighborSearch:
 
     def __init__(self, tastes: DataFrame, k: int, audience: DataFrame | None = None, strength: str = "reach") -> None:
         self.tastes, self.k = tastes, k
-        rows = materialize(postings(tastes, k).withColumnRenamed(strength, "strength").drop("weight", "reach"))
-        placed = with_position(rows, [tie_level(F.col("strength")).desc(), "user_id"], "block", LIST)
-        self.postings = materialize(placed.withColumn("block", _block(F.col("block") - 1)))
+        rows = postings(tastes, k).withColumnRenamed(strength, "strength").drop("weight", "reach")
+        placed = numbered(rows, LIST, [tie_level(F.col("strength")).desc(), "user_id"], most_rows=tastes.count())
+        blocked = placed.withColumn("block", _block(F.col("position") - 1))
+        self.postings = materialize(blocked.drop("position", "length"))
         self._askers = self.postings if audience is None else self.postings.join(audience, "user_id", "left_semi")
 
     @once

@@ -1,14 +1,17 @@
-"""Joins in which one key, such as a movie that everybody rated, may hold a large share of the rows.
+"""Joins and windows in which one key, such as a movie that everybody rated, may hold a large share of the rows.
 
-Spark splits such a key by itself only where both sides come straight from a shuffle. It does not where one of them is
-an aggregate or a bucketed table, so these joins are salted.
+Spark splits such a key by itself only where both sides of a join come straight from a shuffle. It does not where one
+of them is an aggregate or a bucketed table, nor in a window. Only the hot keys pay for being split here.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reelrank.operators.ordering import Order, with_position
 from reelrank.runtime import materialize
 
 # A key with more rows than this is hot, and is dealt into parts of about this size.
@@ -36,3 +39,17 @@ def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: str) ->
     repeated = table.join(hot, key).withColumn("_part", F.expr("explode(sequence(0, _parts - 1))")).drop("_parts")
     salted = dealt.join(repeated, [key, "_part"]).drop("_part")
     return rows.join(hot, key, "left_anti").join(table, key).unionByName(salted)
+
+
+def numbered(rows: DataFrame, key: Sequence[str], order: Order, most_rows: int) -> DataFrame:
+    """Add each row's ``position`` from 1 within its ``key``, whose number of rows is known as ``length``.
+
+    A hot key is cut into ranges, which takes two shuffles and a table in between; the others take one window.
+    ``most_rows`` bounds all lengths, and spares the look for hot keys where there can be none.
+    """
+    position = F.row_number().over(Window.partitionBy(*key).orderBy(*order)).cast("bigint")
+    if most_rows <= KEY_ROWS:
+        return rows.withColumn("position", position)
+    rows, is_hot = materialize(rows), F.col("length") > KEY_ROWS
+    ranged = with_position(rows.where(is_hot), order, "position", key)
+    return rows.where(~is_hot).withColumn("position", position).unionByName(ranged)

@@ -1,8 +1,11 @@
-"""Salted joins return the rows of plain ones, and no task gets a hot key whole."""
+"""Salted joins and split windows return the rows of plain ones, and no task gets a hot key whole."""
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from reelrank.operators import skew
@@ -16,6 +19,10 @@ def with_a_hot_key(spark):
     return spark.range(6000).selectExpr("case when id % 2 = 0 then 7 when id > 9 then id % 700 end as key", "id")
 
 
+def largest_task(rows) -> int:
+    return max(Counter(row.task for row in rows.withColumn("task", F.spark_partition_id()).collect()).values())
+
+
 @pytest.mark.parametrize("key_rows", [4, 50, 5000, 10_000])
 def test_the_rows_are_those_of_a_plain_join(spark, key_rows, monkeypatch):
     monkeypatch.setattr(skew, "KEY_ROWS", key_rows)
@@ -24,15 +31,22 @@ def test_the_rows_are_those_of_a_plain_join(spark, key_rows, monkeypatch):
 
 
 def test_a_hot_key_is_spread_when_it_is_joined_with_its_own_aggregate(spark, monkeypatch):
-    def largest_task(joined) -> int:
-        return max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect())
-
     monkeypatch.setattr(skew, "KEY_ROWS", 50)
     rows = with_a_hot_key(session_with(spark, SHUFFLED))
     sizes = rows.groupBy("key").count()
     assert largest_task(skew.salted_join(rows, sizes, "key", "id")) < largest_task(rows.join(sizes, "key")) / 2
 
 
+@pytest.mark.parametrize("key_rows", [8, 5000, 10_000])
+def test_positions_are_those_of_a_plain_window_and_a_hot_key_is_split(spark, key_rows, monkeypatch):
+    monkeypatch.setattr(skew, "KEY_ROWS", key_rows)
+    by_key, order = Window.partitionBy("key"), [F.col("id") % 3, F.desc("id")]
+    rows = with_a_hot_key(session_with(spark, SHUFFLED)).dropna().withColumn("length", F.count("*").over(by_key))
+    placed = skew.numbered(rows, ["key"], order, most_rows=6000)
+    assert_rows(placed, rows.withColumn("position", F.row_number().over(by_key.orderBy(*order))))
+    assert (largest_task(placed) < 3000) == (key_rows < 3000)
+
+
 def test_user_based_lists_are_the_same_when_movies_and_neighbors_are_hot(spark, odd_dir, odd_truth, monkeypatch):
     monkeypatch.setattr(skew, "KEY_ROWS", 8)
     assert_rows(recommend_user_cf(spark, odd_dir), odd_truth.sql["recommend_user_cf"])

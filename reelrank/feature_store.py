@@ -197,6 +197,11 @@ class FeatureStore:
     def similar_movies(self) -> DataFrame:
         return materialize(similarity.similar_movie_vectors(self.histories, self.movie_totals))
 
+    @property
+    def scoring_similarities(self) -> DataFrame | SideTable:
+        """``similar_movies`` in the form in which they reach this store's users most cheaply."""
+        return self.similar_movies
+
     def neighbors(self, k: int, recall: float | None = None, audience: DataFrame | None = None) -> DataFrame:
         """Ranked rows of the ``k`` nearest to all train users or an ``audience``; approximately, given a ``recall``."""
         return user_neighbors(self.histories, k, recall, audience)

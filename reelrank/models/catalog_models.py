@@ -158,13 +158,13 @@ class ItemBased(_Blendable):
 
     liked_from: float = LIKED_RATING
 
-    def inputs(self, similar_movies: DataFrame) -> Inputs:
+    def inputs(self, similar_movies: DataFrame | SideTable) -> Inputs:
         liked = F.filter(vectors.entries("history"), lambda entry: entry.weight >= self.liked_from)["key"]
         return Inputs(similarities=[Similarities(similar_movies, liked)])
 
     @classmethod
     def prepare(cls, variants: Sequence[ItemBased], store: FeatureStore) -> Inputs:
-        return min(variants, key=lambda variant: variant.liked_from).inputs(store.similar_movies)
+        return min(variants, key=lambda variant: variant.liked_from).inputs(store.scoring_similarities)
 
     def widest_span(self, block: Block) -> np.ndarray:
         return _span_within_ratings(block)

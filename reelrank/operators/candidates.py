@@ -1,6 +1,6 @@
 """Bringing the rows that want a list together with the movies that may be on it.
 
-Tables of catalog size are broadcast if they fit. Similarities between movies never are: a block of users gets the
+Tables of catalog size are broadcast if they fit. Similarities between movies are joined: a block of users gets the
 vectors of just the movies that it likes, by an equi-join, and a pair that is absent there scores an implicit zero.
 Where all this exceeds the limit, the catalog is cut into stripes, and Spark groups both sides by block and stripe.
 """
@@ -41,10 +41,17 @@ def candidate_table(listed: DataFrame) -> DataFrame:
 
 
 class Similarities:
-    """Each movie's vector ``similar``, keyed by candidate. A row needs those of the movies that it has ``liked``."""
+    """Each movie's vector ``similar``, keyed by candidate. A row needs those of the movies that it has ``liked``.
 
-    def __init__(self, table: DataFrame, liked: Column) -> None:
-        self.table, self.liked, self.size = table, liked, measure(table)
+    The join moves the rows as well. Given as a ``SideTable``, vectors that fit go to the rows where those lie.
+    """
+
+    def __init__(self, table: DataFrame | SideTable, liked: Column) -> None:
+        self.liked = liked
+        if isinstance(table, SideTable):
+            self.table, self.size, self.broadcast = table.table, table.size, table.broadcast
+        else:
+            self.table, self.size, self.broadcast = table, measure(table), None
 
     def narrowed(self, candidates: SideTable) -> Similarities:
         """Without the entries of other movies than ``candidates``."""
@@ -98,17 +105,21 @@ class Candidates:
     def key(self) -> str:
         return self.tables[0].key
 
+    @property
+    def _sides(self) -> Sequence[SideTable | Similarities]:
+        return *self.tables, *self.similarities
+
     @property
     def stripes(self) -> int:
-        n_bytes = sum(each.size.bytes for each in (*self.tables, *self.similarities))
+        n_bytes = sum(each.size.bytes for each in self._sides)
         return max(1, math.ceil(n_bytes / limit(self.tables[0].table.sparkSession, SHARD_BYTES)))
 
     @property
     def is_broadcast(self) -> bool:
-        return self.stripes == 1 and not self.similarities and all(each.broadcast for each in self.tables)
+        return self.stripes == 1 and all(each.broadcast for each in self._sides)
 
     def broadcast_meeting(self) -> Meeting:
-        parts = [each.broadcast for each in self.tables]
+        parts = [each.broadcast for each in self._sides]
 
         def whole() -> pa.Table:
             return pa.concat_tables([part.value for part in parts], promote_options="permissive")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelrank.feature_store import FeatureStore
 from reelrank.functions.vectors import VECTOR
 from reelrank.operators import content, svd
-from reelrank.operators.side_tables import task_count
+from reelrank.operators.side_tables import SideTable, task_count
 from reelrank.runtime import concurrently, materialize, once
 from reelrank.sources import files, sinks
 from reelrank.sources.bucketed import read_bucketed, write_bucketed
@@ -172,6 +172,11 @@ class FittedStore(ProcessedStore):
     def similar_movies(self) -> DataFrame:
         return self.tables["movie_similarity"]
 
+    @once
+    def scoring_similarities(self) -> SideTable:
+        """Within the size limit they are broadcast once for all reports, and the users stay in their buckets."""
+        return SideTable(self.similar_movies, "movie_id")
+
     def neighbors(self, k: int, recall: float | None = None, audience: DataFrame | None = None) -> DataFrame:
         self._require("neighbors", k)
         saved = self.tables["user_neighbors"].where(F.col("rank") <= k)

@@ -55,7 +55,8 @@ def boldest_share(search: NeighborSearch, truth: DataFrame, recall: float) -> fl
     """
     pair = ["user_id", "neighbor_id"]
     members = search.postings.selectExpr(*BLOCK, "user_id as neighbor_id").join(truth.select(*pair), "neighbor_id")
-    agreements = members.join(search.postings.drop("block"), [*LIST, "user_id"]).join(search.blocks, BLOCK)
+    askers = search.postings.drop("block").join(F.broadcast(truth.select("user_id").distinct()), "user_id", "left_semi")
+    agreements = members.join(askers, [*LIST, "user_id"]).join(search.blocks, BLOCK)
     share = F.try_divide(F.col("strength") * F.col("top_strength") - 2 * LEAST_NONZERO, F.col("level"))
     share = F.when(F.expr("is_opening and block = 0"), _ANY_SHARE).otherwise(F.least(share, F.lit(_ANY_SHARE)))
     found_at = agreements.join(search.to_beat, "user_id", "left").groupBy(*pair).agg(F.max(share).alias("share"))

@@ -126,11 +126,17 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_secrets(spark: SparkSession, data_dir: str, findings_path: str | None = None) -> DataFrame:
     """Report where each document holds secrets: the count and checksum of the rules' spans, and all spans.
 
-    The network learns from a Parquet table of labelled findings if one is given, and else from the starter set.
+    A rule's span is its whole match, so that of an assignment begins at the name. The network learns from a Parquet
+    table of labelled findings if one is given, and else from the starter set.
     """
 
+    def placed(span: Column) -> Column:
+        start = F.when(span["kind"].isin(*secret_scan.RULES), span["match_start"]).otherwise(span["start"])
+        order = F.array_position(F.lit([*secret_scan.RULES, *secret_scan.CANDIDATES]), span["kind"])
+        return F.struct(start, order, F.concat_ws(":", span["kind"], start, span["end"]).alias("written"))
+
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+        return F.array_join(F.sort_array(F.transform(spans, placed))["written"], ",")
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))

@@ -49,9 +49,9 @@ def license_mentions(text: str | None) -> tuple:
     return len(found), len(places), min(starts, default=None), max(starts, default=None), ",".join(labels)
 
 
-def rule_secrets(text: str | None) -> list[tuple[str, int, int]]:
+def rule_secrets(text: str | None, whole_matches: bool = False) -> list[tuple[str, int, int]]:
     spans = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, least) in _SECRET_RULES.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least

@@ -86,7 +86,7 @@ def test_the_rules_agree_with_labels_that_they_never_saw(beside_input):
 
 def test_checksums_cover_the_secrets_and_the_decoded_texts(beside_input):
     for row in beside_input("scan_secrets").itertuples():
-        spans = brute_force.rule_secrets(row.text)
+        spans = brute_force.rule_secrets(row.text, whole_matches=True)
         assert row.spans == ",".join(f"{kind}:{start}:{end}" for kind, start, end in spans)
         assert row.base_sha256 == brute_force.sha256(row.spans)
         assert row.n_assign + row.n_access + row.n_hex == len(spans)
@@ -94,6 +94,15 @@ def test_checksums_cover_the_secrets_and_the_decoded_texts(beside_input):
     assert list(tokenized.decoded_sha256) == list(map(brute_force.sha256, tokenized.text))
 
 
+def test_an_assignment_is_reported_from_its_name_on(spark, tmp_path):
+    # These credentials are made up for the test. In the second text, the run of hex digits ends inside the name.
+    texts = [f'😀 Token = "{"ab" * 12}" passwd=short', f"{'0' * 23}api_key:AKIA{'X' * 16}", prose(1, 200), None]
+    expected = ["assign:2:35,hex:11:35", "hex:0:24,assign:23:51,access:31:51", "", ""]
+    scanned = jobs.scan_secrets(spark, write_table(spark, tmp_path, "documents", enumerate(texts)))
+    found = [(row.spans, row.base_sha256) for row in sorted(scanned.collect())]
+    assert found == [(spans, brute_force.sha256(spans)) for spans in expected]
+
+
 def test_the_alignment_equals_that_of_whole_texts(beside_input):
     rows = beside_input("align_tokenizers")
     files = jobs.default_tokenizer_file(), jobs.default_tokenizer_file("piece_bpe_32k.model")

@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from reelrank.operators import meetings, neighbors, skew
-from reelrank.operators.approximate_neighbors import approximate_neighbors
-from reelrank.operators.sparse import to_vectors
+from reelrank.operators import closest_pairs, exact_neighbors, meetings, neighbors, skew
+from reelrank.operators.approximate_neighbors import approximate_neighbors, user_neighbors
+from reelrank.operators.sparse import SparseRows, to_vectors
 from reelrank.runtime import materialize
 from tests.brute_force import top, unit
+from tests.support import physical_plan
 
 
 def as_tastes(spark, matrix: np.ndarray):
@@ -79,3 +80,40 @@ def test_a_recall_of_one_is_exact_for_an_audience_that_the_probe_covers(spark, r
     audience = spark.range(100).toDF("user_id")
     result = approximate_neighbors(as_tastes(spark, random_tastes), 5, 1.0, audience)
     assert found(result) == {row for row in nearest(random_tastes, 5) if row[0] < 100}
+
+
+@pytest.fixture(scope="module")
+def uneven_tastes() -> np.ndarray:
+    """Tastes of two to hundreds of movies, with many copies of a short one and near copies of the longest."""
+    draw = np.random.default_rng(2)
+    is_rated = draw.random((1200, 900)) < draw.lognormal(1, 1.5, (1200, 1)) / np.arange(1, 901)
+    is_rated[:, 0] = is_rated[np.arange(1200), draw.integers(1, 900, 1200)] = is_rated[0] = True
+    matrix = draw.choice([-2.0, -1.0, -0.5, 0.5, 1.0, 2.0], is_rated.shape) * is_rated
+    matrix[5::40] = matrix[is_rated.sum(axis=1).argmin()]
+    matrix[7::100] = matrix[0] + draw.normal(0, 0.1, (12, 900))
+    return matrix
+
+
+@pytest.mark.parametrize("tile_bytes", [2**26, 200_000])
+def test_tiles_of_any_size_give_the_exact_neighbors(spark, uneven_tastes, tile_bytes, monkeypatch):
+    monkeypatch.setattr(exact_neighbors, "TILE_BYTES", tile_bytes)
+    tastes, expected = as_tastes(spark, uneven_tastes), nearest(uneven_tastes, 10)
+    assert found(exact_neighbors.nearest_users(tastes, 10)) == expected
+    few = exact_neighbors.nearest_users(tastes, 10, spark.range(-5, 50).toDF("user_id"))
+    assert found(few) == {row for row in expected if row[0] < 50}
+
+
+@pytest.mark.parametrize("common_movies", [1, 20, 1000])
+def test_rounded_bounds_lose_no_neighbor(uneven_tastes, common_movies, monkeypatch):
+    sizes = {"COMMON_MOVIES": common_movies, "COLUMNS": 128, "BOUNDS_AT_ONCE": 5000, "PAIRS_AT_ONCE": 500}
+    for name, value in sizes.items():
+        monkeypatch.setattr(closest_pairs, name, value)
+    tastes = SparseRows.of(to_vectors(uneven_tastes, np.arange(900), uneven_tastes != 0)).unit()
+    best = closest_pairs.closest_members(tastes, tastes, np.arange(1200), np.full(1200, 5e-10), 10)
+    ranks = np.arange(len(best.rows)) - best.offsets[best.rows] + 1
+    assert set(zip(best.rows.tolist(), ranks.tolist(), best.keys.tolist())) == nearest(uneven_tastes, 10)
+
+
+def test_the_exact_search_shuffles_no_pairs_of_users(spark, random_tastes):
+    plan = physical_plan(user_neighbors(as_tastes(spark, random_tastes).toDF("user_id", "history"), 10))
+    assert plan.count("- Exchange ") == 2 and "HashAggregate" not in plan

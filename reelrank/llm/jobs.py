@@ -75,7 +75,7 @@ def nearest_vectors(spark: SparkSession, data_dir: str, k: int = 5, query_every:
 def identify_languages(spark: SparkSession, data_dir: str, max_ngrams: int = MAX_NGRAMS) -> DataFrame:
     """Predict each document's language from its text, with models learned on the documents that are not held out.
 
-    The models keep max_ngrams of each length between them, or all of them if that is 0.
+    The models keep max_ngrams of each length in memory, or all if that is 0. The others are joined to the texts.
     """
     documents = _documents_for_python(spark, data_dir)
     predictions = fit_identifier(documents.where(~_is_held_out()), max_ngrams=max_ngrams).identify(documents)

@@ -3,6 +3,7 @@
 A text belongs to the language whose model needs the fewest bits per character for it. Letters are lower-cased and
 hashed to a few bits each, everything else is a separator, and an n-gram's key strings those hashes together. The
 context and the shorter n-grams then follow from a key by shifts, and a model is a few sorted arrays of keys.
+N-grams that do not fit in there stay in a table, from which each block of texts is joined with those that it holds.
 """
 
 from __future__ import annotations
@@ -17,18 +18,21 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, PandasCogroupedOps, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from reelrank.llm.batches import list_array, look_up, run_starts
 from reelrank.llm.columns import whole_text
-from reelrank.runtime import materialize, union_all
+from reelrank.operators.side_tables import bucket
+from reelrank.runtime import materialize, small_table, union_all
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 MAX_NGRAMS = 2_000_000
 
 _WINDOW_CHARS = 2**21
+_BLOCK_BYTES = 2**23
 _CALIBRATION_FOLDS = 10
 _STEADY_LENGTH = 500  # characters from which entropy varies more by topic than by chance
 _SHARPNESS_GRID = [2.0 ** (step / 2) for step in range(-8, 7)]
@@ -54,6 +58,16 @@ class _Level:
         probabilities = (counts - discount) / totals
         return _Level(keys, probabilities.astype(np.float32), keys[starts] >> bits, backoffs.astype(np.float32))
 
+    def completed(self, rest: pa.Table) -> _Level:
+        """With these rows of the ``_rest``, whose contexts take the place of the pruned ones."""
+
+        def merged(is_context: bool, keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            rows = rest.filter(pc.equal(rest["is_context"], is_context))
+            keys, firsts = np.unique(np.append(rows["key"].to_numpy(), keys), return_index=True)
+            return keys, np.append(rows["value"].to_numpy(), values)[firsts]
+
+        return _Level(*merged(False, self.keys, self.probabilities), *merged(True, self.contexts, self.backoffs))
+
 
 @dataclass(frozen=True)
 class CharacterModel:
@@ -71,16 +85,24 @@ class CharacterModel:
             result += look_up(level.keys, level.probabilities, endings, 0)
         return result
 
+    def completed(self, rest: pa.Table) -> CharacterModel:
+        parts = (rest.filter(pc.equal(rest["length"], length)) for length in range(1, len(self.levels) + 1))
+        return CharacterModel(list(map(_Level.completed, self.levels, parts)))
+
 
 @dataclass(frozen=True)
 class LanguageIdentifier:
-    """The models by language, how sharply their differences count, and when a text fits none of them."""
+    """The models by language, how sharply their differences count, and when a text fits none of them.
+
+    ``rest`` holds the n-grams that the models have no room for, if there are any.
+    """
 
     order: int
     models: Mapping[str, CharacterModel]
     sharpness: float
     typical_entropies: Mapping[str, float]
     max_surprise: float
+    rest: DataFrame | None = None
 
     def identify(self, documents: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``lang_pred``, its probability ``score``, ``cross_entropy`` and ``rejected``.
@@ -95,7 +117,7 @@ class LanguageIdentifier:
         best = (F.array_position("entropies", entropy) - 1).cast("int")
         language = F.get(F.lit(list(self.models)).cast("array<string>"), best)
         is_unusual = _surprise(entropy, language, self.typical_entropies) > self.max_surprise
-        return _with_entropies(documents.select("doc_id", whole_text()), self.models, self.order).select(
+        return _with_entropies(documents.select("doc_id", whole_text()), self.models, self.rest, self.order).select(
             "doc_id",
             F.coalesce(language, F.lit(UNDETERMINED)).alias("lang_pred"),
             F.zeroifnull(_probability(entropy, self.sharpness)).alias("score"),
@@ -109,11 +131,12 @@ def fit_identifier(
 ) -> LanguageIdentifier:
     """Learn from ``text`` and ``lang`` of all rows that have both.
 
-    Counts, discounts and context totals come from all n-grams of all these texts. Only then are the models pruned to
-    ``max_ngrams`` of each length between them, which bounds what is collected and sent to the executors. The most
-    frequent stay, and all single characters; the probability of the others goes to the shorter n-grams. A warning
-    says when that happens, and without ``max_ngrams`` it never does. A tenth of the texts is first held back to
-    calibrate the scores, and the limit that wrongly rejects a share ``false_rejections`` of them.
+    Counts, discounts and context totals come from all n-grams of all these texts. The models in memory hold all
+    single characters and, between them, the ``max_ngrams`` most frequent of each other length, which bounds what is
+    collected and sent to the executors. The others stay in a table and are joined to the texts, so the bound changes
+    no result. A warning says when that slower way is taken, and without ``max_ngrams`` it never is. A tenth of the
+    texts is first held back to calibrate the scores, and the limit that wrongly rejects a share ``false_rejections``
+    of them.
     """
     if not 2 <= order <= 7:
         raise ValueError("order must be between 2 and 7.")
@@ -135,10 +158,12 @@ def fit_identifier(
             found[name] = CharacterModel([_Level.from_counts(*part, bits) for part in parts])
         return found
 
+    is_whole = kept.count() == sum(row.n_ngrams for row in levels)
+    rest, trial_rest = (None if is_whole else _rest(counts, kept, levels, prefix) for prefix in ("", "trial_"))
     trial = models("trial_count", "trial_total", "trial_discount")
     held_back = texts.where(F.col("held_back") & F.col("lang").isin(list(trial))).select("lang", "text")
-    calibration = _calibrate(_with_entropies(held_back, trial, order), list(trial), false_rejections)
-    return LanguageIdentifier(order, models("count", "total", "discount"), *calibration)
+    calibration = _calibrate(_with_entropies(held_back, trial, trial_rest, order), list(trial), false_rejections)
+    return LanguageIdentifier(order, models("count", "total", "discount"), *calibration, rest)
 
 
 def _symbol_bits(order: int) -> int:
@@ -255,7 +280,8 @@ def _most_frequent(counts: DataFrame, levels: list[Row], max_ngrams: int | None)
     for length in sorted({row.length for row in levels} - {1}):
         sizes = [row.n_ngrams for row in levels if row.length == length]
         if sum(sizes) > max_ngrams:
-            logging.getLogger(__name__).warning("Pruning %d %d-grams to %d.", sum(sizes), length, max_ngrams)
+            message = "Cutting %d %d-grams to %d in memory. The others are joined to the texts."
+            logging.getLogger(__name__).warning(message, sum(sizes), length, max_ngrams)
         fits |= (F.col("length") == length) & (F.col("n_ngrams") <= _quota(sizes, max_ngrams))
     # Counts fall into bands of a quarter octave. Hashes split each band, so that the cut can run through it.
     band = F.floor(4 * F.log2("count")) * 64 + F.pmod(F.xxhash64("key"), F.lit(64))
@@ -264,23 +290,79 @@ def _most_frequent(counts: DataFrame, levels: list[Row], max_ngrams: int | None)
     return banded.join(banded.groupBy(key).agg(so_far.alias("n_ngrams")).where(fits), key, "left_semi")
 
 
-def _with_entropies(texts: DataFrame, models: Mapping[str, CharacterModel], order: int) -> DataFrame:
+def _rest(counts: DataFrame, kept: DataFrame, levels: list[Row], prefix: str) -> DataFrame:
+    """What the ``kept`` n-grams lack of the whole models, from the counts and discounts with this ``prefix``.
+
+    By ``lang``, ``length`` and ``key``, the ``value`` is the probability of each other n-gram or, where
+    ``is_context``, the true back-off of such an n-gram's context.
+    """
+    rows = [(row.lang, row.length, row[f"{prefix}discount"]) for row in levels]
+    discounts = F.broadcast(small_table(counts.sparkSession, rows, "lang string, length int, discount double"))
+    context = ["lang", "length", "context"]
+    seen = counts.select(*context, "key", F.col(f"{prefix}count").alias("count")).where("count > 0")
+    totals = seen.groupBy(context).agg(F.sum("count").alias("total"), F.count("*").alias("n_ngrams"))
+    totals, others = totals.join(discounts, ["lang", "length"]), seen.join(kept, ["lang", "length", "key"], "left_anti")
+    ngrams = others.join(totals, context).selectExpr(
+        "lang", "length", "false as is_context", "key", "float((count - discount) / total) as value"
+    )
+    contexts = totals.join(others, context, "left_semi").selectExpr(
+        "lang", "length", "true as is_context", "context as key", "float(discount * n_ngrams / total) as value"
+    )
+    return materialize(ngrams.unionByName(contexts))
+
+
+def _beside_rest(texts: DataFrame, rest: DataFrame, order: int) -> PandasCogroupedOps:
+    """``texts`` in blocks of bounded size, each beside the rows of ``rest`` that its n-grams look up."""
+
+    def distinct_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for ngrams in _ngram_windows((text.as_py() for text in batch["text"]), order):
+                yield pa.record_batch({"block": pa.repeat(batch["block"][0], len(ngrams.keys)), "ngram": ngrams.keys})
+
+    n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text") + 16))).first()[0]
+    blocks, bits = max(1, math.ceil(n_bytes / _BLOCK_BYTES)), _symbol_bits(order)
+    # Rows are dealt by number, which spreads the copies of one text too. They are stored, so that it happens once.
+    numbered = texts.withColumn("block", F.monotonically_increasing_id())
+    dealt = materialize(numbered.withColumn("block", bucket("block", blocks)))
+    dealt = dealt.repartitionById(blocks, "block").groupBy("block")
+    lookups = [
+        f"({length}, {is_context}, shiftright(ngram % {2 ** (bits * length)}, {bits * is_context}))"
+        for length in range(2, order + 1)
+        for is_context in (False, True)
+    ]
+    ngrams = dealt.applyInArrow(distinct_keys, "block int, ngram long")
+    wanted = ngrams.selectExpr("block", f"inline(array({', '.join(lookups)})) as (length, is_context, key)")
+    found = wanted.distinct().join(rest, ["length", "is_context", "key"])
+    return dealt.cogroup(found.repartitionById(blocks, "block").groupBy("block"))
+
+
+def _with_entropies(
+    texts: DataFrame, models: Mapping[str, CharacterModel], rest: DataFrame | None, order: int
+) -> DataFrame:
     """Replace ``text`` by its ``length`` and its bits per character under each model; null without a letter."""
 
-    def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def score(batches: Iterable[pa.RecordBatch], models: Sequence[CharacterModel]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lengths, bits = np.zeros(len(batch)), np.zeros((len(models), len(batch)))
             strings = (text.as_py() for text in batch["text"])
             for ngrams in _ngram_windows((text if any(map(str.isalpha, text)) else "" for text in strings), order):
                 np.add.at(lengths, ngrams.rows, ngrams.sums(np.ones(len(ngrams.keys))))
-                for total, model in zip(bits, models.values()):
+                for total, model in zip(bits, models):
                     np.add.at(total, ngrams.rows, ngrams.sums(-np.log2(model.probabilities(ngrams.keys))))
             entropies = list_array((bits / np.maximum(lengths, 1)).T.ravel(), [len(models)] * len(batch))
             yield batch.drop_columns("text").append_column("length", lengths).append_column("entropies", entropies)
 
+    def score_block(block: pa.Table, found: pa.Table) -> pa.Table:
+        whole = [model.completed(found.filter(pc.equal(found["lang"], name))) for name, model in models.items()]
+        return pa.Table.from_batches(score(block.drop_columns("block").to_batches(), whole))
+
     schema = f"{texts.drop('text').schema.toDDL()}, length double, entropies array<double>"
+    if rest is None:
+        scored = texts.mapInArrow(lambda batches: score(batches, list(models.values())), schema)
+    else:
+        scored = _beside_rest(texts, rest, order).applyInArrow(score_block, StructType.fromDDL(schema).toNullable())
     is_scored = (F.col("length") > 0) & (F.size("entropies") > 0)
-    return texts.mapInArrow(score, schema).withColumn("entropies", F.when(is_scored, F.col("entropies")))
+    return scored.withColumn("entropies", F.when(is_scored, F.col("entropies")))
 
 
 def _probability(entropy: Column, sharpness: float) -> Column:

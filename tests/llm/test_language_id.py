@@ -6,8 +6,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from reelrank.llm import language_id
 from reelrank.llm.language_id import fit_identifier
 from tests.llm.corpus import ODD_TEXTS, SYLLABLES, documents, prose
+from tests.support import assert_rows
 
 LANGUAGES = list(SYLLABLES)
 
@@ -83,6 +85,16 @@ def test_pruning_keeps_the_estimates_and_characters_and_loses_no_probability(spa
         assert pruned.probabilities((context << 15) + np.arange(2**15)).sum() == pytest.approx(1, abs=1e-5)
 
 
+def test_the_bound_on_the_models_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(language_id, "_BLOCK_BYTES", 2000)
+    labelled = documents(spark, [*rows_of(range(90), 40), (90, "ж", "stray")])
+    texts = documents(spark, [*rows_of(range(100, 160), 15), *enumerate(ODD_TEXTS), (None, "ka"), (None, "ka")])
+    whole, bounded = (fit_identifier(labelled, max_ngrams=bound) for bound in (None, 30))
+    assert_rows(bounded.identify(texts), whole.identify(texts), tolerance=1e-12)
+    assert (bounded.typical_entropies, bounded.max_surprise) == (whole.typical_entropies, whole.max_surprise)
+    assert bounded.identify(documents(spark, [])).collect() == []
+
+
 def test_small_languages_leave_their_room_to_the_large(spark):
     strays = [(100 + number, "x", f"stray {number}") for number in range(50)]
     texts = documents(spark, [(1, "abcdefghijklmnopqrstuvwxyz", "large"), *strays])

@@ -24,6 +24,8 @@ from reelrank.runtime import SHARD_BYTES, concurrently, limit, materialize
 
 # The work on one user's movie pairs is split over tasks once it exceeds this many products.
 PRODUCTS_PER_TASK = 100_000_000
+# Multiplying a tile takes about ten times its size, so it is kept well below the size of a shard.
+TILE_BYTES = 40 * 2**20
 # About so many partial vectors of one movie are added up in one task; more take further levels.
 FAN_IN = 32
 
@@ -60,7 +62,7 @@ def summed_over_tiles(
     """
     longest = sized_as.selectExpr("zeroifnull(max(size(history.keys)))")
     size, (heaviest,) = concurrently(users.sparkSession, [lambda: measure(sized_as), longest.first])
-    blocks = max(1, math.ceil(size.bytes / limit(users.sparkSession, SHARD_BYTES)))
+    blocks = max(1, math.ceil(size.bytes / min(TILE_BYTES, limit(users.sparkSession, SHARD_BYTES))))
     stripes = max(1 + heaviest**2 // PRODUCTS_PER_TASK, math.ceil(task_count(users, size.rows, math.inf) / blocks))
     touched = F.explode(F.array_distinct(F.transform("history.keys", lambda movie: stripe_of(movie, stripes))))
     tile = (bucket("user_id", blocks) * stripes + F.col("tile")).cast("int")

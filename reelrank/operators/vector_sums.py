@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelrank.operators.side_tables import Kernel, SideTable, extended_schema
-from reelrank.operators.sparse import SparseMatrix, SparseRows, block_ranges, dense_sum, to_vectors
+from reelrank.operators.sparse import SparseMatrix, SparseRows, block_ranges, bounded_batches, dense_sum, to_vectors
 
 
 def _add_runs(rows: pa.Table, key: Sequence[str]) -> Iterator[pa.RecordBatch]:
@@ -37,17 +37,18 @@ def add_up(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     The vectors travel packed, which is many times cheaper than a row per entry, and are added as they stream by.
     """
+    summed = rows.drop(*key).columns
 
     def kernel(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
-        for batch in batches:
+        for batch in bounded_batches(batches, summed[0]):
             tables = [pa.Table.from_batches([each]) for each in (*unfinished, batch)]
             *finished, last = _add_runs(pa.concat_tables(tables, promote_options="permissive"), key)
             yield from (*finished, last[:-1])
             unfinished = [last[-1:]]
         yield from unfinished
 
-    ordered = rows.select(*key, *rows.drop(*key).columns).repartition(*key).sortWithinPartitions(*key)
+    ordered = rows.select(*key, *summed).repartition(*key).sortWithinPartitions(*key)
     return ordered.mapInArrow(kernel, ordered.schema.toNullable())
 
 

@@ -6,8 +6,10 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import functions as F
 
-from reelrank.operators import meetings
+from reelrank.functions import vectors
+from reelrank.operators import co_ratings, meetings
 from reelrank.operators.sparse import nest, to_dense_vectors
 
 
@@ -27,3 +29,15 @@ def test_a_room_of_meetings_takes_a_small_multiple_of_its_size():
     room = pa.table({"user_id": -ids, "taste": tastes, "floor": np.full(len(ids), 1e-9), **seats})
     peak, pairs = peak_bytes(lambda: meetings._hold_meetings(30, room))
     assert len(pairs) == 30 * len(ids) and peak < 2 * room.nbytes
+
+
+def test_a_tile_of_ratings_is_far_smaller_than_a_shard(spark):
+    history = vectors.indicator(F.sequence(F.col("id"), F.col("id") + 999))
+    users = spark.range(6000).select(F.col("id").alias("user_id"), history.alias("history"))
+
+    def count_cells(tile):
+        name = tile.users["user_id"][0].as_py() * 10_000 + tile.movie_ids[tile.own[:1]]
+        yield {"name": name, "cells": to_dense_vectors(np.array([[len(tile.cells.keys)]], float))}
+
+    tiles = co_ratings.summed_over_tiles(users, users, count_cells, ["name"], "cells")
+    assert tiles.selectExpr("max(cells.weights[0])").first()[0] < 3_000_000

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from reelrank.functions import vectors
 from reelrank.operators.side_tables import Kernel, SideTable, bucket, measure
-from reelrank.operators.sparse import SparseRows
+from reelrank.operators.sparse import SparseRows, bounded_batches
 from reelrank.runtime import SHARD_BYTES, limit, materialize, union_all
 
 # Runs a kernel so that each of some rows meets each stripe of the candidates once; the last argument is its schema.
@@ -57,7 +57,7 @@ class Similarities:
         """Without the entries of other movies than ``candidates``."""
 
         def narrow(batches: Iterable[pa.RecordBatch], kept: pa.Table) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in bounded_batches(batches, "similar"):
                 similar = SparseRows.of(batch["similar"])
                 similar = similar.where(np.isin(similar.keys, kept["movie_id"]))
                 yield batch.select(["movie_id"]).append_column("similar", similar.to_column())
@@ -69,7 +69,7 @@ class Similarities:
         """One row per movie and ``stripe`` in which it has any similar candidate."""
 
         def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in bounded_batches(batches, "similar"):
                 similar = SparseRows.of(batch["similar"])
                 stripe = stripe_of(similar.keys, stripes)
                 order = np.argsort(stripe.astype(np.min_scalar_type(stripes)), kind="stable")

@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 
 from reelrank.functions.numeric import DECIMALS, NOISE
-from reelrank.operators.sparse import DENSE_SHARE, SparseMatrix, SparseRows, as_columns, block_ranges
+from reelrank.operators.sparse import DENSE_SHARE, SparseMatrix, SparseRows, as_columns, block_ranges, unpacked
 
 
 class Score(ABC):
@@ -91,10 +91,11 @@ class Shard(_Remembering):
         """The joined vectors ``similar``, so that ``multiply`` yields their weighted sum for each candidate."""
 
         def build() -> SparseMatrix:
-            similar = SparseRows.of(self._table["similar"]).located(self.ids)
-            is_filled = similar.sizes() > 0
-            filled = replace(similar, count=np.count_nonzero(is_filled), rows=(np.cumsum(is_filled) - 1)[similar.rows])
-            return SparseMatrix(filled, len(self.ids), self._row_ids[is_filled])
+            similar = unpacked(self._table, "similar", self.ids)
+            filled = np.flatnonzero(sizes := similar.sizes())
+            rows = np.arange(len(filled), dtype=similar.rows.dtype).repeat(sizes[filled])
+            similar = replace(similar, count=len(filled), rows=rows)
+            return SparseMatrix(similar, len(self.ids), self._row_ids[filled])
 
         return self.cached("similarities", build)
 

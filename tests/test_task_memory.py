@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from reelrank.functions import vectors
 from reelrank.operators import co_ratings, meetings
-from reelrank.operators.sparse import nest, to_dense_vectors
+from reelrank.operators.scores import Shard
+from reelrank.operators.sparse import SparseRows, nest, to_dense_vectors
 
 
 def peak_bytes(work) -> tuple[int, object]:
@@ -41,3 +42,11 @@ def test_a_tile_of_ratings_is_far_smaller_than_a_shard(spark):
 
     tiles = co_ratings.summed_over_tiles(users, users, count_cells, ["name"], "cells")
     assert tiles.selectExpr("max(cells.weights[0])").first()[0] < 3_000_000
+
+
+def test_a_stripe_of_similarities_takes_a_small_multiple_of_its_size():
+    matrix, ids = np.random.default_rng(1).random((2500, 2500)), np.arange(1, 2501)
+    stripe = pa.table({"movie_id": ids, "listed": ids > 0, "similar": to_dense_vectors(matrix)})
+    peak, similar = peak_bytes(Shard(stripe, "movie_id").similarities)
+    np.testing.assert_allclose(similar.multiply(SparseRows.of(to_dense_vectors(matrix[:3]))), matrix[:3] @ matrix)
+    assert peak < 2 * stripe.nbytes

@@ -8,10 +8,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from reelrank import runtime
+from reelrank.feature_store import FeatureStore
 from reelrank.functions import vectors
-from reelrank.operators import co_ratings, meetings
+from reelrank.models.catalog_models import ItemBased
+from reelrank.models.recommend import Recommender
+from reelrank.operators import co_ratings, meetings, top_candidates
+from reelrank.operators.candidates import Candidates
 from reelrank.operators.scores import Shard
 from reelrank.operators.sparse import SparseRows, nest, to_dense_vectors
+from tests.support import session_with
 
 
 def peak_bytes(work) -> tuple[int, object]:
@@ -50,3 +56,18 @@ def test_a_stripe_of_similarities_takes_a_small_multiple_of_its_size():
     peak, similar = peak_bytes(Shard(stripe, "movie_id").similarities)
     np.testing.assert_allclose(similar.multiply(SparseRows.of(to_dense_vectors(matrix[:3]))), matrix[:3] @ matrix)
     assert peak < 2 * stripe.nbytes
+
+
+def test_stripes_are_copied_to_no_more_blocks_than_fill_the_cores(spark, odd_dir, monkeypatch):
+    shapes, meet = [], Candidates.joined_meeting
+
+    def noted(candidates, rows, row_key, blocks):
+        shapes.append((blocks, candidates.stripes))
+        return meet(candidates, rows, row_key, blocks)
+
+    monkeypatch.setattr(Candidates, "joined_meeting", noted)
+    monkeypatch.setattr(top_candidates, "FEWEST_BLOCK_ROWS", 1)
+    store = FeatureStore.read(session_with(spark, {runtime.SHARD_BYTES: 30_000}), odd_dir)
+    Recommender(store, {"model": ItemBased()}).lists()
+    [(blocks, stripes)] = shapes
+    assert stripes > 1 and (blocks - 1) * stripes < spark.sparkContext.defaultParallelism

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from reelrank.functions import vectors
 from reelrank.operators.side_tables import SideTable, Size, bucket, task_count
-from reelrank.operators.sparse import SparseRows, to_dense_vectors
+from reelrank.operators.sparse import SparseRows, block_ranges, to_dense_vectors
 from reelrank.operators.vector_sums import WeightedSum
 from reelrank.runtime import concurrently, materialize, small_table, union_all
 
@@ -80,15 +80,19 @@ def _random_basis(movies: DataFrame, width: int) -> DataFrame:
 def _products(batches: Iterable[pa.RecordBatch], basis: pa.Table, mixture: np.ndarray) -> Iterator[pa.RecordBatch]:
     """A task's share of A'A X, for the matrix A of all histories and X as the ``mixture`` of the ``basis``."""
     ids = pd.Index(np.asarray(basis["movie_id"]))
-    columns = mixture.T @ _unpacked(basis, len(mixture)).T * np.asarray(basis["scale"])
-    totals = np.zeros(columns.shape)
+    columns, totals = np.zeros((2, mixture.shape[1], len(basis)))
+    for start, stop in block_ranges(len(basis), len(mixture)):
+        rows = basis[start:stop]
+        columns[:, start:stop] = mixture.T @ _unpacked(rows, len(mixture)).T * np.asarray(rows["scale"])
     for batch in batches:
         ratings = SparseRows.of(batch["history"]).located(ids)
         for column, total in zip(columns, totals):
             by_user = np.bincount(ratings.rows, ratings.weights * column.take(ratings.keys), ratings.count)
             np.add.at(total, ratings.keys, ratings.weights * by_user.take(ratings.rows))
     touched = np.flatnonzero(totals.any(axis=0))
-    yield pa.record_batch({"movie_id": ids.values[touched], "numbers": _packed(totals.T[touched])})
+    for start, stop in block_ranges(len(touched), len(totals)):
+        movies = touched[start:stop]
+        yield pa.record_batch({"movie_id": ids.values[movies], "numbers": _packed(totals.T[movies])})
 
 
 def _multiplied(histories: DataFrame, basis: SideTable, mixture: np.ndarray, tasks: int) -> DataFrame:

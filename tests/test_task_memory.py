@@ -13,7 +13,7 @@ from reelrank.feature_store import FeatureStore
 from reelrank.functions import vectors
 from reelrank.models.catalog_models import ItemBased
 from reelrank.models.recommend import Recommender
-from reelrank.operators import co_ratings, meetings, top_candidates
+from reelrank.operators import co_ratings, meetings, svd, top_candidates
 from reelrank.operators.candidates import Candidates
 from reelrank.operators.scores import Shard
 from reelrank.operators.sparse import SparseRows, nest, to_dense_vectors
@@ -58,6 +58,18 @@ def test_a_stripe_of_similarities_takes_a_small_multiple_of_its_size():
     assert peak < 2 * stripe.nbytes
 
 
+def test_a_pass_of_the_decomposition_makes_no_copies_of_its_basis():
+    draw, ids = np.random.default_rng(1), np.arange(1, 100_001)
+    numbers, scales, mixture = draw.random((len(ids), 120)), draw.random(len(ids)), draw.random((120, 60))
+    basis = pa.table({"movie_id": ids, "scale": scales, "numbers": svd._packed(numbers)})
+    ratings = draw.random((2, len(ids)))
+    users = pa.record_batch({"history": to_dense_vectors(ratings)})
+    peak, shares = peak_bytes(lambda: pa.Table.from_batches(svd._products([users], basis, mixture)))
+    assert shares["movie_id"].to_pylist() == ids.tolist()
+    np.testing.assert_allclose(svd._unpacked(shares, 60), ratings.T @ (ratings * scales @ numbers @ mixture))
+    assert peak < 1.5 * basis.nbytes
+
+
 def test_stripes_are_copied_to_no_more_blocks_than_fill_the_cores(spark, odd_dir, monkeypatch):
     shapes, meet = [], Candidates.joined_meeting
 

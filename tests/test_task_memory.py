@@ -11,13 +11,14 @@ from pyspark.sql import functions as F
 from reelrank import runtime
 from reelrank.feature_store import FeatureStore
 from reelrank.functions import vectors
-from reelrank.models.catalog_models import ItemBased
+from reelrank.models.catalog_models import ItemBased, UserBased
 from reelrank.models.recommend import Recommender
-from reelrank.operators import co_ratings, meetings, svd, top_candidates
-from reelrank.operators.candidates import Candidates
+from reelrank.operators import candidates, co_ratings, meetings, svd, top_candidates
+from reelrank.operators.candidates import Ballots, Candidates
 from reelrank.operators.scores import Shard
 from reelrank.operators.sparse import SparseRows, nest, to_dense_vectors
-from tests.support import session_with
+from reelrank.plans.recommendations import recommend_user_cf
+from tests.support import assert_rows, session_with, shuffled_columns
 
 
 def peak_bytes(work) -> tuple[int, object]:
@@ -83,3 +84,25 @@ def test_stripes_are_copied_to_no_more_blocks_than_fill_the_cores(spark, odd_dir
     Recommender(store, {"model": ItemBased()}).lists()
     [(blocks, stripes)] = shapes
     assert stripes > 1 and (blocks - 1) * stripes < spark.sparkContext.defaultParallelism
+
+
+def test_neighbors_ratings_are_not_shuffled_once_per_follower(odd_store):
+    lists = Recommender(odd_store, {"model": UserBased()}).lists()
+    assert not {"sums", "votes"} & shuffled_columns(lists) and "neighbors" in shuffled_columns(lists)
+
+
+def test_blocks_shrink_until_their_neighbors_ratings_fit(spark, monkeypatch):
+    monkeypatch.setattr(candidates, "BLOCK_BYTES", 200_000)
+    ratings = vectors.indicator(F.sequence(F.col("id"), F.col("id") + 98)).alias("similar")
+    ballots = Ballots(spark.range(1000).select(F.col("id").alias("movie_id"), ratings), F.col("neighbors.keys"))
+
+    def following(neighbor):
+        return spark.range(1000).select(vectors.indicator(F.array(neighbor)).alias("neighbors"))
+
+    assert ballots.blocks(following(F.col("id") % 100), 1) == 1
+    assert 8 <= ballots.blocks(following(F.col("id")), 1) <= 12
+
+
+def test_user_based_lists_are_the_same_in_small_blocks(spark, odd_dir, odd_truth, monkeypatch):
+    monkeypatch.setattr(candidates, "BLOCK_BYTES", 20_000)
+    assert_rows(recommend_user_cf(spark, odd_dir), odd_truth.sql["recommend_user_cf"])

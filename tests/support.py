@@ -73,6 +73,23 @@ def shuffled_columns(frame: DataFrame) -> set[str]:
     return names
 
 
+def shuffled_rows(frame: DataFrame, column: str | None = None) -> int:
+    """Run ``frame``, and count the rows that its shuffles write; given a ``column``, only the rows that have it."""
+    frame.collect()
+    shuffles, nodes = {}, [frame._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            nodes += [node.children().apply(place) for place in range(node.children().size())]
+        if node.nodeName() == "Exchange" and column in (None, *node.schema().fieldNames()):
+            shuffles[node.id()] = node.metrics().apply("shuffleRecordsWritten").value()
+    return sum(shuffles.values())
+
+
 def rows_of(result: DataFrame | Iterable[Sequence]) -> list[tuple]:
     """The rows in an order that floating-point noise cannot change."""
     rows = [tuple(row) for row in (result.collect() if isinstance(result, DataFrame) else result)]

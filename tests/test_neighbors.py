@@ -9,9 +9,9 @@ import pytest
 from reelrank.operators import closest_pairs, exact_neighbors, meetings, neighbors, skew
 from reelrank.operators.approximate_neighbors import approximate_neighbors, user_neighbors
 from reelrank.operators.sparse import SparseRows, to_vectors
-from reelrank.runtime import materialize
+from reelrank.runtime import SHARD_BYTES, materialize
 from tests.brute_force import top, unit
-from tests.support import physical_plan
+from tests.support import physical_plan, session_with, shuffled_rows
 
 
 def as_tastes(spark, matrix: np.ndarray):
@@ -117,3 +117,11 @@ def test_rounded_bounds_lose_no_neighbor(uneven_tastes, common_movies, monkeypat
 def test_the_exact_search_shuffles_no_pairs_of_users(spark, random_tastes):
     plan = physical_plan(user_neighbors(as_tastes(spark, random_tastes).toDF("user_id", "history"), 10))
     assert plan.count("- Exchange ") == 2 and "HashAggregate" not in plan
+
+
+def test_blocks_of_askers_share_one_copy_of_the_members(spark, random_tastes, monkeypatch):
+    monkeypatch.setattr(exact_neighbors, "TILE_NEIGHBORS", 4000)
+    matrix = random_tastes[:1600]
+    result = exact_neighbors.nearest_users(as_tastes(session_with(spark, {SHARD_BYTES: 700_000}), matrix), 10)
+    assert shuffled_rows(result) <= 3 * len(matrix)
+    assert found(result) == nearest(matrix, 10)

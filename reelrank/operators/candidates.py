@@ -3,7 +3,8 @@
 Tables of catalog size are broadcast if they fit. Similarities between movies are joined: a block of users gets the
 vectors of just the movies that it likes, by an equi-join, and a pair that is absent there scores an implicit zero.
 Where all this exceeds the limit, the catalog is cut into stripes, and Spark groups both sides by block and stripe.
-The ratings of a block's neighbors are joined in the same way, once however many of its users follow them.
+Where copies for all blocks would be large, the blocks take turns at the same few. The ratings of a block's neighbors
+are joined like similarities, once however many of its users follow them.
 """
 
 from __future__ import annotations
@@ -20,8 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelrank.functions import vectors
-from reelrank.operators.side_tables import Kernel, SideTable, bucket, measure
+from reelrank.operators.side_tables import Kernel, SideTable, measure
 from reelrank.operators.sparse import SparseRows, bounded_batches
+from reelrank.operators.turns import Turns
 from reelrank.runtime import SHARD_BYTES, limit, materialize, union_all
 
 # Runs a kernel so that each of some rows meets each stripe of the candidates once; the last argument is its schema.
@@ -167,16 +169,19 @@ class Candidates:
 
     def joined_meeting(self, rows: DataFrame, row_key: str, blocks: int) -> Meeting:
         """The meeting for ``rows`` in so many ``blocks``. Within one plan, its runs share the candidates' shuffle."""
-        stripes, block = self.stripes, bucket(row_key, blocks)
+        # Each block needs ballots of its own. Everything else is much the same for all blocks.
+        n_bytes = sum(each.size.bytes for each in self._sides)
+        turns = Turns(1, blocks) if self.ballots else Turns.of(rows.sparkSession, blocks, n_bytes)
+        stripes, copies, copy = self.stripes, turns.copies, turns.copy_for(row_key)
 
         def by_tile(frame: DataFrame) -> GroupedData:
-            tiles = frame.withColumn("tile", F.expr(f"int(block * {stripes} + stripe)")).drop("block", "stripe")
-            return tiles.repartitionById(blocks * stripes, "tile").groupBy("tile")
+            tiles = frame.withColumn("tile", F.expr(f"int(copy * {stripes} + stripe)")).drop("copy", "stripe")
+            return tiles.repartitionById(copies * stripes, "tile").groupBy("tile")
 
         listed = _stacked([each.table for each in self.tables])
-        sides = [listed.withColumn("stripe", stripe_of(F.col(self.key), stripes)).withColumn("block", _each_of(blocks))]
+        sides = [listed.withColumn("stripe", stripe_of(F.col(self.key), stripes)).withColumn("copy", _each_of(copies))]
         for each in self.similarities:
-            liked = rows.select(block.alias("block"), F.explode(each.liked).alias("movie_id")).distinct()
+            liked = rows.select(copy.alias("copy"), F.explode(each.liked).alias("movie_id")).distinct()
             sides.append(liked.repartition(blocks * stripes, "movie_id").join(each.segments(stripes), "movie_id"))
         candidates = by_tile(_stacked(sides))
 
@@ -185,7 +190,10 @@ class Candidates:
                 found = list(kernel(own.drop_columns("tile").to_batches(BATCH_ROWS), stripe)) if len(own) else []
                 return pa.Table.from_batches(found) if found else pa.table({})
 
-            dealt = by_tile(rows.withColumn("block", block).withColumn("stripe", _each_of(stripes)))
-            return dealt.cogroup(candidates).applyInArrow(run, schema)
+            def take_turn(own: DataFrame) -> DataFrame:
+                dealt = by_tile(own.withColumn("copy", copy).withColumn("stripe", _each_of(stripes)))
+                return dealt.cogroup(candidates).applyInArrow(run, schema)
+
+            return union_all(map(take_turn, turns.deal(rows, row_key)))
 
         return meet

@@ -221,7 +221,7 @@ def top_candidates(
     else:
         most_rows = min(BLOCK_ROWS, math.ceil(BLOCK_ITEMS / max(len(scores) * k, 1)))
         rows = materialize(rows) if candidates.ballots else rows
-        # Every block gets its own copy of the candidates, and already makes a task of each stripe.
+        # Every block reads all the candidates, and already makes a task of each stripe.
         tiles = task_count(rows, rows.count() * candidates.stripes, most_rows, FEWEST_BLOCK_ROWS)
         blocks = math.ceil(tiles / candidates.stripes)
         for each in candidates.ballots:

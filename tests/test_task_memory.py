@@ -6,19 +6,21 @@ import tracemalloc
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from reelrank import runtime
 from reelrank.feature_store import FeatureStore
 from reelrank.functions import vectors
-from reelrank.models.catalog_models import ItemBased, UserBased
+from reelrank.models.catalog_models import Hybrid, ItemBased, UserBased
 from reelrank.models.recommend import Recommender
 from reelrank.operators import candidates, co_ratings, meetings, svd, top_candidates
 from reelrank.operators.candidates import Ballots, Candidates
+from reelrank.operators.ranking import ranked_rows
 from reelrank.operators.scores import Shard
 from reelrank.operators.sparse import SparseRows, nest, to_dense_vectors
 from reelrank.plans.recommendations import recommend_user_cf
-from tests.support import assert_rows, session_with, shuffled_columns
+from tests.support import assert_rows, session_with, shuffled_columns, shuffled_rows
 
 
 def peak_bytes(work) -> tuple[int, object]:
@@ -106,3 +108,15 @@ def test_blocks_shrink_until_their_neighbors_ratings_fit(spark, monkeypatch):
 def test_user_based_lists_are_the_same_in_small_blocks(spark, odd_dir, odd_truth, monkeypatch):
     monkeypatch.setattr(candidates, "BLOCK_BYTES", 20_000)
     assert_rows(recommend_user_cf(spark, odd_dir), odd_truth.sql["recommend_user_cf"])
+
+
+@pytest.mark.parametrize("model", [ItemBased(), Hybrid()])
+def test_further_blocks_shuffle_no_further_similarities(spark, odd_dir, model, monkeypatch):
+    store = FeatureStore.read(session_with(spark, {runtime.SHARD_BYTES: 30_000}), odd_dir)
+    recommender = Recommender(store, {"model": model})
+    in_one_block = ranked_rows(recommender.lists())
+    meet = Candidates.joined_meeting
+    monkeypatch.setattr(Candidates, "joined_meeting", lambda self, rows, row_key, _: meet(self, rows, row_key, 3))
+    in_blocks = ranked_rows(recommender.lists())
+    assert 0 < shuffled_rows(in_blocks, "similar") <= shuffled_rows(in_one_block, "similar")
+    assert_rows(in_blocks, in_one_block)

@@ -10,9 +10,10 @@ from typing import Any
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from reelrank.functions.numeric import DECIMALS, NOISE
-from reelrank.operators.sparse import DENSE_SHARE, SparseMatrix, SparseRows, as_columns, block_ranges, unpacked
+from reelrank.operators.sparse import DENSE_SHARE, SparseMatrix, SparseRows, block_ranges, unpacked
 
 
 class Score(ABC):
@@ -80,10 +81,13 @@ class Shard(_Remembering):
         """The candidates' vectors in ``column``, so that ``multiply`` yields the dot products with them."""
 
         def build() -> SparseMatrix:
-            vectors = SparseRows.of(self._table[column])
-            owners = self.ids.get_indexer(self._row_ids)[vectors.rows]
-            vectors = replace(vectors.unit() if unit else vectors, count=len(self.ids), rows=owners)
-            return as_columns(vectors.where(owners >= 0), dense_share)
+            keys = pd.Index(np.asarray(pc.unique(pc.list_flatten(pc.struct_field(self._table[column], "keys")))))
+            owners = self.ids.get_indexer(self._row_ids).astype(np.min_scalar_type(-len(self.ids) - 1))
+            vectors = unpacked(self._table, column, keys, unit)
+            vectors = replace(vectors, count=len(self.ids), rows=owners[vectors.rows])
+            vectors = vectors.where(vectors.rows >= 0)
+            vectors = vectors.transposed(len(keys))
+            return SparseMatrix(vectors, len(self.ids), keys.values, dense_share)
 
         return self.cached((column, unit), build)
 

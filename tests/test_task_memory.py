@@ -120,3 +120,12 @@ def test_further_blocks_shuffle_no_further_similarities(spark, odd_dir, model, m
     in_blocks = ranked_rows(recommender.lists())
     assert 0 < shuffled_rows(in_blocks, "similar") <= shuffled_rows(in_one_block, "similar")
     assert_rows(in_blocks, in_one_block)
+
+
+def test_an_index_of_keywords_takes_a_small_multiple_of_its_size():
+    matrix, ids = np.random.default_rng(1).random((2500, 2500)), np.arange(1, 2501)
+    stripe = pa.table({"movie_id": -ids, "listed": ids > 1, "mentions": to_dense_vectors(matrix)})
+    peak, index = peak_bytes(lambda: Shard(stripe, "movie_id").index("mentions", dense_share=2))
+    products = index.multiply(SparseRows.of(to_dense_vectors(matrix[:3])))
+    np.testing.assert_allclose(products, matrix[:3] @ matrix[:0:-1].T)
+    assert peak < 2.5 * stripe.nbytes

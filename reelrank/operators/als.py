@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 from reelrank.functions import vectors
 from reelrank.operators.factor_tables import as_matrix, gram_matrix, random_factors
 from reelrank.operators.side_tables import SideTable, bucket, extended_schema, task_count
-from reelrank.operators.sparse import SparseRows, nest, to_dense_vectors
+from reelrank.operators.sparse import SparseRows, bounded_slices, nest, to_dense_vectors
 from reelrank.runtime import materialize
 
 # A task keeps the normal equations of every movie that it holds, which is far more than the movie's factors.
 SHARD_MOVIES = 100_000
+# Users are solved in parts whose equations and terms have about so many numbers.
+NUMBERS_AT_ONCE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -71,8 +73,12 @@ def _solve_users(
     factors = as_matrix(movies, objective.factors)
     for batch in batches:
         rated = SparseRows.of(batch["history"]).located(ids)
-        equations = objective.equations(rated.rows, rated.count, factors[rated.keys], rated.weights)
-        yield batch, rated, _solve(equations, unseen)
+        # A rating takes one row of a user's equations, and the user a whole matrix.
+        numbers = (rated.sizes() + objective.factors) * (objective.factors + 1)
+        for part in bounded_slices(numbers, NUMBERS_AT_ONCE):
+            own = rated.between(part.start, part.stop)
+            equations = objective.equations(own.rows, own.count, factors[own.keys], own.weights)
+            yield batch[part], own, _solve(equations, unseen)
 
 
 def _movie_equations(

@@ -14,7 +14,7 @@ from reelrank.feature_store import FeatureStore
 from reelrank.functions import vectors
 from reelrank.models.catalog_models import Hybrid, ItemBased, UserBased
 from reelrank.models.recommend import Recommender
-from reelrank.operators import candidates, co_ratings, meetings, svd, top_candidates
+from reelrank.operators import als, candidates, co_ratings, meetings, svd, top_candidates
 from reelrank.operators.candidates import Ballots, Candidates
 from reelrank.operators.ranking import ranked_rows
 from reelrank.operators.scores import Shard
@@ -129,3 +129,14 @@ def test_an_index_of_keywords_takes_a_small_multiple_of_its_size():
     products = index.multiply(SparseRows.of(to_dense_vectors(matrix[:3])))
     np.testing.assert_allclose(products, matrix[:3] @ matrix[:0:-1].T)
     assert peak < 2.5 * stripe.nbytes
+
+
+def test_heavy_raters_are_solved_a_few_at_a_time():
+    draw, objective = np.random.default_rng(1), als.Objective(regularization=0.1)
+    factors, ratings = draw.random((500, 20)), draw.random((2000, 500))
+    movies = pa.table({"movie_id": np.arange(1, 501), "factors": to_dense_vectors(factors)})
+    users = pa.record_batch({"history": to_dense_vectors(ratings)})
+    parts = als._solve_users([users], movies, objective, np.zeros((20, 20)))
+    peak, solved = peak_bytes(lambda: np.concatenate([part for _, _, part in parts]))
+    np.testing.assert_allclose(solved, np.linalg.solve(factors.T @ factors + 50 * np.eye(20), factors.T @ ratings.T).T)
+    assert peak < 10 * users.nbytes

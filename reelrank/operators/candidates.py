@@ -5,24 +5,30 @@ vectors of just the movies that it likes, by an equi-join, and a pair that is ab
 Where all this exceeds the limit, the catalog is cut into stripes, and Spark groups both sides by block and stripe.
 Where copies for all blocks would be large, the blocks take turns at the same few. The ratings of a block's neighbors
 are joined like similarities, once however many of its users follow them.
+
+Stripes copy every row and send back finalists, so they are the last resort. Large similarities that fit a task once
+they are packed are not joined at all: each block reads them from storage, packs them as they pass, and ranks at once.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 from typing import TypeVar
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from reelrank.functions import vectors
-from reelrank.operators.side_tables import Kernel, SideTable, measure
-from reelrank.operators.sparse import SparseRows, bounded_batches
+from reelrank.operators.scores import Shard
+from reelrank.operators.side_tables import Kernel, SideTable, Size, measure
+from reelrank.operators.sparse import DenseMatrix, SparseMatrix, SparseRows, bounded_batches, gathered
 from reelrank.operators.turns import Turns
 from reelrank.runtime import SHARD_BYTES, limit, materialize, union_all
 
@@ -33,6 +39,10 @@ Meeting = Callable[[DataFrame, Kernel, StructType], DataFrame]
 BLOCK_BYTES = 96 * 2**20
 # A block is unpacked and scored so many rows at a time.
 BATCH_ROWS = 10_000
+# Similarities of up to so many bytes are cheap to join.
+CHEAP_JOIN_BYTES = 32 * 2**20
+# A joined stripe is held as it arrived, unpacked and without signs. Packed similarities may take as many shards.
+PACKED_SHARDS = 2.5
 
 _Ids = TypeVar("_Ids", Column, np.ndarray)
 # The modulus and multiplier of the Lehmer generator, a hash that SQL and NumPy compute alike.
@@ -66,6 +76,10 @@ class Similarities:
         """The size that has to be brought within the limit by cutting the catalog into stripes."""
         return self.size.bytes
 
+    def packed_bytes(self, width: int) -> int:
+        """What a task needs to hold all vectors of ``width`` candidates: densely, or with and without signs."""
+        return min(8 * self.size.rows * width, 2 * self.size.bytes)
+
     def narrowed(self, candidates: SideTable) -> Similarities:
         """Without the entries of other movies than ``candidates``."""
 
@@ -120,6 +134,25 @@ class Ballots(Similarities):
         return next((blocks for blocks, n_bytes in zip(choices, needed) if n_bytes <= BLOCK_BYTES), choices[-1])
 
 
+def _packed(batches: Iterable[pa.RecordBatch], size: Size, columns: pd.Index) -> SparseMatrix | DenseMatrix:
+    """All vectors ``similar`` of a table of this ``size``, in the smaller form. No batch is kept."""
+    ids = [np.zeros(0, np.int64)]
+
+    def parts() -> Iterator[SparseRows]:
+        for batch in bounded_batches(batches, "similar"):
+            ids.append(np.array(batch["movie_id"]))
+            yield SparseRows.of(batch["similar"]).located(columns)
+
+    if 8 * size.rows * len(columns) > 2 * size.bytes:
+        rows = gathered(parts(), size.rows, len(columns), size.bytes // 16)
+        return SparseMatrix(rows, len(columns), np.concatenate(ids))
+    cells, first = np.zeros((size.rows, len(columns))), 0
+    for part in parts():
+        cells[first + part.rows, part.keys] = part.weights
+        first += part.count
+    return DenseMatrix(cells, pd.Index(np.concatenate(ids)))
+
+
 def _each_of(count: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
 
@@ -159,6 +192,50 @@ class Candidates:
     def is_broadcast(self) -> bool:
         return self.stripes == 1 and all(each.broadcast for each in self._sides)
 
+    @property
+    def is_packed(self) -> bool:
+        """Whether the similarities are costly to join, and fit one task beside the broadcast tables."""
+        if len(self.similarities) != 1 or self.ballots or not all(each.broadcast for each in self.tables):
+            return False
+        [similar], room = self.similarities, PACKED_SHARDS * limit(self.tables[0].table.sparkSession, SHARD_BYTES)
+        n_bytes = similar.packed_bytes(self.tables[0].size.rows) + 2 * sum(each.size.bytes for each in self.tables)
+        return not self.is_broadcast and similar.size.bytes > CHEAP_JOIN_BYTES and n_bytes <= room
+
+    def packed_meeting(self, row_key: str, blocks: int) -> Meeting:
+        """The meeting in so many ``blocks``, each one task that shuffles nothing. Its kernel gets a ready ``Shard``."""
+        [similar], parts = self.similarities, [each.broadcast for each in self.tables]
+        key, size = self.key, similar.size
+
+        def meet(rows: DataFrame, kernel: Kernel, schema: StructType) -> DataFrame:
+            names, aliases = rows.columns, [f"row_{place}" for place in range(len(rows.columns))]
+
+            def own_rows(batch: pa.RecordBatch) -> pa.RecordBatch:
+                return batch.select(aliases).filter(batch["is_row"]).rename_columns(names)
+
+            def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+                batches, early = iter(batches), []
+
+                def vectors_first() -> Iterator[pa.RecordBatch]:
+                    # Spark promises no order, so rows that arrive before the last vector wait.
+                    missing = size.rows
+                    while missing:
+                        early.append(own_rows(batch := next(batches)))
+                        missing -= len(batch) - len(early[-1])
+                        yield batch.select(["movie_id", "similar"]).filter(batch["is_row"].is_null())
+
+                shard = Shard(pa.concat_tables([part.value for part in parts], promote_options="permissive"), key)
+                shard.hold(_packed(vectors_first(), size, shard.ids))
+                yield from kernel(filter(len, itertools.chain(early, map(own_rows, batches))), shard)
+
+            def score(own: DataFrame) -> DataFrame:
+                both = _stacked([similar.table, own.toDF(*aliases).withColumn("is_row", F.lit(True))])
+                # Branches that are known to have one partition each would be united into a single task.
+                return both.coalesce(1).mapInArrow(run, schema).coalesce(2)
+
+            return union_all(map(score, Turns(blocks, 1).deal(rows, row_key) if blocks > 1 else [materialize(rows)]))
+
+        return meet
+
     def broadcast_meeting(self) -> Meeting:
         parts = [each.broadcast for each in self._sides]
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from reelrank.functions.numeric import DECIMALS, NOISE
-from reelrank.operators.sparse import DENSE_SHARE, SparseMatrix, SparseRows, block_ranges, unpacked
+from reelrank.operators.sparse import DENSE_SHARE, DenseMatrix, SparseMatrix, SparseRows, block_ranges, unpacked
 
 
 class Score(ABC):
@@ -94,7 +94,11 @@ class Shard(_Remembering):
 
         return self.cached((column, unit), build)
 
-    def similarities(self) -> SparseMatrix:
+    def hold(self, similarities: SparseMatrix | DenseMatrix) -> None:
+        """Take ``similarities`` that were read apart from the table."""
+        self._built["similarities"] = similarities
+
+    def similarities(self) -> SparseMatrix | DenseMatrix:
         """The joined vectors ``similar``, so that ``multiply`` yields their weighted sum for each candidate."""
 
         def build() -> SparseMatrix:

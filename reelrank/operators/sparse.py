@@ -153,15 +153,19 @@ class SparseRows:
 def unpacked(table: pa.Table, column: str, ids: pd.Index, unit: bool = False) -> SparseRows:
     """A large ``column`` of vectors, ``located`` in ``ids`` a few at a time, with positions in the narrowest type."""
     room = pc.sum(pc.list_value_length(pc.struct_field(table[column], "keys")), min_count=0).as_py()
-    rows, keys = (np.empty(room, np.min_scalar_type(len(each))) for each in (table, ids))
+    parts = (SparseRows.of(batch[column]) for batch in bounded_batches(table.to_batches(), column))
+    return gathered(((part.unit() if unit else part).located(ids) for part in parts), len(table), len(ids), room)
+
+
+def gathered(parts: Iterable[SparseRows], count: int, width: int, room: int) -> SparseRows:
+    """The ``count`` rows of all ``parts``, which have keys below ``width`` and up to ``room`` entries between them."""
+    rows, keys = (np.empty(room, np.min_scalar_type(each)) for each in (count, width))
     weights, first, end = np.empty(room), 0, 0
-    for batch in bounded_batches(table.to_batches(), column):
-        part = SparseRows.of(batch[column])
-        part = (part.unit() if unit else part).located(ids)
+    for part in parts:
         start, end = end, end + len(part.keys)
         rows[start:end], keys[start:end], weights[start:end] = first + part.rows, part.keys, part.weights
-        first += len(batch)
-    return SparseRows(len(table), rows[:end], keys[:end], weights[:end])
+        first += part.count
+    return SparseRows(count, rows[:end], keys[:end], weights[:end])
 
 
 class SparseMatrix:
@@ -222,6 +226,28 @@ class SparseMatrix:
             np.add.at(product.reshape(-1), cells, amounts)
 
 
+@dataclass(frozen=True)
+class DenseMatrix:
+    """In place of a ``SparseMatrix`` that is mostly filled: its ``cells`` take no keys, and are never copied whole."""
+
+    cells: np.ndarray
+    ids: pd.Index
+    drops_signs: bool = False
+
+    def absolute(self) -> DenseMatrix:
+        return replace(self, drops_signs=self.cells.min(initial=0) < 0)
+
+    def multiply(self, left: SparseRows) -> np.ndarray:
+        """The dense product of ``left`` and the matrix."""
+        left, product = left.located(self.ids), np.zeros((left.count, self.cells.shape[1]))
+        for row, (first, end) in zip(product, itertools.pairwise(left.offsets.tolist())):
+            for start, stop in block_ranges(end - first, len(row)):
+                own = slice(first + start, first + stop)
+                cells = self.cells.take(left.keys[own], axis=0)
+                row += left.weights[own] @ (np.abs(cells, out=cells) if self.drops_signs else cells)
+        return product
+
+
 def as_columns(vectors: SparseRows, dense_share: float = DENSE_SHARE) -> SparseMatrix:
     """The matrix with a column for each of ``vectors``, so that ``multiply`` yields the dot products with them."""
     numbers, ids = pd.factorize(vectors.keys)

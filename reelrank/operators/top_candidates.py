@@ -118,8 +118,8 @@ class _Lists:
     k: int
     bounds: Bounds
 
-    def __call__(self, batches: Iterable[pa.RecordBatch], table: pa.Table) -> Iterator[pa.RecordBatch]:
-        shard = Shard(table, self.key)
+    def __call__(self, batches: Iterable[pa.RecordBatch], table: pa.Table | Shard) -> Iterator[pa.RecordBatch]:
+        shard = table if isinstance(table, Shard) else Shard(table, self.key)
         for batch in batches:
             yield from self._listed(batch, Batch(batch, shard, self.bounds).blocks())
 
@@ -296,6 +296,8 @@ def top_candidates(
     lists = _Lists(candidates.key, [row_key, *carry], dict(scores), dict(details or {}), k, {})
     if candidates.is_broadcast:
         meet = candidates.broadcast_meeting()
+    elif candidates.is_packed:
+        meet = candidates.packed_meeting(row_key, task_count(rows, rows.count(), BLOCK_ROWS, FEWEST_BLOCK_ROWS))
     else:
         # Close blends choose much the same finalists, whose number grows about with the root of a grid's size.
         is_grid = candidates.stripes > 1 and len(lists.sent) < len(scores)
@@ -314,7 +316,7 @@ def top_candidates(
 
     item = ", ".join([f"{candidates.key}: bigint", *(f"{name}: double" for name in ("score", *lists.details))])
     schema = extended_schema(rows.select(*lists.kept), "model string", f"items array<struct<{item}>>")
-    if candidates.stripes == 1:
+    if candidates.stripes == 1 or candidates.is_packed:
         return meet(rows, lists, schema)
     rows, lists = _with_bounds(rows, lists, meet)
     finalists = meet(rows, lists.finalists, extended_schema(rows.select(*lists.kept), "finalists binary"))

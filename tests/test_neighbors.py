@@ -61,6 +61,17 @@ def test_askers_are_held_against_few_of_the_blocks_of_a_long_list(spark, monkeyp
     assert search.blocks_in_reach().count() < search.postings.join(search.blocks, neighbors.LIST).count() / 10
 
 
+def test_tastes_travel_once_for_all_the_blocks_of_a_list_that_few_ask_for(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "LONGEST_BLOCK", 32)
+    monkeypatch.setattr(neighbors, "SALTED_ASKERS", 100)
+    monkeypatch.setattr(meetings, "TASK_SEATS", 200)
+    matrix = np.column_stack([np.ones(600), np.diag(np.linspace(1, 2, 600))])
+    search = neighbors.NeighborSearch(as_tastes(spark, matrix), 400, spark.range(50).toDF("user_id"))
+    seats = search.further_seats()
+    assert shuffled_rows(meetings.compare(seats, search.tastes, 400), "asks") < len(matrix) + 2 * 50
+    assert found(search.neighbors(seats)) == {row for row in nearest(matrix, 400) if row[0] < 50}
+
+
 @pytest.fixture(scope="module")
 def random_tastes() -> np.ndarray:
     draw = np.random.default_rng(1)

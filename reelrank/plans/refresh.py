@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from reelrank.feature_store import FeatureStore
 from reelrank.incremental.frozen_models import FrozenModels
 from reelrank.incremental.popularity import PopularityTable
-from reelrank.incremental.ratings import MergedRatings, rating_changes
+from reelrank.incremental.ratings import MergedRatings, merged_histories
 from reelrank.operators import cleaning
 from reelrank.operators.ranking import ranked_rows
 from reelrank.operators.splits import rating_histories
@@ -59,10 +59,11 @@ def refresh_changed_user_lists(spark: SparkSession, data_dir: str, output_dir: s
         tables.overwrite({ratings: store.ratings, lists: first_lists})
 
     delivery = cleaning.usable_ratings(read_table(spark, data_dir, "rating_updates"))
-    changes = materialize(rating_changes(cleaning.latest_ratings(delivery), ratings.read(delivery)))
-    if not changes.isEmpty():
-        merged = ratings.with_rows(changes)
-        changed = rating_histories(merged.join(changes.select("user_id").distinct(), "user_id", "left_semi"))
+    users = materialize(merged_histories(cleaning.latest_ratings(delivery), ratings.read(delivery)))
+    changed = users.where("is_changed").select("user_id", "history")
+    if not changed.isEmpty():
+        entries = F.inline(F.arrays_zip("history.keys", "history.weights", "times"))
+        merged = ratings.beside(users, changed).select("user_id", entries).toDF(*cleaning.RATING_COLUMNS)
         new_lists = materialize(make_lists(changed).withColumn("refreshed", F.lit(True)))
         tables.overwrite({ratings: merged, lists: lists.with_rows(new_lists)})
     return ranked_rows(lists.read()).select("user_id", "rank", "movie_id", "score", "refreshed")
